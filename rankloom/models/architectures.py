@@ -1,0 +1,302 @@
+"""Click models, each as a function from a `Net` to one logit per task.
+
+They follow the published designs that they are named after, with ReLU throughout.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+from rankloom.models.gradients import Tensor, concat, stack
+from rankloom.models.layers import Net, log_loss
+
+# Turns a target (rows, width), a history (rows, places, width) and its mask into an interest.
+Interest = Callable[[Net, Tensor, Tensor, np.ndarray], Tensor]
+
+
+def _pair_sum(fields: Tensor) -> Tensor:
+    total = fields.sum(1)
+    return (total * total - (fields * fields).sum(1)) * 0.5
+
+
+def _pairs(grid: Tensor) -> Tensor:
+    """The cells i < j of a (rows, fields, fields, ...) tensor."""
+    first, second = np.triu_indices(grid.shape[1], 1)
+    return grid[:, first, second].flat()
+
+
+def _deep(net: Net, x: Tensor) -> Tensor:
+    return net.logit(net.hidden(x.flat()))
+
+
+def factorization_machine(net: Net) -> Tensor:
+    return net.first_order() + _pair_sum(net.fields()).sum(1, keepdims=True)
+
+
+def feed_forward(net: Net) -> Tensor:
+    return _deep(net, net.fields())
+
+
+def wide_and_deep(net: Net) -> Tensor:
+    return net.first_order() + feed_forward(net)
+
+
+def deep_fm(net: Net) -> Tensor:
+    fields = net.fields()
+    return net.first_order() + _pair_sum(fields).sum(1, keepdims=True) + _deep(net, fields)
+
+
+def cross_network(net: Net) -> Tensor:
+    """Each cross layer multiplies the input in once more."""
+    crossed = start = net.fields().flat()
+    for _ in range(net.settings.num_layers):
+        crossed = crossed + start * net.linear(crossed, start.shape[1])
+    return net.logit(concat([crossed, net.hidden(start)]))
+
+
+def compressed_interaction(net: Net) -> Tensor:
+    """Each layer compresses all products of its maps with the fields into a few new maps."""
+    fields = net.fields()
+    start = maps = fields.swap()
+    pooled, n_maps = [], net.settings.embedding_dim
+    for _ in range(net.settings.num_layers):
+        mixed = net.linear(maps, n_maps * fields.shape[1]).reshape(*start.shape[:2], n_maps, -1)
+        maps = (mixed @ start[..., None])[..., 0]
+        pooled.append(maps.sum(1))
+    return net.first_order() + net.logit(concat(pooled)) + _deep(net, fields)
+
+
+def bilinear_interaction(net: Net) -> Tensor:
+    """Bilinear products of the fields, both as they are and reweighted by their importance."""
+    fields = net.fields()
+    n_fields, width = fields.shape[1:]
+    importance = net.linear(net.hidden(fields.mean(2), [n_fields // 3 + 1]), n_fields).sigmoid()
+    products = [
+        _pairs((x @ net.matrix(width, width))[:, :, None] * x[:, None])
+        for x in (fields, fields * importance[..., None])
+    ]
+    return net.first_order() + _deep(net, concat(products))
+
+
+def field_aware(net: Net) -> Tensor:
+    """Each field has a separate vector for every other field that it meets."""
+    fields = net.fields()
+    facing = fields.reshape(*fields.shape[:2], fields.shape[1], -1)
+    return net.first_order() + _pairs(facing * facing.swap(1, 2)).sum(1, keepdims=True)
+
+
+def self_attentive(net: Net) -> Tensor:
+    attended = fields = net.fields()
+    for _ in range(net.settings.num_layers):
+        attended = (attended + net.attention(attended, attended)).relu()
+    return net.logit(attended.flat()) + _deep(net, fields)
+
+
+def instance_masked(net: Net) -> Tensor:
+    """Every block's input is multiplied by a mask computed from the sample's own embeddings."""
+    fields = net.fields()
+    x = net.layer_norm(fields).flat()
+    for units in net.settings.hidden_units:
+        mask = net.linear(net.hidden(fields.flat(), [units]), x.shape[1]) + 1
+        x = net.layer_norm(net.linear(x * mask, units)).relu()
+    return net.logit(x)
+
+
+def _mix_tokens(net: Net, x: Tensor) -> Tensor:
+    """Cut the input into tokens, which trade parts and then pass through their own layers."""
+    width = net.settings.hidden_units[-1]
+    n_rows, n_tokens = x.shape[0], math.gcd(width, 4)
+    pieces = np.array_split(np.arange(x.shape[1]), n_tokens)
+    tokens = stack([net.linear(x[:, piece], width) for piece in pieces])
+    for _ in range(net.settings.num_layers):
+        traded = tokens.reshape(n_rows, n_tokens, n_tokens, -1).swap(1, 2).reshape(*tokens.shape)
+        tokens = net.layer_norm(tokens + traded)
+        inner = (tokens.swap(0, 1) @ net.matrix(n_tokens, width, 2 * width)).relu()
+        tokens = net.layer_norm(tokens + (inner @ net.matrix(n_tokens, 2 * width, width)).swap(0, 1))
+    return net.logit(tokens.mean(1))
+
+
+def token_mixing(net: Net) -> Tensor:
+    return _mix_tokens(net, net.fields().flat())
+
+
+def two_towers(net: Net) -> Tensor:
+    """The inner product of a vector from the user's features and one from the item's."""
+    *inner, width = net.settings.hidden_units
+    for source in ("user", "item"):
+        tower = net.hidden(net.fields(source).flat(), inner)
+        net.extra_outputs[f"{source}_side"] = net.linear(tower, width)
+    user, item = net.extra_outputs.values()
+    return (user * item).sum(1, keepdims=True)
+
+
+def _with_interests(interest: Interest, head: Callable[[Net, Tensor], Tensor] = _deep) -> Callable:
+    """A model that relates each configured history to its target by `interest`."""
+
+    def model(net: Net) -> Tensor:
+        targets, sequences = (net.settings.groups(f"{kind}_field") for kind in ("target", "sequence"))
+        if not targets or len(targets) != len(sequences):
+            raise ValueError(f"{net.settings.model} needs a target_field for each sequence_field")
+        interests, agreements = [], []
+        for target, sequence in zip(map(net.target, targets), map(net.sequence, sequences)):
+            interests.append(interest(net, target, *sequence))
+            per_kind = interests[-1].reshape(target.shape[0], -1, target.shape[1])
+            agreements.append((per_kind * target[:, None]).flat())
+        everything = concat([net.fields().flat(), *interests, *agreements])
+        return head(net, everything) + net.logit(concat(agreements))
+
+    return model
+
+
+def _target_scores(net: Net, target: Tensor, history: Tensor) -> Tensor:
+    """How much each entry matters to the target: their inner product, and a learned correction."""
+    width = net.settings.hidden_units[-1]
+    product = history * target[:, None]
+    inner = net.linear(concat([history, product]), width) + net.linear(target, width)[:, None]
+    return product.sum(2) + net.logit(inner.relu())[..., 0]
+
+
+def _pool(weights: Tensor, history: Tensor) -> Tensor:
+    return (weights[:, None] @ history)[:, 0]
+
+
+def learned_attention(net: Net, target: Tensor, history: Tensor, mask: np.ndarray) -> Tensor:
+    return _pool(_target_scores(net, target, history).softmax(mask), history)
+
+
+def _recur(net: Net, inputs: Tensor, pace: Tensor) -> list[Tensor]:
+    """The states of a GRU whose update at each place is scaled by `pace`."""
+    n_rows, n_places, width = inputs.shape
+    incoming, recurrent = net.linear(inputs, 3 * width), net.matrix(width, 3 * width)
+    states = [Tensor(np.zeros((n_rows, width), inputs.value.dtype))]
+    for place in range(n_places):
+        state, remembered = states[-1], states[-1] @ recurrent
+        gates = (incoming[:, place, width:] + remembered[:, width:]).sigmoid()
+        proposal = (incoming[:, place, :width] + gates[:, :width] * remembered[:, :width]).tanh()
+        states.append(state + gates[:, width:] * pace[:, place, None] * (proposal - state))
+    return states[1:]
+
+
+def evolving_interest(net: Net, target: Tensor, history: Tensor, mask: np.ndarray) -> Tensor:
+    """One GRU reads the history, and a second follows it where it bears on the target.
+
+    With a `neg_seq_field`, each state also learns to tell the true next item from its negative.
+    """
+    states = stack(_recur(net, history, Tensor(mask.astype(history.value.dtype))))
+    for names in net.settings.groups("neg_seq_field") if net.is_training else []:
+        negatives, has_negative = net.sequence(names)
+        for following, present, label in ((history, mask, 1), (negatives, has_negative, 0)):
+            steps = mask[:, :-1] & mask[:, 1:] & present[:, 1:]
+            losses = log_loss((states[:, :-1] * following[:, 1:]).sum(2), label) * steps
+            net.extra_losses.append(losses.sum() * (1 / max(int(steps.sum()), 1)))
+    relevance = _target_scores(net, target, history).softmax(mask)
+    return concat([_recur(net, states, relevance)[-1], _pool(relevance, history)])
+
+
+def transformer_interest(net: Net, target: Tensor, history: Tensor, mask: np.ndarray) -> Tensor:
+    """A transformer block over the history followed by the target, with learned positions."""
+    tokens = concat([history, target[:, None]], axis=1)
+    filled = np.pad(mask, ((0, 0), (0, 1)), constant_values=True)
+    placed = tokens + net.parameter(*tokens.shape[1:], scale=0.01)
+    tokens = tokens + net.attention(placed, placed, filled)
+    tokens = tokens + net.linear(net.hidden(tokens, tokens.shape[2:]), tokens.shape[2])
+    evenly = Tensor(np.zeros_like(mask, history.value.dtype)).softmax(mask)
+    return concat([tokens[:, -1], _pool(evenly, tokens[:, :-1])])
+
+
+def _searched_interest(
+    net: Net, target: Tensor, history: Tensor, mask: np.ndarray, closeness: np.ndarray
+) -> Tensor:
+    """Attend to the most recent entries, and separately to the `topk` closest to the target."""
+    closest = np.argsort(np.where(mask, -closeness, np.inf), kind="stable")[:, : net.settings.topk]
+    parts = (np.s_[:, -net.settings.short_seq_len :], (np.arange(len(mask))[:, None], closest))
+    return concat([learned_attention(net, target, history[part], mask[part]) for part in parts])
+
+
+def soft_searched_interest(net: Net, target: Tensor, history: Tensor, mask: np.ndarray) -> Tensor:
+    """Search by a learned inner product, which an auxiliary click prediction trains."""
+    query = target + net.linear(target, target.shape[1])
+    closeness = (history @ query[..., None])[..., 0]
+    pooled = _pool(closeness.softmax(mask), history)
+    auxiliary = _deep(net, concat([target, pooled, target * pooled]))
+    if net.is_training:
+        net.extra_losses.append(log_loss(auxiliary, net.batch.labels).mean(0).sum())
+    return _searched_interest(net, target, history, mask, closeness.value)
+
+
+def hash_searched_interest(net: Net, target: Tensor, history: Tensor, mask: np.ndarray) -> Tensor:
+    """Search by the number of equal bits in locality-sensitive signatures."""
+    planes = np.random.default_rng(net.settings.seed).normal(size=(target.shape[1], net.settings.hash_bits))
+    equal = (history.value @ planes > 0) == (target.value @ planes > 0)[:, None]
+    return _searched_interest(net, target, history, mask, equal.sum(axis=2))
+
+
+def _towers(net: Net, per_task: list[Tensor]) -> Tensor:
+    return concat([net.logit(net.hidden(x, net.settings.tower_hidden_units)) for x in per_task])
+
+
+def _gated(net: Net, x: Tensor, experts: list[Tensor]) -> Tensor:
+    return _pool(net.linear(x, len(experts)).softmax(), stack(experts))
+
+
+def shared_bottom(net: Net) -> Tensor:
+    return _towers(net, [net.hidden(net.fields().flat())] * net.n_tasks)
+
+
+def mixture_of_experts(net: Net) -> Tensor:
+    """All tasks share the experts, and each weighs them with a gate of its own."""
+    x = net.fields().flat()
+    experts = [net.hidden(x) for _ in range(net.settings.num_experts)]
+    return _towers(net, [_gated(net, x, experts) for _ in range(net.n_tasks)])
+
+
+def layered_extraction(net: Net) -> Tensor:
+    """In every layer, a task gates its own experts and the shared ones."""
+    common = net.fields().flat()
+    per_task = [common] * net.n_tasks
+    for _ in range(net.settings.num_layers):
+        shared = [net.hidden(common) for _ in range(net.settings.num_shared_experts)]
+        own = [[net.hidden(x) for _ in range(net.settings.num_specific_experts)] for x in per_task]
+        per_task = [_gated(net, x, [*experts, *shared]) for x, experts in zip(per_task, own)]
+        common = _gated(net, common, sum(own, shared))
+    return _towers(net, per_task)
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """A model function. One that is not `multi_task` learns a dataset's first label only, and
+    a `field_aware` one has `embedding_dim` values for each field in every vector."""
+
+    logits: Callable[[Net], Tensor]
+    multi_task: bool = False
+    field_aware: bool = False
+
+
+ARCHITECTURES = {
+    "LR": Architecture(Net.first_order),
+    "FM": Architecture(factorization_machine),
+    "DNN": Architecture(feed_forward),
+    "WideDeep": Architecture(wide_and_deep),
+    "DeepFM": Architecture(deep_fm),
+    "DCNv2": Architecture(cross_network),
+    "xDeepFM": Architecture(compressed_interaction),
+    "FiBiNET": Architecture(bilinear_interaction),
+    "FFM": Architecture(field_aware, field_aware=True),
+    "AutoInt": Architecture(self_attentive),
+    "MaskNet": Architecture(instance_masked),
+    "RankMixer": Architecture(token_mixing),
+    "DSSM": Architecture(two_towers),
+    "DIN": Architecture(_with_interests(learned_attention)),
+    "DIN_RankMixer": Architecture(_with_interests(learned_attention, _mix_tokens)),
+    "DIEN": Architecture(_with_interests(evolving_interest)),
+    "BST": Architecture(_with_interests(transformer_interest)),
+    "SIM": Architecture(_with_interests(soft_searched_interest)),
+    "ETA": Architecture(_with_interests(hash_searched_interest)),
+    "ShareBottom": Architecture(shared_bottom, multi_task=True),
+    "MMoE": Architecture(mixture_of_experts, multi_task=True),
+    "PLE": Architecture(layered_extraction, multi_task=True),
+}

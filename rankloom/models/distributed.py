@@ -1,0 +1,177 @@
+"""Networks whose weights are a Spark table, trained by model averaging.
+
+The train rows are dealt into shards once. In a step, as many shards as there are cores each fetch
+the weight rows that their samples use and take mini-batch steps on them; Spark then averages the
+changed rows by key and writes the next weight table. Neither the samples nor the embeddings have
+to fit on one machine, and a lost executor costs only its shard of the current step.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property, partial, reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from rankloom.features.feature_map import FeatureMap
+from rankloom.functions import numbers, sql
+from rankloom.functions.ragged import columns_of
+from rankloom.models.network import Network, learned_labels
+from rankloom.models.settings import ModelSettings
+from rankloom.operators.lookup import SideTable
+from rankloom.storage import Location
+from rankloom.tasks import Columns, as_struct, local_table
+
+WEIGHTS = "row bigint, vector array<float>"
+# A shard holds at most this many ids, however many rows the settings allow.
+MAX_SHARD_IDS = 30_000_000
+
+
+@dataclass(frozen=True)
+class TrainRows:
+    """The rows that a model can learn from, their count, and the mean of each label."""
+
+    rows: DataFrame
+    n_rows: int
+    label_means: Sequence[float]
+
+    @classmethod
+    def of(cls, rows: DataFrame, feature_map: FeatureMap, settings: ModelSettings) -> TrainRows:
+        labels = [sql.quote(label) for label in learned_labels(feature_map, settings)]
+        usable = rows.where(" AND ".join(map(numbers.is_finite, labels)))
+        n_rows, *means = usable.selectExpr("count(*)", *(f"avg({y})" for y in labels)).collect()[0]
+        return cls(usable, n_rows, means)
+
+
+@dataclass(frozen=True)
+class NetworkModel:
+    feature_map: FeatureMap
+    settings: ModelSettings
+    base_logits: list[float]
+    weights: DataFrame
+
+    @classmethod
+    def untrained(
+        cls,
+        train: TrainRows,
+        feature_map: FeatureMap,
+        settings: ModelSettings,
+        pretrained: Mapping[str, DataFrame] | None = None,
+    ) -> NetworkModel:
+        """A model that predicts about the labels' means.
+
+        `pretrained` has an (idx, embedding) table for each feature whose vectors start from one.
+        """
+        base_logits = [
+            mean if is_regression else math.log((mean + 1e-3) / (1 - mean + 1e-3))
+            for mean, is_regression in zip(train.label_means, settings.is_regression(len(train.label_means)))
+        ]
+        model = cls(feature_map, settings, base_logits, local_table(train.rows.sparkSession, [], WEIGHTS))
+        tables = [model.weights]
+        for feature in (f for f in feature_map.features if f.pretrained_emb):
+            dim = feature.pretrain_dim or feature.embedding_dim
+            if (feature.pretrain_usage, dim) != ("init", model.network.width - 1):
+                raise ValueError(
+                    f"{feature.name}: training takes pretrained vectors with pretrain_usage 'init'"
+                    " and the model's own embedding_dim"
+                )
+            first_row = model.network.layout.first_row[feature.name]
+            tables.append(
+                pretrained[feature.name].selectExpr(f"idx + {first_row}", "array_append(embedding, 0.0F)")
+            )
+        return replace(model, weights=reduce(DataFrame.union, tables))
+
+    @cached_property
+    def network(self) -> Network:
+        return Network(self.feature_map, self.settings, self.base_logits)
+
+    @property
+    def labels(self) -> Sequence[str]:
+        return self.network.labels
+
+    def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns `keep`, `<label>_pred` for each label, and any vectors the model puts out."""
+        network = self.network
+        packed = network.layout.pack(rows, keep)
+        outputs = [f"{sql.quote(label + '_pred')} double" for label in self.labels]
+        outputs += [f"{name} array<double>" for name in network.extra_outputs]
+        schema = StructType([*(packed.schema[name] for name in keep), *as_struct(", ".join(outputs))])
+
+        def compute(batch: pa.Table, weights: pa.Table) -> Columns:
+            return columns_of(batch) | network.predict(batch, weights)
+
+        return self._map(packed, compute, schema)
+
+    def deal(self, train: TrainRows, keys: Sequence[str], folder: Location) -> list[DataFrame]:
+        """Write the train rows as random shards, and return those of each step of an epoch."""
+        spark, settings = train.rows.sparkSession, self.settings
+        cores = spark.sparkContext.defaultParallelism
+        n_steps = math.ceil(train.n_rows / (cores * self._max_shard_rows))
+        per_step = min(cores, math.ceil(train.n_rows / min(settings.min_shard_rows, self._max_shard_rows)))
+        n_shards = n_steps * per_step
+
+        packed = self.network.layout.pack(train.rows, keys, self.labels)
+        identity = ", ".join(map(sql.quote, keys)) or "*"
+        drawn = packed.selectExpr("*", f"xxhash64({settings.seed}, {identity}) AS _lot").drop(*keys)
+        dealt = drawn.selectExpr(
+            "*", f"int(pmod(_lot, {n_shards})) AS _shard", f"pmod(_lot, {n_shards}) DIV {per_step} AS step"
+        )
+        shards = dealt.repartitionById(n_shards, "_shard").sortWithinPartitions("step", "_lot")
+        shards.drop("_lot", "_shard").write.partitionBy("step").parquet(str(folder))
+        reader = spark.read.schema(packed.drop(*keys).schema)
+        return [reader.parquet(str(folder / f"step={step}")) for step in range(n_steps)]
+
+    def step(self, shards: DataFrame, rate: float, number: int, folder: Location) -> NetworkModel:
+        """Learn from one step's shards side by side, and save the averaged model in `folder`."""
+        learn = partial(self.network.train, rate=rate, step=number)
+        changed = self._map(shards, learn, f"{WEIGHTS}, share double", self._max_shard_rows)
+        means = [f"float(sum(vector[{i}] * share) / sum(share))" for i in range(self.network.width)]
+        averaged = sql.aggregate(changed, ["row"], f"{sql.array(means)} AS learned")
+        merged = averaged.join(self.weights, "row", "full")
+        replace(self, weights=merged.selectExpr("row", "coalesce(learned, vector) AS vector")).save(folder)
+        return replace(self, weights=_read_weights(folder))
+
+    def save(self, folder: Location) -> None:
+        self.weights.write.parquet(str(folder / "weights"))
+        (folder / "model.json").write_json(
+            {
+                "settings": asdict(self.settings),
+                "base_logits": self.base_logits,
+                "feature_map": self.feature_map.to_json(),
+            }
+        )
+
+    @classmethod
+    def load(cls, folder: Location) -> NetworkModel:
+        saved = (folder / "model.json").read_json()
+        feature_map, settings = FeatureMap.from_json(saved["feature_map"]), ModelSettings(**saved["settings"])
+        return cls(feature_map, settings, saved["base_logits"], _read_weights(folder))
+
+    @property
+    def _max_shard_rows(self) -> int:
+        return min(self.settings.max_shard_rows, MAX_SHARD_IDS // max(self.network.layout.ids_per_row, 1))
+
+    @cached_property
+    def _table(self) -> SideTable:
+        n_rows = self.network.layout.n_rows + self.network.n_dense_rows
+        bounded = SideTable(self.weights, ["row"], n_rows * (16 + 4 * self.network.width))
+        # Only ids that training has met have a row, so the table may be far below its bound.
+        return bounded if bounded.fits else SideTable(self.weights, ["row"])
+
+    def _map(self, packed: DataFrame, compute, schema: str | StructType, min_rows: int = 1) -> DataFrame:
+        layout, n_dense_rows = self.network.layout, self.network.n_dense_rows
+
+        def wanted(blocks: DataFrame) -> DataFrame:
+            layers = blocks.select("_block").distinct()
+            layer_rows = layers.selectExpr("_block", f"explode(sequence(-{n_dense_rows}L, -1L))")
+            return layout.wanted_rows(blocks, "_block").union(layer_rows)
+
+        return self._table.map(packed, compute, schema, wanted, layout.ids_per_row, min_rows)
+
+
+def _read_weights(folder: Location) -> DataFrame:
+    return folder.spark.read.schema(WEIGHTS).parquet(str(folder / "weights"))

@@ -1,0 +1,161 @@
+"""Gradients of NumPy computations, for the mini-batch steps that a training task takes."""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Callable, Sequence
+from typing import Any
+
+import numpy as np
+
+_created = itertools.count()
+
+
+class Tensor:
+    """An array that remembers its inputs, and how to hand a gradient back to each of them."""
+
+    __array_ufunc__ = None
+
+    def __init__(self, value: Any, *inputs: tuple[Any, Callable], part: Any = None):
+        self.value = value
+        self.grad: np.ndarray | None = None
+        self._inputs = [(source, back) for source, back in inputs if isinstance(source, Tensor)]
+        self._part = part
+        self._owns_grad = False
+        self._age = next(_created)
+
+    @property
+    def shape(self) -> tuple[int, ...]:
+        return self.value.shape
+
+    def backward(self) -> None:
+        """Set `grad` on everything that this scalar was computed from."""
+        reached, waiting = {self}, [self]
+        while waiting:
+            new = {source for source, _ in waiting.pop()._inputs} - reached
+            reached |= new
+            waiting += new
+        self.grad = np.ones_like(self.value)
+        for tensor in sorted(reached, key=lambda t: -t._age):
+            for source, back in tensor._inputs:
+                source._receive(back(tensor.grad), tensor._part)
+
+    def _receive(self, grad: np.ndarray, part: Any) -> None:
+        if part is None:
+            grad = _unbroadcast(grad, self.shape)
+            self.grad = grad if self.grad is None else self.grad + grad
+            return
+        if not self._owns_grad:
+            self.grad = np.zeros_like(self.value) if self.grad is None else self.grad.copy()
+            self._owns_grad = True
+        self.grad[part] += grad
+
+    def __add__(self, other: Any) -> Tensor:
+        return Tensor(self.value + _value(other), (self, lambda g: g), (other, lambda g: g))
+
+    def __sub__(self, other: Any) -> Tensor:
+        return Tensor(self.value - _value(other), (self, lambda g: g), (other, np.negative))
+
+    def __mul__(self, other: Any) -> Tensor:
+        a, b = self.value, _value(other)
+        return Tensor(a * b, (self, lambda g: g * b), (other, lambda g: g * a))
+
+    __radd__ = __add__
+    __rmul__ = __mul__
+
+    def __pow__(self, power: float) -> Tensor:
+        return Tensor(self.value**power, (self, lambda g: g * power * self.value ** (power - 1)))
+
+    def __matmul__(self, other: Tensor) -> Tensor:
+        a, b = self.value, other.value
+        if a.ndim > b.ndim == 2:
+            return (self.reshape(-1, len(b)) @ other).reshape(*a.shape[:-1], -1)
+        return Tensor(a @ b, (self, lambda g: g @ b.mT), (other, lambda g: a.mT @ g))
+
+    def __getitem__(self, part: Any) -> Tensor:
+        """A selection that takes no element twice; `lookup` allows repeats."""
+        return Tensor(self.value[part], (self, lambda g: g), part=part)
+
+    def reshape(self, *shape: int) -> Tensor:
+        return Tensor(self.value.reshape(shape), (self, lambda g: g.reshape(self.shape)))
+
+    def flat(self) -> Tensor:
+        """One row per sample."""
+        return self.reshape(self.shape[0], -1)
+
+    def swap(self, a: int = -1, b: int = -2) -> Tensor:
+        return Tensor(self.value.swapaxes(a, b), (self, lambda g: g.swapaxes(a, b)))
+
+    def sum(self, axis: int | None = None, keepdims: bool = False) -> Tensor:
+        kept = self.value.sum(axis, keepdims=True)
+        total = kept if keepdims else kept.squeeze(axis)
+        return Tensor(total, (self, lambda g: np.broadcast_to(g.reshape(kept.shape), self.shape)))
+
+    def mean(self, axis: int, keepdims: bool = False) -> Tensor:
+        return self.sum(axis, keepdims) * (1 / self.shape[axis])
+
+    def relu(self) -> Tensor:
+        return self * (self.value > 0)
+
+    def tanh(self) -> Tensor:
+        y = np.tanh(self.value)
+        return Tensor(y, (self, lambda g: g * (1 - y * y)))
+
+    def sigmoid(self) -> Tensor:
+        y = _sigmoid(self.value)
+        return Tensor(y, (self, lambda g: g * y * (1 - y)))
+
+    def softplus(self) -> Tensor:
+        return Tensor(np.logaddexp(0, self.value), (self, lambda g: g * _sigmoid(self.value)))
+
+    def softmax(self, mask: np.ndarray | None = None) -> Tensor:
+        """Over the last axis. Masked places get no weight, and a fully masked row is all zeros."""
+        scores = self.value if mask is None else np.where(mask, self.value, -1e30)
+        y = np.exp(scores - scores.max(-1, keepdims=True))
+        y /= y.sum(-1, keepdims=True)
+        if mask is not None:
+            y *= mask
+        return Tensor(y, (self, lambda g: y * (g - (g * y).sum(-1, keepdims=True))))
+
+    def lookup(self, rows: np.ndarray) -> Tensor:
+        """The given rows of a matrix."""
+        width = self.shape[1]
+
+        def back(grad: np.ndarray) -> np.ndarray:
+            cells = (rows.reshape(-1, 1) * width + np.arange(width)).ravel()
+            total = np.zeros(self.value.size, grad.dtype)
+            np.add.at(total, cells, grad.ravel())
+            return total.reshape(self.shape)
+
+        return Tensor(self.value.take(rows, axis=0), (self, back))
+
+
+def concat(parts: Sequence[Tensor], axis: int = -1) -> Tensor:
+    ends = np.cumsum([part.shape[axis] for part in parts])
+
+    def share(start: int, end: int) -> Callable:
+        return lambda g: g.swapaxes(0, axis)[start:end].swapaxes(0, axis)
+
+    shares = [(part, share(end - part.shape[axis], end)) for part, end in zip(parts, ends)]
+    return Tensor(np.concatenate([part.value for part in parts], axis), *shares)
+
+
+def stack(parts: Sequence[Tensor]) -> Tensor:
+    """(rows, parts, width) from parts of shape (rows, width)."""
+    return concat(parts).reshape(parts[0].shape[0], len(parts), -1)
+
+
+def _value(operand: Any) -> Any:
+    return operand.value if isinstance(operand, Tensor) else operand
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+def _unbroadcast(grad: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    if grad.shape == shape:
+        return grad
+    padded = (1,) * (grad.ndim - len(shape)) + shape
+    stretched = tuple(axis for axis, size in enumerate(padded) if size != grad.shape[axis])
+    return grad.sum(stretched).reshape(shape)

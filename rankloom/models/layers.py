@@ -1,0 +1,142 @@
+"""One pass of a network over a mini-batch: its embedded inputs and the layers it can use."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from functools import cached_property
+
+import numpy as np
+
+from rankloom.models.gradients import Tensor, concat
+from rankloom.models.inputs import Batch, InputLayout
+from rankloom.models.settings import ModelSettings
+
+
+class Net:
+    """What an architecture is written against.
+
+    `embeddings` has a row for each id in the batch: its vector, then its linear weight. Layers
+    draw their parameters from the flat vector `dense` in the order in which they ask. Without
+    that vector they get fresh initial values, which is how a network is set up.
+    """
+
+    def __init__(
+        self,
+        settings: ModelSettings,
+        layout: InputLayout,
+        n_tasks: int,
+        batch: Batch,
+        embeddings: np.ndarray,
+        dense: np.ndarray | None,
+        noise: np.random.Generator | None = None,
+    ):
+        self.settings, self.layout, self.n_tasks, self.batch = settings, layout, n_tasks, batch
+        self.embeddings = Tensor(embeddings)
+        self.values = Tensor(batch.values.astype(embeddings.dtype))
+        self.parameters: list[Tensor] = []
+        self.extra_losses: list[Tensor] = []
+        self.extra_outputs: dict[str, Tensor] = {}
+        self._dense, self._taken, self._noise = dense, 0, noise
+
+    @property
+    def is_training(self) -> bool:
+        return self._noise is not None
+
+    def parameter(self, *shape: int, scale: float = 0.0, mean: float = 0.0) -> Tensor:
+        if self._dense is None:
+            random = np.random.default_rng([self.settings.seed, len(self.parameters)])
+            value = random.normal(mean, scale, shape).astype(np.float32)
+        else:
+            value = self._dense[self._taken : self._taken + math.prod(shape)].reshape(shape)
+        self._taken += value.size
+        self.parameters.append(Tensor(value))
+        return self.parameters[-1]
+
+    def matrix(self, *shape: int) -> Tensor:
+        """Weights from the last axis but one to the last, with Xavier's initial scale."""
+        return self.parameter(*shape, scale=math.sqrt(2 / (shape[-2] + shape[-1])))
+
+    def linear(self, x: Tensor, units: int) -> Tensor:
+        return x @ self.matrix(x.shape[-1], units) + self.parameter(units)
+
+    def hidden(self, x: Tensor, units: Sequence[int] | None = None) -> Tensor:
+        """ReLU layers, by default of the configured `hidden_units`."""
+        keep = 1 - self.settings.net_dropout
+        for width in self.settings.hidden_units if units is None else units:
+            x = self.linear(x, width).relu()
+            if self.is_training and keep < 1:
+                x = x * ((self._noise.random(x.shape) < keep) / np.float32(keep))
+        return x
+
+    def logit(self, x: Tensor) -> Tensor:
+        """An output unit. It starts near zero, so that the terms of a model can simply be added."""
+        return x @ self.parameter(x.shape[-1], 1, scale=0.01) + self.parameter(1)
+
+    def layer_norm(self, x: Tensor) -> Tensor:
+        centred = x - x.mean(-1, keepdims=True)
+        unit = centred * ((centred * centred).mean(-1, keepdims=True) + 1e-5) ** -0.5
+        return unit * self.parameter(x.shape[-1], mean=1.0) + self.parameter(x.shape[-1])
+
+    def attention(self, queries: Tensor, keys: Tensor, mask: np.ndarray | None = None) -> Tensor:
+        """Multi-head scaled dot-product attention between two (rows, places, width) tensors."""
+        n_rows, n_queries, width = queries.shape
+        heads = math.gcd(self.settings.num_heads, width)
+
+        def per_head(x: Tensor) -> Tensor:
+            return (x @ self.matrix(width, width)).reshape(n_rows, -1, heads, width // heads).swap(1, 2)
+
+        scores = per_head(queries) @ per_head(keys).swap() * (width // heads) ** -0.5
+        weights = scores.softmax(None if mask is None else mask[:, None, None])
+        return (weights @ per_head(keys)).swap(1, 2).reshape(n_rows, n_queries, width)
+
+    @cached_property
+    def _id_fields(self) -> Tensor:
+        """The rows of the categories, then the mean rows of the pooled sequences."""
+        shape, entries = self.batch.pooled_shape, self.embeddings.lookup(self.batch.pooled)
+        share = 1 / np.maximum(shape.lengths, 1)[:, None].astype(entries.value.dtype)
+        means = Tensor(shape.sum(entries.value), (entries, shape.per_entry)) * share
+        categories = self.embeddings.lookup(self.batch.categories)
+        n_rows, _, width = categories.shape
+        return concat([categories, means.reshape(n_rows, len(self.layout.pooled), width)], axis=1)
+
+    def fields(self, source: str | None = None) -> Tensor:
+        """(rows, fields, width) for all inputs but the attended sequences, or those of a source.
+
+        Each value scales a vector of its own, or with `numeric_fields` all are projected to
+        that many fields together.
+        """
+        vectors, values = self._id_fields[..., :-1], self.values
+        if source is not None:
+            with_ids = (*self.layout.categories, *self.layout.pooled)
+            vectors = vectors[:, np.flatnonzero([f.source == source for f in with_ids])]
+            values = values[:, np.flatnonzero([f.source == source for f in self.layout.value_owners])]
+        (n_rows, n_values), width = values.shape, vectors.shape[-1]
+        scale, n_fields = self.settings.embedding_scale, self.settings.numeric_fields
+        if n_fields and n_values > n_fields:
+            projection = self.parameter(n_values, n_fields * width, scale=scale / n_values**0.5)
+            scaled = (values @ projection).reshape(n_rows, n_fields, width)
+        else:
+            scaled = self.parameter(n_values, width, scale=scale) * values.value[..., None]
+        return concat([vectors, scaled], axis=1)
+
+    def first_order(self) -> Tensor:
+        """The logit of a logistic regression over the same inputs."""
+        weighted = self.values @ self.parameter(self.values.shape[1], 1)
+        return self._id_fields[..., -1].sum(1, keepdims=True) + weighted + self.parameter(1)
+
+    def target(self, names: Sequence[str]) -> Tensor:
+        """The vectors of some categories, end to end."""
+        categories = [feature.name for feature in self.layout.categories]
+        return self._id_fields[:, [categories.index(name) for name in names], :-1].flat()
+
+    def sequence(self, names: Sequence[str]) -> tuple[Tensor, np.ndarray]:
+        """The vectors of parallel sequences, end to end at each place, and where they are filled."""
+        ids = np.stack([self.batch.attended[name] for name in names], axis=-1)
+        vectors = self.embeddings[:, :-1].lookup(ids)
+        return vectors.reshape(*ids.shape[:2], -1), ids.any(axis=-1)
+
+
+def log_loss(logits: Tensor, labels: np.ndarray | float) -> Tensor:
+    """Element by element."""
+    return logits.softplus() - logits * labels

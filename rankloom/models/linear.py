@@ -1,0 +1,146 @@
+"""Linear models over one-hot ids, fitted to convergence by Spark ML."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from rankloom.features.spec import FeatureSpec
+from rankloom.functions import sql
+from rankloom.functions.ragged import Ragged, from_matrix, to_matrix
+from rankloom.models.distributed import WEIGHTS, NetworkModel, TrainRows
+from rankloom.models.inputs import InputLayout
+from rankloom.models.settings import Penalty
+from rankloom.operators.lookup import SideTable
+from rankloom.operators.vocabulary import count_tokens, vocabulary_from_counts
+from rankloom.session import BROADCAST_BYTES
+from rankloom.storage import materialize
+from rankloom.tasks import Columns, map_batches
+
+
+def fits_in_memory(model: NetworkModel) -> bool:
+    """Whether the coefficients, which Spark ML broadcasts in each iteration, are within the limit."""
+    return 8 * model.network.layout.n_rows <= BROADCAST_BYTES.of(model.weights.sparkSession)
+
+
+def fit_linear(model: NetworkModel, train: TrainRows) -> NetworkModel:
+    """Fit an 'LR' model with L-BFGS, or with OWL-QN under an L1 penalty.
+
+    The result is an ordinary weight table, so it is saved and scored like any other model.
+    """
+    network, settings = model.network, model.settings
+    layout, width = network.layout, network.width
+    size = layout.n_rows + len(layout.value_owners)
+    packed = layout.pack(train.rows, [], model.labels)
+    examples = _examples(packed, lambda batch: _one_hot(batch, layout), size)
+    estimator = LinearRegression(solver="l-bfgs") if network.is_regression[0] else _logistic()
+    penalty = Penalty.parse(settings.embedding_regularizer)
+    fitted = _penalized(estimator, penalty).setMaxIter(settings.max_iterations).fit(examples)
+
+    per_id, per_value = np.split(fitted.coefficients.toArray(), [layout.n_rows])
+    ids = np.flatnonzero(per_id)
+    vectors = np.zeros((len(ids) + network.n_dense_rows, width), np.float32)
+    vectors[: len(ids), -1] = per_id[ids]
+    vectors[len(ids) :].flat[: len(per_value)] = per_value
+    rows = np.concatenate([ids, -1 - np.arange(network.n_dense_rows)])
+    table = pa.table({"row": rows, "vector": from_matrix(vectors)})
+    # With only one class among the labels, the best intercept is infinite.
+    intercept = float(np.nan_to_num(fitted.intercept, posinf=30, neginf=-30))
+    weights = train.rows.sparkSession.createDataFrame(table, WEIGHTS).coalesce(1)
+    return replace(model, base_logits=[intercept], weights=weights)
+
+
+def fit_sparse_logistic(
+    rows: DataFrame, features: Sequence[FeatureSpec], label: str, penalty: Penalty
+) -> DataFrame:
+    """(feature, token, weight) of the logistic regression with the least penalised mean log loss.
+
+    Every token of the categorical `features` has a weight, and so has the feature 'bias', which
+    is penalised like the rest. The loss changes with a token's weight by at most the token's share
+    of the rows. Where that share is within the L1 penalty, the best weight is exactly 0, so at
+    most 1/l1 tokens per feature need fitting, however many rows and tokens there are.
+    """
+    spark = rows.sparkSession
+    counts = materialize(count_tokens(rows, features))
+    n_rows = rows.count()
+    names = [feature.name for feature in features]
+    active = vocabulary_from_counts(counts.where(f"cnt > {sql.literal(penalty.l1 * n_rows)}"), names)
+    starts = np.cumsum([0, *(active.extents[name].size - 2 for name in names)])
+    size = int(starts[-1]) + 1
+    if 8 * size > BROADCAST_BYTES.of(spark):
+        raise ValueError(f"{size} weights exceed {BROADCAST_BYTES.key}; raise it or the L1 penalty")
+
+    def one_hot(batch: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids = to_matrix(batch["ids"], len(names), np.int64)
+        slots = np.pad(np.where(ids > 0, ids + starts[:-1], -1), ((0, 0), (1, 0)))
+        sample = np.nonzero(slots >= 0)[0]
+        return sample, slots[slots >= 0], np.ones(len(sample))
+
+    coefficients = np.zeros(size)
+    if n_rows:
+        found = active.lookup.replace(rows.select(label, *names), {name: name for name in names}, "idx")
+        ids = sql.array(f"coalesce({sql.quote(name)}, 0)" for name in names)
+        packed = found.selectExpr(f"{ids} AS ids", f"array({sql.quote(label)}) AS _labels")
+        estimator = _penalized(_logistic(), penalty).setFitIntercept(False).setMaxIter(1000)
+        coefficients = estimator.fit(_examples(packed, one_hot, size)).coefficients.toArray()
+
+    fitted = spark.createDataFrame(pa.table({"slot": np.arange(size), "weight": coefficients}))
+    start = f"{sql.literal(starts.tolist())}[int(array_position({sql.literal(names)}, feature)) - 1]"
+    slots = active.table.where("origin != 'reserved'").selectExpr("feature", "token", f"idx + {start} AS slot")
+    weighted = SideTable(fitted, ["slot"], 16 * size).join(slots).select("feature", "token", "weight")
+    resting = counts.where(f"cnt <= {sql.literal(penalty.l1 * n_rows)}").selectExpr("feature", "token", "0D")
+    return weighted.union(resting).union(fitted.where("slot = 0").selectExpr("'bias'", "''", "weight"))
+
+
+def _logistic() -> LogisticRegression:
+    return LogisticRegression(family="binomial")
+
+
+def _penalized(estimator, penalty: Penalty):
+    strength = sum(penalty)
+    mix = penalty.l1 / strength if strength else 0.0
+    return estimator.setRegParam(strength).setElasticNetParam(mix).setStandardization(False)
+
+
+def _one_hot(packed: pa.Table, layout: InputLayout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The (sample, slot, value) entries of the packed rows. A sequence's ids share a total of 1."""
+    values = layout.values(packed)
+    value_slots = np.broadcast_to(layout.n_rows + np.arange(values.shape[1]), values.shape)
+    slots = np.hstack([layout.category_rows(packed), value_slots])
+    entries = np.hstack([np.ones((len(values), len(layout.categories))), values])
+    shape, pooled = layout.sequence_rows(packed, "pooled")
+    return (
+        np.concatenate([np.arange(len(slots)).repeat(slots.shape[1]), shape.row // max(len(layout.pooled), 1)]),
+        np.concatenate([slots.ravel(), pooled]),
+        np.concatenate([entries.ravel(), 1 / shape.per_entry(shape.lengths)]),
+    )
+
+
+def _examples(packed: DataFrame, entries_of, size: int) -> DataFrame:
+    """(label, features) for Spark ML, from the (sample, slot, value) entries of each batch.
+
+    Spark's own one-hot encoder describes every slot in the schema, which doesn't scale to ids.
+    """
+
+    def compute(batch: pa.Table) -> Columns:
+        sample, slot, value = entries_of(batch)
+        cells, cell_of = np.unique(sample * size + slot, return_inverse=True)
+        shape = Ragged(np.bincount(cells // size, minlength=batch.num_rows))
+        sparse = {
+            "type": pa.array(np.zeros(batch.num_rows, np.int8)),
+            "size": pa.array(np.full(batch.num_rows, size)),
+            "indices": shape.lists(cells % size),
+            "values": shape.lists(np.bincount(cell_of, value)),
+        }
+        features = pa.StructArray.from_arrays(sparse.values(), list(sparse))
+        return {"label": to_matrix(batch["_labels"], 1)[:, 0], "features": features}
+
+    return map_batches(packed, compute, StructType().add("label", "double").add("features", VectorUDT()))

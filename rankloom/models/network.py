@@ -1,0 +1,167 @@
+"""What one task does with a shard of samples and the weight rows that they use.
+
+All weights are rows (row, vector) of one table. Positive rows belong to ids; the layers' parameters
+are cut into rows of the same width with negative numbers. A row that the table doesn't have yet
+takes an initial value that every task derives alike from the seed.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from rankloom.features.feature_map import FeatureMap
+from rankloom.functions.ragged import find, from_matrix, to_matrix
+from rankloom.models.architectures import ARCHITECTURES
+from rankloom.models.gradients import Tensor
+from rankloom.models.inputs import Batch, InputLayout, Shard
+from rankloom.models.layers import Net, log_loss
+from rankloom.models.settings import ModelSettings, Penalty
+from rankloom.tasks import Columns
+
+PREDICTION_BATCH = 512
+# Outputs keep this many decimals, so that they don't depend on a sample's place in its batch.
+OUTPUT_DECIMALS = 10
+# The increment and the two multipliers of the SplitMix64 generator.
+SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
+
+class Network:
+    """An architecture applied to a feature map. `base_logits` is added to the tasks' outputs."""
+
+    def __init__(self, feature_map: FeatureMap, settings: ModelSettings, base_logits: list[float]):
+        self.settings, self.layout = settings, InputLayout(feature_map, settings)
+        self.labels = learned_labels(feature_map, settings)
+        self.is_regression = np.array(settings.is_regression(len(self.labels)))
+        self.base_logits = np.array(base_logits, np.float32)
+
+        n_values = len(self.layout.value_owners)
+        n_fields = len(self.layout.categories) + len(self.layout.pooled)
+        n_fields += min(n_values, settings.numeric_fields or n_values)
+        field_aware = ARCHITECTURES[settings.model].field_aware
+        self.width = settings.embedding_dim * (n_fields if field_aware else 1) + 1
+
+        blank = self._initial_net()
+        self.n_dense_rows = -(-sum(p.value.size for p in blank.parameters) // self.width)
+        self.extra_outputs = list(blank.extra_outputs)
+        self.frozen = [
+            (self.layout.first_row[f.name], self.layout.first_row[f.name] + f.vocab_size)
+            for f in feature_map.features
+            if f.pretrained_emb and f.freeze_emb
+        ]
+
+    def train(self, packed: pa.Table, weights: pa.Table, rate: float, step: int) -> Columns:
+        """One shuffled pass over the samples; returns the rows that it changed, and its `share`."""
+        noise = np.random.default_rng([self.settings.seed, step])
+        shard = Shard(packed.take(noise.permutation(packed.num_rows)), self.layout)
+        rows, table = self._current(shard, weights)
+        learns = rows != 0
+        for start, end in self.frozen:
+            learns &= (rows < start) | (rows >= end)
+        embeddings, dense = table[: len(shard.rows)], table[len(shard.rows) :].reshape(-1)
+        for_ids = _Optimizer(embeddings, self.settings, self.settings.embedding_regularizer)
+        for_layers = _Optimizer(dense, self.settings, self.settings.net_regularizer)
+
+        for batch in shard.batches(self.settings.batch_size):
+            net, logits = self._run(batch, embeddings[batch.used], dense, noise)
+            self._loss(net, logits).backward()
+            id_grad = _grad(net.embeddings)[learns[batch.used]]
+            layer_grad = np.concatenate([_grad(p).ravel() for p in net.parameters])
+            norm = float(np.hypot(np.linalg.norm(id_grad), np.linalg.norm(layer_grad)))
+            if not np.isfinite(norm):
+                raise FloatingPointError("training diverged; scale the values or set a value_limit")
+            shrink = self.settings.max_gradient_norm / max(norm, self.settings.max_gradient_norm)
+            for_ids.step(batch.used[learns[batch.used]], id_grad * shrink, rate)
+            for_layers.step(slice(len(layer_grad)), layer_grad * shrink, rate)
+        return {
+            "row": rows[learns],
+            "vector": from_matrix(table[learns]),
+            "share": np.full(learns.sum(), shard.n_samples),
+        }
+
+    def predict(self, packed: pa.Table, weights: pa.Table) -> Columns:
+        """`<label>_pred` for each task, and the vectors that the architecture puts out."""
+        shard = Shard(packed, self.layout)
+        table = self._current(shard, weights)[1].astype(np.float64)
+        outputs: dict[str, list] = {name: [] for name in ("", *self.extra_outputs)}
+        for batch in shard.batches(PREDICTION_BATCH):
+            net, logits = self._run(batch, table[batch.used], table[len(shard.rows) :].reshape(-1))
+            outputs[""].append(np.where(self.is_regression, logits.value, logits.sigmoid().value))
+            for name, output in net.extra_outputs.items():
+                outputs[name].append(output.value)
+        joined = {name: np.concatenate(v).round(OUTPUT_DECIMALS) for name, v in outputs.items()}
+        scores = {f"{label}_pred": column for label, column in zip(self.labels, joined.pop("").T)}
+        return scores | {name: from_matrix(matrix) for name, matrix in joined.items()}
+
+    def _run(
+        self,
+        batch: Batch,
+        embeddings: np.ndarray,
+        dense: np.ndarray | None,
+        noise: np.random.Generator | None = None,
+    ) -> tuple[Net, Tensor]:
+        net = Net(self.settings, self.layout, len(self.labels), batch, embeddings, dense, noise)
+        return net, ARCHITECTURES[self.settings.model].logits(net) + self.base_logits
+
+    def _initial_net(self) -> Net:
+        return self._run(Batch.blank(self.layout), np.zeros((1, self.width), np.float32), None)[0]
+
+    def _loss(self, net: Net, logits: Tensor) -> Tensor:
+        """The tasks' mean losses weigh equally."""
+        labels = net.batch.labels
+        losses = (logits - labels) ** 2 * self.is_regression + log_loss(logits, labels) * ~self.is_regression
+        auxiliary = [loss * self.settings.aux_loss_alpha for loss in net.extra_losses]
+        return sum(auxiliary, losses.mean(0).sum())
+
+    def _current(self, shard: Shard, weights: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and values of the shard's id rows, followed by those of the layers."""
+        layers = np.concatenate([p.value.ravel() for p in self._initial_net().parameters])
+        layers = np.pad(layers, (0, self.n_dense_rows * self.width - len(layers)))
+        vectors = _hashed_noise(shard.rows, self.width, self.settings.seed) * self.settings.embedding_scale
+        vectors[0], vectors[:, -1] = 0, 0
+        table = np.concatenate([vectors, layers.reshape(-1, self.width)])
+        rows = np.concatenate([shard.rows, -1 - np.arange(self.n_dense_rows)])
+        at = find(pa.array(rows), weights["row"])
+        table[at >= 0] = to_matrix(weights["vector"], self.width, np.float32)[at[at >= 0]]
+        return rows, table
+
+
+def learned_labels(feature_map: FeatureMap, settings: ModelSettings) -> tuple[str, ...]:
+    if settings.model not in ARCHITECTURES:
+        raise ValueError(f"unknown model {settings.model!r}; use one of {list(ARCHITECTURES)}")
+    return feature_map.labels if ARCHITECTURES[settings.model].multi_task else feature_map.labels[:1]
+
+
+class _Optimizer:
+    """Adam or plain gradient descent, in place, on just the part of an array that a step used."""
+
+    def __init__(self, weights: np.ndarray, settings: ModelSettings, penalty: float | str | None):
+        self.weights, self.penalty = weights, Penalty.parse(penalty)
+        self.is_adam, self.steps = settings.optimizer == "adam", 0
+        self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
+
+    def step(self, part: np.ndarray | slice, grad: np.ndarray, rate: float) -> None:
+        weights = self.weights[part]
+        if any(self.penalty):
+            grad = grad + self.penalty.l1 * np.sign(weights) + self.penalty.l2 * weights
+        if self.is_adam:
+            self.steps += 1
+            mean = self.mean[part] = 0.9 * self.mean[part] + 0.1 * grad
+            square = self.square[part] = 0.999 * self.square[part] + 0.001 * grad * grad
+            correction = (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+            grad = correction * mean / (np.sqrt(square) + 1e-8)
+        self.weights[part] = weights - rate * grad
+
+
+def _grad(tensor: Tensor) -> np.ndarray:
+    return np.zeros_like(tensor.value) if tensor.grad is None else tensor.grad
+
+
+def _hashed_noise(rows: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """Uniform values of variance 1 that depend only on the row, the column and the seed."""
+    increment, first, second = map(np.uint64, SPLITMIX)
+    cells = rows.astype(np.uint64)[:, None] * np.uint64(width) + np.arange(width, dtype=np.uint64)
+    state = cells * increment + np.uint64(seed)
+    state = (state ^ (state >> 30)) * first
+    state = (state ^ (state >> 27)) * second
+    return ((state >> 40).astype(np.float32) / 2**24 - 0.5) * 12**0.5

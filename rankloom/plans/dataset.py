@@ -46,11 +46,28 @@ DATA_FORMATS = ("csv", "parquet")
 
 @dataclass(frozen=True)
 class Dataset:
-    """Model-ready rows with a split column, and the encoder that describes them."""
+    """Model-ready rows with a split column, and what describes them.
+
+    `pretrained` has an (idx, embedding) table for each feature with pretrained vectors.
+    """
 
     encoder: Encoder
     rows: DataFrame
     splits: Sequence[str]
+    feature_map: FeatureMap
+    pretrained: Mapping[str, DataFrame]
+
+    @classmethod
+    def of(cls, encoder: Encoder, rows: DataFrame, splits: Sequence[str]) -> Dataset:
+        pretrained = {
+            name: vectors.matrix(encoder.vocabulary.table.where(f"feature = {sql.literal(name)}"))
+            for name, vectors in encoder.pretrained.items()
+        }
+        return cls(encoder, rows, splits, encoder.feature_map, pretrained)
+
+    @property
+    def keys(self) -> Sequence[str]:
+        return self.encoder.spec.keys
 
     def split(self, *names: str) -> DataFrame:
         return self.rows.where(sql.is_in(SPLIT, names))
@@ -78,7 +95,7 @@ class DatasetBuild:
 
     def run(self) -> Dataset:
         if not self.config.get("rebuild_dataset", True):
-            return Dataset(self.encoder, self._within_declared_ranges(), self.splits)
+            return Dataset.of(self.encoder, self._within_declared_ranges(), self.splits)
         described = self.folder / "dataset"
         if described.is_finished():
             log.info("%s is already built", self.folder)
@@ -88,7 +105,7 @@ class DatasetBuild:
                 (staged / "schema.json").write_json(self.encoded.drop(SPLIT).schema.jsonValue())
         schema = StructType.fromJson((described / "schema.json").read_json())
         rows = read_splits({split: self.folder / split for split in self.splits}, schema)
-        return Dataset(self.encoder, rows, self.splits)
+        return Dataset.of(self.encoder, rows, self.splits)
 
     @cached_property
     def encoder(self) -> Encoder:

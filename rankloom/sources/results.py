@@ -7,7 +7,7 @@ import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rankloom.functions import sql
@@ -55,6 +55,11 @@ class ResultTable:
         result = (exp_id, dataset_id, list(valid.items()), list(test.items()))
         self.append(local_table(self.folder.spark, [result], RESULT))
 
+    def latest(self, exp_ids: Sequence[str]) -> dict[str, Row]:
+        """The most recent result of each of the given experiments that has one."""
+        results = self.read().where(sql.is_in("exp_id", exp_ids)).collect()
+        return {row.exp_id: row for row in sorted(results, key=lambda row: row.recorded_at)}
+
     def read(self) -> DataFrame:
         if not self.folder.exists():
             return local_table(self.folder.spark, [], SCHEMA)
