@@ -16,7 +16,7 @@ from rankloom.functions import lists, numbers, sql
 # Derivations of a number that need no hook. `copy_from` is built in as well.
 NUMBER_FUNCTIONS = {
     "finite_or_zero": numbers.finite_or_zero,
-    "finite_signed_log": lambda x: numbers.signed_log(numbers.finite_or_zero(x)),
+    "finite_signed_log": numbers.finite_signed_log,
 }
 
 
@@ -96,4 +96,7 @@ def _cast(value: str, value_type: str, target: str, column: FeatureSpec) -> str:
 
 
 def _filled(value: str, column: FeatureSpec) -> str:
-    return f"coalesce({value}, cast({sql.literal(column.fill_value)} AS {column.spark_type}))"
+    fill = sql.literal(column.fill_value)
+    if column.fill_na is not None:
+        fill = f"cast({fill} AS {column.spark_type})"
+    return f"coalesce({value}, {fill})"

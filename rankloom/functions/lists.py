@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from rankloom.functions.numbers import finite_or_zero, is_finite, signed_log
+from rankloom.functions.numbers import finite_or_zero, finite_signed_log, is_finite, signed_log
 from rankloom.functions.sql import let, literal, struct
 
 
@@ -71,7 +71,7 @@ def dense_summary(items: str) -> str:
     total = f"aggregate(valid, 0D, (s, x) -> s + {signed_log('x')})"
     summary = struct(
         mean_value=f"{total} / greatest(size(valid), 1)",
-        last_value=signed_log(finite_or_zero(f"try_element_at({items}, -1)")),
+        last_value=finite_signed_log(f"try_element_at({items}, -1)"),
         log_len="log1p(size(valid))",
     )
     return let("valid", f"filter({or_empty(items)}, x -> {is_finite('x')})", summary)

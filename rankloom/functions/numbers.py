@@ -21,7 +21,11 @@ def finite_or_zero(x: str) -> str:
 
 def signed_log(x: str) -> str:
     """sign(x) ln(1 + |x|), which tames heavy tails of either sign."""
-    return f"(signum({x}) * log1p(abs(double({x}))))"
+    return f"(signum({x}) * log1p(abs({x})))"
+
+
+def finite_signed_log(x: str) -> str:
+    return f"if({is_finite(x)}, {signed_log(x)}, 0D)"
 
 
 def clip(x: str, low: float, high: float) -> str:

@@ -143,4 +143,6 @@ def _examples(packed: DataFrame, entries_of, size: int) -> DataFrame:
         features = pa.StructArray.from_arrays(sparse.values(), list(sparse))
         return {"label": to_matrix(batch["_labels"], 1)[:, 0], "features": features}
 
-    return map_batches(packed, compute, StructType().add("label", "double").add("features", VectorUDT()))
+    schema = StructType().add("label", "double").add("features", VectorUDT())
+    examples = map_batches(packed, compute, schema)
+    return materialize(examples.withMetadata("features", {"ml_attr": {"num_attrs": size}}))

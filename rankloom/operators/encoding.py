@@ -24,9 +24,8 @@ def encode_tokens(
 ) -> DataFrame:
     """Turn categories into ids and sequences into lists of exactly `max_len` ids.
 
-    Categories alone are encoded by joins. A join over a sequence's tokens would have to shuffle
-    every token to put the lists back together, so rows with sequences are encoded in place, a
-    batch at a time.
+    A join over a sequence's tokens would have to shuffle every token to put the lists back
+    together, so rows with sequences are encoded in place, a batch at a time.
     """
     unknown_ids = {f.name: vocabulary.extents[f.owner].unknown_id for f in features}
     rows = sql.with_columns(rows, {f.name: token_text(f) for f in features})

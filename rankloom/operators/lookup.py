@@ -44,6 +44,8 @@ from rankloom.tasks import Columns, as_struct, as_table, map_batches, ship_packa
 HOT_KEYS = 100
 # A block has at most this many rows, however few keys they hold.
 BLOCK_ROWS = 50_000
+# Every join copies the row. Beyond this many, looking all columns up in one Arrow batch is faster.
+MAX_JOINS = 6
 
 
 def value_bytes(value: str, data_type: DataType) -> str:
@@ -218,7 +220,8 @@ class TokenTable:
         for part in self.parts:
             served = {c: f for c, f in features.items() if f in part.features}
             if served:
-                replace = _replace_by_joins if part.side.fits else _replace_by_blocks
+                joinable = part.side.fits and len(served) <= MAX_JOINS
+                replace = _replace_by_joins if joinable else _replace_in_batches
                 rows = replace(rows, served, part.side, value)
         return rows
 
@@ -240,7 +243,7 @@ def _replace_by_joins(
     return rows.selectExpr(*selected.values())
 
 
-def _replace_by_blocks(
+def _replace_in_batches(
     rows: DataFrame, features: dict[str, str], side: SideTable, value: str
 ) -> DataFrame:
     value_type = side.table.schema[value].dataType

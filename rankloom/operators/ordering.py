@@ -33,10 +33,8 @@ EXACT_JSON = {
 
 
 def _sort_key(groups: Sequence[str], order: Sequence[str]) -> str:
-    def fields(values: Sequence[str]) -> str:
-        return sql.struct(**{f"k{i}": value for i, value in enumerate(values)})
-
-    return sql.struct(grp=fields([*map(sql.quote, groups)] or ["0"]), ord=fields(order))
+    """One flat struct; Spark compares nested ones many times more slowly."""
+    return sql.struct(**{f"k{i}": key for i, key in enumerate([*map(sql.quote, groups), *order])})
 
 
 @dataclass(frozen=True)
@@ -97,7 +95,8 @@ class Slicing:
         binary_search = f"""aggregate({sql.literal(strides)}, 0, (n, stride) ->
             if(get(_cuts, n + stride - 1) <= _key, n + stride, n))"""
         with_cuts = keyed.withColumn("_cuts", self._cut_points(keyed))
-        return with_cuts.selectExpr("*", f"{binary_search} AS _slice")
+        # As a generator's output, the slice is searched once and not again for each later use.
+        return with_cuts.selectExpr("*", f"explode(array({binary_search})) AS _slice")
 
     def _cut_points(self, keyed: DataFrame) -> Column:
         text = F.lit(f"[{','.join(self.cuts)}]")
@@ -112,7 +111,7 @@ class Slicing:
             sliced = rows.selectExpr("*", "0 AS _slice", "0L AS _carried")
         else:
             located = self._located(rows)
-            continued = "get(_cuts, _slice - 1).grp <=> _key.grp"
+            continued = self._cuts_own_group("_slice - 1")
             carried = sql.literal(self._carried(located, amount, continued))
             sliced = located.selectExpr(
                 "*", f"if({continued}, bigint({carried}[_slice]), 0L) AS _carried"
@@ -120,9 +119,14 @@ class Slicing:
         totals = sliced.selectExpr("*", f"_carried + {within} AS {sql.quote(name)}")
         return totals.drop("_slice", "_carried")
 
+    def _cuts_own_group(self, cut: str) -> str:
+        """Whether a cut point lies inside the row's own group."""
+        same = [f"get(_cuts, {cut}).k{i} <=> _key.k{i}" for i in range(len(self.groups))]
+        return " AND ".join([f"{cut} BETWEEN 0 AND {len(self.cuts) - 1}", *same])
+
     def _carried(self, located: DataFrame, amount: str, continued: str) -> list[int]:
         """For each slice, the total that its first group has gathered in earlier slices."""
-        unfinished = located.where("get(_cuts, _slice).grp <=> _key.grp")
+        unfinished = located.where(self._cuts_own_group("_slice"))
         totals = sql.aggregate(unfinished, ["_slice"], f"sum({amount})", f"bool_or({continued})")
         carried = [0] * (len(self.cuts) + 1)
         for number, total, began_earlier in sorted(totals.collect()):

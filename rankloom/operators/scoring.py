@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from rankloom.functions import numbers, sql
 from rankloom.functions.ragged import columns_of, find, from_matrix, to_matrix
-from rankloom.operators.lookup import SideTable, TokenTable, by_feature, explode_tokens
+from rankloom.operators.lookup import SideTable, by_feature, explode_tokens
 from rankloom.operators.vocabulary import OOV_TOKEN
 from rankloom.tasks import Columns, as_struct
 
@@ -29,10 +29,27 @@ RUN_ROWS = 512
 
 @dataclass(frozen=True)
 class Fields:
-    """For some rows: the bias plus linear terms, and factors by (field, row, factor)."""
+    """The fields of some rows. Parameters are a weight followed by the factors.
 
-    linear: np.ndarray
-    factors: np.ndarray
+    `looked_up` has the categoricals' parameters by (field, row). `values` has the numericals by
+    (field, row), and `per_unit` their parameters.
+    """
+
+    bias: float
+    looked_up: np.ndarray
+    values: np.ndarray
+    per_unit: np.ndarray
+
+    @property
+    def linear(self) -> np.ndarray:
+        scaled = self.values * self.per_unit[:, :1]
+        return self.bias + self.looked_up[..., 0].sum(axis=0) + scaled.sum(axis=0)
+
+    @cached_property
+    def factors(self) -> np.ndarray:
+        """By (field, row, factor)."""
+        scaled = self.values[..., None] * self.per_unit[:, None, 1:]
+        return np.concatenate([self.looked_up[..., 1:], scaled])
 
     def interaction(self) -> np.ndarray:
         """Per row, the sum of the element-wise products of all pairs of fields.
@@ -60,9 +77,6 @@ class Checkpoint:
         )
         self._fixed = {row.feature: row for row in one_per_field.collect()}
 
-    def _weight(self, feature: str) -> float:
-        return self._fixed[feature].weight if feature in self._fixed else 0.0
-
     def _parameters(self, features: Sequence[str]) -> np.ndarray:
         """The weight followed by the factors of each feature's token-independent row."""
         matrix = np.zeros((len(features), 1 + self.n_factors))
@@ -78,10 +92,6 @@ class Checkpoint:
             raise ValueError("the checkpoint has no weights for these fields")
         return len(rows[0].factors)
 
-    @cached_property
-    def _token_weights(self) -> TokenTable:
-        return TokenTable(self._tokens.select("feature", "token", "weight"))
-
     @cached_property
     def _token_rows(self) -> SideTable:
         rows = self._tokens.selectExpr("feature", "token", "concat(array(weight), factors) AS row")
@@ -89,15 +99,7 @@ class Checkpoint:
 
     def linear(self, samples: DataFrame, keep: Sequence[str]) -> DataFrame:
         """`logit` and `y_pred` of the linear model. The logit is a regression's output too."""
-        needed = samples.select(*keep, *self.categoricals, *self.numericals)
-        weighted = self._token_weights.replace(needed, {c: c for c in self.categoricals}, "weight")
-        terms = [sql.literal(self._weight("bias"))]
-        for name in self.categoricals:
-            terms.append(f"coalesce(double({sql.quote(name)}), {sql.literal(self._weight(name))})")
-        for name in self.numericals:
-            value = numbers.finite_or_zero(sql.quote(name))
-            terms.append(f"{sql.literal(self._weight(name))} * {value}")
-        scored = weighted.selectExpr(*keep, f"{_balanced_sum(terms)} AS logit")
+        scored = self._map(samples, keep, lambda fields: {"logit": fields.linear}, "logit double")
         return scored.selectExpr("*", f"{numbers.sigmoid('logit')} AS y_pred")
 
     def factorization_machine(self, samples: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -158,7 +160,7 @@ class Checkpoint:
         """The columns `keep`, and those that `compute` derives from each sample's fields."""
         categoricals, numericals, width = self.categoricals, self.numericals, 1 + self.n_factors
         unknown, per_unit = self._parameters(categoricals), self._parameters(numericals)
-        bias = self._weight("bias")
+        bias = self._parameters(["bias"])[0, 0]
 
         def on_batch(batch: pa.Table, side: pa.Table) -> Columns:
             tables = by_feature(side, categoricals)
@@ -166,16 +168,15 @@ class Checkpoint:
             for i, name in enumerate(categoricals):
                 known = np.vstack([to_matrix(tables[name]["row"], width), unknown[i]])
                 looked_up[i] = known[find(batch[name], tables[name]["token"])]
-            values = np.empty((len(numericals), batch.num_rows, 1))
+            values = np.empty((len(numericals), batch.num_rows))
             for i, name in enumerate(numericals):
-                values[i, :, 0] = batch[name].to_numpy()
+                values[i] = batch[name].to_numpy()
             np.nan_to_num(values, copy=False, posinf=0, neginf=0)
 
             runs = []
             for start in range(0, batch.num_rows, RUN_ROWS):
                 own = slice(start, start + RUN_ROWS)
-                rows = np.concatenate([looked_up[:, own], values[:, own] * per_unit[:, None]])
-                runs.append(compute(Fields(bias + rows[..., 0].sum(axis=0), rows[..., 1:].copy())))
+                runs.append(compute(Fields(bias, looked_up[:, own], values[:, own], per_unit)))
             joined = {name: np.concatenate([run[name] for run in runs]) for name in runs[0]}
             results = {name: from_matrix(v) if v.ndim == 2 else v for name, v in joined.items()}
             return columns_of(batch) | results
@@ -206,11 +207,3 @@ def read_layers(mlp_weights: DataFrame, n_inputs: int) -> list[tuple[np.ndarray,
     if not layers or n_inputs != 1:
         raise ValueError("the last layer must have exactly one unit")
     return layers
-
-
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """A sum as a shallow tree; Spark's analysis takes one pass per level of an expression."""
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"

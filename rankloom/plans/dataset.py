@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rankloom.features.encoder import Encoder
+from rankloom.features.feature_map import FeatureMap
 from rankloom.features.spec import SPLIT, SPLITS, Hook, TableSpec, expand_names
 from rankloom.functions import lists, sql
 from rankloom.operators.splits import hold_out
 from rankloom.operators.vocabulary import declared_id
 from rankloom.plans.raw_log import prepare_raw_log
+from rankloom.session import tune_for_wide_rows
 from rankloom.sources import csv
 from rankloom.sources.parquet import (
     read_parquet,
@@ -82,7 +84,7 @@ class DatasetBuild:
         config: Mapping[str, Any],
         hooks: Mapping[str, Hook] | None = None,
     ):
-        self.spark = spark
+        self.spark = tune_for_wide_rows(spark)
         self.config = {"data_format": "csv", **config}
         if self.config["data_format"] not in DATA_FORMATS:
             raise ValueError(f"unsupported data_format {config['data_format']!r}")
@@ -100,9 +102,9 @@ class DatasetBuild:
         if described.is_finished():
             log.info("%s is already built", self.folder)
         else:
-            self.write(self.splits)
+            written = self.write(self.splits)
             with publishing(described) as staged:
-                (staged / "schema.json").write_json(self.encoded.drop(SPLIT).schema.jsonValue())
+                (staged / "schema.json").write_json(written.jsonValue())
         schema = StructType.fromJson((described / "schema.json").read_json())
         rows = read_splits({split: self.folder / split for split in self.splits}, schema)
         return Dataset.of(self.encoder, rows, self.splits)
@@ -120,24 +122,22 @@ class DatasetBuild:
             return Encoder.fit(self.samples, self.spec, self.dataset_id).save(state)
         return Encoder.declared(self.spark, self.spec, self.dataset_id).save(state)
 
-    @cached_property
-    def encoded(self) -> DataFrame:
-        return self.encoder.transform(self.samples)
-
-    def write(self, splits: Sequence[str]) -> None:
-        """Encode those of `splits` that are unfinished, all in one pass."""
+    def write(self, splits: Sequence[str]) -> StructType:
+        """Encode those of `splits` that are unfinished, all in one pass; return their schema."""
         targets = {s: self.folder / s for s in splits if not (self.folder / s).is_finished()}
-        if not targets:
-            return
-        rows = self.encoded
+        unfinished = self.samples
         if len(targets) < len(self.splits):
-            rows = self.encoder.transform(self.samples.where(sql.is_in(SPLIT, targets)))
+            unfinished = unfinished.where(sql.is_in(SPLIT, targets))
+        if self.config["data_format"] == "parquet":
+            unfinished = spread(unfinished)
+        rows = self.encoder.transform(unfinished)
         block_size = self.config.get("data_block_size", 0)
-        if block_size and self.spec.keys:
+        if targets and block_size and self.spec.keys:
             order = [sql.quote(key) for key in self.spec.keys]
             write_blocks(materialize(rows), self.folder, targets, order, block_size)
-        else:
+        elif targets:
             write_splits(rows, self.folder, targets, max_file_rows=block_size)
+        return rows.drop(SPLIT).schema
 
     @cached_property
     def samples(self) -> DataFrame:
@@ -156,7 +156,7 @@ class DatasetBuild:
                 config.get("split_seed", 2019),
             )
             rows = shares.unionByName(rows.where(f"{SPLIT} != 'train'")) if len(paths) > 1 else shares
-        return spread(rows, 2**20)
+        return rows
 
     def _read_parquet(self, paths: Mapping[str, str]) -> DataFrame:
         n_rows = self.config.get("n_rows")
@@ -174,11 +174,8 @@ class DatasetBuild:
             lines = union_splits({s: csv.read_lines(self.spark, p) for s, p in paths.items()})
         types = {c.name: c.spark_type for c in (*self.spec.columns, *self.spec.labels)}
         sep = self.config.get("sep", ",")
-        if names := self.config.get("csv_columns"):
-            layout = csv.CsvLayout({name: types.get(name, "string") for name in names}, sep)
-        else:
-            layout = csv.CsvLayout.from_header(lines, types, sep)
-        good, rejected = layout.parse(lines, self.config.get("n_rows"))
+        names = self.config.get("csv_columns") or csv.header_names(lines, sep)
+        good, rejected = csv.CsvLayout.of(names, types, sep).parse(lines, self.config.get("n_rows"))
         if not (self.folder / "rejected").is_finished():
             with publishing(self.folder / "rejected") as staged:
                 report(rejected, staged, f"lines of {self.dataset_id} were rejected")

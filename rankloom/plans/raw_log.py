@@ -20,6 +20,7 @@ from rankloom.functions import lists, numbers, sql
 from rankloom.operators.ordering import Slicing
 from rankloom.operators.raw_profile import code_list, code_text, label_of, profile_dense_lists
 from rankloom.operators.splits import ratio_sizes
+from rankloom.session import tune_for_wide_rows
 from rankloom.sources.parquet import read_parquet, read_splits, write_splits
 from rankloom.sources.raw_layout import IMPRESSION_LOG, RawLayout
 from rankloom.storage import Location, publishing
@@ -53,7 +54,7 @@ def prepare_raw_log(
     targets = {split: folder / split for split in SPLITS}
     described = folder / "config"
     if not described.is_finished():
-        log = read_parquet(spark, source)
+        log = read_parquet(tune_for_wide_rows(spark), source)
         skipped, layout = layout.missing_from(log.columns), layout.present_in(log.columns)
         profiles = profile_dense_lists(log, layout).collect() if layout.dense_lists else []
         dense = {profile.column_name: profile.asDict() for profile in profiles}

@@ -9,7 +9,6 @@ from rankloom.operators.metrics import Scores
 from rankloom.operators.scoring import Checkpoint
 from rankloom.queries.tables import CATEGORICALS, NUMERICALS, table
 from rankloom.storage import materialize
-from rankloom.tasks import spread
 
 KEY = ["sample_id"]
 
@@ -19,7 +18,7 @@ def stored_checkpoint(spark: SparkSession, data_dir: str) -> Checkpoint:
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(table(spark, data_dir, "task_samples"), 2**20)
+    return table(spark, data_dir, "task_samples")
 
 
 def score_lr(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.features.spec import SPLIT, Hook, TableSpec
 from rankloom.functions import sql
+from rankloom.session import tune_for_wide_rows
 from rankloom.storage import scratch_folder
 
 CATEGORICALS = [f"categorical_{i}" for i in range(1, 17)]
@@ -32,7 +33,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return tune_for_wide_rows(spark).read.parquet(table_path(data_dir, name))
 
 
 def sample_spec(

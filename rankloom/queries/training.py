@@ -57,7 +57,7 @@ EXPERIMENTS: dict[str, dict[str, Any]] = {
         "monitor_mode": "max",
         "learning_rate": 0.01,
         "batch_size": 128,
-        "epochs": 3,
+        "epochs": 2,
         "early_stop_patience": 1,
         "embedding_dim": 8,
         "value_limit": 8.0,

@@ -36,10 +36,24 @@ SESSION_DEFAULTS = {
 }
 
 
+# The JVM never compiles a method of more than 8000 bytes, and the code that Spark generates for a
+# whole stage over some sixty columns is longer. With this, such stages run operator by operator.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+
+def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
+    """Apply `WIDE_ROW_SETTINGS` to a session, except those that its owner has set."""
+    for key, value in WIDE_ROW_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def create_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing come from `settings` or from spark-submit."""
     options = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName("rankloom").config(map=options).getOrCreate()
+    builder = SparkSession.builder.appName("rankloom").config(map=options)
+    return tune_for_wide_rows(builder.getOrCreate())
 
 
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:

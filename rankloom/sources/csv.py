@@ -10,22 +10,28 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv as pa_csv
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from rankloom.functions import lists, numbers, sql
+from rankloom.functions import sql
+from rankloom.functions.ragged import ArrowColumn, columns_of
 from rankloom.operators.lookup import SideTable
 from rankloom.operators.ordering import first_rows
 from rankloom.sources.parquet import require_files
 from rankloom.storage import materialize
+from rankloom.tasks import Columns, as_struct, map_batches, spread
 
 # What a non-empty field of each numeric type looks like.
 NUMBER_PATTERNS = {
-    "bigint": r"[+-]?+[0-9]++",
-    "double": r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+",
+    "bigint": r"[+-]?[0-9]{1,19}",
+    "double": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
 }
 
 
@@ -68,6 +74,14 @@ def folder_lines(lines: DataFrame, folders: Mapping[str, str], name: str) -> Dat
     return tagged
 
 
+def header_names(lines: DataFrame, sep: str = ",") -> list[str]:
+    """The field names in the header, which all files must have in common."""
+    headers = lines.where("line_no = 1").select("line").distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"the files need one common header, but have {headers}")
+    return next(csv.reader([headers[0].line], delimiter=sep))
+
+
 @dataclass(frozen=True)
 class CsvLayout:
     """The fields of a line in order, each with the type string, bigint or double."""
@@ -76,18 +90,14 @@ class CsvLayout:
     sep: str = ","
 
     def __post_init__(self) -> None:
-        if len(self.sep) != 1 or self.sep == '"':
-            raise ValueError(f"the separator must be one character other than a quote: {self.sep!r}")
+        if len(self.sep.encode()) != 1 or self.sep == '"':
+            raise ValueError(f"the separator must be one ASCII character, not {self.sep!r}")
 
     @classmethod
-    def from_header(cls, lines: DataFrame, types: Mapping[str, str], sep: str = ",") -> CsvLayout:
-        """Take the field order from the files' common header; undeclared fields are text."""
-        headers = lines.where("line_no = 1").select("line").distinct().take(2)
-        if len(headers) != 1:
-            raise ValueError(f"the files need one common header, but have {headers}")
-        names = next(csv.reader([headers[0].line], delimiter=sep))
-        typed = {name: kind for name, kind in types.items() if kind in NUMBER_PATTERNS}
-        return cls({name: typed.get(name, "string") for name in names}, sep)
+    def of(cls, names: Sequence[str], types: Mapping[str, str], sep: str = ",") -> CsvLayout:
+        """Fields in the given order. Those not declared as numbers are text."""
+        numeric = {name: kind for name, kind in types.items() if kind in NUMBER_PATTERNS}
+        return cls({name: numeric.get(name, "string") for name in names}, sep)
 
     def parse(self, lines: DataFrame, n_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
         """The good lines as typed rows, with empty fields as null, and the rejected lines.
@@ -96,63 +106,55 @@ class CsvLayout:
         file's header are looked at, good or bad.
         """
         body = lines.where("line_no != 1")
-        if n_rows is not None:
+        if n_rows is None:
+            body = spread(body, 2**20)
+        else:
             body = first_rows(body, ["file_name"], ["line_no"], n_rows, "_place").drop("_place")
-        carried = [sql.quote(name) for name in lines.columns if name != "line"]
-        # As a generator's output, the fields are cut once and not again for each use below.
-        well_formed = f"line RLIKE {sql.literal(self._line_pattern)}"
-        cut = body.selectExpr("*", f"explode(array(if({well_formed}, {self._cut}, NULL))) AS _fields")
-
-        values = {
-            name: f"nullif(_fields[{i}], '')" if kind == "string" else _number(f"_fields[{i}]", kind)
-            for i, (name, kind) in enumerate(self.fields.items())
-        }
-        is_good = f"_fields IS NOT NULL AND {self._numbers_in_range}"
-        typed = [f"{value} AS {sql.quote(name)}" for name, value in values.items()]
-        return (
-            cut.where(is_good).selectExpr(*carried, *typed),
-            cut.where(f"NOT ({is_good})").drop("_fields"),
-        )
 
-    @property
-    def _sep(self) -> str:
-        return f"\\x{{{ord(self.sep):x}}}"
+        def good(batch: pa.Table) -> Columns:
+            is_good, typed = self._read(batch["line"])
+            return columns_of(batch.filter(is_good)) | columns_of(typed)
 
-    @property
-    def _text_pattern(self) -> str:
-        return f'(?:"(?:[^"]++|"")*+"|(?!"))[^{self._sep}]*+'
+        def rejected(batch: pa.Table) -> Columns:
+            return columns_of(batch.filter(~self._read(batch["line"])[0]))
 
-    @property
-    def _line_pattern(self) -> str:
-        runs = []
-        for kind, run in groupby(self.fields.values()):
-            number = NUMBER_PATTERNS.get(kind)
-            field = f'(?>{number}|"(?:{number})?+"|)' if number else self._text_pattern
-            runs.append(f"{field}(?:{self._sep}{field}){{{len(list(run)) - 1}}}+")
-        return rf"\A{self._sep.join(runs)}\z"
-
-    @property
-    def _cut(self) -> str:
-        """The unquoted fields of a well-formed line. Most lines have no quote and just split."""
-        field = sql.literal(rf"\G({self._text_pattern}){self._sep}")
-        raw = f"regexp_extract_all(concat(line, {sql.literal(self.sep)}), {field}, 1)"
-        quoted = sql.literal(r'(?s)\A"((?:[^"]++|"")*+)"(.*)')
-        inside = f"replace(regexp_extract(f, {quoted}, 1), '\"\"', '\"')"
-        unquoted = f"concat({inside}, regexp_extract(f, {quoted}, 2))"
-        careful = f"transform({raw}, f -> if(startswith(f, '\"'), {unquoted}, f))"
-        return f"if(contains(line, '\"'), {careful}, {lists.split_tokens('line', self.sep)})"
+        declared = ", ".join(f"{sql.quote(name)} {kind}" for name, kind in self.fields.items())
+        schema = StructType([*body.drop("line").schema, *as_struct(declared)])
+        return map_batches(body, good, schema), map_batches(body, rejected, body.schema)
 
     @property
-    def _numbers_in_range(self) -> str:
-        """A well-formed number may still overflow, but only with an exponent or many digits."""
-        checks = []
-        for kind in NUMBER_PATTERNS:
-            if at := [i for i, declared in enumerate(self.fields.values()) if declared == kind]:
-                fits = numbers.is_finite(f"double(try_cast(_fields[i] AS {kind}))")
-                checks.append(f"forall({sql.literal(at)}, i -> _fields[i] = '' OR {fits} <=> true)")
-        suspect = sql.literal(r"[0-9.][eE][+0-9]|[0-9]{19}")
-        return f"(NOT line RLIKE {suspect} OR {' AND '.join(checks) or 'true'})"
-
-
-def _number(text: str, kind: str) -> str:
-    return f"if({text} = '', NULL, try_cast({text} AS {kind}))"
+    def _line_pattern(self) -> str:
+        sep = f"\\x{{{ord(self.sep):x}}}"
+        unquoted = f'(?:[^"{sep}\\r\\n][^{sep}\\r\\n]*)?'
+        patterns = {kind: f'(?:{number}|"(?:{number})?")?' for kind, number in NUMBER_PATTERNS.items()}
+        patterns["string"] = f'(?:"(?:[^"\\r\\n]|"")*")?{unquoted}'
+        return rf"\A{sep.join(patterns[kind] for kind in self.fields.values())}\z"
+
+    def _read(self, lines: ArrowColumn) -> tuple[np.ndarray, pa.Table]:
+        """Which lines are good, and the fields of those."""
+        is_good = pc.match_substring_regex(lines, self._line_pattern).fill_null(False).to_numpy()
+        names = list(self.fields)
+        text = "\n".join(["skipped", *lines.filter(is_good).to_pylist(), ""])
+        typed = pa_csv.read_csv(
+            pa.py_buffer(text.encode()),
+            pa_csv.ReadOptions(
+                column_names=names, skip_rows=1, use_threads=False, block_size=4 * len(text)
+            ),
+            pa_csv.ParseOptions(delimiter=self.sep, ignore_empty_lines=False),
+            pa_csv.ConvertOptions(
+                column_types={n: "double" if k == "double" else "string" for n, k in self.fields.items()},
+                null_values=[""],
+                strings_can_be_null=True,
+            ),
+        )
+        # A well-formed number may still be too large for its type.
+        columns, in_range = columns_of(typed), np.ones(typed.num_rows, bool)
+        for name, kind in self.fields.items():
+            if kind == "double":
+                in_range &= pc.is_finite(typed[name]).fill_null(True).to_numpy()
+            elif kind == "bigint":
+                exact = typed[name].cast(pa.decimal128(38, 0))
+                columns[name] = exact.cast(pa.int64(), safe=False)
+                in_range &= pc.equal(columns[name].cast(exact.type), exact).fill_null(True).to_numpy()
+        is_good[is_good] = in_range
+        return is_good, pa.table(columns).filter(in_range)

@@ -21,6 +21,9 @@ from rankloom.storage import scratch_folder
 
 Columns = dict[str, Any]
 
+# Spark gives a scan task at least this many bytes of a file.
+MIN_SCAN_TASK_BYTES = 2**22
+
 _shipped: weakref.WeakSet = weakref.WeakSet()
 _shipping = threading.Lock()
 
@@ -100,7 +103,9 @@ def spread(rows: DataFrame, task_bytes: int = 2**18) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_bytes = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     tasks = min(cores, n_bytes // task_bytes)
-    return rows.repartition(tasks) if tasks > 1 and n_bytes < cores * 2**22 else rows
+    if tasks < 2 or n_bytes >= cores * MIN_SCAN_TASK_BYTES or len(rows._jdf.inputFiles()) >= tasks:
+        return rows
+    return rows.repartition(tasks)
 
 
 def run_concurrently(spark: SparkSession, jobs: Sequence[Callable[[], Any]], at_once: int) -> list:
