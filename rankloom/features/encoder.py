@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from rankloom.features.feature_map import FeatureMap, width_of
 from rankloom.features.preprocess import preprocess
 from rankloom.features.spec import SCALERS, SPLIT, FeatureSpec, Hook, TableSpec
-from rankloom.functions import sql
-from rankloom.operators.encoding import encode_tokens, hash_bucket
+from rankloom.functions import lists, sql
+from rankloom.operators.encoding import declared_ids, encode_tokens, hash_bucket
 from rankloom.operators.scaling import Spread, fit_quantiles, fit_spreads, quantile_bucket
 from rankloom.operators.vocabulary import (
     Vocabulary,
@@ -27,7 +27,10 @@ from rankloom.tasks import run_concurrently
 
 @dataclass(frozen=True)
 class Encoder:
-    """Column specifications together with everything that was learnt for them."""
+    """Column specifications together with everything that was learnt for them.
+
+    One that `is_declared` has learnt nothing, because its rows come already encoded.
+    """
 
     dataset_id: str
     spec: TableSpec
@@ -36,6 +39,7 @@ class Encoder:
     boundaries: Mapping[str, list[float]] = field(default_factory=dict)
     widths: Mapping[str, int] = field(default_factory=dict)
     pretrained: Mapping[str, PretrainedVectors] = field(default_factory=dict)
+    is_declared: bool = False
 
     @classmethod
     def fit(cls, rows: DataFrame, spec: TableSpec, dataset_id: str = "dataset") -> Encoder:
@@ -51,15 +55,9 @@ class Encoder:
 
         tokenized = [f for f in spec.features if f.has_vocabulary]
         scaled = [f.name for f in spec.features if f.type == "numeric" and f.normalizer in SCALERS]
-        bucketed = {
-            f.name: f.num_buckets for f in spec.features if f.category_processor == "quantile_bucket"
-        }
-        unsized = [f for f in spec.features if f.type != "dense_seq" and not width_of(f)]
-        pretrained = {
-            f.name: PretrainedVectors.read(spark, f.pretrained_emb, f.pretrain_dim or f.embedding_dim)
-            for f in tokenized
-            if f.pretrained_emb
-        }
+        cut = [f for f in spec.features if f.category_processor == "quantile_bucket"]
+        bucketed = {feature.name: feature.num_buckets for feature in cut}
+        unsized, pretrained = _unsized(spec), _pretrained(spark, spec)
         keys = {name: vectors.keys() for name, vectors in pretrained.items()}
 
         steps = {
@@ -75,10 +73,11 @@ class Encoder:
     @classmethod
     def declared(cls, spark: SparkSession, spec: TableSpec, dataset_id: str) -> Encoder:
         """The state of already encoded samples, from declared sizes and without reading them."""
-        if unsized := [f.name for f in spec.features if f.type != "dense_seq" and not width_of(f)]:
+        if unsized := [feature.name for feature in _unsized(spec)]:
             raise ValueError(f"already encoded lists need a max_len or embedding_dim: {unsized}")
         tokenized = [f for f in spec.features if f.has_vocabulary and f.has_ids]
-        return cls(dataset_id, spec, declared_vocabulary(spark, tokenized))
+        vocabulary, pretrained = declared_vocabulary(spark, tokenized), _pretrained(spark, spec)
+        return cls(dataset_id, spec, vocabulary, pretrained=pretrained, is_declared=True)
 
     @property
     def feature_map(self) -> FeatureMap:
@@ -97,6 +96,8 @@ class Encoder:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Raw rows as model inputs: keys, split, labels, and the features in declared order."""
+        if self.is_declared:
+            return self._within_declared_ranges(rows)
         rows = preprocess(rows, self.spec)
         features = self.feature_map.features
         computed = {f.name: value for f in features if (value := self._expression(f))}
@@ -111,6 +112,18 @@ class Encoder:
         ordered = [*(name for name in rows.columns if name not in names), *names]
         return rows.selectExpr(*map(sql.quote, ordered))
 
+    def _within_declared_ranges(self, rows: DataFrame) -> DataFrame:
+        """Already encoded rows as a model can take them, with all their other columns."""
+        labels = [label.name for label in self.spec.labels if label.name in rows.columns]
+        columns = {name: f"coalesce(double({sql.quote(name)}), 0D)" for name in labels}
+        for f in self.feature_map.features:
+            if f.type == "categorical":
+                columns[f.name] = declared_ids(f)
+            elif f.type == "sequence":
+                fitted = lists.fit_width("ids", f.max_len, f.padding, "0L")
+                columns[f.name] = sql.let("ids", declared_ids(f), fitted)
+        return sql.with_columns(rows, columns)
+
     def _expression(self, feature: FeatureSpec) -> str | None:
         """The encoding of a feature that needs no lookup, if it changes at all."""
         value = sql.quote(feature.name)
@@ -134,6 +147,7 @@ class Encoder:
                 {
                     "dataset_id": self.dataset_id,
                     **self.spec.to_config(),
+                    "is_declared": self.is_declared,
                     "has_vocabulary": self.vocabulary is not None,
                     "spreads": {name: asdict(spread) for name, spread in self.spreads.items()},
                     "boundaries": self.boundaries,
@@ -164,9 +178,23 @@ class Encoder:
                 name: PretrainedVectors.load(folder / "pretrained" / name, dim)
                 for name, dim in state["pretrained"].items()
             },
+            state["is_declared"],
         )
 
 
+def _unsized(spec: TableSpec) -> list[FeatureSpec]:
+    """The fixed-width list features whose width isn't declared."""
+    return [f for f in spec.features if f.type != "dense_seq" and not width_of(f)]
+
+
+def _pretrained(spark: SparkSession, spec: TableSpec) -> dict[str, PretrainedVectors]:
+    return {
+        f.name: PretrainedVectors.read(spark, f.pretrained_emb, f.pretrain_dim or f.embedding_dim)
+        for f in spec.features
+        if f.pretrained_emb
+    }
+
+
 def _longest(train: DataFrame, features: list[FeatureSpec]) -> dict[str, int]:
     """The most entries that a row has in each list feature."""
     entries = [token_list(f) if f.type == "sequence" else sql.quote(f.name) for f in features]

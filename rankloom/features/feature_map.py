@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from rankloom.features.spec import FeatureSpec, as_list, expand_names
 from rankloom.functions import sql
 
+# Entries that a feature map from another tool may have, and that follow from the others.
+IMPLIED_OPTIONS = ("padding_idx", "oov_idx")
+
 
 @dataclass(frozen=True)
 class FeatureMap:
@@ -93,7 +96,7 @@ class FeatureMap:
     @classmethod
     def from_json(cls, document: Mapping[str, Any]) -> FeatureMap:
         features = [
-            FeatureSpec(name=name, **options)
+            FeatureSpec(name, **{k: v for k, v in options.items() if k not in IMPLIED_OPTIONS})
             for entry in document["features"]
             for name, options in entry.items()
         ]

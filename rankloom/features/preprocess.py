@@ -40,7 +40,9 @@ def preprocess(rows: DataFrame, spec: TableSpec) -> DataFrame:
                 raise ValueError(f"{column.name}: the source has no column {missing[0]!r}")
             continue
         inputs = [values[name] for name in arguments]
-        if column.preprocess and types.get(column.name) == column.spark_type:
+        maps_null_to_zero = function in NUMBER_FUNCTIONS and column.fill_na is None
+        has_own_values = types.get(column.name) == column.spark_type
+        if column.preprocess and has_own_values and not maps_null_to_zero:
             own = values[column.name]
             inputs = [_filled(own, column) if value == own else value for value in inputs]
 

@@ -182,7 +182,7 @@ class TableSpec:
             ):
                 raise ValueError(f"{feature.name}: unknown sharing target {feature.owner!r}")
             if feature.pretrained_emb and not (owner is feature and feature.remap):
-                raise ValueError(f"{feature.name}: pretrained vectors need an own, remapped vocabulary")
+                raise ValueError(f"{feature.name}: pretrained_emb needs an own, fitted vocabulary")
 
     @property
     def features(self) -> list[FeatureSpec]:

@@ -57,8 +57,10 @@ def parse_list(text: str, splitter: str, element_type: str) -> str:
 
 
 def clean_floats(items: str) -> str:
-    """Null, NaN and infinite entries become 0."""
-    return f"transform({items}, x -> {finite_or_zero('x')})"
+    """Null, NaN and infinite entries become 0. Sound lists skip the costlier lambda."""
+    # A search that finds nothing gives null if the list has a null entry, and false otherwise.
+    faults = " OR ".join(f"array_contains({items}, float('{x}'))" for x in ("nan", "inf", "-inf"))
+    return f"if(({faults}) <=> false, {items}, transform({items}, x -> {finite_or_zero('x')}))"
 
 
 def dot(left: str, right: str) -> str:
@@ -80,9 +82,13 @@ def dense_summary(items: str) -> str:
 def k_max_positions(items: str, k: int) -> str:
     """The ascending positions, from 1, of the k largest entries of a non-empty list.
 
-    Ties go to the earlier entry. Only entries that reach the k-th largest value are ranked.
+    Each of the k largest values is searched for in turn. One that equals the value before it is
+    searched for behind that one's position, so ties go to the earlier entries.
     """
-    kth_largest = f"sort_array({items})[greatest(size({items}) - {k}, 0)]"
-    reaching = f"filter(sequence(1, size({items})), i -> {items}[i - 1] >= kth)"
-    ranked = f"sort_array(transform({reaching}, i -> {struct(down=f'-{items}[i - 1]', i='i')}))"
-    return let("kth", kth_largest, f"sort_array(slice({ranked}, 1, {k}).i)")
+    last = "element_at(found, -1)"
+    behind_last = f"{last} + array_position(slice({items}, {last} + 1, size({items})), top)"
+    is_tie = f"size(found) > 0 AND element_at({items}, {last}) = top"
+    position = f"int(if({is_tie}, {behind_last}, array_position({items}, top)))"
+    largest = f"slice(sort_array({items}), -least(size({items}), {k}), {k})"
+    return f"""sort_array(aggregate({largest}, cast(array() AS array<int>),
+        (found, top) -> array_append(found, {position})))"""

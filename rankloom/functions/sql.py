@@ -7,7 +7,7 @@ reaches Spark in one step instead of thousands of calls. Wrap any of them in `F.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -46,6 +46,16 @@ def is_in(value: str, options: Iterable[Any]) -> str:
     return f"{value} IN ({listed})" if listed else "false"
 
 
+def case(value: str, results: Mapping[Any, str], otherwise: str = "NULL") -> str:
+    """The expression that `results` has for a value. Equal expressions share one branch."""
+    options_by_result: dict[str, list] = {}
+    for option, result in results.items():
+        if result != otherwise:
+            options_by_result.setdefault(result, []).append(option)
+    branches = [f"WHEN {is_in(value, o)} THEN {result}" for result, o in options_by_result.items()]
+    return f"CASE {' '.join(branches)} ELSE {otherwise} END" if branches else otherwise
+
+
 def let(name: str, value: str, body: str) -> str:
     """Evaluate `value` once per row, even where `body` uses it inside a lambda."""
     return f"transform(array({value}), {name} -> {body})[0]"
@@ -56,6 +66,14 @@ def aggregate(rows: DataFrame, keys: Iterable[str], *measures: str) -> DataFrame
     return rows.groupBy(*keys).agg(*map(F.expr, measures))
 
 
+def stack(rows: DataFrame, values: Iterable[str], name: str, keep: Iterable[str] = ()) -> DataFrame:
+    """One row per row and value, with the value's position in `slot`.
+
+    Whatever is done next is planned and compiled once, however many columns were stacked.
+    """
+    return rows.selectExpr(*keep, f"posexplode({array(values)}) AS (slot, {name})")
+
+
 def with_columns(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Replace or add many columns in a single projection."""
     if not columns:

@@ -116,7 +116,8 @@ def _mix_tokens(net: Net, x: Tensor) -> Tensor:
         traded = tokens.reshape(n_rows, n_tokens, n_tokens, -1).swap(1, 2).reshape(*tokens.shape)
         tokens = net.layer_norm(tokens + traded)
         inner = (tokens.swap(0, 1) @ net.matrix(n_tokens, width, 2 * width)).relu()
-        tokens = net.layer_norm(tokens + (inner @ net.matrix(n_tokens, 2 * width, width)).swap(0, 1))
+        outer = inner @ net.matrix(n_tokens, 2 * width, width)
+        tokens = net.layer_norm(tokens + outer.swap(0, 1))
     return net.logit(tokens.mean(1))
 
 
@@ -138,7 +139,7 @@ def _with_interests(interest: Interest, head: Callable[[Net, Tensor], Tensor] =
     """A model that relates each configured history to its target by `interest`."""
 
     def model(net: Net) -> Tensor:
-        targets, sequences = (net.settings.groups(f"{kind}_field") for kind in ("target", "sequence"))
+        targets, sequences = map(net.settings.groups, ("target_field", "sequence_field"))
         if not targets or len(targets) != len(sequences):
             raise ValueError(f"{net.settings.model} needs a target_field for each sequence_field")
         interests, agreements = [], []
@@ -230,7 +231,8 @@ def soft_searched_interest(net: Net, target: Tensor, history: Tensor, mask: np.n
 
 def hash_searched_interest(net: Net, target: Tensor, history: Tensor, mask: np.ndarray) -> Tensor:
     """Search by the number of equal bits in locality-sensitive signatures."""
-    planes = np.random.default_rng(net.settings.seed).normal(size=(target.shape[1], net.settings.hash_bits))
+    random = np.random.default_rng(net.settings.seed)
+    planes = random.normal(size=(target.shape[1], net.settings.hash_bits))
     equal = (history.value @ planes > 0) == (target.value @ planes > 0)[:, None]
     return _searched_interest(net, target, history, mask, equal.sum(axis=2))
 
@@ -300,3 +302,9 @@ ARCHITECTURES = {
     "MMoE": Architecture(mixture_of_experts, multi_task=True),
     "PLE": Architecture(layered_extraction, multi_task=True),
 }
+
+
+def architecture(model: str) -> Architecture:
+    if model not in ARCHITECTURES:
+        raise ValueError(f"unknown model {model!r}; use one of {list(ARCHITECTURES)}")
+    return ARCHITECTURES[model]

@@ -9,7 +9,7 @@ to fit on one machine, and a lost executor costs only its shard of the current s
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial, reduce
 
@@ -29,6 +29,8 @@ from rankloom.tasks import Columns, as_struct, local_table
 WEIGHTS = "row bigint, vector array<float>"
 # A shard holds at most this many ids, however many rows the settings allow.
 MAX_SHARD_IDS = 30_000_000
+# Keeps the first logit finite where the labels have only one class.
+RATE_SMOOTHING = 1e-3
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,8 @@ class TrainRows:
 
 @dataclass(frozen=True)
 class NetworkModel:
+    """A network with its (row, vector) weights. `base_logits` is added to the tasks' outputs."""
+
     feature_map: FeatureMap
     settings: ModelSettings
     base_logits: list[float]
@@ -66,11 +70,13 @@ class NetworkModel:
 
         `pretrained` has an (idx, embedding) table for each feature whose vectors start from one.
         """
+        means = train.label_means
         base_logits = [
-            mean if is_regression else math.log((mean + 1e-3) / (1 - mean + 1e-3))
-            for mean, is_regression in zip(train.label_means, settings.is_regression(len(train.label_means)))
+            mean if is_regression else _smoothed_logit(mean)
+            for mean, is_regression in zip(means, settings.is_regression(len(means)))
         ]
-        model = cls(feature_map, settings, base_logits, local_table(train.rows.sparkSession, [], WEIGHTS))
+        no_weights = local_table(train.rows.sparkSession, [], WEIGHTS)
+        model = cls(feature_map, settings, base_logits, no_weights)
         tables = [model.weights]
         for feature in (f for f in feature_map.features if f.pretrained_emb):
             dim = feature.pretrain_dim or feature.embedding_dim
@@ -79,10 +85,8 @@ class NetworkModel:
                     f"{feature.name}: training takes pretrained vectors with pretrain_usage 'init'"
                     " and the model's own embedding_dim"
                 )
-            first_row = model.network.layout.first_row[feature.name]
-            tables.append(
-                pretrained[feature.name].selectExpr(f"idx + {first_row}", "array_append(embedding, 0.0F)")
-            )
+            row = f"idx + {model.network.layout.first_row[feature.name]}"
+            tables.append(pretrained[feature.name].selectExpr(row, "array_append(embedding, 0.0F)"))
         return replace(model, weights=reduce(DataFrame.union, tables))
 
     @cached_property
@@ -99,7 +103,8 @@ class NetworkModel:
         packed = network.layout.pack(rows, keep)
         outputs = [f"{sql.quote(label + '_pred')} double" for label in self.labels]
         outputs += [f"{name} array<double>" for name in network.extra_outputs]
-        schema = StructType([*(packed.schema[name] for name in keep), *as_struct(", ".join(outputs))])
+        kept = [packed.schema[name] for name in keep]
+        schema = StructType([*kept, *as_struct(", ".join(outputs))])
 
         def compute(batch: pa.Table, weights: pa.Table) -> Columns:
             return columns_of(batch) | network.predict(batch, weights)
@@ -109,30 +114,32 @@ class NetworkModel:
     def deal(self, train: TrainRows, keys: Sequence[str], folder: Location) -> list[DataFrame]:
         """Write the train rows as random shards, and return those of each step of an epoch."""
         spark, settings = train.rows.sparkSession, self.settings
-        cores = spark.sparkContext.defaultParallelism
-        n_steps = math.ceil(train.n_rows / (cores * self._max_shard_rows))
-        per_step = min(cores, math.ceil(train.n_rows / min(settings.min_shard_rows, self._max_shard_rows)))
+        cores, largest = spark.sparkContext.defaultParallelism, self._max_shard_rows
+        n_steps = math.ceil(train.n_rows / (cores * largest))
+        per_step = min(cores, math.ceil(train.n_rows / min(settings.min_shard_rows, largest)))
         n_shards = n_steps * per_step
 
         packed = self.network.layout.pack(train.rows, keys, self.labels)
         identity = ", ".join(map(sql.quote, keys)) or "*"
         drawn = packed.selectExpr("*", f"xxhash64({settings.seed}, {identity}) AS _lot").drop(*keys)
         dealt = drawn.selectExpr(
-            "*", f"int(pmod(_lot, {n_shards})) AS _shard", f"pmod(_lot, {n_shards}) DIV {per_step} AS step"
+            "*", f"int(pmod(_lot, {n_shards})) AS _shard", f"_shard DIV {per_step} AS step"
         )
         shards = dealt.repartitionById(n_shards, "_shard").sortWithinPartitions("step", "_lot")
         shards.drop("_lot", "_shard").write.partitionBy("step").parquet(str(folder))
         reader = spark.read.schema(packed.drop(*keys).schema)
-        return [reader.parquet(str(folder / f"step={step}")) for step in range(n_steps)]
+        return [reader.parquet(str(step)) for step in (folder / "step=*").matches()]
 
     def step(self, shards: DataFrame, rate: float, number: int, folder: Location) -> NetworkModel:
         """Learn from one step's shards side by side, and save the averaged model in `folder`."""
         learn = partial(self.network.train, rate=rate, step=number)
         changed = self._map(shards, learn, f"{WEIGHTS}, share double", self._max_shard_rows)
-        means = [f"float(sum(vector[{i}] * share) / sum(share))" for i in range(self.network.width)]
-        averaged = sql.aggregate(changed, ["row"], f"{sql.array(means)} AS learned")
+        entries = range(self.network.width)
+        means = sql.array(f"float(sum(vector[{i}] * share) / sum(share))" for i in entries)
+        averaged = sql.aggregate(changed, ["row"], f"{means} AS learned")
         merged = averaged.join(self.weights, "row", "full")
-        replace(self, weights=merged.selectExpr("row", "coalesce(learned, vector) AS vector")).save(folder)
+        weights = merged.selectExpr("row", "coalesce(learned, vector) AS vector")
+        replace(self, weights=weights).save(folder)
         return replace(self, weights=_read_weights(folder))
 
     def save(self, folder: Location) -> None:
@@ -148,12 +155,17 @@ class NetworkModel:
     @classmethod
     def load(cls, folder: Location) -> NetworkModel:
         saved = (folder / "model.json").read_json()
-        feature_map, settings = FeatureMap.from_json(saved["feature_map"]), ModelSettings(**saved["settings"])
-        return cls(feature_map, settings, saved["base_logits"], _read_weights(folder))
+        return cls(
+            FeatureMap.from_json(saved["feature_map"]),
+            ModelSettings(**saved["settings"]),
+            saved["base_logits"],
+            _read_weights(folder),
+        )
 
     @property
     def _max_shard_rows(self) -> int:
-        return min(self.settings.max_shard_rows, MAX_SHARD_IDS // max(self.network.layout.ids_per_row, 1))
+        ids_per_row = max(self.network.layout.ids_per_row, 1)
+        return min(self.settings.max_shard_rows, MAX_SHARD_IDS // ids_per_row)
 
     @cached_property
     def _table(self) -> SideTable:
@@ -162,7 +174,14 @@ class NetworkModel:
         # Only ids that training has met have a row, so the table may be far below its bound.
         return bounded if bounded.fits else SideTable(self.weights, ["row"])
 
-    def _map(self, packed: DataFrame, compute, schema: str | StructType, min_rows: int = 1) -> DataFrame:
+    def _map(
+        self,
+        packed: DataFrame,
+        compute: Callable[[pa.Table, pa.Table], Columns],
+        schema: str | StructType,
+        min_rows: int = 1,
+    ) -> DataFrame:
+        """Run `compute` on batches of packed samples and the weight rows that they use."""
         layout, n_dense_rows = self.network.layout, self.network.n_dense_rows
 
         def wanted(blocks: DataFrame) -> DataFrame:
@@ -173,5 +192,9 @@ class NetworkModel:
         return self._table.map(packed, compute, schema, wanted, layout.ids_per_row, min_rows)
 
 
+def _smoothed_logit(rate: float) -> float:
+    return math.log((rate + RATE_SMOOTHING) / (1 - rate + RATE_SMOOTHING))
+
+
 def _read_weights(folder: Location) -> DataFrame:
     return folder.spark.read.schema(WEIGHTS).parquet(str(folder / "weights"))

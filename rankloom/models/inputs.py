@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,14 @@ from rankloom.models.settings import ModelSettings
 
 # A dense list enters a model as this many summary values.
 SUMMARY_VALUES = 3
+# The values of a sequence's `feature_encoder`, and whether each takes the mean or else the sum.
+POOLINGS = {"MaskedAveragePooling": True, "MaskedSumPooling": False}
 
 
 class InputLayout:
     """Sorts a model's features by how they enter it, and gives every id a row of the weight table.
 
-    Categories have one id each. Sequences are averaged, unless the model attends over them. Numbers,
+    Categories have one id each. Sequences are pooled, unless the model attends over them. Numbers,
     vectors and the summaries of dense lists are values. Features that share a vocabulary share
     their rows, and row 0 is the padding of all sequences.
     """
@@ -32,6 +34,7 @@ class InputLayout:
         attended = [*settings.groups("sequence_field"), *settings.groups("neg_seq_field")]
         self.attended = [feature_map[name] for name in dict.fromkeys(sum(attended, []))]
         self.pooled = [f for f in feature_map.inputs(types="sequence") if f not in self.attended]
+        self._takes_mean = np.array([_takes_mean(feature) for feature in self.pooled], bool)
         self.categories = feature_map.inputs(types="categorical")
         self.valued = feature_map.inputs(types=["numeric", "embedding", "dense_seq"])
         self.value_limit = settings.value_limit or np.finfo(np.float32).max
@@ -55,20 +58,29 @@ class InputLayout:
     def offsets(self, features: Sequence[FeatureSpec]) -> list[int]:
         return [self.first_row[feature.owner] for feature in features]
 
+    def pooling_factors(self, shape: Ragged) -> np.ndarray:
+        """What the sum over each of the pooled lists in `shape` is multiplied by."""
+        takes_mean = np.resize(self._takes_mean, len(shape.lengths))
+        return np.where(takes_mean, 1 / np.maximum(shape.lengths, 1), 1)
+
     def pack(self, rows: DataFrame, keep: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
         """The columns `keep`, and the inputs and labels gathered into a few lists."""
-
-        def gathered(values: list[str], entry_type: str, name: str) -> str:
-            return f"cast({sql.array(values)} AS array<{entry_type}>) AS {name}"
-
-        values = [f"cast({_value_list(f)} AS array<float>)" for f in self.valued]
+        categories = [f"coalesce({sql.quote(f.name)}, 0L)" for f in self.categories]
+        pooled = [f"array_remove({sql.quote(f.name)}, 0L)" for f in self.pooled]
+        attended = [sql.quote(f.name) for f in self.attended]
+        values = ["array()"]
+        for is_number, run in groupby(self.valued, lambda f: f.type == "numeric"):
+            if is_number:
+                values.append(sql.array(f"float({sql.quote(f.name)})" for f in run))
+            else:
+                values += map(_value_list, run)
         return rows.selectExpr(
             *map(sql.quote, keep),
-            gathered([f"coalesce({sql.quote(f.name)}, 0)" for f in self.categories], "bigint", "_categories"),
-            gathered([f"array_remove({sql.quote(f.name)}, 0)" for f in self.pooled], "array<bigint>", "_pooled"),
-            gathered([sql.quote(f.name) for f in self.attended], "array<bigint>", "_attended"),
-            f"concat({', '.join(values) or 'cast(array() AS array<float>)'}) AS _values",
-            gathered([sql.quote(label) for label in labels], "float", "_labels"),
+            f"cast({sql.array(categories)} AS array<bigint>) AS _categories",
+            f"cast({sql.array(pooled)} AS array<array<bigint>>) AS _pooled",
+            f"cast({sql.array(attended)} AS array<array<bigint>>) AS _attended",
+            f"cast(concat({', '.join(values)}) AS array<float>) AS _values",
+            f"cast({sql.array(map(sql.quote, labels))} AS array<float>) AS _labels",
         )
 
     def wanted_rows(self, packed: DataFrame, keep: str) -> DataFrame:
@@ -96,14 +108,21 @@ class InputLayout:
         return shape, np.where(ids == 0, 0, ids + shape.per_entry(offsets))
 
 
+def _takes_mean(feature: FeatureSpec) -> bool:
+    named = feature.feature_encoder or "MaskedAveragePooling"
+    pooling = named.removeprefix("layers.").removesuffix("()")
+    if pooling not in POOLINGS:
+        raise ValueError(f"{feature.name}: unknown feature_encoder {named!r}; use {list(POOLINGS)}")
+    return POOLINGS[pooling]
+
+
 def _value_list(feature: FeatureSpec) -> str:
     column = sql.quote(feature.name)
-    if feature.type == "numeric":
-        return f"array({column})"
     if feature.type == "embedding":
         return lists.fit_width(column, feature.embedding_dim, "post", "0.0F")
-    summary = lists.dense_summary(lists.last_n(column, feature.max_len) if feature.max_len else column)
-    return sql.let("m", summary, "array(m.mean_value, m.last_value, m.log_len)")
+    recent = lists.last_n(column, feature.max_len) if feature.max_len else column
+    listed = "array(float(m.mean_value), float(m.last_value), float(m.log_len))"
+    return sql.let("m", lists.dense_summary(recent), listed)
 
 
 @dataclass(frozen=True)
@@ -141,9 +160,11 @@ class Shard:
         self.values = layout.values(packed)
         self.labels = Ragged.of(packed["_labels"])[1].to_numpy().reshape(self.n_samples, -1)
         self.pooled_shape, pooled = layout.sequence_rows(packed, "pooled")
-        categories, attended = layout.category_rows(packed), layout.sequence_rows(packed, "attended")[1]
+        categories = layout.category_rows(packed)
+        _, attended = layout.sequence_rows(packed, "attended")
 
-        coded = pa.array(np.concatenate([[0], categories.ravel(), attended, pooled])).dictionary_encode()
+        all_rows = np.concatenate([[0], categories.ravel(), attended, pooled])
+        coded = pa.array(all_rows).dictionary_encode()
         self.rows = coded.dictionary.to_numpy()
         ends = np.cumsum([1, categories.size, attended.size])
         _, categories, attended, self.pooled = np.split(coded.indices.to_numpy(), ends)
@@ -152,12 +173,13 @@ class Shard:
 
     def batches(self, size: int) -> Iterator[Batch]:
         """Consecutive batches of equal size, at most `size`."""
-        n_lists = len(self.layout.pooled)
+        n_lists, names = len(self.layout.pooled), [f.name for f in self.layout.attended]
         ends = np.cumsum([feature.max_len for feature in self.layout.attended], dtype=np.int64)
         edges = np.linspace(0, self.n_samples, -(-self.n_samples // size) + 1).astype(int)
         for start, end in zip(edges, edges[1:]):
             offsets = self.pooled_shape.offsets[start * n_lists : end * n_lists + 1]
-            parts = (self.categories[start:end], self.pooled[offsets[0] : offsets[-1]], self.attended[start:end])
+            listed = self.pooled[offsets[0] : offsets[-1]]
+            parts = (self.categories[start:end], listed, self.attended[start:end])
             is_used = np.zeros(len(self.rows), bool)
             for part in (0, *parts):
                 is_used[part] = True
@@ -170,7 +192,7 @@ class Shard:
                 categories,
                 Ragged(np.diff(offsets)),
                 pooled,
-                {f.name: ids for f, ids in zip(self.layout.attended, np.split(attended, ends, axis=1))},
+                dict(zip(names, np.split(attended, ends, axis=1))),
                 self.values[start:end],
                 self.labels[start:end],
             )

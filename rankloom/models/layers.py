@@ -84,7 +84,8 @@ class Net:
         heads = math.gcd(self.settings.num_heads, width)
 
         def per_head(x: Tensor) -> Tensor:
-            return (x @ self.matrix(width, width)).reshape(n_rows, -1, heads, width // heads).swap(1, 2)
+            projected = x @ self.matrix(width, width)
+            return projected.reshape(n_rows, -1, heads, width // heads).swap(1, 2)
 
         scores = per_head(queries) @ per_head(keys).swap() * (width // heads) ** -0.5
         weights = scores.softmax(None if mask is None else mask[:, None, None])
@@ -92,13 +93,13 @@ class Net:
 
     @cached_property
     def _id_fields(self) -> Tensor:
-        """The rows of the categories, then the mean rows of the pooled sequences."""
+        """The rows of the categories, then one row for each pooled sequence."""
         shape, entries = self.batch.pooled_shape, self.embeddings.lookup(self.batch.pooled)
-        share = 1 / np.maximum(shape.lengths, 1)[:, None].astype(entries.value.dtype)
-        means = Tensor(shape.sum(entries.value), (entries, shape.per_entry)) * share
+        factors = self.layout.pooling_factors(shape)[:, None].astype(entries.value.dtype)
+        pooled = Tensor(shape.sum(entries.value), (entries, shape.per_entry)) * factors
         categories = self.embeddings.lookup(self.batch.categories)
         n_rows, _, width = categories.shape
-        return concat([categories, means.reshape(n_rows, len(self.layout.pooled), width)], axis=1)
+        return concat([categories, pooled.reshape(n_rows, len(self.layout.pooled), width)], axis=1)
 
     def fields(self, source: str | None = None) -> Tensor:
         """(rows, fields, width) for all inputs but the attended sequences, or those of a source.
@@ -109,8 +110,9 @@ class Net:
         vectors, values = self._id_fields[..., :-1], self.values
         if source is not None:
             with_ids = (*self.layout.categories, *self.layout.pooled)
+            with_values = self.layout.value_owners
             vectors = vectors[:, np.flatnonzero([f.source == source for f in with_ids])]
-            values = values[:, np.flatnonzero([f.source == source for f in self.layout.value_owners])]
+            values = values[:, np.flatnonzero([f.source == source for f in with_values])]
         (n_rows, n_values), width = values.shape, vectors.shape[-1]
         scale, n_fields = self.settings.embedding_scale, self.settings.numeric_fields
         if n_fields and n_values > n_fields:
@@ -131,7 +133,7 @@ class Net:
         return self._id_fields[:, [categories.index(name) for name in names], :-1].flat()
 
     def sequence(self, names: Sequence[str]) -> tuple[Tensor, np.ndarray]:
-        """The vectors of parallel sequences, end to end at each place, and where they are filled."""
+        """The vectors of parallel sequences, end to end at each place, and the filled places."""
         ids = np.stack([self.batch.attended[name] for name in names], axis=-1)
         vectors = self.embeddings[:, :-1].lookup(ids)
         return vectors.reshape(*ids.shape[:2], -1), ids.any(axis=-1)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rankloom.features.spec import FeatureSpec
@@ -25,10 +27,22 @@ from rankloom.session import BROADCAST_BYTES
 from rankloom.storage import materialize
 from rankloom.tasks import Columns, map_batches
 
+# With only one class among the labels the best intercept is infinite, and this stands in for it.
+CERTAIN_LOGIT = 30.0
+MAX_SPARSE_ITERATIONS = 1000
 
-def fits_in_memory(model: NetworkModel) -> bool:
-    """Whether the coefficients, which Spark ML broadcasts in each iteration, are within the limit."""
-    return 8 * model.network.layout.n_rows <= BROADCAST_BYTES.of(model.weights.sparkSession)
+
+class Entries(NamedTuple):
+    """The non-zero inputs of a batch. Entries of the same sample and slot add up."""
+
+    sample: np.ndarray
+    slot: np.ndarray
+    value: np.ndarray
+
+
+def can_broadcast(spark: SparkSession, n_coefficients: int) -> bool:
+    """Whether coefficients, which Spark ML broadcasts in each iteration, are within the limit."""
+    return 8 * n_coefficients <= BROADCAST_BYTES.of(spark)
 
 
 def fit_linear(model: NetworkModel, train: TrainRows) -> NetworkModel:
@@ -36,26 +50,26 @@ def fit_linear(model: NetworkModel, train: TrainRows) -> NetworkModel:
 
     The result is an ordinary weight table, so it is saved and scored like any other model.
     """
-    network, settings = model.network, model.settings
-    layout, width = network.layout, network.width
-    size = layout.n_rows + len(layout.value_owners)
+    network, layout = model.network, model.network.layout
     packed = layout.pack(train.rows, [], model.labels)
-    examples = _examples(packed, lambda batch: _one_hot(batch, layout), size)
-    estimator = LinearRegression(solver="l-bfgs") if network.is_regression[0] else _logistic()
-    penalty = Penalty.parse(settings.embedding_regularizer)
-    fitted = _penalized(estimator, penalty).setMaxIter(settings.max_iterations).fit(examples)
+    size = layout.n_rows + len(layout.value_owners)
+    estimator = _estimator(
+        Penalty.parse(model.settings.embedding_regularizer),
+        model.settings.max_iterations,
+        network.is_regression[0],
+    )
+    fitted = estimator.fit(_examples(packed, lambda batch: _one_hot(batch, layout), size))
 
     per_id, per_value = np.split(fitted.coefficients.toArray(), [layout.n_rows])
     ids = np.flatnonzero(per_id)
-    vectors = np.zeros((len(ids) + network.n_dense_rows, width), np.float32)
+    vectors = np.zeros((len(ids) + network.n_dense_rows, network.width), np.float32)
     vectors[: len(ids), -1] = per_id[ids]
     vectors[len(ids) :].flat[: len(per_value)] = per_value
     rows = np.concatenate([ids, -1 - np.arange(network.n_dense_rows)])
     table = pa.table({"row": rows, "vector": from_matrix(vectors)})
-    # With only one class among the labels, the best intercept is infinite.
-    intercept = float(np.nan_to_num(fitted.intercept, posinf=30, neginf=-30))
     weights = train.rows.sparkSession.createDataFrame(table, WEIGHTS).coalesce(1)
-    return replace(model, base_logits=[intercept], weights=weights)
+    intercept = np.nan_to_num(fitted.intercept, posinf=CERTAIN_LOGIT, neginf=-CERTAIN_LOGIT)
+    return replace(model, base_logits=[float(intercept)], weights=weights)
 
 
 def fit_sparse_logistic(
@@ -68,64 +82,72 @@ def fit_sparse_logistic(
     of the rows. Where that share is within the L1 penalty, the best weight is exactly 0, so at
     most 1/l1 tokens per feature need fitting, however many rows and tokens there are.
     """
-    spark = rows.sparkSession
+    spark, names, n_rows = rows.sparkSession, [f.name for f in features], rows.count()
     counts = materialize(count_tokens(rows, features))
-    n_rows = rows.count()
-    names = [feature.name for feature in features]
-    active = vocabulary_from_counts(counts.where(f"cnt > {sql.literal(penalty.l1 * n_rows)}"), names)
-    starts = np.cumsum([0, *(active.extents[name].size - 2 for name in names)])
-    size = int(starts[-1]) + 1
-    if 8 * size > BROADCAST_BYTES.of(spark):
+    is_active = f"cnt > {sql.literal(penalty.l1 * n_rows)}"
+    active = vocabulary_from_counts(counts.where(is_active), names)
+    # Slot 0 is the bias, and each feature's ids follow those of the features before it.
+    *starts, n_active = accumulate((active.extents[name].size - 2 for name in names), initial=0)
+    size = 1 + n_active
+    if not can_broadcast(spark, size):
         raise ValueError(f"{size} weights exceed {BROADCAST_BYTES.key}; raise it or the L1 penalty")
 
-    def one_hot(batch: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids = to_matrix(batch["ids"], len(names), np.int64)
-        slots = np.pad(np.where(ids > 0, ids + starts[:-1], -1), ((0, 0), (1, 0)))
-        sample = np.nonzero(slots >= 0)[0]
-        return sample, slots[slots >= 0], np.ones(len(sample))
-
     coefficients = np.zeros(size)
     if n_rows:
-        found = active.lookup.replace(rows.select(label, *names), {name: name for name in names}, "idx")
-        ids = sql.array(f"coalesce({sql.quote(name)}, 0)" for name in names)
-        packed = found.selectExpr(f"{ids} AS ids", f"array({sql.quote(label)}) AS _labels")
-        estimator = _penalized(_logistic(), penalty).setFitIntercept(False).setMaxIter(1000)
-        coefficients = estimator.fit(_examples(packed, one_hot, size)).coefficients.toArray()
+        ids = active.lookup.replace(rows.select(label, *names), dict(zip(names, names)), "idx")
+        slots = ["0L", *(f"{sql.quote(name)} + {start}" for name, start in zip(names, starts))]
+        packed = ids.selectExpr(
+            f"{sql.array(slots)} AS slots", f"array({sql.quote(label)}) AS _labels"
+        )
+        estimator = _estimator(penalty, MAX_SPARSE_ITERATIONS).setFitIntercept(False)
+        coefficients = estimator.fit(_examples(packed, _filled_slots, size)).coefficients.toArray()
 
     fitted = spark.createDataFrame(pa.table({"slot": np.arange(size), "weight": coefficients}))
-    start = f"{sql.literal(starts.tolist())}[int(array_position({sql.literal(names)}, feature)) - 1]"
-    slots = active.table.where("origin != 'reserved'").selectExpr("feature", "token", f"idx + {start} AS slot")
-    weighted = SideTable(fitted, ["slot"], 16 * size).join(slots).select("feature", "token", "weight")
-    resting = counts.where(f"cnt <= {sql.literal(penalty.l1 * n_rows)}").selectExpr("feature", "token", "0D")
-    return weighted.union(resting).union(fitted.where("slot = 0").selectExpr("'bias'", "''", "weight"))
+    start = sql.case("feature", dict(zip(names, map(str, starts))))
+    slot_of = active.entries.selectExpr("feature", "token", f"idx + {start} AS slot")
+    learnt = SideTable(fitted, ["slot"], 16 * size).join(slot_of).drop("slot")
+    resting = counts.where(f"NOT {is_active}").selectExpr("feature", "token", "0D")
+    bias = fitted.where("slot = 0").selectExpr("'bias'", "''", "weight")
+    return learnt.union(resting).union(bias)
 
 
-def _logistic() -> LogisticRegression:
-    return LogisticRegression(family="binomial")
+def _estimator(
+    penalty: Penalty, max_iterations: int, is_regression: bool = False
+) -> LinearRegression | LogisticRegression:
+    strength = sum(penalty)
+    options = {
+        "regParam": strength,
+        "elasticNetParam": penalty.l1 / strength if strength else 0.0,
+        "standardization": False,
+        "maxIter": max_iterations,
+    }
+    if is_regression:
+        return LinearRegression(solver="l-bfgs", **options)
+    return LogisticRegression(family="binomial", **options)
 
 
-def _penalized(estimator, penalty: Penalty):
-    strength = sum(penalty)
-    mix = penalty.l1 / strength if strength else 0.0
-    return estimator.setRegParam(strength).setElasticNetParam(mix).setStandardization(False)
+def _filled_slots(batch: pa.Table) -> Entries:
+    shape, slots = Ragged.of(batch["slots"])
+    sample = shape.row[slots.is_valid().to_numpy()]
+    return Entries(sample, slots.drop_null().to_numpy(), np.ones(len(sample)))
 
 
-def _one_hot(packed: pa.Table, layout: InputLayout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The (sample, slot, value) entries of the packed rows. A sequence's ids share a total of 1."""
+def _one_hot(packed: pa.Table, layout: InputLayout) -> Entries:
     values = layout.values(packed)
     value_slots = np.broadcast_to(layout.n_rows + np.arange(values.shape[1]), values.shape)
     slots = np.hstack([layout.category_rows(packed), value_slots])
-    entries = np.hstack([np.ones((len(values), len(layout.categories))), values])
-    shape, pooled = layout.sequence_rows(packed, "pooled")
-    return (
-        np.concatenate([np.arange(len(slots)).repeat(slots.shape[1]), shape.row // max(len(layout.pooled), 1)]),
-        np.concatenate([slots.ravel(), pooled]),
-        np.concatenate([entries.ravel(), 1 / shape.per_entry(shape.lengths)]),
-    )
+    inputs = np.hstack([np.ones((packed.num_rows, len(layout.categories))), values])
+    samples = np.arange(packed.num_rows)
+    fixed = Entries(samples.repeat(slots.shape[1]), slots.ravel(), inputs.ravel())
+
+    shape, ids = layout.sequence_rows(packed, "pooled")
+    owners = shape.per_entry(samples.repeat(len(layout.pooled)))
+    pooled = Entries(owners, ids, shape.per_entry(layout.pooling_factors(shape)))
+    return Entries(*map(np.concatenate, zip(fixed, pooled)))
 
 
-def _examples(packed: DataFrame, entries_of, size: int) -> DataFrame:
-    """(label, features) for Spark ML, from the (sample, slot, value) entries of each batch.
+def _examples(packed: DataFrame, entries_of: Callable[[pa.Table], Entries], size: int) -> DataFrame:
+    """(label, features) for Spark ML, with sparse vectors of `size` slots.
 
     Spark's own one-hot encoder describes every slot in the schema, which doesn't scale to ids.
     """

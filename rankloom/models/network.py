@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from rankloom.features.feature_map import FeatureMap
 from rankloom.functions.ragged import find, from_matrix, to_matrix
-from rankloom.models.architectures import ARCHITECTURES
+from rankloom.models.architectures import architecture
 from rankloom.models.gradients import Tensor
 from rankloom.models.inputs import Batch, InputLayout, Shard
 from rankloom.models.layers import Net, log_loss
@@ -38,7 +38,7 @@ class Network:
         n_values = len(self.layout.value_owners)
         n_fields = len(self.layout.categories) + len(self.layout.pooled)
         n_fields += min(n_values, settings.numeric_fields or n_values)
-        field_aware = ARCHITECTURES[settings.model].field_aware
+        field_aware = architecture(settings.model).field_aware
         self.width = settings.embedding_dim * (n_fields if field_aware else 1) + 1
 
         blank = self._initial_net()
@@ -101,7 +101,7 @@ class Network:
         noise: np.random.Generator | None = None,
     ) -> tuple[Net, Tensor]:
         net = Net(self.settings, self.layout, len(self.labels), batch, embeddings, dense, noise)
-        return net, ARCHITECTURES[self.settings.model].logits(net) + self.base_logits
+        return net, architecture(self.settings.model).logits(net) + self.base_logits
 
     def _initial_net(self) -> Net:
         return self._run(Batch.blank(self.layout), np.zeros((1, self.width), np.float32), None)[0]
@@ -109,7 +109,8 @@ class Network:
     def _loss(self, net: Net, logits: Tensor) -> Tensor:
         """The tasks' mean losses weigh equally."""
         labels = net.batch.labels
-        losses = (logits - labels) ** 2 * self.is_regression + log_loss(logits, labels) * ~self.is_regression
+        squared_errors = (logits - labels) ** 2 * self.is_regression
+        losses = squared_errors + log_loss(logits, labels) * ~self.is_regression
         auxiliary = [loss * self.settings.aux_loss_alpha for loss in net.extra_losses]
         return sum(auxiliary, losses.mean(0).sum())
 
@@ -117,7 +118,8 @@ class Network:
         """The numbers and values of the shard's id rows, followed by those of the layers."""
         layers = np.concatenate([p.value.ravel() for p in self._initial_net().parameters])
         layers = np.pad(layers, (0, self.n_dense_rows * self.width - len(layers)))
-        vectors = _hashed_noise(shard.rows, self.width, self.settings.seed) * self.settings.embedding_scale
+        vectors = _hashed_noise(shard.rows, self.width, self.settings.seed)
+        vectors *= self.settings.embedding_scale
         vectors[0], vectors[:, -1] = 0, 0
         table = np.concatenate([vectors, layers.reshape(-1, self.width)])
         rows = np.concatenate([shard.rows, -1 - np.arange(self.n_dense_rows)])
@@ -127,9 +129,9 @@ class Network:
 
 
 def learned_labels(feature_map: FeatureMap, settings: ModelSettings) -> tuple[str, ...]:
-    if settings.model not in ARCHITECTURES:
-        raise ValueError(f"unknown model {settings.model!r}; use one of {list(ARCHITECTURES)}")
-    return feature_map.labels if ARCHITECTURES[settings.model].multi_task else feature_map.labels[:1]
+    if not feature_map.labels:
+        raise ValueError(f"dataset {feature_map.dataset_id!r} has no label_col to learn")
+    return feature_map.labels if architecture(settings.model).multi_task else feature_map.labels[:1]
 
 
 class _Optimizer:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from rankloom.models.distributed import NetworkModel, TrainRows
-from rankloom.operators.monitor import Monitor
+from rankloom.operators.monitor import Metrics, Monitor
 from rankloom.storage import Location, OwnFolder, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -16,8 +16,6 @@ log = logging.getLogger(__name__)
 RATE_DIVISOR = 10
 MIN_RATE = 1e-6
 
-Metrics = Mapping[str, float | None]
-
 
 @dataclass(frozen=True)
 class Epoch:
@@ -57,11 +55,12 @@ def train_epochs(
 
         metrics = validate(model) if validate else {}
         value = monitor.value(metrics)
-        epochs.append(Epoch(number, rate, metrics, value, not validate or monitor.improves(value, best)))
+        improved = not validate or monitor.improves(value, best)
+        epochs.append(Epoch(number, rate, metrics, value, improved))
         log.info("%s %s", settings.model, epochs[-1])
-        if epochs[-1].improved or not settings.save_best_only:
+        if improved or not settings.save_best_only:
             superseded = None
-        if epochs[-1].improved:
+        if improved:
             best, best_checkpoint, stale = value, saved, 0
             continue
         stale += 1

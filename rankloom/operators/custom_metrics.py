@@ -69,8 +69,8 @@ def _weighted(result: Any, one: Any) -> tuple:
 def _stacked(per_group: DataFrame, scores: Scores, names: list[str]) -> DataFrame:
     """One row per group and metric, from columns value_0, weight_0, value_1, ..."""
     results = [
-        sql.struct(metric=sql.literal(name), value=f"double(value_{i})", weight=f"double(weight_{i})")
-        for i, name in enumerate(names)
+        sql.struct(metric=name, value=f"double(value_{i})", weight=f"double(weight_{i})")
+        for i, name in enumerate(map(sql.literal, names))
     ]
     return per_group.selectExpr(*map(sql.quote, scores.by), f"inline({sql.array(results)})")
 
@@ -108,7 +108,8 @@ def _called(scores: Scores, metrics: Mapping[str, ArrayMetric]) -> DataFrame:
             columns[f"value_{i}"], columns[f"weight_{i}"] = np.array(results, np.float64).T
         return columns
 
-    groups = sql.aggregate(scores.grouped, keys, "sort_array(collect_list(struct(tie, p, y))) AS pairs")
+    in_order = "sort_array(collect_list(struct(tie, p, y))) AS pairs"
+    groups = sql.aggregate(scores.grouped, keys, in_order)
     results = [f"0D AS {part}_{i}" for i in range(len(functions)) for part in ("value", "weight")]
     schema = groups.selectExpr(*map(sql.quote, scores.by), *results).schema
     return _stacked(map_batches(groups, compute, schema), scores, list(metrics))

@@ -41,7 +41,20 @@ def encode_tokens(
 
 def hash_bucket(feature: FeatureSpec) -> str:
     """A bucket that depends on nothing but the column's name and the token."""
-    return f"pmod(xxhash64({sql.literal(feature.name)}, {token_text(feature)}), {feature.num_buckets})"
+    hashed = f"xxhash64({sql.literal(feature.name)}, {token_text(feature)})"
+    return f"pmod({hashed}, {feature.num_buckets})"
+
+
+def declared_ids(feature: FeatureSpec) -> str:
+    """An already encoded column: null is padding, and any id outside the range is unknown."""
+    column, unknown = sql.quote(feature.name), feature.vocab_size - 1
+
+    def in_range(idx: str) -> str:
+        return f"bigint(if({idx} < 0, {unknown}, least(coalesce({idx}, 0), {unknown})))"
+
+    if feature.type == "sequence":
+        return f"transform({column}, i -> {in_range('i')})"
+    return in_range(column)
 
 
 def _encode_batches(
@@ -50,7 +63,8 @@ def _encode_batches(
     side: SideTable,
     unknown_ids: Mapping[str, int],
 ) -> DataFrame:
-    types = {f.name: ArrayType(LongType()) if f.type == "sequence" else LongType() for f in features}
+    id_type = LongType()
+    types = {f.name: ArrayType(id_type) if f.type == "sequence" else id_type for f in features}
     schema = StructType([StructField(f.name, types.get(f.name, f.dataType)) for f in rows.schema])
 
     def compute(batch: pa.Table, entries: pa.Table) -> Columns:

@@ -36,7 +36,8 @@ def with_history(
         f"{lists.or_empty(f'slice({source}, {first_pos}, least({known}, {max_len}))')} AS {name}"
         for name, source in wanted.items()
     ]
-    return joined.selectExpr(*map(sql.quote, samples.columns), f"{first_pos} AS first_pos", *windows)
+    kept = map(sql.quote, samples.columns)
+    return joined.selectExpr(*kept, f"{first_pos} AS first_pos", *windows)
 
 
 def padded_ids(ids: str, width: int) -> str:
@@ -96,9 +97,9 @@ def unmatched_samples(
     samples: DataFrame, users: DataFrame, items: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """The samples whose user or target is missing from its side table."""
-    rows = samples.select(*keys, "user_index", "item_index")
+    rows = keyed = samples.select(*keys, "user_index", "item_index")
     for table, key, flag in ((users, "user_index", "has_user"), (items, "item_index", "has_item")):
-        joined = SideTable(table.selectExpr(key, f"true AS {flag}"), [key]).join(rows)
+        joined = SideTable(table.selectExpr(key, f"true AS {flag}"), [key]).join(rows, keyed)
         rows = sql.with_columns(joined, {flag: f"{flag} IS NOT NULL"})
     return rows.where("NOT (has_user AND has_item)")
 

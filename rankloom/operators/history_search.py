@@ -112,7 +112,8 @@ def multi_interest_search(
             distances = np.bitwise_count(planes.differences(run, query))
             shape, nearest = run.shape.smallest(distances, k)
             chosen = np.sort(nearest)
-            found = _chosen_entries(run, shape, chosen) | {"distances": shape.lists(distances[chosen])}
+            found = _chosen_entries(run, shape, chosen)
+            found["distances"] = shape.lists(distances[chosen])
             results[interest] = pa.StructArray.from_arrays(found.values(), list(found))
         return results
 

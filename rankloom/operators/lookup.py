@@ -83,15 +83,15 @@ class SideTable:
         self.n_bytes = n_bytes
         self.fits = n_bytes <= BROADCAST_BYTES.of(self.spark)
 
-    def join(self, rows: DataFrame) -> DataFrame:
-        """Left-join the table to `rows`, which hold its key columns under the same names."""
+    def join(self, rows: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
+        """Left-join the table to `rows`, which hold its key columns under the same names.
+
+        Hot keys are looked for in `keyed_like`, if a cheaper table has the same keys as `rows`.
+        """
         if self.fits:
             return rows.join(F.broadcast(self.table), self.keys, "left")
-        typed = [
-            f"cast({sql.quote(key)} AS {self.table.schema[key].dataType.simpleString()})"
-            for key in self.keys
-        ]
-        shares = _shares(rows, f"xxhash64({', '.join(typed)})")
+        keyed = rows if keyed_like is None else keyed_like
+        shares = _shares(keyed, f"xxhash64({', '.join(self._typed_keys)})")
         salt = f"if({shares} > 1, int(pmod(xxhash64(*), {shares})), 0)"
         copies = self.table.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS _salt")
         salted = rows.selectExpr("*", f"{salt} AS _salt")
@@ -123,7 +123,7 @@ class SideTable:
         blocks = materialize(
             rows.selectExpr("*", f"monotonically_increasing_id() DIV {block_rows} AS _block")
         )
-        requests = wanted(blocks).selectExpr("_block AS _asker", *map(sql.quote, self.keys))
+        requests = wanted(blocks).selectExpr("_block", *self._typed_keys).toDF("_asker", *self.keys)
         answers = requests.distinct().join(self.table.hint("merge"), self.keys)
         struct = as_struct(schema)
         arrow_schema = to_arrow_schema(struct)
@@ -142,6 +142,12 @@ class SideTable:
             raise ValueError(f"a table of {self.n_bytes} bytes exceeds {BROADCAST_BYTES.key}")
         return self.table.toArrow().combine_chunks()
 
+    @property
+    def _typed_keys(self) -> list[str]:
+        """The key columns of other rows, in the types that the table has for them."""
+        types = dict(self.table.dtypes)
+        return [f"cast({sql.quote(key)} AS {types[key]})" for key in self.keys]
+
     @cached_property
     def _broadcast(self) -> Broadcast:
         return self.spark.sparkContext.broadcast(self.local)
@@ -150,7 +156,7 @@ class SideTable:
 def _shares(rows: DataFrame, key_hash: str) -> str:
     """An expression for the number of partitions that a key's rows should be divided among."""
     n_rows, frequent = rows.selectExpr(
-        "count(*)", f"approx_top_k({key_hash}, {HOT_KEYS})"
+        "count(*)", f"approx_top_k({key_hash}, {HOT_KEYS}, {10 * HOT_KEYS})"
     ).collect()[0]
     share = max(n_rows / (4 * SHUFFLE_PARTITIONS.of(rows.sparkSession)), 1)
     hot = [f"{key}L, {math.ceil(n / share)}" for key, n in frequent or [] if n > share]
@@ -167,7 +173,9 @@ def by_feature(side: pa.Table, features: Sequence[str]) -> dict[str, pa.Table]:
     return {name: grouped[start:end] for name, start, end in zip(names, edges, edges[1:])}
 
 
-def explode_tokens(rows: DataFrame, token_lists: Sequence[tuple[str, str]], *keep: str) -> DataFrame:
+def explode_tokens(
+    rows: DataFrame, token_lists: Sequence[tuple[str, str]], *keep: str
+) -> DataFrame:
     """One (feature, token) row per entry of the (feature, list expression) pairs."""
     names, values = zip(*token_lists)
     slots = rows.selectExpr(*keep, f"posexplode({sql.array(values)}) AS (_slot, _tokens)")

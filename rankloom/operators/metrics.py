@@ -118,12 +118,15 @@ class Scores:
         def dcg(k: int, ideal: str) -> str:
             return f"sum(if({ideal} AND rank <= {k}, (pow(2, y) - 1) / log2(rank + 1), 0D))"
 
+        def ndcg(k: int) -> str:
+            return f"{dcg(k, 'NOT ideal')} / ({dcg(k, 'ideal')} + {EPSILON}) AS ndcg_{k}"
+
         measured = sql.aggregate(
             places,
             keys,
             "count_if(NOT ideal) AS n_rows",
             f"sum(if(ideal, 0D, y / rank)) / (sum(if(ideal, 0D, y)) + {EPSILON}) AS mrr",
-            *(f"{dcg(k, 'NOT ideal')} / ({dcg(k, 'ideal')} + {EPSILON}) AS ndcg_{k}" for k in cutoffs),
+            *map(ndcg, cutoffs),
         )
         return measured.withColumnRenamed("grp", self.group)
 
@@ -253,9 +256,9 @@ def evaluate_tasks(
     measured = Scores.of(stacked, "_label", "_score", keys, group, tie_break).evaluate(metrics)
     # A task without usable rows keeps its row.
     listed = measured.unionByName(stacked.select(*keys).distinct(), allowMissingColumns=True)
-    twice = listed.withColumnRenamed("task", "_task").selectExpr(
-        "*", f"inline(array(struct(_task, 1), struct('mean' AS _task, {len(tasks)}))) AS (task, _needed)"
-    )
+    # Each row counts once for its own task and once for the mean, which needs all tasks.
+    uses = f"stack(2, _task, 1, 'mean', {len(tasks)}) AS (task, _needed)"
+    twice = listed.withColumnRenamed("task", "_task").selectExpr("*", uses)
     names = [sql.quote(metric) for metric in metrics]
     return sql.aggregate(
         twice, keys, *(f"if(count({m}) = max(_needed), avg({m}), NULL) AS {m}" for m in names)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from rankloom.functions import sql
 from rankloom.storage import materialize
 
+Metrics = Mapping[str, float | None]
+
 
 @dataclass(frozen=True)
 class Monitor:
@@ -30,7 +32,7 @@ class Monitor:
         weights = {monitor: 1} if isinstance(monitor, str) else monitor
         return cls(weights, config.get("monitor_mode", "max"))
 
-    def value(self, metrics: Mapping[str, float | None]) -> float:
+    def value(self, metrics: Metrics) -> float:
         return float(sum((metrics.get(name) or 0) * w for name, w in self.weights.items()))
 
     def improves(self, value: float, best: float | None) -> bool:

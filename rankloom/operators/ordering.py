@@ -12,17 +12,22 @@ read several times, so materialize one that is costly to compute.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from rankloom.functions import sql
 from rankloom.session import SHUFFLE_PARTITIONS, SLICE_ROWS, Limit
 
-SAMPLES_PER_SLICE = 50
+# Cut points travel with the plan, so there are never more slices than this.
+MAX_SLICES = 2**15
+SLICES_PER_PARTITION = 4
+SAMPLES_PER_SLICE = 30
 # Up to this k, Spark keeps only each group's top k rows before it shuffles for a window.
 PARTIAL_TOP_K = Limit("spark.sql.optimizer.windowGroupLimitThreshold", 1000)
 # Keys travel as JSON; these formats keep the microseconds of times.
@@ -32,11 +37,6 @@ EXACT_JSON = {
 }
 
 
-def _sort_key(groups: Sequence[str], order: Sequence[str]) -> str:
-    """One flat struct; Spark compares nested ones many times more slowly."""
-    return sql.struct(**{f"k{i}": key for i, key in enumerate([*map(sql.quote, groups), *order])})
-
-
 @dataclass(frozen=True)
 class Slicing:
     """Ascending cut points in the order of (groups, order). Each one starts a new slice."""
@@ -49,39 +49,60 @@ class Slicing:
     def balanced(
         cls, rows: DataFrame, groups: Sequence[str], order: Sequence[str], n_rows: int | None = None
     ) -> Slicing:
-        """Slices of roughly equal size, from a sample whose size is bounded by the session's
-        number of shuffle partitions."""
+        """A few slices per shuffle partition, or no cuts if even all groups together are small."""
         spark = rows.sparkSession
         n_rows = rows.count() if n_rows is None else n_rows
-        n_slices = min(math.ceil(n_rows / SLICE_ROWS.of(spark)), 4 * SHUFFLE_PARTITIONS.of(spark))
-        if n_slices > 1 or (n_rows and not groups):
-            n_slices = max(n_slices, min(32, 4 * SHUFFLE_PARTITIONS.of(spark)))
-        if n_slices < 2:
+        if groups and n_rows <= SLICE_ROWS.of(spark):
             return cls(groups, order, [])
-        n_sampled = n_slices * SAMPLES_PER_SLICE
-        keys = rows.selectExpr(f"{_sort_key(groups, order)} AS key")
-        sample = _sorted_keys(keys.sample(min(1.0, n_sampled / n_rows), seed=0), 2 * n_sampled)
-        step = max(1, len(sample) // n_slices)
-        return cls(groups, order, list(dict.fromkeys(sample[step::step])))
+        n_slices = SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark)
+        return cls.sampled(rows, groups, order, n_rows, n_slices)
 
     @classmethod
-    def at_ranks(
+    def sampled(
         cls,
         rows: DataFrame,
         groups: Sequence[str],
         order: Sequence[str],
-        starts: str,
-        n_rows: int | None = None,
+        n_rows: int,
+        n_slices: int,
     ) -> Slicing:
-        """Slices that begin exactly at the rows whose `_rank` in their group meets `starts`.
+        """Up to `n_slices` slices of roughly equal size, from a sample of bounded size."""
+        n_slices = min(n_slices, n_rows, MAX_SLICES)
+        if n_slices < 2:
+            return cls(groups, order, [])
+        n_sampled = n_slices * SAMPLES_PER_SLICE
+        keys = rows.selectExpr(f"{_sort_key(groups, order)} AS key")
+        sample = _smallest(keys.sample(min(1.0, n_sampled / n_rows), seed=0), 2 * n_sampled)
+        cuts = [sample[len(sample) * i // n_slices] for i in range(1, n_slices) if sample]
+        return cls(groups, order, list(dict.fromkeys(cuts)))
 
-        The order must tell all rows of a group apart.
+    @classmethod
+    def at_ranks(
+        cls, rows: DataFrame, order: Sequence[str], ranks: Sequence[int], n_rows: int
+    ) -> Slicing:
+        """Slices that begin exactly at the rows with the given ranks, counted from 1.
+
+        Rough slices are counted first, and only the keys of those that hold a wanted rank are
+        sorted. The order must tell all rows apart.
         """
-        names = [f"_order{i}" for i in range(len(order))]
-        narrow = rows.selectExpr(*map(sql.quote, groups), *map("{} AS {}".format, order, names))
-        first = number_rows(narrow, groups, names, "_rank", n_rows).where(starts)
-        keys = first.selectExpr(f"{_sort_key(groups, names)} AS key")
-        return cls(groups, order, _sorted_keys(keys))
+        if len(ranks) >= MAX_SLICES:
+            raise ValueError(f"{len(ranks)} cut points are too many; number the rows instead")
+        if not ranks:
+            return cls([], order, [])
+        names = [f"key{i}" for i in range(len(order))]
+        keys = rows.selectExpr(*order).toDF(*names)
+        rough = cls.balanced(keys, [], names, n_rows)
+        sliced = rough.assign(keys)
+        sizes = dict(sliced.groupBy("_slice").count().collect())
+        before = list(accumulate((sizes.get(i, 0) for i in range(len(rough.cuts))), initial=0))
+
+        holders = sorted({bisect_left(before, rank) - 1 for rank in ranks})
+        within = f"row_number() OVER (PARTITION BY _slice ORDER BY {', '.join(names)})"
+        ranked = sliced.where(sql.is_in("_slice", holders)).selectExpr(
+            f"{_sort_key([], names)} AS key",
+            f"bigint({sql.literal(before)}[_slice]) + {within} AS rank",
+        )
+        return cls([], order, _smallest(ranked.where(sql.is_in("rank", ranks)), len(ranks)))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, the number of cut points at or before each row."""
@@ -89,18 +110,10 @@ class Slicing:
             return rows.selectExpr("*", "0 AS _slice")
         return self._located(rows).drop("_key", "_cuts")
 
-    def _located(self, rows: DataFrame) -> DataFrame:
-        keyed = rows.selectExpr("*", f"{_sort_key(self.groups, self.order)} AS _key")
-        strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-        binary_search = f"""aggregate({sql.literal(strides)}, 0, (n, stride) ->
-            if(get(_cuts, n + stride - 1) <= _key, n + stride, n))"""
-        with_cuts = keyed.withColumn("_cuts", self._cut_points(keyed))
-        # As a generator's output, the slice is searched once and not again for each later use.
-        return with_cuts.selectExpr("*", f"explode(array({binary_search})) AS _slice")
-
-    def _cut_points(self, keyed: DataFrame) -> Column:
-        text = F.lit(f"[{','.join(self.cuts)}]")
-        return F.from_json(text, ArrayType(keyed.schema["_key"].dataType), EXACT_JSON)
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """One sorted partition per slice, in order, with `_slice` added."""
+        by_slice = self.assign(rows).repartitionById(len(self.cuts) + 1, "_slice")
+        return by_slice.sortWithinPartitions(*self.groups, *map(F.expr, self.order))
 
     def running_total(self, rows: DataFrame, amount: str, name: str) -> DataFrame:
         """Add the sum of the integer `amount` over a row and those before it in its group."""
@@ -119,6 +132,26 @@ class Slicing:
         totals = sliced.selectExpr("*", f"_carried + {within} AS {sql.quote(name)}")
         return totals.drop("_slice", "_carried")
 
+    def _located(self, rows: DataFrame) -> DataFrame:
+        """Add the sort `_key`, the constant `_cuts`, and the `_slice` found by binary search.
+
+        Each step of the search is a column of its own, which Spark compiles; a loop written as a
+        lambda would be interpreted.
+        """
+        keyed = rows.selectExpr("*", f"{_sort_key(self.groups, self.order)} AS _key")
+        listed = F.lit(f"[{','.join(self.cuts)}]")
+        cuts = F.from_json(listed, ArrayType(keyed.select("_key").schema[0].dataType), EXACT_JSON)
+        steps, passed = {}, "0"
+        for power in reversed(range(len(self.cuts).bit_length())):
+            reached = f"get(_cuts, {passed} + {2**power - 1}) <= _key"
+            steps[f"_passed{power}"] = f"{passed} + if({reached}, {2**power}, 0)"
+            passed = f"_passed{power}"
+        searched = keyed.select("*", cuts.alias("_cuts")).selectExpr(
+            "*", *(f"{step} AS {name}" for name, step in steps.items())
+        )
+        # As a generator's output, the slice is searched once and not again for each later filter.
+        return searched.selectExpr("*", f"explode(array({passed})) AS _slice").drop(*steps)
+
     def _cuts_own_group(self, cut: str) -> str:
         """Whether a cut point lies inside the row's own group."""
         same = [f"get(_cuts, {cut}).k{i} <=> _key.k{i}" for i in range(len(self.groups))]
@@ -134,11 +167,6 @@ class Slicing:
         return carried
 
 
-def _sorted_keys(keys: DataFrame, at_most: int | None = None) -> list[str]:
-    ordered = keys.orderBy("key") if at_most is None else keys.orderBy("key").limit(at_most)
-    return [text for (text,) in ordered.select(F.to_json("key", EXACT_JSON)).collect()]
-
-
 def running_total(
     rows: DataFrame,
     groups: Sequence[str],
@@ -171,3 +199,13 @@ def first_rows(
     window = f"PARTITION BY {', '.join(map(sql.quote, groups))} ORDER BY {', '.join(order)}"
     numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS {sql.quote(name)}")
     return numbered.where(f"{sql.quote(name)} <= {k}")
+
+
+def _sort_key(groups: Sequence[str], order: Sequence[str]) -> str:
+    """One flat struct; Spark compares nested ones many times more slowly."""
+    return sql.struct(**{f"k{i}": key for i, key in enumerate([*map(sql.quote, groups), *order])})
+
+
+def _smallest(keys: DataFrame, at_most: int) -> list[str]:
+    ordered = keys.orderBy("key").limit(at_most)
+    return [text for (text,) in ordered.select(F.to_json("key", EXACT_JSON)).collect()]

@@ -51,7 +51,11 @@ def misaligned_pairs(log: DataFrame, layout: RawLayout, shown: int = 10) -> Data
 
 
 def first_record_pairs(
-    log: DataFrame, layout: RawLayout, user: str | None, user_column: str = "user_id", shown: int = 5
+    log: DataFrame,
+    layout: RawLayout,
+    user: str | None,
+    user_column: str = "user_id",
+    shown: int = 5,
 ) -> DataFrame:
     """How the pairs of a user's first impression line up. An unknown user gives no rows."""
     user_type = dict(log.dtypes)[user_column]
@@ -110,25 +114,26 @@ def summarize_pairs(log: DataFrame, layout: RawLayout) -> DataFrame:
 def pad_pairs(log: DataFrame, layout: RawLayout) -> DataFrame:
     """Left-pad each field's lists to the least widths that its rows need, with masks.
 
-    Ids are padded with 0 to the largest number of non-zero ids, values with NaN to the longest list.
+    Ids are padded with 0 to the most non-zero ids in a row, values with NaN to the longest list.
     """
     pairs = _recent(stack_pairs(log, layout), layout)
     valid_len = "size(filter(ids, i -> i != 0))"
     widths = sql.aggregate(pairs, ["fid"], f"max({valid_len})", "max(size(dense))").collect()
-
-    def width(column: int) -> str:
-        cases = " ".join(f"WHEN {row.fid} THEN {max(row[column], 1)}" for row in widths)
-        return f"CASE fid {cases} END" if cases else "1"
+    id_width = sql.case("fid", {fid: str(max(n, 1)) for fid, n, _ in widths}, "1")
+    value_width = sql.case("fid", {fid: str(max(n, 1)) for fid, _, n in widths}, "1")
 
     nan = "float('nan')"
-    ids = f"transform({lists.last_n('ids', width(1))}, i -> coalesce(i, 0L))"
+    ids = f"transform({lists.last_n('ids', id_width)}, i -> coalesce(i, 0L))"
     values = f"transform(dense, x -> coalesce(x, {nan}))"
     filled = pairs.selectExpr(
         layout.key, "fid", f"{valid_len} AS valid_len", f"{ids} AS ids", f"{values} AS dense"
     )
     padded = sql.with_columns(
         filled,
-        {"ids": lists.pad_left("ids", width(1), "0L"), "dense": lists.pad_left("dense", width(2), nan)},
+        {
+            "ids": lists.pad_left("ids", id_width, "0L"),
+            "dense": lists.pad_left("dense", value_width, nan),
+        },
     )
     return padded.selectExpr(
         layout.key,

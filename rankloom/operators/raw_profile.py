@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from rankloom.functions import lists, numbers, sql
-from rankloom.operators.vocabulary import count_entries
+from rankloom.operators.vocabulary import count_stacked
 from rankloom.sources.raw_layout import RawLayout
 from rankloom.tasks import local_table
 
@@ -29,7 +32,7 @@ def code_text(value: str, value_type: str) -> str:
 
 def code_list(items: str, list_type: str) -> str:
     """An id list whose entries are whole numbers, their text, or null."""
-    entry_type = list_type.removeprefix("array<").removesuffix(">")
+    entry_type = _entry_type(list_type)
     if entry_type in INTEGER_TYPES:
         return items
     return f"transform({items}, c -> {code_text('c', entry_type)})"
@@ -44,29 +47,28 @@ def count_labels(log: DataFrame, layout: RawLayout) -> DataFrame:
 
 def profile_dense_lists(log: DataFrame, layout: RawLayout) -> DataFrame:
     """Per dense column, in one pass: its lengths, and so its kind and feature type."""
-    columns = layout.dense_lists
-    sizes = log.selectExpr(
-        *(f"nullif({lists.length(sql.quote(name))}, 0) AS n{fid}" for fid, name in columns.items())
+    names = list(layout.dense_lists.values())
+    sizes = sql.stack(log, (lists.length(sql.quote(name)) for name in names), "n")
+    # A column is listed even if the log has no rows.
+    listed = log.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id)", "int(NULL)")
+    profiles = sql.aggregate(
+        sizes.union(listed),
+        ["slot"],
+        "count_if(n > 0) AS valid_rows",
+        "count_if(n = 0) AS null_rows",
+        "sort_array(collect_set(nullif(n, 0))) AS lengths",
     )
-    profiles = [
-        sql.struct(
-            column_name=sql.literal(name),
-            valid_rows=f"count(n{fid})",
-            null_rows=f"count(*) - count(n{fid})",
-            lengths=f"sort_array(collect_set(n{fid}))",
-            partner=f"string({sql.literal(layout.paired_ids.get(fid))})",
-        )
-        for fid, name in columns.items()
-    ]
-    stacked = sizes.selectExpr(f"{sql.array(profiles)} AS profiles").selectExpr("inline(profiles)")
-    kind = """CASE WHEN valid_rows = 0 THEN 'empty' WHEN partner IS NOT NULL THEN 'paired_seq'
-                   WHEN size(lengths) = 1 THEN 'fixed' ELSE 'variable' END"""
-    return stacked.selectExpr(
-        "* EXCEPT (partner)",
+    partners = [layout.paired_ids.get(fid) for fid in layout.dense_lists]
+    partner = f"string({sql.literal(partners)}[slot])"
+    kind = f"""CASE WHEN valid_rows = 0 THEN 'empty' WHEN {partner} IS NOT NULL THEN 'paired_seq'
+                    WHEN size(lengths) = 1 THEN 'fixed' ELSE 'variable' END"""
+    return profiles.selectExpr(
+        f"string({sql.literal(names)}[slot]) AS column_name",
+        "* EXCEPT (slot)",
         "coalesce(array_max(lengths), 0) AS max_dim",
         f"{kind} AS kind",
         f"if({kind} = 'fixed', 'embedding', 'dense_seq') AS feature_type",
-        f"if({kind} = 'paired_seq', partner, NULL) AS paired_with",
+        f"if({kind} = 'paired_seq', {partner}, NULL) AS paired_with",
     )
 
 
@@ -74,44 +76,42 @@ def id_columns(layout: RawLayout) -> list[str]:
     return [*layout.entities, *layout.scalars, *layout.id_lists]
 
 
-def _token_sources(log: DataFrame, layout: RawLayout) -> list[tuple[dict[str, str], str]]:
-    """The id columns as token lists, in one group of numbers and one of texts, each with the
-    expression that cleans an entry. Numbers are far cheaper to count than their text."""
-    types = dict(log.dtypes)
-    integers, texts = {}, {}
-    for name in (*layout.entities, *layout.scalars):
-        texts[name] = f"array({code_text(sql.quote(name), types[name])})"
-    for name in layout.id_lists:
-        kept = lists.last_n(sql.quote(name), layout.max_len)
-        codes = code_list(kept, types[name])
-        (integers if codes == kept else texts)[name] = codes
-    groups = [(integers, "coalesce(token, 0L)"), (texts, "token")]
-    return [(token_lists, token) for token_lists, token in groups if token_lists]
+def _tokens(log: DataFrame, layout: RawLayout) -> Iterator[tuple[list[str], DataFrame]]:
+    """The id columns of each stored type, and their (slot, token) rows.
+
+    Tokens that are integers stay so, since numbers are far cheaper to count than their text.
+    """
+    types, names_by_type = dict(log.dtypes), {}
+    for name in id_columns(layout):
+        names_by_type.setdefault(types[name], []).append(name)
+    for kind, names in names_by_type.items():
+        codes = sql.stack(log, map(sql.quote, names), "code")
+        if kind != _entry_type(kind):
+            kept = lists.last_n("code", layout.max_len)
+            codes, kind = codes.selectExpr("slot", f"explode({kept}) AS code"), _entry_type(kind)
+        token = "coalesce(bigint(code), 0L)" if kind in INTEGER_TYPES else code_text("code", kind)
+        yield names, codes.selectExpr("slot", f"{token} AS token")
 
 
 def count_raw_tokens(log: DataFrame, layout: RawLayout) -> DataFrame:
     """(feature, token, cnt) for every id column, with the tokens that preparing would keep."""
-    first, *others = [
-        count_entries(log, token_lists, token=token).selectExpr(
-            "feature", "string(token) AS token", "cnt"
-        )
-        for token_lists, token in _token_sources(log, layout)
+    counts = [
+        count_stacked(tokens, names).selectExpr("feature", "string(token) AS token", "cnt")
+        for names, tokens in _tokens(log, layout)
     ]
-    return first.union(*others) if others else first
+    return reduce(DataFrame.union, counts)
 
 
 def estimate_vocabulary_sizes(log: DataFrame, layout: RawLayout) -> DataFrame:
     """Exact token totals and sketched vocabulary sizes; only the sketches are shuffled."""
-    nothing = [(name, 0, 0) for name in id_columns(layout)]
-    sizes = local_table(log.sparkSession, nothing, "feature string, n bigint, distinct bigint")
-    for token_lists, token in _token_sources(log, layout):
-        slots = log.selectExpr(f"posexplode({sql.array(token_lists.values())}) AS (slot, tokens)")
-        sketched = sql.aggregate(
-            slots.selectExpr("slot", "explode(tokens) AS token"),
-            ["slot"],
-            "count(*) AS n",
-            f"hll_sketch_estimate(hll_sketch_agg({token}, {SKETCH_BITS})) AS estimate",
-        )
-        names = sql.literal(list(token_lists))
-        sizes = sizes.union(sketched.selectExpr(f"{names}[slot]", "n", "estimate"))
-    return sql.aggregate(sizes, ["feature"], "sum(n) AS n_tokens", "sum(`distinct`) + 2 AS vocab_size")
+    reserved = [(name, 0, 2) for name in id_columns(layout)]
+    sizes = local_table(log.sparkSession, reserved, "feature string, n bigint, ids bigint")
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(token, {SKETCH_BITS})) AS ids"
+    for names, tokens in _tokens(log, layout):
+        sketched = sql.aggregate(tokens, ["slot"], "count(*) AS n", estimate)
+        sizes = sizes.union(sketched.selectExpr(f"{sql.literal(names)}[slot]", "n", "ids"))
+    return sql.aggregate(sizes, ["feature"], "sum(n) AS n_tokens", "sum(ids) AS vocab_size")
+
+
+def _entry_type(column_type: str) -> str:
+    return column_type.removeprefix("array<").removesuffix(">")

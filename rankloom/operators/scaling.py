@@ -39,8 +39,8 @@ class Spread:
 
 
 def finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = sql.array(f"double({sql.quote(name)})" for name in columns)
-    return rows.selectExpr(f"posexplode({values}) AS (slot, x)").where(numbers.is_finite("x"))
+    values = [f"double({sql.quote(name)})" for name in columns]
+    return sql.stack(rows, values, "x").where(numbers.is_finite("x"))
 
 
 def fit_spreads(rows: DataFrame, columns: Sequence[str]) -> dict[str, Spread]:
@@ -69,7 +69,8 @@ def fit_quantiles(rows: DataFrame, num_buckets: dict[str, int]) -> dict[str, lis
 
     totals = running_total(levels, ["slot"], ["x"], "n", "upto", sum(size[2] for size in sizes))
     wanted = f"cast({sql.literal(ranks)} AS array<array<bigint>>)[slot]"
-    hits = totals.selectExpr("slot", f"explode(filter({wanted}, r -> r >= upto - n AND r < upto))", "x")
+    held = f"filter({wanted}, rank -> rank >= upto - n AND rank < upto)"
+    hits = totals.selectExpr("slot", f"explode({held})", "x")
     value_at = {(slot, rank): Fraction(x) for slot, rank, x in hits.collect()}
 
     def boundary(slot: int, position: Fraction) -> float:

@@ -51,17 +51,23 @@ class Fields:
         scaled = self.values[..., None] * self.per_unit[:, None, 1:]
         return np.concatenate([self.looked_up[..., 1:], scaled])
 
-    def interaction(self) -> np.ndarray:
-        """Per row, the sum of the element-wise products of all pairs of fields.
+    def interactions(self, max_order: int) -> np.ndarray:
+        """By (order - 1, row, factor): the sum of the element-wise products of all sets of that
+        many fields.
 
-        Each field meets the sum of those before it. That is linear in the fields, and unlike the
-        difference of squares it loses no precision to one large field.
+        Each field extends the sets of the fields before it. That is linear in the fields, and
+        unlike differences of power sums it loses no precision to one large field.
         """
-        earlier, total = np.zeros((2, *self.factors.shape[1:]))
+        sums = np.zeros((max_order, *self.factors.shape[1:]))
         for field in self.factors:
-            total += field * earlier
-            earlier += field
-        return total
+            sums[1:] += field * sums[:-1]
+            sums[0] += field
+        return sums
+
+    @property
+    def pair_term(self) -> np.ndarray:
+        """Per row, the sum of the inner products of all pairs of fields."""
+        return self.interactions(2)[-1].sum(axis=1)
 
 
 class Checkpoint:
@@ -106,7 +112,7 @@ class Checkpoint:
         """`linear_term`, `pair_term`, their sum `logit`, and `y_pred`."""
 
         def compute(fields: Fields) -> Columns:
-            return {"linear_term": fields.linear, "pair_term": fields.interaction().sum(axis=1)}
+            return {"linear_term": fields.linear, "pair_term": fields.pair_term}
 
         terms = self._map(samples, keep, compute, "linear_term double, pair_term double")
         logit = "linear_term + pair_term"
@@ -124,7 +130,7 @@ class Checkpoint:
             for weights, bias in hidden:
                 signal = np.maximum(signal @ weights.T + bias, 0)
             return {
-                "fm_term": fields.linear + fields.interaction().sum(axis=1),
+                "fm_term": fields.linear + fields.pair_term,
                 "deep_term": (signal @ top_weights.T + top_bias)[:, 0],
             }
 
@@ -135,10 +141,20 @@ class Checkpoint:
         """All second-order interactions pooled into the vector `interaction`, and its sum."""
 
         def compute(fields: Fields) -> Columns:
-            pooled = fields.interaction()
+            pooled = fields.interactions(2)[-1]
             return {"interaction": pooled, "interaction_sum": pooled.sum(axis=1)}
 
-        return self._map(samples, keep, compute, "interaction array<double>, interaction_sum double")
+        columns = "interaction array<double>, interaction_sum double"
+        return self._map(samples, keep, compute, columns)
+
+    def higher_orders(self, samples: DataFrame, keep: Sequence[str], max_order: int) -> DataFrame:
+        """`order_1` and up: all interactions among that many fields, pooled into one vector."""
+        names = [f"order_{order}" for order in range(1, max_order + 1)]
+
+        def compute(fields: Fields) -> Columns:
+            return dict(zip(names, fields.interactions(max_order)))
+
+        return self._map(samples, keep, compute, ", ".join(f"{n} array<double>" for n in names))
 
     def pair_products(self, samples: DataFrame, keep: Sequence[str]) -> DataFrame:
         """`products`: the inner products of fields i < j, ordered by i and then j."""
@@ -202,7 +218,7 @@ def read_layers(mlp_weights: DataFrame, n_inputs: int) -> list[tuple[np.ndarray,
         sizes = set(pc.list_value_length(layer["weights"]).to_pylist())
         if sizes != {n_inputs}:
             raise ValueError(f"layer {layer_no} takes {sorted(sizes)} inputs but gets {n_inputs}")
-        layers.append((to_matrix(layer["weights"], n_inputs), layer["bias"].to_numpy().astype(float)))
+        layers.append((to_matrix(layer["weights"], n_inputs), layer["bias"].to_numpy()))
         n_inputs = layer.num_rows
     if not layers or n_inputs != 1:
         raise ValueError("the last layer must have exactly one unit")

@@ -35,7 +35,7 @@ def split_in_order(rows: DataFrame, order: Sequence[str], sizes: Sequence[int])
     filled = [(split, size) for split, size in zip(SPLITS, sizes) if size] or [(SPLITS[0], 0)]
     names, counts = zip(*filled)
     starts = [1 + sum(counts[:i]) for i in range(1, len(counts))]
-    slicing = Slicing.at_ranks(rows, [], order, sql.is_in("_rank", starts), sum(sizes))
+    slicing = Slicing.at_ranks(rows, order, starts, sum(sizes))
     labelled = sql.with_columns(slicing.assign(rows), {SPLIT: f"{sql.literal(names)}[_slice]"})
     return labelled.drop("_slice")
 

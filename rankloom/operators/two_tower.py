@@ -43,7 +43,7 @@ MATCH = "user_index bigint, item_index bigint, logit double"
 def score_pairs(samples: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Add `logit` and `y_pred` for each sample's user and item; null where a vector is missing."""
     rows = SideTable(users.select("user_index", "user_vector"), ["user_index"]).join(samples)
-    rows = SideTable(items.select("item_index", "item_vector"), ["item_index"]).join(rows)
+    rows = SideTable(items.select("item_index", "item_vector"), ["item_index"]).join(rows, samples)
     logit = lists.dot("user_vector", "item_vector")
     scored = rows.selectExpr(*samples.columns, f"{logit} AS logit")
     return scored.selectExpr("*", f"{numbers.sigmoid('logit')} AS y_pred")
@@ -56,9 +56,13 @@ def top_items(users: DataFrame, items: DataFrame, k: int, exact: bool = True) ->
     in just that user's direction. Its scores are still exact.
     """
     candidates = items.where("item_vector IS NOT NULL AND item_index != 0")
-    # Of many items with the same vector, only the first k can ever be recommended.
-    named = candidates.selectExpr("item_index AS id", "item_vector AS vector")
-    distinct = materialize(first_rows(named, ["vector"], ["id"], k, "copy").drop("copy"))
+    # Of many items with the same vector, only the first k can ever be recommended. Sorting by a
+    # hash first spares comparing whole vectors.
+    named = candidates.selectExpr(
+        "item_index AS id", "item_vector AS vector", "xxhash64(item_vector) AS digest"
+    )
+    copies = first_rows(named, ["digest", "vector"], ["id"], k, "copy")
+    distinct = materialize(copies.select("id", "vector"))
     n_items, dim = distinct.selectExpr("count(*)", "max(size(vector))").collect()[0]
     if n_items:
         directory, tiles = _index(distinct, n_items, dim)

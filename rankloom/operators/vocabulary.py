@@ -7,9 +7,11 @@ falling count with ties in code point order, and the id after them stands for al
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import statistics
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,8 +44,8 @@ class Extent:
 
     def followed_by(self, added: Extent) -> Extent:
         """The extent after appending the tokens of another vocabulary."""
-        n_tokens = added.size - 2
-        return Extent(self.size + n_tokens, self.unknown_id + n_tokens, self.n_bytes + added.n_bytes)
+        n_new = added.size - 2
+        return Extent(self.size + n_new, self.unknown_id + n_new, self.n_bytes + added.n_bytes)
 
 
 @dataclass(frozen=True)
@@ -58,9 +60,14 @@ class Vocabulary:
     table: DataFrame
     extents: Mapping[str, Extent]
 
+    @property
+    def entries(self) -> DataFrame:
+        """The table without the reserved ids."""
+        return self.table.where("origin != 'reserved'")
+
     @cached_property
     def lookup(self) -> TokenTable:
-        entries = self.table.where("origin != 'reserved'").select("feature", "token", "idx")
+        entries = self.entries.select("feature", "token", "idx")
         return TokenTable(entries, {name: e.n_bytes for name, e in self.extents.items()})
 
     def save(self, folder: Location, by_feature: bool = False) -> None:
@@ -88,27 +95,27 @@ def token_list(feature: FeatureSpec) -> str:
     return f"array({token_text(feature)})"
 
 
-def count_entries(
-    rows: DataFrame, token_lists: Mapping[str, str], by: Sequence[str] = (), token: str = "token"
-) -> DataFrame:
-    """(feature, token, cnt) for any number of list expressions, in one scan and one shuffle.
+def count_stacked(tokens: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """(feature, token, cnt) from (slot, token) rows, where a slot is a position in `names`.
 
     Counts are combined within each task first, so a hot token leaves it as a single row.
-    `token` is an expression that may clean each entry.
     """
-    slots = rows.selectExpr(*by, f"posexplode({sql.array(token_lists.values())}) AS (slot, tokens)")
-    entries = slots.selectExpr(*by, "slot", "explode(tokens) AS token")
-    cleaned = entries.selectExpr(*by, "slot", f"{token} AS token")
-    counts = sql.aggregate(cleaned, [*by, "slot", "token"], "count(*) AS cnt")
-    names = sql.literal(list(token_lists))
-    return counts.selectExpr(*by, f"{names}[slot] AS feature", "token", "cnt")
+    counts = sql.aggregate(tokens, [*by, "slot", "token"], "count(*) AS cnt")
+    return counts.selectExpr(*by, f"{sql.literal(list(names))}[slot] AS feature", "token", "cnt")
 
 
 def count_tokens(
     rows: DataFrame, features: Sequence[FeatureSpec], by: Sequence[str] = ()
 ) -> DataFrame:
-    """(feature, token, cnt) over the whole, uncut values of the features."""
-    return count_entries(rows, {feature.name: token_list(feature) for feature in features}, by)
+    """(feature, token, cnt) over the whole, uncut values of any number of features, in one scan
+    and one shuffle."""
+    tokens = sql.stack(rows, map(token_text, features), "token", by)
+    splitters = {slot: f.splitter for slot, f in enumerate(features) if f.type == "sequence"}
+    if splitters:
+        cuts = {slot: lists.split_tokens("token", splitter) for slot, splitter in splitters.items()}
+        listed = sql.case("slot", cuts, "array(token)")
+        tokens = tokens.selectExpr(*by, "slot", f"explode({listed}) AS token")
+    return count_stacked(tokens, [feature.name for feature in features], by)
 
 
 def fit_vocabulary(
@@ -205,12 +212,6 @@ def declared_vocabulary(spark: SparkSession, features: Sequence[FeatureSpec]) ->
     return Vocabulary(reduce(DataFrame.union, tables, local_table(spark, [], SCHEMA)), extents)
 
 
-def declared_id(value: str, vocab_size: int) -> str:
-    """An already encoded id: null is padding, and anything outside the range is unknown."""
-    unknown = vocab_size - 1
-    return f"bigint(CASE WHEN {value} < 0 THEN {unknown} ELSE least(coalesce({value}, 0), {unknown}) END)"
-
-
 def reserved_entries(spark: SparkSession, unknown_ids: Mapping[str, int]) -> DataFrame:
     """The padding and unknown entries of each vocabulary."""
     entries = [
@@ -221,14 +222,10 @@ def reserved_entries(spark: SparkSession, unknown_ids: Mapping[str, int]) -> Dat
     return local_table(spark, entries, SCHEMA).coalesce(1)
 
 
-def _option(features: Sequence[FeatureSpec], get) -> str:
+def _option(features: Sequence[FeatureSpec], get: Callable[[FeatureSpec], Any]) -> str:
     """An expression for a setting of the feature that a row's `feature` column names."""
-    names_by_value: dict = {}
-    for feature in features:
-        names_by_value.setdefault(get(feature), []).append(feature.name)
-    *rare, usual = sorted(names_by_value, key=lambda value: len(names_by_value[value]))
-    cases = [f"WHEN {sql.is_in('feature', names_by_value[v])} THEN {sql.literal(v)}" for v in rare]
-    return f"CASE {' '.join(cases)} ELSE {sql.literal(usual)} END" if rare else sql.literal(usual)
+    values = {feature.name: sql.literal(get(feature)) for feature in features}
+    return sql.case("feature", values, statistics.mode(values.values()))
 
 
 def _most_frequent(counts: DataFrame, features: Sequence[FeatureSpec]) -> DataFrame:
@@ -264,9 +261,11 @@ def _numbered(candidates: DataFrame, names: Sequence[str], identities: Sequence[
         last = row.largest if row.feature in identities else row.n_tokens
         extents[row.feature] = Extent(last + 2, last - row.n_pretrained + 1, row.n_bytes)
         if row.feature in identities and row.n_integers < row.n_tokens:
-            _warn_of_text(candidates.where(f"{own_id} IS NULL"), row.feature, row.n_tokens - row.n_integers)
+            unparsed = candidates.where(f"{own_id} IS NULL")
+            _warn_of_text(unparsed, row.feature, row.n_tokens - row.n_integers)
 
-    tables = [reserved_entries(candidates.sparkSession, {n: e.unknown_id for n, e in extents.items()})]
+    unknown_ids = {name: extent.unknown_id for name, extent in extents.items()}
+    tables = [reserved_entries(candidates.sparkSession, unknown_ids)]
     if identities:
         tables.append(candidates.selectExpr("*", f"{own_id} AS idx").where("idx IS NOT NULL"))
     if len(identities) < len(names):

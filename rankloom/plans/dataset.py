@@ -25,12 +25,12 @@ from pyspark.sql.types import StructType
 from rankloom.features.encoder import Encoder
 from rankloom.features.feature_map import FeatureMap
 from rankloom.features.spec import SPLIT, SPLITS, Hook, TableSpec, expand_names
-from rankloom.functions import lists, sql
+from rankloom.functions import sql
 from rankloom.operators.splits import hold_out
-from rankloom.operators.vocabulary import declared_id
 from rankloom.plans.raw_log import prepare_raw_log
 from rankloom.session import tune_for_wide_rows
 from rankloom.sources import csv
+from rankloom.sources.npz import read_npz
 from rankloom.sources.parquet import (
     read_parquet,
     read_splits,
@@ -43,7 +43,17 @@ from rankloom.tasks import spread
 
 log = logging.getLogger(__name__)
 
-DATA_FORMATS = ("csv", "parquet")
+DATA_FORMATS = ("csv", "parquet", "npz")
+# The Spark type of each type of column once it is encoded.
+ENCODED_TYPES = {
+    "meta": "bigint",
+    "categorical": "bigint",
+    "sequence": "array<bigint>",
+    "numeric": "double",
+    "embedding": "array<float>",
+    "dense_seq": "array<float>",
+    "label": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -85,19 +95,23 @@ class DatasetBuild:
         hooks: Mapping[str, Hook] | None = None,
     ):
         self.spark = tune_for_wide_rows(spark)
-        self.config = {"data_format": "csv", **config}
-        if self.config["data_format"] not in DATA_FORMATS:
-            raise ValueError(f"unsupported data_format {config['data_format']!r}")
+        self.config = config
+        self.data_format = config.get("data_format", "csv")
+        if self.data_format not in DATA_FORMATS:
+            raise ValueError(f"unsupported data_format {self.data_format!r}; use {DATA_FORMATS}")
+        if config.get("split_col") and self.data_format != "parquet":
+            raise ValueError("split_col needs Parquet data")
+        self.is_encoded = self.data_format == "npz" or not config.get("rebuild_dataset", True)
         self.spec = TableSpec.from_config(config, hooks)
         self.dataset_id = config["dataset_id"]
-        self.folder = Location(spark, config["data_root"]) / self.dataset_id
+        self.folder = dataset_folder(spark, config)
         self.paths = {s: config[f"{s}_data"] for s in SPLITS if config.get(f"{s}_data")}
         held_out = [s for s in SPLITS if config.get(f"{s}_size") or config.get("split_col")]
         self.splits = [split for split in SPLITS if split in self.paths or split in held_out]
 
     def run(self) -> Dataset:
-        if not self.config.get("rebuild_dataset", True):
-            return Dataset.of(self.encoder, self._within_declared_ranges(), self.splits)
+        if self.is_encoded:
+            return Dataset.of(self.encoder, self.encoder.transform(self.samples), self.splits)
         described = self.folder / "dataset"
         if described.is_finished():
             log.info("%s is already built", self.folder)
@@ -118,9 +132,9 @@ class DatasetBuild:
             if saved.spec.to_config() != json.loads(json.dumps(self.spec.to_config())):
                 raise ValueError(f"{self.folder} has other columns; choose a new dataset_id")
             return saved
-        if self.config.get("rebuild_dataset", True):
-            return Encoder.fit(self.samples, self.spec, self.dataset_id).save(state)
-        return Encoder.declared(self.spark, self.spec, self.dataset_id).save(state)
+        if self.is_encoded:
+            return Encoder.declared(self.spark, self.spec, self.dataset_id).save(state)
+        return Encoder.fit(self.samples, self.spec, self.dataset_id).save(state)
 
     def write(self, splits: Sequence[str]) -> StructType:
         """Encode those of `splits` that are unfinished, all in one pass; return their schema."""
@@ -128,7 +142,7 @@ class DatasetBuild:
         unfinished = self.samples
         if len(targets) < len(self.splits):
             unfinished = unfinished.where(sql.is_in(SPLIT, targets))
-        if self.config["data_format"] == "parquet":
+        if self.data_format == "parquet":
             unfinished = spread(unfinished)
         rows = self.encoder.transform(unfinished)
         block_size = self.config.get("data_block_size", 0)
@@ -145,18 +159,19 @@ class DatasetBuild:
         config = self.config
         sizes = {s: config.get(f"{s}_size") or 0 for s in ("valid", "test")}
         paths = {split: path for split, path in self.paths.items() if not sizes.get(split)}
-        rows = self._read_csv(paths) if config["data_format"] == "csv" else self._read_parquet(paths)
-        if any(sizes.values()):
-            shares = hold_out(
-                rows.where(f"{SPLIT} = 'train'"),
-                self.spec.keys,
-                sizes["valid"],
-                sizes["test"],
-                config.get("split_type", "sequential"),
-                config.get("split_seed", 2019),
-            )
-            rows = shares.unionByName(rows.where(f"{SPLIT} != 'train'")) if len(paths) > 1 else shares
-        return rows
+        readers = {"csv": self._read_csv, "parquet": self._read_parquet, "npz": self._read_npz}
+        rows = readers[self.data_format](paths)
+        if not any(sizes.values()):
+            return rows
+        shares = hold_out(
+            rows.where(f"{SPLIT} = 'train'"),
+            self.spec.keys,
+            sizes["valid"],
+            sizes["test"],
+            config.get("split_type", "sequential"),
+            config.get("split_seed", 2019),
+        )
+        return shares.unionByName(rows.where(f"{SPLIT} != 'train'"))
 
     def _read_parquet(self, paths: Mapping[str, str]) -> DataFrame:
         n_rows = self.config.get("n_rows")
@@ -166,8 +181,6 @@ class DatasetBuild:
         return union_splits(parts)
 
     def _read_csv(self, paths: Mapping[str, str]) -> DataFrame:
-        if self.config.get("split_col"):
-            raise ValueError("split_col needs Parquet data")
         if table := self.config.get("lines_table"):
             lines = csv.folder_lines(read_parquet(self.spark, table), paths, SPLIT)
         else:
@@ -175,23 +188,21 @@ class DatasetBuild:
         types = {c.name: c.spark_type for c in (*self.spec.columns, *self.spec.labels)}
         sep = self.config.get("sep", ",")
         names = self.config.get("csv_columns") or csv.header_names(lines, sep)
-        good, rejected = csv.CsvLayout.of(names, types, sep).parse(lines, self.config.get("n_rows"))
-        if not (self.folder / "rejected").is_finished():
-            with publishing(self.folder / "rejected") as staged:
-                report(rejected, staged, f"lines of {self.dataset_id} were rejected")
-        return good
-
-    def _within_declared_ranges(self) -> DataFrame:
-        """Already encoded samples as a model can take them; their files stay as they are."""
-        columns = {y.name: f"coalesce(double({sql.quote(y.name)}), 0D)" for y in self.spec.labels}
-        for f in self.encoder.feature_map.features:
-            value = sql.quote(f.name)
-            if f.type == "categorical":
-                columns[f.name] = declared_id(value, f.vocab_size)
-            elif f.type == "sequence":
-                ids = lists.fit_width(value, f.max_len, f.padding, "0")
-                columns[f.name] = f"transform({ids}, i -> {declared_id('i', f.vocab_size)})"
-        return sql.with_columns(self.samples, columns)
+        layout = csv.CsvLayout.of(names, types, sep)
+        parsed = layout.parse(lines, self.config.get("n_rows")).stored()
+        aside = self.folder / "rejected"
+        if not aside.is_finished():
+            with publishing(aside) as staged:
+                report(parsed.rejected, staged, f"lines were rejected; see {aside}")
+        return parsed.good
+
+    def _read_npz(self, paths: Mapping[str, str]) -> DataFrame:
+        types = {c.name: ENCODED_TYPES[c.type] for c in (*self.spec.labels, *self.spec.features)}
+        return union_splits({s: read_npz(self.spark, path, types) for s, path in paths.items()})
+
+
+def dataset_folder(spark: SparkSession, config: Mapping[str, Any]) -> Location:
+    return Location(spark, config["data_root"]) / config["dataset_id"]
 
 
 def build_dataset(
@@ -200,6 +211,8 @@ def build_dataset(
     """Read, split, fit and encode as `config` says, or reuse whatever part is already built."""
     if config.get("raw_log"):
         config = _with_prepared_log(spark, config)
+    elif "feature_cols" not in config:
+        config = _with_stored_feature_map(spark, config)
     return DatasetBuild(spark, config, hooks).run()
 
 
@@ -210,3 +223,21 @@ def _with_prepared_log(spark: SparkSession, config: Mapping[str, Any]) -> dict[s
     overrides = {entry["name"]: entry for entry in expand_names(config.get("column_overrides"))}
     columns = [column | overrides.get(column["name"], {}) for column in prepared["feature_cols"]]
     return {**prepared, "feature_cols": columns, **config}
+
+
+def _with_stored_feature_map(spark: SparkSession, config: Mapping[str, Any]) -> dict[str, Any]:
+    """Data that was encoded elsewhere is described by the `feature_map.json` in its folder."""
+    stored = dataset_folder(spark, config) / "feature_map.json"
+    if not stored.exists():
+        raise FileNotFoundError(f"the dataset declares no feature_cols, and there is no {stored}")
+    feature_map = FeatureMap.from_json(stored.read_json())
+    if feature_map.dataset_id != config["dataset_id"]:
+        raise ValueError(f"{stored} belongs to {feature_map.dataset_id!r}")
+    if keyed_by_token := [f.name for f in feature_map.features if f.pretrained_emb]:
+        raise ValueError(f"declare {keyed_by_token} in feature_cols, with vectors keyed by id")
+    return {
+        "feature_cols": [feature.to_dict() for feature in feature_map.features],
+        "label_col": {"name": list(feature_map.labels)},
+        **config,
+        "rebuild_dataset": False,
+    }

@@ -9,21 +9,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.features.spec import SPLIT, Hook
+from rankloom.models.architectures import architecture
 from rankloom.models.distributed import NetworkModel, TrainRows
-from rankloom.models.linear import fit_linear, fits_in_memory
+from rankloom.models.linear import can_broadcast, fit_linear
 from rankloom.models.settings import ModelSettings
-from rankloom.models.training import Epoch, Metrics, train_epochs
-from rankloom.operators.metrics import Scores, check_metrics, evaluate_tasks
-from rankloom.operators.monitor import Monitor
+from rankloom.models.training import Epoch, train_epochs
+from rankloom.operators.metrics import LOG_LOSS_NAMES, Scores, check_metrics, evaluate_tasks
+from rankloom.operators.monitor import Metrics, Monitor
 from rankloom.plans.config import Configuration
 from rankloom.plans.dataset import Dataset, build_dataset
-from rankloom.plans.side_tables import with_side_tables
-from rankloom.sources.parquet import read_parquet
+from rankloom.plans.side_tables import SideTables
 from rankloom.sources.results import ResultTable
 from rankloom.storage import Location, OwnFolder, materialize
 
@@ -50,7 +51,7 @@ def run_experiment(
     exp_id: str,
     hooks: Mapping[str, Hook] | None = None,
 ) -> Outcome:
-    """Build or reuse the dataset, train and save the model, and record its valid and test metrics."""
+    """Build or reuse the dataset, train and save the model, and record its held-out metrics."""
     experiment = Experiment(spark, exp_id, configuration.model(exp_id))
     return experiment.run(load_dataset(spark, configuration.dataset(experiment.dataset_id), hooks))
 
@@ -60,14 +61,13 @@ def load_dataset(
 ) -> Dataset:
     """The built dataset, joined with its side tables if it names `user_info` and `item_info`."""
     dataset = build_dataset(spark, config, hooks)
-    if not config.get("user_info"):
-        return dataset
-    users, items = (read_parquet(spark, config[name]) for name in ("user_info", "item_info"))
-    return with_side_tables(dataset, users, items, config.get("max_len", 50), config.get("negatives", False))
+    side_tables = SideTables.from_config(spark, config)
+    return side_tables.extend(dataset) if side_tables else dataset
 
 
 def result_table(spark: SparkSession, config: Mapping[str, Any]) -> ResultTable:
-    return ResultTable(Location(spark, config.get("result_table") or f"{config['model_root']}/results"))
+    path = config.get("result_table") or f"{config['model_root']}/results"
+    return ResultTable(Location(spark, path))
 
 
 class Experiment:
@@ -76,17 +76,21 @@ class Experiment:
     def __init__(self, spark: SparkSession, exp_id: str, config: Mapping[str, Any]):
         self.spark, self.exp_id, self.config = spark, exp_id, config
         self.dataset_id = config["dataset_id"]
+        self.folder = Location(spark, config["model_root"]) / self.dataset_id / exp_id
         self.settings = ModelSettings.from_config(config)
         self.monitor = Monitor.from_config(config)
-        self.metrics = list(config.get("metrics") or DEFAULT_METRICS)
+        watched = list(self.monitor.weights)
+        if architecture(self.settings.model).multi_task:
+            watched = [m if m in LOG_LOSS_NAMES else m.rpartition("_")[2] for m in watched]
+        self.metrics = list(dict.fromkeys([*(config.get("metrics") or DEFAULT_METRICS), *watched]))
         self.group = config.get("group_id")
         check_metrics(self.metrics, self.group is not None)
         if self.settings.optimizer == "lbfgs" and self.settings.model != "LR":
             raise ValueError("only the model LR can be fitted with lbfgs")
 
     def run(self, dataset: Dataset) -> Outcome:
-        root = Location(self.spark, self.config["model_root"]) / self.dataset_id / self.exp_id
-        folder = OwnFolder(root, "run")
+        """Train in a new run folder, score with the reloaded best model, and record the result."""
+        folder = OwnFolder(self.folder, f"run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
         checkpoint, epochs = self._fit(dataset, folder)
         (folder / "best.json").write_json(
             {"checkpoint": checkpoint.name, "epochs": [asdict(epoch) for epoch in epochs]}
@@ -101,6 +105,13 @@ class Experiment:
         result_table(self.spark, self.config).record(self.exp_id, self.dataset_id, valid, test)
         return Outcome(model, checkpoint, epochs, predictions, valid, test)
 
+    def latest_checkpoint(self) -> Location:
+        """The best checkpoint of the last run that finished training."""
+        finished = (self.folder / "run-*" / "best.json").matches()
+        if not finished:
+            raise FileNotFoundError(f"experiment {self.exp_id!r} has no trained model yet")
+        return finished[-1].parent / finished[-1].read_json()["checkpoint"]
+
     def _fit(self, dataset: Dataset, folder: Location) -> tuple[Location, list[Epoch]]:
         feature_map = dataset.feature_map.select(
             self.config.get("use_features"), self.config.get("feature_specs")
@@ -110,7 +121,7 @@ class Experiment:
             raise ValueError(f"dataset {self.dataset_id!r} has no train rows to learn from")
         model = NetworkModel.untrained(train, feature_map, self.settings, dataset.pretrained)
         if self.settings.optimizer == "lbfgs":
-            if fits_in_memory(model):
+            if can_broadcast(self.spark, model.network.layout.n_rows):
                 fit_linear(model, train).save(folder / "converged")
                 return folder / "converged", []
             log.warning("%s has too many weights for lbfgs, and is trained with adam", self.exp_id)
@@ -122,14 +133,16 @@ class Experiment:
             scored = materialize(candidate.predict(dataset.split("valid"), carried))
             return self._evaluate(scored, dataset, model.labels).get("valid", {})
 
-        has_valid = "valid" in dataset.splits
-        return train_epochs(model, train, dataset.keys, validate if has_valid else None, self.monitor, folder)
+        watch = validate if "valid" in dataset.splits else None
+        return train_epochs(model, train, dataset.keys, watch, self.monitor, folder)
 
     def _carried(self, dataset: Dataset, model: NetworkModel) -> list[str]:
         names = [*dataset.keys, SPLIT, *([self.group] if self.group else []), *model.labels]
         return list(dict.fromkeys(names))
 
-    def _evaluate(self, scored: DataFrame, dataset: Dataset, labels: Sequence[str]) -> dict[str, Metrics]:
+    def _evaluate(
+        self, scored: DataFrame, dataset: Dataset, labels: Sequence[str]
+    ) -> dict[str, Metrics]:
         """Metrics by split. With several labels, `<label>_<metric>` stands beside their mean."""
         tie_break = dataset.keys[0] if dataset.keys else None
         tasks = {label: f"{label}_pred" for label in labels}

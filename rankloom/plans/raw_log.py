@@ -19,13 +19,13 @@ from rankloom.features.spec import SPLIT, SPLITS
 from rankloom.functions import lists, numbers, sql
 from rankloom.operators.ordering import Slicing
 from rankloom.operators.raw_profile import code_list, code_text, label_of, profile_dense_lists
-from rankloom.operators.splits import ratio_sizes
+from rankloom.operators.splits import ratio_sizes, split_in_order
 from rankloom.session import tune_for_wide_rows
 from rankloom.sources.parquet import read_parquet, read_splits, write_splits
 from rankloom.sources.raw_layout import IMPRESSION_LOG, RawLayout
 from rankloom.storage import Location, publishing
 
-# Files hold as many rows as keeps all cores busy, within these bounds.
+# Files hold about as many rows as keeps all cores busy, within these bounds.
 MIN_FILE_ROWS = 1_000
 MAX_FILE_ROWS = 200_000
 
@@ -56,12 +56,12 @@ def prepare_raw_log(
     if not described.is_finished():
         log = read_parquet(tune_for_wide_rows(spark), source)
         skipped, layout = layout.missing_from(log.columns), layout.present_in(log.columns)
-        profiles = profile_dense_lists(log, layout).collect() if layout.dense_lists else []
-        dense = {profile.column_name: profile.asDict() for profile in profiles}
+        dense = _dense_profiles(log, layout)
         sizes = ratio_sizes(log.count(), train_ratio, valid_ratio)
 
         flat = _clean(_in_time_order(_cut_lists(log, layout, dense), layout, sizes), layout, dense)
-        write_splits(flat, folder, {s: at for s, at in targets.items() if not at.is_finished()})
+        unfinished = {split: at for split, at in targets.items() if not at.is_finished()}
+        write_splits(flat, folder, unfinished, max_file_rows=2 * MAX_FILE_ROWS)
         schema = flat.drop(SPLIT).schema
         _verify(spark.read.parquet(str(targets["train"])), sizes[0], schema, layout, dense)
 
@@ -80,6 +80,13 @@ def prepare_raw_log(
     return PreparedLog(read_splits(targets, schema), {"dataset_id": dataset_id, **config})
 
 
+def _dense_profiles(log: DataFrame, layout: RawLayout) -> DenseProfiles:
+    """Each dense column's profile, in the order of the layout."""
+    profiles = profile_dense_lists(log, layout).collect() if layout.dense_lists else []
+    by_name = {profile.column_name: profile.asDict() for profile in profiles}
+    return {name: by_name[name] for name in layout.dense_lists.values()}
+
+
 def _cut_lists(log: DataFrame, layout: RawLayout, dense: DenseProfiles) -> DataFrame:
     """Drop the old entries of lists before the rows are shuffled. Fixed vectors stay whole."""
     cut = [*layout.id_lists, *(name for name, p in dense.items() if p["kind"] != "fixed")]
@@ -89,24 +96,15 @@ def _cut_lists(log: DataFrame, layout: RawLayout, dense: DenseProfiles) -> DataF
 def _in_time_order(log: DataFrame, layout: RawLayout, sizes: Sequence[int]) -> DataFrame:
     """Add the split, with one sorted partition for each file to be written.
 
-    The files' first keys come from ranking just the times, so the wide rows move only once.
+    The splits' and the files' first keys come from just the times, so the wide rows are read and
+    moved only once.
     """
-    per_core = math.ceil(sum(sizes) / log.sparkSession.sparkContext.defaultParallelism)
-    file_rows = min(max(per_core, MIN_FILE_ROWS), MAX_FILE_ROWS)
-    file_splits, starts, first = [], ["false"], 1
-    for split, size in zip(SPLITS, sizes):
-        file_splits += [split] * math.ceil(size / file_rows)
-        starts.append(
-            f"(_rank BETWEEN {first} AND {first + size - 1} AND (_rank - {first}) % {file_rows} = 0)"
-        )
-        first += size
-    order = [f"coalesce(bigint({sql.quote(layout.time)}), 0L)", layout.key]
-    files = Slicing.at_ranks(log, [], order, " OR ".join(starts), sum(sizes)).assign(log)
-    labelled = files.selectExpr(
-        "*", f"string({sql.literal(file_splits)}[_slice - 1]) AS {SPLIT}", f"{order[0]} AS _time"
-    )
-    by_file = labelled.repartitionById(max(len(file_splits), 1), labelled["_slice"] - 1)
-    return by_file.sortWithinPartitions(SPLIT, "_time", layout.key)
+    n_rows = sum(sizes)
+    per_core = math.ceil(n_rows / log.sparkSession.sparkContext.defaultParallelism)
+    n_files = math.ceil(n_rows / min(max(per_core, MIN_FILE_ROWS), MAX_FILE_ROWS))
+    order = [f"coalesce(bigint({sql.quote(layout.time)}), 0L)", sql.quote(layout.key)]
+    files = Slicing.sampled(log, [], order, n_rows, n_files)
+    return files.arrange(split_in_order(log, order, sizes))
 
 
 def _clean(log: DataFrame, layout: RawLayout, dense: DenseProfiles) -> DataFrame:
@@ -123,7 +121,8 @@ def _clean(log: DataFrame, layout: RawLayout, dense: DenseProfiles) -> DataFrame
             zeros = f"array_repeat(0.0F, {profile['max_dim']})"
             values = f"if({lists.length(sql.quote(name))} = 0, {zeros}, {values})"
         columns[name] = values
-    return log.selectExpr(layout.key, SPLIT, *(f"{v} AS {sql.quote(c)}" for c, v in columns.items()))
+    cleaned = [f"{value} AS {sql.quote(name)}" for name, value in columns.items()]
+    return log.selectExpr(layout.key, SPLIT, *cleaned)
 
 
 def _verify(
@@ -135,7 +134,8 @@ def _verify(
     faults = []
     for name, profile in dense.items():
         values = sql.quote(name)
-        allowed = f"= {profile['max_dim']}" if profile["kind"] == "fixed" else f"<= {layout.max_len}"
+        is_fixed = profile["kind"] == "fixed"
+        allowed = f"= {profile['max_dim']}" if is_fixed else f"<= {layout.max_len}"
         extreme = f"coalesce(greatest(array_max({values}), -array_min({values})), 0)"
         sound = f"size({values}) {allowed} AND {numbers.is_finite(extreme)}"
         faults.append(f"count_if({values} IS NULL OR NOT ({sound}))")
@@ -154,7 +154,7 @@ def _declare_columns(layout: RawLayout, dense: DenseProfiles) -> dict[str, Any]:
             options = {"embedding_dim": profile["max_dim"]}
         else:
             options = {"max_len": layout.max_len, "paired_with": profile["paired_with"]}
-        columns.append({"name": name, "type": profile["feature_type"], "dtype": "object", **options})
+        columns.append({"name": name, "type": profile["feature_type"], "dtype": "object"} | options)
     return {
         "data_format": "parquet",
         "row_key": layout.key,

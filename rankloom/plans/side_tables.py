@@ -1,81 +1,123 @@
-"""Model inputs for samples whose histories and item attributes lie in side tables."""
+"""Model inputs for samples whose histories and item attributes lie in side tables.
+
+`item_index` and each id column `x` of the items become a feature `x` of the target and a sequence
+`history_x` that share their embeddings; with `negatives` there is a sequence `negative_x` too.
+A list of ids becomes one sequence for the target and one for the whole history. `item_vector`
+gives the frozen embeddings of `item_index`.
+"""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from rankloom.features.feature_map import FeatureMap, width_of
 from rankloom.features.spec import FeatureSpec
 from rankloom.functions import sql
+from rankloom.operators.encoding import declared_ids
 from rankloom.operators.histories import padded_ids, with_history, with_item_attributes
-from rankloom.operators.vocabulary import declared_id
 from rankloom.plans.dataset import Dataset
-from rankloom.storage import scratch_folder
-
-
-def with_side_tables(
-    dataset: Dataset, users: DataFrame, items: DataFrame, max_len: int, negatives: bool = False
-) -> Dataset:
-    """Add the target's item features, and the same along the known history.
-
-    `item_index` and each id column `x` of the items become a categorical `x` and a sequence
-    `history_x` that share their embeddings; with `negatives` there is a sequence `negative_x` too.
-    A list of ids becomes a sequence for the target and one for the whole history. `item_vector`
-    gives the frozen embeddings of `item_index`.
-    """
-    types = dict(items.dtypes)
-    scalars = [c for c, kind in types.items() if kind in ("int", "bigint") and c != "item_index"]
-    id_lists = [c for c, kind in types.items() if kind in ("array<int>", "array<bigint>")]
-    largest = {c: f"max({c})" for c in ("item_index", *scalars)}
-    largest |= {c: f"max(array_max({c}))" for c in id_lists}
-    longest = {c: f"max(size({c}))" for c, kind in types.items() if kind.startswith("array")}
-    measured = items.selectExpr(sql.struct(**largest), sql.struct(_=" 0", **longest)).collect()[0]
-    sizes = {c: max(top or 0, 0) + 2 for c, top in measured[0].asDict().items()}
-    widths = {c: max(width or 0, 1) for c, width in measured[1].asDict().items()}
-
-    # Looking an item's own index up as an attribute turns unknown items into padding.
-    clean = {f"_{c}": declared_id(c, sizes[c]) for c in ("item_index", *scalars)}
-    clean |= {f"_{c}": f"transform({c}, i -> {declared_id('i', sizes[c])})" for c in id_lists}
-    kinds = {"history": "history", **({"negative": "negatives"} if negatives else {})}
-    rows = with_history(dataset.rows, users, max_len, {"negatives": "neg_item_seq"} if negatives else {})
-    all_ids = ", ".join(["array(item_index)", *(padded_ids(ids, max_len) for ids in kinds.values())])
-    if negatives:
-        rows = sql.with_columns(rows, {"negatives": "transform(history, (item, i) -> get(negatives, i))"})
-    rows = rows.selectExpr(*map(sql.quote, dataset.rows.columns), f"concat({all_ids}) AS _ids")
-    rows = with_item_attributes(
-        rows, "_ids", 1 + len(kinds) * max_len, sql.with_columns(items, clean), {c: c for c in clean}
-    )
-
-    columns, features = {}, []
-    for name, size in sizes.items():
-        is_list = name in id_lists
-        width = widths[name] if is_list else 1
-        target = FeatureSpec(name, "sequence" if is_list else "categorical", source="item", vocab_size=size, max_len=width)
-        columns[name] = f"_{name}[0]"
-        features.append(target)
-        for i, kind in enumerate(kinds):
-            along = f"slice(_{name}, {2 + i * max_len}, {max_len})"
-            if is_list and kind == "negative":
-                continue
-            columns[f"{kind}_{name}"] = f"flatten({along})" if is_list else along
-            features.append(
-                FeatureSpec(f"{kind}_{name}", "sequence", source="user", vocab_size=size, max_len=max_len * width, share_embedding=name)
-            )
+from rankloom.sources.parquet import read_parquet
+from rankloom.storage import scratch_folder, write_table
+
+ID_TYPES = ("int", "bigint")
+ID_LIST_TYPES = ("array<int>", "array<bigint>")
+
+
+@dataclass(frozen=True)
+class SideTables:
+    users: DataFrame
+    items: DataFrame
+    max_len: int = 50
+    negatives: bool = False
+
+    @classmethod
+    def from_config(cls, spark: SparkSession, config: Mapping[str, Any]) -> SideTables | None:
+        """The tables that a dataset names as `user_info` and `item_info`, if it does."""
+        if not config.get("user_info"):
+            return None
+        users, items = (read_parquet(spark, config[name]) for name in ("user_info", "item_info"))
+        options = {name: config[name] for name in ("max_len", "negatives") if name in config}
+        return cls(users, items, **options)
+
+    def extend(self, dataset: Dataset) -> Dataset:
+        """The dataset with the item features, joined once and stored for all epochs."""
+        targets = self._target_features()
+        added = {f.name: f for target in targets for f in (target, *self._along_history(target))}
+        others = [f for f in dataset.feature_map.features if f.name not in added]
+        feature_map = replace(dataset.feature_map, features=(*others, *added.values()))
 
-    pretrained = dict(dataset.pretrained)
-    if "item_vector" in types:
-        features[0] = replace(features[0], pretrained_emb="item_vector", pretrain_dim=widths["item_vector"])
-        with_vector = items.where("item_vector IS NOT NULL AND item_index > 0")
-        pretrained["item_index"] = with_vector.selectExpr("item_index AS idx", "item_vector AS embedding")
-
-    joined = sql.with_columns(rows, columns).drop("_ids", *clean)
-    folder = str(scratch_folder(rows.sparkSession, "inputs"))
-    joined.write.parquet(folder)
-    others = [feature for feature in dataset.feature_map.features if feature.name not in columns]
-    return replace(
-        dataset,
-        rows=rows.sparkSession.read.schema(joined.schema).parquet(folder),
-        feature_map=replace(dataset.feature_map, features=(*others, *features)),
-        pretrained=pretrained,
-    )
+        pretrained = dict(dataset.pretrained)
+        if "item_vector" in self.items.columns:
+            vectors = self.items.selectExpr("item_index AS idx", "item_vector AS embedding")
+            pretrained["item_index"] = vectors.where("embedding IS NOT NULL AND idx > 0")
+        folder = scratch_folder(self.items.sparkSession, "inputs")
+        rows = write_table(self.attach(dataset.rows, feature_map), folder)
+        return replace(dataset, rows=rows, feature_map=feature_map, pretrained=pretrained)
+
+    def attach(self, samples: DataFrame, feature_map: FeatureMap) -> DataFrame:
+        """Add the item features that a feature map lists, with their ids kept within its sizes."""
+        targets = [f for f in feature_map.features if f.name in self.items.columns]
+        beside = {"negative": "neg_item_seq"} if self.negatives else {}
+        rows = with_history(samples, self.users, self.max_len, beside)
+        id_lists = ["history", *(f"transform(history, (item, i) -> get({c}, i))" for c in beside)]
+        padded = ", ".join(padded_ids(ids, self.max_len) for ids in id_lists)
+        rows = rows.selectExpr(
+            *map(sql.quote, samples.columns), f"concat(array(item_index), {padded}) AS _ids"
+        )
+
+        # Looking an item's own index up as an attribute turns unknown items into padding.
+        attributes = {f"_{f.name}": declared_ids(f) for f in targets}
+        items = sql.with_columns(self.items, attributes)
+        n_ids = 1 + len(id_lists) * self.max_len
+        rows = with_item_attributes(rows, "_ids", n_ids, items, {name: name for name in attributes})
+
+        columns = {}
+        for target in targets:
+            found = sql.quote(f"_{target.name}")
+            columns[target.name] = f"{found}[0]"
+            for i, sequence in enumerate(self._along_history(target)):
+                part = f"slice({found}, {2 + i * self.max_len}, {self.max_len})"
+                columns[sequence.name] = f"flatten({part})" if target.type == "sequence" else part
+        return sql.with_columns(rows, columns).drop("_ids", *attributes)
+
+    def _target_features(self) -> list[FeatureSpec]:
+        """A feature for each id column of the items, sized in one pass over them."""
+        measures = {}
+        for name, kind in self.items.dtypes:
+            column = sql.quote(name)
+            if kind in ID_TYPES:
+                measures[name] = {"vocab_size": f"greatest(max({column}), 0) + 2"}
+            elif kind in ID_LIST_TYPES:
+                measures[name] = {
+                    "vocab_size": f"greatest(max(array_max({column})), 0) + 2",
+                    "max_len": f"greatest(max(size({column})), 1)",
+                    "type": "'sequence'",
+                }
+        if "item_vector" in self.items.columns:
+            measures["item_index"] |= {
+                "pretrained_emb": "if(count(item_vector) > 0, 'item_vector', NULL)",
+                "pretrain_dim": "max(array_size(item_vector))",
+            }
+        measured = self.items.selectExpr(*(sql.struct(**m) for m in measures.values())).collect()[0]
+        return [
+            replace(FeatureSpec(name, "categorical", source="item"), **options.asDict())
+            for name, options in zip(measures, measured)
+        ]
+
+    def _along_history(self, target: FeatureSpec) -> list[FeatureSpec]:
+        has_negatives = self.negatives and target.type == "categorical"
+        return [
+            FeatureSpec(
+                f"{kind}_{target.name}",
+                "sequence",
+                source="user",
+                vocab_size=target.vocab_size,
+                max_len=self.max_len * width_of(target),
+                share_embedding=target.name,
+            )
+            for kind in (["history", "negative"] if has_negatives else ["history"])
+        ]

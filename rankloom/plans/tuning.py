@@ -5,25 +5,38 @@ from __future__ import annotations
 import hashlib
 import itertools
 import json
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.features.spec import Hook, as_list
-from rankloom.models.training import Metrics
-from rankloom.plans.config import Configuration
+from rankloom.operators.monitor import Metrics
+from rankloom.plans.config import Configuration, read_settings
+from rankloom.plans.dataset import Dataset
 from rankloom.plans.experiment import Experiment, load_dataset, result_table
 from rankloom.storage import Location, publishing
-from rankloom.tasks import run_concurrently
-
-# Settings that only say where things lie. They don't change a combination's id.
-PLACES = {
-    "data_root", "model_root", "result_table", "prepared_root", "raw_log", "lines_table",
-    "train_data", "valid_data", "test_data", "user_info", "item_info",
-}
+from rankloom.tasks import local_table, run_concurrently
+
+# Settings that only say where things lie. Unless they are tuned, they don't change an id.
+PLACES = (
+    "data_root",
+    "model_root",
+    "result_table",
+    "prepared_root",
+    "raw_log",
+    "lines_table",
+    "train_data",
+    "valid_data",
+    "test_data",
+    "user_info",
+    "item_info",
+)
+TRIAL = """run_no int, exp_id string, options map<string, string>, total_features bigint,
+    valid map<string, double>, test map<string, double>, monitor double, is_best boolean"""
 
 
 @dataclass(frozen=True)
@@ -36,6 +49,15 @@ class Combination:
     model: Mapping[str, Any]
     dataset: Mapping[str, Any]
 
+    def write(self, spark: SparkSession) -> None:
+        """Leave a configuration folder from which this combination can be run on its own."""
+        folder = Location(spark, self.model["model_root"]) / "configs" / self.exp_id
+        if not folder.is_finished():
+            with publishing(folder) as staged:
+                (staged / "model_config.json").write_json({self.exp_id: self.model})
+                datasets = {self.dataset["dataset_id"]: self.dataset}
+                (staged / "dataset_config.json").write_json(datasets)
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -46,89 +68,117 @@ class Trial:
     valid: Metrics
     test: Metrics
     monitor: float
-    is_best: bool
-
-
-def enumerate_grid(
-    configuration: Configuration, base_exp_id: str, space: Mapping[str, Any]
-) -> list[Combination]:
-    """Every combination of the values in `space`; the last option varies fastest."""
-    model = configuration.model(base_exp_id)
-    dataset = configuration.dataset(model["dataset_id"])
-    if unknown := sorted(set(space) - set(model) - set(dataset)):
-        raise ValueError(f"the base configuration has no options {unknown}")
-    grid = itertools.product(*(as_list(values) or [None] for values in space.values()))
-    combinations = []
-    for run_no, values in enumerate(grid, 1):
-        options = dict(zip(space, values))
-        variant = dataset | {name: value for name, value in options.items() if name in dataset}
-        if set(options) & set(dataset):
-            variant["dataset_id"] += f"_{_digest(variant)}"
-        tuned = model | {name: value for name, value in options.items() if name in model}
-        tuned["dataset_id"] = variant["dataset_id"]
-        exp_id = f"{base_exp_id}_{run_no:03d}_{_digest(tuned)}"
-        combinations.append(Combination(run_no, exp_id, options, tuned, variant))
-    return combinations
-
-
-def grid_search(
-    spark: SparkSession,
-    configuration: Configuration,
-    base_exp_id: str,
-    space: Mapping[str, Any],
-    finished: Collection[str] = (),
-    at_once: int = 4,
-    hooks: Mapping[str, Hook] | None = None,
-) -> list[Trial]:
-    """Run the grid, `at_once` experiments at a time, and return every trial that has a result.
-
-    Each dataset variant is built once. Ids in `finished` or in the result table are not run again,
-    so a stopped search goes on where it was.
-    """
-    combinations = enumerate_grid(configuration, base_exp_id, space)
-    experiments = {c.exp_id: Experiment(spark, c.exp_id, c.model) for c in combinations}
-    for combination in combinations:
-        _write_configuration(spark, combination)
+    is_best: bool = False
 
-    variants = {c.dataset["dataset_id"]: c.dataset for c in combinations}
-    builds = [partial(load_dataset, spark, variant, hooks) for variant in variants.values()]
-    # Variants of a raw log share its prepared splits, which only one of them may write.
-    shares_output = any(variant.get("raw_log") for variant in variants.values())
-    datasets = dict(zip(variants, run_concurrently(spark, builds, 1 if shares_output else at_once)))
-
-    results = result_table(spark, combinations[0].model)
-    done = {*finished, *results.latest(list(experiments))}
-    pending = [experiment for exp_id, experiment in experiments.items() if exp_id not in done]
-    run_concurrently(spark, [partial(e.run, datasets[e.dataset_id]) for e in pending], at_once)
-
-    recorded = results.latest(list(experiments))
-    monitor = experiments[combinations[0].exp_id].monitor
-    values = {c.exp_id: monitor.value(recorded[c.exp_id].valid) for c in combinations if c.exp_id in recorded}
-    best = (max if monitor.mode == "max" else min)(values, key=values.get, default=None)
-    return [
-        Trial(
-            c,
-            datasets[c.dataset["dataset_id"]].feature_map.total_features,
-            recorded[c.exp_id].valid,
-            recorded[c.exp_id].test,
-            values[c.exp_id],
-            c.exp_id == best,
+
+@dataclass(frozen=True)
+class Search:
+    """A base experiment, and the values to try for some of its own or its dataset's options."""
+
+    configuration: Configuration
+    base_exp_id: str
+    space: Mapping[str, Any]
+
+    @classmethod
+    def read(cls, path: str | Path) -> Search:
+        """From a file with `base_expid` and `tuner_space`.
+
+        The base settings lie in the folder `base_config`, by default the file's own, or in the
+        file as `model_config` and `dataset_config`. A `dataset_id` replaces the experiment's.
+        """
+        given = read_settings(path)
+        stored = Configuration.read(given.get("base_config", Path(path).parent))
+        experiments = {**stored.experiments, **given.get("model_config", {})}
+        datasets = {**stored.datasets, **given.get("dataset_config", {})}
+        base = given["base_expid"]
+        if "dataset_id" in given and base in experiments:
+            experiments[base] = {**experiments[base], "dataset_id": given["dataset_id"]}
+        return cls(Configuration(experiments, datasets), base, given["tuner_space"])
+
+    def combinations(self) -> list[Combination]:
+        """Every combination of the values; the last option varies fastest."""
+        model = self.configuration.model(self.base_exp_id)
+        dataset = self.configuration.dataset(model["dataset_id"])
+        if unknown := sorted(set(self.space) - ({*model, *dataset} - {"dataset_id"})):
+            raise ValueError(f"the base configuration has no options {unknown} to tune")
+        grid = itertools.product(*(as_list(values) or [None] for values in self.space.values()))
+        combinations = []
+        for run_no, values in enumerate(grid, 1):
+            options = dict(zip(self.space, values))
+            variant = dataset | {name: options[name] for name in options if name in dataset}
+            if set(options) & set(dataset):
+                variant["dataset_id"] += f"_{self._digest(variant)}"
+            tuned = model | {name: options[name] for name in options if name in model}
+            tuned["dataset_id"] = variant["dataset_id"]
+            exp_id = f"{self.base_exp_id}_{run_no:03d}_{self._digest(tuned)}"
+            combinations.append(Combination(run_no, exp_id, options, tuned, variant))
+        return combinations
+
+    def run(
+        self,
+        spark: SparkSession,
+        finished: Collection[str] = (),
+        at_once: int = 4,
+        hooks: Mapping[str, Hook] | None = None,
+    ) -> list[Trial]:
+        """Run the grid, `at_once` experiments at a time, and return every trial with a result.
+
+        Each dataset variant is built once. Ids in `finished` or in the result table are not run
+        again, so a stopped search goes on where it was. Of equal monitors, the first is the best.
+        """
+        combinations = self.combinations()
+        experiments = [Experiment(spark, c.exp_id, c.model) for c in combinations]
+        for combination in combinations:
+            combination.write(spark)
+        datasets = _build_variants(spark, combinations, at_once, hooks)
+
+        results = result_table(spark, combinations[0].model)
+        exp_ids = [combination.exp_id for combination in combinations]
+        done = {*finished, *results.latest(exp_ids)}
+        runs = [partial(e.run, datasets[e.dataset_id]) for e in experiments if e.exp_id not in done]
+        run_concurrently(spark, runs, at_once)
+
+        recorded, monitor, trials = results.latest(exp_ids), experiments[0].monitor, []
+        for combination in combinations:
+            if result := recorded.get(combination.exp_id):
+                size = datasets[result.dataset_id].feature_map.total_features
+                value = monitor.value(result.valid)
+                trials.append(Trial(combination, size, result.valid, result.test, value))
+        pick = max if monitor.mode == "max" else min
+        best = pick(trials, key=lambda trial: trial.monitor, default=None)
+        return [replace(trial, is_best=trial is best) for trial in trials]
+
+    def _digest(self, settings: Mapping[str, Any]) -> str:
+        meaningful = {k: v for k, v in settings.items() if k not in PLACES or k in self.space}
+        return hashlib.sha256(json.dumps(meaningful, sort_keys=True).encode()).hexdigest()[:8]
+
+
+def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
+    """One row per trial, with its tuned options as text and its metrics by name."""
+    rows = [
+        (
+            trial.combination.run_no,
+            trial.combination.exp_id,
+            [(name, str(value)) for name, value in trial.combination.options.items()],
+            trial.total_features,
+            list(trial.valid.items()),
+            list(trial.test.items()),
+            trial.monitor,
+            trial.is_best,
         )
-        for c in combinations
-        if c.exp_id in recorded
+        for trial in trials
     ]
+    return local_table(spark, rows, TRIAL)
 
 
-def _digest(settings: Mapping[str, Any]) -> str:
-    meaningful = {name: value for name, value in settings.items() if name not in PLACES}
-    return hashlib.sha256(json.dumps(meaningful, sort_keys=True).encode()).hexdigest()[:8]
-
-
-def _write_configuration(spark: SparkSession, combination: Combination) -> None:
-    """A configuration folder from which the combination can be run on its own."""
-    folder = Location(spark, combination.model["model_root"]) / "configs" / combination.exp_id
-    if not folder.is_finished():
-        with publishing(folder) as staged:
-            (staged / "model_config.json").write_json({combination.exp_id: combination.model})
-            datasets = {combination.dataset["dataset_id"]: combination.dataset}
-            (staged / "dataset_config.json").write_json(datasets)
+def _build_variants(
+    spark: SparkSession,
+    combinations: Sequence[Combination],
+    at_once: int,
+    hooks: Mapping[str, Hook] | None,
+) -> dict[str, Dataset]:
+    variants = {c.dataset["dataset_id"]: c.dataset for c in combinations}
+    builds = [partial(load_dataset, spark, variant, hooks) for variant in variants.values()]
+    # Variants of a raw log share its prepared splits, which only one of them may write.
+    shares_output = any(variant.get("raw_log") for variant in variants.values())
+    return dict(zip(variants, run_concurrently(spark, builds, 1 if shares_output else at_once)))

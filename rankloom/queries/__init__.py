@@ -4,3 +4,35 @@ Each takes `(spark, data_dir)` and returns a DataFrame. Whatever a job stores go
 under `spark.checkpoint.dir`. The `*_sql` modules state the same results in plain DuckDB SQL, which
 the tests compare them with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+MODULES = (
+    "raw_log",
+    "datasets",
+    "columns",
+    "vocabularies",
+    "histories",
+    "scoring",
+    "metrics",
+    "streams",
+    "training",
+)
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package that take `(spark, data_dir)` and give a DataFrame."""
+    signature = {"spark": "SparkSession", "data_dir": "str", "return": "DataFrame"}
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and function.__annotations__ == signature
+    }

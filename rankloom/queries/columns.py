@@ -27,7 +27,12 @@ def fill_and_derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         {"name": "brand", "type": "categorical", "fill_na": "unknown"},
         {"name": "price", "type": "numeric"},
         {"name": "item_copy", "type": "categorical", "preprocess": "copy_from(item_id)"},
-        {"name": "cate_number", "type": "categorical", "dtype": "int", "preprocess": "copy_from(cate_id)"},
+        {
+            "name": "cate_number",
+            "type": "categorical",
+            "dtype": "int",
+            "preprocess": "copy_from(cate_id)",
+        },
         {"name": "tag_ids", "type": "sequence"},
         {"name": ["item_id", "cate_id"], "type": "categorical", "active": False},
         label="label",
@@ -120,7 +125,9 @@ def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each numeric feature into ten categories, cut at the exact deciles of train."""
-    cut = _fitted_numericals(spark, data_dir, type="categorical", category_processor="quantile_bucket")
+    cut = _fitted_numericals(
+        spark, data_dir, type="categorical", category_processor="quantile_bucket"
+    )
     return cut.selectExpr("sample_id", f"cast({sql.array(NUMERICALS)} AS array<int>) AS buckets")
 
 

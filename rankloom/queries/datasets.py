@@ -10,11 +10,12 @@ from rankloom.features.encoder import Encoder
 from rankloom.features.spec import SPLIT, SPLITS
 from rankloom.functions import sql
 from rankloom.operators.splits import hold_out, shuffle_epochs
-from rankloom.operators.vocabulary import count_entries
+from rankloom.operators.vocabulary import count_stacked
 from rankloom.plans.dataset import DatasetBuild, build_dataset
 from rankloom.queries.tables import (
     CATEGORICAL_COLUMNS,
     CATEGORICALS,
+    CONTEXT_COLUMNS,
     NUMERICAL_COLUMNS,
     NUMERICALS,
     PACKED_FEATURES,
@@ -27,13 +28,22 @@ from rankloom.queries.tables import (
     table_path,
 )
 from rankloom.sources.csv import CsvLayout
-from rankloom.sources.parquet import count_blocks, read_parquet, read_splits, write_blocks, write_splits
+from rankloom.sources.parquet import (
+    count_blocks,
+    read_parquet,
+    read_splits,
+    write_blocks,
+    write_splits,
+)
 from rankloom.storage import scratch_folder
 from rankloom.tasks import local_table
 
 BATCH_SIZE = 10_000
 # The fields of a two-label CSV line, in order.
-CSV_FIELDS = dict.fromkeys(CATEGORICALS, "string") | dict.fromkeys(NUMERICALS + TASK_LABELS, "double")
+CSV_FIELDS = {
+    **dict.fromkeys(CATEGORICALS, "string"),
+    **dict.fromkeys(NUMERICALS + TASK_LABELS, "double"),
+}
 
 
 def build_dataset_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +67,7 @@ def build_dataset_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows from the first 100 lines after each CSV file's header, for a trial build."""
     lines = read_parquet(spark, table_path(data_dir, "csv_lines"))
-    good, _ = CsvLayout(CSV_FIELDS).parse(lines, n_rows=100)
+    good = CsvLayout(CSV_FIELDS).parse(lines, n_rows=100).good
     return good.selectExpr("file_name", "line_no", *PACKED_FEATURES, *TASK_LABELS)
 
 
@@ -111,16 +121,12 @@ def resume_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_encoded_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register already encoded samples by their declared sizes, and count the rows of each id."""
-    sizes = {"scene_id": 14, "hour_id": 26}
     config = sample_dataset(
-        spark,
-        data_dir,
-        "long_samples",
-        rebuild_dataset=False,
-        feature_cols=[{"name": n, "type": "categorical", "vocab_size": v} for n, v in sizes.items()],
+        spark, data_dir, "long_samples", rebuild_dataset=False, feature_cols=CONTEXT_COLUMNS
     )
     dataset = build_dataset(spark, config)
-    counts = count_entries(dataset.rows, {name: f"array({name})" for name in sizes})
+    names = [feature.name for feature in dataset.feature_map.features]
+    counts = count_stacked(sql.stack(dataset.rows, names, "token"), names)
     used = counts.selectExpr("feature", "token AS idx", "cnt AS n_rows")
     declared = dataset.encoder.vocabulary.table.join(used, ["feature", "idx"], "left")
     return declared.selectExpr("feature", "idx", "token", "coalesce(n_rows, 0) AS n_rows")

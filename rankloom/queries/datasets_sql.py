@@ -22,7 +22,8 @@ def _good_lines(lines: str) -> str:
     SELECT file_name, line_no, [nullif(f, '') FOR f IN fields[1:16]] AS categoricals,
         [try_cast(f AS DOUBLE) FOR f IN fields[17:79]] AS numericals,
         try_cast(fields[80] AS DOUBLE) AS click, try_cast(fields[81] AS DOUBLE) AS conversion
-    FROM (SELECT *, [CASE WHEN f LIKE '"%' THEN replace(regexp_extract(f, '{_QUOTED}', 1), '""', '"')
+    FROM (SELECT *,
+        [CASE WHEN f LIKE '"%' THEN replace(regexp_extract(f, '{_QUOTED}', 1), '""', '"')
                 || regexp_extract(f, '{_QUOTED}', 2) ELSE f END
             FOR f IN regexp_extract_all(line || ',', '{_FIELD}', 1)] AS fields
           FROM ({lines}) WHERE regexp_full_match(line || ',', '(?:{_FIELD})*'))
@@ -53,7 +54,8 @@ CSV_DATASET = f"""
 WITH good AS MATERIALIZED ({_good_lines("FROM csv_lines WHERE line_no <> 1")})
 SELECT file_name, line_no, split, {_LABELS}, ids AS categoricals,
     [coalesce(x, 0) FOR x IN numericals] AS numericals
-FROM good JOIN ({_encoded_categoricals(_CSV_CELLS, "file_name, line_no")}) USING (file_name, line_no)"""
+FROM good JOIN ({_encoded_categoricals(_CSV_CELLS, "file_name, line_no")})
+    USING (file_name, line_no)"""
 
 SEQUENTIALLY_SPLIT_DATASET = f"""
 WITH shares AS (
@@ -63,7 +65,8 @@ WITH shares AS (
           FROM task_samples))
 SELECT sample_id, split AS new_split, {_LABELS}, ids AS categoricals,
     {listed("coalesce({0}, 0)", NUMERICALS)} AS numericals
-FROM shares JOIN ({_encoded_categoricals(categorical_cells("shares", "sample_id, split"), "sample_id")})
+FROM shares
+JOIN ({_encoded_categoricals(categorical_cells("shares", "sample_id, split"), "sample_id")})
 USING (sample_id, split)"""
 
 ENCODED_CATEGORICALS = f"""
@@ -105,7 +108,8 @@ FROM seq_samples s WHERE split <> 'train'"""
 
 DECLARED_ID_USAGE = " UNION ALL ".join(
     f"""
-    SELECT '{name}' AS feature, idx, CASE WHEN idx = {size - 1} THEN '__OOV__' ELSE idx::VARCHAR END AS token,
+    SELECT '{name}' AS feature, idx,
+        CASE WHEN idx = {size - 1} THEN '__OOV__' ELSE idx::VARCHAR END AS token,
         count(used) AS n_rows
     FROM range({size}) ids(idx) LEFT JOIN (
         SELECT CASE WHEN {name} IS NULL THEN 0 WHEN {name} BETWEEN 0 AND {size - 2} THEN {name}
@@ -128,7 +132,8 @@ sized AS (
         CASE WHEN len(counted) > 0 THEN (SELECT count(DISTINCT token) + 2 FROM cells c
             WHERE token <> '' AND list_contains(counted, c.feature)) END AS vocab_size,
         (CASE feature WHEN 'click_history' THEN 50 WHEN 'cate_history' THEN
-            (SELECT coalesce(max(pos), 0) FROM cells WHERE feature = 'cate_history') END)::INT AS max_len
+            (SELECT coalesce(max(pos), 0) FROM cells WHERE feature = 'cate_history') END)::INT
+                AS max_len
     FROM features)
 SELECT *, 6 AS num_fields,
     (1 + sum(vocab_size) FILTER (feature <> 'click_history') OVER ())::BIGINT AS total_features,
@@ -140,6 +145,8 @@ WITH placed AS (
     SELECT split, sample_id, (row_number() OVER (PARTITION BY split ORDER BY sample_id) - 1)
         // ((count(*) OVER () + 39) // 40) AS block FROM task_samples)
 SELECT split, block::INT AS block_no, count(*) AS n_rows, min(sample_id) AS first_sample_id,
-    max(sample_id) AS last_sample_id, (sum(count(*)) OVER (PARTITION BY split))::BIGINT AS split_rows,
-    count(*) OVER (PARTITION BY split) AS split_blocks, (split_rows + 9999) // 10000 AS split_batches
+    max(sample_id) AS last_sample_id,
+        (sum(count(*)) OVER (PARTITION BY split))::BIGINT AS split_rows,
+    count(*) OVER (PARTITION BY split) AS split_blocks,
+        (split_rows + 9999) // 10000 AS split_batches
 FROM placed GROUP BY split, block"""

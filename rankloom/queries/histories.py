@@ -52,7 +52,8 @@ def assemble_long_history_inputs(spark: SparkSession, data_dir: str) -> DataFram
 
     def report_unmatched() -> None:
         unmatched = histories.unmatched_samples(samples, users, items, KEY)
-        report(unmatched, scratch_folder(spark, "unmatched"), "samples lack their user or target")
+        folder = scratch_folder(spark, "unmatched")
+        report(unmatched, folder, f"samples lack their user or target; see {folder}")
 
     def assemble() -> DataFrame:
         return histories.assemble_inputs(needed, users, items, RECENT, attributes)
@@ -114,7 +115,7 @@ def weighted_sequence_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def soft_search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrieve from each long history the 50 items with the highest inner product with the target."""
+    """Retrieve from each long history the 50 items that score highest against the target."""
     return history_search.soft_search(_histories(spark, data_dir, SEARCHED), RECENT)
 
 

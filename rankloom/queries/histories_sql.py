@@ -30,10 +30,12 @@ def _entries(max_len: int) -> str:
     each sample without any."""
     return f"""
     WITH items AS MATERIALIZED (
-        SELECT item_index AS item, item_vector::DOUBLE[] AS v, {_signature("item_vector::DOUBLE[]")} AS bits
+        SELECT item_index AS item, item_vector::DOUBLE[] AS v,
+            {_signature("item_vector::DOUBLE[]")} AS bits
         FROM item_info WHERE item_vector IS NOT NULL),
     places AS (
-        SELECT sample_id, item_index, n_known, unnest(positions)::INT AS pos, unnest(history) AS item
+        SELECT sample_id, item_index, n_known, unnest(positions)::INT AS pos,
+            unnest(history) AS item
         FROM ({_known(max_len)})),
     entries AS MATERIALIZED (
         SELECT sample_id, n_known, pos, e.item, e.v, e.bits, t.v IS NOT NULL AS has_target,
@@ -41,7 +43,8 @@ def _entries(max_len: int) -> str:
             xor(e.bits, coalesce(t.bits, 0)) AS differing
         FROM places p JOIN items e ON e.item = p.item AND p.item <> 0
         LEFT JOIN items t ON t.item = p.item_index),
-    padded AS (SELECT sample_id, e.* EXCLUDE (sample_id) FROM long_samples LEFT JOIN entries e USING (sample_id))"""
+    padded AS (SELECT sample_id, e.* EXCLUDE (sample_id) FROM long_samples LEFT JOIN entries e
+        USING (sample_id))"""
 
 
 def _in_order(value: str, order: str) -> str:
@@ -51,9 +54,11 @@ def _in_order(value: str, order: str) -> str:
 def _attention(max_len: int, top_k: int) -> str:
     return f"""{_entries(max_len)},
     chosen AS (
-        FROM padded QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY score DESC, pos) <= {top_k})
+        FROM padded
+        QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY score DESC, pos) <= {top_k})
     SELECT sample_id, count(pos)::INT AS n_items, {_summed("weight")} AS interest
-    FROM (SELECT *, exp(score / 4) / sum(exp(score / 4)) OVER (PARTITION BY sample_id) AS weight FROM chosen)
+    FROM (SELECT *, exp(score / 4) / sum(exp(score / 4)) OVER (PARTITION BY sample_id) AS weight
+        FROM chosen)
     GROUP BY sample_id"""
 
 
@@ -72,9 +77,11 @@ described AS (
     SELECT sample_id, list(coalesce(cate_id, 0) ORDER BY pos) AS cate_seq,
         list(coalesce(brand_id, 0) ORDER BY pos) AS brand_seq,
         list(coalesce(tag_ids, []) ORDER BY pos) AS tag_seq
-    FROM (SELECT sample_id, unnest(ids || [item_index]) AS item, unnest(range(len(ids) + 1)) AS pos FROM padded)
+    FROM (SELECT sample_id, unnest(ids || [item_index]) AS item, unnest(range(len(ids) + 1)) AS pos
+        FROM padded)
     LEFT JOIN (FROM item_info WHERE item_index <> 0) ON item_index = item GROUP BY sample_id)
-SELECT sample_id, split, label, ids || [item_index] AS item_seq, [i > 0 FOR i IN ids] AS history_mask,
+SELECT sample_id, split, label, ids || [item_index] AS item_seq,
+    [i > 0 FOR i IN ids] AS history_mask,
     cate_seq, brand_seq, tag_seq
 FROM padded JOIN described USING (sample_id)"""
 
@@ -83,7 +90,8 @@ WITH judged AS (
     SELECT sample_id, history, CASE WHEN len([i FOR i IN history IF i <> 0]) = 0 THEN [true]
         ELSE [coalesce(full_item_seq[p] <> 0 AND sample_ms - full_time_seq[p] >= 86400000, false)
               FOR p IN positions] END AS kept FROM ({_known(50)}))
-SELECT sample_id, {left_padded("history", 50)} AS item_seq, {left_padded("kept", 50, "false")} AS keep_mask,
+SELECT sample_id, {left_padded("history", 50)} AS item_seq,
+    {left_padded("kept", 50, "false")} AS keep_mask,
     len([k FOR k IN kept IF k])::INT AS n_kept
 FROM judged"""
 
@@ -99,7 +107,8 @@ UNION ALL SELECT sample_id, pos, 0, item_index, negative FROM steps WHERE negati
 
 HISTORY_SUMS_AND_MEANS = f"""{_entries(50)}
 SELECT *, [x / (n_items + 1e-12) FOR x IN sum_vector] AS mean_vector
-FROM (SELECT sample_id, count(pos)::INT AS n_items, {_summed()} AS sum_vector FROM padded GROUP BY sample_id)"""
+FROM (SELECT sample_id, count(pos)::INT AS n_items, {_summed()} AS sum_vector FROM padded
+    GROUP BY sample_id)"""
 
 LAST_AND_MAX_VECTORS = f"""{_entries(50)}
 SELECT sample_id, coalesce(arg_max(v, pos), {_ZEROS})::FLOAT[] AS last_vector,
@@ -110,8 +119,10 @@ SHORT_TERM_INTERESTS = _attention(49, 49)
 TOP_K_INTERESTS = _attention(1000, 50)
 
 PRETRAINED_HISTORY_MEANS = f"""
-SELECT sample_id, count(v)::INT AS n_found, {listed("coalesce(avg(v[{0}]), 0)", _DIMS)} AS mean_vector
-FROM (SELECT sample_id, unnest({last("string_split(coalesce(click_history, ''), '^')", 50)}) AS token
+SELECT sample_id, count(v)::INT AS n_found,
+    {listed("coalesce(avg(v[{0}]), 0)", _DIMS)} AS mean_vector
+FROM (SELECT sample_id,
+    unnest({last("string_split(coalesce(click_history, ''), '^')", 50)}) AS token
       FROM seq_samples)
 LEFT JOIN ({_pretrained("item_id")}) USING (token) GROUP BY sample_id"""
 
@@ -144,11 +155,13 @@ COLLISION_POOLS = f"""{_entries(1000)},
 sums AS (
     SELECT sample_id, [count(*) FILTER (in_a = 1), count(*) FILTER (in_b = 1)]::INT[] AS collisions,
         {_summed("in_a")} AS a, {_summed("in_b")} AS b
-    FROM (SELECT *, (differing & 15 = 0)::INT AS in_a, (differing & 240 = 0)::INT AS in_b FROM padded)
+    FROM (SELECT *, (differing & 15 = 0)::INT AS in_a, (differing & 240 = 0)::INT AS in_b
+        FROM padded)
     GROUP BY sample_id)
 SELECT sample_id, collisions, [(a[d] + b[d]) / 2 FOR d IN range(1, 17)] AS pooled,
     [(a[d] / coalesce(nullif(sqrt(list_dot_product(a, a)), 0), 1)
-        + b[d] / coalesce(nullif(sqrt(list_dot_product(b, b)), 0), 1)) / 2 FOR d IN range(1, 17)] AS pooled_unit
+        + b[d] / coalesce(nullif(sqrt(list_dot_product(b, b)), 0), 1)) / 2 FOR d IN range(1, 17)]
+            AS pooled_unit
 FROM sums"""
 
 MULTI_INTEREST_RESULTS = f"""{_entries(50)},
@@ -156,18 +169,21 @@ queries AS (
     SELECT sample_id, 'target' AS interest, coalesce(v, {_ZEROS}) AS q
     FROM long_samples LEFT JOIN items ON item = item_index
     UNION ALL SELECT sample_id, 'global', {_summed()} FROM padded GROUP BY sample_id
-    UNION ALL SELECT sample_id, 'short', {_summed("(pos > n_known - 16)::INT")} FROM padded GROUP BY sample_id),
+    UNION ALL SELECT sample_id, 'short', {_summed("(pos > n_known - 16)::INT")} FROM padded
+    GROUP BY sample_id),
 nearest AS (
     SELECT sample_id, interest, pos, item, bit_count(xor(bits, query_bits))::INT AS distance
     FROM (SELECT *, {_signature("q")} AS query_bits FROM queries) JOIN padded USING (sample_id)
     QUALIFY row_number() OVER (PARTITION BY sample_id, interest ORDER BY distance, pos) <= 4)
-SELECT sample_id, interest, {_in_order("pos", "pos")} AS positions, {_in_order("item", "pos")} AS top_items,
+SELECT sample_id, interest, {_in_order("pos", "pos")} AS positions,
+    {_in_order("item", "pos")} AS top_items,
     {_in_order("distance", "pos")} AS distances
 FROM nearest GROUP BY sample_id, interest"""
 
 HASHED_SEARCH_RECALL = f"""{_entries(1000)},
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY sample_id, hash_bits ORDER BY score DESC, pos) AS exact,
+    SELECT *,
+        row_number() OVER (PARTITION BY sample_id, hash_bits ORDER BY score DESC, pos) AS exact,
         row_number() OVER (PARTITION BY sample_id, hash_bits
             ORDER BY bit_count(differing % (1::BIGINT << hash_bits)), pos) AS hashed
     FROM (SELECT sample_id, pos, score, differing, unnest([8, 16, 32]) AS hash_bits

@@ -23,8 +23,8 @@ def _click_scores(spark: SparkSession, data_dir: str) -> Scores:
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full metric set: log loss, AUC, group AUCs, reciprocal rank and NDCG."""
     metrics = ["logloss", "AUC", "gAUC", "avgAUC", "MRR", "NDCG(k=5)"]
-    evaluated = _click_scores(spark, data_dir).evaluate(metrics)
-    return evaluated.toDF(*PER_SPLIT, "n_rows", "logloss", "auc", "gauc", "avg_auc", "mrr", "ndcg_5")
+    columns = ["logloss", "auc", "gauc", "avg_auc", "mrr", "ndcg_5"]
+    return _click_scores(spark, data_dir).evaluate(metrics).toDF(*PER_SPLIT, "n_rows", *columns)
 
 
 def auc_per_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def _mean_group_aucs(label: str = "click") -> str:
 
 def _ndcg(k: int) -> str:
     return f"""sum(CASE WHEN place <= {k} THEN (2 ** y - 1) / log2(place + 1) ELSE 0 END)
-        / (sum(CASE WHEN ideal <= {k} THEN (2 ** y - 1) / log2(ideal + 1) ELSE 0 END) + 1e-12) AS ndcg_{k}"""
+        / (sum(CASE WHEN ideal <= {k} THEN (2 ** y - 1) / log2(ideal + 1) ELSE 0 END) + 1e-12)
+            AS ndcg_{k}"""
 
 
 SPLIT_METRICS = _overall()
@@ -64,7 +65,8 @@ _TASKS = " UNION ALL ".join(
 MULTITASK_METRICS = f"""
 WITH tasks AS ({_TASKS})
 FROM tasks UNION ALL
-SELECT exp_id, split, 'mean', (a.logloss + b.logloss) / 2, (a.auc + b.auc) / 2, (a.gauc + b.gauc) / 2
+SELECT exp_id, split, 'mean', (a.logloss + b.logloss) / 2, (a.auc + b.auc) / 2,
+    (a.gauc + b.gauc) / 2
 FROM tasks a JOIN tasks b USING (exp_id, split) WHERE a.task = 'click' AND b.task = 'conversion'"""
 
 BEST_EXPERIMENT = f"""
@@ -74,18 +76,22 @@ WITH RECURSIVE runs AS MATERIALIZED (
 walk(run_no, best, improved) AS (
     SELECT run_no, monitor, true FROM runs WHERE run_no = 1
     UNION ALL
-    SELECT runs.run_no, CASE WHEN monitor - best >= 1e-6 THEN monitor ELSE best END, monitor - best >= 1e-6
+    SELECT runs.run_no, CASE WHEN monitor - best >= 1e-6 THEN monitor ELSE best END,
+        monitor - best >= 1e-6
     FROM walk JOIN runs ON runs.run_no = walk.run_no + 1)
-SELECT exp_id, logloss, auc, monitor, improved, run_no = max(run_no) FILTER (improved) OVER () AS is_best
+SELECT exp_id, logloss, auc, monitor, improved,
+    run_no = max(run_no) FILTER (improved) OVER () AS is_best
 FROM runs JOIN walk USING (run_no)"""
 
 TOP_HIT_AND_SCORE_GAP = f"""
 WITH per_group AS (
     SELECT {_GROUP}, count(*) AS n, avg(y) FILTER (p = top) AS hit,
         avg(p) FILTER (y = 1) - avg(p) FILTER (y = 0) AS gap
-    FROM (SELECT *, max(p) OVER (PARTITION BY {_GROUP}) AS top FROM {_usable()} WHERE group_id IS NOT NULL)
+    FROM (SELECT *, max(p) OVER (PARTITION BY {_GROUP}) AS top FROM {_usable()}
+        WHERE group_id IS NOT NULL)
     GROUP BY {_GROUP})
-SELECT exp_id, split, 'top_hit' AS metric, avg(hit) AS metric_value, count(*)::DOUBLE AS total_weight
+SELECT exp_id, split, 'top_hit' AS metric, avg(hit) AS metric_value,
+    count(*)::DOUBLE AS total_weight
 FROM per_group GROUP BY exp_id, split
 UNION ALL
 SELECT exp_id, split, 'score_gap', sum(gap * n) / sum(n) FILTER (gap IS NOT NULL),
@@ -94,7 +100,9 @@ FROM per_group GROUP BY exp_id, split"""
 
 EXPERIMENT_RESULTS = f"""
 SELECT exp_id, 'predictions' AS dataset_id,
-    max(logloss) FILTER (split = 'valid') AS valid_logloss, max(auc) FILTER (split = 'valid') AS valid_auc,
-    max(logloss) FILTER (split = 'test') AS test_logloss, max(auc) FILTER (split = 'test') AS test_auc
+    max(logloss) FILTER (split = 'valid') AS valid_logloss,
+        max(auc) FILTER (split = 'valid') AS valid_auc,
+    max(logloss) FILTER (split = 'test') AS test_logloss,
+        max(auc) FILTER (split = 'test') AS test_auc
 FROM (SELECT DISTINCT exp_id FROM predictions) LEFT JOIN ({SPLIT_METRICS}) USING (exp_id)
 GROUP BY exp_id"""

@@ -51,8 +51,12 @@ def _packed(rows: DataFrame, dense_lists: Iterable[str]) -> DataFrame:
         "dense_lists": dense_lists,
     }
     present = set(rows.columns)
-    packed = [f"{sql.array(c for c in names if c in present)} AS {g}" for g, names in groups.items()]
-    return rows.selectExpr("row_id", "split", "float(label) AS label", "user_id", "item_id", *packed)
+    packed = [
+        f"{sql.array(name for name in names if name in present)} AS {group}"
+        for group, names in groups.items()
+    ]
+    label = "float(label) AS label"
+    return rows.selectExpr("row_id", "split", label, *IMPRESSION_LOG.entities, *packed)
 
 
 def prepare_raw_impressions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ WIDE_DATASET = f"""
 WITH prepared AS MATERIALIZED ({PREPARED_IMPRESSIONS}),
 texts AS (
     SELECT row_id, split, unnest({_ID_COLUMNS}) AS feature,
-        string_split(unnest([user_id, item_id] || scalars || id_lists), '^') AS tokens FROM prepared),
+        string_split(unnest([user_id, item_id] || scalars || id_lists), '^') AS tokens
+        FROM prepared),
 cells AS MATERIALIZED (
     SELECT row_id, split, feature, true AS in_list, unnest(tokens) AS token,
         generate_subscripts(tokens, 1) AS pos FROM texts),
@@ -63,14 +64,16 @@ encoded AS (
     SELECT row_id, list(ids ORDER BY list_position({_ID_COLUMNS}, feature)) AS all_ids
     FROM ({encoded_cells("row_id", ITEM_HISTORIES)}) GROUP BY row_id)
 SELECT row_id, split, label, all_ids[1][1] AS user_id, all_ids[2][1] AS item_id,
-    flatten(all_ids[3:50]) AS scalars, [{left_padded("ids", 50)} FOR ids IN all_ids[51:]] AS id_lists,
+    flatten(all_ids[3:50]) AS scalars,
+        [{left_padded("ids", 50)} FOR ids IN all_ids[51:]] AS id_lists,
     list_select(dense_lists, {_PAIRED_PLACES}) AS dense_lists
 FROM prepared JOIN encoded USING (row_id)"""
 
 _ALL_TEXTS = f"{listed(_CODE, [*LOG.entities, *LOG.scalars])} || {listed(_JOINED, LOG.id_lists)}"
 
 WIDE_VOCABULARY = f"""
-WITH texts AS (SELECT unnest({_ID_COLUMNS}) AS feature, unnest({_ALL_TEXTS}) AS text FROM impressions),
+WITH texts
+    AS (SELECT unnest({_ID_COLUMNS}) AS feature, unnest({_ALL_TEXTS}) AS text FROM impressions),
 vocab AS MATERIALIZED (
     {ranked_tokens("SELECT feature, unnest(string_split(text, '^')) AS token FROM texts")})
 {with_reserved("vocab", str(_ID_COLUMNS), "0")}"""
@@ -115,7 +118,8 @@ SELECT fid, user_id, matched_rows, row_id, len(ids)::INT AS id_len, len(dense)::
 FROM ({_PAIRS}) JOIN busiest USING (row_id)"""
 
 PAIRED_ID_WEIGHTS = f"""
-SELECT row_id, fid, pos::INT AS pos, coalesce(id, 0) AS token_id, ({finite_or_zero("x")})::FLOAT AS weight
+SELECT row_id, fid, pos::INT AS pos, coalesce(id, 0) AS token_id,
+    ({finite_or_zero("x")})::FLOAT AS weight
 FROM (SELECT row_id, fid, generate_subscripts({last("ids", 50)}, 1) AS pos,
         unnest({last("ids", 50)}) AS id, unnest({last("dense", 50)}) AS x
       FROM ({_PAIRS}) WHERE len(ids) = len(dense))"""
@@ -132,7 +136,8 @@ WITH kept AS (
         [coalesce(x, 'nan'::FLOAT) FOR x IN {last("dense", 50)}] AS kept_values,
         len([i FOR i IN kept_ids IF i <> 0])::INT AS valid_len FROM ({_PAIRS})),
 widths AS (
-    SELECT fid, greatest(1, max(valid_len)) AS id_width, greatest(1, max(len(kept_values))) AS value_width
+    SELECT fid, greatest(1, max(valid_len)) AS id_width,
+        greatest(1, max(len(kept_values))) AS value_width
     FROM kept GROUP BY fid)
 SELECT row_id, fid, valid_len, {left_padded("kept_ids", "id_width")} AS padded_ids,
     [i <> 0 FOR i IN padded_ids] AS id_mask,

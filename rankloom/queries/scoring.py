@@ -32,7 +32,7 @@ def score_fm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_deep_fm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict clicks with the factorization machine plus the feed-forward layers over its factors."""
+    """Predict clicks with the factorization machine plus feed-forward layers over its factors."""
     checkpoint, layers = stored_checkpoint(spark, data_dir), table(spark, data_dir, "mlp_weights")
     return checkpoint.deep_factorization_machine(_samples(spark, data_dir), KEY, layers)
 
@@ -42,6 +42,12 @@ def bi_interaction_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_checkpoint(spark, data_dir).bi_interaction(_samples(spark, data_dir), KEY)
 
 
+def higher_order_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool the interactions of one to five fields of a sample into a vector per order."""
+    checkpoint = stored_checkpoint(spark, data_dir)
+    return checkpoint.higher_orders(_samples(spark, data_dir), KEY, max_order=5)
+
+
 def field_pair_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inner products between the embeddings of every two categorical fields of a sample."""
     checkpoint = Checkpoint(table(spark, data_dir, "model_weights"), CATEGORICALS, [])
@@ -53,6 +59,8 @@ def evaluate_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = stored_checkpoint(spark, data_dir)
     scored = checkpoint.factorization_machine(_samples(spark, data_dir), ["split", "click"])
     forms = [sql.struct(model="'lr'", z="linear_term"), sql.struct(model="'fm'", z="logit")]
-    logits = scored.selectExpr("split", "coalesce(click, 0D) AS click", f"inline({sql.array(forms)})")
+    logits = scored.selectExpr(
+        "split", "coalesce(click, 0D) AS click", f"inline({sql.array(forms)})"
+    )
     scores = Scores.of(materialize(logits), "click", "z", ["model", "split"])
     return scores.overall(from_logits=True).select("model", "split", "n_rows", "logloss", "auc")

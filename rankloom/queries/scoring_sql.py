@@ -19,7 +19,8 @@ WITH fields AS MATERIALIZED (
     SELECT sample_id, n, coalesce(own.weight, other.weight, 0)::DOUBLE AS w,
         coalesce(own.factors, other.factors, {_ZEROS})::DOUBLE[] AS v
     FROM ({categorical_cells("task_samples", "sample_id")}) c
-    LEFT JOIN (FROM model_weights WHERE token <> '') own ON own.feature = c.feature AND own.token = c.token
+    LEFT JOIN (FROM model_weights WHERE token <> '') own
+        ON own.feature = c.feature AND own.token = c.token
     LEFT JOIN (FROM model_weights WHERE token = '__OOV__') other ON other.feature = c.feature
     UNION ALL
     SELECT sample_id, 16 + n, coalesce(weight, 0) * {finite_or_zero("x")},
@@ -27,7 +28,8 @@ WITH fields AS MATERIALIZED (
     FROM ({NUMERICAL_CELLS}) LEFT JOIN (FROM model_weights WHERE token = '') USING (feature)),
 terms AS (
     SELECT sample_id,
-        sum(w) + coalesce((SELECT weight FROM model_weights WHERE feature = 'bias' AND token = ''), 0) AS linear_term,
+        sum(w) + coalesce((SELECT weight FROM model_weights WHERE feature = 'bias' AND token = ''),
+            0) AS linear_term,
         {listed("(sum(v[{0}]) ** 2 - sum(v[{0}] ** 2)) / 2", range(1, 11))} AS interaction,
         list_sum(interaction) AS pair_term
     FROM fields GROUP BY sample_id)"""
@@ -36,7 +38,8 @@ LINEAR_SCORES = f"""{_TERMS}
 SELECT sample_id, linear_term AS logit, 1 / (1 + exp(-logit)) AS y_pred FROM terms"""
 
 FM_SCORES = f"""{_TERMS}
-SELECT sample_id, linear_term, pair_term, linear_term + pair_term AS logit, 1 / (1 + exp(-logit)) AS y_pred
+SELECT sample_id, linear_term, pair_term, linear_term + pair_term AS logit,
+    1 / (1 + exp(-logit)) AS y_pred
 FROM terms"""
 
 BI_INTERACTIONS = f"{_TERMS} SELECT sample_id, interaction, pair_term AS interaction_sum FROM terms"
@@ -49,7 +52,8 @@ WHERE a.n < b.n GROUP BY sample_id"""
 
 def _layer(number: int, inputs: str, floor: str) -> str:
     return f"""
-    SELECT sample_id, list(greatest({floor}, bias + list_dot_product(weights::DOUBLE[], x)) ORDER BY unit_no) AS x
+    SELECT sample_id, list(greatest({floor},
+        bias + list_dot_product(weights::DOUBLE[], x)) ORDER BY unit_no) AS x
     FROM {inputs} JOIN mlp_weights ON layer_no = {number} GROUP BY sample_id"""
 
 

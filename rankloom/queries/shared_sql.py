@@ -49,7 +49,8 @@ def shared_tokens(vocabulary: str, owners: dict[str, str]) -> str:
     SELECT owner AS feature, row_number() OVER (PARTITION BY owner ORDER BY shares, idx) AS idx,
         token, CASE WHEN shares THEN 'history' ELSE 'owner' END AS origin
     FROM (SELECT *, CASE feature {cases} ELSE feature END AS owner, owner <> feature AS shares
-          FROM {vocabulary} QUALIFY row_number() OVER (PARTITION BY owner, token ORDER BY shares) = 1)"""
+          FROM {vocabulary}
+          QUALIFY row_number() OVER (PARTITION BY owner, token ORDER BY shares) = 1)"""
 
 
 def categorical_cells(rows: str, keys: str) -> str:

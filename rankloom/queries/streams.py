@@ -16,8 +16,8 @@ from rankloom.streaming.predictions import evaluate_blocks, score_blocks
 
 def _blocks(spark: SparkSession, data_dir: str, name: str) -> BlockStream:
     """A table's files, as many at a time as there are cores to read them."""
-    schema = table(spark, data_dir, name).schema
-    return BlockStream(spark, table_path(data_dir, name), schema, spark.sparkContext.defaultParallelism)
+    schema, cores = table(spark, data_dir, name).schema, spark.sparkContext.defaultParallelism
+    return BlockStream(spark, table_path(data_dir, name), schema, files_per_batch=cores)
 
 
 def stream_encode_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,11 @@ SELECT sample_id, split, coalesce(label, 0) AS label, {ids_of("item_id")}[1] AS
     {ids_of("cate_id")}[1] AS cate_id, {left_padded(ids_of("click_history"), 50)} AS click_history
 FROM seq_samples s"""
 
+_CATEGORIES = ["user_id", "item_id", "cate_id", "brand"]
+
 TRAIN_TOKEN_COUNTS = f"""
 SELECT feature, token, count(*) AS cnt
-FROM ({sequence_cells(["user_id", "item_id", "cate_id", "brand"], ["click_history", "cate_history"])})
+FROM ({sequence_cells(_CATEGORIES, ["click_history", "cate_history"])})
 WHERE split = 'train' AND token <> '' GROUP BY feature, token"""
 
 SCORED_BLOCKS = f"SELECT sample_id, logit, y_pred FROM ({FM_SCORES})"

@@ -21,6 +21,11 @@ SEED = 2019
 CATEGORICAL_COLUMNS = {"name": CATEGORICALS, "type": "categorical"}
 NUMERICAL_COLUMNS = {"name": NUMERICALS, "type": "numeric"}
 RECENT_HISTORY = {"type": "sequence", "max_len": 50, "padding": "pre"}
+# The already encoded columns of `long_samples`.
+CONTEXT_COLUMNS = [
+    {"name": "scene_id", "type": "categorical", "vocab_size": 14},
+    {"name": "hour_id", "type": "categorical", "vocab_size": 26},
+]
 # Many columns as one list each, for results that show a whole row.
 PACKED_FEATURES = (
     f"{sql.array(CATEGORICALS)} AS categoricals",
@@ -40,11 +45,14 @@ def sample_spec(
     *columns: dict[str, Any], label: str | None = None, hooks: dict[str, Hook] | None = None
 ) -> TableSpec:
     """The given columns of a table whose key is `sample_id`."""
-    config = {"feature_cols": columns, "row_key": "sample_id", "label_col": label and {"name": label}}
+    labels = [{"name": label}] if label else []
+    config = {"feature_cols": columns, "row_key": "sample_id", "label_col": labels}
     return TableSpec.from_config(config, hooks)
 
 
-def sample_dataset(spark: SparkSession, data_dir: str, name: str, **settings: Any) -> dict[str, Any]:
+def sample_dataset(
+    spark: SparkSession, data_dir: str, name: str, **settings: Any
+) -> dict[str, Any]:
     """Settings for a new dataset from a sample table that holds all its splits."""
     return {
         "dataset_id": name,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,14 @@ from rankloom.features.preprocess import preprocess
 from rankloom.features.spec import SPLIT
 from rankloom.models.linear import fit_sparse_logistic
 from rankloom.models.settings import Penalty
-from rankloom.plans import tuning
 from rankloom.plans.config import BASE, Configuration
 from rankloom.plans.experiment import Outcome, run_experiment
+from rankloom.plans.prediction import Predictor
+from rankloom.plans.tuning import Search, trial_table
 from rankloom.queries.raw_log import ITEM_HISTORIES, wide_dataset
 from rankloom.queries.tables import (
     CATEGORICAL_COLUMNS,
+    CONTEXT_COLUMNS,
     NUMERICAL_COLUMNS,
     RECENT_HISTORY,
     SEED,
@@ -27,16 +29,17 @@ from rankloom.queries.tables import (
     table,
     table_path,
 )
-from rankloom.storage import scratch_folder
+from rankloom.storage import scratch_folder, write_table
 from rankloom.tasks import local_table
 
 # Heavy-tailed numbers enter a model as standardised signed logarithms.
 TAMED = {"type": "numeric", "preprocess": "finite_signed_log", "normalizer": "StandardScaler"}
-ITEM_COLUMNS = [
+TASK_COLUMNS = [CATEGORICAL_COLUMNS, NUMERICAL_COLUMNS | TAMED]
+SHOWN_COLUMNS = [
+    {"name": "user_id", "type": "categorical", "source": "user"},
     {"name": ["item_id", "cate_id", "brand"], "type": "categorical", "source": "item"},
     {"name": "price", **TAMED, "source": "item"},
 ]
-USER_COLUMN = {"name": "user_id", "type": "categorical", "source": "user"}
 HISTORY_COLUMNS = [
     {"name": "click_history", **RECENT_HISTORY, "share_embedding": "item_id", "source": "user"},
     {"name": "cate_history", **RECENT_HISTORY, "share_embedding": "cate_id", "source": "user"},
@@ -80,7 +83,12 @@ EXPERIMENTS: dict[str, dict[str, Any]] = {
     "fm": {"dataset_id": "tasks", "model": "FM", "embedding_dim": 10},
     "mlp": {"dataset_id": "tasks", "model": "DNN", "hidden_units": [64, 32]},
     "multitask": {"dataset_id": "tasks", "model": "ShareBottom", "numeric_fields": 4},
-    "interactions": {"dataset_id": "tasks", "model": "DCNv2", "embedding_dim": 4, "numeric_fields": 4},
+    "interactions": {
+        "dataset_id": "tasks",
+        "model": "DCNv2",
+        "embedding_dim": 4,
+        "numeric_fields": 4,
+    },
     "sequence": {
         "dataset_id": "sequences",
         "model": "DIN",
@@ -122,20 +130,16 @@ def standard_configuration(spark: SparkSession, data_dir: str) -> Configuration:
         declared = {"label_col": {"name": labels}, "feature_cols": columns, "min_categr_count": 10}
         return sample_dataset(spark, data_dir, name, **declared)
 
-    context = [
-        {"name": "scene_id", "type": "categorical", "vocab_size": 14},
-        {"name": "hour_id", "type": "categorical", "vocab_size": 26},
-    ]
-    long_samples = samples("long_samples", "label", context) | {
+    long_samples = samples("long_samples", "label", CONTEXT_COLUMNS) | {
         "rebuild_dataset": False,
         "user_info": table_path(data_dir, "user_info"),
         "item_info": table_path(data_dir, "item_info"),
         "max_len": 50,
     }
     datasets = {
-        "tasks": samples("task_samples", TASK_LABELS, [CATEGORICAL_COLUMNS, NUMERICAL_COLUMNS | TAMED]),
-        "sequences": samples("seq_samples", "label", [USER_COLUMN, *ITEM_COLUMNS, *HISTORY_COLUMNS]),
-        "ratings": samples("seq_samples", "rating", [USER_COLUMN, *ITEM_COLUMNS]),
+        "tasks": samples("task_samples", TASK_LABELS, TASK_COLUMNS),
+        "sequences": samples("seq_samples", "label", [*SHOWN_COLUMNS, *HISTORY_COLUMNS]),
+        "ratings": samples("seq_samples", "rating", SHOWN_COLUMNS),
         "impressions": wide_dataset(spark, data_dir) | {"min_categr_count": 10},
         "long_samples": long_samples,
         "long_samples_with_negatives": long_samples | {"negatives": True},
@@ -199,90 +203,84 @@ def train_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _held_out_predictions(spark, data_dir, "rating")
 
 
+def predict_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the rating model; then score every sample, raw and without its labels, from
+    the saved state alone, as a later run would."""
+    configuration = standard_configuration(spark, data_dir)
+    run_experiment(spark, configuration, "rating")
+    unlabelled = table(spark, data_dir, "seq_samples").drop(SPLIT, "label", "rating")
+    return Predictor.load(spark, configuration, "rating").predict(unlabelled)
+
+
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a logistic regression epoch by epoch, and show what the monitor made of each."""
     epochs = _run(spark, data_dir, "lr_by_epoch").epochs
     best = max(epoch.number for epoch in epochs if epoch.improved)
+    rows = []
+    for epoch in epochs:
+        measured = (epoch.metrics.get("AUC"), epoch.metrics.get("logloss"), epoch.monitor)
+        judged = (epoch.improved, epoch.number == best)
+        rows.append((epoch.number, epoch.learning_rate, *measured, *judged))
     return local_table(
         spark,
-        [
-            (e.number, e.learning_rate, *map(e.metrics.get, ("AUC", "logloss")), e.monitor, e.improved, e.number == best)
-            for e in epochs
-        ],
+        rows,
         "epoch int, learning_rate double, valid_auc double, valid_logloss double, monitor double,"
         " improved boolean, is_best boolean",
     )
 
 
 def train_sparse_lr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a weight for every categorical token under L1 and L2 penalties, and export the weights."""
+    """Fit a weight for every categorical token under L1 and L2 penalties, and export them."""
     spec = sample_spec(CATEGORICAL_COLUMNS, label="click")
     train = preprocess(table(spark, data_dir, "task_samples").where(f"{SPLIT} = 'train'"), spec)
     weights = fit_sparse_logistic(train, spec.features, "click", Penalty(l1=1e-4, l2=1e-4))
-    exported = str(scratch_folder(spark, "weights"))
-    weights.write.parquet(exported)
-    return spark.read.schema(weights.schema).parquet(exported)
+    return write_table(weights, scratch_folder(spark, "weights"))
 
 
-def _trial_table(
+def _search(
     spark: SparkSession,
-    trials: Sequence[tuning.Trial],
-    options: str,
+    data_dir: str,
+    exp_id: str,
+    space: Mapping[str, list],
+    shown_options: Sequence[str] = ("options.model",),
     metrics: Sequence[str] = ("AUC", "logloss"),
 ) -> DataFrame:
-    """One row per trial, with the tuned options in the columns that `options` declares."""
-    measures = [(split, metric) for split in ("valid", "test") for metric in metrics]
-    rows = [
-        (
-            trial.combination.run_no,
-            trial.combination.exp_id,
-            *trial.combination.options.values(),
-            trial.total_features,
-            *(getattr(trial, split).get(metric) for split, metric in measures),
-            trial.monitor,
-            trial.is_best,
-        )
-        for trial in trials
-    ]
-    measured = ", ".join(f"{split}_{metric.lower()} double" for split, metric in measures)
-    return local_table(
-        spark,
-        rows,
-        f"run_no int, exp_id string, {options}, total_features bigint, {measured},"
-        " monitor double, is_best boolean",
+    """Run a whole grid side by side; one row per trial, with a column per metric and split."""
+    search = Search(standard_configuration(spark, data_dir), exp_id, space)
+    trials = trial_table(spark, search.run(spark, at_once=len(search.combinations())))
+    measured = [f"{s}['{m}'] AS {s}_{m.lower()}" for s in ("valid", "test") for m in metrics]
+    return trials.selectExpr(
+        "run_no", "exp_id", *shown_options, "total_features", *measured, "monitor", "is_best"
     )
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a logistic regression for each L2 penalty and minimum token count, and mark the best."""
     space = {"regularizer": [1e-6, 1e-4, 1e-2], "min_categr_count": [1, 10]}
-    trials = tuning.grid_search(spark, standard_configuration(spark, data_dir), "lr", space, at_once=6)
-    return _trial_table(spark, trials, "regularizer double, min_count int")
-
-
-def _compare(spark: SparkSession, data_dir: str, exp_id: str, models: list[str]) -> list[tuning.Trial]:
-    configuration = standard_configuration(spark, data_dir)
-    return tuning.grid_search(spark, configuration, exp_id, {"model": models}, at_once=len(models))
+    shown = [
+        "double(options.regularizer) AS regularizer",
+        "int(options.min_categr_count) AS min_count",
+    ]
+    return _search(spark, data_dir, "lr", space, shown)
 
 
 def train_interaction_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare cross, compressed, bilinear, field-aware, self-attentive, masked and token-mixing
     networks on the same features; one row of held-out metrics each."""
     models = ["DCNv2", "xDeepFM", "FiBiNET", "FFM", "AutoInt", "MaskNet", "RankMixer"]
-    return _trial_table(spark, _compare(spark, data_dir, "interactions", models), "model string")
+    return _search(spark, data_dir, "interactions", {"model": models})
 
 
 def train_behaviour_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare learned attention, a recurrent model with a next-item loss, a transformer, and
     two-stage models with learned and with hashed search; one row of held-out metrics each."""
-    models = ["DIN", "DIEN", "BST", "SIM", "ETA"]
-    return _trial_table(spark, _compare(spark, data_dir, "behaviour", models), "model string")
+    return _search(spark, data_dir, "behaviour", {"model": ["DIN", "DIEN", "BST", "SIM", "ETA"]})
 
 
 def train_expert_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare gated shared experts, and shared plus task-specific ones, with plain shared layers;
     one row each, with the held-out metrics of both labels and their means."""
-    trials = _compare(spark, data_dir, "multitask", ["ShareBottom", "MMoE", "PLE"])
     prefixes = [*(f"{label}_" for label in TASK_LABELS), ""]
     metrics = [prefix + metric for prefix in prefixes for metric in ("AUC", "logloss")]
-    return _trial_table(spark, trials, "model string", metrics)
+    models = ["ShareBottom", "MMoE", "PLE"]
+    return _search(spark, data_dir, "multitask", {"model": models}, metrics=metrics)

@@ -40,7 +40,8 @@ vocab AS ({shared_tokens("own", _HISTORY_OWNERS)})
 
 def _in_delivery_order(cells: str) -> str:
     return f"""
-    SELECT feature, row_number() OVER (PARTITION BY feature ORDER BY added_in, cnt DESC, token) AS idx,
+    SELECT feature,
+        row_number() OVER (PARTITION BY feature ORDER BY added_in, cnt DESC, token) AS idx,
         token, added_in
     FROM (SELECT feature, token, {_DELIVERY} AS added_in, count(*) AS cnt
           FROM ({cells}) WHERE token <> '' GROUP BY feature, token, split
@@ -70,7 +71,8 @@ FULL_LENGTH_HISTORY_IDS = f"""
 WITH cells AS ({sequence_cells([], ["click_history"])}),
 vocab AS ({ranked_tokens("FROM cells WHERE split = 'train'", min_count=2)})
 SELECT sample_id,
-    list_resize(ids, (SELECT coalesce(max(pos), 0) FROM cells WHERE split = 'train'), 0) AS history_ids
+    list_resize(ids, (SELECT coalesce(max(pos), 0) FROM cells WHERE split = 'train'), 0)
+        AS history_ids
 FROM ({encoded_cells("sample_id")})"""
 
 IDENTITY_IDS = f"""
@@ -83,9 +85,10 @@ SELECT sample_id, {ids_of("cate_id")}[1] AS cate_idx,
     list_resize({ids_of("cate_history")}, 50, 0) AS history_ids
 FROM seq_samples s"""
 
+_TRAIN_ITEMS = "SELECT 'item' AS feature, item_id AS token FROM seq_samples WHERE split = 'train'"
 _EXPANDED = f"""
 WITH trained AS (
-    {ranked_tokens("SELECT 'item' AS feature, item_id AS token FROM seq_samples WHERE split = 'train'")}),
+    {ranked_tokens(_TRAIN_ITEMS)}),
 vectors AS (
     SELECT emb_key AS token, min(row_id) AS first_row, arg_max(emb_value, row_id) AS vector
     FROM pretrained_vectors WHERE feature = 'item_id' AND emb_key <> '' AND len(emb_value) = 16
@@ -95,14 +98,16 @@ expanded AS (
     SELECT idx, token, 'train' AS origin, vector FROM trained LEFT JOIN vectors USING (token)
     UNION ALL SELECT 0, '__PAD__', 'reserved', NULL
     UNION ALL SELECT idx, '__OOV__', 'reserved', NULL FROM unknown
-    UNION ALL SELECT (FROM unknown) + row_number() OVER (ORDER BY first_row), token, 'pretrained', vector
+    UNION ALL SELECT (FROM unknown) + row_number() OVER (ORDER BY first_row), token, 'pretrained',
+        vector
     FROM vectors ANTI JOIN trained USING (token))"""
 _ZEROS = repeated("0::FLOAT", 16)
 
 EXPANDED_VOCABULARY = f"{_EXPANDED} SELECT idx, token, origin FROM expanded"
 
 PRETRAINED_MATRIX = f"""{_EXPANDED}
-SELECT idx, token, coalesce(vector, {_ZEROS}) AS embedding, vector IS NOT NULL AS has_vector FROM expanded"""
+SELECT idx, token, coalesce(vector, {_ZEROS}) AS embedding, vector IS NOT NULL AS has_vector
+FROM expanded"""
 
 PRETRAINED_LOOKUP = f"""{_EXPANDED}
 SELECT sample_id, coalesce(idx, (FROM unknown)) AS idx, coalesce(vector, {_ZEROS}) AS frozen_vector,

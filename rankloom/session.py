@@ -22,7 +22,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.rankloom.broadcastBytes", 64 * 2**20)
 # Beyond that size, the most keys that one block of rows looks up at a time.
 BLOCK_KEYS = Limit("spark.rankloom.blockKeys", 2_000_000)
-# The fewest rows that are worth a slice of their own when ordered groups are cut up.
+# Ordered groups are cut into slices once they have more rows than this together.
 SLICE_ROWS = Limit("spark.rankloom.sliceRows", 100_000)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 
@@ -31,14 +31,19 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Training and streams run the same few hundred pieces of generated code over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation slows down wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-
-# The JVM never compiles a method of more than 8000 bytes, and the code that Spark generates for a
-# whole stage over some sixty columns is longer. With this, such stages run operator by operator.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+WIDE_ROW_SETTINGS = {
+    # The JVM never compiles a method of more than 8000 bytes, and the code that Spark generates
+    # for a whole stage over some sixty columns is longer. Such stages run operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task keeps a file open for each split, where it would otherwise sort its rows by split.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
 
 
 def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
@@ -62,5 +67,6 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "12g",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return create_session({**local, **(settings or {})})

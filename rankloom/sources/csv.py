@@ -62,10 +62,8 @@ def folder_lines(lines: DataFrame, folders: Mapping[str, str], name: str) -> Dat
 
     Column `name` gets the key of each line's folder. Fails on a folder without files.
     """
-    cases = [
-        f"if(startswith(file_name, {sql.literal(folder.rstrip('/') + '/')}), {sql.literal(key)}, NULL)"
-        for key, folder in folders.items()
-    ]
+    prefixes = {key: sql.literal(f"{folder.rstrip('/')}/") for key, folder in folders.items()}
+    cases = [f"if(startswith(file_name, {p}), {sql.literal(k)}, NULL)" for k, p in prefixes.items()]
     tagged = lines.selectExpr("*", f"explode({sql.array(cases)}) AS {name}")
     tagged = tagged.where(f"{name} IS NOT NULL")
     found = {key for (key,) in tagged.select(name).distinct().collect()}
@@ -82,6 +80,26 @@ def header_names(lines: DataFrame, sep: str = ",") -> list[str]:
     return next(csv.reader([headers[0].line], delimiter=sep))
 
 
+@dataclass(frozen=True)
+class ParsedLines:
+    """One row per line. A good line has its typed fields, and a rejected one keeps its `line`."""
+
+    rows: DataFrame
+    fields: Sequence[str]
+
+    def stored(self) -> ParsedLines:
+        """The same lines, parsed once for all later uses."""
+        return ParsedLines(materialize(self.rows), self.fields)
+
+    @property
+    def good(self) -> DataFrame:
+        return self.rows.where("line IS NULL").drop("line")
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.rows.where("line IS NOT NULL").drop(*self.fields)
+
+
 @dataclass(frozen=True)
 class CsvLayout:
     """The fields of a line in order, each with the type string, bigint or double."""
@@ -92,6 +110,8 @@ class CsvLayout:
     def __post_init__(self) -> None:
         if len(self.sep.encode()) != 1 or self.sep == '"':
             raise ValueError(f"the separator must be one ASCII character, not {self.sep!r}")
+        if reserved := {"file_name", "line_no", "line"} & set(self.fields):
+            raise ValueError(f"rename the reserved fields {sorted(reserved)} with csv_columns")
 
     @classmethod
     def of(cls, names: Sequence[str], types: Mapping[str, str], sep: str = ",") -> CsvLayout:
@@ -99,53 +119,47 @@ class CsvLayout:
         numeric = {name: kind for name, kind in types.items() if kind in NUMBER_PATTERNS}
         return cls({name: numeric.get(name, "string") for name in names}, sep)
 
-    def parse(self, lines: DataFrame, n_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
-        """The good lines as typed rows, with empty fields as null, and the rejected lines.
+    def parse(self, lines: DataFrame, n_rows: int | None = None) -> ParsedLines:
+        """Parse all lines but the headers, keeping their other columns. Empty fields are null.
 
-        Both keep the other columns of `lines`. With `n_rows`, only that many lines after each
-        file's header are looked at, good or bad.
+        With `n_rows`, only that many lines after each file's header are looked at, good or bad.
         """
         body = lines.where("line_no != 1")
         if n_rows is None:
-            body = spread(body, 2**20)
+            body = spread(body)
         else:
             body = first_rows(body, ["file_name"], ["line_no"], n_rows, "_place").drop("_place")
 
-        def good(batch: pa.Table) -> Columns:
+        def compute(batch: pa.Table) -> Columns:
             is_good, typed = self._read(batch["line"])
-            return columns_of(batch.filter(is_good)) | columns_of(typed)
-
-        def rejected(batch: pa.Table) -> Columns:
-            return columns_of(batch.filter(~self._read(batch["line"])[0]))
+            in_place = typed.take(pa.array(np.cumsum(is_good) - 1, mask=~is_good))
+            unparsed = pc.if_else(is_good, None, batch["line"].fill_null(""))
+            return columns_of(batch) | columns_of(in_place) | {"line": unparsed}
 
         declared = ", ".join(f"{sql.quote(name)} {kind}" for name, kind in self.fields.items())
-        schema = StructType([*body.drop("line").schema, *as_struct(declared)])
-        return map_batches(body, good, schema), map_batches(body, rejected, body.schema)
+        schema = StructType([*body.schema, *as_struct(declared)])
+        return ParsedLines(map_batches(body, compute, schema), list(self.fields))
 
     @property
     def _line_pattern(self) -> str:
         sep = f"\\x{{{ord(self.sep):x}}}"
         unquoted = f'(?:[^"{sep}\\r\\n][^{sep}\\r\\n]*)?'
-        patterns = {kind: f'(?:{number}|"(?:{number})?")?' for kind, number in NUMBER_PATTERNS.items()}
+        patterns = {kind: f'(?:{n}|"(?:{n})?")?' for kind, n in NUMBER_PATTERNS.items()}
         patterns["string"] = f'(?:"(?:[^"\\r\\n]|"")*")?{unquoted}'
         return rf"\A{sep.join(patterns[kind] for kind in self.fields.values())}\z"
 
     def _read(self, lines: ArrowColumn) -> tuple[np.ndarray, pa.Table]:
         """Which lines are good, and the fields of those."""
         is_good = pc.match_substring_regex(lines, self._line_pattern).fill_null(False).to_numpy()
-        names = list(self.fields)
-        text = "\n".join(["skipped", *lines.filter(is_good).to_pylist(), ""])
+        text = "\n".join(["skipped", *lines.filter(is_good).to_pylist(), ""]).encode()
+        read_as = {name: kind.replace("bigint", "string") for name, kind in self.fields.items()}
         typed = pa_csv.read_csv(
-            pa.py_buffer(text.encode()),
+            pa.py_buffer(text),
             pa_csv.ReadOptions(
-                column_names=names, skip_rows=1, use_threads=False, block_size=4 * len(text)
+                column_names=list(read_as), skip_rows=1, use_threads=False, block_size=len(text) + 1
             ),
             pa_csv.ParseOptions(delimiter=self.sep, ignore_empty_lines=False),
-            pa_csv.ConvertOptions(
-                column_types={n: "double" if k == "double" else "string" for n, k in self.fields.items()},
-                null_values=[""],
-                strings_can_be_null=True,
-            ),
+            pa_csv.ConvertOptions(column_types=read_as, null_values=[""], strings_can_be_null=True),
         )
         # A well-formed number may still be too large for its type.
         columns, in_range = columns_of(typed), np.ones(typed.num_rows, bool)
@@ -155,6 +169,7 @@ class CsvLayout:
             elif kind == "bigint":
                 exact = typed[name].cast(pa.decimal128(38, 0))
                 columns[name] = exact.cast(pa.int64(), safe=False)
-                in_range &= pc.equal(columns[name].cast(exact.type), exact).fill_null(True).to_numpy()
+                unchanged = pc.equal(columns[name].cast(exact.type), exact)
+                in_range &= unchanged.fill_null(True).to_numpy()
         is_good[is_good] = in_range
         return is_good, pa.table(columns).filter(in_range)

@@ -6,11 +6,12 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankloom.features.spec import SPLIT
 from rankloom.functions import sql
-from rankloom.operators.ordering import Slicing
+from rankloom.operators.ordering import MAX_SLICES, Slicing, number_rows
 from rankloom.storage import Location, commit, staging
 
 # Block folders are numbered with this many digits, so that their paths sort in block order.
@@ -35,9 +36,7 @@ def read_parquet(spark: SparkSession, path: str, n_rows: int | None = None) -> D
 
 def union_splits(parts: Mapping[str, DataFrame]) -> DataFrame:
     """One table with a split column, from one table per split."""
-    tagged = [
-        sql.with_columns(rows, {SPLIT: sql.literal(split)}) for split, rows in parts.items()
-    ]
+    tagged = [rows.withColumn(SPLIT, F.lit(split)) for split, rows in parts.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
@@ -77,22 +76,37 @@ def write_blocks(
     block_size: int,
     split_sizes: Mapping[str, int] | None = None,
 ) -> None:
-    """Cut each split, in the given order, into files `block=N/` of exactly `block_size` rows.
-
-    Only the keys are ranked; the rows themselves are shuffled once, straight to their block.
-    """
+    """Cut each split, in the given order, into files `block=N/` of exactly `block_size` rows."""
     sizes = dict(sorted((split_sizes or dict(rows.groupBy(SPLIT).count().collect())).items()))
-    starts = f"_rank % {block_size} = 1 % {block_size}"
-    sliced = Slicing.at_ranks(rows, [SPLIT], order, starts, sum(sizes.values())).assign(rows)
-
-    first_slice, cases = 1, []
-    for split, n_rows in sizes.items():
-        cases.append(f"WHEN {sql.literal(split)} THEN {first_slice}")
-        first_slice += -(-n_rows // block_size)
-    number = f"_slice - CASE {SPLIT} {' '.join(cases)} END" if cases else "0"
-    blocks = sliced.selectExpr("*", f"lpad(string({number}), {BLOCK_DIGITS}, '0') AS block")
-    arranged = blocks.repartitionById(max(first_slice - 1, 1), "_slice").drop("_slice")
-    write_splits(arranged.sortWithinPartitions(SPLIT, "block", *order), root, targets, ["block"])
+    if sum(sizes.values()) // block_size + len(sizes) < MAX_SLICES:
+        blocks = _blocks_by_first_keys(rows, order, block_size, sizes)
+    else:
+        blocks = _blocks_by_rank(rows, order, block_size)
+    named = sql.with_columns(blocks, {"block": f"format_string('%0{BLOCK_DIGITS}d', block)"})
+    arranged = named.sortWithinPartitions(SPLIT, "block", *map(F.expr, order))
+    write_splits(arranged, root, targets, ["block"])
+
+
+def _blocks_by_first_keys(
+    rows: DataFrame, order: Sequence[str], block_size: int, sizes: Mapping[str, int]
+) -> DataFrame:
+    """Only the keys are ranked; the rows themselves are shuffled once, straight to their block."""
+    starts, first_slices, n_rows = [], {}, 0
+    for split, size in sizes.items():
+        first_slices[split] = str(len(starts))
+        starts += range(n_rows + 1, n_rows + size + 1, block_size)
+        n_rows += size
+    sliced = Slicing.at_ranks(rows, [SPLIT, *order], starts[1:], n_rows).assign(rows)
+    moved = sliced.repartitionById(max(len(starts), 1), "_slice")
+    number = f"_slice - {sql.case(SPLIT, first_slices, '0')}"
+    return moved.selectExpr("* EXCEPT (_slice)", f"{number} AS block")
+
+
+def _blocks_by_rank(rows: DataFrame, order: Sequence[str], block_size: int) -> DataFrame:
+    """For more blocks than a plan can hold first keys of, at the price of a second shuffle."""
+    numbered = number_rows(rows, [SPLIT], order, "_rank")
+    blocks = numbered.selectExpr("* EXCEPT (_rank)", f"(_rank - 1) DIV {block_size} AS block")
+    return blocks.repartition(SPLIT, "block")
 
 
 def count_blocks(blocks: DataFrame, key: str, batch_size: int) -> DataFrame:

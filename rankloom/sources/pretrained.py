@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.functions import lists, sql
 from rankloom.operators.ordering import first_rows, number_rows
+from rankloom.sources.npz import read_npz
 from rankloom.sources.parquet import read_parquet
 from rankloom.storage import Location, report
 
@@ -26,7 +27,7 @@ class PretrainedVectors:
     def read(
         cls, spark: SparkSession, source: str | Mapping[str, str], dim: int | None
     ) -> PretrainedVectors:
-        """Read a Parquet path with columns `key` and `value`.
+        """Read a Parquet or `.npz` path with columns `key` and `value`.
 
         A mapping gives the `path` and may name other `key` and `value` columns, a `where`
         condition, and an `order` column to use in place of the rows' order in the files.
@@ -35,15 +36,21 @@ class PretrainedVectors:
             raise ValueError(f"pretrained vectors need a pretrain_dim: {source}")
         options = {"key": "key", "value": "value", "where": "true"}
         options |= {"path": source} if isinstance(source, str) else source
-        rows = read_parquet(spark, options["path"]).where(options["where"])
+        path, key, value = options["path"], options["key"], options["value"]
+        if path.endswith(".npz"):
+            rows = read_npz(spark, path, {key: "string", value: "array<float>"})
+        else:
+            rows = read_parquet(spark, path)
+            rows = rows.select("*", "_metadata.file_path", "_metadata.row_index")
         entry = (
-            f"cast({sql.quote(options['key'])} AS string) AS token",
-            f"cast({sql.quote(options['value'])} AS array<float>) AS vector",
+            f"cast({sql.quote(key)} AS string) AS token",
+            f"cast({sql.quote(value)} AS array<float>) AS vector",
         )
+        rows = rows.where(options["where"])
         if "order" in options:
             rows = rows.selectExpr(f"bigint({sql.quote(options['order'])}) AS row_no", *entry)
         else:
-            placed = rows.selectExpr("_metadata.file_path", "_metadata.row_index", *entry)
+            placed = rows.selectExpr("file_path", "row_index", *entry)
             rows = number_rows(placed, [], ["file_path", "row_index"], "row_no")
         return cls(rows.select("row_no", "token", "vector"), dim)
 

@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import shlex
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rankloom.functions import sql
+from rankloom.operators.monitor import Metrics
 from rankloom.storage import Location, OwnFolder, publishing
 from rankloom.tasks import local_table
 
 RESULT = "exp_id string, dataset_id string, valid map<string, double>, test map<string, double>"
 SCHEMA = f"{RESULT}, recorded_at timestamp, command string"
 
-Metrics = Mapping[str, float | None]
-
 
 def as_results(evaluated: DataFrame, dataset_id: str, metrics: Sequence[str]) -> DataFrame:
     """One result per experiment, from rows of metrics per (exp_id, split)."""

@@ -70,10 +70,9 @@ class VocabularyStore:
         unseen = counts.join(self._tokens(merged), ["feature", "token"], "left_anti")
         added = vocabulary_from_counts(unseen, self.features)
 
-        taken = [f"WHEN {sql.literal(name)} THEN {e.unknown_id - 1}" for name, e in before.items()]
+        taken = sql.case("feature", {name: str(e.unknown_id - 1) for name, e in before.items()})
         shifted = sql.with_columns(
-            added.table.where("origin != 'reserved'"),
-            {"idx": f"idx + CASE feature {' '.join(taken)} END", "added_in": str(delivery)},
+            added.entries, {"idx": f"idx + {taken}", "added_in": str(delivery)}
         )
         after = {name: before[name].followed_by(added.extents[name]) for name in self.features}
         with publishing(self.deliveries[delivery]) as staged:

@@ -104,9 +104,8 @@ class OwnFolder(Location):
 
 def shared_root(spark: SparkSession) -> Location:
     """The application's folder under `spark.checkpoint.dir`, which every executor can reach."""
-    context = spark.sparkContext
+    context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="rankloom-"))
@@ -158,10 +157,15 @@ def publishing(target: Location) -> Iterator[Location]:
         commit(staged, target)
 
 
+def write_table(rows: DataFrame, folder: Location) -> DataFrame:
+    """Write `rows` as Parquet into a new folder, and return them as read from there."""
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
 def report(rows: DataFrame, folder: Location, what: str) -> int:
     """Keep problem rows as a table in `folder`, warn if there are any, and return their count."""
-    rows.write.parquet(str(folder))
-    count = rows.sparkSession.read.schema(rows.schema).parquet(str(folder)).count()
+    count = write_table(rows, folder).count()
     if count:
-        log.warning("%d %s; see %s", count, what, folder.name)
+        log.warning("%d %s", count, what)
     return count

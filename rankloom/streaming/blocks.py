@@ -43,6 +43,9 @@ class BlockStream:
         # As a pattern, the path may name a single file as well as a folder.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         blocks = reader.parquet(f"{parent}{slash}{{{name}}}")
-        trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        writer = blocks.writeStream.foreachBatch(handle).trigger(**trigger)
+        writer = blocks.writeStream.foreachBatch(handle)
+        if self.poll_interval:
+            writer = writer.trigger(processingTime=self.poll_interval)
+        else:
+            writer = writer.trigger(availableNow=True)
         writer.option("checkpointLocation", str(folder / "_progress")).start().awaitTermination()

@@ -54,7 +54,8 @@ def count_train_tokens(
 
     `vocabulary_from_counts` refits from them without reading old blocks again.
     """
-    store = CountStore(folder / "counts", "feature string, token string, cnt bigint", ["feature", "token"])
+    schema = "feature string, token string, cnt bigint"
+    store = CountStore(folder / "counts", schema, ["feature", "token"])
 
     def handle(block: DataFrame, number: int) -> None:
         counts = count_tokens(block.where(f"{SPLIT} = 'train'"), features)

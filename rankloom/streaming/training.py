@@ -8,6 +8,7 @@ from rankloom.features.encoder import Encoder
 from rankloom.features.spec import SPLIT, TableSpec
 from rankloom.models.distributed import NetworkModel, TrainRows
 from rankloom.models.settings import ModelSettings
+from rankloom.plans.prediction import Predictor
 from rankloom.sources.stores import Series
 from rankloom.storage import Location, commit, staging
 from rankloom.streaming.blocks import BlockStream
@@ -17,8 +18,8 @@ DATASET_ID = "stream"
 
 def train_on_blocks(
     stream: BlockStream, spec: TableSpec, settings: ModelSettings, folder: Location
-) -> tuple[Encoder, NetworkModel]:
-    """Update the model with each block's train rows, and return the encoder and the latest model.
+) -> Predictor:
+    """Update and save the model with each block's train rows, and return it as it then is.
 
     The encoder is fitted on the first block that has train rows and then stays as it is. Declare
     categoricals as hash buckets, so that tokens of later blocks get weights as well.
@@ -49,4 +50,5 @@ def train_on_blocks(
     trained = models.finished()
     if not trained:
         raise ValueError(f"no block in {stream.path} has train rows")
-    return Encoder.load(state, DATASET_ID, spec.hooks), NetworkModel.load(models[trained[-1]])
+    encoder = Encoder.load(state, DATASET_ID, spec.hooks)
+    return Predictor(encoder, NetworkModel.load(models[trained[-1]]))

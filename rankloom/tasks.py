@@ -55,7 +55,9 @@ def as_table(columns: Columns, schema: pa.Schema) -> pa.Table:
     return pa.table({name: columns[name] for name in schema.names}).cast(schema)
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A few Python rows as a DataFrame that Spark can read without starting a Python worker."""
     struct = as_struct(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
@@ -98,12 +100,11 @@ def spread(rows: DataFrame, task_bytes: int = 2**18) -> DataFrame:
     """Share a small scan among the cores before work that costs far more than reading it.
 
     Spark sizes scan tasks by compressed bytes, so a few megabytes land on a single core. A scan
-    that already fills the cluster is returned as it is and pays no shuffle.
+    that already keeps half of the cores busy is returned as it is and pays no shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     n_bytes = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    tasks = min(cores, n_bytes // task_bytes)
-    if tasks < 2 or n_bytes >= cores * MIN_SCAN_TASK_BYTES or len(rows._jdf.inputFiles()) >= tasks:
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // task_bytes)
+    if tasks <= 2 * (n_bytes // MIN_SCAN_TASK_BYTES) or tasks <= 2 * len(rows.inputFiles()):
         return rows
     return rows.repartition(tasks)
 

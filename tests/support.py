@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -83,3 +85,15 @@ def as_tuples(rows: DataFrame) -> list[tuple]:
 def file_times(folder: Path) -> dict[Path, int]:
     """When each file under `folder` was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def auc(labels: pd.Series, scores: pd.Series) -> float:
+    positives = labels.sum()
+    wins = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return wins / (positives * (len(labels) - positives))

@@ -1,0 +1,112 @@
+"""Every architecture learns a simple rule, by gradients that agree with finite differences."""
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pytest
+
+from rankloom.features.feature_map import FeatureMap
+from rankloom.features.spec import FeatureSpec
+from rankloom.models.architectures import ARCHITECTURES
+from rankloom.models.inputs import InputLayout, Shard
+from rankloom.models.layers import Net
+from rankloom.models.network import Network
+from rankloom.models.settings import ModelSettings, Penalty
+from tests.support import auc
+
+N_SAMPLES = 600
+SEEN = {"vocab_size": 8, "max_len": 4, "share_embedding": "item", "source": "user"}
+FEATURES = FeatureMap(
+    "shop",
+    (
+        FeatureSpec("item", "categorical", vocab_size=8, source="item"),
+        FeatureSpec("user", "categorical", vocab_size=5, source="user"),
+        FeatureSpec("price", "numeric", source="item"),
+        FeatureSpec("tags", "sequence", vocab_size=4, max_len=2, source="item"),
+        FeatureSpec("seen", "sequence", **SEEN),
+        FeatureSpec("unseen", "sequence", **SEEN),
+    ),
+    ("click", "buy"),
+)
+each_model = pytest.mark.parametrize("model", ARCHITECTURES)
+
+
+def network_of(model):
+    fields = {"target_field": "item", "sequence_field": "seen", "neg_seq_field": "unseen"}
+    sizes = {"embedding_dim": 4, "hidden_units": (8, 8), "topk": 2, "short_seq_len": 2}
+    settings = ModelSettings(model, batch_size=16, **fields, **sizes)
+    return Network(FEATURES, settings, [0.0] * (1 + ARCHITECTURES[model].multi_task))
+
+
+@pytest.fixture(scope="module")
+def samples(spark):
+    random = np.random.default_rng(0)
+    columns = {"price": random.normal(size=N_SAMPLES)}
+    for f in FEATURES.inputs(types=["categorical", "sequence"]):
+        shape = (N_SAMPLES, f.max_len) if f.type == "sequence" else N_SAMPLES
+        columns[f.name] = random.integers(0, f.vocab_size, shape).tolist()
+    columns["seen"][0], columns["tags"][0], columns["price"][1] = [0] * 4, [0] * 2, np.nan
+    rows = spark.createDataFrame(pa.table(columns))
+    return rows.selectExpr("*", "double(item % 2) AS click", "double(user < 2) AS buy")
+
+
+def packed_for(network, samples):
+    return network.layout.pack(samples, network.labels, network.labels).toArrow()
+
+
+@each_model
+def test_held_out_rows_are_ranked_well(samples, model):
+    network = network_of(model)
+    packed = packed_for(network, samples)
+    train, held_out = packed[:500], packed[500:]
+    weights = pa.schema({"row": pa.int64(), "vector": pa.list_(pa.float32())}).empty_table()
+    for step in range(3):
+        weights = pa.table(network.train(train, weights, 0.02, step))
+    predictions = network.predict(held_out, weights)
+    for label in network.labels:
+        assert auc(held_out[label].to_pandas(), pd.Series(predictions[f"{label}_pred"])) > 0.95
+
+
+@each_model
+def test_gradients_agree_with_finite_differences(samples, model):
+    network, random = network_of(model), np.random.default_rng(1)
+    [batch] = Shard(packed_for(network, samples)[:6], network.layout).batches(6)
+    shape = (len(batch.used) + network.n_dense_rows, network.width)
+    start, direction = random.normal(0, 0.3, shape), random.normal(size=shape)
+
+    def run(table):
+        embeddings, dense = table[: len(batch.used)], table[len(batch.used) :].ravel()
+        n_tasks, noise = len(network.labels), np.random.default_rng(2)
+        net = Net(network.settings, network.layout, n_tasks, batch, embeddings, dense, noise)
+        logits = ARCHITECTURES[model].logits(net)
+        return net, sum(net.extra_losses, logits.softplus().sum())
+
+    net, loss = run(start)
+    loss.backward()
+    tensors = [net.embeddings, *net.parameters]
+    parts = [np.zeros(t.shape) if t.grad is None else t.grad for t in tensors]
+    gradient = np.concatenate([part.ravel() for part in parts])
+    above, below = (run(start + step * direction)[1].value for step in (1e-7, -1e-7))
+    slope = gradient @ direction.ravel()[: len(gradient)]
+    assert slope == pytest.approx((above - below) / 2e-7, rel=1e-4)
+
+
+def test_a_sequence_is_pooled_as_its_feature_encoder_says(samples):
+    def factors(encoder):
+        chosen = FEATURES.select(["seen"], [{"name": "seen", "feature_encoder": encoder}])
+        layout = InputLayout(chosen, ModelSettings("LR"))
+        full = samples.where("array_min(seen) > 0")
+        shape, _ = layout.sequence_rows(layout.pack(full, []).toArrow(), "pooled")
+        return set(layout.pooling_factors(shape))
+
+    assert (factors(None), factors("MaskedSumPooling")) == ({0.25}, {1.0})
+    with pytest.raises(ValueError, match="unknown feature_encoder"):
+        factors("MedianPooling")
+
+
+@pytest.mark.parametrize(
+    ("setting", "expected"),
+    [(None, (0, 0)), (0.5, (0, 0.5)), ("l1(1e-3)", (1e-3, 0)), ("l1_l2(1, 2)", (1, 2))],
+)
+def test_penalties_are_read_from_their_names(setting, expected):
+    assert Penalty.parse(setting) == expected
