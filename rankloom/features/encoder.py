@@ -67,7 +67,7 @@ class Encoder:
             "widths": (unsized, lambda: _longest(train, unsized)),
         }
         needed = {name: step for name, (columns, step) in steps.items() if columns}
-        fitted = dict(zip(needed, run_concurrently(spark, list(needed.values()), len(steps))))
+        fitted = dict(zip(needed, run_concurrently(spark, list(needed.values()))))
         return cls(dataset_id, spec, pretrained=pretrained, **fitted)
 
     @classmethod

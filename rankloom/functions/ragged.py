@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+# From about this many entries on, a row is worth a NumPy call of its own.
+LONG_ROW = 100
+
 
 class Ragged:
     """How flat entries are divided among rows: row i owns the next `lengths[i]` of them."""
@@ -58,8 +61,15 @@ class Ragged:
 
     def smallest(self, values: np.ndarray, k: int) -> tuple[Ragged, np.ndarray]:
         """The shape and entry numbers of each row's k smallest values; ties keep their order."""
-        order = np.lexsort((values, self.row.astype(np.min_scalar_type(len(self.lengths)))))
-        return Ragged(np.minimum(self.lengths, k)), order[self.place < k]
+        # Long rows are thinned out first, since finding a k-th value is cheaper than sorting.
+        may_count = np.ones(len(values), bool)
+        for row in np.flatnonzero(self.lengths > k + LONG_ROW):
+            own = slice(self.offsets[row], self.offsets[row + 1])
+            may_count[own] = values[own] <= np.partition(values[own], k - 1)[k - 1]
+        thinned, entries = self.where(may_count), np.flatnonzero(may_count)
+        rows = thinned.row.astype(np.min_scalar_type(len(self.lengths)))
+        in_order = entries[np.lexsort((values[entries], rows))]
+        return Ragged(np.minimum(self.lengths, k)), in_order[thinned.place < k]
 
     def padded(self, values: np.ndarray, width: int, padding: str) -> np.ndarray:
         """A matrix filled up with 0: 'pre' cuts and pads rows at the start, 'post' at the end."""

@@ -23,7 +23,7 @@ from rankloom.models.inputs import InputLayout
 from rankloom.models.settings import Penalty
 from rankloom.operators.lookup import SideTable
 from rankloom.operators.vocabulary import count_tokens, vocabulary_from_counts
-from rankloom.session import BROADCAST_BYTES
+from rankloom.session import BROADCAST_BYTES, MODEL_BYTES
 from rankloom.storage import materialize
 from rankloom.tasks import Columns, map_batches
 
@@ -89,8 +89,8 @@ def fit_sparse_logistic(
     # Slot 0 is the bias, and each feature's ids follow those of the features before it.
     *starts, n_active = accumulate((active.extents[name].size - 2 for name in names), initial=0)
     size = 1 + n_active
-    if not can_broadcast(spark, size):
-        raise ValueError(f"{size} weights exceed {BROADCAST_BYTES.key}; raise it or the L1 penalty")
+    if 8 * size > MODEL_BYTES.of(spark):
+        raise ValueError(f"{size} weights exceed {MODEL_BYTES.key}; raise it or the L1 penalty")
 
     coefficients = np.zeros(size)
     if n_rows:

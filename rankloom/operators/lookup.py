@@ -68,6 +68,10 @@ def total_bytes(table: DataFrame) -> str:
     return f"coalesce(sum({' + '.join(sizes)}), 0)"
 
 
+def measure(table: DataFrame) -> int:
+    return table.selectExpr(total_bytes(table)).collect()[0][0]
+
+
 class SideTable:
     """A table with one row per key, to be looked up from many rows.
 
@@ -78,10 +82,8 @@ class SideTable:
         self.table = table
         self.keys = list(keys)
         self.spark = table.sparkSession
-        if n_bytes is None:
-            n_bytes = table.selectExpr(total_bytes(table)).collect()[0][0]
-        self.n_bytes = n_bytes
-        self.fits = n_bytes <= BROADCAST_BYTES.of(self.spark)
+        self.n_bytes = measure(table) if n_bytes is None else n_bytes
+        self.fits = self.n_bytes <= BROADCAST_BYTES.of(self.spark)
 
     def join(self, rows: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
         """Left-join the table to `rows`, which hold its key columns under the same names.
@@ -135,13 +137,6 @@ class SideTable:
         ship_package(self.spark)
         return blocks.groupBy("_block").cogroup(answers.groupBy("_asker")).applyInArrow(run, struct)
 
-    @cached_property
-    def local(self) -> pa.Table:
-        """The whole table, for one that is within the broadcast limit."""
-        if not self.fits:
-            raise ValueError(f"a table of {self.n_bytes} bytes exceeds {BROADCAST_BYTES.key}")
-        return self.table.toArrow().combine_chunks()
-
     @property
     def _typed_keys(self) -> list[str]:
         """The key columns of other rows, in the types that the table has for them."""
@@ -150,7 +145,7 @@ class SideTable:
 
     @cached_property
     def _broadcast(self) -> Broadcast:
-        return self.spark.sparkContext.broadcast(self.local)
+        return self.spark.sparkContext.broadcast(self.table.toArrow().combine_chunks())
 
 
 def _shares(rows: DataFrame, key_hash: str) -> str:

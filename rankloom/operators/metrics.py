@@ -1,21 +1,22 @@
 """Ranking metrics of scored rows: log loss, AUC, group AUCs, reciprocal rank and NDCG.
 
-All are exact. Rows with equal scores are counted before they are ordered, and ordered work is cut
-into slices, so neither a whole split nor its largest group passes through one task.
+All are exact. Ordered work is cut into slices, and a score that many rows share is counted before
+it is ordered, so neither a whole split nor its largest group passes through one task.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from rankloom.functions import numbers, sql
-from rankloom.operators.ordering import Slicing, first_rows
+from rankloom.operators.ordering import Slicing, first_rows, number_rows, partition_by
 from rankloom.storage import materialize
+from rankloom.tasks import run_concurrently
 
 LOG_LOSS_NAMES = ("logloss", "binary_crossentropy")
 ERROR_METRICS = {
@@ -46,12 +47,14 @@ def check_metrics(metrics: Sequence[str], has_groups: bool) -> None:
 class Scores:
     """The usable rows of a scored table: label `y`, score `p`, and possibly `grp` and `tie`.
 
-    Metrics are reported per value of the columns `by`, such as experiment and split.
+    Metrics are reported per value of the columns `by`, such as experiment and split. Where
+    `n_rows` is known, the rows needn't be counted to size their slices.
     """
 
     rows: DataFrame
     by: Sequence[str]
     group: str | None
+    n_rows: int | None = None
 
     @classmethod
     def of(
@@ -76,10 +79,6 @@ class Scores:
         )
         return cls(rows.where(f"y IS NOT NULL AND {numbers.is_finite('p')}"), list(by), group)
 
-    @cached_property
-    def n_rows(self) -> int:
-        return self.rows.count()
-
     @property
     def grouped(self) -> DataFrame:
         """The rows that belong to a group."""
@@ -100,15 +99,19 @@ class Scores:
         """Per group: n_rows, positives, auc, and its weight in the group AUC."""
         keys = [*self.by, "grp"]
         slicing = Slicing.balanced(self.grouped, keys, ["p"], self.n_rows)
-        return summarize_levels(score_levels(self.grouped, keys), slicing).selectExpr(
+        # Scores seldom repeat within a group, and counting them first costs a shuffle.
+        if slicing.has_hot_key:
+            levels = score_levels(self.grouped, keys)
+        else:
+            levels = self.grouped.selectExpr(*map(sql.quote, keys), "p", "1L AS n", "y AS hits")
+        return summarize_levels(levels, slicing).selectExpr(
             *self._named_keys, "n_rows", "positives", "auc", "if(auc IS NULL, 0L, n_rows) AS weight"
         )
 
     def group_ranking(self, cutoffs: Sequence[int]) -> DataFrame:
         """Per group: n_rows, mrr over all its positives, and ndcg_K for each cut-off."""
         keys = [*self.by, "grp"]
-        slicing = Slicing.balanced(self.grouped, keys, ["-p", "tie"], self.n_rows)
-        ranked = slicing.running_total(self.grouped, "1", "rank")
+        ranked = number_rows(self.grouped, keys, ["-p", "tie"], "rank", self.n_rows)
         places = ranked.selectExpr(*map(sql.quote, keys), "y", "rank", "false AS ideal")
         if cutoffs:
             relevant = self.grouped.where("y > 0").select(*keys, "y")
@@ -149,16 +152,18 @@ class Scores:
         else:
             errors["n_rows"] = "count(*)"
 
+        counted = replace(self, n_rows=self.rows.count()) if aucs or ranking else self
         families = [
-            (overall, self.overall),
+            (overall, counted.overall),
             (errors, lambda: self.rows),
-            (aucs, self.group_auc),
-            (ranking, lambda: self.group_ranking(sorted(set(cutoffs.values())))),
+            (aucs, counted.group_auc),
+            (ranking, lambda: counted.group_ranking(sorted(set(cutoffs.values())))),
         ]
+        needed = [family for family in families if family[0]]
+        tables = run_concurrently(self.rows.sparkSession, [table for _, table in needed])
         parts = [
-            sql.aggregate(table(), self.by, *(f"{v} AS {sql.quote(m)}" for m, v in wanted.items()))
-            for wanted, table in families
-            if wanted
+            sql.aggregate(table, self.by, *(f"{v} AS {sql.quote(m)}" for m, v in wanted.items()))
+            for (wanted, _), table in zip(needed, tables)
         ]
         names = [sql.quote(name) for name in ("n_rows", *metrics)]
         if len(parts) == 1:
@@ -196,25 +201,25 @@ def score_levels(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def summarize_levels(levels: DataFrame, slicing: Slicing, probability: str = "p") -> DataFrame:
-    """Log loss and AUC per group of the slicing, from score levels.
+    """Log loss and AUC per group of the slicing, from score levels, which may repeat.
 
-    A positive wins against every negative below it. Wins are counted within each slice first,
-    and then between slices from their totals alone.
+    The AUC follows from the positives' lead: the pairs that they win less those that they lose.
+    Counting tied pairs as both makes them cancel. The lead is found within each slice first, and
+    then between slices from their totals alone.
     """
     keys = list(slicing.groups)
 
     def merged(parts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
-        partition = f"PARTITION BY {', '.join(map(sql.quote, within))}" if within else ""
-        lower = f"sum(misses) OVER ({partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - misses"
-        totals = [f"sum({name}) AS {name}" for name in ("n", "hits", "misses", "ties", "loss")]
-        compared = parts.selectExpr("*", f"{lower} AS lower_misses")
-        return sql.aggregate(compared, within, "sum(wins + hits * lower_misses) AS wins", *totals)
+        up_to_here = f"OVER ({partition_by(within)} ORDER BY {order})"
+        gain = f"hits * sum(misses) {up_to_here} - misses * sum(hits) {up_to_here} AS gain"
+        totals = [f"sum({name}) AS {name}" for name in ("n", "hits", "misses", "loss")]
+        compared = parts.selectExpr("*", gain)
+        return sql.aggregate(compared, within, "sum(lead + gain) AS lead", *totals)
 
     parts = slicing.assign(levels).selectExpr(
         "*",
         "n - hits AS misses",
-        "0D AS wins",
-        "hits * (n - hits) AS ties",
+        "0D AS lead",
         f"{numbers.log_loss_sum('hits', '(n - hits)', probability)} AS loss",
     )
     if slicing.cuts:
@@ -227,7 +232,7 @@ def summarize_levels(levels: DataFrame, slicing: Slicing, probability: str = "p"
         "bigint(hits) AS positives",
         "bigint(misses) AS negatives",
         "loss / n AS logloss",
-        "try_divide(wins + ties / 2, hits * misses) AS auc",
+        "try_divide(hits * misses + lead, 2 * hits * misses) AS auc",
     )
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType
 
 from rankloom.functions import sql
 from rankloom.session import SHUFFLE_PARTITIONS, SLICE_ROWS, Limit
+from rankloom.storage import materialize
 
 # Cut points travel with the plan, so there are never more slices than this.
 MAX_SLICES = 2**15
@@ -39,11 +40,15 @@ EXACT_JSON = {
 
 @dataclass(frozen=True)
 class Slicing:
-    """Ascending cut points in the order of (groups, order). Each one starts a new slice."""
+    """Ascending cut points in the order of (groups, order). Each one starts a new slice.
+
+    `has_hot_key` tells that the rows of a single sort key fill more than a slice.
+    """
 
     groups: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[str]
+    has_hot_key: bool = False
 
     @classmethod
     def balanced(
@@ -74,7 +79,8 @@ class Slicing:
         keys = rows.selectExpr(f"{_sort_key(groups, order)} AS key")
         sample = _smallest(keys.sample(min(1.0, n_sampled / n_rows), seed=0), 2 * n_sampled)
         cuts = [sample[len(sample) * i // n_slices] for i in range(1, n_slices) if sample]
-        return cls(groups, order, list(dict.fromkeys(cuts)))
+        distinct = list(dict.fromkeys(cuts))
+        return cls(groups, order, distinct, len(distinct) < len(cuts))
 
     @classmethod
     def at_ranks(
@@ -117,7 +123,7 @@ class Slicing:
 
     def running_total(self, rows: DataFrame, amount: str, name: str) -> DataFrame:
         """Add the sum of the integer `amount` over a row and those before it in its group."""
-        window = f"""OVER (PARTITION BY {", ".join([*map(sql.quote, self.groups), "_slice"])}
+        window = f"""OVER ({partition_by([*self.groups, "_slice"])}
             ORDER BY {", ".join(self.order)} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
         within = f"row_number() {window}" if amount == "1" else f"sum({amount}) {window}"
         if not self.cuts:
@@ -176,7 +182,12 @@ def running_total(
     n_rows: int | None = None,
 ) -> DataFrame:
     """Add the running sum of `amount` per group. Passing `n_rows` saves counting them."""
-    return Slicing.balanced(rows, groups, order, n_rows).running_total(rows, amount, name)
+    slicing = Slicing.balanced(rows, groups, order, n_rows)
+    if slicing.has_hot_key:
+        # Cuts can't part equal keys, so each row gets a serial number, stored to keep it fixed.
+        rows = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _serial"))
+        slicing = Slicing.balanced(rows, groups, [*order, "_serial"], n_rows)
+    return slicing.running_total(rows, amount, name).drop("_serial")
 
 
 def number_rows(
@@ -196,11 +207,19 @@ def first_rows(
     """Each group's first k rows in the given order, numbered from 1."""
     if k >= PARTIAL_TOP_K.of(rows.sparkSession):
         return number_rows(rows, groups, order, name).where(f"{sql.quote(name)} <= {k}")
-    window = f"PARTITION BY {', '.join(map(sql.quote, groups))} ORDER BY {', '.join(order)}"
+    window = f"{partition_by(groups)} ORDER BY {', '.join(order)}"
     numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS {sql.quote(name)}")
     return numbered.where(f"{sql.quote(name)} <= {k}")
 
 
+def partition_by(columns: Sequence[str]) -> str:
+    """A window's partition clause, from columns listed coarsest first.
+
+    Spark sorts fastest by the first key alone, so the clause starts with the finest.
+    """
+    return f"PARTITION BY {', '.join(map(sql.quote, reversed(columns)))}" if columns else ""
+
+
 def _sort_key(groups: Sequence[str], order: Sequence[str]) -> str:
     """One flat struct; Spark compares nested ones many times more slowly."""
     return sql.struct(**{f"k{i}": key for i, key in enumerate([*map(sql.quote, groups), *order])})

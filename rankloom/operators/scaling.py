@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,10 @@ from rankloom.functions import numbers, sql
 from rankloom.operators.ordering import running_total
 from rankloom.storage import materialize
 
+# Spark compiles the stacking and counting of this many derived columns into a single loop. Each
+# scan reads only its own columns.
+COLUMNS_PER_SCAN = 16
+
 
 @dataclass(frozen=True)
 class Spread:
@@ -39,8 +44,12 @@ class Spread:
 
 
 def finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = [f"double({sql.quote(name)})" for name in columns]
-    return sql.stack(rows, values, "x").where(numbers.is_finite("x"))
+    """One (slot, x) row per finite value, where a slot is a position in `columns`."""
+    values, parts = [f"double({sql.quote(name)})" for name in columns], []
+    for first in range(0, len(values), COLUMNS_PER_SCAN):
+        stacked = sql.stack(rows, values[first : first + COLUMNS_PER_SCAN], "x")
+        parts.append(stacked.selectExpr(f"slot + {first} AS slot", "x"))
+    return reduce(DataFrame.union, parts).where(numbers.is_finite("x"))
 
 
 def fit_spreads(rows: DataFrame, columns: Sequence[str]) -> dict[str, Spread]:

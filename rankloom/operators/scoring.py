@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 
 from rankloom.functions import numbers, sql
 from rankloom.functions.ragged import columns_of, find, from_matrix, to_matrix
-from rankloom.operators.lookup import SideTable, by_feature, explode_tokens
+from rankloom.operators.lookup import SideTable, by_feature, explode_tokens, measure
 from rankloom.operators.vocabulary import OOV_TOKEN
+from rankloom.session import MODEL_BYTES
 from rankloom.tasks import Columns, as_struct
 
 # Rows are scored this many at a time, which keeps their field vectors in the CPU cache.
@@ -211,7 +212,9 @@ def read_layers(mlp_weights: DataFrame, n_inputs: int) -> list[tuple[np.ndarray,
 
     Fails unless each layer takes what the one before gives, and the last has a single unit.
     """
-    units = SideTable(mlp_weights, ["layer_no", "unit_no"]).local.sort_by("unit_no")
+    if (n_bytes := measure(mlp_weights)) > MODEL_BYTES.of(mlp_weights.sparkSession):
+        raise ValueError(f"layers of {n_bytes} bytes exceed {MODEL_BYTES.key}")
+    units = mlp_weights.toArrow().sort_by("unit_no")
     layers = []
     for layer_no in sorted(set(units["layer_no"].to_pylist())):
         layer = units.filter(pc.field("layer_no") == layer_no)

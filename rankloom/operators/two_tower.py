@@ -31,8 +31,9 @@ TILE_ITEMS = 2048
 PARTY_USERS = 1024
 SAMPLES_PER_CELL = 40
 CLUSTERING_PASSES = 8
-# Allowance for floating-point error, relative to the largest possible score.
+# Allowances for rounding in double and single precision, relative to the largest possible score.
 TOLERANCE = 1e-9
+SCREENING_TOLERANCE = 1e-4
 # An approximate search expects items within this many standard deviations of a cell's mean score.
 APPROXIMATE_DEVIATIONS = 2.5
 
@@ -61,7 +62,7 @@ def top_items(users: DataFrame, items: DataFrame, k: int, exact: bool = True) ->
     named = candidates.selectExpr(
         "item_index AS id", "item_vector AS vector", "xxhash64(item_vector) AS digest"
     )
-    copies = first_rows(named, ["digest", "vector"], ["id"], k, "copy")
+    copies = first_rows(named, ["vector", "digest"], ["id"], k, "copy")
     distinct = materialize(copies.select("id", "vector"))
     n_items, dim = distinct.selectExpr("count(*)", "max(size(vector))").collect()[0]
     if n_items:
@@ -102,7 +103,7 @@ class Directory:
         around_centre = users @ self.centres.T + lengths * self.radii * reach
         visits = np.minimum(around_centre, lengths * self.max_norms) >= floors
         # The cells that set the floor are always visited, so that k items are found.
-        user, seed = np.nonzero(seed_scores >= floors)
+        user, seed = _true_cells(seed_scores >= floors)
         visits[user, self.seed_cells[seed]] = True
         return floors[:, 0], visits
 
@@ -197,8 +198,7 @@ def _matches(parties: DataFrame, tiles: SideTable, k: int, dim: int) -> DataFram
         found = []
         for row, tile_row in enumerate(find(batch["tile"], side["tile"]).tolist()):
             (user_ids, users), (item_ids, items) = unpack(batch, row), unpack(side, tile_row)
-            floors = batch["floors"][row].values.to_numpy()
-            user, item = np.nonzero(users @ items.T >= floors[:, None])
+            user, item = _screen(users, items, batch["floors"][row].values.to_numpy())
             # Pair by pair, equal vectors get exactly equal scores wherever they lie in a tile.
             logits = np.einsum("ij,ij->i", users[user], items[item])
             best = Ragged(np.bincount(user, minlength=len(users))).smallest(-logits, k)[1]
@@ -206,3 +206,21 @@ def _matches(parties: DataFrame, tiles: SideTable, k: int, dim: int) -> DataFram
         return dict(zip(("user_index", "item_index", "logit"), map(np.concatenate, zip(*found))))
 
     return tiles.map(parties, compute, MATCH, lambda blocks: blocks, TILE_ITEMS)
+
+
+def _screen(users: np.ndarray, items: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The (user, item) positions that may reach the user's floor.
+
+    Single precision is twice as fast, and can't overflow once no vector is longer than 1.
+    """
+    user_lengths = np.linalg.norm(users, axis=1, keepdims=True)
+    user_lengths[user_lengths == 0] = 1
+    item_length = np.linalg.norm(items, axis=1).max() or 1
+    scores = (users / user_lengths).astype(np.float32) @ (items / item_length).astype(np.float32).T
+    needed = np.clip(floors[:, None] / user_lengths / item_length, -2, 2) - SCREENING_TOLERANCE
+    return _true_cells(scores >= needed.astype(np.float32))
+
+
+def _true_cells(matrix: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Like `np.nonzero`, and many times faster where few cells are true."""
+    return np.divmod(np.flatnonzero(matrix), matrix.shape[1])

@@ -58,7 +58,7 @@ def assemble_long_history_inputs(spark: SparkSession, data_dir: str) -> DataFram
     def assemble() -> DataFrame:
         return histories.assemble_inputs(needed, users, items, RECENT, attributes)
 
-    assembled, _ = run_concurrently(spark, [assemble, report_unmatched], 2)
+    assembled, _ = run_concurrently(spark, [assemble, report_unmatched])
     return assembled.select(*KEY, "split", "label", "item_seq", "history_mask", *attributes)
 
 

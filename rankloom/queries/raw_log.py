@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.functions import sql
 from rankloom.operators import paired_lists, raw_profile
-from rankloom.operators.vocabulary import vocabulary_from_counts
+from rankloom.operators.vocabulary import Vocabulary, vocabulary_from_counts
 from rankloom.plans.dataset import build_dataset
 from rankloom.plans.raw_log import prepare_raw_log
 from rankloom.queries.tables import table, table_path
@@ -75,9 +75,9 @@ def fit_wide_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabularies of all id columns over the whole log, as for a final fit on all data."""
     names = raw_profile.id_columns(IMPRESSION_LOG)
     counts = raw_profile.count_raw_tokens(_log(spark, data_dir), IMPRESSION_LOG)
-    vocabulary = vocabulary_from_counts(counts, names)
-    vocabulary.save(scratch_folder(spark, "vocabulary"), by_feature=True)
-    return vocabulary.table.drop("origin")
+    folder = scratch_folder(spark, "vocabulary")
+    vocabulary_from_counts(counts, names).save(folder, by_feature=True)
+    return Vocabulary.load(folder).table.drop("origin")
 
 
 def approx_vocab_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,10 +109,12 @@ def spread(rows: DataFrame, task_bytes: int = 2**18) -> DataFrame:
     return rows.repartition(tasks)
 
 
-def run_concurrently(spark: SparkSession, jobs: Sequence[Callable[[], Any]], at_once: int) -> list:
+def run_concurrently(
+    spark: SparkSession, jobs: Sequence[Callable[[], Any]], at_once: int | None = None
+) -> list:
     """Submit independent Spark jobs side by side and return their results in order."""
     if len(jobs) < 2:
         return [job() for job in jobs]
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(at_once or len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -47,8 +47,6 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, rows, squares):
     with session_settings(spark, {BROADCAST_BYTES.key: str(500 * 16 - 1)}):
         too_large = SideTable(squares, ["key"])
     assert "Broadcast" not in physical_plan(too_large.join(rows))
-    with pytest.raises(ValueError, match="exceeds"):
-        too_large.local.to_pylist()
 
 
 def test_a_hot_key_is_spread_over_the_partitions(spark, rows, squares, as_if_large):

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import accumulate, groupby
 
@@ -6,6 +7,7 @@ import pytest
 
 from rankloom.operators.ordering import Slicing, first_rows, number_rows, running_total
 from rankloom.tasks import local_table
+from tests.support import as_tuples, session_settings
 
 NAMES = ["", "a", "B", "it's", 'say "x"', "\\", "é", "～", "\U0001f600"]
 SCORES = [0.5, -0.0, 1e-300, 0.1 + 0.2, float("inf"), float("-inf")]
@@ -51,6 +53,15 @@ def test_no_slice_holds_much_of_a_hot_group(rows, entries, as_if_large):
     assert max(sizes.values()) < len(entries) / 10
 
 
+def test_copies_of_one_row_are_ranked_by_many_tasks(spark, as_if_large):
+    copies = spark.range(3000).selectExpr("'hot' AS grp", "greatest(id, 2000) AS score")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ranked = number_rows(copies, ["grp"], ["score"], "rank")
+        found = as_tuples(ranked.selectExpr("rank", "score", "spark_partition_id()"))
+    assert [row[:2] for row in found] == [(i + 1, max(i, 2000)) for i in range(3000)]
+    assert max(Counter(task for *_, task in found).values()) < 1000
+
+
 def test_slices_begin_exactly_at_the_wanted_ranks(rows, entries):
     ranks = [1, 2, 1500, 3000]
     sliced = Slicing.at_ranks(rows, ["name", "id"], ranks, len(entries)).assign(rows)

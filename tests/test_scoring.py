@@ -5,10 +5,11 @@ import pytest
 
 from rankloom.operators import two_tower
 from rankloom.operators.scoring import Checkpoint
-from rankloom.queries.scoring import higher_order_interactions
+from rankloom.queries.scoring import higher_order_interactions, score_deep_fm
 from rankloom.queries.scoring_sql import BI_INTERACTIONS
+from rankloom.session import MODEL_BYTES
 from rankloom.tasks import local_table
-from tests.support import as_tuples, assert_matches_sql
+from tests.support import as_tuples, assert_matches_sql, session_settings
 
 WEIGHTS = [
     ("a", "x", 1.0, [1.0, 2.0]),
@@ -69,6 +70,12 @@ def test_layers_must_fit_the_fields(spark, checkpoint, samples, units, complaint
         checkpoint.deep_factorization_machine(samples, ["id"], layers)
 
 
+def test_layers_are_measured_before_they_are_sent_to_tasks(spark, small_tables):
+    with session_settings(spark, {MODEL_BYTES.key: "1000"}):
+        with pytest.raises(ValueError, match="exceed"):
+            score_deep_fm(spark, small_tables)
+
+
 @pytest.mark.parametrize("n_items", [0, 3, 900])
 def test_top_items_equal_scoring_every_pair(spark, monkeypatch, as_if_large, n_items):
     monkeypatch.setattr(two_tower, "TILE_ITEMS", 16)
