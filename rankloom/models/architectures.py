@@ -126,12 +126,16 @@ def token_mixing(net: Net) -> Tensor:
 
 
 def two_towers(net: Net) -> Tensor:
-    """The inner product of a vector from the user's features and one from the item's."""
+    """The inner product of a vector from the user's features and one from the item's.
+
+    The vectors put out carry the base logit in one more entry, so they alone give the score.
+    """
     *inner, width = net.settings.hidden_units
-    for source in ("user", "item"):
-        tower = net.hidden(net.fields(source).flat(), inner)
-        net.extra_outputs[f"{source}_side"] = net.linear(tower, width)
-    user, item = net.extra_outputs.values()
+    user = net.linear(net.hidden(net.fields("user").flat(), inner), width)
+    item = net.linear(net.hidden(net.fields("item").flat(), inner), width)
+    ones = Tensor(np.ones_like(user.value[:, :1]))
+    net.extra_outputs["user_side"] = concat([user, ones])
+    net.extra_outputs["item_side"] = concat([item, ones * net.base_logits])
     return (user * item).sum(1, keepdims=True)
 
 

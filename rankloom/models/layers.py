@@ -25,13 +25,14 @@ class Net:
         self,
         settings: ModelSettings,
         layout: InputLayout,
-        n_tasks: int,
+        base_logits: np.ndarray,
         batch: Batch,
         embeddings: np.ndarray,
         dense: np.ndarray | None,
         noise: np.random.Generator | None = None,
     ):
-        self.settings, self.layout, self.n_tasks, self.batch = settings, layout, n_tasks, batch
+        self.settings, self.layout, self.batch = settings, layout, batch
+        self.base_logits, self.n_tasks = base_logits, len(base_logits)
         self.embeddings = Tensor(embeddings)
         self.values = Tensor(batch.values.astype(embeddings.dtype))
         self.parameters: list[Tensor] = []

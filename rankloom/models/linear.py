@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from rankloom.features.spec import FeatureSpec
 from rankloom.functions import sql
-from rankloom.functions.ragged import Ragged, from_matrix, to_matrix
+from rankloom.functions.ragged import Ragged, columns_of, from_matrix, to_matrix
 from rankloom.models.distributed import WEIGHTS, NetworkModel, TrainRows
 from rankloom.models.inputs import InputLayout
 from rankloom.models.settings import Penalty
@@ -25,7 +25,7 @@ from rankloom.operators.lookup import SideTable
 from rankloom.operators.vocabulary import count_tokens, vocabulary_from_counts
 from rankloom.session import BROADCAST_BYTES, MODEL_BYTES
 from rankloom.storage import materialize
-from rankloom.tasks import Columns, map_batches
+from rankloom.tasks import Columns, local_table, map_batches
 
 # With only one class among the labels the best intercept is infinite, and this stands in for it.
 CERTAIN_LOGIT = 30.0
@@ -99,8 +99,7 @@ def fit_sparse_logistic(
         packed = ids.selectExpr(
             f"{sql.array(slots)} AS slots", f"array({sql.quote(label)}) AS _labels"
         )
-        estimator = _estimator(penalty, MAX_SPARSE_ITERATIONS).setFitIntercept(False)
-        coefficients = estimator.fit(_examples(packed, _filled_slots, size)).coefficients.toArray()
+        coefficients = _fit_slots(packed, size, n_rows, penalty)
 
     fitted = spark.createDataFrame(pa.table({"slot": np.arange(size), "weight": coefficients}))
     start = sql.case("feature", dict(zip(names, map(str, starts))))
@@ -111,6 +110,21 @@ def fit_sparse_logistic(
     return learnt.union(resting).union(bias)
 
 
+def _fit_slots(packed: DataFrame, size: int, n_rows: int, penalty: Penalty) -> np.ndarray:
+    """The best weights of the `slots`, some of which may be set in every row.
+
+    Spark ML gives a constant column no weight. So an example without any slot joins the rows and
+    weighs as much as all of them. Its own loss is constant; theirs is halved, and so is the penalty.
+    """
+    schema = "slots array<bigint>, _labels array<double>, weight double"
+    blank = local_table(packed.sparkSession, [([], [1.0], float(n_rows))], schema)
+    weighted = packed.selectExpr("*", "1D AS weight").union(blank)
+    estimator = _estimator(Penalty(penalty.l1 / 2, penalty.l2 / 2), MAX_SPARSE_ITERATIONS)
+    estimator.setFitIntercept(False).setWeightCol("weight")
+    fitted = estimator.fit(_examples(weighted, _filled_slots, size, keep=["weight"]))
+    return fitted.coefficients.toArray()
+
+
 def _estimator(
     penalty: Penalty, max_iterations: int, is_regression: bool = False
 ) -> LinearRegression | LogisticRegression:
@@ -146,7 +160,12 @@ def _one_hot(packed: pa.Table, layout: InputLayout) -> Entries:
     return Entries(*map(np.concatenate, zip(fixed, pooled)))
 
 
-def _examples(packed: DataFrame, entries_of: Callable[[pa.Table], Entries], size: int) -> DataFrame:
+def _examples(
+    packed: DataFrame,
+    entries_of: Callable[[pa.Table], Entries],
+    size: int,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """(label, features) for Spark ML, with sparse vectors of `size` slots.
 
     Spark's own one-hot encoder describes every slot in the schema, which doesn't scale to ids.
@@ -163,8 +182,9 @@ def _examples(packed: DataFrame, entries_of: Callable[[pa.Table], Entries], size
             "values": shape.lists(np.bincount(cell_of, value)),
         }
         features = pa.StructArray.from_arrays(sparse.values(), list(sparse))
-        return {"label": to_matrix(batch["_labels"], 1)[:, 0], "features": features}
+        label = to_matrix(batch["_labels"], 1)[:, 0]
+        return columns_of(batch) | {"label": label, "features": features}
 
-    schema = StructType().add("label", "double").add("features", VectorUDT())
+    schema = packed.select(*keep).schema.add("label", "double").add("features", VectorUDT())
     examples = map_batches(packed, compute, schema)
     return materialize(examples.withMetadata("features", {"ml_attr": {"num_attrs": size}}))

@@ -20,8 +20,8 @@ from rankloom.models.settings import ModelSettings, Penalty
 from rankloom.tasks import Columns
 
 PREDICTION_BATCH = 512
-# Outputs keep this many decimals, so that they don't depend on a sample's place in its batch.
-OUTPUT_DECIMALS = 10
+# Logits and vectors are rounded, so that they don't depend on a sample's place in its batch.
+OUTPUT_DECIMALS = 7
 # The increment and the two multipliers of the SplitMix64 generator.
 SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -55,9 +55,7 @@ class Network:
         noise = np.random.default_rng([self.settings.seed, step])
         shard = Shard(packed.take(noise.permutation(packed.num_rows)), self.layout)
         rows, table = self._current(shard, weights)
-        learns = rows != 0
-        for start, end in self.frozen:
-            learns &= (rows < start) | (rows >= end)
+        learns = ~self._is_fixed(rows)
         embeddings, dense = table[: len(shard.rows)], table[len(shard.rows) :].reshape(-1)
         for_ids = _Optimizer(embeddings, self.settings, self.settings.embedding_regularizer)
         for_layers = _Optimizer(dense, self.settings, self.settings.net_regularizer)
@@ -83,15 +81,22 @@ class Network:
         """`<label>_pred` for each task, and the vectors that the architecture puts out."""
         shard = Shard(packed, self.layout)
         table = self._current(shard, weights)[1].astype(np.float64)
-        outputs: dict[str, list] = {name: [] for name in ("", *self.extra_outputs)}
+        dense = table[len(shard.rows) :].reshape(-1)
+        outputs = []
         for batch in shard.batches(PREDICTION_BATCH):
-            net, logits = self._run(batch, table[batch.used], table[len(shard.rows) :].reshape(-1))
-            outputs[""].append(np.where(self.is_regression, logits.value, logits.sigmoid().value))
-            for name, output in net.extra_outputs.items():
-                outputs[name].append(output.value)
-        joined = {name: np.concatenate(v).round(OUTPUT_DECIMALS) for name, v in outputs.items()}
-        scores = {f"{label}_pred": column for label, column in zip(self.labels, joined.pop("").T)}
-        return scores | {name: from_matrix(matrix) for name, matrix in joined.items()}
+            net, logits = self._run(batch, table[batch.used], dense)
+            outputs.append([tensor.value for tensor in (logits, *net.extra_outputs.values())])
+        logits, *vectors = (np.concatenate(parts).round(OUTPUT_DECIMALS) for parts in zip(*outputs))
+        predictions = np.where(self.is_regression, logits, Tensor(logits).sigmoid().value)
+        columns = {f"{label}_pred": column for label, column in zip(self.labels, predictions.T)}
+        return columns | dict(zip(self.extra_outputs, map(from_matrix, vectors)))
+
+    def _is_fixed(self, rows: np.ndarray) -> np.ndarray:
+        """Whether each weight row is the padding or belongs to a frozen feature."""
+        fixed = rows == 0
+        for start, end in self.frozen:
+            fixed |= (rows >= start) & (rows < end)
+        return fixed
 
     def _run(
         self,
@@ -100,7 +105,7 @@ class Network:
         dense: np.ndarray | None,
         noise: np.random.Generator | None = None,
     ) -> tuple[Net, Tensor]:
-        net = Net(self.settings, self.layout, len(self.labels), batch, embeddings, dense, noise)
+        net = Net(self.settings, self.layout, self.base_logits, batch, embeddings, dense, noise)
         return net, architecture(self.settings.model).logits(net) + self.base_logits
 
     def _initial_net(self) -> Net:
@@ -120,7 +125,7 @@ class Network:
         layers = np.pad(layers, (0, self.n_dense_rows * self.width - len(layers)))
         vectors = _hashed_noise(shard.rows, self.width, self.settings.seed)
         vectors *= self.settings.embedding_scale
-        vectors[0], vectors[:, -1] = 0, 0
+        vectors[self._is_fixed(shard.rows)], vectors[:, -1] = 0, 0
         table = np.concatenate([vectors, layers.reshape(-1, self.width)])
         rows = np.concatenate([shard.rows, -1 - np.arange(self.n_dense_rows)])
         at = find(pa.array(rows), weights["row"])

@@ -87,7 +87,9 @@ def _kept_tokens(feature: FeatureSpec) -> str:
     return sql.let("tokens", token_list(feature), keep("tokens", feature.max_len))
 
 
-def _encode(texts: ArrowColumn, feature: FeatureSpec, entries: pa.Table, unknown_id: int):
+def _encode(
+    texts: ArrowColumn, feature: FeatureSpec, entries: pa.Table, unknown_id: int
+) -> np.ndarray | pa.ListArray:
     ids = np.append(entries["idx"].to_numpy(), unknown_id)
     if feature.type != "sequence":
         return ids[find(texts, entries["token"])]

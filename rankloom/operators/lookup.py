@@ -99,6 +99,11 @@ class SideTable:
         salted = rows.selectExpr("*", f"{salt} AS _salt")
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], "left").drop("_salt")
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The `rows` whose key is in the table. They must not have hot keys."""
+        keys = self.table.select(*self.keys)
+        return rows.join(keys.hint("broadcast" if self.fits else "merge"), self.keys, "left_semi")
+
     def map(
         self,
         rows: DataFrame,

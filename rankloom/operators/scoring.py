@@ -8,7 +8,7 @@ feature's empty-token row times its value, and 'bias' has such a row too. A miss
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -71,41 +71,19 @@ class Fields:
         return self.interactions(2)[-1].sum(axis=1)
 
 
+@dataclass(frozen=True, eq=False)
 class Checkpoint:
-    """The stored weights for the given fields."""
-
-    def __init__(self, weights: DataFrame, categoricals: Sequence[str], numericals: Sequence[str]):
-        self.categoricals, self.numericals = list(categoricals), list(numericals)
-        is_categorical = sql.is_in("feature", categoricals)
-        self._tokens = weights.where(f"{is_categorical} AND token != ''")
-        one_per_field = weights.where(
-            f"({is_categorical} AND token = '{OOV_TOKEN}')"
-            f" OR ({sql.is_in('feature', [*numericals, 'bias'])} AND token = '')"
-        )
-        self._fixed = {row.feature: row for row in one_per_field.collect()}
-
-    def _parameters(self, features: Sequence[str]) -> np.ndarray:
-        """The weight followed by the factors of each feature's token-independent row."""
-        matrix = np.zeros((len(features), 1 + self.n_factors))
-        for i, feature in enumerate(features):
-            if row := self._fixed.get(feature):
-                matrix[i] = [row.weight, *row.factors]
-        return matrix
+    """The stored weights for the given fields, with `n_factors` factors each."""
 
-    @cached_property
-    def n_factors(self) -> int:
-        rows = list(self._fixed.values()) or self._tokens.take(1)
-        if not rows:
-            raise ValueError("the checkpoint has no weights for these fields")
-        return len(rows[0].factors)
-
-    @cached_property
-    def _token_rows(self) -> SideTable:
-        rows = self._tokens.selectExpr("feature", "token", "concat(array(weight), factors) AS row")
-        return SideTable(rows, ["feature", "token"])
+    weights: DataFrame
+    categoricals: Sequence[str]
+    numericals: Sequence[str]
+    n_factors: int
 
     def linear(self, samples: DataFrame, keep: Sequence[str]) -> DataFrame:
         """`logit` and `y_pred` of the linear model. The logit is a regression's output too."""
+        if self.n_factors:
+            return replace(self, n_factors=0).linear(samples, keep)
         scored = self._map(samples, keep, lambda fields: {"logit": fields.linear}, "logit double")
         return scored.selectExpr("*", f"{numbers.sigmoid('logit')} AS y_pred")
 
@@ -167,6 +145,31 @@ class Checkpoint:
 
         return self._map(samples, keep, compute, "products array<double>")
 
+    @property
+    def _rows(self) -> DataFrame:
+        """(feature, token, row), where a row is the weight followed by the factors."""
+        row = "array_prepend(factors, weight)" if self.n_factors else "array(weight)"
+        return self.weights.selectExpr("feature", "token", f"{row} AS row")
+
+    @cached_property
+    def _token_rows(self) -> SideTable:
+        is_token = f"{sql.is_in('feature', self.categoricals)} AND token != ''"
+        return SideTable(self._rows.where(is_token), ["feature", "token"])
+
+    @cached_property
+    def _field_rows(self) -> np.ndarray:
+        """The one row that the bias, each categorical and each numerical has for no known token."""
+        names = ["bias", *self.categoricals, *self.numericals]
+        token = f"if({sql.is_in('feature', self.categoricals)}, '{OOV_TOKEN}', '')"
+        candidates = self._rows.where(sql.is_in("token", [OOV_TOKEN, ""]))
+        stored = candidates.where(f"{sql.is_in('feature', names)} AND token = {token}")
+        matrix = np.zeros((len(names), 1 + self.n_factors))
+        for feature, _, row in stored.collect():
+            if len(row) != 1 + self.n_factors:
+                raise ValueError(f"{feature} has {len(row) - 1} factors, not {self.n_factors}")
+            matrix[names.index(feature)] = row
+        return matrix
+
     def _map(
         self,
         samples: DataFrame,
@@ -176,8 +179,8 @@ class Checkpoint:
     ) -> DataFrame:
         """The columns `keep`, and those that `compute` derives from each sample's fields."""
         categoricals, numericals, width = self.categoricals, self.numericals, 1 + self.n_factors
-        unknown, per_unit = self._parameters(categoricals), self._parameters(numericals)
-        bias = self._parameters(["bias"])[0, 0]
+        bias = self._field_rows[0, 0]
+        unknown, per_unit = np.split(self._field_rows[1:], [len(categoricals)])
 
         def on_batch(batch: pa.Table, side: pa.Table) -> Columns:
             tables = by_feature(side, categoricals)

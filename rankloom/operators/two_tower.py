@@ -27,7 +27,7 @@ from rankloom.tasks import Columns, as_struct, local_table, map_batches, ship_pa
 MAX_CELLS = 1024
 SEEDS_PER_CELL = 32
 # The unit of work is a party of users against a tile of one cell's items.
-TILE_ITEMS = 2048
+TILE_ITEMS = 8192
 PARTY_USERS = 1024
 SAMPLES_PER_CELL = 40
 CLUSTERING_PASSES = 8
@@ -198,17 +198,22 @@ def _matches(parties: DataFrame, tiles: SideTable, k: int, dim: int) -> DataFram
         found = []
         for row, tile_row in enumerate(find(batch["tile"], side["tile"]).tolist()):
             (user_ids, users), (item_ids, items) = unpack(batch, row), unpack(side, tile_row)
-            user, item = _screen(users, items, batch["floors"][row].values.to_numpy())
+            user, item = _screen(users, items, batch["floors"][row].values.to_numpy(), k)
             # Pair by pair, equal vectors get exactly equal scores wherever they lie in a tile.
             logits = np.einsum("ij,ij->i", users[user], items[item])
             best = Ragged(np.bincount(user, minlength=len(users))).smallest(-logits, k)[1]
             found.append((user_ids[user[best]], item_ids[item[best]], logits[best]))
         return dict(zip(("user_index", "item_index", "logit"), map(np.concatenate, zip(*found))))
 
+    if not tiles.fits:
+        # Neighbouring parties then ask for the same tile, and it is sent to them once.
+        parties = parties.sortWithinPartitions("tile")
     return tiles.map(parties, compute, MATCH, lambda blocks: blocks, TILE_ITEMS)
 
 
-def _screen(users: np.ndarray, items: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+def _screen(
+    users: np.ndarray, items: np.ndarray, floors: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
     """The (user, item) positions that may reach the user's floor.
 
     Single precision is twice as fast, and can't overflow once no vector is longer than 1.
@@ -218,7 +223,10 @@ def _screen(users: np.ndarray, items: np.ndarray, floors: np.ndarray) -> tuple[n
     item_length = np.linalg.norm(items, axis=1).max() or 1
     scores = (users / user_lengths).astype(np.float32) @ (items / item_length).astype(np.float32).T
     needed = np.clip(floors[:, None] / user_lengths / item_length, -2, 2) - SCREENING_TOLERANCE
-    return _true_cells(scores >= needed.astype(np.float32))
+    reaches = scores >= needed.astype(np.float32)
+    # For a zero vector all items tie, and the first ones win.
+    reaches[~users.any(axis=1), k:] = False
+    return _true_cells(reaches)
 
 
 def _true_cells(matrix: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -129,39 +129,7 @@ def fit_vocabulary(
     and is no model input, so its vocabulary goes on with the tokens new in valid, then in test.
     `pretrained_keys` holds (token, first_row) per owner; unseen keys follow the unknown id.
     """
-    train = rows.where(f"{SPLIT} = 'train'")
-    meta = [f for f in features if f.type == "meta"]
-    capped = [f for f in features if f.max_features and f not in meta]
-    plain = [f for f in features if f not in meta and f not in capped]
-
-    counts = [count_tokens(rows, meta, [SPLIT])] if meta else []
-    trained = [count_tokens(train, plain)] if plain else []
-    trained += [_most_frequent(count_tokens(train, capped), capped)] if capped else []
-    counts += [part.selectExpr(f"'train' AS {SPLIT}", "*") for part in trained]
-
-    kept = reduce(DataFrame.unionByName, counts).where(
-        f"cnt >= {_option(features, lambda f: 1 if f in meta else f.min_categr_count)}"
-        f" AND token != {_option(features, lambda f: f.missing_token)}"
-    )
-    sharers = [f for f in features if f.share_embedding]
-    sharer_no = _option(features, lambda f: sharers.index(f) + 1 if f in sharers else 0)
-    candidates = kept.selectExpr(
-        f"coalesce({_option(features, lambda f: f.share_embedding)}, feature) AS feature",
-        "token",
-        f"int({sharer_no} + array_position({sql.literal(SPLITS)}, {SPLIT})) AS tier",
-        "-cnt AS place",
-        "cnt",
-        f"if({sharer_no} > 0, 'shared', {SPLIT}) AS origin",
-    )
-    for owner, keys in (pretrained_keys or {}).items():
-        last_tier = len(sharers) + len(SPLITS) + 1
-        candidates = candidates.union(
-            keys.selectExpr(
-                sql.literal(owner), "token", str(last_tier), "first_row", "0L", "'pretrained'"
-            )
-        )
-    if meta or sharers or pretrained_keys:
-        candidates = _first_claims(candidates)
+    candidates = _claims(_kept_counts(rows, features), features, pretrained_keys or {})
     owners = [f for f in features if not f.share_embedding]
     return _numbered(candidates, [f.name for f in owners], [f.name for f in owners if not f.remap])
 
@@ -228,6 +196,25 @@ def _option(features: Sequence[FeatureSpec], get: Callable[[FeatureSpec], Any])
     return sql.case("feature", values, statistics.mode(values.values()))
 
 
+def _kept_counts(rows: DataFrame, features: Sequence[FeatureSpec]) -> DataFrame:
+    """(split, feature, token, cnt) of the tokens that their feature's options let through."""
+    meta = [f for f in features if f.type == "meta"]
+    capped = [f for f in features if f.max_features and f not in meta]
+    plain = [f for f in features if f not in meta and f not in capped]
+
+    train = rows.where(f"{SPLIT} = 'train'")
+    in_train = [count_tokens(train, plain)] if plain else []
+    if capped:
+        in_train.append(_most_frequent(count_tokens(train, capped), capped))
+    counts = [part.selectExpr(f"'train' AS {SPLIT}", "*") for part in in_train]
+    if meta:
+        counts.append(count_tokens(rows, meta, [SPLIT]))
+
+    least = _option(features, lambda f: 1 if f in meta else f.min_categr_count)
+    missing = _option(features, lambda f: f.missing_token)
+    return reduce(DataFrame.union, counts).where(f"cnt >= {least} AND token != {missing}")
+
+
 def _most_frequent(counts: DataFrame, features: Sequence[FeatureSpec]) -> DataFrame:
     """The `max_features` cut. It comes first, so a missing or rare token can use up a place."""
     k = max(feature.max_features for feature in features)
@@ -235,10 +222,32 @@ def _most_frequent(counts: DataFrame, features: Sequence[FeatureSpec]) -> DataFr
     return top.where(f"place <= {_option(features, lambda f: f.max_features)}").drop("place")
 
 
-def _first_claims(candidates: DataFrame) -> DataFrame:
-    """Keep a token's earliest tier; it has at most one candidate in each."""
-    first = "tier = min(tier) OVER (PARTITION BY feature, token) AS is_first"
-    return candidates.selectExpr("*", first).where("is_first").drop("is_first")
+def _claims(
+    counts: DataFrame, features: Sequence[FeatureSpec], pretrained_keys: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Each token of each owner once, with its `tier` and its `place` in the tier.
+
+    The tiers are the owner's own splits, each sharing feature in turn, and the pretrained keys.
+    A token belongs to the first that has it.
+    """
+    sharers = [feature.name for feature in features if feature.share_embedding]
+    sharer_no = sql.case("feature", {name: str(i) for i, name in enumerate(sharers, 1)}, "0")
+    claims = counts.selectExpr(
+        f"coalesce({_option(features, lambda f: f.share_embedding)}, feature) AS feature",
+        "token",
+        f"int({sharer_no} + array_position({sql.literal(SPLITS)}, {SPLIT})) AS tier",
+        "-cnt AS place",
+        "cnt",
+        f"if({sharer_no} > 0, 'shared', {SPLIT}) AS origin",
+    )
+    last_tier = str(len(SPLITS) + len(sharers) + 1)
+    for owner, keys in pretrained_keys.items():
+        values = (sql.literal(owner), "token", last_tier, "first_row", "0L", "'pretrained'")
+        claims = claims.union(keys.selectExpr(*values))
+    if not (sharers or pretrained_keys or any(f.type == "meta" for f in features)):
+        return claims
+    is_first = "tier = min(tier) OVER (PARTITION BY token, feature) AS is_first"
+    return claims.selectExpr("*", is_first).where("is_first").drop("is_first")
 
 
 def _numbered(candidates: DataFrame, names: Sequence[str], identities: Sequence[str]) -> Vocabulary:

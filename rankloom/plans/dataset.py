@@ -106,6 +106,8 @@ class DatasetBuild:
         self.dataset_id = config["dataset_id"]
         self.folder = dataset_folder(spark, config)
         self.paths = {s: config[f"{s}_data"] for s in SPLITS if config.get(f"{s}_data")}
+        if not self.paths:
+            raise ValueError(f"dataset {self.dataset_id!r} names no train, valid or test data")
         held_out = [s for s in SPLITS if config.get(f"{s}_size") or config.get("split_col")]
         self.splits = [split for split in SPLITS if split in self.paths or split in held_out]
 

@@ -48,12 +48,15 @@ CSV_FIELDS = {
 
 def build_dataset_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the CSV files in `csv_lines`, a folder per split, and set their bad lines aside."""
+    lines = table(spark, data_dir, "csv_lines")
+    folders = lines.selectExpr("substring_index(file_name, '/', 1) AS name")
+    delivered = folders.where(sql.is_in("name", SPLITS)).distinct().collect()
     config = {
         "dataset_id": "csv_samples",
         "data_root": str(scratch_folder(spark, "datasets")),
         "data_format": "csv",
         "lines_table": table_path(data_dir, "csv_lines"),
-        **{f"{split}_data": split for split in SPLITS},
+        **{f"{split}_data": split for (split,) in delivered},
         "sep": ",",
         "csv_columns": list(CSV_FIELDS),
         "row_key": ["file_name", "line_no"],

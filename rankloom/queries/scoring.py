@@ -11,10 +11,11 @@ from rankloom.queries.tables import CATEGORICALS, NUMERICALS, table
 from rankloom.storage import materialize
 
 KEY = ["sample_id"]
+N_FACTORS = 10
 
 
 def stored_checkpoint(spark: SparkSession, data_dir: str) -> Checkpoint:
-    return Checkpoint(table(spark, data_dir, "model_weights"), CATEGORICALS, NUMERICALS)
+    return Checkpoint(table(spark, data_dir, "model_weights"), CATEGORICALS, NUMERICALS, N_FACTORS)
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def higher_order_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_pair_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inner products between the embeddings of every two categorical fields of a sample."""
-    checkpoint = Checkpoint(table(spark, data_dir, "model_weights"), CATEGORICALS, [])
+    checkpoint = Checkpoint(table(spark, data_dir, "model_weights"), CATEGORICALS, [], N_FACTORS)
     return checkpoint.pair_products(_samples(spark, data_dir), KEY)
 
 

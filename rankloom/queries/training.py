@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.features.preprocess import preprocess
 from rankloom.features.spec import SPLIT
+from rankloom.functions import lists, numbers
 from rankloom.models.linear import fit_sparse_logistic
 from rankloom.models.settings import Penalty
 from rankloom.plans.config import BASE, Configuration
@@ -195,7 +196,9 @@ def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_two_tower(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a user vector and an item vector whose inner product predicts clicks."""
-    return _held_out_predictions(spark, data_dir, "two_tower")
+    sides = _run(spark, data_dir, "two_tower").predictions.drop("label_pred")
+    y_pred = numbers.sigmoid(lists.dot("user_side", "item_side"))
+    return sides.selectExpr("*", f"{y_pred} AS y_pred")
 
 
 def train_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,7 @@ from rankloom.functions import sql
 from rankloom.functions.ragged import ArrowColumn, columns_of
 from rankloom.operators.lookup import SideTable
 from rankloom.operators.ordering import first_rows
-from rankloom.sources.parquet import require_files
-from rankloom.storage import materialize
+from rankloom.storage import Location, materialize
 from rankloom.tasks import Columns, as_struct, map_batches, spread
 
 # What a non-empty field of each numeric type looks like.
@@ -41,7 +40,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in parallel pieces; a piece's lines follow those of the pieces before it.
     """
     pattern = path if re.search(r"\.csv(\.\w+)?$", path) else f"{path.rstrip('/')}/*.csv*"
-    require_files(spark, pattern, "csv")
+    if not Location(spark, pattern).has_matches():
+        raise FileNotFoundError(f"no csv files at {path}")
     read = spark.read.text(pattern).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS piece",

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from rankloom.functions import sql
 from rankloom.functions.ragged import from_matrix
-from rankloom.sources.parquet import require_files
+from rankloom.storage import Location
 from rankloom.tasks import as_struct, as_table, ship_package
 
 BATCH_ROWS = 10_000
@@ -27,7 +27,8 @@ def read_npz(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     A matrix becomes a list column. `file_path` and `row_index` tell where each row came from.
     """
     pattern = path if path.endswith(".npz") else f"{path.rstrip('/')}/*.npz"
-    require_files(spark, pattern, "npz")
+    if not Location(spark, pattern).has_matches():
+        raise FileNotFoundError(f"no npz files at {path}")
     declared = [f"{sql.quote(name)} {kind}" for name, kind in columns.items()]
     schema = as_struct(", ".join(["file_path string", "row_index bigint", *declared]))
     arrow_schema, names = to_arrow_schema(schema), list(columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,19 +19,14 @@ from rankloom.storage import Location, commit, staging
 BLOCK_DIGITS = 8
 
 
-def require_files(spark: SparkSession, path: str, data_format: str) -> None:
-    """Fail unless a file, folder or glob pattern leads to at least one file."""
-    if Location(spark, path).matches():
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        if len(listing._jdf.inputFiles()):
-            return
-    raise FileNotFoundError(f"no {data_format} files at {path}")
-
-
 def read_parquet(spark: SparkSession, path: str, n_rows: int | None = None) -> DataFrame:
     """A file, folder or glob pattern as one table; `n_rows` limits the rows of each file."""
-    require_files(spark, path, "parquet")
-    rows = spark.read.parquet(path)
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise FileNotFoundError(f"no parquet files at {path}") from error
+        raise
     return rows if n_rows is None else rows.where(f"_metadata.row_index < {n_rows}")
 
 

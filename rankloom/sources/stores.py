@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rankloom.functions import sql
+from rankloom.operators.lookup import SideTable
 from rankloom.operators.vocabulary import (
     SCHEMA,
     Extent,
@@ -20,9 +21,11 @@ from rankloom.operators.vocabulary import (
     reserved_entries,
     vocabulary_from_counts,
 )
-from rankloom.storage import FINISHED, Location, publishing
+from rankloom.storage import FINISHED, Location, materialize, publishing
 from rankloom.tasks import as_struct, local_table
 
+TOKEN_KEY = ["feature", "token"]
+
 
 @dataclass(frozen=True)
 class Series:
@@ -66,8 +69,8 @@ class VocabularyStore:
             return
         if merged and delivery < merged[-1]:
             raise ValueError(f"delivery {delivery} comes after delivery {merged[-1]}")
-        before = self.extents(merged[-1]) if merged else dict.fromkeys(self.features, Extent())
-        unseen = counts.join(self._tokens(merged), ["feature", "token"], "left_anti")
+        before = self._latest_extents(merged)
+        unseen = counts.join(self.known(counts).table, TOKEN_KEY, "left_anti")
         added = vocabulary_from_counts(unseen, self.features)
 
         taken = sql.case("feature", {name: str(e.unknown_id - 1) for name, e in before.items()})
@@ -79,6 +82,18 @@ class VocabularyStore:
             shifted.write.parquet(str(staged))
             (staged / "_extents.json").write_json({name: asdict(e) for name, e in after.items()})
 
+    def known(self, tokens: DataFrame) -> SideTable:
+        """A (feature, token, idx) table with at least the stored ones of some distinct tokens.
+
+        A store that has grown large is only scanned for a small delivery, and not shuffled.
+        """
+        merged = self.deliveries.finished()
+        n_bytes = sum(extent.n_bytes for extent in self._latest_extents(merged).values())
+        whole = SideTable(self._tokens(merged).select(*TOKEN_KEY, "idx"), TOKEN_KEY, n_bytes)
+        if whole.fits:
+            return whole
+        return SideTable(materialize(SideTable(tokens, TOKEN_KEY).matching(whole.table)), TOKEN_KEY)
+
     def extents(self, delivery: int) -> dict[str, Extent]:
         """Each vocabulary's size and unknown id as they were after a delivery."""
         recorded = (self.deliveries[delivery] / "_extents.json").read_json()
@@ -87,11 +102,16 @@ class VocabularyStore:
     def current(self) -> Vocabulary:
         """All entries so far; `added_in` is the delivery of a token, and 0 for reserved ids."""
         merged = self.deliveries.finished()
-        extents = self.extents(merged[-1]) if merged else dict.fromkeys(self.features, Extent())
+        extents = self._latest_extents(merged)
         unknown_ids = {name: extent.unknown_id for name, extent in extents.items()}
         reserved = reserved_entries(self.deliveries.parent.spark, unknown_ids)
         return Vocabulary(self._tokens(merged).union(reserved.selectExpr("*", "0")), extents)
 
+    def _latest_extents(self, deliveries: Sequence[int]) -> dict[str, Extent]:
+        if not deliveries:
+            return dict.fromkeys(self.features, Extent())
+        return self.extents(deliveries[-1])
+
     def _tokens(self, deliveries: Sequence[int]) -> DataFrame:
         return self.deliveries.read(f"{SCHEMA}, added_in int", deliveries)
 

@@ -57,6 +57,10 @@ class Location:
     def is_finished(self) -> bool:
         return (self / FINISHED).exists()
 
+    def has_matches(self) -> bool:
+        """Whether any path matches this one as a glob pattern."""
+        return bool(self._fs.globStatus(self._hadoop))
+
     def matches(self) -> list[Location]:
         """The paths that match this one as a glob pattern, sorted."""
         found = self._fs.globStatus(self._hadoop) or []

@@ -11,7 +11,7 @@ from rankloom.features.spec import SPLIT, SPLITS, FeatureSpec
 from rankloom.functions import sql
 from rankloom.operators.vocabulary import count_tokens
 from rankloom.sources.parquet import union_splits, write_splits
-from rankloom.sources.stores import CountStore, Series, VocabularyStore
+from rankloom.sources.stores import TOKEN_KEY, CountStore, Series, VocabularyStore
 from rankloom.storage import Location
 from rankloom.streaming.blocks import BlockStream
 
@@ -39,9 +39,12 @@ def assign_group_ids(
     output = Series(folder / "rows", "batch")
 
     def handle(block: DataFrame, number: int) -> None:
-        store.merge(number, count_tokens(block, [FeatureSpec(group, "meta")]).where("token != ''"))
-        rows = block.selectExpr(*keep, f"string({sql.quote(group)}) AS group_idx")
-        output.write(number, store.current().lookup.replace(rows, {"group_idx": group}, "idx"))
+        counts = count_tokens(block, [FeatureSpec(group, "meta")]).where("token != ''")
+        store.merge(number, counts)
+        keyed = block.selectExpr(
+            *keep, f"{sql.literal(group)} AS feature", f"string({sql.quote(group)}) AS token"
+        )
+        output.write(number, store.known(counts).join(keyed).selectExpr(*keep, "idx AS group_idx"))
 
     stream.for_each(handle, folder)
     return output.read(stream.empty().selectExpr(*keep, "0L AS group_idx").schema)
@@ -55,7 +58,7 @@ def count_train_tokens(
     `vocabulary_from_counts` refits from them without reading old blocks again.
     """
     schema = "feature string, token string, cnt bigint"
-    store = CountStore(folder / "counts", schema, ["feature", "token"])
+    store = CountStore(folder / "counts", schema, TOKEN_KEY)
 
     def handle(block: DataFrame, number: int) -> None:
         counts = count_tokens(block.where(f"{SPLIT} = 'train'"), features)

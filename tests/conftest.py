@@ -13,7 +13,8 @@ from tests.support import LARGE_DATA_SETTINGS, session_settings
 def spark():
     # Tiny tables never repay the JVM's optimising compiler.
     jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    session = local_session(settings={"spark.driver.extraJavaOptions": jvm})
+    # Each task may fail once, as it would when its executor is lost.
+    session = local_session("*,2", {"spark.driver.extraJavaOptions": jvm})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -153,8 +153,10 @@ def test_every_train_row_is_dealt_once(spark, configuration, folder):
     assert sorted(dealt) == sorted(model.network.layout.pack(train.rows, [], ["y"]).collect())
 
 
-def test_sparse_weights_reach_the_least_objective(spark, samples):
-    rows = samples.assign(item=samples["item"].fillna(""), y=samples.y.fillna(0), bias="")
+@pytest.mark.parametrize("kept_clicks", [1, 0.1, 0])
+def test_sparse_weights_reach_the_least_objective(spark, samples, kept_clicks):
+    clicks = samples.y.fillna(0) * (samples.id < kept_clicks * N_SAMPLES)
+    rows = samples.assign(item=samples["item"].fillna(""), y=clicks, bias="")
     penalty = Penalty(l1=5e-3, l2=1e-3)
     features = [FeatureSpec(name, "categorical") for name in ("item", "user")]
     given = spark.createDataFrame(rows[["item", "user", "y"]])

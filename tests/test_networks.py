@@ -28,6 +28,7 @@ FEATURES = FeatureMap(
     ),
     ("click", "buy"),
 )
+NO_WEIGHTS = pa.schema({"row": pa.int64(), "vector": pa.list_(pa.float32())}).empty_table()
 each_model = pytest.mark.parametrize("model", ARCHITECTURES)
 
 
@@ -59,7 +60,7 @@ def test_held_out_rows_are_ranked_well(samples, model):
     network = network_of(model)
     packed = packed_for(network, samples)
     train, held_out = packed[:500], packed[500:]
-    weights = pa.schema({"row": pa.int64(), "vector": pa.list_(pa.float32())}).empty_table()
+    weights = NO_WEIGHTS
     for step in range(3):
         weights = pa.table(network.train(train, weights, 0.02, step))
     predictions = network.predict(held_out, weights)
@@ -76,8 +77,8 @@ def test_gradients_agree_with_finite_differences(samples, model):
 
     def run(table):
         embeddings, dense = table[: len(batch.used)], table[len(batch.used) :].ravel()
-        n_tasks, noise = len(network.labels), np.random.default_rng(2)
-        net = Net(network.settings, network.layout, n_tasks, batch, embeddings, dense, noise)
+        base, noise = network.base_logits, np.random.default_rng(2)
+        net = Net(network.settings, network.layout, base, batch, embeddings, dense, noise)
         logits = ARCHITECTURES[model].logits(net)
         return net, sum(net.extra_losses, logits.softplus().sum())
 
@@ -91,6 +92,14 @@ def test_gradients_agree_with_finite_differences(samples, model):
     assert slope == pytest.approx((above - below) / 2e-7, rel=1e-4)
 
 
+def test_the_two_towers_alone_give_the_prediction(samples):
+    network = Network(FEATURES, ModelSettings("DSSM"), base_logits=[-2.0])
+    outputs = network.predict(packed_for(network, samples), NO_WEIGHTS)
+    users, items = (np.array(outputs[side].to_pylist()) for side in ("user_side", "item_side"))
+    expected = 1 / (1 + np.exp(-(users * items).sum(axis=1)))
+    np.testing.assert_allclose(outputs["click_pred"], expected, rtol=1e-6)
+
+
 def test_a_sequence_is_pooled_as_its_feature_encoder_says(samples):
     def factors(encoder):
         chosen = FEATURES.select(["seen"], [{"name": "seen", "feature_encoder": encoder}])

@@ -31,7 +31,7 @@ FIELDS = [
 @pytest.fixture
 def checkpoint(spark):
     schema = "feature string, token string, weight float, factors array<float>"
-    return Checkpoint(local_table(spark, WEIGHTS, schema), ["a", "b"], ["m", "n"])
+    return Checkpoint(local_table(spark, WEIGHTS, schema), ["a", "b"], ["m", "n"], n_factors=2)
 
 
 @pytest.fixture

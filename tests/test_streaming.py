@@ -13,13 +13,14 @@ from rankloom.features.encoder import Encoder
 from rankloom.features.spec import TableSpec
 from rankloom.models.settings import ModelSettings
 from rankloom.operators.metrics import Scores
+from rankloom.session import BROADCAST_BYTES
 from rankloom.sources.stores import Series
 from rankloom.streaming.blocks import BlockStream
 from rankloom.streaming.features import assign_group_ids, count_train_tokens, encode_blocks
 from rankloom.streaming.predictions import evaluate_blocks, score_blocks
 from rankloom.streaming.training import train_on_blocks
 from rankloom.tasks import local_table
-from tests.support import as_tuples
+from tests.support import as_tuples, session_settings
 
 SCHEMA = "id bigint, split string, user string, y double, p double"
 BLOCKS = [
@@ -81,8 +82,10 @@ def test_encoded_blocks_equal_one_batch(interrupted, all_rows, folder):
     assert as_tuples(encoded.select(*expected.columns)) == as_tuples(expected)
 
 
-def test_group_ids_grow_and_never_change(interrupted, folder):
-    ids = interrupted(lambda stream: assign_group_ids(stream, "user", ["id"], folder / "job"))
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100", "10000"])
+def test_group_ids_grow_and_never_change(spark, interrupted, folder, broadcast_bytes):
+    with session_settings(spark, {BROADCAST_BYTES.key: broadcast_bytes}):
+        ids = interrupted(lambda stream: assign_group_ids(stream, "user", ["id"], folder / "job"))
     assert [idx for _, idx in as_tuples(ids)] == [2, 1, 1, 3, 2, None, None, 3, 4]
 
 
