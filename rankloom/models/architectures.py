@@ -274,16 +274,20 @@ def layered_extraction(net: Net) -> Tensor:
 
 @dataclass(frozen=True)
 class Architecture:
-    """A model function. One that is not `multi_task` learns a dataset's first label only, and
-    a `field_aware` one has `embedding_dim` values for each field in every vector."""
+    """A model function, and what it needs.
+
+    One that is not `multi_task` learns a dataset's first label only. A `field_aware` one has
+    `embedding_dim` values for each field in every vector, and a `linear` one has no vectors.
+    """
 
     logits: Callable[[Net], Tensor]
     multi_task: bool = False
     field_aware: bool = False
+    linear: bool = False
 
 
 ARCHITECTURES = {
-    "LR": Architecture(Net.first_order),
+    "LR": Architecture(Net.first_order, linear=True),
     "FM": Architecture(factorization_machine),
     "DNN": Architecture(feed_forward),
     "WideDeep": Architecture(wide_and_deep),

@@ -78,7 +78,7 @@ class NetworkModel:
         no_weights = local_table(train.rows.sparkSession, [], WEIGHTS)
         model = cls(feature_map, settings, base_logits, no_weights)
         tables = [model.weights]
-        for feature in (f for f in feature_map.features if f.pretrained_emb):
+        for feature in model.network.pretrained:
             dim = feature.pretrain_dim or feature.embedding_dim
             if (feature.pretrain_usage, dim) != ("init", model.network.width - 1):
                 raise ValueError(

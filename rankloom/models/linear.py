@@ -9,11 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from rankloom.features.spec import FeatureSpec
 from rankloom.functions import sql
@@ -58,7 +59,7 @@ def fit_linear(model: NetworkModel, train: TrainRows) -> NetworkModel:
         model.settings.max_iterations,
         network.is_regression[0],
     )
-    fitted = estimator.fit(_examples(packed, lambda batch: _one_hot(batch, layout), size))
+    fitted = _fit(estimator, _examples(packed, lambda batch: _one_hot(batch, layout), size))
 
     per_id, per_value = np.split(fitted.coefficients.toArray(), [layout.n_rows])
     ids = np.flatnonzero(per_id)
@@ -114,14 +115,14 @@ def _fit_slots(packed: DataFrame, size: int, n_rows: int, penalty: Penalty) -> n
     """The best weights of the `slots`, some of which may be set in every row.
 
     Spark ML gives a constant column no weight. So an example without any slot joins the rows and
-    weighs as much as all of them. Its own loss is constant; theirs is halved, and so is the penalty.
+    weighs as much as all of them. Its loss is constant; theirs is halved, and so is the penalty.
     """
     schema = "slots array<bigint>, _labels array<double>, weight double"
     blank = local_table(packed.sparkSession, [([], [1.0], float(n_rows))], schema)
     weighted = packed.selectExpr("*", "1D AS weight").union(blank)
     estimator = _estimator(Penalty(penalty.l1 / 2, penalty.l2 / 2), MAX_SPARSE_ITERATIONS)
     estimator.setFitIntercept(False).setWeightCol("weight")
-    fitted = estimator.fit(_examples(weighted, _filled_slots, size, keep=["weight"]))
+    fitted = _fit(estimator, _examples(weighted, _filled_slots, size, keep=["weight"]))
     return fitted.coefficients.toArray()
 
 
@@ -140,6 +141,15 @@ def _estimator(
     return LogisticRegression(family="binomial", **options)
 
 
+def _fit(estimator: Estimator, examples: DataFrame) -> Model:
+    """Spark ML reads its input twice before it has a cache of its own."""
+    examples.persist(StorageLevel.DISK_ONLY)
+    try:
+        return estimator.fit(examples)
+    finally:
+        examples.unpersist()
+
+
 def _filled_slots(batch: pa.Table) -> Entries:
     shape, slots = Ragged.of(batch["slots"])
     sample = shape.row[slots.is_valid().to_numpy()]
@@ -187,4 +197,4 @@ def _examples(
 
     schema = packed.select(*keep).schema.add("label", "double").add("features", VectorUDT())
     examples = map_batches(packed, compute, schema)
-    return materialize(examples.withMetadata("features", {"ml_attr": {"num_attrs": size}}))
+    return examples.withMetadata("features", {"ml_attr": {"num_attrs": size}})

@@ -38,16 +38,18 @@ class Network:
         n_values = len(self.layout.value_owners)
         n_fields = len(self.layout.categories) + len(self.layout.pooled)
         n_fields += min(n_values, settings.numeric_fields or n_values)
-        field_aware = architecture(settings.model).field_aware
-        self.width = settings.embedding_dim * (n_fields if field_aware else 1) + 1
+        form = architecture(settings.model)
+        n_vectors = 0 if form.linear else n_fields if form.field_aware else 1
+        self.width = n_vectors * settings.embedding_dim + 1
+        self.pretrained = [f for f in feature_map.features if f.pretrained_emb and n_vectors]
 
         blank = self._initial_net()
         self.n_dense_rows = -(-sum(p.value.size for p in blank.parameters) // self.width)
         self.extra_outputs = list(blank.extra_outputs)
         self.frozen = [
             (self.layout.first_row[f.name], self.layout.first_row[f.name] + f.vocab_size)
-            for f in feature_map.features
-            if f.pretrained_emb and f.freeze_emb
+            for f in self.pretrained
+            if f.freeze_emb
         ]
 
     def train(self, packed: pa.Table, weights: pa.Table, rate: float, step: int) -> Columns:

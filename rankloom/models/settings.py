@@ -12,7 +12,13 @@ from rankloom.features.spec import as_list
 TASKS = ("binary_classification", "regression")
 # Other names under which configurations give a setting.
 SYNONYMS = {
-    "hidden_units": ("dnn_hidden_units", "expert_hidden_units", "bottom_hidden_units"),
+    "hidden_units": (
+        "dnn_hidden_units",
+        "parallel_dnn_hidden_units",
+        "expert_hidden_units",
+        "bottom_hidden_units",
+    ),
+    "num_layers": ("num_cross_layers", "attention_layers"),
     "embedding_regularizer": ("regularizer",),
     "net_regularizer": ("regularizer",),
     "target_field": ("din_target_field", "dien_target_field", "bst_target_field"),
@@ -96,6 +102,11 @@ class ModelSettings:
                 chosen[setting.name] = float(given[0]) if setting.type == "float" else given[0]
         return cls(**chosen | {"optimizer": chosen.get("optimizer", "adam").lower()})
 
+    @classmethod
+    def names(cls) -> set[str]:
+        """Every name under which a configuration can give one of the settings."""
+        return {setting.name for setting in fields(cls)}.union(*SYNONYMS.values())
+
     def is_regression(self, n_labels: int) -> list[bool]:
         tasks = [self.task] * n_labels if isinstance(self.task, str) else self.task
         if len(tasks) != n_labels:

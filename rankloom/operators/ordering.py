@@ -11,7 +11,6 @@ read several times, so materialize one that is costly to compute.
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -144,17 +143,16 @@ class Slicing:
         Each step of the search is a column of its own, which Spark compiles; a loop written as a
         lambda would be interpreted.
         """
-        keyed = rows.selectExpr("*", f"{_sort_key(self.groups, self.order)} AS _key")
-        listed = F.lit(f"[{','.join(self.cuts)}]")
-        cuts = F.from_json(listed, ArrayType(keyed.select("_key").schema[0].dataType), EXACT_JSON)
+        key = _sort_key(self.groups, self.order)
+        key_type = rows.selectExpr(key).schema[0].dataType.toNullable()
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(key_type), EXACT_JSON)
+        keyed = rows.select("*", F.expr(key).cast(key_type).alias("_key"), cuts.alias("_cuts"))
         steps, passed = {}, "0"
         for power in reversed(range(len(self.cuts).bit_length())):
             reached = f"get(_cuts, {passed} + {2**power - 1}) <= _key"
             steps[f"_passed{power}"] = f"{passed} + if({reached}, {2**power}, 0)"
             passed = f"_passed{power}"
-        searched = keyed.select("*", cuts.alias("_cuts")).selectExpr(
-            "*", *(f"{step} AS {name}" for name, step in steps.items())
-        )
+        searched = keyed.selectExpr("*", *(f"{step} AS {name}" for name, step in steps.items()))
         # As a generator's output, the slice is searched once and not again for each later filter.
         return searched.selectExpr("*", f"explode(array({passed})) AS _slice").drop(*steps)
 

@@ -35,15 +35,21 @@ from rankloom.sources.parquet import (
     read_parquet,
     read_splits,
     union_splits,
+    with_position,
     write_blocks,
     write_splits,
 )
-from rankloom.storage import Location, materialize, publishing, report
+from rankloom.storage import Location, materialize, publishing, report, require_apart
 from rankloom.tasks import spread
 
 log = logging.getLogger(__name__)
 
-DATA_FORMATS = ("csv", "parquet", "npz")
+# The data formats, and the columns that tell where in its files a row lies.
+POSITIONS = {
+    "csv": ("file_name", "line_no"),
+    "parquet": ("file_path", "row_index"),
+    "npz": ("file_path", "row_index"),
+}
 # The Spark type of each type of column once it is encoded.
 ENCODED_TYPES = {
     "meta": "bigint",
@@ -97,8 +103,8 @@ class DatasetBuild:
         self.spark = tune_for_wide_rows(spark)
         self.config = config
         self.data_format = config.get("data_format", "csv")
-        if self.data_format not in DATA_FORMATS:
-            raise ValueError(f"unsupported data_format {self.data_format!r}; use {DATA_FORMATS}")
+        if self.data_format not in POSITIONS:
+            raise ValueError(f"unsupported data_format {self.data_format!r}; use {list(POSITIONS)}")
         if config.get("split_col") and self.data_format != "parquet":
             raise ValueError("split_col needs Parquet data")
         self.is_encoded = self.data_format == "npz" or not config.get("rebuild_dataset", True)
@@ -141,6 +147,7 @@ class DatasetBuild:
     def write(self, splits: Sequence[str]) -> StructType:
         """Encode those of `splits` that are unfinished, all in one pass; return their schema."""
         targets = {s: self.folder / s for s in splits if not (self.folder / s).is_finished()}
+        require_apart(self.paths.values(), targets.values())
         unfinished = self.samples
         if len(targets) < len(self.splits):
             unfinished = unfinished.where(sql.is_in(SPLIT, targets))
@@ -167,7 +174,7 @@ class DatasetBuild:
             return rows
         shares = hold_out(
             rows.where(f"{SPLIT} = 'train'"),
-            self.spec.keys,
+            self.spec.keys or POSITIONS[self.data_format],
             sizes["valid"],
             sizes["test"],
             config.get("split_type", "sequential"),
@@ -178,6 +185,8 @@ class DatasetBuild:
     def _read_parquet(self, paths: Mapping[str, str]) -> DataFrame:
         n_rows = self.config.get("n_rows")
         parts = {split: read_parquet(self.spark, path, n_rows) for split, path in paths.items()}
+        if not self.spec.keys:
+            parts = {split: with_position(rows) for split, rows in parts.items()}
         if split_col := self.config.get("split_col"):
             return sql.with_columns(parts["train"], {SPLIT: sql.quote(split_col)})
         return union_splits(parts)

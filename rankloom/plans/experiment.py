@@ -31,6 +31,18 @@ from rankloom.storage import Location, OwnFolder, materialize
 log = logging.getLogger(__name__)
 
 DEFAULT_METRICS = ("logloss", "AUC")
+# What an experiment's configuration holds beside the model's settings.
+RUN_SETTINGS = {
+    "dataset_id",
+    "model_root",
+    "result_table",
+    "use_features",
+    "feature_specs",
+    "metrics",
+    "group_id",
+    "monitor",
+    "monitor_mode",
+}
 
 
 @dataclass(frozen=True)
@@ -87,6 +99,9 @@ class Experiment:
         check_metrics(self.metrics, self.group is not None)
         if self.settings.optimizer == "lbfgs" and self.settings.model != "LR":
             raise ValueError("only the model LR can be fitted with lbfgs")
+        given = {name for name, value in config.items() if value}
+        if ignored := sorted(given - RUN_SETTINGS - ModelSettings.names()):
+            log.warning("%s: the settings %s have no effect", exp_id, ignored)
 
     def run(self, dataset: Dataset) -> Outcome:
         """Train in a new run folder, score with the reloaded best model, and record the result."""

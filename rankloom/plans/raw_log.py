@@ -23,7 +23,7 @@ from rankloom.operators.splits import ratio_sizes, split_in_order
 from rankloom.session import tune_for_wide_rows
 from rankloom.sources.parquet import read_parquet, read_splits, write_splits
 from rankloom.sources.raw_layout import IMPRESSION_LOG, RawLayout
-from rankloom.storage import Location, publishing
+from rankloom.storage import Location, publishing, require_apart
 
 # Files hold about as many rows as keeps all cores busy, within these bounds.
 MIN_FILE_ROWS = 1_000
@@ -54,6 +54,7 @@ def prepare_raw_log(
     targets = {split: folder / split for split in SPLITS}
     described = folder / "config"
     if not described.is_finished():
+        require_apart([source], targets.values())
         log = read_parquet(tune_for_wide_rows(spark), source)
         skipped, layout = layout.missing_from(log.columns), layout.present_in(log.columns)
         dense = _dense_profiles(log, layout)

@@ -69,18 +69,11 @@ EXPERIMENTS: dict[str, dict[str, Any]] = {
     "lr": {
         "dataset_id": "tasks",
         "model": "LR",
-        "embedding_dim": 0,
         "optimizer": "lbfgs",
         "max_iterations": 30,
         "regularizer": 1e-3,
     },
-    "lr_by_epoch": {
-        "dataset_id": "tasks",
-        "model": "LR",
-        "embedding_dim": 0,
-        "epochs": 10,
-        "early_stop_patience": 2,
-    },
+    "lr_by_epoch": {"dataset_id": "tasks", "model": "LR", "epochs": 10, "early_stop_patience": 2},
     "fm": {"dataset_id": "tasks", "model": "FM", "embedding_dim": 10},
     "mlp": {"dataset_id": "tasks", "model": "DNN", "hidden_units": [64, 32]},
     "multitask": {"dataset_id": "tasks", "model": "ShareBottom", "numeric_fields": 4},
@@ -101,7 +94,6 @@ EXPERIMENTS: dict[str, dict[str, Any]] = {
         "dataset_id": "ratings",
         "model": "LR",
         "task": "regression",
-        "embedding_dim": 0,
         "optimizer": "lbfgs",
         "max_iterations": 30,
         "regularizer": 1e-3,

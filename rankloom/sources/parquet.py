@@ -30,6 +30,11 @@ def read_parquet(spark: SparkSession, path: str, n_rows: int | None = None) -> D
     return rows if n_rows is None else rows.where(f"_metadata.row_index < {n_rows}")
 
 
+def with_position(rows: DataFrame) -> DataFrame:
+    """Add each row's `file_path` and `row_index` to what `read_parquet` gave."""
+    return rows.select("*", "_metadata.file_path", "_metadata.row_index")
+
+
 def union_splits(parts: Mapping[str, DataFrame]) -> DataFrame:
     """One table with a split column, from one table per split."""
     tagged = [rows.withColumn(SPLIT, F.lit(split)) for split, rows in parts.items()]

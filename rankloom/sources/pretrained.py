@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rankloom.functions import lists, sql
 from rankloom.operators.ordering import first_rows, number_rows
 from rankloom.sources.npz import read_npz
-from rankloom.sources.parquet import read_parquet
+from rankloom.sources.parquet import read_parquet, with_position
 from rankloom.storage import Location, report
 
 SCHEMA = "row_no bigint, token string, vector array<float>"
@@ -40,8 +40,7 @@ class PretrainedVectors:
         if path.endswith(".npz"):
             rows = read_npz(spark, path, {key: "string", value: "array<float>"})
         else:
-            rows = read_parquet(spark, path)
-            rows = rows.select("*", "_metadata.file_path", "_metadata.row_index")
+            rows = with_position(read_parquet(spark, path))
         entry = (
             f"cast({sql.quote(key)} AS string) AS token",
             f"cast({sql.quote(value)} AS array<float>) AS vector",

@@ -6,11 +6,12 @@ that dies leaves either a finished folder or none that counts.
 
 from __future__ import annotations
 
+import itertools
 import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
@@ -54,6 +55,11 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop)
 
+    def holds(self, other: Location) -> bool:
+        """Whether another path is this one or lies below it."""
+        own, inner = (at._fs.makeQualified(at._hadoop).toString() for at in (self, other))
+        return f"{inner}/".startswith(f"{own}/")
+
     def is_finished(self) -> bool:
         return (self / FINISHED).exists()
 
@@ -127,6 +133,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def require_apart(sources: Iterable[str], targets: Iterable[Location]) -> None:
+    """Fail if a job's output would take the place of its input."""
+    for source, target in itertools.product(sources, targets):
+        if target.holds(Location(target.spark, source)):
+            raise ValueError(f"the source {source} lies where {target} is to be written")
+
+
 def commit(staged: Location, target: Location) -> None:
     """Rename a completely written folder to `target` and mark it finished.
 

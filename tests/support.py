@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -36,6 +38,22 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def start_jobs(request, spark: SparkSession, data_dir: str) -> Iterator[dict[Callable, Future]]:
+    """For a fixture: the Arrow result of the `job` of each selected test that uses it.
+
+    A job on small tables leaves most cores idle, so a few run side by side.
+    """
+
+    def run(job: Callable) -> pa.Table:
+        return job(spark, data_dir).toArrow()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with a view for each Parquet table in `data_dir`."""
     with duckdb.connect() as connection:

@@ -73,6 +73,18 @@ def test_held_out_sizes_are_counts_or_fractions(spark, config, size):
     assert built(spark, undivided) == ENCODED
 
 
+def test_without_a_key_rows_are_held_out_by_position(spark, config):
+    keyless = config | {"split_col": None, "row_key": None, "test_size": 2}
+    rows = build_dataset(spark, keyless).rows
+    assert sorted(rows.collect()) == [
+        (0.0, 1, "train"),
+        (0.0, 2, "train"),
+        (0.0, 3, "test"),
+        (1.0, 1, "train"),
+        (1.0, 3, "test"),
+    ]
+
+
 def test_splits_can_be_written_in_blocks(spark, config, tmp_path):
     assert built(spark, config | {"data_block_size": 2}) == ENCODED
     files = sorted((tmp_path / "shop" / "train").glob("*/*.parquet"))
@@ -99,6 +111,8 @@ def test_unusable_sources_fail(spark, config, tmp_path):
         build_dataset(spark, config | {"data_format": "xlsx"})
     with pytest.raises(FileNotFoundError):
         build_dataset(spark, config | {"train_data": str(tmp_path / "absent")})
+    with pytest.raises(ValueError, match="is to be written"):
+        build_dataset(spark, config | {"train_data": str(tmp_path / "shop" / "train" / "*")})
 
 
 def test_encoded_samples_are_registered_and_stay_as_they_are(spark, config, tmp_path):

@@ -12,7 +12,7 @@ from rankloom.models.training import train_epochs
 from rankloom.operators.monitor import Monitor
 from rankloom.plans.config import Configuration
 from rankloom.plans.dataset import build_dataset
-from rankloom.plans.experiment import result_table, run_experiment
+from rankloom.plans.experiment import Experiment, result_table, run_experiment
 from rankloom.plans.prediction import Predictor
 from rankloom.plans.tuning import Search
 from rankloom.queries.tables import table
@@ -109,7 +109,7 @@ def test_a_saved_model_finds_its_side_tables(spark, odd_tables):
     [
         (None, KeyError, "unknown experiment id"),
         ({"dataset_id": "other"}, KeyError, "unknown dataset id"),
-        ({"model": "Oracle"}, ValueError, "unknown model"),
+        ({"model": "Guesser"}, ValueError, "unknown model"),
         ({"metrics": ["gAUC"]}, ValueError, "needs a group column"),
         ({"monitor": "AUK"}, ValueError, "unknown metric"),
         ({"optimizer": "lbfgs"}, ValueError, "only the model LR"),
@@ -124,9 +124,15 @@ def test_faulty_experiments_fail_before_any_build(
     assert not (tmp_path / "datasets").exists()
 
 
+def test_settings_without_effect_are_pointed_out(spark, configuration, caplog):
+    settings = configuration.model("factors") | {"learnig_rate": 0.1, "dnn_hidden_units": [4]}
+    assert Experiment(spark, "factors", settings).settings.hidden_units == [4]
+    assert "['learnig_rate']" in caplog.text
+
+
 def test_training_slows_down_stops_and_keeps_the_best_epoch(spark, configuration, folder):
     dataset = build_dataset(spark, configuration.dataset("shop"))
-    settings = ModelSettings("LR", embedding_dim=0, learning_rate=0.1, epochs=10)
+    settings = ModelSettings("LR", learning_rate=0.1, epochs=10)
     train = TrainRows.of(dataset.split("train"), dataset.feature_map, settings)
     model = NetworkModel.untrained(train, dataset.feature_map, settings)
     aucs, seen = [0.6, 0.5, 0.7, 0.7, 0.1], []

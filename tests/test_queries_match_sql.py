@@ -20,7 +20,7 @@ from rankloom.queries import (
     vocabularies,
     vocabularies_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import LARGE_DATA_SETTINGS, assert_same_table, run_sql, start_jobs
 
 JOBS = {
     raw_log.prepare_raw_impressions: raw_log_sql.PREPARED_IMPRESSIONS,
@@ -99,11 +99,24 @@ JOBS = {
 each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 
 
+@pytest.fixture(scope="module")
+def standard_results(request, spark, small_tables):
+    yield from start_jobs(request, spark, small_tables)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_tables):
+    as_if_large = spark.newSession()
+    for key, value in LARGE_DATA_SETTINGS.items():
+        as_if_large.conf.set(key, value)
+    yield from start_jobs(request, as_if_large, odd_tables)
+
+
 @each_job
-def test_on_the_standard_tables(spark, small_tables, job):
-    assert_matches_sql(job(spark, small_tables), JOBS[job], small_tables)
+def test_on_the_standard_tables(standard_results, small_tables, job):
+    assert_same_table(standard_results[job].result(), run_sql(JOBS[job], small_tables))
 
 
 @each_job
-def test_on_odd_rows_with_the_plans_for_large_data(spark, odd_tables, as_if_large, job):
-    assert_matches_sql(job(spark, odd_tables), JOBS[job], odd_tables)
+def test_on_odd_rows_with_the_plans_for_large_data(odd_results, odd_tables, job):
+    assert_same_table(odd_results[job].result(), run_sql(JOBS[job], odd_tables))

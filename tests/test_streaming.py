@@ -110,7 +110,7 @@ def test_metrics_equal_one_pass(interrupted, all_rows, folder):
 
 def test_a_stop_does_not_change_the_trained_model(spark, interrupted, all_rows, folder):
     spec = spec_of(USER | {"category_processor": "hash_bucket", "num_buckets": 1000})
-    settings = ModelSettings("LR", embedding_dim=0, learning_rate=0.1)
+    settings = ModelSettings("LR", learning_rate=0.1)
     resumed = interrupted(lambda stream: train_on_blocks(stream, spec, settings, folder / "job"))
     unbroken = BlockStream(spark, str(folder / "arrivals"), SCHEMA, files_per_batch=1)
     expected = train_on_blocks(unbroken, spec, settings, folder / "unbroken")

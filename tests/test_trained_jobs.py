@@ -6,7 +6,7 @@ import pytest
 
 from rankloom.queries import training
 from rankloom.queries.tables import CATEGORICALS, table_path
-from tests.support import auc
+from tests.support import auc, start_jobs
 
 pytestmark = pytest.mark.slow
 
@@ -20,6 +20,20 @@ CLICK_MODELS = {
 }
 
 
+def for_jobs(*jobs):
+    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
+
+
+@pytest.fixture(scope="module")
+def trained_results(request, spark, large_tables):
+    yield from start_jobs(request, spark, large_tables)
+
+
+@pytest.fixture
+def result(trained_results, job):
+    return trained_results[job].result().to_pandas()
+
+
 def samples_of(tables, name):
     samples = pd.read_parquet(table_path(tables, name)).set_index("sample_id").sort_index()
     return samples[samples.split == "train"], samples[samples.split != "train"]
@@ -29,11 +43,11 @@ def log_loss(labels, scores):
     return -np.mean(labels * np.log(scores) + (1 - labels) * np.log(1 - scores))
 
 
-@pytest.mark.parametrize("job", CLICK_MODELS, ids=lambda job: job.__name__)
-def test_click_models_beat_the_click_rate(spark, large_tables, job):
+@for_jobs(*CLICK_MODELS)
+def test_click_models_beat_the_click_rate(result, large_tables, job):
     name, label, least_auc = CLICK_MODELS[job]
     train, held_out = samples_of(large_tables, name)
-    scored = job(spark, large_tables).toPandas().set_index("sample_id").sort_index()
+    scored = result.set_index("sample_id").sort_index()
     assert list(scored) == ["split", label, "y_pred"]
     assert scored[label].equals(held_out[label].fillna(0))
     assert auc(scored[label], scored.y_pred) >= least_auc
@@ -41,47 +55,48 @@ def test_click_models_beat_the_click_rate(spark, large_tables, job):
     assert log_loss(scored[label], scored.y_pred) < log_loss(scored[label], click_rate)
 
 
-def test_the_raw_log_ends_in_a_useful_model(spark, large_tables):
-    scored = training.run_experiment_wide(spark, large_tables).toPandas()
-    assert scored.row_id.is_unique and scored.y_pred.between(0, 1).all()
-    assert auc(scored.label, scored.y_pred) >= 0.60
+@for_jobs(training.run_experiment_wide)
+def test_the_raw_log_ends_in_a_useful_model(result):
+    assert result.row_id.is_unique and result.y_pred.between(0, 1).all()
+    assert auc(result.label, result.y_pred) >= 0.60
 
 
-def test_both_labels_are_learnt_together(spark, large_tables):
-    scored = training.run_experiment_multitask(spark, large_tables).toPandas()
-    assert auc(scored.click, scored.click_pred) >= 0.66
-    assert auc(scored.conversion, scored.conversion_pred) >= 0.58
+@for_jobs(training.run_experiment_multitask)
+def test_both_labels_are_learnt_together(result):
+    assert auc(result.click, result.click_pred) >= 0.66
+    assert auc(result.conversion, result.conversion_pred) >= 0.58
 
 
-def test_the_towers_multiply_to_the_prediction(spark, large_tables):
-    scored = training.train_two_tower(spark, large_tables).toPandas()
-    logits = (np.stack(scored.user_side) * np.stack(scored.item_side)).sum(axis=1)
-    np.testing.assert_allclose(scored.y_pred, 1 / (1 + np.exp(-logits)), rtol=1e-7)
-    assert auc(scored.label, scored.y_pred) >= 0.60
+@for_jobs(training.train_two_tower)
+def test_the_towers_multiply_to_the_prediction(result):
+    logits = (np.stack(result.user_side) * np.stack(result.item_side)).sum(axis=1)
+    np.testing.assert_allclose(result.y_pred, 1 / (1 + np.exp(-logits)), rtol=1e-7)
+    assert auc(result.label, result.y_pred) >= 0.60
 
 
-@pytest.mark.parametrize("job", [training.train_regression, training.predict_with_saved_model])
-def test_ratings_beat_their_mean(spark, large_tables, job):
+@for_jobs(training.train_regression, training.predict_with_saved_model)
+def test_ratings_beat_their_mean(result, large_tables):
     train, held_out = samples_of(large_tables, "seq_samples")
-    predicted = job(spark, large_tables).toPandas().set_index("sample_id").iloc[:, -1]
+    predicted = result.set_index("sample_id").iloc[:, -1]
     ratings = held_out.rating.fillna(0)
     error = np.linalg.norm(ratings - predicted[ratings.index])
     assert error <= 0.93 * np.linalg.norm(ratings - train.rating.fillna(0).mean())
 
 
-def test_early_stopping_marks_the_last_improved_epoch(spark, large_tables):
-    epochs = training.train_with_early_stopping(spark, large_tables).toPandas()
-    [best] = epochs[epochs.is_best].itertuples()
-    assert best.epoch == epochs.epoch[epochs.improved].max() and best.valid_auc >= 0.63
-    assert len(epochs) == min(best.epoch + 2, 10)
-    np.testing.assert_allclose(epochs.monitor, epochs.valid_auc - epochs.valid_logloss)
+@for_jobs(training.train_with_early_stopping)
+def test_early_stopping_marks_the_last_improved_epoch(result):
+    [best] = result[result.is_best].itertuples()
+    assert best.epoch == result.epoch[result.improved].max() and best.valid_auc >= 0.63
+    assert len(result) == min(best.epoch + 2, 10)
+    np.testing.assert_allclose(result.monitor, result.valid_auc - result.valid_logloss)
 
 
-def test_the_grid_is_complete_and_its_best_is_marked(spark, large_tables):
+@for_jobs(training.grid_search)
+def test_the_grid_is_complete_and_its_best_is_marked(result, large_tables):
     train, _ = samples_of(large_tables, "task_samples")
     counts = [train[name][train[name] != ""].value_counts() for name in CATEGORICALS]
     sizes = {least: 63 + sum(2 + (c >= least).sum() for c in counts) for least in (1, 10)}
-    trials = training.grid_search(spark, large_tables).toPandas().sort_values("run_no")
+    trials = result.sort_values("run_no")
     assert trials[["regularizer", "min_count", "total_features"]].values.tolist() == [
         [penalty, least, size] for penalty in (1e-6, 1e-4, 1e-2) for least, size in sizes.items()
     ]
@@ -89,16 +104,16 @@ def test_the_grid_is_complete_and_its_best_is_marked(spark, large_tables):
     assert best.monitor == trials.monitor.max() and best.valid_auc >= 0.66
 
 
-def test_sparse_weights_are_close_to_optimal(spark, large_tables):
+@for_jobs(training.train_sparse_lr)
+def test_sparse_weights_are_close_to_optimal(result, large_tables):
     train, _ = samples_of(large_tables, "task_samples")
-    fitted = training.train_sparse_lr(spark, large_tables).toPandas()
-    slot_of = {key: slot for slot, key in enumerate(zip(fitted.feature, fitted.token))}
+    slot_of = {key: slot for slot, key in enumerate(zip(result.feature, result.token))}
     tokens = train[CATEGORICALS].fillna("").assign(bias="")
     slots = np.array([[slot_of[name, token] for token in tokens[name]] for name in tokens]).T
-    assert len(np.unique(slots)) == len(fitted)
+    assert len(np.unique(slots)) == len(result)
 
     # Under an L2 penalty, the smallest subgradient bounds the distance to the least objective.
-    weights, penalty = fitted.weight.to_numpy(), 1e-4
+    weights, penalty = result.weight.to_numpy(), 1e-4
     errors = 1 / (1 + np.exp(-weights[slots].sum(axis=1))) - train.click.fillna(0).to_numpy()
     slope = np.bincount(slots.ravel(), errors.repeat(slots.shape[1])) / len(train)
     slope += penalty * (weights + np.sign(weights))
@@ -114,7 +129,6 @@ def test_sparse_weights_are_close_to_optimal(spark, large_tables):
         (training.train_expert_mixtures, 3),
     ],
 )
-def test_every_compared_network_learns(spark, large_tables, job, n_models):
-    trials = job(spark, large_tables).toPandas()
-    assert trials.model.nunique() == n_models and trials.is_best.sum() == 1
-    assert (trials.test_auc > 0.6).all()
+def test_every_compared_network_learns(result, n_models):
+    assert result.model.nunique() == n_models and result.is_best.sum() == 1
+    assert (result.test_auc > 0.6).all()
