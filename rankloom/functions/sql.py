@@ -7,7 +7,7 @@ reaches Spark in one step instead of thousands of calls. Wrap any of them in `F.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,12 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def total(terms: Sequence[str]) -> str:
+    """The sum of one or more terms, nested evenly so that many of them make no deep expression."""
+    half = len(terms) // 2
+    return f"({total(terms[:half])} + {total(terms[half:])})" if half else terms[0]
+
+
 def struct(**fields: str) -> str:
     return f"named_struct({', '.join(f'{literal(k)}, {v}' for k, v in fields.items())})"
 

@@ -9,7 +9,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
@@ -25,7 +24,7 @@ from rankloom.models.settings import Penalty
 from rankloom.operators.lookup import SideTable
 from rankloom.operators.vocabulary import count_tokens, vocabulary_from_counts
 from rankloom.session import BROADCAST_BYTES, MODEL_BYTES
-from rankloom.storage import materialize
+from rankloom.storage import cached, materialize
 from rankloom.tasks import Columns, local_table, map_batches
 
 # With only one class among the labels the best intercept is infinite, and this stands in for it.
@@ -143,11 +142,8 @@ def _estimator(
 
 def _fit(estimator: Estimator, examples: DataFrame) -> Model:
     """Spark ML reads its input twice before it has a cache of its own."""
-    examples.persist(StorageLevel.DISK_ONLY)
-    try:
+    with cached(examples):
         return estimator.fit(examples)
-    finally:
-        examples.unpersist()
 
 
 def _filled_slots(batch: pa.Table) -> Entries:

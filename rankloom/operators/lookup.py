@@ -47,6 +47,8 @@ BLOCK_ROWS = 50_000
 # Every join copies the row. Beyond this many, looking all columns up in one Arrow batch is faster.
 MAX_JOINS = 6
 
+TOKEN_KEY = ["feature", "token"]
+
 
 def value_bytes(value: str, data_type: DataType) -> str:
     """An expression for the uncompressed size of a value."""
@@ -211,7 +213,7 @@ class TokenTable:
                 frozenset(part),
                 SideTable(
                     table.where(sql.is_in("feature", part)),
-                    ["feature", "token"],
+                    TOKEN_KEY,
                     sum(feature_bytes[name] for name in part),
                 ),
             )

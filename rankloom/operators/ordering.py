@@ -30,6 +30,8 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 30
 # Up to this k, Spark keeps only each group's top k rows before it shuffles for a window.
 PARTIAL_TOP_K = Limit("spark.sql.optimizer.windowGroupLimitThreshold", 1000)
+# Spark compiles whole stages only over rows of up to this many columns.
+COMPILED_COLUMNS = Limit("spark.sql.codegen.maxFields", 100)
 # Keys travel as JSON; these formats keep the microseconds of times.
 EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -53,26 +55,14 @@ class Slicing:
     def balanced(
         cls, rows: DataFrame, groups: Sequence[str], order: Sequence[str], n_rows: int | None = None
     ) -> Slicing:
-        """A few slices per shuffle partition, or no cuts if even all groups together are small."""
+        """A few slices of similar size per shuffle partition, from a sample of bounded size.
+
+        There are no cuts if even all groups together are small.
+        """
         spark = rows.sparkSession
         n_rows = rows.count() if n_rows is None else n_rows
-        if groups and n_rows <= SLICE_ROWS.of(spark):
-            return cls(groups, order, [])
-        n_slices = SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark)
-        return cls.sampled(rows, groups, order, n_rows, n_slices)
-
-    @classmethod
-    def sampled(
-        cls,
-        rows: DataFrame,
-        groups: Sequence[str],
-        order: Sequence[str],
-        n_rows: int,
-        n_slices: int,
-    ) -> Slicing:
-        """Up to `n_slices` slices of roughly equal size, from a sample of bounded size."""
-        n_slices = min(n_slices, n_rows, MAX_SLICES)
-        if n_slices < 2:
+        n_slices = min(SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark), n_rows, MAX_SLICES)
+        if n_slices < 2 or (groups and n_rows <= SLICE_ROWS.of(spark)):
             return cls(groups, order, [])
         n_sampled = n_slices * SAMPLES_PER_SLICE
         keys = rows.selectExpr(f"{_sort_key(groups, order)} AS key")
@@ -115,11 +105,6 @@ class Slicing:
             return rows.selectExpr("*", "0 AS _slice")
         return self._located(rows).drop("_key", "_cuts")
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """One sorted partition per slice, in order, with `_slice` added."""
-        by_slice = self.assign(rows).repartitionById(len(self.cuts) + 1, "_slice")
-        return by_slice.sortWithinPartitions(*self.groups, *map(F.expr, self.order))
-
     def running_total(self, rows: DataFrame, amount: str, name: str) -> DataFrame:
         """Add the sum of the integer `amount` over a row and those before it in its group."""
         window = f"""OVER ({partition_by([*self.groups, "_slice"])}
@@ -138,20 +123,22 @@ class Slicing:
         return totals.drop("_slice", "_carried")
 
     def _located(self, rows: DataFrame) -> DataFrame:
-        """Add the sort `_key`, the constant `_cuts`, and the `_slice` found by binary search.
-
-        Each step of the search is a column of its own, which Spark compiles; a loop written as a
-        lambda would be interpreted.
-        """
+        """Add the sort `_key`, the constant `_cuts`, and the `_slice` found by binary search."""
         key = _sort_key(self.groups, self.order)
         key_type = rows.selectExpr(key).schema[0].dataType.toNullable()
         cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(key_type), EXACT_JSON)
         keyed = rows.select("*", F.expr(key).cast(key_type).alias("_key"), cuts.alias("_cuts"))
+        strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
+
+        # Spark compiles steps that are columns of their own, and only interprets a loop. But rows
+        # too wide for a compiled stage would be copied for each such column.
         steps, passed = {}, "0"
-        for power in reversed(range(len(self.cuts).bit_length())):
-            reached = f"get(_cuts, {passed} + {2**power - 1}) <= _key"
-            steps[f"_passed{power}"] = f"{passed} + if({reached}, {2**power}, 0)"
-            passed = f"_passed{power}"
+        if len(keyed.columns) + len(strides) > COMPILED_COLUMNS.of(rows.sparkSession):
+            passed = f"aggregate({sql.literal(strides)}, 0, (n, s) -> {_search_step('n', 's')})"
+        else:
+            for stride in strides:
+                steps[f"_passed{stride}"] = _search_step(passed, str(stride))
+                passed = f"_passed{stride}"
         searched = keyed.selectExpr("*", *(f"{step} AS {name}" for name, step in steps.items()))
         # As a generator's output, the slice is searched once and not again for each later filter.
         return searched.selectExpr("*", f"explode(array({passed})) AS _slice").drop(*steps)
@@ -223,6 +210,11 @@ def _sort_key(groups: Sequence[str], order: Sequence[str]) -> str:
     return sql.struct(**{f"k{i}": key for i, key in enumerate([*map(sql.quote, groups), *order])})
 
 
+def _search_step(passed: str, stride: str) -> str:
+    """The number of cut points known to be passed, after trying to pass `stride` more."""
+    return f"{passed} + if(get(_cuts, {passed} + {stride} - 1) <= _key, {stride}, 0)"
+
+
 def _smallest(keys: DataFrame, at_most: int) -> list[str]:
     ordered = keys.orderBy("key").limit(at_most)
     return [text for (text,) in ordered.select(F.to_json("key", EXACT_JSON)).collect()]

@@ -8,7 +8,7 @@ feature's empty-token row times its value, and 'bias' has such a row too. A miss
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -19,13 +19,21 @@ from pyspark.sql.types import StructType
 
 from rankloom.functions import numbers, sql
 from rankloom.functions.ragged import columns_of, find, from_matrix, to_matrix
-from rankloom.operators.lookup import SideTable, by_feature, explode_tokens, measure
+from rankloom.operators.lookup import (
+    TOKEN_KEY,
+    SideTable,
+    TokenTable,
+    by_feature,
+    explode_tokens,
+    measure,
+)
 from rankloom.operators.vocabulary import OOV_TOKEN
 from rankloom.session import MODEL_BYTES
 from rankloom.tasks import Columns, as_struct
 
 # Rows are scored this many at a time, which keeps their field vectors in the CPU cache.
 RUN_ROWS = 512
+PARAMETERS = "array_prepend(factors, weight) AS row"
 
 
 @dataclass(frozen=True)
@@ -81,10 +89,25 @@ class Checkpoint:
     n_factors: int
 
     def linear(self, samples: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """`logit` and `y_pred` of the linear model. The logit is a regression's output too."""
-        if self.n_factors:
-            return replace(self, n_factors=0).linear(samples, keep)
-        scored = self._map(samples, keep, lambda fields: {"logit": fields.linear}, "logit double")
+        """`logit` and `y_pred` of the linear model. The logit is a regression's output too.
+
+        The numericals are summed up first, so that only narrow rows go through the lookups.
+        """
+        bias, unknown, per_unit = (rows[:, 0].tolist() for rows in self._field_rows)
+        scaled = [
+            f"{numbers.finite_or_zero(sql.quote(name))} * {sql.literal(weight)}"
+            for name, weight in zip(self.numericals, per_unit)
+        ]
+        features = {f"_token{i}": name for i, name in enumerate(self.categoricals)}
+        narrow = samples.selectExpr(
+            *map(sql.quote, keep),
+            f"{sql.total([*map(sql.literal, bias), *scaled])} AS _base",
+            *(f"{sql.quote(name)} AS {column}" for column, name in features.items()),
+        )
+        found = self._token_weights.replace(narrow, features, "weight")
+        terms = [f"coalesce({c}, {sql.literal(weight)})" for c, weight in zip(features, unknown)]
+        logit = sql.total(["_base", *terms])
+        scored = found.selectExpr(*map(sql.quote, keep), f"{logit} AS logit")
         return scored.selectExpr("*", f"{numbers.sigmoid('logit')} AS y_pred")
 
     def factorization_machine(self, samples: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -146,29 +169,31 @@ class Checkpoint:
         return self._map(samples, keep, compute, "products array<double>")
 
     @property
-    def _rows(self) -> DataFrame:
-        """(feature, token, row), where a row is the weight followed by the factors."""
-        row = "array_prepend(factors, weight)" if self.n_factors else "array(weight)"
-        return self.weights.selectExpr("feature", "token", f"{row} AS row")
+    def _of_tokens(self) -> DataFrame:
+        return self.weights.where(f"{sql.is_in('feature', self.categoricals)} AND token != ''")
+
+    @cached_property
+    def _token_weights(self) -> TokenTable:
+        return TokenTable(self._of_tokens.select(*TOKEN_KEY, "weight"))
 
     @cached_property
     def _token_rows(self) -> SideTable:
-        is_token = f"{sql.is_in('feature', self.categoricals)} AND token != ''"
-        return SideTable(self._rows.where(is_token), ["feature", "token"])
+        return SideTable(self._of_tokens.selectExpr(*TOKEN_KEY, PARAMETERS), TOKEN_KEY)
 
     @cached_property
-    def _field_rows(self) -> np.ndarray:
-        """The one row that the bias, each categorical and each numerical has for no known token."""
+    def _field_rows(self) -> list[np.ndarray]:
+        """The parameters of the bias, of each categorical's unknown token and of each numerical."""
         names = ["bias", *self.categoricals, *self.numericals]
-        token = f"if({sql.is_in('feature', self.categoricals)}, '{OOV_TOKEN}', '')"
-        candidates = self._rows.where(sql.is_in("token", [OOV_TOKEN, ""]))
-        stored = candidates.where(f"{sql.is_in('feature', names)} AND token = {token}")
+        stored = self.weights.where(
+            f"({sql.is_in('feature', self.categoricals)} AND token = '{OOV_TOKEN}')"
+            f" OR ({sql.is_in('feature', ['bias', *self.numericals])} AND token = '')"
+        )
         matrix = np.zeros((len(names), 1 + self.n_factors))
-        for feature, _, row in stored.collect():
+        for feature, row in stored.selectExpr("feature", PARAMETERS).collect():
             if len(row) != 1 + self.n_factors:
                 raise ValueError(f"{feature} has {len(row) - 1} factors, not {self.n_factors}")
             matrix[names.index(feature)] = row
-        return matrix
+        return np.split(matrix, [1, 1 + len(self.categoricals)])
 
     def _map(
         self,
@@ -179,8 +204,7 @@ class Checkpoint:
     ) -> DataFrame:
         """The columns `keep`, and those that `compute` derives from each sample's fields."""
         categoricals, numericals, width = self.categoricals, self.numericals, 1 + self.n_factors
-        bias = self._field_rows[0, 0]
-        unknown, per_unit = np.split(self._field_rows[1:], [len(categoricals)])
+        bias, unknown, per_unit = self._field_rows
 
         def on_batch(batch: pa.Table, side: pa.Table) -> Columns:
             tables = by_feature(side, categoricals)
@@ -196,7 +220,8 @@ class Checkpoint:
             runs = []
             for start in range(0, batch.num_rows, RUN_ROWS):
                 own = slice(start, start + RUN_ROWS)
-                runs.append(compute(Fields(bias, looked_up[:, own], values[:, own], per_unit)))
+                fields = Fields(bias[0, 0], looked_up[:, own], values[:, own], per_unit)
+                runs.append(compute(fields))
             joined = {name: np.concatenate([run[name] for run in runs]) for name in runs[0]}
             results = {name: from_matrix(v) if v.ndim == 2 else v for name, v in joined.items()}
             return columns_of(batch) | results

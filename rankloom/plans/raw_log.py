@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,15 @@ from pyspark.sql.types import StructType
 
 from rankloom.features.spec import SPLIT, SPLITS
 from rankloom.functions import lists, numbers, sql
-from rankloom.operators.ordering import Slicing
+from rankloom.operators.ordering import MAX_SLICES, Slicing
 from rankloom.operators.raw_profile import code_list, code_text, label_of, profile_dense_lists
-from rankloom.operators.splits import ratio_sizes, split_in_order
+from rankloom.operators.splits import ratio_sizes
 from rankloom.session import tune_for_wide_rows
 from rankloom.sources.parquet import read_parquet, read_splits, write_splits
 from rankloom.sources.raw_layout import IMPRESSION_LOG, RawLayout
 from rankloom.storage import Location, publishing, require_apart
 
-# Files hold about as many rows as keeps all cores busy, within these bounds.
+# Files hold as many rows as keeps all cores busy, within these bounds.
 MIN_FILE_ROWS = 1_000
 MAX_FILE_ROWS = 200_000
 
@@ -62,7 +63,7 @@ def prepare_raw_log(
 
         flat = _clean(_in_time_order(_cut_lists(log, layout, dense), layout, sizes), layout, dense)
         unfinished = {split: at for split, at in targets.items() if not at.is_finished()}
-        write_splits(flat, folder, unfinished, max_file_rows=2 * MAX_FILE_ROWS)
+        write_splits(flat, folder, unfinished, max_file_rows=MAX_FILE_ROWS)
         schema = flat.drop(SPLIT).schema
         _verify(spark.read.parquet(str(targets["train"])), sizes[0], schema, layout, dense)
 
@@ -95,17 +96,25 @@ def _cut_lists(log: DataFrame, layout: RawLayout, dense: DenseProfiles) -> DataF
 
 
 def _in_time_order(log: DataFrame, layout: RawLayout, sizes: Sequence[int]) -> DataFrame:
-    """Add the split, with one sorted partition for each file to be written.
+    """Add the split, with the rows in sorted partitions that follow each other in time.
 
-    The splits' and the files' first keys come from just the times, so the wide rows are read and
-    moved only once.
+    The partitions' first keys come from ranking just the times, so the wide rows move only once.
     """
     n_rows = sum(sizes)
     per_core = math.ceil(n_rows / log.sparkSession.sparkContext.defaultParallelism)
-    n_files = math.ceil(n_rows / min(max(per_core, MIN_FILE_ROWS), MAX_FILE_ROWS))
-    order = [f"coalesce(bigint({sql.quote(layout.time)}), 0L)", sql.quote(layout.key)]
-    files = Slicing.sampled(log, [], order, n_rows, n_files)
-    return files.arrange(split_in_order(log, order, sizes))
+    fewest_rows = math.ceil(n_rows / (MAX_SLICES - len(SPLITS)))
+    slice_rows = max(min(max(per_core, MIN_FILE_ROWS), MAX_FILE_ROWS), fewest_rows)
+    split_at = {
+        rank: split
+        for split, first, size in zip(SPLITS, accumulate(sizes, initial=1), sizes)
+        for rank in range(first, first + size, slice_rows)
+    }
+    time = f"coalesce(bigint({sql.quote(layout.time)}), 0L)"
+    slicing = Slicing.at_ranks(log, [time, sql.quote(layout.key)], list(split_at)[1:], n_rows)
+    split = f"string({sql.literal(list(split_at.values()))}[_slice])"
+    moved = slicing.assign(log).repartitionById(max(len(split_at), 1), "_slice")
+    labelled = moved.selectExpr("*", f"{split} AS {SPLIT}", f"{time} AS _time")
+    return labelled.sortWithinPartitions(SPLIT, "_time", layout.key)
 
 
 def _clean(log: DataFrame, layout: RawLayout, dense: DenseProfiles) -> DataFrame:

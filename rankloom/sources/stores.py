@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rankloom.functions import sql
-from rankloom.operators.lookup import SideTable
+from rankloom.operators.lookup import TOKEN_KEY, SideTable
 from rankloom.operators.vocabulary import (
     SCHEMA,
     Extent,
@@ -24,8 +24,6 @@ from rankloom.operators.vocabulary import (
 from rankloom.storage import FINISHED, Location, materialize, publishing
 from rankloom.tasks import as_struct, local_table
 
-TOKEN_KEY = ["feature", "token"]
-
 
 @dataclass(frozen=True)
 class Series:

@@ -133,6 +133,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a few passes. What gets lost is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def require_apart(sources: Iterable[str], targets: Iterable[Location]) -> None:
     """Fail if a job's output would take the place of its input."""
     for source, target in itertools.product(sources, targets):

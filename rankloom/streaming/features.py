@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from rankloom.features.encoder import Encoder
 from rankloom.features.spec import SPLIT, SPLITS, FeatureSpec
 from rankloom.functions import sql
+from rankloom.operators.lookup import TOKEN_KEY
 from rankloom.operators.vocabulary import count_tokens
 from rankloom.sources.parquet import union_splits, write_splits
-from rankloom.sources.stores import TOKEN_KEY, CountStore, Series, VocabularyStore
+from rankloom.sources.stores import CountStore, Series, VocabularyStore
 from rankloom.storage import Location
 from rankloom.streaming.blocks import BlockStream
 

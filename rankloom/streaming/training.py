@@ -10,7 +10,7 @@ from rankloom.models.distributed import NetworkModel, TrainRows
 from rankloom.models.settings import ModelSettings
 from rankloom.plans.prediction import Predictor
 from rankloom.sources.stores import Series
-from rankloom.storage import Location, commit, staging
+from rankloom.storage import Location, cached, commit, staging
 from rankloom.streaming.blocks import BlockStream
 
 DATASET_ID = "stream"
@@ -27,9 +27,12 @@ def train_on_blocks(
     state, models = folder / "state", Series(folder / "models", "batch")
 
     def handle(block: DataFrame, number: int) -> None:
-        rows = block.where(f"{SPLIT} = 'train'")
-        if models[number].is_finished() or rows.isEmpty():
-            return
+        if not models[number].is_finished():
+            with cached(block.where(f"{SPLIT} = 'train'")) as rows:
+                if rows.count():
+                    learn(rows, number)
+
+    def learn(rows: DataFrame, number: int) -> None:
         if not state.is_finished():
             Encoder.fit(rows, spec, DATASET_ID).save(state)
         encoder = Encoder.load(state, DATASET_ID, spec.hooks)

@@ -62,7 +62,9 @@ def test_copies_of_one_row_are_ranked_by_many_tasks(spark, as_if_large):
     assert max(Counter(task for *_, task in found).values()) < 1000
 
 
-def test_slices_begin_exactly_at_the_wanted_ranks(rows, entries):
+@pytest.mark.parametrize("more_columns", [0, 120])
+def test_slices_begin_exactly_at_the_wanted_ranks(rows, entries, more_columns):
+    rows = rows.selectExpr("*", *(f"id AS c{i}" for i in range(more_columns)))
     ranks = [1, 2, 1500, 3000]
     sliced = Slicing.at_ranks(rows, ["name", "id"], ranks, len(entries)).assign(rows)
     ordered = sorted(entries, key=lambda e: (e[3], e[0]))
