@@ -94,6 +94,15 @@ class Encoder:
             return replace(feature, vocab_size=self.vocabulary.extents[feature.owner].size)
         return feature
 
+    def embeddings(self, name: str) -> DataFrame:
+        """A feature's pretrained vectors as the (idx, embedding) rows that a model starts from."""
+        vectors = self.pretrained[name]
+        matrix = vectors.matrix(self.vocabulary.table.where(f"feature = {sql.literal(name)}"))
+        if self.feature_map[name].freeze_emb:
+            return matrix.select("idx", "embedding")
+        hidden = vectors.trainable("embedding", "idx", self.vocabulary.extents[name].unknown_id)
+        return matrix.selectExpr("idx", f"{hidden} AS embedding")
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Raw rows as model inputs: keys, split, labels, and the features in declared order."""
         if self.is_declared:

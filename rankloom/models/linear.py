@@ -9,7 +9,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
@@ -24,7 +23,7 @@ from rankloom.models.settings import Penalty
 from rankloom.operators.lookup import SideTable
 from rankloom.operators.vocabulary import count_tokens, vocabulary_from_counts
 from rankloom.session import BROADCAST_BYTES, MODEL_BYTES
-from rankloom.storage import cached, materialize
+from rankloom.storage import materialize
 from rankloom.tasks import Columns, local_table, map_batches
 
 # With only one class among the labels the best intercept is infinite, and this stands in for it.
@@ -58,7 +57,7 @@ def fit_linear(model: NetworkModel, train: TrainRows) -> NetworkModel:
         model.settings.max_iterations,
         network.is_regression[0],
     )
-    fitted = _fit(estimator, _examples(packed, lambda batch: _one_hot(batch, layout), size))
+    fitted = estimator.fit(_examples(packed, lambda batch: _one_hot(batch, layout), size))
 
     per_id, per_value = np.split(fitted.coefficients.toArray(), [layout.n_rows])
     ids = np.flatnonzero(per_id)
@@ -121,7 +120,7 @@ def _fit_slots(packed: DataFrame, size: int, n_rows: int, penalty: Penalty) -> n
     weighted = packed.selectExpr("*", "1D AS weight").union(blank)
     estimator = _estimator(Penalty(penalty.l1 / 2, penalty.l2 / 2), MAX_SPARSE_ITERATIONS)
     estimator.setFitIntercept(False).setWeightCol("weight")
-    fitted = _fit(estimator, _examples(weighted, _filled_slots, size, keep=["weight"]))
+    fitted = estimator.fit(_examples(weighted, _filled_slots, size, keep=["weight"]))
     return fitted.coefficients.toArray()
 
 
@@ -140,12 +139,6 @@ def _estimator(
     return LogisticRegression(family="binomial", **options)
 
 
-def _fit(estimator: Estimator, examples: DataFrame) -> Model:
-    """Spark ML reads its input twice before it has a cache of its own."""
-    with cached(examples):
-        return estimator.fit(examples)
-
-
 def _filled_slots(batch: pa.Table) -> Entries:
     shape, slots = Ragged.of(batch["slots"])
     sample = shape.row[slots.is_valid().to_numpy()]
@@ -175,6 +168,7 @@ def _examples(
     """(label, features) for Spark ML, with sparse vectors of `size` slots.
 
     Spark's own one-hot encoder describes every slot in the schema, which doesn't scale to ids.
+    The lineage is cut, or every iteration would send the whole plan to the tasks again.
     """
 
     def compute(batch: pa.Table) -> Columns:
@@ -193,4 +187,4 @@ def _examples(
 
     schema = packed.select(*keep).schema.add("label", "double").add("features", VectorUDT())
     examples = map_batches(packed, compute, schema)
-    return examples.withMetadata("features", {"ml_attr": {"num_attrs": size}})
+    return materialize(examples.withMetadata("features", {"ml_attr": {"num_attrs": size}}))

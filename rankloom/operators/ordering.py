@@ -11,10 +11,11 @@ read several times, so materialize one that is costly to compute.
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ class Slicing:
         keys = rows.selectExpr(f"{_sort_key(groups, order)} AS key")
         sample = _smallest(keys.sample(min(1.0, n_sampled / n_rows), seed=0), 2 * n_sampled)
         cuts = [sample[len(sample) * i // n_slices] for i in range(1, n_slices) if sample]
-        distinct = list(dict.fromkeys(cuts))
+        distinct = [next(equal) for _, equal in groupby(cuts, json.loads)]
         return cls(groups, order, distinct, len(distinct) < len(cuts))
 
     @classmethod

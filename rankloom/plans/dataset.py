@@ -77,10 +77,7 @@ class Dataset:
 
     @classmethod
     def of(cls, encoder: Encoder, rows: DataFrame, splits: Sequence[str]) -> Dataset:
-        pretrained = {
-            name: vectors.matrix(encoder.vocabulary.table.where(f"feature = {sql.literal(name)}"))
-            for name, vectors in encoder.pretrained.items()
-        }
+        pretrained = {name: encoder.embeddings(name) for name in encoder.pretrained}
         return cls(encoder, rows, splits, encoder.feature_map, pretrained)
 
     @property

@@ -15,6 +15,7 @@ from rankloom.plans.dataset import DatasetBuild, build_dataset
 from rankloom.queries.tables import (
     CATEGORICAL_COLUMNS,
     CATEGORICALS,
+    COLUMNS,
     CONTEXT_COLUMNS,
     NUMERICAL_COLUMNS,
     NUMERICALS,
@@ -40,10 +41,7 @@ from rankloom.tasks import local_table
 
 BATCH_SIZE = 10_000
 # The fields of a two-label CSV line, in order.
-CSV_FIELDS = {
-    **dict.fromkeys(CATEGORICALS, "string"),
-    **dict.fromkeys(NUMERICALS + TASK_LABELS, "double"),
-}
+CSV_FIELDS = {c: COLUMNS["task_samples"][c] for c in (*CATEGORICALS, *NUMERICALS, *TASK_LABELS)}
 
 
 def build_dataset_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from rankloom.queries.tables import (
     NUMERICALS,
     RECENT_HISTORY,
     sample_spec,
+    schema_of,
     table,
     table_path,
 )
@@ -20,24 +21,10 @@ from rankloom.streaming.blocks import BlockStream
 from rankloom.streaming.features import count_train_tokens, encode_blocks
 from rankloom.streaming.predictions import evaluate_blocks, score_blocks
 
-# What each job declares of its blocks. Other columns in the files are not read.
-ENCODED_BLOCK = """sample_id bigint, split string, label double,
-    item_id string, cate_id string, click_history string"""
-COUNTED_BLOCK = """split string, user_id string, item_id string, cate_id string, brand string,
-    click_history string, cate_history string"""
-FEATURE_BLOCK = ", ".join(
-    [
-        "sample_id bigint",
-        *(f"{name} string" for name in CATEGORICALS),
-        *(f"{name} double" for name in NUMERICALS),
-    ]
-)
-PREDICTION_BLOCK = "exp_id string, split string, click double, click_pred double"
-
 
-def _blocks(spark: SparkSession, data_dir: str, name: str, schema: str) -> BlockStream:
-    """A table's files, as many at a time as there are cores to read them."""
-    cores = spark.sparkContext.defaultParallelism
+def _blocks(spark: SparkSession, data_dir: str, name: str, *columns: str) -> BlockStream:
+    """Some columns of a table's files, as many files at a time as there are cores."""
+    schema, cores = schema_of(name, *columns), spark.sparkContext.defaultParallelism
     return BlockStream(spark, table_path(data_dir, name), schema, files_per_batch=cores)
 
 
@@ -50,8 +37,9 @@ def stream_encode_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     folder = scratch_folder(spark, "encoded")
     encoder = Encoder.fit(table(spark, data_dir, "seq_samples"), spec).save(folder / "state")
-    encoded = encode_blocks(_blocks(spark, data_dir, "seq_samples", ENCODED_BLOCK), encoder, folder)
-    return encoded.select("sample_id", "split", "label", "item_id", "cate_id", "click_history")
+    columns = ["sample_id", "split", "label", "item_id", "cate_id", "click_history"]
+    stream = _blocks(spark, data_dir, "seq_samples", *columns)
+    return encode_blocks(stream, encoder, folder).select(*columns)
 
 
 def stream_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +48,7 @@ def stream_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         {"name": ["user_id", "item_id", "cate_id", "brand"], "type": "categorical"},
         {"name": ["click_history", "cate_history"], "type": "sequence"},
     )
-    stream = _blocks(spark, data_dir, "seq_samples", COUNTED_BLOCK)
+    stream = _blocks(spark, data_dir, "seq_samples", "split", *(f.name for f in spec.features))
     return count_train_tokens(stream, spec.features, scratch_folder(spark, "counts"))
 
 
@@ -72,13 +60,13 @@ def stream_score_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = checkpoint.factorization_machine(block, ["sample_id"])
         return scored.select("sample_id", "logit", "y_pred")
 
-    stream = _blocks(spark, data_dir, "task_samples", FEATURE_BLOCK)
+    stream = _blocks(spark, data_dir, "task_samples", "sample_id", *CATEGORICALS, *NUMERICALS)
     return score_blocks(stream, score, scratch_folder(spark, "scored"))
 
 
 def stream_evaluate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate predictions that arrive in blocks, ending as one pass over all of them would."""
-    stream = _blocks(spark, data_dir, "predictions", PREDICTION_BLOCK)
+    stream = _blocks(spark, data_dir, "predictions", *PER_SPLIT, "click", "click_pred")
     folder = scratch_folder(spark, "evaluation")
     evaluated = evaluate_blocks(stream, "click", "click_pred", PER_SPLIT, folder)
     return evaluated.select(*PER_SPLIT, "n_rows", "positives", "logloss", "auc")

@@ -18,6 +18,67 @@ TASK_LABELS = ["click", "conversion"]
 VECTOR_DIM = 16
 SEED = 2019
 
+_SAMPLE = {"sample_id": "bigint", "split": "string"}
+# The columns of each table. The raw log `impressions` is read with whichever columns it has.
+COLUMNS = {
+    # Samples with text tokens, '^'-joined histories, a click label and a rating.
+    "seq_samples": {
+        **_SAMPLE,
+        "shown_at": "timestamp",
+        **dict.fromkeys(["user_id", "item_id", "cate_id", "brand", "search_terms"], "string"),
+        **dict.fromkeys(["click_history", "cate_history"], "string"),
+        "tag_ids": "array<bigint>",
+        **dict.fromkeys(["price", "label", "rating"], "double"),
+    },
+    # Samples with two labels.
+    "task_samples": {
+        **_SAMPLE,
+        **dict.fromkeys(CATEGORICALS, "string"),
+        **dict.fromkeys(NUMERICALS + TASK_LABELS, "double"),
+    },
+    # More such samples, as the lines of CSV files in a folder per split.
+    "csv_lines": {"file_name": "string", "line_no": "bigint", "line": "string"},
+    # Encoded samples whose histories and item attributes lie in the next two tables.
+    "long_samples": {
+        **_SAMPLE,
+        **dict.fromkeys(["user_index", "item_index", "sample_ms"], "bigint"),
+        **dict.fromkeys(["seq_len", "scene_id", "hour_id"], "int"),
+        "label": "double",
+    },
+    "user_info": {
+        "user_index": "bigint",
+        **dict.fromkeys(["full_item_seq", "full_time_seq", "neg_item_seq"], "array<bigint>"),
+        "user_vector": "array<float>",
+    },
+    "item_info": {
+        **dict.fromkeys(["item_index", "cate_id", "brand_id"], "bigint"),
+        "tag_ids": "array<bigint>",
+        "item_vector": "array<float>",
+    },
+    # Held-out samples as scored by earlier experiments.
+    "predictions": {
+        **_SAMPLE,
+        "exp_id": "string",
+        "group_id": "bigint",
+        **dict.fromkeys([*TASK_LABELS, "click_pred", "conversion_pred"], "double"),
+    },
+    # An earlier checkpoint for the features of `task_samples`, and its feed-forward layers.
+    "model_weights": {
+        "feature": "string",
+        "token": "string",
+        "weight": "float",
+        "factors": "array<float>",
+    },
+    "mlp_weights": {
+        "layer_no": "bigint",
+        "unit_no": "bigint",
+        "bias": "float",
+        "weights": "array<float>",
+    },
+    # Random directions for locality-sensitive hashing.
+    "hash_planes": {"bit_no": "bigint", "plane": "array<float>"},
+}
+
 CATEGORICAL_COLUMNS = {"name": CATEGORICALS, "type": "categorical"}
 NUMERICAL_COLUMNS = {"name": NUMERICALS, "type": "numeric"}
 RECENT_HISTORY = {"type": "sequence", "max_len": 50, "padding": "pre"}
@@ -37,8 +98,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def schema_of(name: str, *columns: str) -> str:
+    """The declared schema of a table, or of some of its columns."""
+    return ", ".join(f"{column} {COLUMNS[name][column]}" for column in columns or COLUMNS[name])
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return tune_for_wide_rows(spark).read.parquet(table_path(data_dir, name))
+    reader = tune_for_wide_rows(spark).read
+    if name in COLUMNS:
+        reader = reader.schema(schema_of(name))
+    return reader.parquet(table_path(data_dir, name))
 
 
 def sample_spec(

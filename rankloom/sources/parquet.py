@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rankloom.features.spec import SPLIT
+from rankloom.features.spec import SPLIT, SPLITS
 from rankloom.functions import sql
 from rankloom.operators.ordering import MAX_SLICES, Slicing, number_rows
 from rankloom.storage import Location, commit, staging
@@ -57,10 +57,13 @@ def write_splits(
 ) -> None:
     """Write the splits named in `targets`, which lie under `root`, in one pass over `rows`.
 
-    Each target appears whole or not at all. A split without rows becomes an empty table.
+    Each target appears whole or not at all. A split without rows becomes an empty table, and
+    a row that belongs to no split at all fails the write.
     """
+    unknown = f"raise_error(concat('unknown split ', coalesce({SPLIT}, 'null')))"
+    is_wanted = f"if({sql.is_in(SPLIT, SPLITS)}, {sql.is_in(SPLIT, targets)}, {unknown})"
     with staging(root) as staged:
-        writer = rows.where(sql.is_in(SPLIT, targets)).write.partitionBy(SPLIT, *subfolders)
+        writer = rows.where(is_wanted).write.partitionBy(SPLIT, *subfolders)
         writer.option("maxRecordsPerFile", max_file_rows).parquet(str(staged))
         for split, target in targets.items():
             written = staged / f"{SPLIT}={split}"

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rankloom.session import tune_for_wide_rows
 from rankloom.storage import Location
 from rankloom.tasks import local_table
 
@@ -37,7 +38,7 @@ class BlockStream:
 
     def for_each(self, handle: Callable[[DataFrame, int], None], folder: Location) -> None:
         """Call `handle(rows, number)` for each batch that the job in `folder` hasn't finished."""
-        reader = self.spark.readStream.schema(self.schema)
+        reader = tune_for_wide_rows(self.spark).readStream.schema(self.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from rankloom.plans.dataset import DatasetBuild, build_dataset
 from tests.support import as_tuples, file_times
@@ -106,6 +107,14 @@ def test_csv_folders_are_built_and_bad_lines_kept(spark, config, tmp_path):
     assert (rejected.line_no, rejected.line) == (4, "b|0")
 
 
+def test_a_row_of_no_known_split_is_not_dropped_silently(spark, config, tmp_path):
+    parts = ["train", "train", "dev", "valid", "test"]
+    pq.write_table(pa.table(SAMPLES | {"part": parts}), tmp_path / "samples.parquet")
+    with pytest.raises(SparkRuntimeException, match="unknown split dev"):
+        build_dataset(spark, config)
+    assert not (tmp_path / "shop" / "train").exists()
+
+
 def test_unusable_sources_fail(spark, config, tmp_path):
     with pytest.raises(ValueError, match="unsupported data_format"):
         build_dataset(spark, config | {"data_format": "xlsx"})

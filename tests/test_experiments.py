@@ -96,6 +96,21 @@ def test_test_labels_influence_nothing(spark, samples, tmp_path):
     np.testing.assert_allclose(*(as_tuples(p.select("id", "y_pred")) for p in predictions))
 
 
+@pytest.mark.parametrize("frozen", [True, False])
+def test_pretrained_vectors_stay_or_are_tuned(spark, configuration, tmp_path, frozen):
+    np.savez(tmp_path / "items.npz", key=["0", "unseen"], value=[[1.0, 2.0], [3.0, 4.0]])
+    vectors = {"pretrained_emb": str(tmp_path / "items.npz"), "pretrain_dim": 2}
+    configuration.datasets["shop"]["feature_cols"] = [
+        {"name": "item", "type": "categorical", "freeze_emb": frozen, **vectors},
+        {"name": "price", "type": "numeric"},
+    ]
+    model = run_experiment(spark, configuration, "factors").model
+    first_row, weights = model.network.layout.first_row["item"], dict(model.weights.collect())
+    commonest, unseen = first_row + 1, first_row + model.feature_map["item"].vocab_size - 1
+    assert (weights[commonest][:2] == [1, 2]) == frozen
+    assert weights[unseen][:2] == ([3, 4] if frozen else [0, 0])
+
+
 def test_a_saved_model_finds_its_side_tables(spark, odd_tables):
     configuration = standard_configuration(spark, odd_tables)
     outcome = run_experiment(spark, configuration, "long_history")

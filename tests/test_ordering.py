@@ -72,6 +72,12 @@ def test_slices_begin_exactly_at_the_wanted_ranks(rows, entries, more_columns):
     assert dict(sliced.select("id", "_slice").collect()) == expected
 
 
+def test_zeros_of_either_sign_are_one_key(spark, as_if_large):
+    zeros = local_table(spark, [(0.0,), (-0.0,), (-0.0,)] * 100, "score double")
+    ranked = number_rows(zeros, [], ["score"], "rank")
+    assert sorted(row.rank for row in ranked.collect()) == list(range(1, 301))
+
+
 def test_cut_points_keep_the_microseconds_of_times(spark):
     times = [(i, datetime(2025, 3, 1) + timedelta(microseconds=i)) for i in range(50)]
     rows = local_table(spark, times, "id int, at timestamp")
