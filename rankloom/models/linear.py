@@ -28,7 +28,8 @@ from rankloom.tasks import Columns, local_table, map_batches
 
 # With only one class among the labels the best intercept is infinite, and this stands in for it.
 CERTAIN_LOGIT = 30.0
-MAX_SPARSE_ITERATIONS = 1000
+# Tables with more tokens than rows would spend hundreds of further passes on the fifth decimal.
+MAX_SPARSE_ITERATIONS = 200
 
 
 class Entries(NamedTuple):

@@ -12,8 +12,9 @@ read several times, so materialize one that is costly to compute.
 from __future__ import annotations
 
 import json
+import math
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
@@ -27,6 +28,7 @@ from rankloom.storage import materialize
 
 # Cut points travel with the plan, so there are never more slices than this.
 MAX_SLICES = 2**15
+MIN_SLICES = 32
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 30
 # Up to this k, Spark keeps only each group's top k rows before it shuffles for a window.
@@ -56,13 +58,14 @@ class Slicing:
     def balanced(
         cls, rows: DataFrame, groups: Sequence[str], order: Sequence[str], n_rows: int | None = None
     ) -> Slicing:
-        """A few slices of similar size per shuffle partition, from a sample of bounded size.
+        """Slices of similar size, at most a few per shuffle partition, from a bounded sample.
 
         There are no cuts if even all groups together are small.
         """
         spark = rows.sparkSession
         n_rows = rows.count() if n_rows is None else n_rows
-        n_slices = min(SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark), n_rows, MAX_SLICES)
+        most = min(SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark), n_rows, MAX_SLICES)
+        n_slices = min(max(math.ceil(n_rows / SLICE_ROWS.of(spark)), MIN_SLICES), most)
         if n_slices < 2 or (groups and n_rows <= SLICE_ROWS.of(spark)):
             return cls(groups, order, [])
         n_sampled = n_slices * SAMPLES_PER_SLICE
@@ -104,7 +107,24 @@ class Slicing:
         """Add `_slice`, the number of cut points at or before each row."""
         if not self.cuts:
             return rows.selectExpr("*", "0 AS _slice")
-        return self._located(rows).drop("_key", "_cuts")
+        strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
+        # A binary search. Spark compiles steps that are columns of their own, and only interprets
+        # a loop. But rows too wide for a compiled stage would be copied for each such column.
+        if len(rows.columns) + len(strides) < COMPILED_COLUMNS.of(rows.sparkSession):
+            cuts = {f"_cuts{stride}": self.cuts[stride - 1 :: 2 * stride] for stride in strides}
+            steps, found = {}, "0"
+            for level in cuts:
+                steps[f"{level}_passed"] = f"2 * {found} + if(get({level}, {found}) <= _key, 1, 0)"
+                found = f"{level}_passed"
+        else:
+            cuts, steps = {"_cuts": self.cuts}, {}
+            found = f"""aggregate({sql.literal(strides)}, 0, (n, stride) ->
+                n + if(get(_cuts, n + stride - 1) <= _key, stride, 0))"""
+        keyed = _with_keys(rows, _sort_key(self.groups, self.order), cuts)
+        searched = keyed.selectExpr("*", *(f"{step} AS {name}" for name, step in steps.items()))
+        # As a generator's output, the slice is searched once and not again for each later filter.
+        sliced = searched.selectExpr("*", f"explode(array({found})) AS _slice")
+        return sliced.drop("_key", *cuts, *steps)
 
     def running_total(self, rows: DataFrame, amount: str, name: str) -> DataFrame:
         """Add the sum of the integer `amount` over a row and those before it in its group."""
@@ -114,7 +134,9 @@ class Slicing:
         if not self.cuts:
             sliced = rows.selectExpr("*", "0 AS _slice", "0L AS _carried")
         else:
-            located = self._located(rows)
+            located = self.assign(rows)
+            if self.groups:
+                located = _with_keys(located, _sort_key(self.groups, []), {"_cuts": self.cuts})
             continued = self._cuts_own_group("_slice - 1")
             carried = sql.literal(self._carried(located, amount, continued))
             sliced = located.selectExpr(
@@ -123,31 +145,11 @@ class Slicing:
         totals = sliced.selectExpr("*", f"_carried + {within} AS {sql.quote(name)}")
         return totals.drop("_slice", "_carried")
 
-    def _located(self, rows: DataFrame) -> DataFrame:
-        """Add the sort `_key`, the constant `_cuts`, and the `_slice` found by binary search."""
-        key = _sort_key(self.groups, self.order)
-        key_type = rows.selectExpr(key).schema[0].dataType.toNullable()
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(key_type), EXACT_JSON)
-        keyed = rows.select("*", F.expr(key).cast(key_type).alias("_key"), cuts.alias("_cuts"))
-        strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-
-        # Spark compiles steps that are columns of their own, and only interprets a loop. But rows
-        # too wide for a compiled stage would be copied for each such column.
-        steps, passed = {}, "0"
-        if len(keyed.columns) + len(strides) > COMPILED_COLUMNS.of(rows.sparkSession):
-            passed = f"aggregate({sql.literal(strides)}, 0, (n, s) -> {_search_step('n', 's')})"
-        else:
-            for stride in strides:
-                steps[f"_passed{stride}"] = _search_step(passed, str(stride))
-                passed = f"_passed{stride}"
-        searched = keyed.selectExpr("*", *(f"{step} AS {name}" for name, step in steps.items()))
-        # As a generator's output, the slice is searched once and not again for each later filter.
-        return searched.selectExpr("*", f"explode(array({passed})) AS _slice").drop(*steps)
-
     def _cuts_own_group(self, cut: str) -> str:
         """Whether a cut point lies inside the row's own group."""
-        same = [f"get(_cuts, {cut}).k{i} <=> _key.k{i}" for i in range(len(self.groups))]
-        return " AND ".join([f"{cut} BETWEEN 0 AND {len(self.cuts) - 1}", *same])
+        if self.groups:
+            return f"get(_cuts, {cut}) <=> _key"
+        return f"{cut} BETWEEN 0 AND {len(self.cuts) - 1}"
 
     def _carried(self, located: DataFrame, amount: str, continued: str) -> list[int]:
         """For each slice, the total that its first group has gathered in earlier slices."""
@@ -211,9 +213,14 @@ def _sort_key(groups: Sequence[str], order: Sequence[str]) -> str:
     return sql.struct(**{f"k{i}": key for i, key in enumerate([*map(sql.quote, groups), *order])})
 
 
-def _search_step(passed: str, stride: str) -> str:
-    """The number of cut points known to be passed, after trying to pass `stride` more."""
-    return f"{passed} + if(get(_cuts, {passed} + {stride} - 1) <= _key, {stride}, 0)"
+def _with_keys(rows: DataFrame, key: str, constants: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add the struct `key` as `_key`, and constant lists of that type from keys given as JSON."""
+    key_type = rows.selectExpr(key).schema[0].dataType.toNullable()
+    lists = [
+        F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(key_type), EXACT_JSON).alias(name)
+        for name, keys in constants.items()
+    ]
+    return rows.select("*", F.expr(key).cast(key_type).alias("_key"), *lists)
 
 
 def _smallest(keys: DataFrame, at_most: int) -> list[str]:

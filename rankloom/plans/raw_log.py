@@ -104,16 +104,15 @@ def _in_time_order(log: DataFrame, layout: RawLayout, sizes: Sequence[int]) -> D
     per_core = math.ceil(n_rows / log.sparkSession.sparkContext.defaultParallelism)
     fewest_rows = math.ceil(n_rows / (MAX_SLICES - len(SPLITS)))
     slice_rows = max(min(max(per_core, MIN_FILE_ROWS), MAX_FILE_ROWS), fewest_rows)
-    split_at = {
-        rank: split
-        for split, first, size in zip(SPLITS, accumulate(sizes, initial=1), sizes)
-        for rank in range(first, first + size, slice_rows)
-    }
+    starts, branches = [], []
+    for split, first, size in zip(SPLITS, accumulate(sizes, initial=1), sizes):
+        starts += range(first, first + size, slice_rows)
+        branches.append(f"WHEN _slice < {len(starts)} THEN '{split}'")
     time = f"coalesce(bigint({sql.quote(layout.time)}), 0L)"
-    slicing = Slicing.at_ranks(log, [time, sql.quote(layout.key)], list(split_at)[1:], n_rows)
-    split = f"string({sql.literal(list(split_at.values()))}[_slice])"
-    moved = slicing.assign(log).repartitionById(max(len(split_at), 1), "_slice")
-    labelled = moved.selectExpr("*", f"{split} AS {SPLIT}", f"{time} AS _time")
+    slicing = Slicing.at_ranks(log, [time, sql.quote(layout.key)], starts[1:], n_rows)
+    moved = slicing.assign(log).repartitionById(max(len(starts), 1), "_slice")
+    split_of_slice = f"CASE {' '.join(branches)} END"
+    labelled = moved.selectExpr("*", f"{split_of_slice} AS {SPLIT}", f"{time} AS _time")
     return labelled.sortWithinPartitions(SPLIT, "_time", layout.key)
 
 

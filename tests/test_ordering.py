@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import accumulate, groupby
@@ -7,7 +8,7 @@ import pytest
 
 from rankloom.operators.ordering import Slicing, first_rows, number_rows, running_total
 from rankloom.tasks import local_table
-from tests.support import as_tuples, session_settings
+from tests.support import as_tuples, physical_plan, session_settings
 
 NAMES = ["", "a", "B", "it's", 'say "x"', "\\", "é", "～", "\U0001f600"]
 SCORES = [0.5, -0.0, 1e-300, 0.1 + 0.2, float("inf"), float("-inf")]
@@ -47,6 +48,17 @@ def test_running_totals_carry_over_slices(rows, entries, as_if_large):
     assert dict(totals.select("id", "total").collect()) == expected
 
 
+def test_a_plan_holds_each_of_many_cut_points_once(spark, as_if_large):
+    rows = spark.range(3000)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        slicing = Slicing.balanced(rows, [], ["concat('cut-', id, ';')"])
+    sliced = slicing.assign(rows)
+    in_plan = Counter(re.findall(r"cut-\d+;", physical_plan(sliced)))
+    assert len(slicing.cuts) > 250 and list(in_plan.values()) == [1] * len(slicing.cuts)
+    expected = {i: sum(cut <= f"cut-{i};" for cut in in_plan) for i in range(3000)}
+    assert dict(sliced.select("id", "_slice").collect()) == expected
+
+
 def test_no_slice_holds_much_of_a_hot_group(rows, entries, as_if_large):
     sliced = Slicing.balanced(rows, ["grp"], ["-score", "name", "id"]).assign(rows)
     sizes = dict(sliced.groupBy("_slice").count().collect())
