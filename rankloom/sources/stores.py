@@ -1,15 +1,18 @@
 """State that grows with numbered deliveries: vocabularies and running counts.
 
 Each delivery adds one finished folder and changes no earlier one. A delivery that comes again,
-such as a block replayed after a stop, finds its folder and changes nothing.
+such as a block replayed after a stop, changes nothing. Folders are folded together in tiers, so
+their number, and how often a row is rewritten, grow only with the logarithm of the deliveries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+import itertools
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rankloom.functions import sql
@@ -21,16 +24,23 @@ from rankloom.operators.vocabulary import (
     reserved_entries,
     vocabulary_from_counts,
 )
-from rankloom.storage import FINISHED, Location, materialize, publishing
+from rankloom.storage import FINISHED, Location, MadeFolder, materialize, publishing
 from rankloom.tasks import as_struct, local_table
 
 
+def _read(spark: SparkSession, folders: Sequence[Location], schema: str | StructType) -> DataFrame:
+    if not folders:
+        return local_table(spark, [], schema)
+    return spark.read.schema(as_struct(schema)).parquet(*map(str, folders))
+
+
 @dataclass(frozen=True)
 class Series:
     """Numbered folders `<label>=N` under one parent, whose names sort in order."""
 
     parent: Location
     label: str
+    _made: dict[int, MadeFolder] = field(default_factory=dict, init=False, compare=False)
 
     def __getitem__(self, number: int) -> Location:
         return self.parent / f"{self.label}={number:08d}"
@@ -39,103 +49,156 @@ class Series:
         marks = (self.parent / f"{self.label}=*" / FINISHED).matches()
         return [int(mark.path.split("/")[-2].partition("=")[2]) for mark in marks]
 
-    def read(self, schema: str | StructType, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The Parquet rows in the given folders, by default in all finished ones."""
-        numbers = self.finished() if numbers is None else numbers
-        if not numbers:
-            return local_table(self.parent.spark, [], schema)
-        paths = [str(self[number]) for number in numbers]
-        return self.parent.spark.read.schema(as_struct(schema)).parquet(*paths)
+    def read(self, schema: str | StructType) -> DataFrame:
+        """The Parquet rows in all finished folders."""
+        return _read(self.parent.spark, [self[number] for number in self.finished()], schema)
 
     def write(self, number: int, rows: DataFrame) -> None:
         if not self[number].is_finished():
-            with publishing(self[number]) as staged:
+            with self.publishing(number) as staged:
                 rows.write.parquet(str(staged))
 
+    @contextmanager
+    def publishing(self, number: int) -> Iterator[Location]:
+        with publishing(self[number]) as staged:
+            yield staged
+        self._made[number] = MadeFolder(self.parent.spark, self[number])
+
+    def discard(self, number: int) -> None:
+        """Remove a superseded folder if this run made it. What an earlier run left stays."""
+        if number in self._made:
+            self._made.pop(number).remove()
+
+
+class Tiers:
+    """Deliveries in folders `tier<T>=<last delivery>`. `fold_every` make one of the next tier."""
+
+    def __init__(self, folder: Location, fold_every: int):
+        self._folder, self._fold_every = folder, fold_every
+        self._series: dict[int, Series] = {}
+
+    def __getitem__(self, tier: int) -> Series:
+        return self._series.setdefault(tier, Series(self._folder, f"tier{tier}"))
+
+    def folders(self) -> list[Location]:
+        """The folders that together hold every delivery once, oldest first."""
+        return [self[tier][number] for number, tier in self._live()]
+
+    def last_delivery(self) -> int:
+        return max((number for number, _ in self._live()), default=-1)
+
+    def fold(self, combine: Callable[[list[Location], Location], None]) -> None:
+        """Let `combine(folders, target)` replace each full tier."""
+        for tier in itertools.count():
+            numbers = [number for number, own in self._live() if own == tier]
+            if len(numbers) < self._fold_every:
+                return
+            with self[tier + 1].publishing(numbers[-1]) as staged:
+                combine([self[tier][number] for number in numbers], staged)
+            for number in numbers:
+                self[tier].discard(number)
+
+    def _live(self) -> list[tuple[int, int]]:
+        names = (mark.path.split("/")[-2] for mark in (self._folder / "tier*" / FINISHED).matches())
+        found = [tuple(map(int, name.removeprefix("tier").split("=")[::-1])) for name in names]
+        live = []
+        for number, tier in sorted(found, reverse=True):
+            if not live or tier >= live[-1][1]:
+                live.append((number, tier))
+        return live[::-1]
+
 
 class VocabularyStore:
     """Vocabularies in which a token never changes its id; only the unknown id moves up."""
 
-    def __init__(self, folder: Location, features: Sequence[str]):
-        self.deliveries = Series(folder, "delivery")
+    def __init__(self, folder: Location, features: Sequence[str], fold_every: int = 16):
+        self._spark, self._tiers = folder.spark, Tiers(folder, fold_every)
         self.features = list(features)
 
-    def merge(self, delivery: int, counts: DataFrame) -> None:
-        """Give the next free ids to the new tokens of a (feature, token, cnt) table."""
-        merged = self.deliveries.finished()
-        if delivery in merged:
-            return
-        if merged and delivery < merged[-1]:
-            raise ValueError(f"delivery {delivery} comes after delivery {merged[-1]}")
-        before = self._latest_extents(merged)
-        unseen = counts.join(self.known(counts).table, TOKEN_KEY, "left_anti")
-        added = vocabulary_from_counts(unseen, self.features)
+    def merge(self, delivery: int, counts: DataFrame) -> DataFrame:
+        """Give the next free ids to the new tokens of a (feature, token, cnt) table.
 
+        Returns (feature, token, idx) with at least all of its tokens. The store is scanned once.
+        """
+        self._tiers.fold(self._combine)
+        merged = self._history(self._tiers.folders())
+        if delivery not in merged and delivery < max(merged, default=delivery):
+            raise ValueError(f"delivery {delivery} comes after delivery {max(merged)}")
+        before = self._latest_extents()
+        known = self._known(counts, sum(extent.n_bytes for extent in before.values()))
+        if delivery in merged:
+            return known
+        added = vocabulary_from_counts(counts.join(known, TOKEN_KEY, "left_anti"), self.features)
         taken = sql.case("feature", {name: str(e.unknown_id - 1) for name, e in before.items()})
         shifted = sql.with_columns(
             added.entries, {"idx": f"idx + {taken}", "added_in": str(delivery)}
         )
         after = {name: before[name].followed_by(added.extents[name]) for name in self.features}
-        with publishing(self.deliveries[delivery]) as staged:
+        with self._tiers[0].publishing(delivery) as staged:
             shifted.write.parquet(str(staged))
-            (staged / "_extents.json").write_json({name: asdict(e) for name, e in after.items()})
-
-    def known(self, tokens: DataFrame) -> SideTable:
-        """A (feature, token, idx) table with at least the stored ones of some distinct tokens.
-
-        A store that has grown large is only scanned for a small delivery, and not shuffled.
-        """
-        merged = self.deliveries.finished()
-        n_bytes = sum(extent.n_bytes for extent in self._latest_extents(merged).values())
-        whole = SideTable(self._tokens(merged).select(*TOKEN_KEY, "idx"), TOKEN_KEY, n_bytes)
-        if whole.fits:
-            return whole
-        return SideTable(materialize(SideTable(tokens, TOKEN_KEY).matching(whole.table)), TOKEN_KEY)
+            recorded = {name: asdict(extent) for name, extent in after.items()}
+            (staged / "_extents.json").write_json({delivery: recorded})
+        return known.union(self._tokens([self._tiers[0][delivery]]).select(known.columns))
 
     def extents(self, delivery: int) -> dict[str, Extent]:
         """Each vocabulary's size and unknown id as they were after a delivery."""
-        recorded = (self.deliveries[delivery] / "_extents.json").read_json()
+        recorded = self._history(self._tiers.folders())[delivery]
         return {name: Extent(**extent) for name, extent in recorded.items()}
 
     def current(self) -> Vocabulary:
         """All entries so far; `added_in` is the delivery of a token, and 0 for reserved ids."""
-        merged = self.deliveries.finished()
-        extents = self._latest_extents(merged)
+        extents = self._latest_extents()
         unknown_ids = {name: extent.unknown_id for name, extent in extents.items()}
-        reserved = reserved_entries(self.deliveries.parent.spark, unknown_ids)
-        return Vocabulary(self._tokens(merged).union(reserved.selectExpr("*", "0")), extents)
+        reserved = reserved_entries(self._spark, unknown_ids).selectExpr("*", "0")
+        return Vocabulary(self._tokens(self._tiers.folders()).union(reserved), extents)
 
-    def _latest_extents(self, deliveries: Sequence[int]) -> dict[str, Extent]:
-        if not deliveries:
-            return dict.fromkeys(self.features, Extent())
-        return self.extents(deliveries[-1])
+    def _known(self, tokens: DataFrame, n_bytes: int) -> DataFrame:
+        """A store that has grown large is only scanned for a small delivery, and not shuffled."""
+        whole = self._tokens(self._tiers.folders()).select(*TOKEN_KEY, "idx")
+        if SideTable(whole, TOKEN_KEY, n_bytes).fits:
+            return whole
+        return materialize(SideTable(tokens, TOKEN_KEY).matching(whole))
 
-    def _tokens(self, deliveries: Sequence[int]) -> DataFrame:
-        return self.deliveries.read(f"{SCHEMA}, added_in int", deliveries)
+    def _latest_extents(self) -> dict[str, Extent]:
+        history = self._history(self._tiers.folders()[-1:])
+        recorded = history[max(history)] if history else dict.fromkeys(self.features, {})
+        return {name: Extent(**extent) for name, extent in recorded.items()}
+
+    def _history(self, folders: Sequence[Location]) -> dict[int, dict]:
+        documents = ((folder / "_extents.json").read_json() for folder in folders)
+        return {int(number): extents for own in documents for number, extents in own.items()}
+
+    def _tokens(self, folders: Sequence[Location]) -> DataFrame:
+        return _read(self._spark, folders, f"{SCHEMA}, added_in int")
+
+    def _combine(self, folders: Sequence[Location], target: Location) -> None:
+        self._tokens(folders).write.parquet(str(target))
+        (target / "_extents.json").write_json(self._history(folders))
 
 
 class CountStore:
     """A table of sums per key. `schema` has the `keys`, and numbers to add up in its other columns.
 
     A delivery writes only its own sums, so it costs the same however large the table has grown.
-    Every so many deliveries the parts are folded into a new total, which keeps reading cheap.
     """
 
     def __init__(
         self, folder: Location, schema: str | StructType, keys: Sequence[str], fold_every: int = 16
     ):
-        self.parts, self.totals = Series(folder, "part"), Series(folder, "total")
-        self.schema, self.keys, self.fold_every = as_struct(schema), list(keys), fold_every
+        self._spark, self._tiers = folder.spark, Tiers(folder, fold_every)
+        self.schema, self.keys = as_struct(schema), list(keys)
 
     def merge(self, delivery: int, counts: DataFrame) -> None:
-        self.parts.write(delivery, counts.to(self.schema))
-        if (delivery + 1) % self.fold_every == 0:
-            self.totals.write(delivery, self.read(delivery))
-
-    def read(self, until: float = float("inf")) -> DataFrame:
-        """The sums over all deliveries, or over those up to a given one."""
-        folded = [number for number in self.totals.finished() if number <= until][-1:]
-        later = [n for n in self.parts.finished() if max(folded, default=-1) < n <= until]
-        rows = self.totals.read(self.schema, folded).union(self.parts.read(self.schema, later))
+        """Add a delivery's counts, unless its number shows that it has come before."""
+        if delivery > self._tiers.last_delivery():
+            self._tiers[0].write(delivery, counts.to(self.schema))
+        self._tiers.fold(lambda folders, target: self._sums(folders).write.parquet(str(target)))
+
+    def read(self) -> DataFrame:
+        """The sums over all deliveries."""
+        return self._sums(self._tiers.folders())
+
+    def _sums(self, folders: Sequence[Location]) -> DataFrame:
         sums = [f"sum({name}) AS {name}" for name in self.schema.names if name not in self.keys]
-        return sql.aggregate(rows, self.keys, *sums)
+        summed = sql.aggregate(_read(self._spark, folders, self.schema), self.keys, *sums)
+        return summed.to(self.schema)

@@ -11,7 +11,7 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
@@ -102,16 +102,20 @@ class Location:
         return json.loads(self.read_text())
 
 
-class OwnFolder(Location):
-    """A folder under a name that this run made up, and so the only kind that it may remove."""
-
-    def __init__(self, parent: Location, purpose: str):
-        super().__init__(parent.spark, f"{parent}/{purpose}-{uuid.uuid4().hex[:16]}")
+class MadeFolder(Location):
+    """A folder that this run made, and so the only kind that it may remove."""
 
     def remove(self) -> None:
         self._fs.delete(self._hadoop, True)
 
 
+class OwnFolder(MadeFolder):
+    """A folder under a name that this run made up."""
+
+    def __init__(self, parent: Location, purpose: str):
+        super().__init__(parent.spark, f"{parent}/{purpose}-{uuid.uuid4().hex[:16]}")
+
+
 def shared_root(spark: SparkSession) -> Location:
     """The application's folder under `spark.checkpoint.dir`, which every executor can reach."""
     context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
@@ -183,6 +187,18 @@ def publishing(target: Location) -> Iterator[Location]:
         commit(staged, target)
 
 
+def require_settings(record: Location, settings: Mapping[str, Any]) -> None:
+    """Note the settings that a job's output is made with, or fail if others are noted already."""
+    given = json.loads(json.dumps(settings, default=str))
+    if not record.is_finished():
+        with publishing(record) as staged:
+            (staged / "settings.json").write_json(given)
+        return
+    noted = (record / "settings.json").read_json()
+    if changed := [name for name in given if given[name] != noted.get(name)]:
+        raise ValueError(f"{record.parent} was made with other settings: {changed}")
+
+
 def write_table(rows: DataFrame, folder: Location) -> DataFrame:
     """Write `rows` as Parquet into a new folder, and return them as read from there."""
     rows.write.parquet(str(folder))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from rankloom.features.encoder import Encoder
 from rankloom.features.spec import SPLIT, SPLITS, FeatureSpec
 from rankloom.functions import sql
-from rankloom.operators.lookup import TOKEN_KEY
+from rankloom.operators.lookup import TOKEN_KEY, SideTable
 from rankloom.operators.vocabulary import count_tokens
 from rankloom.sources.parquet import union_splits, write_splits
 from rankloom.sources.stores import CountStore, Series, VocabularyStore
@@ -41,11 +41,11 @@ def assign_group_ids(
 
     def handle(block: DataFrame, number: int) -> None:
         counts = count_tokens(block, [FeatureSpec(group, "meta")]).where("token != ''")
-        store.merge(number, counts)
+        ids = SideTable(store.merge(number, counts), TOKEN_KEY)
         keyed = block.selectExpr(
             *keep, f"{sql.literal(group)} AS feature", f"string({sql.quote(group)}) AS token"
         )
-        output.write(number, store.known(counts).join(keyed).selectExpr(*keep, "idx AS group_idx"))
+        output.write(number, ids.join(keyed).selectExpr(*keep, "idx AS group_idx"))
 
     stream.for_each(handle, folder)
     return output.read(stream.empty().selectExpr(*keep, "0L AS group_idx").schema)

@@ -129,10 +129,30 @@ def test_folding_counts_keeps_their_sums(spark, folder):
     store = CountStore(folder, COUNTS, ["feature", "token"], fold_every=2)
     for delivery in (0, 1, 1, 2):
         store.merge(delivery, local_table(spark, [("f", "a", 10**delivery)], COUNTS))
-    assert store.totals.finished() == [1]
+    assert [at.name for at in (folder / "tier*").matches()] == ["tier0=00000002", "tier1=00000001"]
     assert as_tuples(store.read()) == [("f", "a", 111)]
 
 
+def test_forty_deliveries_and_a_restart_leave_few_folders(spark, folder):
+    for deliveries in (range(22), range(20, 40)):
+        store = CountStore(folder, COUNTS, ["feature", "token"], fold_every=4)
+        for delivery in deliveries:
+            store.merge(delivery, local_table(spark, [("f", "a", 2**delivery)], COUNTS))
+    assert as_tuples(store.read()) == [("f", "a", 2**40 - 1)]
+    # Four hold the state. Three more are the first run's, which the second may not remove.
+    assert len((folder / "tier*").matches()) == 7
+
+
+def test_folding_a_vocabulary_keeps_its_ids_and_history(spark, folder):
+    store = VocabularyStore(folder, ["f"], fold_every=2)
+    for delivery in (0, 1, 2, 1, 3):
+        counts = local_table(spark, [("f", "a", 9), ("f", f"t{delivery}", 1)], COUNTS)
+        ids = {token: idx for _, token, idx in store.merge(delivery, counts).collect()}
+        assert (ids["a"], ids[f"t{delivery}"]) == (1, delivery + 2)
+    assert store.extents(0)["f"].unknown_id == 3 and store.current().entries.count() == 5
+    assert len((folder / "tier*").matches()) == 3
+
+
 def test_the_result_table_keeps_earlier_rows_with_time_and_command(folder):
     results = ResultTable(folder / "results")
     assert results.read().collect() == []
