@@ -11,25 +11,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom import queries
+from rankloom.features.encoder import Encoder
 from rankloom.features.spec import SPLIT, Hook
 from rankloom.operators.metrics import Scores
 from rankloom.plans import tuning
-from rankloom.plans.config import Configuration
-from rankloom.plans.dataset import build_dataset
+from rankloom.plans.config import Configuration, read_settings
+from rankloom.plans.dataset import build_dataset, dataset_folder
 from rankloom.plans.experiment import result_table, run_experiment
 from rankloom.plans.prediction import Predictor
 from rankloom.plans.raw_log import prepare_raw_log
 from rankloom.session import create_session
 from rankloom.sources.parquet import read_parquet
+from rankloom.sources.raw_layout import IMPRESSION_LOG, RawLayout
+from rankloom.sources.vocabulary_files import read_vocabularies, write_vocabularies
+from rankloom.storage import Location
 
 SHOWN_ROWS = 50
 
 
 def prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean a raw impression log and split it in time order."""
-    prepared = prepare_raw_log(
-        spark, args.source, args.folder, train_ratio=args.train_ratio, valid_ratio=args.valid_ratio
-    )
+    layout = RawLayout.from_config(read_settings(args.layout)) if args.layout else IMPRESSION_LOG
+    ratios = args.train_ratio, args.valid_ratio
+    prepared = prepare_raw_log(spark, args.source, args.folder, layout, *ratios)
     return prepared.rows.groupBy(SPLIT).count()
 
 
@@ -39,6 +43,14 @@ def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return build_dataset(spark, config, _hooks(args)).rows.groupBy(SPLIT).count()
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a built dataset's vocabularies as JSON lines per feature."""
+    config = Configuration.read(args.config).dataset(args.dataset_id)
+    state, folder = dataset_folder(spark, config) / "state", Location(spark, args.folder)
+    write_vocabularies(Encoder.load(state, args.dataset_id, _hooks(args)), folder)
+    return read_vocabularies(folder).groupBy("feature").count()
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a configured experiment and record its metrics."""
     configuration = Configuration.read(args.config)
@@ -85,14 +97,16 @@ def parser() -> argparse.ArgumentParser:
         for name in positionals:
             added.add_argument(name)
         added.add_argument("--output", help="write the result to this new Parquet folder")
-        if run in (build, train, tune, predict):
+        if run in (build, export, train, tune, predict):
             added.add_argument("--hooks", help="a module whose functions columns may name")
         return added
 
     preparing = command(prepare, "source", "folder")
+    preparing.add_argument("--layout", help="a settings file that declares the log's columns")
     preparing.add_argument("--train-ratio", type=float, default=0.8)
     preparing.add_argument("--valid-ratio", type=float, default=0.1)
     command(build, "config", "dataset_id")
+    command(export, "config", "dataset_id", "folder")
     command(train, "config", "exp_id")
     searching = command(tune, "search")
     searching.add_argument("--skip", nargs="+", default=[], help="experiment ids not to run")

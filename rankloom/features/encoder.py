@@ -107,7 +107,7 @@ class Encoder:
         """Raw rows as model inputs: keys, split, labels, and the features in declared order."""
         if self.is_declared:
             return self._within_declared_ranges(rows)
-        rows = preprocess(rows, self.spec)
+        rows = preprocess(rows, self.spec, for_scoring=True)
         features = self.feature_map.features
         computed = {f.name: value for f in features if (value := self._expression(f))}
         rows = sql.with_columns(rows, computed)

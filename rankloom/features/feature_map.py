@@ -50,14 +50,18 @@ class FeatureMap:
         self,
         use_features: Sequence[str] | None = None,
         overrides: Iterable[Mapping[str, Any]] | None = None,
+        use_labels: str | Sequence[str] | None = None,
     ) -> FeatureMap:
-        """An experiment's view: an ordered subset of the features, with some options replaced."""
+        """An experiment's view: ordered subsets of features and labels, and replaced options."""
+        if unknown := sorted(set(as_list(use_labels)) - set(self.labels)):
+            raise KeyError(f"dataset {self.dataset_id!r} has no labels {unknown}")
         chosen = {f.name: f for f in ([self[n] for n in use_features or []] or self.features)}
         for override in expand_names(overrides):
             name = self[override["name"]].name
             if name in chosen:
                 chosen[name] = replace(chosen[name], **override)
-        return replace(self, features=tuple(chosen.values()))
+        labels = tuple(as_list(use_labels)) or self.labels
+        return replace(self, features=tuple(chosen.values()), labels=labels)
 
     def inputs(
         self, sources: str | Sequence[str] | None = None, types: str | Sequence[str] | None = None

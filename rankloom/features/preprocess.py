@@ -20,17 +20,17 @@ NUMBER_FUNCTIONS = {
 }
 
 
-def preprocess(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def preprocess(rows: DataFrame, spec: TableSpec, for_scoring: bool = False) -> DataFrame:
     """The keys, the split if there is one, the labels, and the active features in reverse.
 
     Columns are worked through in that order, so a derivation sees the finished form of columns
-    that are declared after it. Labels that `rows` lack are left out, which lets unlabelled rows
-    be encoded for scoring. No label or feature of the result is null.
+    that are declared after it. A source column that `rows` lack is an error, except that labels
+    may be absent `for_scoring`. No label or feature of the result is null.
     """
     types = dict(rows.dtypes)
     values = {name: sql.quote(name) for name in types}
     carried = [*spec.keys, *([SPLIT] if SPLIT in types else [])]
-    labels = [label for label in spec.labels if label.name in types or label.preprocess]
+    labels = [y for y in spec.labels if not for_scoring or set(_derivation(y)[1]) <= set(types)]
     ordered = [*labels, *reversed(spec.columns)]
 
     for column in ordered:

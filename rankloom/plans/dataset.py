@@ -2,12 +2,14 @@
 
     <data_root>/<dataset_id>/
         state/                  feature map, vocabularies, scalers, pretrained vectors
+        origin/                 the source, limit and split settings that the state was made with
+        report-*/               for archives: the rejected ones, and each split's counts
         rejected/               CSV lines that were set aside
         train/ valid/ test/     encoded Parquet, one column per feature
         dataset/                the schema; written last, it marks the build as complete
 
 Every folder appears whole or not at all. A build that is started again picks up after the last
-finished one, and a complete build is left alone.
+finished one, and a complete build is left alone. Other settings or columns are refused.
 """
 
 from __future__ import annotations
@@ -23,14 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rankloom.features.encoder import Encoder
-from rankloom.features.feature_map import FeatureMap
+from rankloom.features.feature_map import FeatureMap, width_of
+from rankloom.features.preprocess import preprocess
 from rankloom.features.spec import SPLIT, SPLITS, Hook, TableSpec, expand_names
 from rankloom.functions import sql
 from rankloom.operators.splits import hold_out
 from rankloom.plans.raw_log import prepare_raw_log
 from rankloom.session import tune_for_wide_rows
 from rankloom.sources import csv
-from rankloom.sources.npz import read_npz
+from rankloom.sources.npz import Array, archive_files, unpack_archives
 from rankloom.sources.parquet import (
     read_parquet,
     read_splits,
@@ -39,7 +42,17 @@ from rankloom.sources.parquet import (
     write_blocks,
     write_splits,
 )
-from rankloom.storage import Location, materialize, publishing, report, require_apart
+from rankloom.sources.raw_layout import IMPRESSION_LOG, RawLayout
+from rankloom.storage import (
+    Location,
+    OwnFolder,
+    materialize,
+    publishing,
+    report,
+    require_apart,
+    require_settings,
+    write_table,
+)
 from rankloom.tasks import spread
 
 log = logging.getLogger(__name__)
@@ -50,6 +63,20 @@ POSITIONS = {
     "parquet": ("file_path", "row_index"),
     "npz": ("file_path", "row_index"),
 }
+# The settings that decide which rows a build has, besides the paths of its splits.
+ORIGIN = (
+    "data_format",
+    "lines_table",
+    "sep",
+    "csv_columns",
+    "n_rows",
+    "split_col",
+    "valid_size",
+    "test_size",
+    "split_type",
+    "split_seed",
+    "data_block_size",
+)
 # The Spark type of each type of column once it is encoded.
 ENCODED_TYPES = {
     "meta": "bigint",
@@ -136,10 +163,14 @@ class DatasetBuild:
             saved = Encoder.load(state, self.dataset_id, self.spec.hooks)
             if saved.spec.to_config() != json.loads(json.dumps(self.spec.to_config())):
                 raise ValueError(f"{self.folder} has other columns; choose a new dataset_id")
-            return saved
-        if self.is_encoded:
-            return Encoder.declared(self.spark, self.spec, self.dataset_id).save(state)
-        return Encoder.fit(self.samples, self.spec, self.dataset_id).save(state)
+        elif self.is_encoded:
+            saved = Encoder.declared(self.spark, self.spec, self.dataset_id).save(state)
+        else:
+            saved = Encoder.fit(self.samples, self.spec, self.dataset_id).save(state)
+        if not self.is_encoded:
+            origin = {name: self.config.get(name) or None for name in ORIGIN}
+            require_settings(self.folder / "origin", origin | {"paths": self.paths})
+        return saved
 
     def write(self, splits: Sequence[str]) -> StructType:
         """Encode those of `splits` that are unfinished, all in one pass; return their schema."""
@@ -182,22 +213,40 @@ class DatasetBuild:
     def _read_parquet(self, paths: Mapping[str, str]) -> DataFrame:
         n_rows = self.config.get("n_rows")
         parts = {split: read_parquet(self.spark, path, n_rows) for split, path in paths.items()}
+        for split, rows in parts.items():
+            self._require_columns(rows, paths[split])
         if not self.spec.keys:
             parts = {split: with_position(rows) for split, rows in parts.items()}
         if split_col := self.config.get("split_col"):
             return sql.with_columns(parts["train"], {SPLIT: sql.quote(split_col)})
         return union_splits(parts)
 
+    def _require_columns(self, rows: DataFrame, path: str) -> None:
+        """A union of the splits would fill what one of them lacks with nulls."""
+        needed = [*self.spec.keys]
+        if self.is_encoded:
+            needed += [column.name for column in (*self.spec.labels, *self.spec.features)]
+        if missing := [name for name in needed if name not in rows.columns]:
+            raise ValueError(f"{path}: the source has no column {missing[0]!r}")
+        if not self.is_encoded and len(self.paths) > 1:
+            try:
+                preprocess(rows, self.spec)
+            except ValueError as error:
+                raise ValueError(f"{path}: {error}") from error
+
     def _read_csv(self, paths: Mapping[str, str]) -> DataFrame:
         if table := self.config.get("lines_table"):
             lines = csv.folder_lines(read_parquet(self.spark, table), paths, SPLIT)
         else:
-            lines = union_splits({s: csv.read_lines(self.spark, p) for s, p in paths.items()})
+            lines = union_splits({s: csv.scan_lines(self.spark, p) for s, p in paths.items()})
         types = {c.name: c.spark_type for c in (*self.spec.columns, *self.spec.labels)}
         sep = self.config.get("sep", ",")
         names = self.config.get("csv_columns") or csv.header_names(lines, sep)
         layout = csv.CsvLayout.of(names, types, sep)
-        parsed = layout.parse(lines, self.config.get("n_rows")).stored()
+        n_rows = self.config.get("n_rows")
+        parsed = (
+            layout.parse(lines, n_rows).stored() if table else layout.parse_scanned(lines, n_rows)
+        )
         aside = self.folder / "rejected"
         if not aside.is_finished():
             with publishing(aside) as staged:
@@ -205,8 +254,25 @@ class DatasetBuild:
         return parsed.good
 
     def _read_npz(self, paths: Mapping[str, str]) -> DataFrame:
-        types = {c.name: ENCODED_TYPES[c.type] for c in (*self.spec.labels, *self.spec.features)}
-        return union_splits({s: read_npz(self.spark, path, types) for s, path in paths.items()})
+        """Unpack all archives once, and report the bad ones and each split's counts."""
+        if table := self.config.get("archive_table"):
+            held = read_parquet(self.spark, table)
+            archives = {s: held.where(sql.is_in(SPLIT, [name])) for s, name in paths.items()}
+        else:
+            archives = {split: archive_files(self.spark, path) for split, path in paths.items()}
+        arrays = {
+            column.name: Array(ENCODED_TYPES[column.type], width_of(column))
+            for column in (*self.spec.labels, *self.spec.features)
+        }
+        rows = materialize(unpack_archives(union_splits(archives), arrays))
+        folder = OwnFolder(self.folder, "report")
+        good = rows.where("problem IS NULL").drop("problem")
+        bad = rows.where("problem IS NOT NULL").drop("row_index", *arrays)
+        report(bad, folder / "rejected", f"archives were rejected; see {folder}")
+        counts = "count(*) AS n_samples", "count_if(row_index = 0) AS n_blocks"
+        for row in write_table(sql.aggregate(good, [SPLIT], *counts), folder / "counts").collect():
+            log.info("%s has %d samples in %d blocks", *row)
+        return good
 
 
 def dataset_folder(spark: SparkSession, config: Mapping[str, Any]) -> Location:
@@ -227,15 +293,19 @@ def build_dataset(
 def _with_prepared_log(spark: SparkSession, config: Mapping[str, Any]) -> dict[str, Any]:
     """Prepare the raw log; its splits and columns are the dataset's, but for `column_overrides`."""
     output = config.get("prepared_root") or f"{config['data_root']}/prepared"
-    prepared = prepare_raw_log(spark, config["raw_log"], output).dataset_config
+    declared = config.get("raw_layout")
+    layout = RawLayout.from_config(declared) if declared else IMPRESSION_LOG
+    prepared = prepare_raw_log(spark, config["raw_log"], output, layout).dataset_config
     overrides = {entry["name"]: entry for entry in expand_names(config.get("column_overrides"))}
     columns = [column | overrides.get(column["name"], {}) for column in prepared["feature_cols"]]
     return {**prepared, "feature_cols": columns, **config}
 
 
 def _with_stored_feature_map(spark: SparkSession, config: Mapping[str, Any]) -> dict[str, Any]:
-    """Data that was encoded elsewhere is described by the `feature_map.json` in its folder."""
-    stored = dataset_folder(spark, config) / "feature_map.json"
+    """Data that was encoded elsewhere is described by a file: `feature_map`, by default the
+    `feature_map.json` in the dataset's folder."""
+    usual = dataset_folder(spark, config) / "feature_map.json"
+    stored = Location(spark, config.get("feature_map", usual))
     if not stored.exists():
         raise FileNotFoundError(f"the dataset declares no feature_cols, and there is no {stored}")
     feature_map = FeatureMap.from_json(stored.read_json())

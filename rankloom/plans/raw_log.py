@@ -2,6 +2,7 @@
 
     <output>/
         train/ valid/ test/     Parquet in time order, one column per feature
+        origin/                 the source, layout and ratios; others are refused
         config/                 dataset_config.json and columns.json; written last
 """
 
@@ -9,22 +10,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rankloom.features.spec import SPLIT, SPLITS
+from rankloom.features.spec import SPLIT, SPLITS, as_list
 from rankloom.functions import lists, numbers, sql
 from rankloom.operators.ordering import MAX_SLICES, Slicing
 from rankloom.operators.raw_profile import code_list, code_text, label_of, profile_dense_lists
 from rankloom.operators.splits import ratio_sizes
 from rankloom.session import tune_for_wide_rows
-from rankloom.sources.parquet import read_parquet, read_splits, write_splits
+from rankloom.sources.parquet import read_parquet, read_splits, with_position, write_splits
 from rankloom.sources.raw_layout import IMPRESSION_LOG, RawLayout
-from rankloom.storage import Location, publishing, require_apart
+from rankloom.storage import Location, publishing, require_apart, require_settings
 
 # Files hold as many rows as keeps all cores busy, within these bounds.
 MIN_FILE_ROWS = 1_000
@@ -35,10 +36,15 @@ DenseProfiles = Mapping[str, Mapping[str, Any]]
 
 @dataclass(frozen=True)
 class PreparedLog:
-    """The prepared rows with their split, and dataset settings that declare every column."""
+    """The prepared rows with their split, and dataset settings that declare every column.
+
+    The files hold no times, which are no inputs. The run that wrote them also gives `timed`: the
+    same rows with their `log_time`, computed from the source.
+    """
 
     rows: DataFrame
     dataset_config: dict[str, Any]
+    timed: DataFrame | None = None
 
 
 def prepare_raw_log(
@@ -54,14 +60,24 @@ def prepare_raw_log(
     folder = Location(spark, output)
     targets = {split: folder / split for split in SPLITS}
     described = folder / "config"
-    if not described.is_finished():
+    origin = {"source": source, "layout": asdict(layout), "ratios": [train_ratio, valid_ratio]}
+    timed = None
+    if described.is_finished():
+        require_settings(folder / "origin", origin)
+    else:
         require_apart([source], targets.values())
         log = read_parquet(tune_for_wide_rows(spark), source)
+        needed = [layout.time, layout.label_type, *layout.entities, *as_list(layout.key)]
+        if missing := [name for name in needed if name not in log.columns]:
+            raise ValueError(f"{source} lacks the declared columns {missing}")
+        require_settings(folder / "origin", origin)
+        log = log if layout.key else with_position(log)
         skipped, layout = layout.missing_from(log.columns), layout.present_in(log.columns)
         dense = _dense_profiles(log, layout)
         sizes = ratio_sizes(log.count(), train_ratio, valid_ratio)
 
-        flat = _clean(_in_time_order(_cut_lists(log, layout, dense), layout, sizes), layout, dense)
+        timed = _clean(_in_time_order(_cut_lists(log, layout, dense), layout, sizes), layout, dense)
+        flat = timed.drop("log_time")
         unfinished = {split: at for split, at in targets.items() if not at.is_finished()}
         write_splits(flat, folder, unfinished, max_file_rows=MAX_FILE_ROWS)
         schema = flat.drop(SPLIT).schema
@@ -79,7 +95,7 @@ def prepare_raw_log(
             )
     [(dataset_id, config)] = (described / "dataset_config.json").read_json().items()
     schema = StructType.fromJson((described / "columns.json").read_json()["schema"])
-    return PreparedLog(read_splits(targets, schema), {"dataset_id": dataset_id, **config})
+    return PreparedLog(read_splits(targets, schema), {"dataset_id": dataset_id, **config}, timed)
 
 
 def _dense_profiles(log: DataFrame, layout: RawLayout) -> DenseProfiles:
@@ -109,11 +125,12 @@ def _in_time_order(log: DataFrame, layout: RawLayout, sizes: Sequence[int]) -> D
         starts += range(first, first + size, slice_rows)
         branches.append(f"WHEN _slice < {len(starts)} THEN '{split}'")
     time = f"coalesce(bigint({sql.quote(layout.time)}), 0L)"
-    slicing = Slicing.at_ranks(log, [time, sql.quote(layout.key)], starts[1:], n_rows)
+    key = [layout.key] if layout.key else ["file_path", "row_index"]
+    slicing = Slicing.at_ranks(log, [time, *map(sql.quote, key)], starts[1:], n_rows)
     moved = slicing.assign(log).repartitionById(max(len(starts), 1), "_slice")
     split_of_slice = f"CASE {' '.join(branches)} END"
-    labelled = moved.selectExpr("*", f"{split_of_slice} AS {SPLIT}", f"{time} AS _time")
-    return labelled.sortWithinPartitions(SPLIT, "_time", layout.key)
+    labelled = moved.selectExpr("*", f"{split_of_slice} AS {SPLIT}", f"{time} AS log_time")
+    return labelled.sortWithinPartitions(SPLIT, "log_time", *key)
 
 
 def _clean(log: DataFrame, layout: RawLayout, dense: DenseProfiles) -> DataFrame:
@@ -131,7 +148,7 @@ def _clean(log: DataFrame, layout: RawLayout, dense: DenseProfiles) -> DataFrame
             values = f"if({lists.length(sql.quote(name))} = 0, {zeros}, {values})"
         columns[name] = values
     cleaned = [f"{value} AS {sql.quote(name)}" for name, value in columns.items()]
-    return log.selectExpr(layout.key, SPLIT, *cleaned)
+    return log.selectExpr(*as_list(layout.key), "log_time", SPLIT, *cleaned)
 
 
 def _verify(

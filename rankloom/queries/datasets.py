@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.features.encoder import Encoder
@@ -36,6 +38,7 @@ from rankloom.sources.parquet import (
     write_blocks,
     write_splits,
 )
+from rankloom.sources.vocabulary_files import read_vocabularies, write_vocabularies
 from rankloom.storage import scratch_folder
 from rankloom.tasks import local_table
 
@@ -72,10 +75,8 @@ def read_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.selectExpr("file_name", "line_no", *PACKED_FEATURES, *TASK_LABELS)
 
 
-def build_sequence_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode categories, a standardised price, and histories in their targets' vocabularies."""
-    features = ["user_id", "item_id", "cate_id", "brand", "price", "click_history", "cate_history"]
-    config = sample_dataset(
+def _sequence_dataset(spark: SparkSession, data_dir: str) -> dict[str, Any]:
+    return sample_dataset(
         spark,
         data_dir,
         "seq_samples",
@@ -87,7 +88,47 @@ def build_sequence_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
             {"name": "cate_history", **RECENT_HISTORY, "share_embedding": "cate_id"},
         ],
     )
-    return build_dataset(spark, config).rows.select("sample_id", SPLIT, "label", *features)
+
+
+def build_sequence_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode categories, a standardised price, and histories in their targets' vocabularies."""
+    features = ["user_id", "item_id", "cate_id", "brand", "price", "click_history", "cate_history"]
+    dataset = build_dataset(spark, _sequence_dataset(spark, data_dir))
+    return dataset.rows.select("sample_id", SPLIT, "label", *features)
+
+
+def export_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the sequence dataset's saved vocabularies as JSON lines, and read those back."""
+    saved = DatasetBuild(spark, _sequence_dataset(spark, data_dir)).encoder
+    folder = scratch_folder(spark, "vocabularies")
+    write_vocabularies(saved, folder)
+    return read_vocabularies(folder)
+
+
+def archived_dataset(spark: SparkSession, data_dir: str) -> dict[str, Any]:
+    """Settings for the encoded samples in `npz_blocks`, with the feature map stored beside them."""
+    root = scratch_folder(spark, "datasets")
+    stored = root / "feature_map.json"
+    stored.write_bytes(table(spark, data_dir, "npz_feature_map").first().map_json.encode())
+    return {
+        "dataset_id": "encoded_clicks",
+        "data_root": str(root),
+        "data_format": "npz",
+        "feature_map": str(stored),
+        "archive_table": table_path(data_dir, "npz_blocks"),
+        **{f"{split}_data": split for split in SPLITS},
+        "row_key": ["block_id", "row_index"],
+    }
+
+
+def register_npz_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read NumPy archives as one typed table by their feature map, and set bad ones aside."""
+    dataset = build_dataset(spark, archived_dataset(spark, data_dir))
+    features = ["user_id", "item_id", "cate_id", "brand", "price", "item_vector"]
+    histories = ["click_history", "cate_history"]
+    return dataset.rows.selectExpr(
+        "block_id", "row_index AS row_no", SPLIT, "label", *features, *histories
+    )
 
 
 def split_and_build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

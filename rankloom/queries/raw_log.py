@@ -13,7 +13,7 @@ from rankloom.operators.vocabulary import Vocabulary, vocabulary_from_counts
 from rankloom.plans.dataset import build_dataset
 from rankloom.plans.raw_log import prepare_raw_log
 from rankloom.queries.tables import table, table_path
-from rankloom.sources.raw_layout import IMPRESSION_LOG
+from rankloom.sources.raw_layout import IMPRESSION_LOG, RawLayout
 from rankloom.storage import scratch_folder
 
 # The histories that use the codes of an item column.
@@ -23,6 +23,17 @@ ITEM_HISTORIES = {
     "domain_c_seq_30": "item_int_feats_6",
 }
 PAIRED_DENSE = [dense for _, dense in IMPRESSION_LOG.pairs.values()]
+# The layout of a log as its owner would declare it: it has no row key, and one list is not wanted.
+OWN_LAYOUT = {
+    "time": "timestamp",
+    "label_type": "label_type",
+    "positive_type": 2,
+    "entities": ["user_id", "item_id"],
+    "scalars": IMPRESSION_LOG.scalars,
+    "id_lists": [name for name in IMPRESSION_LOG.id_lists if name != "domain_a_seq_39"],
+    "dense_lists": list(IMPRESSION_LOG.dense_lists.values()),
+    "paired_with": {dense: ids for ids, dense in IMPRESSION_LOG.pairs.values()},
+}
 
 
 def wide_dataset(spark: SparkSession, data_dir: str) -> dict[str, Any]:
@@ -44,7 +55,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "impressions")
 
 
-def _packed(rows: DataFrame, dense_lists: Iterable[str]) -> DataFrame:
+def _packed(rows: DataFrame, dense_lists: Iterable[str], key: str = "row_id") -> DataFrame:
     groups = {
         "scalars": IMPRESSION_LOG.scalars,
         "id_lists": IMPRESSION_LOG.id_lists,
@@ -56,7 +67,7 @@ def _packed(rows: DataFrame, dense_lists: Iterable[str]) -> DataFrame:
         for group, names in groups.items()
     ]
     label = "float(label) AS label"
-    return rows.selectExpr("row_id", "split", label, *IMPRESSION_LOG.entities, *packed)
+    return rows.selectExpr(key, "split", label, *IMPRESSION_LOG.entities, *packed)
 
 
 def prepare_raw_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +77,13 @@ def prepare_raw_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _packed(prepared.rows, IMPRESSION_LOG.dense_lists.values())
 
 
+def prepare_own_log(spark: SparkSession, source: str) -> DataFrame:
+    """Clean and split the log of `OWN_LAYOUT` at `source`, and show its rows with their times."""
+    output = str(scratch_folder(spark, "prepared"))
+    prepared = prepare_raw_log(spark, source, output, RawLayout.from_config(OWN_LAYOUT))
+    return _packed(prepared.timed, OWN_LAYOUT["dense_lists"], "log_time")
+
+
 def build_wide_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the log, fit vocabularies for all its id columns on train, and encode every split."""
     return _packed(build_dataset(spark, wide_dataset(spark, data_dir)).rows, PAIRED_DENSE)

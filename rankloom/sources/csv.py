@@ -34,27 +34,35 @@ NUMBER_PATTERNS = {
 }
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a CSV file, of a glob pattern, or of all CSV files in a folder.
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, _piece, _serial, line) of a CSV file, a glob pattern, or a folder of CSV files.
 
-    Large files are read in parallel pieces; a piece's lines follow those of the pieces before it.
+    Large files are read in parallel pieces, within which `_serial` counts on from line to line.
     """
     pattern = path if re.search(r"\.csv(\.\w+)?$", path) else f"{path.rstrip('/')}/*.csv*"
     if not Location(spark, pattern).has_matches():
         raise FileNotFoundError(f"no csv files at {path}")
-    read = spark.read.text(pattern).selectExpr(
+    return spark.read.text(pattern).selectExpr(
         "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS piece",
-        "monotonically_increasing_id() AS serial",
+        "_metadata.file_block_start AS _piece",
+        "monotonically_increasing_id() AS _serial",
         "value AS line",
     )
-    read = materialize(read)
-    pieces = sql.aggregate(read, ["file_name", "piece"], "max(serial) AS last", "count(*) AS n")
-    shifts = pieces.selectExpr(
-        "file_name", "piece", "sum(n) OVER (PARTITION BY file_name ORDER BY piece) - last AS shift"
-    )
-    shifted = SideTable(materialize(shifts), ["file_name", "piece"]).join(read)
-    return shifted.selectExpr("file_name", "serial + shift AS line_no", "line")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line_no, line) of the files that `scan_lines` reads."""
+    numbered = _numbered(materialize(scan_lines(spark, path)), ["file_name"])
+    return numbered.select("file_name", "line_no", "line")
+
+
+def _numbered(stored: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Give scanned lines their `line_no`: a piece's lines follow those of the pieces before it."""
+    pieces = sql.aggregate(stored, [*file, "_piece"], "max(_serial) AS last", "count(*) AS n")
+    through = f"sum(n) OVER (PARTITION BY {', '.join(file)} ORDER BY _piece)"
+    shifts = materialize(pieces.selectExpr(*file, "_piece", f"{through} - last AS _shift"))
+    shifted = SideTable(shifts, [*file, "_piece"]).join(stored)
+    return shifted.selectExpr("_serial + _shift AS line_no", "* EXCEPT (_piece, _serial, _shift)")
 
 
 def folder_lines(lines: DataFrame, folders: Mapping[str, str], name: str) -> DataFrame:
@@ -73,8 +81,12 @@ def folder_lines(lines: DataFrame, folders: Mapping[str, str], name: str) -> Dat
 
 
 def header_names(lines: DataFrame, sep: str = ",") -> list[str]:
-    """The field names in the header, which all files must have in common."""
-    headers = lines.where("line_no = 1").select("line").distinct().take(2)
+    """The field names in the header, which all files of numbered or scanned lines must share."""
+    if "line_no" in lines.columns:
+        firsts = lines.where("line_no = 1")
+    else:
+        firsts = first_rows(lines.where("_piece = 0"), ["file_name"], ["_serial"], 1, "_place")
+    headers = firsts.select("line").distinct().take(2)
     if len(headers) != 1:
         raise ValueError(f"the files need one common header, but have {headers}")
     return next(csv.reader([headers[0].line], delimiter=sep))
@@ -129,7 +141,17 @@ class CsvLayout:
             body = spread(body)
         else:
             body = first_rows(body, ["file_name"], ["line_no"], n_rows, "_place").drop("_place")
+        return ParsedLines(self._typed(body), list(self.fields))
+
+    def parse_scanned(self, lines: DataFrame, n_rows: int | None = None) -> ParsedLines:
+        """Like `parse`, for `scan_lines`. They are parsed in the scan and stored only once."""
+        file = [name for name in lines.columns if name not in ("_piece", "_serial", "line")]
+        if n_rows is not None:
+            lines = first_rows(lines, file, ["_piece", "_serial"], n_rows + 1, "_place")
+        numbered = _numbered(materialize(self._typed(lines.drop("_place"))), file)
+        return ParsedLines(numbered.where("line_no > 1"), list(self.fields))
 
+    def _typed(self, body: DataFrame) -> DataFrame:
         def compute(batch: pa.Table) -> Columns:
             is_good, typed = self._read(batch["line"])
             in_place = typed.take(pa.array(np.cumsum(is_good) - 1, mask=~is_good))
@@ -138,7 +160,7 @@ class CsvLayout:
 
         declared = ", ".join(f"{sql.quote(name)} {kind}" for name, kind in self.fields.items())
         schema = StructType([*body.schema, *as_struct(declared)])
-        return ParsedLines(map_batches(body, compute, schema), list(self.fields))
+        return map_batches(body, compute, schema)
 
     @property
     def _line_pattern(self) -> str:

@@ -1,4 +1,4 @@
-"""NumPy `.npz` archives as a table: one array per column, and one file per block of rows.
+"""NumPy `.npz` archives as a table: one array per column, and one archive per block of rows.
 
 An archive can't be read in pieces, so each is unpacked by one task. Store large data as many.
 """
@@ -6,42 +6,101 @@ An archive can't be read in pieces, so each is unpacked by one task. Store large
 from __future__ import annotations
 
 import io
+import zipfile
+import zlib
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rankloom.functions import sql
 from rankloom.functions.ragged import from_matrix
 from rankloom.storage import Location
-from rankloom.tasks import as_struct, as_table, ship_package
+from rankloom.tasks import Columns, as_struct, as_table, ship_package
 
 BATCH_ROWS = 10_000
+# What opening damaged bytes can raise.
+UNREADABLE = (OSError, EOFError, ValueError, RuntimeError, zipfile.BadZipFile, zlib.error)
 
 
-def read_npz(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """An archive, a glob pattern or a folder of archives, with the given columns and types.
+class Array(NamedTuple):
+    """A column's Spark type, and how many values each row must have, if that is known."""
 
-    A matrix becomes a list column. `file_path` and `row_index` tell where each row came from.
-    """
+    type: str
+    width: int | None = None
+
+
+class BadArchive(Exception):
+    pass
+
+
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file_path, content) of an archive, a glob pattern or a folder of archives."""
     pattern = path if path.endswith(".npz") else f"{path.rstrip('/')}/*.npz"
     if not Location(spark, pattern).has_matches():
         raise FileNotFoundError(f"no npz files at {path}")
-    declared = [f"{sql.quote(name)} {kind}" for name, kind in columns.items()]
-    schema = as_struct(", ".join(["file_path string", "row_index bigint", *declared]))
-    arrow_schema, names = to_arrow_schema(schema), list(columns)
+    return spark.read.format("binaryFile").load(pattern).selectExpr("path AS file_path", "content")
+
+
+def read_npz(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The given columns of the `archive_files` at a path, with `file_path` and `row_index`.
+
+    A matrix becomes a list column. Reading fails at a bad archive.
+    """
+    arrays = {name: Array(kind) for name, kind in columns.items()}
+    rows = unpack_archives(archive_files(spark, path), arrays)
+    sound = "if(problem IS NULL, true, raise_error(file_path || ' ' || problem))"
+    return rows.where(sound).drop("problem")
+
+
+def unpack_archives(archives: DataFrame, arrays: Mapping[str, Array]) -> DataFrame:
+    """Replace each `content` by its rows, with their `row_index`. Other arrays are ignored.
+
+    An archive that can't be opened, lacks an array, or has one of another length or width gives
+    a single row that names its `problem` instead.
+    """
+    carried = archives.drop("content").schema
+    declared = [f"{sql.quote(name)} {array.type}" for name, array in arrays.items()]
+    added = as_struct(", ".join(["row_index bigint", *declared, "problem string"]))
+    schema = as_struct(StructType([*carried, *added]))
+    arrow_schema = to_arrow_schema(schema)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            with np.load(io.BytesIO(file["content"]), allow_pickle=False) as archive:
-                arrays = {name: archive[name] for name in names}
-            n_rows = len(arrays[names[0]])
-            block = {name: from_matrix(a) if a.ndim == 2 else a for name, a in arrays.items()}
-            block |= {"file_path": pa.repeat(file["path"], n_rows), "row_index": np.arange(n_rows)}
-            yield from as_table(block, arrow_schema).to_batches(BATCH_ROWS)
-
-    ship_package(spark)
-    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
-    return files.mapInArrow(unpack, schema)
+        for archive in (archive for batch in batches for archive in batch.to_pylist()):
+            try:
+                block = _unpack(archive.pop("content"), arrays, arrow_schema)
+            except BadArchive as problem:
+                block = {name: [None] for name in added.names} | {"problem": [str(problem)]}
+            n_rows = len(block["problem"])
+            labels = {name: pa.repeat(value, n_rows) for name, value in archive.items()}
+            yield from as_table(block | labels, arrow_schema).to_batches(BATCH_ROWS)
+
+    ship_package(archives.sparkSession)
+    return archives.mapInArrow(unpack, schema)
+
+
+def _unpack(content: bytes | None, arrays: Mapping[str, Array], schema: pa.Schema) -> Columns:
+    try:
+        with np.lib.npyio.NpzFile(io.BytesIO(content or b"")) as archive:
+            if missing := [name for name in arrays if name not in archive]:
+                raise BadArchive(f"has no array {missing[0]}")
+            stored = {name: np.asarray(archive[name]) for name in arrays}
+    except UNREADABLE as error:
+        raise BadArchive(f"cannot be opened: {error}") from error
+    lengths = {values.shape[:1] for values in stored.values()}
+    if len(lengths) > 1 or () in lengths:
+        raise BadArchive("has arrays of different lengths")
+    [(n_rows,)] = lengths
+    block = {"row_index": np.arange(n_rows), "problem": pa.nulls(n_rows)}
+    for name, values in stored.items():
+        kind, width = schema.field(name).type, int(np.prod(values.shape[1:]))
+        is_list = pa.types.is_list(kind)
+        if width != ((arrays[name].width or width) if is_list else 1):
+            raise BadArchive(f"has {width} values per row in {name}")
+        matrix = values.reshape(n_rows, width).astype(values.dtype.newbyteorder("="), copy=False)
+        block[name] = (from_matrix(matrix) if is_list else pa.array(matrix[:, 0])).cast(kind, False)
+    return block

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 log = logging.getLogger(__name__)
 
@@ -14,7 +15,7 @@ class RawLayout:
     """Which columns hold single codes, id lists and dense lists.
 
     Dense lists are listed by field number. A field in `paired_ids` has one dense value for each
-    id of the list named there.
+    id of the list named there. Without a `key`, rows of equal time keep the order of their files.
     """
 
     scalars: Sequence[str]
@@ -22,13 +23,23 @@ class RawLayout:
     dense_lists: Mapping[int, str]
     paired_ids: Mapping[int, str]
     entities: Sequence[str] = ("user_id", "item_id")
-    key: str = "row_id"
+    key: str | None = "row_id"
     time: str = "event_time"
     label_type: str = "label_type"
     positive_type: int = 2
     max_len: int = 50
     splitter: str = "^"
 
+    @classmethod
+    def from_config(cls, config: Mapping[str, Any]) -> RawLayout:
+        """From settings that name the columns. `dense_lists` is a list there, `paired_with` maps
+        some of those to their id lists, and there is no key unless one is given."""
+        options = {"key": None, "scalars": [], "id_lists": [], **config}
+        dense = dict(enumerate(options.pop("dense_lists", [])))
+        paired = options.pop("paired_with", {})
+        paired_ids = {fid: paired[name] for fid, name in dense.items() if name in paired}
+        return cls(dense_lists=dense, paired_ids=paired_ids, **options)
+
     @property
     def pairs(self) -> dict[int, tuple[str, str]]:
         """The id column and the dense column of each paired field that has both."""

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from rankloom.plans.dataset import DatasetBuild, build_dataset
-from tests.support import as_tuples, file_times
+from rankloom.sources.vocabulary_files import read_vocabularies, write_vocabularies
+from tests.support import as_tuples, file_times, session_settings
 
 ITEM = {"name": "item", "type": "categorical"}
 SAMPLES = {
@@ -46,8 +47,9 @@ def built(spark, config):
 
 def test_a_finished_build_is_left_alone_and_needs_no_source(spark, config, tmp_path):
     assert built(spark, config) == ENCODED
+    (tmp_path / "samples.parquet").write_bytes(b"made unreadable for the test")
     written = file_times(tmp_path)
-    assert built(spark, config | {"train_data": str(tmp_path / "gone")}) == ENCODED
+    assert built(spark, config) == ENCODED
     assert file_times(tmp_path) == written
 
 
@@ -144,10 +146,60 @@ def test_archives_are_described_by_a_stored_feature_map(spark, tmp_path):
     described = {"dataset_id": "shop", "labels": ["y"], "features": features}
     (tmp_path / "shop").mkdir()
     (tmp_path / "shop" / "feature_map.json").write_text(json.dumps(described))
-    np.savez(tmp_path / "train.npz", y=[0, 1], item=[2, 1], seen=[[1, 7], [0, 2]])
+    np.savez(tmp_path / "train.npz", y=[0, 1], item=[2, 1], seen=[[1, 7, 0], [0, 2, 0]])
 
     config = {"dataset_id": "shop", "data_root": str(tmp_path), "data_format": "npz"}
     dataset = build_dataset(spark, config | {"train_data": str(tmp_path / "train.npz")})
     rows = dataset.rows.select("y", "item", "seen")
     assert as_tuples(rows) == [(0, 2, [1, 3, 0]), (1, 1, [0, 2, 0])]
     assert dataset.feature_map.total_features == 4
+
+
+def test_a_trial_build_never_passes_as_the_full_one(spark, config, tmp_path):
+    trial = config | {"n_rows": 3}
+    assert built(spark, trial) == ENCODED[:3]
+    moved, resplit = {"train_data": str(tmp_path / "other")}, {"split_col": None, "test_size": 1}
+    for changed in (config, trial | moved, trial | resplit):
+        with pytest.raises(ValueError, match="other settings"):
+            build_dataset(spark, changed)
+
+
+def test_a_misspelt_label_fails_the_build(spark, config):
+    with pytest.raises(ValueError, match="no column 'clicked'"):
+        build_dataset(spark, config | {"label_col": {"name": "clicked"}})
+
+
+@pytest.mark.parametrize("lacking", ["y", "item", "id"])
+def test_a_split_that_lacks_a_declared_column_fails_the_build(spark, config, tmp_path, lacking):
+    pq.write_table(pa.table(SAMPLES).drop_columns(lacking), tmp_path / "valid.parquet")
+    config |= {"split_col": None, "valid_data": str(tmp_path / "valid.parquet")}
+    with pytest.raises(ValueError, match=f"valid.parquet.* no column '{lacking}'"):
+        build_dataset(spark, config)
+
+
+@pytest.mark.parametrize("n_rows", [None, 30])
+def test_csv_files_read_in_pieces_keep_their_line_numbers(spark, config, tmp_path, n_rows):
+    for name in ("a", "b"):
+        lines = ["item,y", *(f"t{i},{i}" for i in range(2, 61)), "cut off"]
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    config |= {"data_format": "csv", "split_col": None, "row_key": "line_no", "n_rows": n_rows}
+    config |= {"train_data": str(tmp_path / "*.csv"), "test_data": str(tmp_path / "a.csv")}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        rows = build_dataset(spark, config).rows
+    numbers = range(2, 2 + (n_rows or 59))
+    expected = [(split, n, n) for split in ("test", "train", "train") for n in numbers]
+    assert sorted(rows.select("split", "line_no", "y").collect()) == sorted(expected)
+
+
+def test_vocabularies_are_exported_in_id_order_under_every_feature(spark, config, folder, tmp_path):
+    tokens = ['"quoted"\n', " 007", "e\u0301", "é", "b"]
+    pq.write_table(pa.table(SAMPLES | {"seen": ["^".join(tokens)] * 5}), config["train_data"])
+    config["feature_cols"] = [ITEM, {"name": "seen", "type": "sequence", "share_embedding": "item"}]
+    write_vocabularies(DatasetBuild(spark, config).encoder, folder / "exported")
+    expected = ["__PAD__", "b", "a", *sorted(tokens[:4]), "__OOV__"]
+    for feature in ("item", "seen"):
+        files = sorted((tmp_path / "exported" / f"feature={feature}").glob("part-*"))
+        lines = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+        assert lines == [{"token": token, "idx": idx} for idx, token in enumerate(expected)]
+    read_back = read_vocabularies(folder / "exported").where("feature = 'seen'")
+    assert as_tuples(read_back.select("idx", "token")) == list(enumerate(expected))

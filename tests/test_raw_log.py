@@ -104,3 +104,26 @@ def test_a_user_that_is_not_found_is_reported(spark, source, caplog, user):
     with caplog.at_level(logging.WARNING):
         assert first_record_pairs(spark.read.parquet(source), LAYOUT, user).collect() == []
     assert user in caplog.text
+
+
+def test_a_declared_log_without_a_key_keeps_equal_rows(spark, tmp_path, either_plan):
+    times = [None, 9] + [5] * 18
+    log = {"at": times, "kind": [7, 1] + [7] * 18, "shop": [time or 0 for time in times]}
+    pq.write_table(pa.table(log | {"undeclared": times}), tmp_path / "log.parquet")
+    declared = {"time": "at", "label_type": "kind", "positive_type": 7, "entities": []}
+    declared |= {"scalars": ["shop", "absent"]}
+
+    def prepare(name, **changed):
+        layout = RawLayout.from_config(declared | changed)
+        source = str(tmp_path / "log.parquet")
+        return raw_log.prepare_raw_log(spark, source, str(tmp_path / name), layout)
+
+    prepared = prepare("whole")
+    expected = [(0.0, "9", "test"), (1.0, "0", "train"), (1.0, "5", "test")]
+    expected += [(1.0, "5", "train")] * 15 + [(1.0, "5", "valid")] * 2
+    assert as_tuples(prepared.rows) == expected
+    assert as_tuples(prepared.timed.selectExpr("label", "string(log_time)", "split")) == expected
+    with pytest.raises(ValueError, match="lacks the declared"):
+        prepare("untimed", time="when")
+    with pytest.raises(ValueError, match="other settings"):
+        prepare("whole", positive_type=1)
