@@ -1,16 +1,20 @@
 """The user's own per-group metrics, combined into weighted means.
 
 A function returns a group's value, or its value and weight; without a weight, each group counts
-once. It comes in one of two forms:
+once. It comes in one of three forms:
 
 * over `GroupScores`, returning Spark aggregates. This scales to groups of any size;
-* wrapped in `ArrayMetric`, over NumPy arrays of the group's labels and scores. This allows any
-  code, but a task must hold a whole group, so the groups' sizes are checked first.
+* wrapped in `MergedMetric`, as plain functions that summarise some of a group's labels and scores,
+  and merge two summaries. This allows any code and groups of any size;
+* wrapped in `ArrayMetric`, over NumPy arrays of the group's labels and scores. A task must then
+  hold a whole group, so the groups' sizes are checked first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import itertools
+import pickle
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -19,11 +23,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rankloom.functions import sql
 from rankloom.functions.ragged import Ragged, columns_of
 from rankloom.operators.metrics import Scores, score_levels
-from rankloom.tasks import Columns, map_batches
+from rankloom.tasks import Columns, as_struct, map_batches
 
 
 @dataclass(frozen=True)
@@ -35,6 +40,16 @@ class GroupScores:
     label_sum: Column
 
 
+@dataclass(frozen=True)
+class MergedMetric:
+    """`summarise(y_true, y_pred)` sees a part of a group, `merge` joins two summaries in any order,
+    and `finish` turns the summary of the whole group into its result."""
+
+    summarise: Callable[[np.ndarray, np.ndarray], Any]
+    merge: Callable[[Any, Any], Any]
+    finish: Callable[[Any], float | tuple[float, float]]
+
+
 @dataclass(frozen=True)
 class ArrayMetric:
     """`function(y_true, y_pred)` for groups of at most `max_group_rows` rows."""
@@ -42,18 +57,30 @@ class ArrayMetric:
     function: Callable[[np.ndarray, np.ndarray], float | tuple[float, float]]
     max_group_rows: int = 5_000_000
 
+    def merged(self) -> MergedMetric:
+        """The same metric with the rows as their own summary, which end up ordered by score."""
+        return MergedMetric(
+            lambda y, p: np.stack([y, p]),
+            lambda some, others: np.hstack([some, others]),
+            lambda rows: self.function(*rows[:, np.lexsort(rows)]),
+        )
+
 
 AggregateMetric = Callable[[GroupScores], Column | tuple[Column, Column]]
 
 
 def evaluate_custom(
-    scores: Scores, metrics: Mapping[str, AggregateMetric | ArrayMetric]
+    scores: Scores, metrics: Mapping[str, AggregateMetric | MergedMetric | ArrayMetric]
 ) -> DataFrame:
     """(metric, metric_value, total_weight) per value of `scores.by`."""
     on_arrays = {name: m for name, m in metrics.items() if isinstance(m, ArrayMetric)}
-    aggregates = {name: m for name, m in metrics.items() if name not in on_arrays}
+    if on_arrays:
+        _require_small_groups(scores, on_arrays)
+    merged = {name: m for name, m in metrics.items() if isinstance(m, MergedMetric)}
+    merged |= {name: metric.merged() for name, metric in on_arrays.items()}
+    aggregates = {name: m for name, m in metrics.items() if name not in merged}
     parts = [_aggregated(scores, aggregates)] if aggregates else []
-    parts += [_called(scores, on_arrays)] if on_arrays else []
+    parts += [_called(scores, merged)] if merged else []
     return sql.aggregate(
         reduce(DataFrame.unionByName, parts),
         [*scores.by, "metric"],
@@ -86,30 +113,47 @@ def _aggregated(scores: Scores, metrics: Mapping[str, AggregateMetric]) -> DataF
     return _stacked(per_group, scores, list(metrics))
 
 
-def _called(scores: Scores, metrics: Mapping[str, ArrayMetric]) -> DataFrame:
-    keys = [*scores.by, "grp"]
-    largest = scores.grouped.groupBy(*keys).count().selectExpr("max(count)").collect()[0][0] or 0
+def _require_small_groups(scores: Scores, metrics: Mapping[str, ArrayMetric]) -> None:
+    sizes = scores.grouped.groupBy(*scores.by, "grp").count()
+    largest = sizes.selectExpr("max(count)").collect()[0][0] or 0
     for name, metric in metrics.items():
         if largest > metric.max_group_rows:
             raise ValueError(
-                f"a group of {largest} rows is too large for {name!r}; write it over GroupScores"
+                f"a group of {largest} rows is too large for {name!r}; write it as a MergedMetric"
             )
-    functions = [metric.function for metric in metrics.values()]
 
-    def compute(batch: pa.Table) -> Columns:
-        shape, pairs = Ragged.of(batch["pairs"])
-        pairs = pairs.combine_chunks()
-        labels, predictions = (
-            np.split(pairs.field(name).to_numpy(), shape.offsets[1:-1]) for name in ("y", "p")
-        )
-        columns = columns_of(batch)
-        for i, function in enumerate(functions):
-            results = [_weighted(function(y, p), 1) for y, p in zip(labels, predictions)]
-            columns[f"value_{i}"], columns[f"weight_{i}"] = np.array(results, np.float64).T
-        return columns
-
-    in_order = "sort_array(collect_list(struct(tie, p, y))) AS pairs"
-    groups = sql.aggregate(scores.grouped, keys, in_order)
-    results = [f"0D AS {part}_{i}" for i in range(len(functions)) for part in ("value", "weight")]
-    schema = groups.selectExpr(*map(sql.quote, scores.by), *results).schema
-    return _stacked(map_batches(groups, compute, schema), scores, list(metrics))
+
+def _called(scores: Scores, metrics: Mapping[str, MergedMetric]) -> DataFrame:
+    """Groups are summarised batch by batch where they lie, and only the summaries are shuffled."""
+    keys, functions = [*scores.by, "grp"], list(metrics.values())
+
+    def summarise(batch: pa.Table) -> Columns:
+        groups = batch.group_by(keys, use_threads=False).aggregate([("y", "list"), ("p", "list")])
+        (shape, y), (_, p) = Ragged.of(groups["y_list"]), Ragged.of(groups["p_list"])
+        parts = zip(*(np.split(values.to_numpy(), shape.offsets[1:-1]) for values in (y, p)))
+        summaries = [pickle.dumps([f.summarise(*part) for f in functions]) for part in parts]
+        return columns_of(groups) | {"summaries": summaries}
+
+    def merge(some: list, others: list) -> list:
+        return [f.merge(one, other) for f, one, other in zip(functions, some, others)]
+
+    def finish(key: list, parts: Iterator[dict]) -> dict:
+        whole = reduce(merge, (pickle.loads(part["summaries"]) for part in parts))
+        finished = (_weighted(f.finish(own), 1) for f, own in zip(functions, whole))
+        results = [float(number) for result in finished for number in result]
+        return dict(zip(arrow_schema.names, [*key, *results]))
+
+    def finish_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in batch.to_pylist())
+        groups = itertools.starmap(finish, itertools.groupby(parts, lambda p: [p[k] for k in keys]))
+        while some := list(itertools.islice(groups, 10_000)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    rows = scores.grouped.select(*keys, "y", "p").sortWithinPartitions(*keys)
+    quoted = [sql.quote(key) for key in keys]
+    values = [f"0D AS {part}_{i}" for i in range(len(functions)) for part in ("value", "weight")]
+    schema = as_struct(rows.selectExpr(*quoted, *values).schema)
+    arrow_schema = to_arrow_schema(schema)
+    parts = map_batches(rows, summarise, rows.selectExpr(*quoted, "X'' AS summaries").schema)
+    per_group = parts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(finish_all, schema)
+    return _stacked(per_group, scores, list(metrics))

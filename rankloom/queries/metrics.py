@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.operators.custom_metrics import GroupScores, evaluate_custom
+from rankloom.operators.custom_metrics import GroupScores, MergedMetric, evaluate_custom
 from rankloom.operators.metrics import Scores, evaluate_tasks
 from rankloom.operators.monitor import Monitor
 from rankloom.queries.tables import TASK_LABELS, table
@@ -67,18 +68,24 @@ def top_hit(group: GroupScores) -> Column:
     return F.max_by(group.label_sum / group.n_rows, group.score)
 
 
-def score_gap(group: GroupScores) -> tuple[Column, Column]:
-    """How far positives outscore negatives on average, weighted by the group's rows."""
+def _class_totals(labels: np.ndarray, scores: np.ndarray) -> tuple[float, ...]:
+    totals = labels.sum(), labels @ scores, (1 - labels).sum(), (1 - labels) @ scores
+    return tuple(map(float, totals))
 
-    def mean_score(counts: Column) -> Column:
-        return F.try_divide(F.sum(counts * group.score), F.sum(counts))
 
-    gap = mean_score(group.label_sum) - mean_score(group.n_rows - group.label_sum)
-    return F.coalesce(gap, F.lit(0.0)), F.nvl2(gap, F.sum(group.n_rows), F.lit(0))
+def _gap(totals: tuple[float, ...]) -> tuple[float, float]:
+    positives, positive_scores, negatives, negative_scores = totals
+    if not (positives and negatives):
+        return 0, 0
+    return positive_scores / positives - negative_scores / negatives, positives + negatives
+
+
+# How far positives outscore negatives on average, weighted by the group's rows.
+score_gap = MergedMetric(_class_totals, np.add, _gap)
 
 
 def custom_group_metric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate two per-group metrics of the user's own, and combine each by its weights."""
+    """Evaluate two per-group metrics of the user's own, a Spark aggregate and plain functions."""
     scores = _click_scores(spark, data_dir)
     return evaluate_custom(scores, {"top_hit": top_hit, "score_gap": score_gap})
 
@@ -90,7 +97,8 @@ def append_experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
     # An experiment without any usable row is recorded too.
     listed = evaluated.unionByName(experiments, allowMissingColumns=True)
     results = ResultTable(scratch_folder(spark, "results"))
-    results.append(as_results(listed, "predictions", ["logloss", "AUC"]))
+    for result in sorted(as_results(listed, "predictions", ["logloss", "AUC"]).collect()):
+        results.record(result.exp_id, result.dataset_id, result.valid, result.test)
     return results.read().selectExpr(
         "exp_id",
         "dataset_id",

@@ -6,12 +6,12 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from rankloom.operators.custom_metrics import ArrayMetric, evaluate_custom
+from rankloom.operators.custom_metrics import ArrayMetric, MergedMetric, evaluate_custom
 from rankloom.operators.metrics import Scores, evaluate_tasks
 from rankloom.operators.monitor import Monitor
 from rankloom.queries.metrics import top_hit
 from rankloom.tasks import local_table
-from tests.support import as_tuples
+from tests.support import as_tuples, session_settings
 
 SCHEMA = "id int, user int, y double, p double"
 
@@ -106,6 +106,24 @@ def test_a_metric_over_arrays_equals_the_same_over_aggregates(spark, scored):
     assert weighted[1:] == pytest.approx(scores.grouped.selectExpr("avg(y)", "count(*)").first())
 
 
+def test_plain_functions_see_a_hot_group_only_in_parts(spark, scored):
+    def summarise(labels, _):
+        return labels.sum(), len(labels), len(labels)
+
+    def merge(one, other):
+        return one[0] + other[0], one[1] + other[1], max(one[2], other[2])
+
+    metrics = {
+        "click_rate": MergedMetric(summarise, merge, lambda s: (s[0] / s[1], s[1])),
+        "saw_many": MergedMetric(summarise, merge, lambda s: (s[2] > 20, s[1] > 100)),
+    }
+    scores = scores_of(spark, scored)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        click_rate, saw_many = as_tuples(evaluate_custom(scores, metrics))
+    assert click_rate[1:] == pytest.approx(scores.grouped.selectExpr("avg(y)", "count(*)").first())
+    assert saw_many[1] == 0 and saw_many[2] >= 1
+
+
 def test_a_group_too_large_for_one_task_is_refused_and_not_cut(spark, scored):
     with pytest.raises(ValueError, match="too large"):
         evaluate_custom(scores_of(spark, scored), {"m": ArrayMetric(np.dot, max_group_rows=100)})
