@@ -1,43 +1,49 @@
 """Scores and recommendations from the stored user and item vectors of a two-tower model.
 
-Recommending does not pair every user with every item. Items are clustered into cells, and a small
-directory of the cells gives each user a floor, a score that k items are sure to reach, and the
-most that each cell can score. Users visit only the cells that could reach their floor.
+Recommending does not pair every user with every item. Items are clustered into regions, and each
+region into cells of a few dozen items, so both levels grow with the root of the catalogue. Users
+first score the best cells of their best region, which gives them a floor: a score that k items
+reach. Then they visit only the regions and cells that could reach that floor.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rankloom.functions import lists, numbers, sql
-from rankloom.functions.ragged import Ragged, columns_of, find, to_matrix
+from rankloom.functions.ragged import Ragged, columns_of, to_matrix
 from rankloom.operators.lookup import SideTable
 from rankloom.operators.ordering import first_rows
+from rankloom.session import BROADCAST_BYTES
 from rankloom.storage import materialize
-from rankloom.tasks import Columns, as_struct, local_table, map_batches, ship_package, spread
-
-# These two bound the directory that every task receives.
-MAX_CELLS = 1024
-SEEDS_PER_CELL = 32
-# The unit of work is a party of users against a tile of one cell's items.
-TILE_ITEMS = 8192
-PARTY_USERS = 1024
-SAMPLES_PER_CELL = 40
+from rankloom.tasks import Columns, as_struct, as_table, local_table, map_batches
+
+CELL_ITEMS = 64
+# A task meets about this many users with a tile: about this many of one region's items.
+TILE_USERS = 2**16
+TILE_ITEMS = 2**16
+# Users are compared with clusters this many pairs at a time, and emitted this many rows at a time.
+BOUNDS_AT_ONCE = 2**18
+BATCH_ROWS = 10_000
+FLOOR_ITEMS = 256
+SAMPLES_PER_REGION = 40
 CLUSTERING_PASSES = 8
-# Allowances for rounding in double and single precision, relative to the largest possible score.
+# The allowance for rounding, relative to the largest possible score.
 TOLERANCE = 1e-9
-SCREENING_TOLERANCE = 1e-4
-# An approximate search expects items within this many standard deviations of a cell's mean score.
-APPROXIMATE_DEVIATIONS = 2.5
+# An approximate search expects a cluster's farthest item to lean a user's way by at most this many
+# standard deviations of a random direction.
+DEVIATIONS = 2.5
 
-PARTY = "tile bigint, ids array<bigint>, vectors array<float>, floors array<double>"
+VISIT = "user_index bigint, user_vector array<float>, floor double, tile bigint, is_home boolean"
+TILE = "tile bigint, ids array<bigint>, vectors array<float>, cells array<double>"
 MATCH = "user_index bigint, item_index bigint, logit double"
 
 
@@ -50,11 +56,17 @@ def score_pairs(samples: DataFrame, users: DataFrame, items: DataFrame) -> DataF
     return scored.selectExpr("*", f"{numbers.sigmoid('logit')} AS y_pred")
 
 
-def top_items(users: DataFrame, items: DataFrame, k: int, exact: bool = True) -> DataFrame:
+def top_items(
+    users: DataFrame,
+    items: DataFrame,
+    k: int,
+    exact: bool = True,
+    scored_pairs: Accumulator | None = None,
+) -> DataFrame:
     """Each user's k best items by inner product, ties to the smaller `item_index`.
 
-    The approximate search skips cells that could reach a user's floor only with an item far out
-    in just that user's direction. Its scores are still exact.
+    The approximate search skips clusters that could reach a user's floor only with an item far out
+    in just that user's direction. Its scores are still exact. `scored_pairs` counts the work.
     """
     candidates = items.where("item_vector IS NOT NULL AND item_index != 0")
     # Of many items with the same vector, only the first k can ever be recommended. Sorting by a
@@ -66,9 +78,8 @@ def top_items(users: DataFrame, items: DataFrame, k: int, exact: bool = True) ->
     distinct = materialize(copies.select("id", "vector"))
     n_items, dim = distinct.selectExpr("count(*)", "max(size(vector))").collect()[0]
     if n_items:
-        directory, tiles = _index(distinct, n_items, dim)
-        reach = 1.0 if exact else min(1.0, APPROXIMATE_DEVIATIONS / math.sqrt(dim))
-        matches = _matches(_parties(users, directory, k, reach), tiles, k, dim)
+        known = users.where("user_vector IS NOT NULL").select("user_index", "user_vector")
+        matches = _search(known, *_index(distinct, n_items, dim), k, exact, scored_pairs)
     else:
         matches = local_table(users.sparkSession, [], MATCH)
     best = first_rows(matches, ["user_index"], ["-logit", "item_index"], k, "item_rank")
@@ -82,153 +93,220 @@ def top_items(users: DataFrame, items: DataFrame, k: int, exact: bool = True) ->
 
 
 @dataclass(frozen=True)
-class Directory:
-    """Per cell its centre, radius, longest vector length, tile numbers and longest vectors."""
-
-    centres: np.ndarray
-    radii: np.ndarray
-    max_norms: np.ndarray
-    tiling: Ragged
-    seeds: np.ndarray
-    seed_cells: np.ndarray
-
-    def route(self, users: np.ndarray, k: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each user's floor, and whether the user has to visit each cell."""
-        lengths = np.linalg.norm(users, axis=1, keepdims=True)
-        seed_scores = users @ self.seeds.T
-        floors = np.full_like(lengths, -np.inf)
-        if len(self.seeds) >= k:
-            floors = np.partition(seed_scores, -k, axis=1)[:, [-k]]
-            floors -= TOLERANCE * lengths * self.max_norms.max()
-        around_centre = users @ self.centres.T + lengths * self.radii * reach
-        visits = np.minimum(around_centre, lengths * self.max_norms) >= floors
-        # The cells that set the floor are always visited, so that k items are found.
-        user, seed = _true_cells(seed_scores >= floors)
-        visits[user, self.seed_cells[seed]] = True
-        return floors[:, 0], visits
+class Clusters:
+    """A row per cluster: its size, its radius, the greatest length of its items, and its centre."""
+
+    matrix: np.ndarray
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return self.matrix[:, 0].astype(np.int64)
+
+    @property
+    def centres(self) -> np.ndarray:
+        return self.matrix[:, 3:]
+
+    def bounds(self, users: np.ndarray, exact: bool = False) -> np.ndarray:
+        """The most that each user can score in each cluster, or else can expect to."""
+        reach = 1.0 if exact else min(1.0, DEVIATIONS / math.sqrt(users.shape[1]))
+        (radii, max_norms), lengths = self.matrix[:, 1:3].T, np.linalg.norm(users, axis=1)[:, None]
+        return np.minimum(users @ self.centres.T + lengths * radii * reach, lengths * max_norms)
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     half_norms = (centres**2).sum(axis=1) / 2
-    pieces = np.array_split(vectors, len(vectors) // PARTY_USERS + 1)
+    pieces = np.array_split(vectors, len(vectors) * len(centres) // BOUNDS_AT_ONCE + 1)
     return np.concatenate([(piece @ centres.T - half_norms).argmax(axis=1) for piece in pieces])
 
 
-def _fit_centres(items: DataFrame, n_items: int, dim: int) -> np.ndarray:
-    """K-means on a bounded sample. The centres affect only the speed of an exact search."""
-    n_cells = min(MAX_CELLS, math.ceil(math.sqrt(n_items) / 2))
-    n_sampled = n_cells * SAMPLES_PER_CELL
-    drawn = items.selectExpr("vector", f"pmod(xxhash64(id), {n_items}) AS lot", "id")
-    sample = drawn.where(f"lot < {2 * n_sampled}").orderBy("lot", "id").limit(n_sampled)
-    vectors = to_matrix(sample.toArrow()["vector"], dim)
-    centres = vectors[:n_cells].copy()
+def _k_means(vectors: np.ndarray, n_clusters: int) -> np.ndarray:
+    centres = vectors[np.random.default_rng(0).permutation(len(vectors))[:n_clusters]]
     for _ in range(CLUSTERING_PASSES):
-        cells = _nearest(vectors, centres)
-        members = Ragged(np.bincount(cells, minlength=len(centres)))
+        nearest = _nearest(vectors, centres)
+        members = Ragged(np.bincount(nearest, minlength=len(centres)))
         filled = members.lengths > 0
-        totals = members.sum(vectors[np.argsort(cells, kind="stable")])
+        totals = members.sum(vectors[np.argsort(nearest, kind="stable")])
         centres[filled] = totals[filled] / members.lengths[filled, None]
     return centres
 
 
-def _index(items: DataFrame, n_items: int, dim: int) -> tuple[Directory, SideTable]:
-    """The directory, and the items packed into tiles (tile, ids, vectors) in id order."""
-    centres = _fit_centres(items, n_items, dim)
+def _index(items: DataFrame, n_items: int, dim: int) -> tuple[Clusters, DataFrame]:
+    """The regions, fitted on a sample and within the broadcast limit, and the stored tiles."""
+    most = BROADCAST_BYTES.of(items.sparkSession) // (8 * (3 + dim))
+    n_regions = max(1, min(math.ceil(math.sqrt(n_items / CELL_ITEMS)), most))
+    n_sampled = n_regions * SAMPLES_PER_REGION
+    drawn = items.selectExpr("vector", f"pmod(xxhash64(id), {n_items}) AS lot", "id")
+    sample = drawn.where(f"lot < {2 * n_sampled}").orderBy("lot", "id").limit(n_sampled)
+    centres = _k_means(to_matrix(sample.toArrow()["vector"], dim), n_regions)
 
     def place(batch: pa.Table) -> Columns:
         vectors = to_matrix(batch["vector"], dim)
-        cells = _nearest(vectors, centres)
+        nearest = _nearest(vectors, centres)
         return columns_of(batch) | {
-            "cell": cells,
-            "distance": np.linalg.norm(vectors - centres[cells], axis=1),
+            "region": nearest,
+            "distance": np.linalg.norm(vectors - centres[nearest], axis=1),
             "norm": np.linalg.norm(vectors, axis=1),
         }
 
-    schema = "id bigint, vector array<float>, cell int, distance double, norm double"
+    schema = "id bigint, vector array<float>, region int, distance double, norm double"
     placed = materialize(map_batches(items, place, schema))
-    sizes, radii, max_norms = np.zeros((3, len(centres)))
-    extents = sql.aggregate(placed, ["cell"], "count(*)", "max(distance)", "max(norm)")
-    for cell, *extent in extents.collect():
-        sizes[cell], radii[cell], max_norms[cell] = extent
-    seeds = first_rows(placed, ["cell"], ["-norm", "id"], SEEDS_PER_CELL, "place").toArrow()
-    tiling = Ragged(np.ceil(sizes / TILE_ITEMS))
-    directory = Directory(
-        centres, radii, max_norms, tiling, to_matrix(seeds["vector"], dim), seeds["cell"].to_numpy()
+    regions = Clusters(np.hstack([np.zeros((len(centres), 3)), centres]))
+    measures = "count(*)", "max(distance)", "max(norm)"
+    for region, *extent in sql.aggregate(placed, ["region"], *measures).collect():
+        regions.matrix[region, :3] = extent
+    tiling = _tiling(regions)
+    first, count = sql.literal(tiling.offsets.tolist()), sql.literal(tiling.lengths.tolist())
+    tile = f"{first}[region] + pmod(xxhash64(id), {count}[region]) AS tile"
+    tiles = placed.selectExpr("id", "vector", tile).groupBy("tile")
+    return regions, materialize(tiles.applyInArrow(lambda own: _into_cells(own, dim), TILE))
+
+
+def _tiling(regions: Clusters) -> Ragged:
+    return Ragged(np.ceil(regions.sizes / TILE_ITEMS))
+
+
+def _into_cells(items: pa.Table, dim: int) -> pa.Table:
+    """One row for a tile, with its items ordered by cell and id."""
+    items = items.sort_by("id")
+    vectors = to_matrix(items["vector"], dim)
+    centres = _k_means(vectors, math.ceil(len(vectors) / CELL_ITEMS))
+    nearest = _nearest(vectors, centres)
+    order, (filled, sizes) = np.argsort(nearest, kind="stable"), np.unique_counts(nearest)
+    shape, distances = Ragged(sizes), np.linalg.norm(vectors - centres[nearest], axis=1)[order]
+    extents = (
+        shape.reduce(np.maximum, distances),
+        shape.reduce(np.maximum, np.linalg.norm(vectors, axis=1)[order]),
     )
+    tile = {
+        "tile": items["tile"][:1],
+        "ids": [items["id"].to_numpy()[order]],
+        "vectors": [vectors[order].astype(np.float32).ravel()],
+        "cells": [np.column_stack([sizes, *extents, centres[filled]]).ravel()],
+    }
+    return pa.table(tile)
 
-    first, count = sql.literal(tiling.offsets.tolist()), sql.literal(tiling.lengths.tolist())
-    tiled = placed.selectExpr("*", f"{first}[cell] + pmod(xxhash64(id), {count}[cell]) AS tile")
-    packed = sql.aggregate(tiled, ["tile"], "sort_array(collect_list(struct(id, vector))) AS items")
-    tiles = packed.selectExpr("tile", "items.id AS ids", "flatten(items.vector) AS vectors")
-    return directory, SideTable(tiles, ["tile"], n_items * (32 + 4 * dim))
 
+@dataclass(frozen=True)
+class Tile:
+    ids: np.ndarray
+    vectors: np.ndarray
+    cells: Clusters
+
+    @classmethod
+    def of(cls, row: pa.Table) -> Tile:
+        ids, vectors, cells = (row[c][0].values.to_numpy() for c in ("ids", "vectors", "cells"))
+        vectors = vectors.astype(np.float64).reshape(len(ids), -1)
+        return cls(ids, vectors, Clusters(cells.reshape(-1, 3 + vectors.shape[1])))
+
+    def first_cells(self, users: np.ndarray, n_items: int) -> np.ndarray:
+        """By user and cell: whether it is among the most promising that hold `n_items`."""
+        order = np.argsort(-self.cells.bounds(users), axis=1, kind="stable")
+        sizes, chosen = self.cells.sizes[order], np.empty(order.shape, bool)
+        np.put_along_axis(chosen, order, sizes.cumsum(axis=1) - sizes < n_items, axis=1)
+        return chosen
+
+    def best(self, users: np.ndarray, floors: np.ndarray, visits: np.ndarray, k: int) -> tuple:
+        """The shape, ids and logits of each user's k best visited items that reach the floor."""
+        pairs, edges = [np.empty((2, 0), np.int64)], Ragged(self.cells.sizes).offsets
+        is_zero = ~users.any(axis=1)
+        for cell in np.flatnonzero(visits.any(axis=0)):
+            who = np.flatnonzero(visits[:, cell])
+            scores = users[who] @ self.vectors[edges[cell] : edges[cell + 1]].T
+            reaches = scores >= floors[who, None]
+            # For a zero vector all items tie, and the first ones win.
+            reaches[is_zero[who], k:] = False
+            user, item = np.nonzero(reaches)
+            pairs.append([who[user], edges[cell] + item])
+        user, item = np.hstack(pairs)
+        # Pair by pair, equal vectors get exactly equal scores wherever they lie in a tile.
+        logits = np.einsum("ij,ij->i", users[user], self.vectors[item])
+        found = Ragged(np.bincount(user, minlength=len(users)))
+        best = np.lexsort((self.ids[item], -logits, user))[found.place < k]
+        return Ragged(np.minimum(found.lengths, k)), self.ids[item[best]], logits[best]
+
+
+def _search(
+    users: DataFrame,
+    regions: Clusters,
+    tiles: DataFrame,
+    k: int,
+    exact: bool,
+    scored_pairs: Accumulator | None,
+) -> DataFrame:
+    """Per user and visited tile, the up to k best items that reach the user's floor."""
+    n_first, longest = max(k, FLOOR_ITEMS), regions.matrix[:, 2].max()
+
+    def best(tile: Tile, party: pa.Table, vectors: np.ndarray, visits: np.ndarray) -> tuple:
+        if scored_pairs is not None:
+            scored_pairs.add(int((visits @ tile.cells.sizes).sum()) + visits.size)
+        return tile.best(vectors, party["floor"].to_numpy(), visits, k)
+
+    def raise_floors(tile: Tile, party: pa.Table, vectors: np.ndarray) -> Columns:
+        shape, _, logits = best(tile, party, vectors, tile.first_cells(vectors, n_first))
+        floors = np.where(shape.lengths == k, shape.reduce(np.minimum, logits), -np.inf)
+        allowance = TOLERANCE * np.linalg.norm(vectors, axis=1) * longest
+        return columns_of(party) | {"floor": floors - allowance}
+
+    def match(tile: Tile, party: pa.Table, vectors: np.ndarray) -> Columns:
+        bounds = tile.cells.bounds(vectors, exact)
+        visits, is_home = bounds >= party["floor"].to_numpy()[:, None], party["is_home"].to_numpy()
+        # The cells that set the floor are always visited, so that k items are found.
+        visits[is_home] |= tile.first_cells(vectors[is_home], n_first)
+        shape, ids, logits = best(tile, party, vectors, visits)
+        user_ids = shape.per_entry(party["user_index"].to_numpy())
+        return {"user_index": user_ids, "item_index": ids, "logit": logits}
 
-def _parties(users: DataFrame, directory: Directory, k: int, reach: float) -> DataFrame:
-    """One row per tile and party of users who have to visit it."""
-    dim, schema = directory.centres.shape[1], as_struct(PARTY)
-    arrow_schema = to_arrow_schema(schema)
-    ship_package(users.sparkSession)
-    shared = users.sparkSession.sparkContext.broadcast(directory)
+    unbounded = users.selectExpr("*", "double('-inf') AS floor")
+    floored = _meet(_visits(unbounded, regions, k, None), tiles, raise_floors, VISIT)
+    return _meet(_visits(floored, regions, k, exact), tiles, match, MATCH)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, PARTY_USERS):
-                party = batch.slice(start, PARTY_USERS)
-                ids, vectors = party["user_index"].to_numpy(), to_matrix(party["user_vector"], dim)
-                floors, visits = shared.value.route(vectors, k, reach)
-                going = visits.T[shared.value.tiling.row]
-                tiles = np.flatnonzero(going.any(axis=1))
-                shape, who = Ragged(going[tiles].sum(axis=1)), np.nonzero(going[tiles])[1]
-                flat_vectors = Ragged(shape.lengths * dim).lists(vectors.astype("f4")[who].ravel())
-                columns = [tiles, shape.lists(ids[who]), flat_vectors, shape.lists(floors[who])]
-                yield pa.record_batch(columns, names=arrow_schema.names).cast(arrow_schema)
-
-    known = users.where("user_vector IS NOT NULL").select("user_index", "user_vector")
-    return spread(known).mapInArrow(route, schema)
-
-
-def _matches(parties: DataFrame, tiles: SideTable, k: int, dim: int) -> DataFrame:
-    """Per user and visited tile, the up to k best items that reach the user's floor."""
 
-    def unpack(table: pa.Table, row: int) -> tuple[np.ndarray, np.ndarray]:
-        vectors = table["vectors"][row].values.to_numpy().astype(np.float64).reshape(-1, dim)
-        return table["ids"][row].values.to_numpy(), vectors
-
-    def compute(batch: pa.Table, side: pa.Table) -> Columns:
-        found = []
-        for row, tile_row in enumerate(find(batch["tile"], side["tile"]).tolist()):
-            (user_ids, users), (item_ids, items) = unpack(batch, row), unpack(side, tile_row)
-            user, item = _screen(users, items, batch["floors"][row].values.to_numpy(), k)
-            # Pair by pair, equal vectors get exactly equal scores wherever they lie in a tile.
-            logits = np.einsum("ij,ij->i", users[user], items[item])
-            best = Ragged(np.bincount(user, minlength=len(users))).smallest(-logits, k)[1]
-            found.append((user_ids[user[best]], item_ids[item[best]], logits[best]))
-        return dict(zip(("user_index", "item_index", "logit"), map(np.concatenate, zip(*found))))
-
-    if not tiles.fits:
-        # Neighbouring parties then ask for the same tile, and it is sent to them once.
-        parties = parties.sortWithinPartitions("tile")
-    return tiles.map(parties, compute, MATCH, lambda blocks: blocks, TILE_ITEMS)
-
-
-def _screen(
-    users: np.ndarray, items: np.ndarray, floors: np.ndarray, k: int
-) -> tuple[np.ndarray, ...]:
-    """The (user, item) positions that may reach the user's floor.
-
-    Single precision is twice as fast, and can't overflow once no vector is longer than 1.
-    """
-    user_lengths = np.linalg.norm(users, axis=1, keepdims=True)
-    user_lengths[user_lengths == 0] = 1
-    item_length = np.linalg.norm(items, axis=1).max() or 1
-    scores = (users / user_lengths).astype(np.float32) @ (items / item_length).astype(np.float32).T
-    needed = np.clip(floors[:, None] / user_lengths / item_length, -2, 2) - SCREENING_TOLERANCE
-    reaches = scores >= needed.astype(np.float32)
-    # For a zero vector all items tie, and the first ones win.
-    reaches[~users.any(axis=1), k:] = False
-    return _true_cells(reaches)
-
-
-def _true_cells(matrix: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Like `np.nonzero`, and many times faster where few cells are true."""
-    return np.divmod(np.flatnonzero(matrix), matrix.shape[1])
+def _visits(users: DataFrame, regions: Clusters, k: int, exact: bool | None) -> DataFrame:
+    """A stored row per user and tile to visit. With `exact` None, that is only the home tile."""
+    shared = users.sparkSession.sparkContext.broadcast((regions, _tiling(regions)))
+    arrow_schema = to_arrow_schema(as_struct(VISIT))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        regions, tiling = shared.value
+        for party in _parties(batches, len(tiling.row)):
+            vectors = to_matrix(party["user_vector"], regions.centres.shape[1])
+            likely = regions.bounds(vectors)
+            is_large = regions.sizes >= min(k, regions.sizes.max())
+            homes = tiling.offsets[np.where(is_large, likely, -np.inf).argmax(axis=1)]
+            going = homes[:, None] == np.arange(len(tiling.row))
+            if exact is not None:
+                bounds = regions.bounds(vectors, exact) if exact else likely
+                going |= bounds[:, tiling.row] >= party["floor"].to_numpy()[:, None]
+            user, tile = np.nonzero(going)
+            visits = columns_of(party.take(user)) | {"tile": tile, "is_home": tile == homes[user]}
+            yield from as_table(visits, arrow_schema).to_batches(BATCH_ROWS)
+
+    return materialize(users.mapInArrow(route, VISIT))
+
+
+def _parties(batches: Iterator[pa.RecordBatch], n_clusters: int) -> Iterator[pa.Table]:
+    size = max(1, BOUNDS_AT_ONCE // max(n_clusters, FLOOR_ITEMS))
+    for batch in batches:
+        yield from (pa.table(batch.slice(start, size)) for start in range(0, batch.num_rows, size))
+
+
+def _meet(visits: DataFrame, tiles: DataFrame, compute: Callable, schema: str) -> DataFrame:
+    """Run `compute(tile, party, vectors)`. A tile is copied for each share of its visitors."""
+    arrow_schema = to_arrow_schema(as_struct(schema))
+    n_shares = f"ceil(count(*) / {TILE_USERS}) AS n_shares"
+    demand = materialize(sql.aggregate(visits, ["tile"], n_shares))
+    copies = tiles.join(demand, "tile").selectExpr(
+        "tile AS held", "explode(sequence(0L, n_shares - 1)) AS copy", "ids", "vectors", "cells"
+    )
+    dealt = SideTable(demand, ["tile"]).join(visits)
+    shares = dealt.selectExpr("*", "pmod(xxhash64(user_index), n_shares) AS share")
+
+    def run(visitors: pa.Table, held: pa.Table) -> pa.Table:
+        tile = Tile.of(held)
+        parties = _parties(visitors.combine_chunks().to_batches(), len(tile.cells.matrix))
+        dim = tile.vectors.shape[1]
+        found = (compute(tile, party, to_matrix(party["user_vector"], dim)) for party in parties)
+        return pa.concat_tables(as_table(columns, arrow_schema) for columns in found)
+
+    meeting = shares.groupBy("tile", "share").cogroup(copies.groupBy("held", "copy"))
+    return meeting.applyInArrow(run, as_struct(schema))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.features.encoder import Encoder
 from rankloom.features.spec import SPLIT, SPLITS
+from rankloom.operators.fusion import Fusion
 from rankloom.operators.lookup import SideTable
 from rankloom.operators.vocabulary import count_tokens, sweep_min_counts
 from rankloom.queries.tables import (
@@ -132,3 +134,26 @@ def pretrained_lookup_masked(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{vectors.trainable('embedding', 'idx', extent.unknown_id)} AS trainable_vector",
         )
     )
+
+
+def fuse_pretrained_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuse each sample's frozen item vector with a stored id embedding of ten values: by
+    projection, by sum and by concatenation. Item vectors and hash planes serve as the weights."""
+    samples, dim = table(spark, data_dir, "seq_samples"), 10
+    encoder = _pretrained_items(samples, data_dir)
+    vectors, extent = encoder.pretrained["item_id"], encoder.vocabulary.extents["item_id"]
+    planes = sorted(table(spark, data_dir, "hash_planes").collect())
+    weights = np.array([row.plane[:dim] for row in planes])
+    n_inputs = {"init": vectors.dim, "sum": vectors.dim, "concat": vectors.dim + dim}
+    fusions = [Fusion(usage, vectors.dim, dim, weights[:n]) for usage, n in n_inputs.items()]
+
+    items = table(spark, data_dir, "item_info").where(f"item_index <= {extent.unknown_id}")
+    learnt = items.selectExpr("item_index AS idx", f"slice(item_vector, 1, {dim}) AS learnt")
+    both = vectors.matrix(encoder.vocabulary.table).join(learnt, "idx", "left")
+    or_zeros = f"coalesce(learnt, array_repeat(0.0F, {dim}))"
+    fused = both.selectExpr(
+        "idx", *(f"{f.vector('embedding', or_zeros)} AS {f.usage}_vector" for f in fusions)
+    )
+    ids = encoder.transform(samples).selectExpr("sample_id", "item_id AS idx")
+    side = SideTable(fused, ["idx"], extent.size * 8 * (4 + 3 * dim))
+    return side.join(ids).select("sample_id", *fused.columns)

@@ -4,6 +4,7 @@ from rankloom.queries.shared_sql import (
     categorical_cells,
     encoded_cells,
     ids_of,
+    listed,
     ranked_tokens,
     repeated,
     sequence_cells,
@@ -113,3 +114,22 @@ PRETRAINED_LOOKUP = f"""{_EXPANDED}
 SELECT sample_id, coalesce(idx, (FROM unknown)) AS idx, coalesce(vector, {_ZEROS}) AS frozen_vector,
     CASE WHEN origin = 'pretrained' THEN {_ZEROS} ELSE frozen_vector END AS trainable_vector
 FROM seq_samples LEFT JOIN (FROM expanded WHERE origin <> 'reserved') ON token = item_id"""
+
+
+_OUTPUTS = range(1, 11)
+FUSED_EMBEDDINGS = f"""
+WITH looked_up AS ({PRETRAINED_LOOKUP}),
+planes AS (SELECT list(plane::DOUBLE[] ORDER BY bit_no) AS w FROM hash_planes),
+inputs AS (
+    SELECT sample_id, idx, frozen_vector::DOUBLE[] AS frozen, w,
+        coalesce(item_vector[1:10], {repeated("0", 10)})::DOUBLE[] AS learnt
+    FROM planes, looked_up LEFT JOIN (FROM item_info WHERE item_index <= (
+        SELECT count(DISTINCT token) + 1 FROM ({_TRAIN_ITEMS}) WHERE token <> ''))
+        ON item_index = idx)
+SELECT sample_id, idx,
+    {listed("list_dot_product(frozen, [p[{0}] FOR p IN w[1:16]])", _OUTPUTS)} AS init_vector,
+    {listed("list_dot_product(frozen, [p[{0}] FOR p IN w[1:16]]) + learnt[{0}]", _OUTPUTS)}
+        AS sum_vector,
+    {listed("list_dot_product(frozen || learnt, [p[{0}] FOR p IN w[1:26]])", _OUTPUTS)}
+        AS concat_vector
+FROM inputs"""

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from rankloom.operators import two_tower
+from rankloom.operators.fusion import Fusion
 from rankloom.operators.scoring import Checkpoint
 from rankloom.queries.scoring import higher_order_interactions, score_deep_fm
 from rankloom.queries.scoring_sql import BI_INTERACTIONS
@@ -93,3 +94,29 @@ def test_top_items_equal_scoring_every_pair(spark, monkeypatch, as_if_large, n_i
     best = np.argsort(-users @ items.T, kind="stable")[:, :5] + 1
     expected = [(user, rank + 1, item) for (user, rank), item in np.ndenumerate(best)]
     assert sorted(row[:3] for row in recommended.collect()) == expected
+
+
+def test_ten_times_the_items_cost_the_approximate_search_far_less(spark, monkeypatch):
+    monkeypatch.setattr(two_tower, "TILE_USERS", 16)
+    random = np.random.default_rng(6)
+    users, items = random.normal(size=(100, 8)), random.normal(size=(50_000, 8))
+
+    def vectors(side, matrix):
+        schema = f"{side}_index long, {side}_vector array<float>"
+        return local_table(spark, enumerate(matrix.tolist(), 1), schema)
+
+    work = {}
+    for n_items in (5_000, 50_000):
+        work[n_items] = spark.sparkContext.accumulator(0)
+        catalogue = vectors("item", items[:n_items])
+        found = two_tower.top_items(vectors("user", users), catalogue, 10, False, work[n_items])
+        best = np.argsort(-users @ items[:n_items].T)[:, :10] + 1
+        assert sum(row.item_index in best[row.user_index - 1] for row in found.collect()) >= 950
+    assert work[50_000].value < 4 * work[5_000].value
+
+
+def test_a_fusion_checks_its_usage_and_projection():
+    with pytest.raises(ValueError, match="unknown usage"):
+        Fusion("mean", 3, 2, np.zeros((3, 2)))
+    with pytest.raises(ValueError, match="5 by 2"):
+        Fusion("concat", 3, 2, np.zeros((3, 2)))
