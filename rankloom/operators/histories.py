@@ -23,15 +23,22 @@ SAMPLE_BYTES_PER_TASK = 2**14
 
 
 def with_history(
-    samples: DataFrame, users: DataFrame, max_len: int, beside: Mapping[str, str] | None = None
+    samples: DataFrame,
+    users: DataFrame,
+    max_len: int,
+    beside: Mapping[str, str] | None = None,
+    padding: str = "pre",
 ) -> DataFrame:
     """Add `history`, the last `max_len` known entries, and `first_pos`, where it starts in the
-    user's list, counted from 1. `beside` names further lists to cut at the same positions."""
+    user's list, counted from 1. With the padding 'post', it is the first entries instead.
+
+    `beside` names further lists to cut at the same positions.
+    """
     wanted = {"history": "full_item_seq", **(beside or {})}
     side = SideTable(users.select("user_index", *wanted.values()), ["user_index"])
     joined = side.join(spread(samples, SAMPLE_BYTES_PER_TASK))
     known = f"least(seq_len, {lists.length('full_item_seq')})"
-    first_pos = f"greatest(1, {known} - {max_len - 1})"
+    first_pos = f"greatest(1, {known} - {max_len - 1})" if padding == "pre" else "1"
     windows = [
         f"{lists.or_empty(f'slice({source}, {first_pos}, least({known}, {max_len}))')} AS {name}"
         for name, source in wanted.items()
@@ -40,9 +47,10 @@ def with_history(
     return joined.selectExpr(*kept, f"{first_pos} AS first_pos", *windows)
 
 
-def padded_ids(ids: str, width: int) -> str:
-    """An id list of at most `width` entries with null as 0, left-padded with 0."""
-    return f"transform({lists.pad_left(ids, width, '0L')}, i -> coalesce(i, 0L))"
+def padded_ids(ids: str, width: int, padding: str = "pre") -> str:
+    """An id list of at most `width` entries with null as 0, padded with 0 at its start or end."""
+    pad = lists.pad_left if padding == "pre" else lists.pad_right
+    return f"transform({pad(ids, width, '0L')}, i -> coalesce(i, 0L))"
 
 
 def with_item_attributes(
@@ -79,14 +87,15 @@ def assemble_inputs(
     items: DataFrame,
     max_len: int,
     attributes: Mapping[str, str],
+    padding: str = "pre",
 ) -> DataFrame:
-    """Add `item_seq`, the left-padded history followed by the target, a list per item attribute
+    """Add `item_seq`, the padded history followed by the target, a list per item attribute
     along it, and `history_mask`. Histories are no wider than the samples need."""
     longest = samples.selectExpr("coalesce(max(seq_len), 0)").collect()[0][0]
     width = min(max_len, longest)
-    rows = with_history(samples, users, max_len).selectExpr(
+    rows = with_history(samples, users, max_len, padding=padding).selectExpr(
         *map(sql.quote, samples.columns),
-        f"array_append({padded_ids('history', width)}, item_index) AS item_seq",
+        f"array_append({padded_ids('history', width, padding)}, item_index) AS item_seq",
     )
     described = with_item_attributes(rows, "item_seq", width + 1, items, attributes)
     mask = f"transform(slice(item_seq, 1, {width}), i -> i > 0)"

@@ -1,123 +1,162 @@
 """Model inputs for samples whose histories and item attributes lie in side tables.
 
 `item_index` and each id column `x` of the items become a feature `x` of the target and a sequence
-`history_x` that share their embeddings; with `negatives` there is a sequence `negative_x` too.
-A list of ids becomes one sequence for the target and one for the whole history. `item_vector`
-gives the frozen embeddings of `item_index`.
+`history_x` that share their ids. A list of ids becomes one sequence for the target and one for the
+whole history. A vector column `v` gives the target's vector, and `affinity_v`: the mean, the
+greatest and the last of its inner products with the vectors of the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.features.feature_map import FeatureMap, width_of
-from rankloom.features.spec import FeatureSpec
-from rankloom.functions import sql
+from rankloom.features.spec import FeatureSpec, expand_names
+from rankloom.functions import lists, sql
+from rankloom.operators import histories
 from rankloom.operators.encoding import declared_ids
-from rankloom.operators.histories import padded_ids, with_history, with_item_attributes
 from rankloom.plans.dataset import Dataset
 from rankloom.sources.parquet import read_parquet
-from rankloom.storage import scratch_folder, write_table
-
-ID_TYPES = ("int", "bigint")
-ID_LIST_TYPES = ("array<int>", "array<bigint>")
+from rankloom.storage import materialize
+
+# By the Spark type of an item column: the options of its feature, as aggregates over the column.
+_ID = {"vocab_size": "greatest(max({}), 0) + 2"}
+_ID_LIST = {
+    "type": "'sequence'",
+    "vocab_size": "greatest(max(array_max({})), 0) + 2",
+    "max_len": "greatest(max(size({})), 1)",
+}
+_VECTOR = {"type": "'embedding'", "embedding_dim": "greatest(max(size({})), 1)"}
+MEASURES = {
+    **dict.fromkeys(["int", "bigint"], _ID),
+    **dict.fromkeys(["array<int>", "array<bigint>"], _ID_LIST),
+    "array<float>": _VECTOR,
+}
+AFFINITIES = (
+    "aggregate(products, 0D, (s, x) -> s + x) / greatest(size(products), 1)",
+    "array_max(products)",
+    "try_element_at(products, -1)",
+)
 
 
 @dataclass(frozen=True)
 class SideTables:
+    """Padding 'pre' keeps the last `max_len` known entries and 'post' the first. `declared` has
+    options of item columns that are taken as given instead of measured."""
+
     users: DataFrame
     items: DataFrame
     max_len: int = 50
-    negatives: bool = False
+    padding: str = "pre"
+    declared: Sequence[Mapping[str, Any]] = ()
+
+    def __post_init__(self) -> None:
+        if self.padding not in ("pre", "post"):
+            raise ValueError(f"unknown padding {self.padding!r}; use 'pre' or 'post'")
 
     @classmethod
     def from_config(cls, spark: SparkSession, config: Mapping[str, Any]) -> SideTables | None:
-        """The tables that a dataset names as `user_info` and `item_info`, if it does."""
+        """The tables that a dataset names as `user_info` and `item_info`, if it does.
+
+        With `item_cols`, the items have only the columns that it declares.
+        """
         if not config.get("user_info"):
             return None
         users, items = (read_parquet(spark, config[name]) for name in ("user_info", "item_info"))
-        options = {name: config[name] for name in ("max_len", "negatives") if name in config}
-        return cls(users, items, **options)
+        if declared := expand_names(config.get("item_cols")):
+            items = items.select(*dict.fromkeys(["item_index", *(c["name"] for c in declared)]))
+        options = {name: config[name] for name in ("max_len", "padding") if name in config}
+        return cls(users, items, declared=declared, **options)
+
+    def assemble(self, samples: DataFrame) -> DataFrame:
+        """For trainers outside Spark: `item_seq`, which is the padded history and then the target,
+        `history_mask`, and `x_seq` along the items for each of their columns `x`."""
+        features = [f for f in self._target_features() if f.name != "item_index"]
+        attributes = {f"{feature.name}_seq": feature.name for feature in features}
+        rows = histories.assemble_inputs(
+            samples, self.users, self.items, self.max_len, attributes, self.padding
+        )
+        whole_vectors = {
+            name: f"transform({sql.quote(name)}, v -> {_whole('v', feature)})"
+            for name, feature in zip(attributes, features)
+            if feature.type == "embedding"
+        }
+        return sql.with_columns(rows, whole_vectors)
 
     def extend(self, dataset: Dataset) -> Dataset:
-        """The dataset with the item features, joined once and stored for all epochs."""
-        targets = self._target_features()
-        added = {f.name: f for target in targets for f in (target, *self._along_history(target))}
+        """The dataset with the item features, joined once for all passes of a run."""
+        added = {f.name: f for t in self._target_features() for f in (t, self._along_history(t))}
         others = [f for f in dataset.feature_map.features if f.name not in added]
         feature_map = replace(dataset.feature_map, features=(*others, *added.values()))
-
-        pretrained = dict(dataset.pretrained)
-        if "item_vector" in self.items.columns:
-            vectors = self.items.selectExpr("item_index AS idx", "item_vector AS embedding")
-            pretrained["item_index"] = vectors.where("embedding IS NOT NULL AND idx > 0")
-        folder = scratch_folder(self.items.sparkSession, "inputs")
-        rows = write_table(self.attach(dataset.rows, feature_map), folder)
-        return replace(dataset, rows=rows, feature_map=feature_map, pretrained=pretrained)
+        rows = materialize(self.attach(dataset.rows, feature_map))
+        return replace(dataset, rows=rows, feature_map=feature_map)
 
     def attach(self, samples: DataFrame, feature_map: FeatureMap) -> DataFrame:
         """Add the item features that a feature map lists, with their ids kept within its sizes."""
         targets = [f for f in feature_map.features if f.name in self.items.columns]
-        beside = {"negative": "neg_item_seq"} if self.negatives else {}
-        rows = with_history(samples, self.users, self.max_len, beside)
-        id_lists = ["history", *(f"transform(history, (item, i) -> get({c}, i))" for c in beside)]
-        padded = ", ".join(padded_ids(ids, self.max_len) for ids in id_lists)
+        rows = histories.with_history(samples, self.users, self.max_len, padding=self.padding)
+        padded = histories.padded_ids("history", self.max_len, self.padding)
         rows = rows.selectExpr(
             *map(sql.quote, samples.columns), f"concat(array(item_index), {padded}) AS _ids"
         )
 
         # Looking an item's own index up as an attribute turns unknown items into padding.
-        attributes = {f"_{f.name}": declared_ids(f) for f in targets}
-        items = sql.with_columns(self.items, attributes)
-        n_ids = 1 + len(id_lists) * self.max_len
-        rows = with_item_attributes(rows, "_ids", n_ids, items, {name: name for name in attributes})
+        values = {
+            f"_{f.name}": declared_ids(f) if f.has_ids else sql.quote(f.name) for f in targets
+        }
+        items, attributes = sql.with_columns(self.items, values), dict(zip(values, values))
+        rows = histories.with_item_attributes(rows, "_ids", 1 + self.max_len, items, attributes)
 
         columns = {}
         for target in targets:
             found = sql.quote(f"_{target.name}")
-            columns[target.name] = f"{found}[0]"
-            for i, sequence in enumerate(self._along_history(target)):
-                part = f"slice({found}, {2 + i * self.max_len}, {self.max_len})"
-                columns[sequence.name] = f"flatten({part})" if target.type == "sequence" else part
+            own, history = f"{found}[0]", f"slice({found}, 2, {self.max_len})"
+            if target.type == "sequence":
+                history = f"flatten({history})"
+            elif target.type == "embedding":
+                known = f"filter({history}, v -> size(v) > 0 AND size(v) = size({own}))"
+                pooled = sql.array(f"float(coalesce({value}, 0))" for value in AFFINITIES)
+                products = f"transform({known}, v -> {lists.dot('v', own)})"
+                history = sql.let("products", products, pooled)
+                own = _whole(own, target)
+            columns |= {target.name: own, self._along_history(target).name: history}
         return sql.with_columns(rows, columns).drop("_ids", *attributes)
 
     def _target_features(self) -> list[FeatureSpec]:
-        """A feature for each id column of the items, sized in one pass over them."""
-        measures = {}
-        for name, kind in self.items.dtypes:
-            column = sql.quote(name)
-            if kind in ID_TYPES:
-                measures[name] = {"vocab_size": f"greatest(max({column}), 0) + 2"}
-            elif kind in ID_LIST_TYPES:
-                measures[name] = {
-                    "vocab_size": f"greatest(max(array_max({column})), 0) + 2",
-                    "max_len": f"greatest(max(size({column})), 1)",
-                    "type": "'sequence'",
-                }
-        if "item_vector" in self.items.columns:
-            measures["item_index"] |= {
-                "pretrained_emb": "if(count(item_vector) > 0, 'item_vector', NULL)",
-                "pretrain_dim": "max(array_size(item_vector))",
-            }
+        """A feature for each id, id list and vector column of the items, sized in one pass."""
+        measures = {
+            name: {option: how.format(sql.quote(name)) for option, how in MEASURES[kind].items()}
+            for name, kind in self.items.dtypes
+            if kind in MEASURES
+        }
         measured = self.items.selectExpr(*(sql.struct(**m) for m in measures.values())).collect()[0]
+        declared = {column["name"]: column for column in self.declared}
         return [
-            replace(FeatureSpec(name, "categorical", source="item"), **options.asDict())
+            replace(
+                FeatureSpec(name, "categorical", source="item"),
+                **options.asDict() | declared.get(name, {}),
+            )
             for name, options in zip(measures, measured)
         ]
 
-    def _along_history(self, target: FeatureSpec) -> list[FeatureSpec]:
-        has_negatives = self.negatives and target.type == "categorical"
-        return [
-            FeatureSpec(
-                f"{kind}_{target.name}",
-                "sequence",
-                source="user",
-                vocab_size=target.vocab_size,
-                max_len=self.max_len * width_of(target),
-                share_embedding=target.name,
-            )
-            for kind in (["history", "negative"] if has_negatives else ["history"])
-        ]
+    def _along_history(self, target: FeatureSpec) -> FeatureSpec:
+        if target.type == "embedding":
+            name = f"affinity_{target.name}"
+            return FeatureSpec(name, "embedding", source="pair", embedding_dim=len(AFFINITIES))
+        return FeatureSpec(
+            f"history_{target.name}",
+            "sequence",
+            source="user",
+            vocab_size=target.vocab_size,
+            max_len=self.max_len * width_of(target),
+            padding=self.padding,
+            share_embedding=target.name,
+        )
+
+
+def _whole(vector: str, feature: FeatureSpec) -> str:
+    return lists.fit_width(vector, feature.embedding_dim, "post", "0.0F")

@@ -11,7 +11,8 @@ from rankloom.operators import histories, history_search, pooling, two_tower
 from rankloom.operators.history_search import HashPlanes
 from rankloom.operators.paired_lists import aligned_pairs
 from rankloom.operators.vector_lists import VectorLists
-from rankloom.queries.tables import VECTOR_DIM, pretrained_source, table
+from rankloom.plans.side_tables import SideTables
+from rankloom.queries.tables import VECTOR_DIM, pretrained_source, table, table_path
 from rankloom.sources.pretrained import PretrainedVectors
 from rankloom.sources.raw_layout import IMPRESSION_LOG
 from rankloom.storage import report, scratch_folder
@@ -62,6 +63,24 @@ def assemble_long_history_inputs(spark: SparkSession, data_dir: str) -> DataFram
     return assembled.select(*KEY, "split", "label", "item_seq", "history_mask", *attributes)
 
 
+def assemble_declared_history_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histories as configured: cut and padded at the end, with only the declared columns."""
+    config = {
+        **{name: table_path(data_dir, name) for name in ("user_info", "item_info")},
+        "max_len": RECENT,
+        "padding": "post",
+        "sample_cols": ["label", "scene_id"],
+        "item_cols": [{"name": "cate_id"}, {"name": "item_vector", "embedding_dim": VECTOR_DIM}],
+    }
+    declared = [f"coalesce({name}, 0) AS {name}" for name in config["sample_cols"]]
+    samples = table(spark, data_dir, "long_samples").selectExpr(
+        *KEY, "split", *declared, "user_index", "item_index", "seq_len"
+    )
+    along = "item_seq", "history_mask", "cate_id_seq AS cate_seq", "item_vector_seq AS vector_seq"
+    assembled = SideTables.from_config(spark, config).assemble(samples)
+    return assembled.selectExpr(*KEY, "split", *config["sample_cols"], *along)
+
+
 def time_window_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask the actions of the last 24 hours, so that a model doesn't overreact to them."""
     samples, users = (table(spark, data_dir, name) for name in ("long_samples", "user_info"))

@@ -207,3 +207,23 @@ FROM (SELECT user_index, item_index, {_LOGIT} AS logit,
       FROM user_info JOIN item_info ON item_index <> 0
       WHERE user_vector IS NOT NULL AND item_vector IS NOT NULL)
 WHERE item_rank <= 10"""
+
+HISTORY_STARTS_WITH_VECTORS = f"""
+WITH cut AS (
+    SELECT *, (SELECT least(50, max(seq_len)) FROM long_samples) AS width,
+        coalesce(full_item_seq[1:least(50, seq_len)], []) AS known
+    FROM long_samples LEFT JOIN user_info USING (user_index)),
+padded AS (
+    SELECT *, [coalesce(known[i], 0) FOR i IN range(1, width + 1)] AS history FROM cut),
+entries AS (
+    SELECT sample_id, unnest(history || [item_index]) AS item_index, unnest(range(width + 1)) AS i
+    FROM padded),
+along AS (
+    SELECT sample_id, list(item_index ORDER BY i) AS item_seq,
+        list(coalesce(cate_id, 0) ORDER BY i) AS cate_seq,
+        list(coalesce(item_vector, {repeated("0::FLOAT", 16)}) ORDER BY i) AS vector_seq
+    FROM entries LEFT JOIN (FROM item_info WHERE item_index <> 0) USING (item_index)
+    GROUP BY sample_id)
+SELECT sample_id, split, coalesce(label, 0) AS label, coalesce(scene_id, 0) AS scene_id, item_seq,
+    [i > 0 FOR i IN history] AS history_mask, cate_seq, vector_seq
+FROM padded JOIN along USING (sample_id)"""

@@ -91,6 +91,8 @@ JOBS = {
     scoring.bi_interaction_pooling: scoring_sql.BI_INTERACTIONS,
     scoring.field_pair_products: scoring_sql.FIELD_PAIR_PRODUCTS,
     scoring.evaluate_checkpoint: scoring_sql.CHECKPOINT_METRICS,
+    histories.assemble_declared_history_inputs: histories_sql.HISTORY_STARTS_WITH_VECTORS,
+    vocabularies.fuse_pretrained_embeddings: vocabularies_sql.FUSED_EMBEDDINGS,
     streams.stream_encode_blocks: streams_sql.ENCODED_BLOCKS,
     streams.stream_token_counts: streams_sql.TRAIN_TOKEN_COUNTS,
     streams.stream_score_blocks: streams_sql.SCORED_BLOCKS,
