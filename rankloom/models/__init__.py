@@ -1 +1 @@
-"""Click models and their distributed training."""
+"""Models over encoded rows, and their training as Spark jobs."""

@@ -1,9 +1,8 @@
-"""How encoded rows reach a model: packed by Spark, and unpacked into mini-batches in a task."""
+"""How encoded rows reach a model: packed into a few lists by Spark, and into blocks by a task."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -14,98 +13,120 @@ from rankloom.features.feature_map import FeatureMap
 from rankloom.features.spec import FeatureSpec
 from rankloom.functions import lists, sql
 from rankloom.functions.ragged import Ragged, to_matrix
+from rankloom.models.blocks import LOSS_ROW, Block, Design
 from rankloom.models.settings import ModelSettings
 
-# A dense list enters a model as this many summary values.
+# A dense list, and a history's matches with its target, each enter a model as this many values.
 SUMMARY_VALUES = 3
 # The values of a sequence's `feature_encoder`, and whether each takes the mean or else the sum.
 POOLINGS = {"MaskedAveragePooling": True, "MaskedSumPooling": False}
 
 
 class InputLayout:
-    """Sorts a model's features by how they enter it, and gives every id a row of the weight table.
+    """Sorts a model's features by how they enter it, and gives each input a row of the weights.
 
-    Categories have one id each. Sequences are pooled, unless the model attends over them. Numbers,
-    vectors and the summaries of dense lists are values. Features that share a vocabulary share
-    their rows, and row 0 is the padding of all sequences.
+    Fields are categories, with one id each, and sequences, whose ids are pooled. Each field has
+    its own linear weights, and those that share a vocabulary share their factors. Numbers, vectors
+    and summaries are values. They have the negative rows, after the bias.
     """
 
     def __init__(self, feature_map: FeatureMap, settings: ModelSettings):
-        attended = [*settings.groups("sequence_field"), *settings.groups("neg_seq_field")]
-        self.attended = [feature_map[name] for name in dict.fromkeys(sum(attended, []))]
-        self.pooled = [f for f in feature_map.inputs(types="sequence") if f not in self.attended]
-        self._takes_mean = np.array([_takes_mean(feature) for feature in self.pooled], bool)
-        self.categories = feature_map.inputs(types="categorical")
+        self.fields = feature_map.inputs(types=["categorical", "sequence"])
         self.valued = feature_map.inputs(types=["numeric", "embedding", "dense_seq"])
-        self.value_limit = settings.value_limit or np.finfo(np.float32).max
+        if settings.model == "DSSM":
+            # What is computed from both the user and the item belongs to neither tower.
+            self.valued = [feature for feature in self.valued if feature.source != "pair"]
+        self.relations = [(feature_map[t], feature_map[h]) for t, h in settings.relations]
+        counts = {"numeric": 1, "dense_seq": SUMMARY_VALUES}
+        owners = [f for f in self.valued for _ in range(counts.get(f.type, f.embedding_dim))]
+        owners += [history for _, history in self.relations for _ in range(SUMMARY_VALUES)]
+        self.n_values, self.bias_row = len(owners), -1 - len(owners)
 
-        sizes = {f.owner: f.vocab_size for f in (*self.categories, *self.pooled, *self.attended)}
-        *starts, self.n_rows = accumulate(sizes.values(), initial=1)
-        self.first_row = dict(zip(sizes, starts))
-        if self.n_rows >= 2**63:
+        sizes = {name: f.vocab_size for f in self.fields for name in (f.name, f.owner)}
+        *starts, n_rows = accumulate(sizes.values(), initial=0)
+        if n_rows >= 2**63:
             raise ValueError("the vocabularies span more ids than a bigint holds; remap them")
+        self.first_row = dict(zip(sizes, starts))
 
-    @property
-    def value_owners(self) -> list[FeatureSpec]:
-        """The feature behind each value."""
-        counts = {"numeric": 1, "dense_seq": SUMMARY_VALUES}
-        return [f for f in self.valued for _ in range(counts.get(f.type, f.embedding_dim))]
+        self._takes_mean = np.array([_takes_mean(field) for field in self.fields], bool)
+        # Over the bias, the values and the fields: which inputs each side of the model sees.
+        of_item = np.array([False, *(f.source == "item" for f in (*owners, *self.fields))])
+        sides = {"FM": [np.ones_like(of_item)], "DSSM": [~of_item, of_item]}
+        self.sides = sides.get(settings.model, [])
+        if not all(side.any() for side in self.sides):
+            raise ValueError("a two-tower model needs features whose source is 'item'")
 
     @property
-    def ids_per_row(self) -> int:
-        return len(self.categories) + sum(f.max_len for f in (*self.pooled, *self.attended))
-
-    def offsets(self, features: Sequence[FeatureSpec]) -> list[int]:
-        return [self.first_row[feature.owner] for feature in features]
-
-    def pooling_factors(self, shape: Ragged) -> np.ndarray:
-        """What the sum over each of the pooled lists in `shape` is multiplied by."""
-        takes_mean = np.resize(self._takes_mean, len(shape.lengths))
-        return np.where(takes_mean, 1 / np.maximum(shape.lengths, 1), 1)
+    def inputs_per_row(self) -> int:
+        return 1 + self.n_values + sum(field.max_len or 1 for field in self.fields)
 
     def pack(self, rows: DataFrame, keep: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
-        """The columns `keep`, and the inputs and labels gathered into a few lists."""
-        categories = [f"coalesce({sql.quote(f.name)}, 0L)" for f in self.categories]
-        pooled = [f"array_remove({sql.quote(f.name)}, 0L)" for f in self.pooled]
-        attended = [sql.quote(f.name) for f in self.attended]
+        """The columns `keep`, with `_ids` per field, finite `_values`, and `_labels`."""
+        ids = [
+            f"array_remove({sql.quote(field.name)}, 0L)"
+            if field.type == "sequence"
+            else f"array(coalesce({sql.quote(field.name)}, 0L))"
+            for field in self.fields
+        ]
         values = ["array()"]
         for is_number, run in groupby(self.valued, lambda f: f.type == "numeric"):
             if is_number:
-                values.append(sql.array(f"float({sql.quote(f.name)})" for f in run))
+                values.append(sql.array(sql.quote(feature.name) for feature in run))
             else:
                 values += map(_value_list, run)
-        return rows.selectExpr(
+        values += [_matches(*relation) for relation in self.relations]
+        packed = rows.selectExpr(
             *map(sql.quote, keep),
-            f"cast({sql.array(categories)} AS array<bigint>) AS _categories",
-            f"cast({sql.array(pooled)} AS array<array<bigint>>) AS _pooled",
-            f"cast({sql.array(attended)} AS array<array<bigint>>) AS _attended",
-            f"cast(concat({', '.join(values)}) AS array<float>) AS _values",
-            f"cast({sql.array(map(sql.quote, labels))} AS array<float>) AS _labels",
+            f"cast({sql.array(ids)} AS array<array<bigint>>) AS _ids",
+            f"cast(concat({', '.join(values)}) AS array<double>) AS _values",
+            f"cast({sql.array(map(sql.quote, labels))} AS array<double>) AS _labels",
         )
+        return sql.with_columns(packed, {"_values": lists.clean_floats("_values")})
 
     def wanted_rows(self, packed: DataFrame, keep: str) -> DataFrame:
-        """One (keep, row) pair per id of the packed rows."""
-        id_lists = "concat(transform(_categories, c -> array(c)), _pooled, _attended)"
-        slots = packed.selectExpr(keep, f"posexplode({id_lists}) AS (slot, ids)")
-        offsets = sql.literal(self.offsets([*self.categories, *self.pooled, *self.attended]))
-        ids = slots.selectExpr(keep, "slot", "explode(ids) AS id")
-        return ids.selectExpr(keep, f"bigint({offsets}[slot] + id) AS row")
-
-    def values(self, packed: pa.Table) -> np.ndarray:
-        """The values as a matrix. Unusable ones are 0, and all lie within `value_limit`."""
-        values = to_matrix(packed["_values"], len(self.value_owners), np.float32)
-        return np.nan_to_num(values, posinf=0, neginf=0).clip(-self.value_limit, self.value_limit)
-
-    def category_rows(self, packed: pa.Table) -> np.ndarray:
-        ids = to_matrix(packed["_categories"], len(self.categories), np.int64)
-        return ids + np.array(self.offsets(self.categories), np.int64)
-
-    def sequence_rows(self, packed: pa.Table, kind: str) -> tuple[Ragged, np.ndarray]:
-        """The weight rows in the 'pooled' or 'attended' lists, one list after another."""
-        shape, ids = Ragged.of(Ragged.of(packed[f"_{kind}"])[1])
-        ids = ids.to_numpy()
-        offsets = np.tile(np.array(self.offsets(getattr(self, kind)), np.int64), packed.num_rows)
-        return shape, np.where(ids == 0, 0, ids + shape.per_entry(offsets))
+        """One (keep, row) pair for each weight row that packed rows use."""
+        own, shared = (sql.literal(self._offsets(kind).tolist()) for kind in ("name", "owner"))
+        rows = [f"sequence({self.bias_row}L, -1L)"] + [
+            f"flatten(transform(_ids, (ids, i) -> transform(ids, id -> id + {offsets}[i])))"
+            for offsets in dict.fromkeys([own, shared] if self.fields else [])
+        ]
+        return packed.selectExpr(keep, f"explode(concat({', '.join(rows)})) AS row")
+
+    def block(self, packed: pa.Table, centres: Sequence[float]) -> Block:
+        shape, ids = Ragged.of(Ragged.of(packed["_ids"])[1])
+        ids, sample, field = ids.to_numpy(), *self._places(shape)
+        pooling = np.resize(self._takes_mean, len(shape.lengths))
+        value = shape.per_entry(np.where(pooling, 1 / np.maximum(shape.lengths, 1), 1).astype("f4"))
+        centred = to_matrix(packed["_values"], self.n_values) - centres
+        dense = np.hstack([np.ones((packed.num_rows, 1)), centred])
+
+        kinds = ["name", "owner"] if self.sides else ["name"]
+        used, slots = np.unique([ids + self._offsets(k)[field] for k in kinds], return_inverse=True)
+        slots = (slots.reshape(len(kinds), len(ids)) + 1 + dense.shape[1]).astype(np.int32)
+        sides = []
+        for sees in self.sides:
+            own = sees[dense.shape[1] :][field]
+            values = dense * sees[: dense.shape[1]]
+            sides.append(Design(values, sample[own], slots[1][own], value[own]))
+        return Block(
+            np.concatenate([[LOSS_ROW], np.arange(self.bias_row, 0), used]),
+            Design(dense, sample, slots[0], value),
+            sides,
+            Ragged.of(packed["_labels"])[1].to_numpy().reshape(packed.num_rows, -1),
+        )
+
+    def contributions(self, packed: pa.Table, block: Block, weights: np.ndarray) -> np.ndarray:
+        """What the bias, each value and each field add to the logit through linear `weights`."""
+        linear, shape = block.linear, (packed.num_rows, len(self.fields))
+        cells = Ragged.of(Ragged.of(packed["_ids"])[1])[0].row
+        per_field = np.bincount(cells, linear.value * weights[linear.slot], np.prod(shape))
+        return np.hstack([linear.dense * weights[1 : 2 + self.n_values], per_field.reshape(shape)])
+
+    def _places(self, shape: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        return np.divmod(shape.row.astype(np.int32), max(len(self.fields), 1))
+
+    def _offsets(self, kind: str) -> np.ndarray:
+        return np.array([self.first_row[getattr(field, kind)] for field in self.fields], np.int64)
 
 
 def _takes_mean(feature: FeatureSpec) -> bool:
@@ -121,78 +142,18 @@ def _value_list(feature: FeatureSpec) -> str:
     if feature.type == "embedding":
         return lists.fit_width(column, feature.embedding_dim, "post", "0.0F")
     recent = lists.last_n(column, feature.max_len) if feature.max_len else column
-    listed = "array(float(m.mean_value), float(m.last_value), float(m.log_len))"
-    return sql.let("m", lists.dense_summary(recent), listed)
-
-
-@dataclass(frozen=True)
-class Batch:
-    """Some samples. `used` lists the shard's weight rows that they need, and their ids point
-    into that list; 0 is padding."""
-
-    used: np.ndarray
-    categories: np.ndarray
-    pooled_shape: Ragged
-    pooled: np.ndarray
-    attended: dict[str, np.ndarray]
-    values: np.ndarray
-    labels: np.ndarray
-
-    @classmethod
-    def blank(cls, layout: InputLayout) -> Batch:
-        """One sample without content, which is enough to learn the shape of a network."""
-        return cls(
-            np.zeros(1, np.int64),
-            np.zeros((1, len(layout.categories)), np.int64),
-            Ragged(np.zeros(len(layout.pooled))),
-            np.zeros(0, np.int64),
-            {f.name: np.zeros((1, f.max_len), np.int64) for f in layout.attended},
-            np.zeros((1, len(layout.value_owners)), np.float32),
-            np.zeros((1, 0), np.float32),
-        )
+    return sql.let("m", lists.dense_summary(recent), "array(m.mean_value, m.last_value, m.log_len)")
+
 
+def _matches(target: FeatureSpec, history: FeatureSpec) -> str:
+    """How often a history holds its target, as a logarithm and a share, and how recently.
 
-class Shard:
-    """The packed samples of a task. `rows` are the distinct weight rows that they use, from 0."""
-
-    def __init__(self, packed: pa.Table, layout: InputLayout):
-        self.layout, self.n_samples = layout, packed.num_rows
-        self.values = layout.values(packed)
-        self.labels = Ragged.of(packed["_labels"])[1].to_numpy().reshape(self.n_samples, -1)
-        self.pooled_shape, pooled = layout.sequence_rows(packed, "pooled")
-        categories = layout.category_rows(packed)
-        _, attended = layout.sequence_rows(packed, "attended")
-
-        all_rows = np.concatenate([[0], categories.ravel(), attended, pooled])
-        coded = pa.array(all_rows).dictionary_encode()
-        self.rows = coded.dictionary.to_numpy()
-        ends = np.cumsum([1, categories.size, attended.size])
-        _, categories, attended, self.pooled = np.split(coded.indices.to_numpy(), ends)
-        self.categories = categories.reshape(self.n_samples, -1)
-        self.attended = attended.reshape(self.n_samples, -1)
-
-    def batches(self, size: int) -> Iterator[Batch]:
-        """Consecutive batches of equal size, at most `size`."""
-        n_lists, names = len(self.layout.pooled), [f.name for f in self.layout.attended]
-        ends = np.cumsum([feature.max_len for feature in self.layout.attended], dtype=np.int64)
-        edges = np.linspace(0, self.n_samples, -(-self.n_samples // size) + 1).astype(int)
-        for start, end in zip(edges, edges[1:]):
-            offsets = self.pooled_shape.offsets[start * n_lists : end * n_lists + 1]
-            listed = self.pooled[offsets[0] : offsets[-1]]
-            parts = (self.categories[start:end], listed, self.attended[start:end])
-            is_used = np.zeros(len(self.rows), bool)
-            for part in (0, *parts):
-                is_used[part] = True
-            used = np.flatnonzero(is_used)
-            place = np.empty(len(self.rows), np.int64)
-            place[used] = np.arange(len(used))
-            categories, pooled, attended = (place[part] for part in parts)
-            yield Batch(
-                used,
-                categories,
-                Ragged(np.diff(offsets)),
-                pooled,
-                dict(zip(names, np.split(attended, ends, axis=1))),
-                self.values[start:end],
-                self.labels[start:end],
-            )
+    Two ids that both stand for unknown tokens are no match.
+    """
+    if history.type != "sequence" or target.type != "categorical" or target.owner != history.owner:
+        raise ValueError(f"{history.name} is no sequence that shares the ids of {target.name}")
+    shown = f"if({sql.quote(target.name)} = {target.vocab_size - 1}, 0L, {sql.quote(target.name)})"
+    count = f"(size(seen) - size(array_remove(seen, {shown})))"
+    recency = f"coalesce(try_divide(1D, array_position(reverse(seen), {shown})), 0D)"
+    summary = f"array(log1p({count}), {count} / greatest(size(seen), 1), {recency})"
+    return sql.let("seen", f"array_remove({sql.quote(history.name)}, 0L)", summary)

@@ -9,21 +9,16 @@ from typing import Any, NamedTuple
 
 from rankloom.features.spec import as_list
 
+MODELS = ("LR", "FM", "DSSM", "DNN")
 TASKS = ("binary_classification", "regression")
+OPTIMIZERS = ("lbfgs", "adam", "sgd")
 # Other names under which configurations give a setting.
 SYNONYMS = {
-    "hidden_units": (
-        "dnn_hidden_units",
-        "parallel_dnn_hidden_units",
-        "expert_hidden_units",
-        "bottom_hidden_units",
-    ),
-    "num_layers": ("num_cross_layers", "attention_layers"),
+    "hidden_units": ("dnn_hidden_units",),
     "embedding_regularizer": ("regularizer",),
     "net_regularizer": ("regularizer",),
-    "target_field": ("din_target_field", "dien_target_field", "bst_target_field"),
-    "sequence_field": ("din_sequence_field", "dien_sequence_field", "bst_sequence_field"),
-    "neg_seq_field": ("dien_neg_seq_field",),
+    "target_field": ("din_target_field",),
+    "sequence_field": ("din_sequence_field",),
 }
 
 
@@ -50,47 +45,33 @@ class ModelSettings:
     task: str | Sequence[str] = "binary_classification"
     seed: int = 2019
 
-    optimizer: str = "adam"
-    learning_rate: float = 1e-3
-    batch_size: int = 256
-    epochs: int = 1
-    max_iterations: int = 100
-    max_gradient_norm: float = 10.0
+    optimizer: str = "lbfgs"
+    tolerance: float = 1e-4
+    max_iterations: int = 1000
     embedding_regularizer: float | str | None = None
     net_regularizer: float | str | None = None
+
+    learning_rate: float = 0.01
+    steps_per_epoch: int = 8
+    epochs: int = 1
     early_stop_patience: int = 2
     reduce_lr_on_plateau: bool = True
     save_best_only: bool = True
-    min_shard_rows: int = 4096
-    max_shard_rows: int = 65536
 
     embedding_dim: int = 10
-    embedding_scale: float = 0.05
-    value_limit: float | None = None
-    numeric_fields: int | None = None
+    embedding_scale: float = 0.02
     hidden_units: Sequence[int] = (64, 32)
-    net_dropout: float = 0.0
-    num_layers: int = 2
-    num_heads: int = 2
-
     target_field: Sequence = ()
     sequence_field: Sequence = ()
-    neg_seq_field: Sequence = ()
-    aux_loss_alpha: float = 0.1
-    short_seq_len: int = 10
-    topk: int = 10
-    hash_bits: int = 32
-
-    num_experts: int = 4
-    num_shared_experts: int = 1
-    num_specific_experts: int = 1
-    tower_hidden_units: Sequence[int] = (16,)
 
     def __post_init__(self) -> None:
-        if unknown := set(as_list(self.task)) - set(TASKS):
-            raise ValueError(f"unknown task {sorted(unknown)}; use one of {TASKS}")
-        if self.optimizer not in ("adam", "sgd", "lbfgs"):
-            raise ValueError(f"unknown optimizer {self.optimizer!r}; use adam, sgd or lbfgs")
+        for name, allowed in (("model", MODELS), ("task", TASKS), ("optimizer", OPTIMIZERS)):
+            if unknown := sorted(set(as_list(getattr(self, name))) - set(allowed)):
+                raise ValueError(f"unknown {name} {unknown}; use one of {allowed}")
+        if self.model == "DNN" and ("regression" in self.task or self.optimizer != "lbfgs"):
+            raise ValueError("the model DNN is a classifier that is trained with lbfgs")
+        if self.relations and self.model == "DSSM":
+            raise ValueError("separate towers cannot compare a history with its target")
 
     @classmethod
     def from_config(cls, config: Mapping[str, Any]) -> ModelSettings:
@@ -100,19 +81,30 @@ class ModelSettings:
             names = (setting.name, *SYNONYMS.get(setting.name, ()))
             if given := [config[name] for name in names if config.get(name) is not None]:
                 chosen[setting.name] = float(given[0]) if setting.type == "float" else given[0]
-        return cls(**chosen | {"optimizer": chosen.get("optimizer", "adam").lower()})
+        return cls(**chosen | {"optimizer": chosen.get("optimizer", "lbfgs").lower()})
 
     @classmethod
     def names(cls) -> set[str]:
         """Every name under which a configuration can give one of the settings."""
         return {setting.name for setting in fields(cls)}.union(*SYNONYMS.values())
 
+    @property
+    def n_factors(self) -> int:
+        return self.embedding_dim if self.model in ("FM", "DSSM") else 0
+
+    @property
+    def relations(self) -> list[tuple[str, str]]:
+        """Each target with the history that is searched for it. Settings may group them."""
+        targets, histories = (
+            [name for group in as_list(setting) for name in as_list(group)]
+            for setting in (self.target_field, self.sequence_field)
+        )
+        if len(targets) != len(histories):
+            raise ValueError("target_field and sequence_field must name equally many features")
+        return list(zip(targets, histories))
+
     def is_regression(self, n_labels: int) -> list[bool]:
         tasks = [self.task] * n_labels if isinstance(self.task, str) else self.task
         if len(tasks) != n_labels:
             raise ValueError(f"{len(tasks)} tasks don't match {n_labels} labels")
         return [task == "regression" for task in tasks]
-
-    def groups(self, setting: str) -> list[list[str]]:
-        """A `*_field` setting as groups of features whose embeddings are joined end to end."""
-        return [as_list(group) for group in as_list(getattr(self, setting))]

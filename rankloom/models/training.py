@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from rankloom.models.distributed import NetworkModel, TrainRows
+from rankloom.models.feed_forward import FeedForwardFit, Model
+from rankloom.models.fitting import Fit
 from rankloom.operators.monitor import Metrics, Monitor
-from rankloom.storage import Location, OwnFolder, scratch_folder
+from rankloom.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +28,8 @@ class Epoch:
 
 
 def train_epochs(
-    model: NetworkModel,
-    train: TrainRows,
-    keys: Sequence[str],
-    validate: Callable[[NetworkModel], Metrics] | None,
+    fit: Fit | FeedForwardFit,
+    validate: Callable[[Model], Metrics] | None,
     monitor: Monitor,
     folder: Location,
 ) -> tuple[Location, list[Epoch]]:
@@ -38,38 +37,24 @@ def train_epochs(
 
     Every improved epoch leaves a checkpoint in `folder`. Without validation, the last is the best.
     """
-    settings = model.settings
-    shard_folder = scratch_folder(folder.spark, "shards")
-    steps = model.deal(train, keys, shard_folder)
+    settings = fit.settings
     rate, best, best_checkpoint, stale = settings.learning_rate, None, None, 0
     epochs: list[Epoch] = []
-    superseded: OwnFolder | None = None
-
     for number in range(1, settings.epochs + 1):
-        for step, shards in enumerate(steps, number * len(steps)):
-            saved = OwnFolder(folder, f"epoch-{number:04d}")
-            model = model.step(shards, rate, step, saved)
-            if superseded:
-                superseded.remove()
-            superseded = saved
-
+        model, checkpoint = fit.epoch(rate), folder / f"epoch-{number:04d}"
         metrics = validate(model) if validate else {}
         value = monitor.value(metrics)
         improved = not validate or monitor.improves(value, best)
         epochs.append(Epoch(number, rate, metrics, value, improved))
         log.info("%s %s", settings.model, epochs[-1])
         if improved or not settings.save_best_only:
-            superseded = None
+            model.save(checkpoint)
         if improved:
-            best, best_checkpoint, stale = value, saved, 0
+            best, best_checkpoint, stale = value, checkpoint, 0
             continue
         stale += 1
         if stale >= settings.early_stop_patience:
             break
         if settings.reduce_lr_on_plateau:
             rate = max(rate / RATE_DIVISOR, MIN_RATE)
-
-    if superseded:
-        superseded.remove()
-    shard_folder.remove()
     return best_checkpoint, epochs

@@ -8,16 +8,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.features.spec import SPLIT, Hook
-from rankloom.models.architectures import architecture
-from rankloom.models.distributed import NetworkModel, TrainRows
-from rankloom.models.linear import can_broadcast, fit_linear
+from rankloom.models.feed_forward import FeedForwardFit, Model, load_model
+from rankloom.models.fitting import Fit
 from rankloom.models.settings import ModelSettings
 from rankloom.models.training import Epoch, train_epochs
 from rankloom.operators.metrics import LOG_LOSS_NAMES, Scores, check_metrics, evaluate_tasks
@@ -37,6 +36,7 @@ RUN_SETTINGS = {
     "model_root",
     "result_table",
     "use_features",
+    "use_labels",
     "feature_specs",
     "metrics",
     "group_id",
@@ -49,7 +49,8 @@ RUN_SETTINGS = {
 class Outcome:
     """A finished run: the model as reloaded from `checkpoint`, and how it scores held-out rows."""
 
-    model: NetworkModel
+    dataset: Dataset
+    model: Model
     checkpoint: Location
     epochs: Sequence[Epoch]
     predictions: DataFrame
@@ -91,14 +92,11 @@ class Experiment:
         self.folder = Location(spark, config["model_root"]) / self.dataset_id / exp_id
         self.settings = ModelSettings.from_config(config)
         self.monitor = Monitor.from_config(config)
-        watched = list(self.monitor.weights)
-        if architecture(self.settings.model).multi_task:
-            watched = [m if m in LOG_LOSS_NAMES else m.rpartition("_")[2] for m in watched]
+        # With several labels, the monitor may watch `<label>_<metric>`.
+        watched = [m if m in LOG_LOSS_NAMES else m.rpartition("_")[2] for m in self.monitor.weights]
         self.metrics = list(dict.fromkeys([*(config.get("metrics") or DEFAULT_METRICS), *watched]))
         self.group = config.get("group_id")
         check_metrics(self.metrics, self.group is not None)
-        if self.settings.optimizer == "lbfgs" and self.settings.model != "LR":
-            raise ValueError("only the model LR can be fitted with lbfgs")
         given = {name for name, value in config.items() if value}
         if ignored := sorted(given - RUN_SETTINGS - ModelSettings.names()):
             log.warning("%s: the settings %s have no effect", exp_id, ignored)
@@ -111,14 +109,14 @@ class Experiment:
             {"checkpoint": checkpoint.name, "epochs": [asdict(epoch) for epoch in epochs]}
         )
 
-        model = NetworkModel.load(checkpoint)
+        model = load_model(checkpoint)
         held_out = dataset.split("valid", "test")
-        predictions = materialize(model.predict(held_out, self._carried(dataset, model)))
+        predictions = materialize(model.predict(held_out, self._carried(dataset, model.labels)))
         measured = self._evaluate(predictions, dataset, model.labels)
         valid, test = measured.get("valid", {}), measured.get("test", {})
         log.info("%s: valid %s, test %s", self.exp_id, valid, test)
         result_table(self.spark, self.config).record(self.exp_id, self.dataset_id, valid, test)
-        return Outcome(model, checkpoint, epochs, predictions, valid, test)
+        return Outcome(dataset, model, checkpoint, epochs, predictions, valid, test)
 
     def latest_checkpoint(self) -> Location:
         """The best checkpoint of the last run that finished training."""
@@ -129,30 +127,26 @@ class Experiment:
 
     def _fit(self, dataset: Dataset, folder: Location) -> tuple[Location, list[Epoch]]:
         feature_map = dataset.feature_map.select(
-            self.config.get("use_features"), self.config.get("feature_specs")
+            *map(self.config.get, ("use_features", "feature_specs", "use_labels"))
         )
-        train = TrainRows.of(dataset.split("train"), feature_map, self.settings)
-        if not train.n_rows:
-            raise ValueError(f"dataset {self.dataset_id!r} has no train rows to learn from")
-        model = NetworkModel.untrained(train, feature_map, self.settings, dataset.pretrained)
-        if self.settings.optimizer == "lbfgs":
-            if can_broadcast(self.spark, model.network.layout.n_rows):
-                fit_linear(model, train).save(folder / "converged")
+        if self.settings.model == "DNN":
+            fit = FeedForwardFit(dataset.split("train"), feature_map, self.settings)
+        else:
+            fit = Fit(dataset.split("train"), feature_map, self.settings, dataset.pretrained)
+            if self.settings.optimizer == "lbfgs":
+                fit.converged().save(folder / "converged")
                 return folder / "converged", []
-            log.warning("%s has too many weights for lbfgs, and is trained with adam", self.exp_id)
-            model = replace(model, settings=replace(self.settings, optimizer="adam"))
-
-        carried = self._carried(dataset, model)
+        carried = self._carried(dataset, feature_map.labels)
 
-        def validate(candidate: NetworkModel) -> Metrics:
+        def validate(candidate: Model) -> Metrics:
             scored = materialize(candidate.predict(dataset.split("valid"), carried))
-            return self._evaluate(scored, dataset, model.labels).get("valid", {})
+            return self._evaluate(scored, dataset, feature_map.labels).get("valid", {})
 
         watch = validate if "valid" in dataset.splits else None
-        return train_epochs(model, train, dataset.keys, watch, self.monitor, folder)
+        return train_epochs(fit, watch, self.monitor, folder)
 
-    def _carried(self, dataset: Dataset, model: NetworkModel) -> list[str]:
-        names = [*dataset.keys, SPLIT, *([self.group] if self.group else []), *model.labels]
+    def _carried(self, dataset: Dataset, labels: Sequence[str]) -> list[str]:
+        names = [*dataset.keys, SPLIT, *([self.group] if self.group else []), *labels]
         return list(dict.fromkeys(names))
 
     def _evaluate(

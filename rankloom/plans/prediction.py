@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.features.encoder import Encoder
 from rankloom.features.spec import Hook
-from rankloom.models.distributed import NetworkModel
+from rankloom.models.feed_forward import Model, load_model
 from rankloom.plans.config import Configuration
 from rankloom.plans.dataset import dataset_folder
 from rankloom.plans.experiment import Experiment
@@ -21,7 +21,7 @@ class Predictor:
     """A trained model with everything that turns a raw row into its input."""
 
     encoder: Encoder
-    model: NetworkModel
+    model: Model
     side_tables: SideTables | None = None
 
     @classmethod
@@ -34,7 +34,7 @@ class Predictor:
     ) -> Predictor:
         """The best checkpoint of the experiment's latest finished run. No samples are read."""
         experiment = Experiment(spark, exp_id, configuration.model(exp_id))
-        model = NetworkModel.load(experiment.latest_checkpoint())
+        model = load_model(experiment.latest_checkpoint())
         config = configuration.dataset(experiment.dataset_id)
         state = dataset_folder(spark, config) / "state"
         encoder = Encoder.load(state, experiment.dataset_id, hooks)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.features.encoder import Encoder
+from rankloom.models.settings import ModelSettings
 from rankloom.queries.metrics import PER_SPLIT
 from rankloom.queries.scoring import stored_checkpoint
 from rankloom.queries.tables import (
+    CATEGORICAL_COLUMNS,
     CATEGORICALS,
+    NUMERICAL_COLUMNS,
     NUMERICALS,
     RECENT_HISTORY,
     sample_spec,
@@ -18,8 +21,9 @@ from rankloom.queries.tables import (
 )
 from rankloom.storage import scratch_folder
 from rankloom.streaming.blocks import BlockStream
-from rankloom.streaming.features import count_train_tokens, encode_blocks
+from rankloom.streaming.features import assign_group_ids, count_train_tokens, encode_blocks
 from rankloom.streaming.predictions import evaluate_blocks, score_blocks
+from rankloom.streaming.training import train_on_blocks
 
 
 def _blocks(spark: SparkSession, data_dir: str, name: str, *columns: str) -> BlockStream:
@@ -70,3 +74,22 @@ def stream_evaluate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "evaluation")
     evaluated = evaluate_blocks(stream, "click", "click_pred", PER_SPLIT, folder)
     return evaluated.select(*PER_SPLIT, "n_rows", "positives", "logloss", "auc")
+
+
+def number_users(stream: BlockStream) -> DataFrame:
+    """Grow a map from users to group ids while blocks arrive, and encode each block with it."""
+    folder = scratch_folder(stream.spark, "groups")
+    return assign_group_ids(stream, "user_id", ["sample_id", "user_id"], folder)
+
+
+def learn_clicks(stream: BlockStream, samples: DataFrame) -> DataFrame:
+    """Train a logistic regression in one pass over two-label blocks, then score `samples`."""
+    spec = sample_spec(
+        CATEGORICAL_COLUMNS | {"category_processor": "hash_bucket", "num_buckets": 2**30},
+        NUMERICAL_COLUMNS | {"preprocess": "finite_signed_log"},
+        label="click",
+    )
+    settings = ModelSettings("LR", net_regularizer=1e-3)
+    trained = train_on_blocks(stream, spec, settings, scratch_folder(stream.spark, "online"))
+    scored = trained.predict(samples, ["sample_id", "split", "click"])
+    return scored.withColumnRenamed("click_pred", "y_pred")

@@ -1,8 +1,7 @@
-"""Jobs that train models: whole experiments, tuning, and comparisons of architectures."""
+"""Jobs that train models: whole experiments, early stopping and tuning."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rankloom.features.preprocess import preprocess
 from rankloom.features.spec import SPLIT
 from rankloom.functions import lists, numbers
-from rankloom.models.linear import fit_sparse_logistic
 from rankloom.models.settings import Penalty
+from rankloom.models.sparse import fit_sparse_logistic
 from rankloom.plans.config import BASE, Configuration
 from rankloom.plans.experiment import Outcome, run_experiment
 from rankloom.plans.prediction import Predictor
 from rankloom.plans.tuning import Search, trial_table
+from rankloom.queries.datasets import archived_dataset
 from rankloom.queries.raw_log import ITEM_HISTORIES, wide_dataset
 from rankloom.queries.tables import (
     CATEGORICAL_COLUMNS,
@@ -24,7 +24,6 @@ from rankloom.queries.tables import (
     RECENT_HISTORY,
     SEED,
     TASK_LABELS,
-    VECTOR_DIM,
     sample_dataset,
     sample_spec,
     table,
@@ -45,73 +44,66 @@ HISTORY_COLUMNS = [
     {"name": "click_history", **RECENT_HISTORY, "share_embedding": "item_id", "source": "user"},
     {"name": "cate_history", **RECENT_HISTORY, "share_embedding": "cate_id", "source": "user"},
 ]
-SIDE_ITEM_FIELDS = ["item_index", "cate_id", "brand_id"]
-LONG_HISTORY = {
-    "model": "DIN",
-    "embedding_dim": VECTOR_DIM,
-    "target_field": [SIDE_ITEM_FIELDS],
-    "sequence_field": [[f"history_{name}" for name in SIDE_ITEM_FIELDS]],
+HISTORY_MATCHES = {
+    "target_field": ["item_id", "cate_id"],
+    "sequence_field": ["click_history", "cate_history"],
 }
+SIDE_ITEM_FIELDS = ["item_index", "cate_id", "brand_id"]
+CLICKS = {"dataset_id": "tasks", "use_labels": "click"}
 
 EXPERIMENTS: dict[str, dict[str, Any]] = {
     BASE: {
+        "model": "LR",
+        "regularizer": 1e-3,
         "seed": SEED,
         "metrics": ["logloss", "AUC"],
         "monitor": {"AUC": 1, "logloss": -1},
         "monitor_mode": "max",
-        "learning_rate": 0.01,
-        "batch_size": 128,
-        "epochs": 2,
-        "early_stop_patience": 1,
-        "embedding_dim": 8,
-        "value_limit": 8.0,
     },
-    "lr": {
-        "dataset_id": "tasks",
-        "model": "LR",
-        "optimizer": "lbfgs",
-        "max_iterations": 30,
-        "regularizer": 1e-3,
+    "lr": CLICKS,
+    "lr_by_epoch": {
+        **CLICKS,
+        "optimizer": "adam",
+        "learning_rate": 0.05,
+        "steps_per_epoch": 4,
+        "epochs": 10,
+        "early_stop_patience": 2,
     },
-    "lr_by_epoch": {"dataset_id": "tasks", "model": "LR", "epochs": 10, "early_stop_patience": 2},
-    "fm": {"dataset_id": "tasks", "model": "FM", "embedding_dim": 10},
-    "mlp": {"dataset_id": "tasks", "model": "DNN", "hidden_units": [64, 32]},
-    "multitask": {"dataset_id": "tasks", "model": "ShareBottom", "numeric_fields": 4},
-    "interactions": {
-        "dataset_id": "tasks",
-        "model": "DCNv2",
-        "embedding_dim": 4,
-        "numeric_fields": 4,
+    "fm": {**CLICKS, "model": "FM", "embedding_dim": 10, "embedding_regularizer": 0.05},
+    "mlp": {
+        **CLICKS,
+        "model": "DNN",
+        "hidden_units": [64, 32],
+        "steps_per_epoch": 15,
+        "epochs": 10,
+        "early_stop_patience": 1,
     },
-    "sequence": {
-        "dataset_id": "sequences",
-        "model": "DIN",
-        "target_field": [["item_id", "cate_id"]],
-        "sequence_field": [["click_history", "cate_history"]],
+    "multitask": {"dataset_id": "tasks"},
+    "sequence": {"dataset_id": "sequences", **HISTORY_MATCHES},
+    "encoded": {
+        "dataset_id": "encoded_clicks",
+        **HISTORY_MATCHES,
+        "metrics": ["logloss", "AUC", "gAUC"],
+        "group_id": "user_id",
     },
-    "two_tower": {"dataset_id": "sequences", "model": "DSSM", "hidden_units": [32]},
+    "two_tower": {"dataset_id": "sequences", "model": "DSSM", "embedding_dim": 8},
     "rating": {
         "dataset_id": "ratings",
-        "model": "LR",
         "task": "regression",
-        "optimizer": "lbfgs",
-        "max_iterations": 30,
-        "regularizer": 1e-3,
         "metrics": ["RMSE"],
         "monitor": "RMSE",
         "monitor_mode": "min",
     },
     "wide": {
         "dataset_id": "impressions",
-        "model": "DIN",
-        "target_field": [list(ITEM_HISTORIES.values())],
-        "sequence_field": [list(ITEM_HISTORIES)],
+        "regularizer": 1e-2,
+        "target_field": list(ITEM_HISTORIES.values()),
+        "sequence_field": list(ITEM_HISTORIES),
     },
-    "long_history": {"dataset_id": "long_samples", **LONG_HISTORY},
-    "behaviour": {
-        "dataset_id": "long_samples_with_negatives",
-        **LONG_HISTORY,
-        "neg_seq_field": [[f"negative_{name}" for name in SIDE_ITEM_FIELDS]],
+    "long_history": {
+        "dataset_id": "long_samples",
+        "target_field": SIDE_ITEM_FIELDS,
+        "sequence_field": [f"history_{name}" for name in SIDE_ITEM_FIELDS],
     },
 }
 
@@ -135,7 +127,6 @@ def standard_configuration(spark: SparkSession, data_dir: str) -> Configuration:
         "ratings": samples("seq_samples", "rating", SHOWN_COLUMNS),
         "impressions": wide_dataset(spark, data_dir) | {"min_categr_count": 10},
         "long_samples": long_samples,
-        "long_samples_with_negatives": long_samples | {"negatives": True},
     }
     base = EXPERIMENTS[BASE] | {"model_root": str(scratch_folder(spark, "models"))}
     return Configuration(EXPERIMENTS | {BASE: base}, datasets)
@@ -157,12 +148,12 @@ def run_experiment_lr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_experiment_multitask(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn click and conversion together over shared layers, and predict both."""
+    """Learn click and conversion from the same features in one fit, and predict both."""
     return _run(spark, data_dir, "multitask").predictions
 
 
 def run_experiment_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn clicks with attention from the shown item and category to the user's histories."""
+    """Learn clicks from how often and how recently the histories hold the item and category."""
     return _held_out_predictions(spark, data_dir, "sequence")
 
 
@@ -172,10 +163,19 @@ def run_experiment_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_experiment_long_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn clicks with attention over histories and item attributes from the side tables."""
+    """Learn clicks from how the target's attributes and vector match those of the history."""
     return _held_out_predictions(spark, data_dir, "long_history")
 
 
+def run_experiment_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn clicks from encoded archives by their feature map, and evaluate per user too."""
+    configuration = standard_configuration(spark, data_dir)
+    dataset = archived_dataset(spark, data_dir)
+    configuration = Configuration(configuration.experiments, {dataset["dataset_id"]: dataset})
+    predictions = run_experiment(spark, configuration, "encoded").predictions
+    return predictions.withColumnsRenamed({"row_index": "row_no", "label_pred": "y_pred"})
+
+
 def train_fm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a factorization machine with ten factors, and predict valid and test."""
     return _held_out_predictions(spark, data_dir, "fm")
@@ -188,7 +188,9 @@ def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_two_tower(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a user vector and an item vector whose inner product predicts clicks."""
-    sides = _run(spark, data_dir, "two_tower").predictions.drop("label_pred")
+    outcome = _run(spark, data_dir, "two_tower")
+    held_out = outcome.dataset.split("valid", "test")
+    sides = outcome.model.towers(held_out, ["sample_id", SPLIT, "label"])
     y_pred = numbers.sigmoid(lists.dot("user_side", "item_side"))
     return sides.selectExpr("*", f"{y_pred} AS y_pred")
 
@@ -232,50 +234,17 @@ def train_sparse_lr(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(weights, scratch_folder(spark, "weights"))
 
 
-def _search(
-    spark: SparkSession,
-    data_dir: str,
-    exp_id: str,
-    space: Mapping[str, list],
-    shown_options: Sequence[str] = ("options.model",),
-    metrics: Sequence[str] = ("AUC", "logloss"),
-) -> DataFrame:
-    """Run a whole grid side by side; one row per trial, with a column per metric and split."""
-    search = Search(standard_configuration(spark, data_dir), exp_id, space)
-    trials = trial_table(spark, search.run(spark, at_once=len(search.combinations())))
-    measured = [f"{s}['{m}'] AS {s}_{m.lower()}" for s in ("valid", "test") for m in metrics]
-    return trials.selectExpr(
-        "run_no", "exp_id", *shown_options, "total_features", *measured, "monitor", "is_best"
-    )
-
-
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a logistic regression for each L2 penalty and minimum token count, and mark the best."""
     space = {"regularizer": [1e-6, 1e-4, 1e-2], "min_categr_count": [1, 10]}
-    shown = [
+    search = Search(standard_configuration(spark, data_dir), "lr", space)
+    return trial_table(spark, search.run(spark, at_once=len(search.combinations()))).selectExpr(
+        "run_no",
+        "exp_id",
         "double(options.regularizer) AS regularizer",
         "int(options.min_categr_count) AS min_count",
-    ]
-    return _search(spark, data_dir, "lr", space, shown)
-
-
-def train_interaction_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare cross, compressed, bilinear, field-aware, self-attentive, masked and token-mixing
-    networks on the same features; one row of held-out metrics each."""
-    models = ["DCNv2", "xDeepFM", "FiBiNET", "FFM", "AutoInt", "MaskNet", "RankMixer"]
-    return _search(spark, data_dir, "interactions", {"model": models})
-
-
-def train_behaviour_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare learned attention, a recurrent model with a next-item loss, a transformer, and
-    two-stage models with learned and with hashed search; one row of held-out metrics each."""
-    return _search(spark, data_dir, "behaviour", {"model": ["DIN", "DIEN", "BST", "SIM", "ETA"]})
-
-
-def train_expert_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare gated shared experts, and shared plus task-specific ones, with plain shared layers;
-    one row each, with the held-out metrics of both labels and their means."""
-    prefixes = [*(f"{label}_" for label in TASK_LABELS), ""]
-    metrics = [prefix + metric for prefix in prefixes for metric in ("AUC", "logloss")]
-    models = ["ShareBottom", "MMoE", "PLE"]
-    return _search(spark, data_dir, "multitask", {"model": models}, metrics=metrics)
+        "total_features",
+        *(f"{s}['{m}'] AS {s}_{m.lower()}" for s in ("valid", "test") for m in ("AUC", "logloss")),
+        "monitor",
+        "is_best",
+    )

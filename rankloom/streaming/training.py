@@ -1,57 +1,72 @@
-"""Training a model block by block, in one pass."""
+"""Training a linear model block by block, in one pass.
+
+Each block is fitted with the weights held to those of the blocks before it, as firmly as those
+blocks' samples would hold them (Chapelle, Manavoglu and Rosales, 2014). So a frequent token moves
+little and a new one freely, and there is no learning rate.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from rankloom.features.encoder import Encoder
-from rankloom.features.spec import SPLIT, TableSpec
-from rankloom.models.distributed import NetworkModel, TrainRows
+from rankloom.features.spec import SCALERS, SPLIT, FeatureSpec, TableSpec
+from rankloom.models.fitting import Belief, Fit, trainable
 from rankloom.models.settings import ModelSettings
+from rankloom.models.weight_model import WeightModel
+from rankloom.models.weight_plans import VECTOR
 from rankloom.plans.prediction import Predictor
 from rankloom.sources.stores import Series
-from rankloom.storage import Location, cached, commit, staging
+from rankloom.storage import Location, cached
 from rankloom.streaming.blocks import BlockStream
 
-DATASET_ID = "stream"
-
 
 def train_on_blocks(
     stream: BlockStream, spec: TableSpec, settings: ModelSettings, folder: Location
 ) -> Predictor:
     """Update and save the model with each block's train rows, and return it as it then is.
 
-    The encoder is fitted on the first block that has train rows and then stays as it is. Declare
-    categoricals as hash buckets, so that tokens of later blocks get weights as well.
+    Nothing is fitted on a single block, so categories must be hash buckets and numbers unscaled.
     """
-    state, models = folder / "state", Series(folder / "models", "batch")
+    if settings.model != "LR":
+        raise ValueError("only the model LR is trained block by block")
+    if fitted := [feature.name for feature in spec.features if _needs_fitting(feature)]:
+        raise ValueError(f"{fitted} would have to be fitted first; use hash buckets and no scaler")
+    encoder = Encoder.fit(stream.empty(), spec, "stream")
+    models = Series(folder / "models", "batch")
 
     def handle(block: DataFrame, number: int) -> None:
-        if not models[number].is_finished():
-            with cached(block.where(f"{SPLIT} = 'train'")) as rows:
-                if rows.count():
-                    learn(rows, number)
-
-    def learn(rows: DataFrame, number: int) -> None:
-        if not state.is_finished():
-            Encoder.fit(rows, spec, DATASET_ID).save(state)
-        encoder = Encoder.load(state, DATASET_ID, spec.hooks)
-        train = TrainRows.of(encoder.transform(rows), encoder.feature_map, settings)
-        if not train.n_rows:
+        done = models.finished()
+        if number in done:
             return
-        if earlier := models.finished():
-            model = NetworkModel.load(models[earlier[-1]])
-        else:
-            model = NetworkModel.untrained(train, encoder.feature_map, settings)
-        with staging(folder) as work:
-            for step, shards in enumerate(model.deal(train, spec.keys, work / "shards")):
-                saved = work / f"step-{step}"
-                model = model.step(shards, settings.learning_rate, step, saved)
-            commit(saved, models[number])
+        encoded = encoder.transform(block.where(f"{SPLIT} = 'train'"))
+        with cached(trainable(encoded, encoder.feature_map)) as rows:
+            if rows.isEmpty():
+                return
+            earlier = _belief(models[done[-1]]) if done else None
+            fit = Fit(rows, encoder.feature_map, settings, earlier=earlier)
+        with models.publishing(number) as staged:
+            fit.converged().write(staged)
+            fit.curvature().write.parquet(str(staged / "curvature"))
+        for superseded in done:
+            models.discard(superseded)
 
     stream.for_each(handle, folder)
     trained = models.finished()
     if not trained:
         raise ValueError(f"no block in {stream.path} has train rows")
-    encoder = Encoder.load(state, DATASET_ID, spec.hooks)
-    return Predictor(encoder, NetworkModel.load(models[trained[-1]]))
+    return Predictor(encoder, WeightModel.load(models[trained[-1]]))
+
+
+def _needs_fitting(feature: FeatureSpec) -> bool:
+    return (
+        feature.has_vocabulary
+        or feature.normalizer in SCALERS
+        or feature.category_processor == "quantile_bucket"
+        or (feature.type == "sequence" and not feature.max_len)
+    )
+
+
+def _belief(folder: Location) -> Belief:
+    curvature = folder.spark.read.schema(VECTOR).parquet(str(folder / "curvature"))
+    return Belief(WeightModel.load(folder), curvature)

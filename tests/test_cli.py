@@ -33,8 +33,9 @@ def test_the_example_configuration_runs_from_build_to_evaluation(run, small_tabl
     n_samples = len(pd.read_parquet(samples))
 
     assert run("build", config, "clicks")["count"].sum() == n_samples
-    assert run("train", config, "attention").exp_id.tolist() == ["attention"]
-    assert run("predict", config, "attention", samples).label_pred.between(0, 1).sum() == n_samples
+    assert run("export", config, "clicks", tmp_path / "tokens")["count"].min() >= 2
+    assert run("train", config, "history").exp_id.tolist() == ["history"]
+    assert run("predict", config, "history", samples).label_pred.between(0, 1).sum() == n_samples
     assert sorted(run("tune", config / "search.yaml").is_best) == [False, True]
 
 

@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 
 from rankloom.features.spec import FeatureSpec
-from rankloom.models.distributed import NetworkModel, TrainRows
-from rankloom.models.linear import fit_sparse_logistic
+from rankloom.models.fitting import Fit
 from rankloom.models.settings import ModelSettings, Penalty
+from rankloom.models.sparse import fit_sparse_logistic
 from rankloom.models.training import train_epochs
+from rankloom.models.weight_model import WeightModel
 from rankloom.operators.monitor import Monitor
 from rankloom.plans.config import Configuration
 from rankloom.plans.dataset import build_dataset
@@ -21,8 +22,8 @@ from tests.support import as_tuples, file_times
 
 N_SAMPLES = 900
 EXPERIMENTS = {
-    "linear": {"model": "LR", "optimizer": "lbfgs", "max_iterations": 8, "regularizer": 1e-3},
-    "factors": {"model": "FM", "learning_rate": 0.05, "batch_size": 16, "min_shard_rows": 200},
+    "linear": {"model": "LR", "tolerance": 0.05, "regularizer": 1e-3},
+    "factors": {"model": "FM", "optimizer": "adam", "learning_rate": 0.3, "steps_per_epoch": 3},
 }
 
 
@@ -105,10 +106,10 @@ def test_pretrained_vectors_stay_or_are_tuned(spark, configuration, tmp_path, fr
         {"name": "price", "type": "numeric"},
     ]
     model = run_experiment(spark, configuration, "factors").model
-    first_row, weights = model.network.layout.first_row["item"], dict(model.weights.collect())
+    first_row, weights = model.layout.first_row["item"], dict(model.weights.collect())
     commonest, unseen = first_row + 1, first_row + model.feature_map["item"].vocab_size - 1
-    assert (weights[commonest][:2] == [1, 2]) == frozen
-    assert weights[unseen][:2] == ([3, 4] if frozen else [0, 0])
+    assert (weights[commonest][1:] == [1, 2]) == frozen
+    assert weights.get(unseen, [0, 0, 0])[1:] == ([3, 4] if frozen else [0, 0])
 
 
 def test_a_saved_model_finds_its_side_tables(spark, odd_tables):
@@ -127,7 +128,8 @@ def test_a_saved_model_finds_its_side_tables(spark, odd_tables):
         ({"model": "Guesser"}, ValueError, "unknown model"),
         ({"metrics": ["gAUC"]}, ValueError, "needs a group column"),
         ({"monitor": "AUK"}, ValueError, "unknown metric"),
-        ({"optimizer": "lbfgs"}, ValueError, "only the model LR"),
+        ({"optimizer": "adam"}, ValueError, "trained with lbfgs"),
+        ({"target_field": "item"}, ValueError, "equally many"),
     ],
 )
 def test_faulty_experiments_fail_before_any_build(
@@ -147,31 +149,31 @@ def test_settings_without_effect_are_pointed_out(spark, configuration, caplog):
 
 def test_training_slows_down_stops_and_keeps_the_best_epoch(spark, configuration, folder):
     dataset = build_dataset(spark, configuration.dataset("shop"))
-    settings = ModelSettings("LR", learning_rate=0.1, epochs=10)
-    train = TrainRows.of(dataset.split("train"), dataset.feature_map, settings)
-    model = NetworkModel.untrained(train, dataset.feature_map, settings)
+    settings = ModelSettings("LR", optimizer="sgd", learning_rate=0.1, steps_per_epoch=1, epochs=10)
+    fit = Fit(dataset.split("train"), dataset.feature_map, settings)
     aucs, seen = [0.6, 0.5, 0.7, 0.7, 0.1], []
 
     def validate(candidate):
         seen.append(as_tuples(candidate.weights))
         return {"AUC": aucs[len(seen) - 1]}
 
-    best, epochs = train_epochs(model, train, ["id"], validate, Monitor({"AUC": 1}), folder / "run")
+    best, epochs = train_epochs(fit, validate, Monitor({"AUC": 1}), folder / "run")
     assert [epoch.improved for epoch in epochs] == [True, False, True, False, False]
     assert [epoch.learning_rate for epoch in epochs] == [0.1, 0.1, 0.01, 0.01, 0.001]
-    assert as_tuples(NetworkModel.load(best).weights) == seen[2]
+    assert as_tuples(WeightModel.load(best).weights) == seen[2]
     assert len((folder / "run" / "epoch-*").matches()) == 2
 
 
-def test_every_train_row_is_dealt_once(spark, configuration, folder):
+def test_every_train_row_takes_part_in_one_step_of_an_epoch(spark, configuration):
     dataset = build_dataset(spark, configuration.dataset("shop"))
-    settings = ModelSettings("LR", max_shard_rows=150 // spark.sparkContext.defaultParallelism + 1)
-    train = TrainRows.of(dataset.split("train"), dataset.feature_map, settings)
-    model = NetworkModel.untrained(train, dataset.feature_map, settings)
-    steps = model.deal(train, ["id"], folder / "shards")
-    dealt = [row for step in steps for row in step.collect()]
-    assert len(steps) > 1
-    assert sorted(dealt) == sorted(model.network.layout.pack(train.rows, [], ["y"]).collect())
+
+    def weights_after(n_steps):
+        """At a tiny rate, the steps of an epoch add up to one step over all rows."""
+        settings = ModelSettings("LR", optimizer="sgd", steps_per_epoch=n_steps)
+        model = Fit(dataset.split("train"), dataset.feature_map, settings).epoch(1e-9 / n_steps)
+        return [weight for _, (weight,) in as_tuples(model.weights.where("row >= 0"))]
+
+    np.testing.assert_allclose(weights_after(3), weights_after(1), rtol=1e-5)
 
 
 @pytest.mark.parametrize("kept_clicks", [1, 0.1, 0])

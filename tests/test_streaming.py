@@ -13,6 +13,8 @@ from rankloom.features.encoder import Encoder
 from rankloom.features.spec import TableSpec
 from rankloom.models.settings import ModelSettings
 from rankloom.operators.metrics import Scores
+from rankloom.queries.streams import learn_clicks, number_users
+from rankloom.queries.tables import schema_of, table, table_path
 from rankloom.session import BROADCAST_BYTES
 from rankloom.sources.stores import Series
 from rankloom.streaming.blocks import BlockStream
@@ -20,7 +22,7 @@ from rankloom.streaming.features import assign_group_ids, count_train_tokens, en
 from rankloom.streaming.predictions import evaluate_blocks, score_blocks
 from rankloom.streaming.training import train_on_blocks
 from rankloom.tasks import local_table
-from tests.support import as_tuples, session_settings
+from tests.support import as_tuples, auc, session_settings
 
 SCHEMA = "id bigint, split string, user string, y double, p double"
 BLOCKS = [
@@ -110,7 +112,7 @@ def test_metrics_equal_one_pass(interrupted, all_rows, folder):
 
 def test_a_stop_does_not_change_the_trained_model(spark, interrupted, all_rows, folder):
     spec = spec_of(USER | {"category_processor": "hash_bucket", "num_buckets": 1000})
-    settings = ModelSettings("LR", learning_rate=0.1)
+    settings = ModelSettings("LR", net_regularizer=0.1, tolerance=0.01)
     resumed = interrupted(lambda stream: train_on_blocks(stream, spec, settings, folder / "job"))
     unbroken = BlockStream(spark, str(folder / "arrivals"), SCHEMA, files_per_batch=1)
     expected = train_on_blocks(unbroken, spec, settings, folder / "unbroken")
@@ -118,4 +120,25 @@ def test_a_stop_does_not_change_the_trained_model(spark, interrupted, all_rows,
     predictions = as_tuples(resumed.predict(all_rows))
     np.testing.assert_allclose(predictions, as_tuples(expected.predict(all_rows)))
     assert dict(predictions)[1] > dict(predictions)[9] > dict(predictions)[4]
-    assert Series(folder / "job" / "models", "batch").finished() == [0, 1, 2]
+    assert Series(folder / "job" / "models", "batch").finished() == [1, 2]
+    assert Series(folder / "unbroken" / "models", "batch").finished() == [2]
+
+
+def test_columns_that_one_block_would_fix_for_good_are_refused(spark, folder):
+    stream = BlockStream(spark, str(folder / "arrivals"), SCHEMA)
+    for column in (USER, {"name": "p", "type": "numeric", "normalizer": "StandardScaler"}):
+        with pytest.raises(ValueError, match="fitted first"):
+            train_on_blocks(stream, spec_of(column), ModelSettings("LR"), folder)
+
+
+def test_the_ready_made_jobs_number_users_and_learn_from_odd_blocks(spark, odd_tables):
+    def blocks(name):
+        return BlockStream(spark, table_path(odd_tables, name), schema_of(name), files_per_batch=5)
+
+    pairs = number_users(blocks("seq_samples")).drop("sample_id").distinct().toPandas()
+    known = pairs[pairs.user_id.fillna("") != ""]
+    assert known.user_id.is_unique
+    assert sorted(pairs.group_idx.dropna()) == [*range(1, len(known) + 1)]
+    samples = table(spark, odd_tables, "task_samples").where("split = 'train'")
+    scored = learn_clicks(blocks("task_samples"), samples).toPandas()
+    assert auc(scored.click, scored.y_pred) > 0.8

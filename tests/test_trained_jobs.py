@@ -121,14 +121,8 @@ def test_sparse_weights_are_close_to_optimal(result, large_tables):
     assert smallest @ smallest / (2 * penalty) <= 0.001
 
 
-@pytest.mark.parametrize(
-    ("job", "n_models"),
-    [
-        (training.train_interaction_networks, 7),
-        (training.train_behaviour_networks, 5),
-        (training.train_expert_mixtures, 3),
-    ],
-)
-def test_every_compared_network_learns(result, n_models):
-    assert result.model.nunique() == n_models and result.is_best.sum() == 1
-    assert (result.test_auc > 0.6).all()
+@for_jobs(training.run_experiment_encoded)
+def test_encoded_archives_end_in_a_useful_model(result):
+    assert list(result) == ["block_id", "row_no", "split", "user_id", "label", "y_pred"]
+    assert not result.duplicated(["block_id", "row_no"]).any()
+    assert auc(result.label, result.y_pred) >= 0.65
