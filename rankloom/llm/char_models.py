@@ -152,7 +152,9 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("lang", "fold", "gram").agg(F.sum("n").alias("n"))
 
 
-def estimate(counts: DataFrame, order: int, max_grams: int, work: Workspace) -> dict[str, CharModel]:
+def estimate(
+    counts: DataFrame, order: int, max_grams: int, work: Workspace
+) -> dict[str, CharModel]:
     """One model per language, in name order, from the (lang, gram, n) counts of the top order.
 
     Shorter n-grams count the different characters that precede them. The models hold at most

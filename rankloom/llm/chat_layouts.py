@@ -113,7 +113,8 @@ def exchange_layout(question: str, answer: str, *context: str) -> Layout:
 LAYOUTS = (
     message_layout("messages", Messages("messages", "role", "content")),
     message_layout(
-        "speakers", Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})
+        "speakers",
+        Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
     ),
     message_layout("content_parts", Messages("contents", "role", "parts", {"model": "assistant"})),
     exchange_layout("instruction", "output", "input"),

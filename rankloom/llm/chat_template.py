@@ -79,10 +79,11 @@ class ChatTemplate:
             return F.struct((end + len(self.turn_end)).alias("length"), spans.alias("spans"))
 
         segments = F.transform("turns", segment)
-        texts = F.transform(segments, lambda s: F.concat(s["head"], s["body"], F.lit(self.turn_end)))
+        closing = F.lit(self.turn_end)
+        text = F.array_join(F.transform(segments, lambda s: F.concat(s.head, s.body, closing)), "")
         nothing = F.struct(F.lit(0).alias("length"), F.array().cast(SPANS).alias("spans"))
         spans = F.aggregate(segments, nothing, advance)["spans"]
-        return conversations.withColumns({"formatted": F.array_join(texts, ""), "loss_spans": spans})
+        return conversations.withColumns({"formatted": text, "loss_spans": spans})
 
     def parse(self, formatted: Column) -> Column:
         """The turns that a rendered text was made from."""

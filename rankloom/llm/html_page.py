@@ -42,7 +42,8 @@ IMPLIED_ENDS = {
 
 # The tags, ARIA roles and words in class names or ids that mark what surrounds an article.
 CLUTTER_TAGS = set(
-    "nav aside footer menu dialog button select label template svg canvas object video audio".split()
+    "nav aside footer menu dialog button select label template svg canvas object video "
+    "audio".split()
 )
 CLUTTER_ROLES = set(
     "navigation banner contentinfo complementary search menu menubar dialog alertdialog alert "

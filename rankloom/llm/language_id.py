@@ -94,7 +94,7 @@ class LanguageIdentifier:
             "doc_id",
             F.when(rejected, UNDETERMINED).otherwise(F.col("closest")).alias("lang"),
             "closest",
-            F.coalesce(F.exp(-_surprise(entropy, calibration.sharpness)), F.lit(0.0)).alias("score"),
+            F.zeroifnull(F.exp(-_surprise(entropy, calibration.sharpness))).alias("score"),
             "cross_entropy",
             rejected.alias("rejected"),
         )

@@ -95,7 +95,7 @@ SENTENCES = (
     Sentence("RightsReserved", r"\ball rights reserved\b"),
     Sentence("Confidential", r"\b(?:proprietary and confidential|confidential and proprietary)\b"),
     Sentence("MitGrant", r"\bpermission is hereby granted free of charge to any person\b"),
-    Sentence("MitNotice", r"\bcopyright notice and this permission notice .{0,40}shall be included"),
+    Sentence("MitNotice", r"\bnotice and this permission notice .{0,40}shall be included\b"),
     Sentence("IscGrant", r"\bpermission to use copy modify and (?:or )?distribute this software\b"),
     Sentence("IscNotice", r"\bcopyright notice and this permission notice appear in all copies\b"),
     Sentence("BsdGrant", r"\bredistribution and use in source and binary forms\b"),

@@ -55,7 +55,7 @@ class Mixture:
 
 
 def plan_mixture(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
-    """(doc_id, source, n_tokens, posteriors, rate, n_copies) for the rows of (doc_id, text, source).
+    """(doc_id, source, n_tokens, posteriors, rate, n_copies) for rows of (doc_id, text, source).
 
     `n_copies` is the rate, rounded up or down by a hash of the id so that its mean is the rate.
     Rows with the same id and source, a null id included, are one document that has all their
@@ -137,7 +137,7 @@ def _groups(
     """Number the groups that supply tokens. Rows get `groups`, a map from numbers to shares."""
 
     def prefixed(facet: str) -> Column:
-        return F.transform_keys(facets[facet][0], lambda name, _: F.concat(F.lit(f"{facet}:"), name))
+        return F.transform_keys(facets[facet][0], lambda key, _: F.concat(F.lit(f"{facet}:"), key))
 
     named = F.map_concat(*map(prefixed, facets))
     shares = members.select("n_tokens", F.explode(named)).groupBy("key")
@@ -153,7 +153,8 @@ def _groups(
         if own and (whole <= 0 or min(weights.values()) < 0):
             raise ValueError(f"{facet} weights must not be negative, and one must be supplied")
         for name in own:
-            targets[f"{facet}:{name}"] = (budget or sum(own.values())) * weights.get(name, 0) / whole
+            share = weights.get(name, 0) / whole
+            targets[f"{facet}:{name}"] = share * (budget or sum(own.values()))
     numbers = _constant({key: i for i, key in enumerate(supply)}, "map<string, int>")
     supplying = F.map_filter(named, lambda key, _: F.map_contains_key(numbers, key))
     groups = F.transform_keys(supplying, lambda key, _: numbers[key])

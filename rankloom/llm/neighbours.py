@@ -55,7 +55,9 @@ class Search:
     seed: int = 0
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, search: Search = Search()
+) -> DataFrame:
     """(query_id, rank, vec_id, distance): the `search.k` nearest vectors found for each query.
 
     Both inputs have (vec_id, embedding); other columns are ignored. A query never finds its own id,
@@ -149,7 +151,8 @@ def _distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     nearest = found.groupBy("query_id", "vec_id").agg(F.min("distance").alias("distance"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    return nearest.select("query_id", rank.alias("rank"), "vec_id", "distance").where(f"rank <= {k}")
+    ranked = nearest.select("query_id", rank.alias("rank"), "vec_id", "distance")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _nearest(queries: np.ndarray, ids: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:

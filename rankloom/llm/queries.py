@@ -1,6 +1,6 @@
 """The corpus operators, applied with their usual settings to the tables of a data folder.
 
-Each job takes `(spark, data_dir)`. The tables are `documents` (doc_id, text, lang, source, n_chars),
+Each job takes `(spark, data_dir)`. It reads `documents` (doc_id, text, lang, source, n_chars),
 `labels` (doc_id, quality), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
 """
 
@@ -45,7 +45,8 @@ def multilingual_tokenizer(spark: SparkSession, folder: str | None = None) -> By
 def language_domains(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
     """A classifier whose domains are the languages of the documents labelled as good."""
     good = labels.where("quality = 1").select("doc_id")
-    return DomainClassifier.fit(docs, docs.selectExpr("doc_id", "lang AS domain").join(good, "doc_id"))
+    labelled = docs.selectExpr("doc_id", "lang AS domain").join(good, "doc_id")
+    return DomainClassifier.fit(docs, labelled)
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

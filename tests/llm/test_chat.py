@@ -27,7 +27,10 @@ def test_layouts_give_the_same_turns(spark):
     cases = [
         ({"prompt": "q", "completion": "a", "meta": {"n": [1]}}, EXCHANGE),
         ({"instruction": "q", "input": "", "output": "a"}, EXCHANGE),
-        ({"instruction": "q", "input": "i", "output": None}, [("user", "q\n\ni"), ("assistant", "")]),
+        (
+            {"instruction": "q", "input": "i", "output": None},
+            [("user", "q\n\ni"), ("assistant", "")],
+        ),
         ({"system": "s", "question": "q", "answer": "a"}, [("system", "s"), *EXCHANGE]),
         ({"history": [["q", "a"]], "prompt": "q", "response": "a"}, EXCHANGE * 2),
         ({"prompt": "x", "messages": [{"role": r, "content": t} for r, t in EXCHANGE]}, EXCHANGE),

@@ -69,7 +69,8 @@ def test_odd_rows_each_get_a_result(spark):
         ((4, "http://a.example", f"<article>{long}</article>"), long),
         *[((5, "http://b.example", "<main>twice</main>"), "twice")] * 2,
     ]
-    pages = with_clashes(local_table(spark, [row for row, _ in cases], PAGES), "host paths text salt")
+    rows = local_table(spark, [row for row, _ in cases], PAGES)
+    pages = with_clashes(rows, "host paths text salt")
     found = sorted(extract_main_text(pages).collect(), key=lambda row: row.page_id or 3)
     assert [(row.url, row.text) for row in found] == [(row[1], text) for row, text in cases]
     assert extract_main_text(local_table(spark, [], PAGES)).collect() == []

@@ -86,6 +86,7 @@ def test_components_join_up_across_tasks(spark):
     links = [*zip(ids[:79], ids[1:80]), *((ids[80], i) for i in ids[80:200])]
     links += [tuple(draw.sample(ids[200:], 2)) for _ in range(60)]
     with Workspace(spark, "test") as work:
-        found = connected_components(local_table(spark, links, "a long, b long"), work, 70).collect()
+        table = local_table(spark, links, "a long, b long")
+        found = connected_components(table, work, links_per_task=70).collect()
     expected = smallest_reachable(ids, links)
     assert sorted(found) == sorted((i, first) for i, first in expected.items() if i != first)

@@ -11,7 +11,8 @@ from rankloom.llm.repeated_spans import drop_repeats, remove_repeats
 from rankloom.llm.suffix_arrays import common_prefixes, suffix_array, window_anchors
 from tests.llm.support import by_id, documents, prose, with_clashes
 
-FEW_LETTERS = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"aaaaaaaaa"]), min_size=1, max_size=90)
+STRETCHES = st.sampled_from([b"\0", b"a", b"\xff", b"aaaaaaaaa"])
+FEW_LETTERS = st.lists(STRETCHES, min_size=1, max_size=90)
 
 
 @settings(database=None, deadline=None, max_examples=200)
