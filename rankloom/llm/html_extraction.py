@@ -100,7 +100,6 @@ def _extract(html: str, winners: list[str] | None) -> tuple[str, str | None, boo
         if containers := page.find(path):
             return page.text(containers), path, True
     if best := page.best_container():
-        alike = [e for e in best.parent.children if e.look == best.look] if best.parent else [best]
-        is_anonymous = best.look.steps[0] in ("div", "td")
-        return page.text([best] if is_anonymous else alike), page.paths(best)[0], False
+        path = page.paths(best)[0]
+        return page.text(page.find(path)), path, False
     return "", None, False

@@ -15,6 +15,8 @@ MARKUP = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
     re.DOTALL,
 )
+# A character number that is far out of range, and may be too long for Python to read.
+HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 # Elements that have no content, and those whose content is not markup and is never shown as text.
@@ -50,11 +52,11 @@ CLUTTER_ROLES = set(
     "form".split()
 )
 CLUTTER_WORDS = re.compile(
-    r"(?:nav|navbar|navigation|menu|breadcrumb|pagination|pager|toolbar|topbar|masthead|foot|footer"
-    r"|side|sidebar|aside|widget|related|recommended|trending|share|sharing|social|ad|advert"
-    r"|advertisement|advertising|sponsor|sponsored|promo|banner|cookie|consent|gdpr|notice|alert"
-    r"|popup|modal|newsletter|subscribe|signup|login|comment|reply|replies|respond|discussion"
-    r"|disqus|copyright)s?"
+    r"(?:advert|comment(?!ary)|cookie|footer|promo|related|sidebar|sponsor)\w*"
+    r"|\w*(?:nav|menu|footer|sidebar)|ads?(?:box|slot|unit)?"
+    r"|(?:navbar|navigation|breadcrumb|pagination|pager|toolbar|topbar|masthead|foot|side|aside"
+    r"|widget|recommended|trending|share|sharing|social|banner|consent|gdpr|notice|alert|popup"
+    r"|modal|newsletter|subscribe|signup|login|reply|replies|respond|discussion|copyright)s?"
 )
 CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 # Names such as `has-sidebar` or `tag-social` describe a page, not the element that bears them.
@@ -62,7 +64,9 @@ DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The share of a container's score that the next container around it inherits.
-INHERITED = 0.7
+INHERITED = dict.fromkeys(CONTAINERS, 0.5) | {"section": 0.8}
+# Text counts this much more in the container that also holds the headline.
+BESIDE_HEADLINE = 3
 
 
 class Kind(Enum):
@@ -121,6 +125,13 @@ class Element:
     in_content: bool = False
     kind: Kind = Kind.PLAIN
     score: float = 0.0
+    place: int = 0
+
+    @property
+    def steps(self) -> tuple[str, str]:
+        """Containers without a name are told apart by their place among their like."""
+        exact, general = self.look.steps
+        return f"{exact}:{self.place}" if self.place else exact, general
 
 
 class Page:
@@ -131,14 +142,15 @@ class Page:
         self._open = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block_depths = [0]
-        self._parse(html)
+        self._parse(HUGE_REFERENCE.sub("\ufffd", html))
         self._measure()
         self._mark_clutter()
         self._score()
 
     def best_container(self) -> Element | None:
         """The container that looks most like the article, judged by this page alone."""
-        containers = [e for e in self.elements if e.look.tag in CONTAINERS] + [self.root]
+        plain = (element for element in self.elements if element.kind is Kind.PLAIN)
+        containers = [element for element in plain if element.look.tag in CONTAINERS] + [self.root]
         best = max(containers, key=lambda element: element.score * element.look.bonus)
         return best if best.score else None
 
@@ -146,7 +158,7 @@ class Page:
         """The exact and the generalised path from the body down to an element."""
         steps = []
         while element:
-            steps.append(element.look.steps)
+            steps.append(element.steps)
             element = element.parent
         exact, general = zip(*reversed(steps))
         return " ".join(exact), " ".join(general)
@@ -155,10 +167,10 @@ class Page:
         """The best element on a path that is no clutter, and all there that are named like it."""
         found = [self.root]
         for step in path.split(" ")[1:]:
-            found = [child for e in found for child in e.children if step in child.look.steps]
+            found = [child for e in found for child in e.children if step in child.steps]
         found = [element for element in found if element.kind is Kind.PLAIN]
         best = max(found, key=lambda element: element.score, default=None)
-        return [element for element in found if element.look.steps == best.look.steps]
+        return [element for element in found if element.steps == best.steps]
 
     def text(self, containers: Sequence[Element]) -> str:
         """Their text without clutter, led by the headline where that stands just outside."""
@@ -235,6 +247,9 @@ class Page:
             tag = element.look.tag
             element.chars += element.own_chars
             element.has_main |= tag == "main"
+            unnamed = (child for child in element.children if child.look.steps[0] in ("div", "td"))
+            for place, child in enumerate(unnamed, 1):
+                child.place = place
             element.headline = element if tag == "h1" else element.headline
             if parent := element.parent:
                 parent.chars += element.chars
@@ -263,9 +278,14 @@ class Page:
 
     def _score(self) -> None:
         """Text outside links counts fully for the container next to it, and less further up."""
-        for element in reversed(self.elements):
-            if element.kind is Kind.PLAIN:
-                element.score += element.own_chars
-            if element.parent:
-                share = INHERITED if element.look.tag in CONTAINERS else 1.0
-                element.parent.score += share * element.score
+        nearest = {self.root: self.root}
+        for element in self.elements[1:]:
+            is_container = element.look.tag in CONTAINERS and element.kind is not Kind.HEADER
+            nearest[element] = element if is_container else nearest[element.parent]
+        shown = [element for element in self.elements if element.kind is Kind.PLAIN]
+        titled = {nearest[element] for element in shown if element.look.tag == "h1"}
+        for element in shown:
+            is_beside = nearest[element] in titled and element.look.tag != "h1"
+            nearest[element].score += element.own_chars * (BESIDE_HEADLINE if is_beside else 1)
+        for element in reversed(self.elements[1:]):
+            nearest[element.parent].score += INHERITED.get(element.look.tag, 0) * element.score

@@ -1,5 +1,7 @@
 """All pages and hosts here are made up for the tests."""
 
+import random
+
 import pytest
 
 from rankloom.llm.html_extraction import consensus_paths, extract_main_text
@@ -33,10 +35,11 @@ def alone(html):
         (f"<div><h1>T</h1><div class=text><p>{'x' * 99}</div></div>", "T " + "x" * 99),
         ("<form><div class=has-sidebar><h1>T</h1><p>text</p></div></form>", "T text"),
         ("<article><section>aaaa</section><table><tr><td>b<td>c</table></article>", "aaaa b c"),
+        (f"<div><div><h1>T</h1><p>{'x' * 50}</div><div><p>{'y' * 99}</div></div>", "T " + "x" * 50),
         (CLUTTER, ""),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_single_pages(html, text):
     assert alone(html) == text
@@ -51,12 +54,13 @@ def test_a_host_outvotes_a_page_whose_comments_are_longer(spark, either_plan):
     rows = [page(i, "a.example" if i % 2 else "A.example:80", "c1", "c2") for i in range(10)]
     rows += [page(i, "b.example", "c2", "c1") for i in range(10, 20)]
     rows += [page(i, "c.example", f"text item-{i}", "talk") for i in range(20, 30)]
+    rows += [page(i, "d.example", "", "") for i in range(30, 40)]
     pages = local_table(spark, rows, PAGES).repartition(3)
     assert alone(rows[0][2]) != prose(0, 30)
     assert by_id(consensus_paths(pages), "host")["c.example"].paths == ["body div div.text"]
     found = by_id(extract_main_text(pages, pages_per_task=4), "page_id")
-    assert [(found[i].text, found[i].by_consensus) for i in range(30)] == [
-        (prose(i, 30), True) for i in range(30)
+    assert [(found[i].text, found[i].by_consensus) for i in range(40)] == [
+        (prose(i, 30), True) for i in range(40)
     ]
 
 
@@ -74,3 +78,13 @@ def test_odd_rows_each_get_a_result(spark):
     found = sorted(extract_main_text(pages).collect(), key=lambda row: row.page_id or 3)
     assert [(row.url, row.text) for row in found] == [(row[1], text) for row, text in cases]
     assert extract_main_text(local_table(spark, [], PAGES)).collect() == []
+
+
+def test_tag_soup_never_fails(spark):
+    draw = random.Random(0)
+    tags = "div section article header h1 p b a td li nav form main script".split()
+    bits = [f"<{end}{tag}>" for tag in tags for end in ("", "", "/")]
+    bits += ["text", "&#x110000;", f"&#{'9' * 5000};", "<", '<i a="', "<div class='header c1'>"] * 3
+    soups = ["".join(draw.choices(bits, k=draw.randint(0, 30))) for _ in range(3000)]
+    rows = [(i, f"http://h{i % 300}.example", soup) for i, soup in enumerate(soups)]
+    assert len(extract_main_text(local_table(spark, rows, PAGES)).collect()) == len(rows)
