@@ -6,6 +6,7 @@ Fitting and predicting are joins and sums, and the model is a table.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,8 +21,10 @@ MAX_DOMAINS = 256
 
 def _word_buckets(docs: DataFrame, carried: Sequence[str], n_buckets: int) -> DataFrame:
     """A row per word with its `bucket`, and a row with null for a text without words."""
-    words = docs.select(*carried, F.explode_outer(words_of(F.lower(or_empty("text")))).alias("word"))
-    bucket = F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64("word"), n_buckets))
+    word = F.explode_outer(words_of(F.lower(or_empty("text"))))
+    words = docs.select(*carried, word.alias("word"))
+    bare = F.btrim("word", F.lit(string.punctuation))
+    bucket = F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64(bare), n_buckets))
     return words.select(*carried, bucket.alias("bucket"))
 
 
