@@ -3,8 +3,8 @@
 1. Documents with equal shingle sets are linked, and only the first goes on.
 2. A table key can only be shared if both of its halves are, so only shared halves are paired up.
 3. Each member of a bucket is compared with the bucket's most central member, on full sets.
-4. That settles a bucket of two, and one whose members now lie in one component. The documents of
-   all other buckets go through an exact prefix filter, which finds the links that remain.
+4. That settles a bucket of two, and those of a centre that now shares a component with all their
+   members. The documents of all others go through an exact prefix filter, which finds the rest.
 
 So a group of copies costs one comparison per member, documents that merely share a passage are
 never paired with each other, and no bucket is capped.
@@ -76,10 +76,10 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 
 def _bucket_members(originals: DataFrame, bands: TensoredBands, work: Workspace) -> DataFrame:
-    """(bucket, size, centre, doc_id) for the buckets of two or more documents.
+    """(centre, doc_id, size): the centres that a document meets, each with its largest such bucket.
 
-    Buckets of several tables that have the same members are one. The centre is the member whose
-    half keys are the most widely shared: in a group of edited copies, the unedited one.
+    A bucket's centre is the member whose half keys are the most widely shared: in a group of
+    edited copies, the unedited one. So most of a document's buckets have the same centre.
     """
     halves = originals.select("doc_id", F.posexplode("halves").alias("slot", "half"))
     shared = work.lookup(halves.groupBy("half").count().where("count > 1"))
@@ -100,20 +100,15 @@ def _bucket_members(originals: DataFrame, bands: TensoredBands, work: Workspace)
     )
     buckets = keys.groupBy("bucket").agg(
         F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
         F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("centre"),
     )
-    distinct = (
-        buckets.where("size > 1")
-        .groupBy("roster", "size", "centre")
-        .agg(F.min("bucket").alias("bucket"))
-    )
-    return keys.join(work.lookup(distinct), "bucket").select("bucket", "size", "centre", "doc_id")
+    members = keys.join(work.lookup(buckets.where("size > 1")), "bucket")
+    return members.groupBy("centre", "doc_id").agg(F.max("size").alias("size"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of (doc_id, other) whose full sets are similar enough."""
-    both = pairs.distinct().join(sets, "doc_id").join(sets.toDF("other", "others"), "other")
+    both = pairs.join(sets, "doc_id").join(sets.toDF("other", "others"), "other")
     common = F.size(F.array_intersect("shingles", "others")).cast("long")
     together = F.size("shingles").cast("long") + F.size("others")
     return both.where((100 + percent) * common >= percent * together).select("doc_id", "other")
@@ -126,9 +121,9 @@ def _unsettled(members: DataFrame, components: DataFrame, work: Workspace) -> Da
         .join(broadcast_if_small(components), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
-    spans = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
+    spans = placed.groupBy("centre").agg((F.min("component") < F.max("component")).alias("mixed"))
     mixed = work.lookup(spans.where("mixed"))
-    return placed.join(mixed, "bucket", "semi").select("doc_id", "component").distinct()
+    return placed.join(mixed, "centre", "semi").select("doc_id", "component").distinct()
 
 
 def _prefix_candidates(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
@@ -175,7 +170,8 @@ def _prefix_candidates(sets: DataFrame, percent: int, work: Workspace) -> DataFr
     hopeful = prefixes.join(work.lookup(lists.where("n_components > 1")), "shingle")
     hopeful = work.store(hopeful.where("max_partner >= min_size"))
     pairs = hopeful.where("component != largest").alias("a").join(hopeful.alias("b"), "shingle")
-    return pairs.where(
+    fitting = pairs.where(
         "(b.component = b.largest OR b.component < a.component)"
         " AND a.size <= b.max_partner AND b.size <= a.max_partner"
-    ).selectExpr("a.doc_id", "b.doc_id AS other")
+    )
+    return fitting.selectExpr("a.doc_id", "b.doc_id AS other").distinct()
