@@ -20,12 +20,12 @@ MAX_DOMAINS = 256
 
 
 def _word_buckets(docs: DataFrame, carried: Sequence[str], n_buckets: int) -> DataFrame:
-    """A row per word with its `bucket`, and a row with null for a text without words."""
+    """A row per `word`, or one with null for a text without. Mere punctuation has no `bucket`."""
     word = F.explode_outer(words_of(F.lower(or_empty("text"))))
     words = docs.select(*carried, word.alias("word"))
     bare = F.btrim("word", F.lit(string.punctuation))
-    bucket = F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64(bare), n_buckets))
-    return words.select(*carried, bucket.alias("bucket"))
+    bucket = F.when(bare != "", F.pmod(F.xxhash64(bare), n_buckets))
+    return words.select("*", bucket.alias("bucket"))
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class DomainClassifier:
             for i, prior in enumerate(self.priors.values())
         ]
         scored = words.groupBy(*keys).agg(
-            F.count("bucket").alias("n_tokens"), F.array(*logits).alias("logits")
+            F.count("word").alias("n_tokens"), F.array(*logits).alias("logits")
         )
         posteriors = F.map_from_arrays(F.lit(list(self.priors)), _softmax(F.col("logits")))
         return scored.select(*keys, "n_tokens", posteriors.alias("posteriors"))
