@@ -116,7 +116,7 @@ class Encoder:
                 {f.name: self.spec.hooks[f.normalizer](F.expr(sql.quote(f.name))) for f in hooked}
             )
         if tokenized := [f for f in features if f.has_vocabulary]:
-            rows = encode_tokens(rows, tokenized, self.vocabulary)
+            rows = encode_tokens(rows, tokenized, self.vocabulary, self.spec.keys)
         names = [feature.name for feature in features]
         ordered = [*(name for name in rows.columns if name not in names), *names]
         return rows.selectExpr(*map(sql.quote, ordered))

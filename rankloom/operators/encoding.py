@@ -20,7 +20,10 @@ from rankloom.tasks import Columns
 
 
 def encode_tokens(
-    rows: DataFrame, features: Sequence[FeatureSpec], vocabulary: Vocabulary
+    rows: DataFrame,
+    features: Sequence[FeatureSpec],
+    vocabulary: Vocabulary,
+    row_key: Sequence[str] = (),
 ) -> DataFrame:
     """Turn categories into ids and sequences into lists of exactly `max_len` ids.
 
@@ -30,12 +33,13 @@ def encode_tokens(
     unknown_ids = {f.name: vocabulary.extents[f.owner].unknown_id for f in features}
     rows = sql.with_columns(rows, {f.name: token_text(f) for f in features})
     if all(feature.type != "sequence" for feature in features):
-        found = vocabulary.lookup.replace(rows, {f.name: f.owner for f in features}, "idx")
+        owners = {feature.name: feature.owner for feature in features}
+        found = vocabulary.lookup.replace(rows, owners, "idx", row_key)
         ids = {name: f"coalesce({sql.quote(name)}, {idx}L)" for name, idx in unknown_ids.items()}
         return sql.with_columns(found, ids)
     for part in vocabulary.lookup.parts:
         if served := [feature for feature in features if feature.owner in part.features]:
-            rows = _encode_batches(rows, served, part.side, unknown_ids)
+            rows = _encode_batches(rows, served, part.side, unknown_ids, row_key)
     return rows
 
 
@@ -62,6 +66,7 @@ def _encode_batches(
     features: Sequence[FeatureSpec],
     side: SideTable,
     unknown_ids: Mapping[str, int],
+    row_key: Sequence[str],
 ) -> DataFrame:
     id_type = LongType()
     types = {f.name: ArrayType(id_type) if f.type == "sequence" else id_type for f in features}
@@ -77,7 +82,7 @@ def _encode_batches(
     def wanted(blocks: DataFrame) -> DataFrame:
         return explode_tokens(blocks, [(f.owner, _kept_tokens(f)) for f in features], "_block")
 
-    return side.map(rows, compute, schema, wanted, sum(map(width_of, features)))
+    return side.map(rows, compute, schema, wanted, sum(map(width_of, features)), row_key=row_key)
 
 
 def _kept_tokens(feature: FeatureSpec) -> str:

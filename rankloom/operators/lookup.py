@@ -114,11 +114,13 @@ class SideTable:
         wanted: Callable[[DataFrame], DataFrame],
         keys_per_row: int,
         min_rows: int = 1,
+        row_key: Sequence[str] = (),
     ) -> DataFrame:
         """Run `compute(batch, side)`, where `side` has at least the table rows the batch needs.
 
         `wanted` tells which those are: it explodes rows into one per key, at most `keys_per_row`
-        each, under the table's key names, and keeps the `_block` column.
+        each, under the table's key names, and keeps the `_block` column. Rows that are cheap to
+        read again should come with a `row_key` that tells them apart; others may have to be stored.
         """
         if self.fits:
             side = self._broadcast
@@ -128,10 +130,14 @@ class SideTable:
             )
 
         block_rows = max(1, min(BLOCK_ROWS, BLOCK_KEYS.of(self.spark) // max(keys_per_row, 1)))
-        # Block numbers depend on the order of rows, so they are stored before their two uses.
-        blocks = materialize(
-            rows.selectExpr("*", f"monotonically_increasing_id() DIV {block_rows} AS _block")
-        )
+        if row_key:
+            key, n_blocks = ", ".join(map(sql.quote, row_key)), rows.count() // block_rows + 1
+            blocks = rows.selectExpr("*", f"pmod(xxhash64({key}), {n_blocks}) AS _block")
+        else:
+            # These numbers depend on the order of rows, so they are stored before their two uses.
+            blocks = materialize(
+                rows.selectExpr("*", f"monotonically_increasing_id() DIV {block_rows} AS _block")
+            )
         requests = wanted(blocks).selectExpr("_block", *self._typed_keys).toDF("_asker", *self.keys)
         answers = requests.distinct().join(self.table.hint("merge"), self.keys)
         struct = as_struct(schema)
@@ -221,18 +227,20 @@ class TokenTable:
             if part
         ]
 
-    def replace(self, rows: DataFrame, features: dict[str, str], value: str) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, features: dict[str, str], value: str, row_key: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace the token in each column of `features` by the `value` that its feature has for
-        it, or by null."""
+        it, or by null. `row_key` is as in `SideTable.map`."""
         known = set().union(*(part.features for part in self.parts))
         nothing = f"cast(NULL AS {self.table.schema[value].dataType.simpleString()})"
         rows = sql.with_columns(rows, {c: nothing for c, f in features.items() if f not in known})
         for part in self.parts:
             served = {c: f for c, f in features.items() if f in part.features}
-            if served:
-                joinable = part.side.fits and len(served) <= MAX_JOINS
-                replace = _replace_by_joins if joinable else _replace_in_batches
-                rows = replace(rows, served, part.side, value)
+            if served and part.side.fits and len(served) <= MAX_JOINS:
+                rows = _replace_by_joins(rows, served, part.side, value)
+            elif served:
+                rows = _replace_in_batches(rows, served, part.side, value, row_key)
         return rows
 
 
@@ -254,7 +262,7 @@ def _replace_by_joins(
 
 
 def _replace_in_batches(
-    rows: DataFrame, features: dict[str, str], side: SideTable, value: str
+    rows: DataFrame, features: dict[str, str], side: SideTable, value: str, row_key: Sequence[str]
 ) -> DataFrame:
     value_type = side.table.schema[value].dataType
     schema = StructType(
@@ -273,4 +281,4 @@ def _replace_in_batches(
     def wanted(blocks: DataFrame) -> DataFrame:
         return explode_tokens(blocks, token_lists, "_block")
 
-    return side.map(rows, compute, schema, wanted, len(features))
+    return side.map(rows, compute, schema, wanted, len(features), row_key=row_key)

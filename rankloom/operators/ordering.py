@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType
 from rankloom.functions import sql
 from rankloom.session import SHUFFLE_PARTITIONS, SLICE_ROWS, Limit
 from rankloom.storage import materialize
+from rankloom.tasks import local_table
 
 # Cut points travel with the plan, so there are never more slices than this.
 MAX_SLICES = 2**15
@@ -103,6 +104,28 @@ class Slicing:
         )
         return cls([], order, _smallest(ranked.where(sql.is_in("rank", ranks)), len(ranks)))
 
+    def refined(self, rows: DataFrame, n_slices: int, n_rows: int) -> tuple[Slicing, list[int]]:
+        """Further cuts from a bounded sample, which give about `n_slices` slices of similar size.
+
+        Also returns the number of the slice that begins at each of the present cuts.
+        """
+        n_sampled = n_slices * SAMPLES_PER_SLICE
+        keys = rows.selectExpr(f"{_sort_key(self.groups, self.order)} AS key")
+        drawn = keys.sample(min(1.0, n_sampled / max(n_rows, 1)), 0).selectExpr("key", "0 AS old")
+        present = local_table(rows.sparkSession, zip(self.cuts), "cut string").select(
+            F.from_json("cut", keys.schema["key"].dataType, EXACT_JSON), F.lit(1)
+        )
+        ordered = drawn.union(present).orderBy("key").limit(4 * n_sampled + len(self.cuts))
+        cuts, begins, waited = [], [], 0
+        for key, is_old in ordered.select(F.to_json("key", EXACT_JSON), "old").collect():
+            waited += 1
+            if is_old or waited == SAMPLES_PER_SLICE:
+                cuts.append(key)
+                waited = 0
+            if is_old:
+                begins.append(len(cuts))
+        return Slicing(self.groups, self.order, cuts), begins
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, the number of cut points at or before each row."""
         if not self.cuts:

@@ -114,21 +114,22 @@ def _cut_lists(log: DataFrame, layout: RawLayout, dense: DenseProfiles) -> DataF
 def _in_time_order(log: DataFrame, layout: RawLayout, sizes: Sequence[int]) -> DataFrame:
     """Add the split, with the rows in sorted partitions that follow each other in time.
 
-    The partitions' first keys come from ranking just the times, so the wide rows move only once.
+    Only the borders of the splits are ranked exactly. The other cuts come from a sample of the
+    times, so the wide rows move only once.
     """
     n_rows = sum(sizes)
     per_core = math.ceil(n_rows / log.sparkSession.sparkContext.defaultParallelism)
-    fewest_rows = math.ceil(n_rows / (MAX_SLICES - len(SPLITS)))
-    slice_rows = max(min(max(per_core, MIN_FILE_ROWS), MAX_FILE_ROWS), fewest_rows)
-    starts, branches = [], []
-    for split, first, size in zip(SPLITS, accumulate(sizes, initial=1), sizes):
-        starts += range(first, first + size, slice_rows)
-        branches.append(f"WHEN _slice < {len(starts)} THEN '{split}'")
+    file_rows = min(max(per_core, MIN_FILE_ROWS), MAX_FILE_ROWS)
+    n_slices = min(max(math.ceil(n_rows / file_rows), 1), MAX_SLICES // 2)
+    firsts = {s: first for s, first, n in zip(SPLITS, accumulate(sizes, initial=1), sizes) if n}
+
     time = f"coalesce(bigint({sql.quote(layout.time)}), 0L)"
     key = [layout.key] if layout.key else ["file_path", "row_index"]
-    slicing = Slicing.at_ranks(log, [time, *map(sql.quote, key)], starts[1:], n_rows)
-    moved = slicing.assign(log).repartitionById(max(len(starts), 1), "_slice")
-    split_of_slice = f"CASE {' '.join(branches)} END"
+    borders = Slicing.at_ranks(log, [time, *map(sql.quote, key)], [*firsts.values()][1:], n_rows)
+    slicing, begins = borders.refined(log, n_slices, n_rows)
+    moved = slicing.assign(log).repartitionById(len(slicing.cuts) + 1, "_slice")
+    passed = sql.total(["0", *(f"int(_slice >= {begin})" for begin in begins)])
+    split_of_slice = f"{sql.literal(list(firsts) or SPLITS)}[{passed}]"
     labelled = moved.selectExpr("*", f"{split_of_slice} AS {SPLIT}", f"{time} AS log_time")
     return labelled.sortWithinPartitions(SPLIT, "log_time", *key)
 
