@@ -121,9 +121,9 @@ def test_a_declared_log_without_a_key_keeps_equal_rows(spark, tmp_path, either_p
     prepared = prepare("whole")
     expected = [(0.0, "9", "test"), (1.0, "0", "train"), (1.0, "5", "test")]
     expected += [(1.0, "5", "train")] * 15 + [(1.0, "5", "valid")] * 2
-    assert as_tuples(prepared.rows) == sorted(expected)
+    assert sorted(prepared.rows.collect()) == sorted(expected)
     timed = prepared.timed.selectExpr("label", "string(log_time)", "split")
-    assert as_tuples(timed) == sorted(expected)
+    assert sorted(timed.collect()) == sorted(expected)
     with pytest.raises(ValueError, match="lacks the declared"):
         prepare("untimed", time="when")
     with pytest.raises(ValueError, match="other settings"):
