@@ -89,16 +89,11 @@ class ByteTokenizer:
         A null or empty text has no tokens. Strings that look like special tokens are plain text.
         Other columns are ignored.
         """
-        ranks, segment_chars = self._ranks, self._segment_chars
-
-        def compute(batches: Batches) -> Iterator[Columns]:
-            for batch in batches:
-                texts = batch["text"].to_pylist()
-                ids = [_encode(text, ranks.value, segment_chars) for text in texts]
-                yield {"doc_id": batch["doc_id"], "token_ids": pa.array(ids, pa.list_(pa.int32()))}
+        return self._encode_rows(docs, and_back=False)
 
-        texts = docs.select("doc_id", or_empty("text").alias("text"))
-        return map_stream(texts, compute, "doc_id long, token_ids array<int>")
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The result of `decode(encode(docs))`, with one Python worker per task instead of two."""
+        return self._encode_rows(docs, and_back=True)
 
     def decode(self, tokens: DataFrame) -> DataFrame:
         """Add or replace `decoded`: the raw bytes of `token_ids`, which need not be valid UTF-8.
@@ -114,6 +109,21 @@ class ByteTokenizer:
 
         return tokens.withColumn("decoded", decoded("token_ids"))
 
+    def _encode_rows(self, docs: DataFrame, and_back: bool) -> DataFrame:
+        ranks, segment_chars = self._ranks, self._segment_chars
+
+        def compute(batches: Batches) -> Iterator[Columns]:
+            encoding = _encoding(ranks.value, SPLIT_PATTERN)
+            for batch in batches:
+                texts = batch["text"].to_pylist()
+                ids = [_encode(text, ranks.value, segment_chars) for text in texts]
+                lists = pa.array(ids, pa.list_(pa.int32()))
+                decoded = [_decode(own.values, encoding) for own in lists] if and_back else None
+                yield {"doc_id": batch["doc_id"], "token_ids": lists, "decoded": decoded}
+
+        schema = "doc_id long, token_ids array<int>" + (", decoded binary" if and_back else "")
+        return map_stream(docs.select("doc_id", or_empty("text").alias("text")), compute, schema)
+
 
 def packed_ids(token_ids: Column | str) -> Column:
     """Encoded ids as little-endian unsigned 32-bit integers, the form that trainers map."""

@@ -51,8 +51,7 @@ def test_odd_rows_get_the_ids_of_the_library_and_come_back(spark, rank_file, enc
 
 def test_a_million_blanks_do_not_overflow_the_matcher(spark, rank_file):
     text, tokenizer = " " * 1_200_000 + "x", ByteTokenizer(spark, rank_file)
-    tokens = tokenizer.encode(documents(spark, [(1, text)]))
-    row = tokenizer.decode(tokens).select("decoded").first()
+    row = tokenizer.round_trip(documents(spark, [(1, text)])).select("decoded").first()
     assert row.decoded == text.encode()
 
 
