@@ -42,7 +42,7 @@ def balance(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, and decode it again for a digest to hold against its text."""
     tokenizer = multilingual_tokenizer(spark)
-    return tokenizer.decode(tokenizer.encode(spread(docs))).select(
+    return tokenizer.round_trip(spread(docs)).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
