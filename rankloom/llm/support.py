@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -65,15 +66,25 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def _write(rows: DataFrame, folder: Location) -> DataFrame:
-    """The table takes the place of the shuffle files that made it, so those are freed at once."""
-    spark = rows.sparkSession
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         rows.write.parquet(str(folder), compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A stored table takes the place of the shuffle files that made it, so those go at once.
+
+    Of writes that run side by side, only the one that turned this on turns it off again.
+    """
+    was_off = spark.conf.get(SHUFFLE_CLEANUP) == "false"
+    if was_off:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(str(folder))
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP, "false")
 
 
 class Workspace:
