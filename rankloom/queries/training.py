@@ -230,7 +230,8 @@ def train_sparse_lr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a weight for every categorical token under L1 and L2 penalties, and export them."""
     spec = sample_spec(CATEGORICAL_COLUMNS, label="click")
     train = preprocess(table(spark, data_dir, "task_samples").where(f"{SPLIT} = 'train'"), spec)
-    weights = fit_sparse_logistic(train, spec.features, "click", Penalty(l1=1e-4, l2=1e-4))
+    penalty = Penalty(l1=1e-4, l2=1e-4)
+    weights = fit_sparse_logistic(train, spec.features, "click", penalty, max_gap=1e-3)
     return write_table(weights, scratch_folder(spark, "weights"))
 
 

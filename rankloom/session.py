@@ -22,7 +22,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.rankloom.broadcastBytes", 64 * 2**20)
 # Beyond that size, the most keys that one block of rows looks up at a time.
 BLOCK_KEYS = Limit("spark.rankloom.blockKeys", 2_000_000)
-# The largest size of dense model parameters, which a task needs whole and can't look up by key.
+# The largest size of what is held whole: dense layers in a task, or the arrays of a solver.
 MODEL_BYTES = Limit("spark.rankloom.modelBytes", 512 * 2**20)
 # Ordered groups are cut into slices once they have more rows than this together.
 SLICE_ROWS = Limit("spark.rankloom.sliceRows", 100_000)
