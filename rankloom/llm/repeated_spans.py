@@ -28,7 +28,7 @@ CUT = "spans array<struct<start: int, end: int>>, kept binary, text string"
 
 
 def repeated_spans(
-    docs: DataFrame, window: int = 100, shard_bytes: int = 2**20, merge_windows: int = 250_000
+    docs: DataFrame, window: int = 100, shard_bytes: int = 2**18, merge_windows: int = 250_000
 ) -> DataFrame:
     """(doc_id, start, end): byte ranges, which may overlap, that cover all repeated windows.
 

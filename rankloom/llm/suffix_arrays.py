@@ -67,21 +67,26 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     before = np.full(n + -n % LANE_LENGTH, n)
     before[order[1:]] = order[:-1]
     before = np.ascontiguousarray(before.reshape(-1, LANE_LENGTH).T)
-    words = _words(data, "<", LANE_LENGTH + limit)
+    words = _words(data, "<", LANE_LENGTH + 2 * limit + 8).copy()
+
+    def equal_bytes(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        difference = words.take(some) ^ words.take(others)
+        return np.bitwise_count(~difference & (difference - 1)) >> 3
+
     found = np.empty(before.shape, np.min_scalar_type(limit))
     here, shared = np.arange(0, n, LANE_LENGTH), np.zeros(before.shape[1], np.int64)
     for step, there in enumerate(before):
         shared -= shared > 0
-        shared[(shared >= limit - 1) & (there != before[step - 1] + 1)] = 0
-        lanes = np.arange(len(here))
-        while len(lanes):
-            done = shared[lanes]
-            difference = words[here[lanes] + done] ^ words[there[lanes] + done]
-            done += np.bitwise_count(~difference & (difference - 1)) >> 3
-            shared[lanes] = done
-            lanes = lanes[(difference == 0) & (done < limit)]
-        np.minimum(shared, np.clip(n - np.maximum(here, there), 0, limit), out=shared)
-        found[step] = shared
+        shared *= (shared < limit - 1) | (there == before[step - 1] + 1)
+        gained = equal_bytes(here + shared, there + shared)
+        shared += gained
+        # The few matches that go on for more than a word are compared to the limit in one go.
+        long = np.flatnonzero((gained == 8) & (shared < limit))
+        offsets = shared[long, None] + np.arange(0, limit + 8, 8)
+        gained = equal_bytes(here[long, None] + offsets, there[long, None] + offsets)
+        shared[long] = np.where(gained < 8, offsets + gained, limit).min(axis=1)
+        np.minimum(shared, np.maximum(n - np.maximum(here, there), 0), out=shared)
+        found[step] = np.minimum(shared, limit, out=shared)
         here += 1
     return found.T.ravel().take(order)
 
