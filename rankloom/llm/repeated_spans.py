@@ -28,7 +28,7 @@ CUT = "spans array<struct<start: int, end: int>>, kept binary, text string"
 
 
 def repeated_spans(
-    docs: DataFrame, window: int = 100, shard_bytes: int = 2**18, merge_windows: int = 250_000
+    docs: DataFrame, window: int = 100, shard_bytes: int = 2**18, merge_windows: int = 80_000
 ) -> DataFrame:
     """(doc_id, start, end): byte ranges, which may overlap, that cover all repeated windows.
 
@@ -71,13 +71,12 @@ def _routed(pieces: DataFrame, window: int, merge_windows: int, work: Workspace)
     """Bring the pieces of each anchor together in corpus order, those of a hot one in parts."""
     n_parts = F.ceil(F.sum(F.length("run")) / merge_windows).alias("n_parts")
     hot = work.lookup(pieces.groupBy("anchor").agg(n_parts).where("n_parts > 1"))
-    whole = pieces.join(hot, "anchor", "anti").withColumn("part", F.lit(0).cast("long"))
     split = map_stream(
-        pieces.join(hot, "anchor"),
+        pieces.join(hot, "anchor", "left"),
         partial(shards.split_runs, window=window),
         "anchor long, part long, doc_id long, start int, bytes binary, run binary",
     )
-    routed = whole.unionByName(split).repartition("anchor", "part")
+    routed = split.repartition("anchor", "part")
     return routed.sortWithinPartitions("anchor", "part", "doc_id", "start")
 
 
@@ -125,7 +124,8 @@ def _cut(content: Column, spans: Column) -> Column:
     @F.arrow_udf(schema)
     def cut(contents: pa.Array, lists: pa.Array) -> pa.Array:
         rows = zip(contents.to_pylist(), lists)
-        return pa.array([_without(data, own.values) if data else None for data, own in rows], arrow_type)
+        cuts = [_without(data, own.values) if data else None for data, own in rows]
+        return pa.array(cuts, arrow_type)
 
     # Catalyst would otherwise run it once for a filter on its result and again for the result.
     return cut.asNondeterministic()(content, spans)

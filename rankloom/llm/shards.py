@@ -151,17 +151,20 @@ def sort_shards(batches: Batches, window: int, size: int) -> Iterator[Columns]:
         }
 
 
-def split_runs(batches: Batches, window: int) -> Iterator[pa.Table]:
-    """Deal the windows of each piece over `n_parts` parts by their content."""
+def split_runs(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
+    """Deal the windows of each piece that has `n_parts` over so many parts, by their content."""
     for batch in _small(batches):
-        rows = []
-        for piece in batch.to_pylist():
+        is_hot, rows = batch["n_parts"].is_valid(), []
+        whole = batch.filter(pc.invert(is_hot))
+        yield whole.append_column("part", pa.repeat(0, whole.num_rows))
+        for piece in batch.filter(is_hot).to_pylist():
             runs = defaultdict(bytearray)
             for offset in piece["run"]:
                 content = piece["bytes"][offset : offset + window]
                 runs[xxhash.xxh3_64_intdigest(content) % piece["n_parts"]].append(offset)
             rows += [piece | {"part": part, "run": bytes(run)} for part, run in runs.items()]
-        yield pa.Table.from_pylist(rows)
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
 
 def merge_pieces(batches: Batches, window: int) -> Iterator[Columns]:
