@@ -10,7 +10,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.llm.support import Workspace, broadcast_if_small, let, or_empty, store, words_of
@@ -47,8 +47,9 @@ class DomainClassifier:
     ) -> DomainClassifier:
         """Learn from the texts of the documents that the table (doc_id, domain) labels.
 
-        Words are counted in at most `examples_per_domain` documents of each domain, chosen by a
-        hash of their ids. Labels with a null are skipped. Without any, the only domain is `unknown`.
+        Words are counted in a sample that a hash of the ids draws: `examples_per_domain` documents
+        of each domain on average, or all if it has no more. Labels with a null are skipped.
+        Without any, the only domain is `unknown`.
         """
         with Workspace(docs.sparkSession, "domains") as work:
             labels = work.store(labelled.select("doc_id", F.col("domain").cast("string")).dropna())
@@ -56,9 +57,9 @@ class DomainClassifier:
             if len(sizes) > MAX_DOMAINS:
                 raise ValueError(f"there are more than {MAX_DOMAINS} domains")
             sizes = dict(sorted(sizes.items())) or {UNKNOWN: 1}
-            draw = Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"))
-            drawn = labels.withColumn("place", F.row_number().over(draw))
-            chosen = work.lookup(drawn.where(F.col("place") <= examples_per_domain))
+            size = F.map_from_arrays(F.lit(list(sizes)), F.lit([*sizes.values()]))[F.col("domain")]
+            lot = F.pmod(F.xxhash64("doc_id"), size)
+            chosen = work.lookup(labels.where(lot < examples_per_domain))
             examples = docs.select("doc_id", "text").join(chosen, "doc_id")
             per_domain = F.array(*(F.count_if(F.col("domain") == name) for name in sizes))
             words = _word_buckets(examples, ["domain"], n_buckets).dropna()
