@@ -93,7 +93,12 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the sampling rate and the copies that balance languages and sources."""
     docs = _documents(spark, data_dir)
-    return plan_mixture(docs, language_domains(docs, read(spark, data_dir, "labels")), BALANCED)
+    plan = plan_mixture(docs, language_domains(docs, read(spark, data_dir, "labels")), BALANCED)
+    shares, names = F.map_values("posteriors"), F.map_keys("posteriors")
+    likeliest = F.array_max(F.arrays_zip(shares.alias("posterior"), names.alias("domain")))
+    return plan.withColumn("top", likeliest).select(
+        "doc_id", "source", "top.domain", "top.posterior", "n_tokens", "rate", "n_copies"
+    )
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
