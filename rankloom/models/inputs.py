@@ -106,7 +106,8 @@ class InputLayout:
         sides = []
         for sees in self.sides:
             own = sees[dense.shape[1] :][field]
-            values = dense * sees[: dense.shape[1]]
+            # Together the values weigh as much as one field, or their many pairs would drown it.
+            values = dense * sees[: dense.shape[1]] / np.sqrt(max(self.n_values, 1))
             sides.append(Design(values, sample[own], slots[1][own], value[own]))
         return Block(
             np.concatenate([[LOSS_ROW], np.arange(self.bias_row, 0), used]),

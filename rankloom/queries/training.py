@@ -69,7 +69,7 @@ EXPERIMENTS: dict[str, dict[str, Any]] = {
         "epochs": 10,
         "early_stop_patience": 2,
     },
-    "fm": {**CLICKS, "model": "FM", "embedding_dim": 10, "embedding_regularizer": 0.05},
+    "fm": {**CLICKS, "model": "FM", "embedding_dim": 10, "embedding_regularizer": 0.01},
     "mlp": {
         **CLICKS,
         "model": "DNN",
