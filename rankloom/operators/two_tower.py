@@ -293,13 +293,12 @@ def _parties(batches: Iterator[pa.RecordBatch], n_clusters: int) -> Iterator[pa.
 def _meet(visits: DataFrame, tiles: DataFrame, compute: Callable, schema: str) -> DataFrame:
     """Run `compute(tile, party, vectors)`. A tile is copied for each share of its visitors."""
     arrow_schema = to_arrow_schema(as_struct(schema))
-    n_shares = f"ceil(count(*) / {TILE_USERS}) AS n_shares"
-    demand = materialize(sql.aggregate(visits, ["tile"], n_shares))
-    copies = tiles.join(demand, "tile").selectExpr(
-        "tile AS held", "explode(sequence(0L, n_shares - 1)) AS copy", "ids", "vectors", "cells"
-    )
-    dealt = SideTable(demand, ["tile"]).join(visits)
-    shares = dealt.selectExpr("*", "pmod(xxhash64(user_index), n_shares) AS share")
+    demand = dict(sql.aggregate(visits, ["tile"], f"ceil(count(*) / {TILE_USERS})").collect())
+    per_tile = sql.literal([demand.get(tile, 0) for tile in range(max(demand, default=0) + 1)])
+    n_shares = f"get({per_tile}, int(tile))"
+    copy = f"explode(sequence(0L, {n_shares} - 1)) AS copy"
+    copies = tiles.where(f"{n_shares} > 0").selectExpr("tile AS held", copy, "* EXCEPT (tile)")
+    shares = visits.selectExpr("*", f"pmod(xxhash64(user_index), {n_shares}) AS share")
 
     def run(visitors: pa.Table, held: pa.Table) -> pa.Table:
         tile = Tile.of(held)
