@@ -23,6 +23,9 @@ from rankloom.llm.suffix_arrays import MAX_BYTES
 from rankloom.llm.support import Workspace, map_stream, one_row_per_id, or_empty, store
 from rankloom.tasks import as_struct
 
+# However few windows a piece has, moving and sorting it costs a task as much as this many do.
+PIECE_LOAD = 80
+
 SPAN = "doc_id long, start int, end int"
 CUT = "spans array<struct<start: int, end: int>>, kept binary, text string"
 
@@ -33,7 +36,7 @@ def repeated_spans(
     """(doc_id, start, end): byte ranges, which may overlap, that cover all repeated windows.
 
     A window of `window` UTF-8 bytes is repeated if it also starts in a document with a smaller id,
-    or earlier in the same one. An anchor with more than `merge_windows` windows is split over
+    or earlier in the same one. An anchor with a load of over `merge_windows` windows is split over
     several tasks. Neither that nor `shard_bytes` changes the result.
     """
     if not 8 <= window <= shard_bytes <= MAX_BYTES:
@@ -69,7 +72,8 @@ def repeated_spans(
 
 def _routed(pieces: DataFrame, window: int, merge_windows: int, work: Workspace) -> DataFrame:
     """Bring the pieces of each anchor together in corpus order, those of a hot one in parts."""
-    n_parts = F.ceil(F.sum(F.length("run")) / merge_windows).alias("n_parts")
+    load = F.sum(F.greatest(F.length("run"), F.lit(PIECE_LOAD)))
+    n_parts = F.ceil(load / merge_windows).alias("n_parts")
     hot = work.lookup(pieces.groupBy("anchor").agg(n_parts).where("n_parts > 1"))
     split = map_stream(
         pieces.join(hot, "anchor", "left"),
