@@ -87,19 +87,16 @@ class SideTable:
         self.n_bytes = measure(table) if n_bytes is None else n_bytes
         self.fits = self.n_bytes <= BROADCAST_BYTES.of(self.spark)
 
-    def join(self, rows: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
-        """Left-join the table to `rows`, which hold its key columns under the same names.
+    def join(
+        self, rows: DataFrame, keyed_like: DataFrame | None = None, how: str = "left"
+    ) -> DataFrame:
+        """Join the table to `rows`, which hold its key columns under the same names.
 
-        Hot keys are looked for in `keyed_like`, if a cheaper table has the same keys as `rows`.
+        The other arguments are those of `salted_join`, which takes a table too large to broadcast.
         """
         if self.fits:
-            return rows.join(F.broadcast(self.table), self.keys, "left")
-        keyed = rows if keyed_like is None else keyed_like
-        shares = _shares(keyed, f"xxhash64({', '.join(self._typed_keys)})")
-        salt = f"if({shares} > 1, int(pmod(xxhash64(*), {shares})), 0)"
-        copies = self.table.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS _salt")
-        salted = rows.selectExpr("*", f"{salt} AS _salt")
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], "left").drop("_salt")
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        return salted_join(rows, self.table, self.keys, keyed_like, how)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The `rows` whose key is in the table. They must not have hot keys."""
@@ -138,7 +135,8 @@ class SideTable:
             blocks = materialize(
                 rows.selectExpr("*", f"monotonically_increasing_id() DIV {block_rows} AS _block")
             )
-        requests = wanted(blocks).selectExpr("_block", *self._typed_keys).toDF("_asker", *self.keys)
+        keys = _typed_keys(self.table, self.keys)
+        requests = wanted(blocks).selectExpr("_block", *keys).toDF("_asker", *self.keys)
         answers = requests.distinct().join(self.table.hint("merge"), self.keys)
         struct = as_struct(schema)
         arrow_schema = to_arrow_schema(struct)
@@ -150,17 +148,36 @@ class SideTable:
         ship_package(self.spark)
         return blocks.groupBy("_block").cogroup(answers.groupBy("_asker")).applyInArrow(run, struct)
 
-    @property
-    def _typed_keys(self) -> list[str]:
-        """The key columns of other rows, in the types that the table has for them."""
-        types = dict(self.table.dtypes)
-        return [f"cast({sql.quote(key)} AS {types[key]})" for key in self.keys]
-
     @cached_property
     def _broadcast(self) -> Broadcast:
         return self.spark.sparkContext.broadcast(self.table.toArrow().combine_chunks())
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    keyed_like: DataFrame | None = None,
+    how: str = "left",
+) -> DataFrame:
+    """A left or inner shuffle join that divides the `rows` of each hot key among several tasks.
+
+    Hot keys are looked for in `keyed_like`, if a cheaper table has the same keys as `rows`.
+    """
+    keyed = rows if keyed_like is None else keyed_like
+    shares = _shares(keyed, f"xxhash64({', '.join(_typed_keys(table, keys))})")
+    salt = f"if({shares} > 1, int(pmod(xxhash64(*), {shares})), 0)"
+    copies = table.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS _salt")
+    salted = rows.selectExpr("*", f"{salt} AS _salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _typed_keys(table: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The key columns of other rows, in the types that `table` has for them."""
+    types = dict(table.dtypes)
+    return [f"cast({sql.quote(key)} AS {types[key]})" for key in keys]
+
+
 def _shares(rows: DataFrame, key_hash: str) -> str:
     """An expression for the number of partitions that a key's rows should be divided among."""
     n_rows, frequent = rows.selectExpr(

@@ -32,6 +32,12 @@ def test_join_keeps_every_row(rows, squares, either_plan):
     assert as_tuples(joined.select("id", "square")) == expected_squares(rows)
 
 
+def test_an_inner_join_keeps_each_matched_row_once(rows, squares, either_plan):
+    joined = SideTable(squares, ["key"]).join(rows, how="inner")
+    matched = [row for row in expected_squares(rows) if row[1] is not None]
+    assert as_tuples(joined.select("id", "square")) == matched
+
+
 def test_map_gives_each_batch_the_rows_it_needs(rows, squares, either_plan):
     def compute(batch, side):
         at = find(batch["key"].cast(pa.int64()), side["key"])
