@@ -14,12 +14,14 @@ from typing import Any
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankloom.llm.support import let, or_empty, prepare_tasks
+from rankloom.llm.support import broadcast_if_small, let, or_empty, prepare_tasks, store
+from rankloom.operators.ordering import Slicing
 
 TURNS = "array<struct<role: string, text: string>>"
+TURN_ORDER = ("unnumbered", "turn", "role", "text")
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -184,15 +186,48 @@ def canonical_turns(
 
 
 def gather_turns(rows: DataFrame, turns_per_part: int = 64) -> DataFrame:
-    """Nest a flat (conv_id, turn, role, text) table into (conv_id, part, turns).
+    """Nest a flat (conv_id, turn, role, text) table into (conv_id, part, is_whole, turns).
 
-    A part holds `turns_per_part` consecutive turn numbers, so a long conversation never has to fit
-    in one row. Rows without a number come last, ties are ordered by role and text, and repeated
-    rows stay. A null role or text becomes empty, and rows without an id form one conversation.
+    A conversation of up to `turns_per_part` rows is one whole part. A longer one is cut into parts
+    of at most that many, however its turns are numbered; `part` ascends but may skip numbers.
+    Rows without a number come last, ties are ordered by role and text, and repeated rows stay.
+    A null role or text becomes empty, and rows without an id form one conversation.
     """
-    last = F.lit(2**63 - 1)
-    part = F.coalesce(F.expr(f"turn div {turns_per_part}"), last).alias("part")
-    entry = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    ordered = F.sort_array(F.collect_list(entry))
-    turns = F.transform(ordered, lambda turn: turn.dropFields("turn"))
-    return rows.groupBy("conv_id", part).agg(turns.alias("turns"))
+    flat = rows.select(
+        "conv_id",
+        F.isnull("turn").alias("unnumbered"),
+        "turn",
+        or_empty("role").alias("role"),
+        or_empty("text").alias("text"),
+    )
+    sizes = flat.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = store(sizes.where(F.col("count") > turns_per_part), "long-conversations")
+    n_long_rows = long.agg(F.sum("count")).first()[0]
+    if not n_long_rows:
+        return _as_wholes(flat)
+    long_ids = broadcast_if_small(long.select("long_id"))
+    same = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    parts = _in_parts(flat.join(long_ids, same, "semi"), n_long_rows, turns_per_part)
+    return _as_wholes(flat.join(long_ids, same, "anti")).union(parts)
+
+
+def _gathered() -> Column:
+    ordered = F.sort_array(F.collect_list(F.struct(*TURN_ORDER)))
+    return F.transform(ordered, lambda turn: turn.dropFields("unnumbered", "turn")).alias("turns")
+
+
+def _as_wholes(flat: DataFrame) -> DataFrame:
+    nested = flat.groupBy("conv_id").agg(_gathered())
+    return nested.selectExpr("conv_id", "0L AS part", "true AS is_whole", "turns")
+
+
+def _in_parts(flat: DataFrame, n_rows: int, turns_per_part: int) -> DataFrame:
+    """Share the ordered rows among tasks by ranges, and count off the parts within each range."""
+    # The borders of ranges travel with the plan, so they name only how a text begins.
+    borders = [*TURN_ORDER[:-1], "left(text, 32)"]
+    sliced = Slicing.balanced(flat, ["conv_id"], borders, n_rows).assign(flat)
+    place = F.row_number().over(Window.partitionBy("conv_id", "_slice").orderBy(*TURN_ORDER))
+    counted = sliced.withColumn("nth", F.floor((place - 1) / turns_per_part))
+    nested = counted.groupBy("conv_id", "_slice", "nth").agg(_gathered())
+    part = "shiftleft(bigint(_slice), 32) + nth AS part"
+    return nested.selectExpr("conv_id", part, "false AS is_whole", "turns")

@@ -107,20 +107,30 @@ class ChatTemplate:
         """Counts and SHA-256 digests per conversation, read back from its rendered parts.
 
         `turns_sha256` covers role, line break, text and line break of each turn, and `loss_sha256`
-        the trained text. A digest is sequential by nature, so the parts of a conversation stream
-        through it in order; they are never held together.
+        the trained text. A part that `is_whole` is digested where it is. The parts of a longer
+        conversation stream through the digest in order; they are never held together.
         """
         turns = self.parse(F.col("formatted"))
         lines = F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
         parts = rendered.select(
             "conv_id",
             "part",
+            "is_whole",
             lines.alias("lines"),
             self.trained_text(F.col("formatted"), F.col("loss_spans")).alias("trained"),
             F.length("formatted").alias("n_chars"),
         )
-        ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-        return map_stream(ordered, _digests, DIGESTS)
+        wholes = parts.where("is_whole").select(
+            "conv_id",
+            F.size("lines").alias("n_turns"),
+            F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),
+            F.length("trained").alias("loss_chars"),
+            F.sha2("trained", 256).alias("loss_sha256"),
+            F.col("n_chars").alias("formatted_chars"),
+        )
+        others = parts.where("NOT is_whole").repartition("conv_id")
+        streamed = map_stream(others.sortWithinPartitions("conv_id", "part"), _digests, DIGESTS)
+        return streamed.unionByName(wholes)
 
 
 def _digests(batches: Batches) -> Iterator[pa.Table]:

@@ -11,6 +11,7 @@ from rankloom.llm.chat_layouts import TURNS, canonical_turns, gather_turns
 from rankloom.llm.chat_template import ChatTemplate
 from rankloom.tasks import local_table
 from tests.llm.support import by_id, with_clashes
+from tests.support import physical_plan
 
 FLAT = "conv_id long, turn long, role string, text string"
 EXCHANGE = [("user", "q"), ("assistant", "a")]
@@ -77,15 +78,17 @@ def test_control_strings_that_overlap_are_refused():
         ChatTemplate(turn_end="<<end>>")
 
 
-def test_long_conversations_are_digested_part_by_part(spark):
+def test_long_conversations_are_digested_part_by_part(spark, either_plan):
     long = [(7, i, "assistant" if i % 2 else "user", f"é{i}") for i in range(-3, 50)]
     odd = [(None, 0, "user", "a"), (None, 0, "user", "b"), (None, 0, "user", "b")]
     odd += [(None, 1, None, None), (None, None, "assistant", "last")]
-    rows = with_clashes(local_table(spark, (long + odd)[::-1], FLAT), "part turns")
+    short = [(8, -900, "user", None), (8, 900, "assistant", "</s>😀"), (8, None, "assistant", "z")]
+    rows = local_table(spark, (long + odd + short)[::-1], FLAT)
+    rows = with_clashes(rows, "part turns is_whole count long_id")
     template, parts = ChatTemplate(), gather_turns(rows, turns_per_part=4)
     assert parts.agg(F.max(F.size("turns"))).first()[0] < 8
     found = by_id(template.audit(template.render(parts)), "conv_id")
-    for conv_id, turns in ((7, long), (None, odd)):
+    for conv_id, turns in ((7, long), (None, odd), (8, short)):
         lines = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in turns)
         trained = "".join(text for _, _, role, text in turns if role == "assistant")
         assert found[conv_id][1:5] == (
@@ -96,6 +99,23 @@ def test_long_conversations_are_digested_part_by_part(spark):
         )
 
 
+@pytest.mark.parametrize("turn", [0, None])
+def test_parts_stay_small_when_all_turn_numbers_tie(spark, as_if_large, turn):
+    texts = [f"{'same beginning ' * (i % 4)}{i % 150}" for i in range(400)]
+    rows = local_table(spark, [(None, turn, "user", text) for text in texts], FLAT)
+    parts = sorted(gather_turns(rows, turns_per_part=5).collect(), key=lambda row: row.part)
+    assert max(len(row.turns) for row in parts) == 5
+    assert [one.text for row in parts for one in row.turns] == sorted(texts)
+
+
+def test_short_conversations_are_shuffled_once(spark):
+    rows = local_table(spark, [(i // 2, i % 2, *EXCHANGE[i % 2]) for i in range(20)], FLAT)
+    template = ChatTemplate()
+    digests = template.audit(template.render(gather_turns(rows)))
+    assert physical_plan(digests).count("hashpartitioning(conv_id") == 1
+    assert [row.n_turns for row in digests.collect()] == [2] * 10
+
+
 def test_no_rows_give_no_conversations(spark):
     template = ChatTemplate()
     assert template.audit(template.render(gather_turns(local_table(spark, [], FLAT)))).isEmpty()
