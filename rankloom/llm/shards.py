@@ -31,6 +31,9 @@ from rankloom.tasks import Columns
 # An offset within a piece is a single byte.
 PIECE_WINDOWS = 256
 MERGED_AT_ONCE = 2048
+# How much a task remembers of what it has sent. Forgetting costs traffic and changes no result.
+REMEMBERED_ANCHORS = 2**20
+REMEMBERED_PIECES = 2**15
 
 
 @dataclass
@@ -82,6 +85,39 @@ class Shard:
         return first[first < len(order)]
 
 
+class SentAnchors:
+    """How often a task has sent each anchor, until another anchor takes its slot."""
+
+    def __init__(self, n_slots: int = REMEMBERED_ANCHORS):
+        self._slots = np.zeros(n_slots, [("anchor", np.int64), ("times", np.int8)])
+
+    def note(self, anchors: np.ndarray) -> np.ndarray:
+        """Count these distinct anchors, and tell which were counted twice before."""
+        places = (anchors >> 16) % len(self._slots)
+        entries = self._slots[places]
+        times = np.where(entries["anchor"] == anchors, entries["times"], 0)
+        entries["anchor"], entries["times"] = anchors, np.minimum(times + 1, 2)
+        self._slots[places] = entries
+        return times == 2
+
+
+class SentPieces:
+    """The bytes of the pieces that a task has sent lately. Frequent ones are never forgotten."""
+
+    def __init__(self, capacity: int = REMEMBERED_PIECES):
+        self._capacity, self._newer, self._older = capacity, set(), set()
+
+    def note(self, content: bytes) -> bool:
+        """Remember a piece, and tell whether it was known."""
+        if content in self._newer:
+            return True
+        known = content in self._older
+        if len(self._newer) == self._capacity:
+            self._newer, self._older = set(), self._newer
+        self._newer.add(content)
+        return known
+
+
 def read_shards(batches: Batches, window: int, size: int) -> Iterator[tuple[Shard, np.ndarray]]:
     """Cut rows of (doc_id, bytes, shared) into shards, with the positions of the `shared` starts.
 
@@ -115,19 +151,26 @@ def read_shards(batches: Batches, window: int, size: int) -> Iterator[tuple[Shar
 def list_anchors(batches: Batches, window: int, size: int) -> Iterator[Columns]:
     """(route, doc_id, start, recurs) per piece.
 
-    A shard sends each anchor to its route only once. Where an anchor recurs within the shard, that
-    is all there is to learn about it, so its other pieces are spread over arbitrary routes.
+    A shard sends each anchor to its route only once, and a task twice. That it recurs is then all
+    there is to learn about it, so its other pieces are spread over arbitrary routes.
     """
+    memory = SentAnchors()
     for shard, _ in read_shards(batches, window, size):
         anchors, starts, _ = shard.pieces()
         found, distinct = shard.locate(starts), np.unique_all(anchors)
+        settled = memory.note(distinct.values)
         routes = anchors + (found["doc_id"] << 24) + found["start"]
-        routes[distinct.indices] = distinct.values
-        yield found | {"route": routes, "recurs": distinct.counts[distinct.inverse_indices] > 1}
+        routes[distinct.indices[~settled]] = distinct.values[~settled]
+        recurs = settled | (distinct.counts > 1)
+        yield found | {"route": routes, "recurs": recurs[distinct.inverse_indices]}
 
 
 def sort_shards(batches: Batches, window: int, size: int) -> Iterator[Columns]:
-    """The spans that repeat within each shard, and its shared pieces. Ids must be ascending."""
+    """The spans that repeat within each shard, and its shared pieces. Ids must be ascending.
+
+    A piece with the bytes of one that the task sent before repeats as a whole and becomes a span.
+    """
+    memory = SentPieces()
     for shard, marked in read_shards(batches, window, size):
         distinct = shard.distinct_windows()
         repeated = shard.starts_window.copy()
@@ -143,11 +186,15 @@ def sort_shards(batches: Batches, window: int, size: int) -> Iterator[Columns]:
         distinct = distinct[np.argsort(piece_at[distinct], kind="stable")]
         sent, run_lengths = np.unique(piece_at[distinct], return_counts=True)
         n_bytes = lengths[sent] + window - 1
-        yield shard.locate(starts[sent]) | {
-            "end": pa.nulls(len(sent)),
-            "anchor": anchors[sent],
-            "bytes": _as_binary(shard.data[ranges(starts[sent], n_bytes)], n_bytes),
-            "run": _as_binary(distinct - starts[piece_at[distinct]], run_lengths),
+        contents = _as_binary(shard.data[ranges(starts[sent], n_bytes)], n_bytes)
+        runs = _as_binary(distinct - starts[piece_at[distinct]], run_lengths)
+        known = np.fromiter(map(memory.note, contents.to_numpy(zero_copy_only=False)), bool)
+        found = shard.locate(starts[sent])
+        yield found | {
+            "end": pa.array(found["start"] + n_bytes, mask=~known),
+            "anchor": pa.array(anchors[sent], mask=known),
+            "bytes": pc.if_else(known, None, contents),
+            "run": pc.if_else(known, None, runs),
         }
 
 

@@ -1,13 +1,16 @@
 import random
 import re
+from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rankloom.llm.repeated_spans import drop_repeats, remove_repeats
+from rankloom.llm.shards import SentAnchors, SentPieces, list_anchors, sort_shards
 from rankloom.llm.suffix_arrays import common_prefixes, suffix_array, window_anchors
 from tests.llm.support import by_id, documents, prose, with_clashes
 
@@ -82,6 +85,30 @@ def _anchor_of(text):
     return window_anchors(np.frombuffer(text.encode(), np.uint8), 8)[0]
 
 
+def test_a_task_sends_a_passage_of_all_its_shards_only_once():
+    passage = prose(0, 100).encode()
+    shared = pa.array([range(len(passage))] * 50, pa.list_(pa.int32()))
+    rows = pa.record_batch({"doc_id": range(50), "bytes": [passage] * 50, "shared": shared})
+    listed = list_anchors([rows], 100, len(passage))
+    assert max(Counter(route for some in listed for route in some["route"]).values()) == 2
+    found = sort_shards([rows], 100, len(passage))
+    pieces = [row for some in found for row in pa.table(some).to_pylist() if row["end"] is None]
+    assert {piece["doc_id"] for piece in pieces} == {0}
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.sets(st.integers(-4, 4), min_size=1), max_size=20))
+def test_a_full_memory_forgets_but_never_invents(shards):
+    anchors, pieces, sent, seen = SentAnchors(n_slots=3), SentPieces(capacity=2), Counter(), set()
+    for shard in shards:
+        values = np.array(sorted(shard)) << 16
+        for value, settled in zip(values, anchors.note(values)):
+            assert not settled or sent[value] >= 2
+            assert not pieces.note(value.tobytes()) or value in seen
+            sent[value] += not settled
+            seen.add(value)
+
+
 def test_texts_lose_cut_characters_and_odd_ids_are_settled(spark):
     shared = prose(0, 40)
     rows = [(1, shared + "é"), (1, shared + "é"), (2, "a"), (2, f"z{shared}è!"), (3, shared)]
