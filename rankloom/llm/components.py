@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.llm.support import Workspace
+from rankloom.llm.support import Workspace, join_skewed
 from rankloom.tasks import Columns, map_batches
 
 
@@ -36,7 +36,7 @@ def connected_components(
             return stars
         parents = work.store(stars.groupBy("doc_id").agg(F.min("component").alias("parent")))
         handed = stars.join(parents, "doc_id").where("component != parent")
-        jumped = parents.join(parents.toDF("parent", "above"), "parent", "left")
+        jumped = join_skewed(parents, parents.toDF("parent", "above"), "parent", "left")
         moves = work.store(
             handed.selectExpr("component AS doc_id", "parent AS component", "true AS moved").union(
                 jumped.selectExpr("doc_id", "coalesce(above, parent)", "above IS NOT NULL")

@@ -7,7 +7,8 @@
    members. The documents of all others go through an exact prefix filter, which finds the rest.
 
 So a group of copies costs one comparison per member, documents that merely share a passage are
-never paired with each other, and no bucket is capped.
+never paired with each other, and no bucket is capped. Wherever the members of a group meet on
+what they share, be it a digest, a key, a centre or a shingle, the join is broadcast or salted.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from rankloom.llm.components import connected_components
 from rankloom.llm.shingles import TensoredBands, shingle_sets, sketch
-from rankloom.llm.support import Workspace, broadcast_if_small, one_row_per_id, store
+from rankloom.llm.support import Workspace, broadcast_if_small, join_skewed, one_row_per_id, store
+from rankloom.operators.lookup import salted_join
 
 
 def near_duplicate_groups(
@@ -46,7 +48,7 @@ def near_duplicate_groups(
             )
         )
         copied = originals.where("n_copies > 1").selectExpr("digest", "doc_id AS other")
-        copies = sketches.join(broadcast_if_small(copied), "digest").select("doc_id", "other")
+        copies = join_skewed(sketches.select("digest", "doc_id"), copied, "digest").drop("digest")
 
         members = work.store(_bucket_members(originals, bands, work))
         candidates = texts.join(work.lookup(members.select("doc_id").distinct()), "doc_id", "semi")
@@ -82,10 +84,10 @@ def _bucket_members(originals: DataFrame, bands: TensoredBands, work: Workspace)
     edited copies, the unedited one. So most of a document's buckets have the same centre.
     """
     halves = originals.select("doc_id", F.posexplode("halves").alias("slot", "half"))
-    shared = work.lookup(halves.groupBy("half").count().where("count > 1"))
+    shared = work.store(halves.groupBy("half").count().where("count > 1"))
     is_left = F.col("slot") < bands.halves
     held = work.store(
-        halves.join(shared, "half")
+        join_skewed(halves, shared, "half")
         .groupBy("doc_id")
         .agg(
             F.sum("count").alias("centrality"),
@@ -102,13 +104,19 @@ def _bucket_members(originals: DataFrame, bands: TensoredBands, work: Workspace)
         F.count("*").alias("size"),
         F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("centre"),
     )
-    members = keys.join(work.lookup(buckets.where("size > 1")), "bucket")
+    members = join_skewed(keys, work.store(buckets.where("size > 1")), "bucket")
     return members.groupBy("centre", "doc_id").agg(F.max("size").alias("size"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of (doc_id, other) whose full sets are similar enough."""
-    both = pairs.join(sets, "doc_id").join(sets.toDF("other", "others"), "other")
+    """The stored pairs of (doc_id, other) whose full sets are similar enough.
+
+    Only the sets that some pair names are shuffled, and a large group's centre goes to many tasks.
+    """
+    named = broadcast_if_small(pairs.select("other").distinct())
+    partners = sets.toDF("other", "others").join(named, "other", "semi")
+    own = sets.join(broadcast_if_small(pairs), "doc_id")
+    both = salted_join(own, partners, ["other"], keyed_like=pairs, how="inner")
     common = F.size(F.array_intersect("shingles", "others")).cast("long")
     together = F.size("shingles").cast("long") + F.size("others")
     return both.where((100 + percent) * common >= percent * together).select("doc_id", "other")
@@ -122,8 +130,8 @@ def _unsettled(members: DataFrame, components: DataFrame, work: Workspace) -> Da
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
     spans = placed.groupBy("centre").agg((F.min("component") < F.max("component")).alias("mixed"))
-    mixed = work.lookup(spans.where("mixed"))
-    return placed.join(mixed, "centre", "semi").select("doc_id", "component").distinct()
+    mixed = work.store(spans.where("mixed"))
+    return join_skewed(placed, mixed, "centre").select("doc_id", "component").distinct()
 
 
 def _prefix_candidates(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
@@ -145,8 +153,7 @@ def _prefix_candidates(sets: DataFrame, percent: int, work: Workspace) -> DataFr
     )
     from_the_end = Window.partitionBy("doc_id", "variant").orderBy(F.desc("n_sets"), "shingle")
     prefixes = work.store(
-        shingles.drop("shingles")
-        .join(work.lookup(uses.where("mixed")), "shingle")
+        join_skewed(shingles.drop("shingles"), work.store(uses.where("mixed")), "shingle")
         .withColumn("rest", F.row_number().over(from_the_end).cast("long"))
         .where(f"100 * rest >= {percent} * size")
         .selectExpr(
@@ -167,11 +174,11 @@ def _prefix_candidates(sets: DataFrame, percent: int, work: Workspace) -> DataFr
             F.count("*").alias("n_components"),
         )
     )
-    hopeful = prefixes.join(work.lookup(lists.where("n_components > 1")), "shingle")
+    hopeful = join_skewed(prefixes, work.store(lists.where("n_components > 1")), "shingle")
     hopeful = work.store(hopeful.where("max_partner >= min_size"))
     pairs = hopeful.where("component != largest").alias("a").join(hopeful.alias("b"), "shingle")
     fitting = pairs.where(
         "(b.component = b.largest OR b.component < a.component)"
         " AND a.size <= b.max_partner AND b.size <= a.max_partner"
     )
-    return fitting.selectExpr("a.doc_id", "b.doc_id AS other").distinct()
+    return work.store(fitting.selectExpr("a.doc_id", "b.doc_id AS other").distinct())

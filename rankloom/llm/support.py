@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rankloom.operators.lookup import SideTable
 from rankloom.session import BROADCAST_BYTES
 from rankloom.storage import Location, scratch_folder
 from rankloom.tasks import Columns, as_struct, as_table, ship_package
@@ -21,6 +22,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# What a row of a few numbers takes in a broadcast hash table, at most.
+NARROW_ROW_BYTES = 64
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -54,12 +58,17 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: int | Column = 64) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, row_bytes: int | Column = NARROW_ROW_BYTES) -> DataFrame:
     """Measure a stored join side. A large one is shuffled, and Spark splits its hot keys."""
     n_bytes = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(rows) if n_bytes <= BROADCAST_BYTES.of(rows.sparkSession) else rows
 
 
+def join_skewed(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a narrow, stored `side` to rows with hot keys: broadcast if it is small, else salted."""
+    return SideTable(side, [key], NARROW_ROW_BYTES * side.count()).join(rows, how=how)
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` into a new table in the shared folder, where they outlive lost executors."""
     return _write(rows, scratch_folder(rows.sparkSession, purpose))
