@@ -59,6 +59,10 @@ def _encode(text: str, rank_file: bytes, segment_chars: int) -> np.ndarray:
     )
 
 
+def _packed(ids: np.ndarray) -> bytes:
+    return ids.astype("<u4").tobytes()
+
+
 def _decode(ids: pa.Array | None, encoding: tiktoken.Encoding) -> bytes | None:
     if ids is None or ids.null_count:
         return None
@@ -89,11 +93,14 @@ class ByteTokenizer:
         A null or empty text has no tokens. Strings that look like special tokens are plain text.
         Other columns are ignored.
         """
-        return self._encode_rows(docs, and_back=False)
+        return self._encode_rows(docs, and_back=False, packed=False)
 
-    def round_trip(self, docs: DataFrame) -> DataFrame:
-        """The result of `decode(encode(docs))`, with one Python worker per task instead of two."""
-        return self._encode_rows(docs, and_back=True)
+    def round_trip(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+        """The result of `decode(encode(docs))`, with one Python worker per task instead of two.
+
+        If `packed`, the `token_ids` come as `packed_ids` and not as a list.
+        """
+        return self._encode_rows(docs, and_back=True, packed=packed)
 
     def decode(self, tokens: DataFrame) -> DataFrame:
         """Add or replace `decoded`: the raw bytes of `token_ids`, which need not be valid UTF-8.
@@ -109,7 +116,7 @@ class ByteTokenizer:
 
         return tokens.withColumn("decoded", decoded("token_ids"))
 
-    def _encode_rows(self, docs: DataFrame, and_back: bool) -> DataFrame:
+    def _encode_rows(self, docs: DataFrame, and_back: bool, packed: bool) -> DataFrame:
         ranks, segment_chars = self._ranks, self._segment_chars
 
         def compute(batches: Batches) -> Iterator[Columns]:
@@ -119,9 +126,11 @@ class ByteTokenizer:
                 ids = [_encode(text, ranks.value, segment_chars) for text in texts]
                 lists = pa.array(ids, pa.list_(pa.int32()))
                 decoded = [_decode(own.values, encoding) for own in lists] if and_back else None
-                yield {"doc_id": batch["doc_id"], "token_ids": lists, "decoded": decoded}
+                tokens = list(map(_packed, ids)) if packed else lists
+                yield {"doc_id": batch["doc_id"], "token_ids": tokens, "decoded": decoded}
 
-        schema = "doc_id long, token_ids array<int>" + (", decoded binary" if and_back else "")
+        schema = f"doc_id long, token_ids {'binary' if packed else 'array<int>'}"
+        schema += ", decoded binary" if and_back else ""
         return map_stream(docs.select("doc_id", or_empty("text").alias("text")), compute, schema)
 
 
@@ -130,7 +139,6 @@ def packed_ids(token_ids: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def packed(lists: pa.Array) -> pa.Array:
-        rows = [ids.values.to_numpy().astype("<u4").tobytes() for ids in lists]
-        return pa.array(rows, pa.binary())
+        return pa.array([_packed(ids.values.to_numpy()) for ids in lists], pa.binary())
 
     return packed(token_ids)

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.llm.byte_bpe import ByteTokenizer, packed_ids
+from rankloom.llm.byte_bpe import ByteTokenizer
 from rankloom.llm.domains import DomainClassifier
 from rankloom.llm.html_extraction import extract_main_text
 from rankloom.llm.language_id import LanguageIdentifier
@@ -75,10 +75,10 @@ def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each text and decode it again, with digests that prove the round trip."""
     tokenizer = multilingual_tokenizer(spark)
-    return tokenizer.decode(tokenizer.encode(_documents(spark, data_dir))).select(
+    return tokenizer.round_trip(_documents(spark, data_dir), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -49,6 +49,15 @@ def test_odd_rows_get_the_ids_of_the_library_and_come_back(spark, rank_file, enc
         assert row.decoded == text.encode()
 
 
+def test_a_packed_round_trip_has_four_bytes_per_id(spark, rank_file, encode):
+    texts = [None, "", "a\0b 😀", prose(1, 5000)]
+    tokenizer = ByteTokenizer(spark, rank_file, segment_chars=100)
+    found = sorted(tokenizer.round_trip(documents(spark, enumerate(texts)), packed=True).collect())
+    for row, text in zip(found, texts, strict=True):
+        assert np.frombuffer(row.token_ids, "<u4").tolist() == encode(text or "")
+        assert row.decoded == (text or "").encode()
+
+
 def test_a_million_blanks_do_not_overflow_the_matcher(spark, rank_file):
     text, tokenizer = " " * 1_200_000 + "x", ByteTokenizer(spark, rank_file)
     row = tokenizer.round_trip(documents(spark, [(1, text)])).select("decoded").first()
