@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -11,8 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rankloom.llm.support import (
     Batches,
@@ -21,14 +24,18 @@ from rankloom.llm.support import (
     map_stream,
     ranges,
     slices_by_weight,
+    store,
 )
-from rankloom.tasks import Columns
+from rankloom.session import BROADCAST_BYTES
+from rankloom.tasks import Columns, as_struct, as_table
 
 SPACE = ord(" ")
 # Texts are read in chunks of about this many characters, and the context restarts that often.
 CHUNK_CHARS = 2**20
 # An n-gram's hash is the sum of its code points times these, counted from its last character.
 MULTIPLIERS = np.random.PCG64(0).random_raw(16) | np.uint64(1)
+# What an n-gram takes in a model, at most: a hash and a value for itself and for its context.
+ENTRY_BYTES = 32
 
 
 @cache
@@ -46,6 +53,15 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _code_points(grams: pa.Array | pa.ChunkedArray, order: int) -> np.ndarray:
+    padded = "".join(gram.rjust(order, "\0") for gram in grams.to_pylist())
+    return np.frombuffer(padded.encode("utf-32-le"), np.uint32).reshape(-1, order)
+
+
+def _context() -> Column:
+    return F.left("gram", F.length("gram") - 1)
+
+
 @dataclass(frozen=True)
 class Chunk:
     """Some texts' distinct n-grams, and for each of their characters its text and its n-gram."""
@@ -105,8 +121,7 @@ class CharModel:
 
     @classmethod
     def of(cls, entries: pa.Table, order: int, alphabet_size: int) -> CharModel:
-        padded = "".join(gram.rjust(order, "\0") for gram in entries["gram"].to_pylist())
-        grams = np.frombuffer(padded.encode("utf-32-le"), np.uint32).reshape(-1, order)
+        grams = _code_points(entries["gram"], order)
         shares = entries["share"].to_numpy()
         return cls(
             HashArray.of_sums(_hashes(grams), shares),
@@ -123,6 +138,25 @@ class CharModel:
         return -np.log2(probability)
 
 
+@dataclass(frozen=True)
+class StoredModels:
+    """Models that are too large to broadcast. Iterating gives their languages.
+
+    `table` has (model, is_context, hash, value): the `shares` and `taken` of each language's
+    `CharModel`, with the languages numbered in order.
+    """
+
+    languages: list[str]
+    table: DataFrame
+    uniform: float
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.languages)
+
+
+Models = dict[str, CharModel] | StoredModels
+
+
 def cross_entropies(
     texts: Sequence[str], models: Sequence[CharModel], order: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -136,6 +170,80 @@ def cross_entropies(
     return lengths, bits / np.maximum(lengths, 1)[:, None]
 
 
+def score_texts(texts: DataFrame, key: str, models: Models, order: int) -> DataFrame:
+    """The first column, declared by `key`, with each text's length and cross-entropies."""
+    schema = f"{key}, length long, entropies array<double>"
+    if isinstance(models, StoredModels):
+        with Workspace(texts.sparkSession, "text-blocks") as work:
+            blocks = work.store(_in_blocks(texts, key, len(models.languages)))
+            return store(_score_blocks(blocks, models, order, schema), "cross-entropies")
+    shared = texts.sparkSession.sparkContext.broadcast(list(models.values()))
+
+    def score(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield _scores(batch, shared.value, order)
+
+    return map_stream(texts, score, schema)
+
+
+def _scores(texts: pa.RecordBatch | pa.Table, models: Sequence[CharModel], order: int) -> Columns:
+    lengths, bits = cross_entropies(texts["text"].to_pylist(), models, order)
+    lists = pa.ListArray.from_arrays(np.arange(len(bits) + 1) * bits.shape[1], bits.ravel())
+    return {texts.column_names[0]: texts[0], "length": lengths, "entropies": lists}
+
+
+def _in_blocks(texts: DataFrame, key: str, n_languages: int) -> DataFrame:
+    """Number blocks of whole texts. They shrink as more languages answer for each n-gram."""
+    block_chars = max(1, min(CHUNK_CHARS, 8 * CHUNK_CHARS // n_languages))
+
+    def cut(batches: Batches) -> Iterator[Columns]:
+        numbers = itertools.count(TaskContext.get().partitionId() << 32)
+        for batch in batches:
+            for some in slices_by_weight(pc.utf8_length(batch["text"]).to_numpy(), block_chars):
+                rows = batch[some]
+                block = pa.repeat(next(numbers), len(rows))
+                yield {**dict(zip(rows.column_names, rows.columns)), "block": block}
+
+    return map_stream(texts, cut, f"{key}, text string, block long")
+
+
+def _score_blocks(blocks: DataFrame, models: StoredModels, order: int, schema: str) -> DataFrame:
+    """Each block fetches by hash all entries that its texts can touch, and is scored with them."""
+    n_models, uniform = len(models.languages), models.uniform
+    arrow_schema = to_arrow_schema(as_struct(schema))
+
+    def ask(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            grouping = pa.table(batch).group_by("block", use_threads=False)
+            for group in grouping.aggregate([("text", "list")]).to_pylist():
+                wanted = np.empty(0, np.uint64)
+                for chunk in read_grams(group["text_list"], order):
+                    parts = (chunk.grams[:, at:end] for at in range(order) for end in (-1, None))
+                    wanted = np.union1d(wanted, np.concatenate([*map(_hashes, parts)]))
+                yield {"block": np.full(len(wanted), group["block"]), "hash": wanted.view(np.int64)}
+
+    def score(texts: pa.Table, entries: pa.Table) -> pa.Table:
+        arrays = _hash_arrays(entries, n_models)
+        own = [CharModel(*pair, uniform) for pair in zip(arrays[::2], arrays[1::2])]
+        return as_table(_scores(texts, own, order), arrow_schema)
+
+    asked = map_stream(blocks.select("block", "text"), ask, "block long, hash long")
+    fetched = asked.join(models.table, "hash")
+    return blocks.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(score, schema)
+
+
+def _hash_arrays(entries: pa.Table, n_models: int) -> list[HashArray]:
+    """`shares` and `taken` of each model in turn. A block read in parts fetches entries twice."""
+    slots = 2 * entries["model"].to_numpy() + entries["is_context"].to_numpy()
+    hashes, values = entries["hash"].to_numpy().view(np.uint64), entries["value"].to_numpy()
+    bounds = bounds_of(np.bincount(slots, minlength=2 * n_models))
+    arrays = []
+    for rows in np.split(np.argsort(slots), bounds[1:-1]):
+        distinct, first = np.unique(hashes[rows], return_index=True)
+        arrays.append(HashArray(distinct, values[rows[first]]))
+    return arrays
+
+
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """(lang, fold, gram, n) over all rows of (lang, fold, text), summed per chunk first."""
 
@@ -153,13 +261,12 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
 
 
 def estimate(
-    counts: DataFrame, order: int, max_grams: int, work: Workspace
-) -> dict[str, CharModel]:
+    counts: DataFrame, order: int, work: Workspace, keep: Callable[[DataFrame], DataFrame]
+) -> Models:
     """One model per language, in name order, from the (lang, gram, n) counts of the top order.
 
-    Shorter n-grams count the different characters that precede them. The models hold at most
-    `max_grams` entries together, as every task needs them. A language and length that exceeds its
-    even part of these loses its rarest entries, and their mass passes to the shorter contexts.
+    Shorter n-grams count the different characters that precede them. Every n-gram is kept. Models
+    that are too large to broadcast stay a table, which `keep` stores, and give the same scores.
     """
     gram, n = F.col("gram"), F.col("n")
     longest = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -167,7 +274,7 @@ def estimate(
     seen = counts.select("lang", F.explode(endings).alias("gram")).distinct()
     shorter = seen.groupBy("lang", F.substr(gram, F.lit(2)).alias("gram")).agg(F.count("*"))
     # A context has no more entries than the alphabet has characters.
-    context = Window.partitionBy("lang", F.left(gram, F.length(gram) - 1))
+    context = Window.partitionBy("lang", _context())
     entries = work.store(
         longest.union(shorter).withColumns(
             {"length": F.length(gram), "total": F.sum(n).over(context)}
@@ -175,22 +282,42 @@ def estimate(
     )
     once, twice = F.count_if(n == 1) + 1, F.count_if(n == 2) + 1
     levels = work.lookup(
-        entries.groupBy("lang", "length").agg(
-            (once / (once + 2 * twice)).alias("discount"),
-            F.count("*").alias("n_entries"),
-            F.sum(n).alias("mass"),
-        )
+        entries.groupBy("lang", "length").agg((once / (once + 2 * twice)).alias("discount"))
     )
-    room = max_grams // max(levels.count(), 1)
-    table = (
-        entries.join(levels, ["lang", "length"])
-        .where((F.col("n_entries") <= room) | (n / F.col("mass") * room >= 1))
-        .select("lang", "gram", ((n - F.col("discount")) / F.col("total")).alias("share"))
-        .toArrow()
-        .sort_by("gram")
+    shares = entries.join(levels, ["lang", "length"]).select(
+        "lang", "gram", ((n - F.col("discount")) / F.col("total")).alias("share")
     )
+    if ENTRY_BYTES * entries.count() > max(BROADCAST_BYTES.of(counts.sparkSession), 0):
+        letters = entries.where("length = 1")
+        names, alphabet_size = letters.agg(F.collect_set("lang"), F.count_distinct(gram)).first()
+        languages = sorted(names)
+        stored = keep(_hashed(shares, languages, order))
+        return StoredModels(languages, stored, 1 / (alphabet_size + 1))
+    table = shares.toArrow().sort_by("gram")
     alphabet = pc.unique(table["gram"].filter(pc.equal(pc.utf8_length(table["gram"]), 1)))
     return {
         lang: CharModel.of(table.filter(pc.field("lang") == lang), order, len(alphabet))
         for lang in sorted(pc.unique(table["lang"]).to_pylist())
     }
+
+
+def _hashed(shares: DataFrame, languages: list[str], order: int) -> DataFrame:
+    """The table of `StoredModels`. Contexts add up in n-gram order, to round as in `CharModel`."""
+    ordered = F.sort_array(F.collect_list(F.struct("gram", "share")))["share"]
+    taken = shares.groupBy("lang", _context().alias("context")).agg(
+        F.aggregate(ordered, F.lit(0.0), lambda total, share: total + share)
+    )
+    values = shares.withColumn("is_context", F.lit(False)).union(
+        taken.withColumn("is_context", F.lit(True))
+    )
+
+    def encode(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield {
+                "model": pc.index_in(batch["lang"], pa.array(languages)),
+                "is_context": batch["is_context"],
+                "hash": _hashes(_code_points(batch["gram"], order)).view(np.int64),
+                "value": batch["share"],
+            }
+
+    return map_stream(values, encode, "model int, is_context boolean, hash long, value double")

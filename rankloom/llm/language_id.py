@@ -7,17 +7,14 @@ how sure a lead in cross-entropy is, and how high a known language's cross-entro
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.llm.char_models import CharModel, count_grams, cross_entropies, estimate
-from rankloom.llm.support import Batches, Workspace, let, map_stream
-from rankloom.tasks import Columns
+from rankloom.llm.char_models import Models, count_grams, estimate, score_texts
+from rankloom.llm.support import Workspace, let, store
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -38,7 +35,7 @@ class Calibration:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    models: dict[str, CharModel]
+    models: Models
     order: int
     calibration: Calibration
 
@@ -48,24 +45,25 @@ class LanguageIdentifier:
         labelled: DataFrame,
         order: int = 4,
         false_rejections: float = 0.01,
-        max_grams: int = 2_000_000,
     ) -> LanguageIdentifier:
         """Learn from all rows of (text, lang) that have a language and a letter.
 
         About the share `false_rejections` of texts in known languages will be rejected, and none
         if there are too few texts to tell. Repeated rows count again, on the same side of the
-        calibration split. `max_grams` bounds the models, at 32 bytes each at most.
+        calibration split. The models keep every n-gram: in memory while they are small enough to
+        broadcast, and otherwise as a table in the shared folder.
         """
         held_back = F.pmod(F.xxhash64("text"), 10) == 0
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
         texts = usable.select("lang", held_back.alias("fold"), "text")
         with Workspace(labelled.sparkSession, "language-id") as work:
             counts = work.store(count_grams(texts, order))
-            trial = estimate(counts.where("NOT fold"), order, max_grams, work)
+            trial = estimate(counts.where("NOT fold"), order, work, work.store)
             unseen = texts.where(F.col("fold") & F.col("lang").isin(*trial)).drop("fold")
-            scored = work.store(_scored(unseen, "lang string", trial, order))
+            scored = work.store(score_texts(unseen, "lang string", trial, order))
             calibration = _calibrate(scored, list(trial), false_rejections)
-            return cls(estimate(counts, order, max_grams, work), order, calibration)
+            models = estimate(counts, order, work, lambda table: store(table, "language-models"))
+            return cls(models, order, calibration)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """One row per row of (doc_id, text), from the whole text and nothing else.
@@ -84,7 +82,7 @@ class LanguageIdentifier:
         lowest = F.when(F.col("length") > 0, F.array_min("entropies"))
         names = F.lit(list(self.models)).cast("array<string>")
         closest = F.get(names, F.array_position("entropies", lowest).cast("int") - 1)
-        rows = _scored(texts, "doc_id long", self.models, self.order).withColumns(
+        rows = score_texts(texts, "doc_id long", self.models, self.order).withColumns(
             {"closest": F.coalesce(closest, F.lit(UNDETERMINED)), "cross_entropy": lowest}
         )
         entropy, calibration = F.col("cross_entropy"), self.calibration
@@ -100,19 +98,6 @@ class LanguageIdentifier:
         )
 
 
-def _scored(texts: DataFrame, key: str, models: dict[str, CharModel], order: int) -> DataFrame:
-    """The first column, declared by `key`, with each text's length and cross-entropies."""
-    shared = texts.sparkSession.sparkContext.broadcast(list(models.values()))
-
-    def score(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            lengths, bits = cross_entropies(batch["text"].to_pylist(), shared.value, order)
-            lists = pa.ListArray.from_arrays(np.arange(len(bits) + 1) * bits.shape[1], bits.ravel())
-            yield {batch.column_names[0]: batch[0], "length": lengths, "entropies": lists}
-
-    return map_stream(texts, score, f"{key}, length long, entropies array<double>")
-
-
 def _surprise(entropy: Column, sharpness: float) -> Column:
     """Minus the log posterior of the language with this cross-entropy.
 

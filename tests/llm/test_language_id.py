@@ -1,12 +1,15 @@
 import math
+import random
+import string
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from rankloom.llm.char_models import cross_entropies
+from rankloom.llm.char_models import StoredModels, cross_entropies
 from rankloom.llm.language_id import LanguageIdentifier
 from tests.llm.support import by_id, documents, prose, with_clashes
+from tests.support import LARGE_DATA_SETTINGS, session_settings
 
 TRAINING = [(i, prose(i, 40, lang), lang) for i in range(500) for lang in ("ka", "sch")]
 
@@ -45,9 +48,39 @@ def test_models_equal_kneser_ney_by_the_book(identifier):
     assert bits[0, 0] == pytest.approx(np.mean([-math.log2(probability(g)) for g in grams]))
 
 
-def test_bounded_models_are_still_distributions(spark):
-    models = LanguageIdentifier.fit(documents(spark, TRAINING[:40]), order=3, max_grams=240).models
-    assert sum(len(model.shares.hashes) for model in models.values()) <= 240
+def n_grams(texts, order):
+    padded = [f"{' ' * (order - 1)}{text} " for text in texts]
+    longest = {text[i : i + order] for text in padded for i in range(len(text) - order + 1)}
+    return len({gram[start:] for gram in longest for start in range(order)})
+
+
+def test_a_rich_language_among_many_keeps_every_gram(spark):
+    # Random letters and one-word languages, made up for the test.
+    rich = "".join(random.Random(0).choices(string.ascii_lowercase, k=20_000))
+    rows = [(0, rich, "rich"), *((i, "kaki", f"poor-{i}") for i in range(1, 100))]
+    models = LanguageIdentifier.fit(documents(spark, rows)).models
+    assert len(models["rich"].shares.hashes) == n_grams([rich], 4)
+
+
+def test_stored_models_score_exactly_like_broadcast_ones(spark, identifier):
+    texts = [prose(i, i % 30, lang) for i, lang in enumerate(["ka", "sch", "vo"] * 20)]
+    rows = [*enumerate([*texts, None, "12 #", prose(0, 150_000, "sch")]), *[(None, "KAKI!")] * 2]
+    docs = documents(spark, rows)
+    expected = Counter(identifier.predict(docs).collect())
+    with session_settings(spark, LARGE_DATA_SETTINGS):
+        stored = LanguageIdentifier.fit(documents(spark, TRAINING), order=3, false_rejections=0.05)
+        assert isinstance(stored.models, StoredModels)
+        assert stored.calibration == identifier.calibration
+        assert Counter(stored.predict(docs).collect()) == expected
+        assert stored.predict(documents(spark, [(1, None)])).first().closest == "und"
+        assert stored.predict(documents(spark, [])).collect() == []
+
+
+def test_models_are_whole_distributions(spark):
+    models = LanguageIdentifier.fit(documents(spark, TRAINING[:40]), order=3).models
+    for lang, model in models.items():
+        own = [row[1] for row in TRAINING[:40] if row[2] == lang]
+        assert len(model.shares.hashes) == n_grams(own, 3)
     letters = sorted({c for _, text, _ in TRAINING for c in text})
     for model in models.values():
         odds = 2 ** -model.bits(np.array([[*map(ord, f"ka{c}")] for c in [*letters, "?"]], "u4"))
