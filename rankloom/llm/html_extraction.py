@@ -8,25 +8,56 @@ are never gathered.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.llm.html_page import Page
 from rankloom.llm.support import Batches, broadcast_if_small, map_stream, or_empty, store
+from rankloom.session import BROADCAST_BYTES
 from rankloom.tasks import Columns
 
 HOST = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+EXTRACTED = "page_id long, url string, text string, path string, by_consensus boolean"
+# What a step of a path takes in a `PathIndex`, besides its text.
+STEP_BYTES = 256
+
+
+class PathIndex:
+    """A host's paths as a tree of steps, so that a page follows only those that it has."""
+
+    def __init__(self, paths: Sequence[str] = ()):
+        self._paths = paths
+        self._nodes: dict[tuple[int, str], int] = {}
+        self._places: dict[int, int] = {}
+        for place, path in enumerate(paths):
+            node = 0
+            for step in path.split(" ")[1:]:
+                node = self._nodes.setdefault((node, step), len(self._nodes) + 1)
+            self._places.setdefault(node, place)
+
+    def paths_on(self, page: Page) -> list[str]:
+        """The paths that lead to an element of the page, in the order that they were given."""
+        places, pending = set(), [(0, page.root)]
+        while pending:
+            node, element = pending.pop()
+            if node in self._places:
+                places.add(self._places[node])
+            for child in element.children:
+                below = {self._nodes.get((node, step)) for step in child.steps}
+                pending += [(other, child) for other in below if other]
+        return [self._paths[place] for place in sorted(places)]
 
 
 def _host() -> Column:
     return F.lower(F.regexp_extract(or_empty("url"), HOST, 1)).alias("host")
 
 
-def consensus_paths(pages: DataFrame, min_votes: int = 2, templates: int = 8) -> DataFrame:
-    """(host, n_votes, paths): up to `templates` paths with `min_votes` or more, the best first.
+def consensus_paths(pages: DataFrame, min_votes: int = 2) -> DataFrame:
+    """(host, n_votes, paths): all paths with `min_votes` or more, the best first.
 
     A page votes for its exact path and for the generalised one, which counts half. So classes with
     numbers in them are trusted where most pages agree on them. Ties go to the first path by name.
@@ -46,10 +77,8 @@ def consensus_paths(pages: DataFrame, min_votes: int = 2, templates: int = 8) ->
         .agg(F.count("*").alias("n_votes"), F.sum(2 - F.col("level")).alias("weight"))
         .where(F.col("n_votes") >= min_votes)
     )
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("weight"), "path"))
-    winners = tally.withColumn("place", place).where(F.col("place") <= templates)
-    ordered = F.sort_array(F.collect_list(F.struct("place", "path")))
-    return winners.groupBy("host").agg(
+    ordered = F.sort_array(F.collect_list(F.struct(-F.col("weight"), "path")))
+    return tally.groupBy("host").agg(
         F.sum("n_votes").alias("n_votes"), ordered["path"].alias("paths")
     )
 
@@ -66,37 +95,69 @@ def extract_main_text(
     a result. Other columns are ignored.
 
     `consensus` may be the stored `consensus_paths` of an earlier crawl. Where it is too large to
-    broadcast, large hosts are salted into groups of about `pages_per_task` pages.
+    broadcast, large hosts are salted into groups of about `pages_per_task` pages. A host's paths
+    travel once per group, never once per page.
     """
     if consensus is None:
         consensus = store(consensus_paths(pages), "host-paths")
+    located = pages.select("page_id", "url", _host(), or_empty("html").alias("html"))
+    steps = F.concat_ws(" ", "host", "paths")
+    row_bytes = 2 * F.octet_length(steps) + STEP_BYTES * F.size(F.split(steps, " "))
+    if (consensus.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(pages.sparkSession):
+        return _extract_in_place(located, consensus)
+    return _extract_in_groups(located, consensus, pages_per_task)
+
+
+def _extract_in_place(pages: DataFrame, consensus: DataFrame) -> DataFrame:
+    paths = dict(consensus.select("host", "paths").collect())
+    shared = pages.sparkSession.sparkContext.broadcast(paths)
 
     def extract(batches: Batches) -> Iterator[Columns]:
+        known, no_paths = shared.value, PathIndex()
+        index_of = cache(lambda host: PathIndex(known[host]))
         for batch in batches:
-            found = map(_extract, batch["html"].to_pylist(), batch["paths"].to_pylist())
-            columns = dict(zip(("text", "path", "by_consensus"), map(list, zip(*found))))
-            yield {"page_id": batch["page_id"], "url": batch["url"], **columns}
+            indexes = (index_of(h) if h in known else no_paths for h in batch["host"].to_pylist())
+            yield _extracted(batch, list(map(_extract, batch["html"].to_pylist(), indexes)))
 
-    located = pages.select("page_id", "url", _host(), or_empty("html").alias("html"))
-    guided = _with_paths(located, consensus, pages_per_task)
-    schema = "page_id long, url string, text string, path string, by_consensus boolean"
-    return map_stream(guided.select("page_id", "url", "html", "paths"), extract, schema)
+    return map_stream(pages, extract, EXTRACTED)
 
 
-def _with_paths(pages: DataFrame, consensus: DataFrame, pages_per_task: int) -> DataFrame:
+def _extract_in_groups(pages: DataFrame, consensus: DataFrame, pages_per_task: int) -> DataFrame:
+    """Stream each group's pages behind one row that has their host's paths and a null `html`."""
     hosts = consensus.withColumn("n_salts", F.ceil(F.col("n_votes") / pages_per_task))
     large = hosts.where("n_salts > 1").select("host", "n_salts")
     salts = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
-    salt = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_salts", F.lit(1)))
-    row_bytes = F.octet_length(F.concat_ws(" ", "host", "paths")) + 128
-    paths = broadcast_if_small(hosts.select("host", "paths", salts.alias("salt")), row_bytes)
-    salted = pages.join(broadcast_if_small(large, F.octet_length("host") + 64), "host", "left")
-    return salted.withColumn("salt", salt).join(paths, ["host", "salt"], "left")
+    own = F.xxhash64("page_id", "url")
+    salt = F.when(F.col("host") == "", own).otherwise(F.pmod(own, F.coalesce("n_salts", F.lit(1))))
+    sized = pages.join(broadcast_if_small(large, F.octet_length("host") + 64), "host", "left")
+    rows = sized.select(*pages.columns, salt.alias("salt")).unionByName(
+        hosts.select("host", "paths", salts.alias("salt")), allowMissingColumns=True
+    )
+    grouped = rows.repartition("host", "salt").sortWithinPartitions("host", F.isnotnull("html"))
+
+    def extract(batches: Batches) -> Iterator[Columns]:
+        current, no_paths = {}, PathIndex()
+        for batch in batches:
+            found = []
+            for host, html, paths in zip(batch["host"].to_pylist(), batch["html"], batch["paths"]):
+                if html.is_valid:
+                    found.append(_extract(html.as_py(), current.get(host, no_paths)))
+                elif host not in current:
+                    current = {host: PathIndex(paths.as_py())}
+            if found:
+                yield _extracted(batch.filter(batch["html"].is_valid()), found)
+
+    return map_stream(grouped, extract, EXTRACTED)
+
+
+def _extracted(pages: pa.RecordBatch, found: list[tuple[str, str | None, bool]]) -> Columns:
+    columns = dict(zip(("text", "path", "by_consensus"), map(list, zip(*found))))
+    return {"page_id": pages["page_id"], "url": pages["url"], **columns}
 
 
-def _extract(html: str, winners: list[str] | None) -> tuple[str, str | None, bool]:
+def _extract(html: str, winners: PathIndex) -> tuple[str, str | None, bool]:
     page = Page(html)
-    for path in winners or ():
+    for path in winners.paths_on(page):
         if containers := page.find(path):
             return page.text(containers), path, True
     if best := page.best_container():

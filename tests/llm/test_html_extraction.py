@@ -64,7 +64,21 @@ def test_a_host_outvotes_a_page_whose_comments_are_longer(spark, either_plan):
     ]
 
 
-def test_odd_rows_each_get_a_result(spark):
+def test_every_template_of_a_host_keeps_its_consensus(spark, either_plan):
+    def page(i):
+        body = f"<div class=c1><p>{prose(i, 30)}</div>"
+        body += f"<div class=c2><p>{prose(-i, 300 if i < 20 else 5, 'sch')}</div>"
+        return i, f"https://a.example/{i}", f"<div class=look-{chr(97 + i % 20)}>{body}</div>"
+
+    pages = local_table(spark, [*map(page, range(80)), (80, "//b.example", "<p>x")], PAGES)
+    found = by_id(extract_main_text(pages.repartition(3), pages_per_task=16), "page_id")
+    assert [(found[i].text, found[i].by_consensus) for i in range(81)] == [
+        *((prose(i, 30), True) for i in range(80)),
+        ("x", False),
+    ]
+
+
+def test_odd_rows_each_get_a_result(spark, either_plan):
     long = prose(1, 100_000)
     cases = [
         ((1, None, "<p>no url"), "no url"),
