@@ -1,6 +1,6 @@
 """Mixing a corpus to target weights when documents belong to domains only in part.
 
-Each document gets a sampling rate r between 0 and a limit. Group g then expects the token total
+Each document gets a nonnegative sampling rate r. Group g then expects the token total
 sum(r * tokens * membership in g). The rates minimise the squared misses of these totals, each
 divided by the group's supply. The solver is a spectral projected gradient method with an exact line
 search (Birgin, Martinez and Raydan, 2000). A step is one Spark aggregation that returns a row per
@@ -41,15 +41,15 @@ class Mixture:
     """The wanted shares of domains, and optionally of sources, in `budget` tokens.
 
     Names without a weight get none of the budget, and weights that nothing supplies are ignored.
-    The budget defaults to the size of the corpus. No document is repeated more than `max_rate`
-    times; targets that this puts out of reach are met as closely as possible. The solver stops when
-    the relative miss is below `tolerance` or no longer falls.
+    The budget defaults to the size of the corpus. Rates have no upper limit unless `max_rate` sets
+    one. Targets that are out of reach are met as closely as possible. The solver stops when the
+    relative miss is below `tolerance` or no longer falls.
     """
 
     domains: Weights
     sources: Weights | None = None
     budget: float | None = None
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     tolerance: float = 1e-3
     seed: int = 0
 
@@ -82,7 +82,9 @@ def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> Data
     )
     rows = docs.select("doc_id", _source(docs).alias("source"), F.struct("*").alias("row"))
     same = rows["doc_id"].eqNullSafe(plan["doc_id"]) & (rows["source"] == plan["source"])
-    return rows.join(plan, same).select(F.inline(F.array_repeat("row", F.col("n_copies"))))
+    # A rare document can have very many copies, so they are never held in one array.
+    copies = F.explode(F.sequence(F.lit(1), "n_copies"))
+    return rows.join(plan, same).select("row", copies).select("row.*")
 
 
 def _source(docs: DataFrame) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rankloom.llm.domains import DomainClassifier
 from rankloom.llm.mixing import Mixture, fit_rates, mix, plan_mixture, tempered
+from rankloom.llm.queries import BALANCED
 from rankloom.llm.support import Workspace
 from rankloom.tasks import local_table
 from tests.llm.support import assert_native, by_id, documents, prose, with_clashes
@@ -57,6 +58,23 @@ def test_targets_out_of_reach_are_approached_and_unweighted_domains_go(spark):
     assert rates == pytest.approx([0.5, 2, 0, 0], abs=0.01)
 
 
+def test_the_balanced_mixture_lifts_a_rare_domain_to_its_target(spark):
+    tokens = np.array([900_000, 99_000, 1000])
+    rates = solve(spark, tokens, np.eye(3), BALANCED)
+    wanted = tokens**0.5 / (tokens**0.5).sum() * tokens.sum()
+    assert rates * tokens == pytest.approx(wanted, rel=0.005)
+
+
+def test_a_rare_source_is_repeated_as_often_as_its_target_needs(spark, classifier):
+    rows = [*ROWS, (-1, prose(0, 20), "ka", "rare")]
+    supply = Counter()
+    for _, text, _, source in rows:
+        supply[source] += len(text.split())
+    rate = supply.total() / sum(n**0.5 for n in supply.values()) / supply["rare"] ** 0.5
+    mixed = mix(documents(spark, rows), classifier, BALANCED)
+    assert mixed.where("source = 'rare'").count() == pytest.approx(rate, abs=1.1)
+
+
 def test_the_sample_has_the_wanted_domains_and_sources(spark, classifier):
     docs = with_clashes(documents(spark, ROWS), "rate n_copies row n_tokens")
     mixed = mix(docs, classifier, Mixture(tempered(0), {"small": 1, "large": 1}))
