@@ -3,7 +3,8 @@
 Each shard of the corpus gets a suffix array and its common prefixes, which show the repeats within
 the shard. The shards' sorted runs are then merged by binary search. Merging every shard with every
 other would be quadratic, so runs are cut by anchor: equal strings have equal anchors, and meet in
-one task. A first pass over the anchors alone tells which occur twice, and only their bytes travel.
+one task. A first pass over the anchors alone tells which occur twice. No other window can repeat,
+so only their bytes are sorted and sent on.
 
 Hashes only route. Every match is decided on the bytes themselves.
 """
@@ -57,7 +58,7 @@ def repeated_spans(
             .groupBy("doc_id")
             .agg(F.collect_set("start").alias("shared"))
         )
-        marked = one_row_per_id(texts).join(shared, "doc_id", "left").sortWithinPartitions("doc_id")
+        marked = one_row_per_id(texts).join(shared, "doc_id").sortWithinPartitions("doc_id")
         found = work.store(
             map_stream(
                 marked.select("doc_id", as_bytes, "shared"),

@@ -7,7 +7,6 @@ its windows that are new in their shard, in the order of the shard's suffix arra
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,14 +14,15 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from rankloom.llm.suffix_arrays import (
     common_prefixes,
     merge_runs,
     search,
+    substring_hashes,
     suffix_array,
     window_anchors,
+    window_hashes,
     window_keys,
 )
 from rankloom.llm.support import Batches, bounds_of, ranges
@@ -53,6 +53,14 @@ class Shard:
         inside[ranges(self.bounds[1:] - tail, np.full(len(self.doc_ids), tail))] = False
         return inside
 
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return substring_hashes(self.data, self.window)
+
+    @cached_property
+    def _anchors(self) -> np.ndarray:
+        return window_anchors(self.data, self.window, self._hashes)
+
     def locate(self, positions: np.ndarray) -> Columns:
         segments = np.searchsorted(self.bounds, positions, "right") - 1
         starts = positions - self.bounds[segments] + self.offsets[segments]
@@ -66,7 +74,7 @@ class Shard:
 
     def pieces(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The anchor, first position and number of windows of each piece."""
-        anchors = window_anchors(self.data, self.window)
+        anchors = self._anchors
         inside = self.starts_window[: len(anchors)]
         changes = (anchors[1:] != anchors[:-1]) | (inside[1:] != inside[:-1])
         edges = np.flatnonzero(np.concatenate([[True], changes, [True]]))
@@ -75,14 +83,31 @@ class Shard:
         starts = np.repeat(starts, n_cuts) + PIECE_WINDOWS * ranges(0, n_cuts)
         return anchors[starts], starts, np.minimum(np.repeat(ends, n_cuts) - starts, PIECE_WINDOWS)
 
-    def distinct_windows(self) -> np.ndarray:
-        """The first position of each distinct window, in suffix array order."""
-        order = suffix_array(self.data, self.window)
-        classes = np.cumsum(common_prefixes(self.data, order, self.window) < self.window)
-        inside = self.starts_window.take(order)
-        first = np.full(classes[-1] + 1, len(order))
-        np.minimum.at(first, classes[inside], order[inside])
-        return first[first < len(order)]
+    def may_repeat_itself(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Which pieces may hold a window twice.
+
+        Between two such windows, the anchor leaves a window at its front and is still in the next.
+        """
+        renewed = np.flatnonzero(self._hashes[: len(self._anchors) - 1] == self._anchors[1:])
+        return np.searchsorted(renewed, starts) < np.searchsorted(renewed, starts + lengths - 1)
+
+    def distinct_windows(self, wanted: np.ndarray) -> np.ndarray:
+        """The first position of each distinct window among the `wanted`, in suffix array order.
+
+        Only the bytes that those windows cover are sorted.
+        """
+        edges = np.flatnonzero(np.diff(wanted, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2] + self.window - 1
+        ends[:-1] = np.minimum(ends[:-1], starts[1:])
+        covered = ranges(starts, ends - starts)
+        data = self.data.take(covered)
+        order = suffix_array(data, self.window)
+        classes = np.cumsum(common_prefixes(data, order, self.window) < self.window)
+        positions = covered.take(order)
+        inside = wanted.take(positions)
+        first = np.full(classes[-1] + 1, len(self.data))
+        np.minimum.at(first, classes[inside], positions[inside])
+        return first[first < len(self.data)]
 
 
 class SentAnchors:
@@ -156,13 +181,13 @@ def list_anchors(batches: Batches, window: int, size: int) -> Iterator[Columns]:
     """
     memory = SentAnchors()
     for shard, _ in read_shards(batches, window, size):
-        anchors, starts, _ = shard.pieces()
+        anchors, starts, lengths = shard.pieces()
         found, distinct = shard.locate(starts), np.unique_all(anchors)
         settled = memory.note(distinct.values)
         routes = anchors + (found["doc_id"] << 24) + found["start"]
         routes[distinct.indices[~settled]] = distinct.values[~settled]
-        recurs = settled | (distinct.counts > 1)
-        yield found | {"route": routes, "recurs": recurs[distinct.inverse_indices]}
+        recurs = (settled | (distinct.counts > 1))[distinct.inverse_indices]
+        yield found | {"route": routes, "recurs": recurs | shard.may_repeat_itself(starts, lengths)}
 
 
 def sort_shards(batches: Batches, window: int, size: int) -> Iterator[Columns]:
@@ -172,22 +197,30 @@ def sort_shards(batches: Batches, window: int, size: int) -> Iterator[Columns]:
     """
     memory = SentPieces()
     for shard, marked in read_shards(batches, window, size):
-        distinct = shard.distinct_windows()
-        repeated = shard.starts_window.copy()
+        anchors, starts, lengths = shard.pieces()
+        shared = np.flatnonzero(np.isin(starts, marked))
+        if not len(shared):
+            continue
+        anchors, starts, lengths = anchors[shared], starts[shared], lengths[shared]
+        windows = ranges(starts, lengths)
+        repeated = np.zeros(len(shard.data), bool)
+        repeated[windows] = True
+        distinct = shard.distinct_windows(repeated)
         repeated[distinct] = False
         spans = shard.spans(repeated)
         yield spans | dict.fromkeys(("anchor", "bytes", "run"), pa.nulls(len(spans["end"])))
 
-        anchors, starts, lengths = shard.pieces()
-        shared = np.flatnonzero(np.isin(starts, marked))
-        piece_at = np.full(len(shard.data), -1, np.int32)
-        piece_at[ranges(starts[shared], lengths[shared])] = np.repeat(shared, lengths[shared])
-        distinct = distinct[piece_at.take(distinct) >= 0]
-        distinct = distinct[np.argsort(piece_at[distinct], kind="stable")]
-        sent, run_lengths = np.unique(piece_at[distinct], return_counts=True)
+        # NumPy sorts integers of up to 16 bits by radix, in linear time.
+        piece_at = np.zeros(len(shard.data), np.min_scalar_type(len(shared)))
+        piece_at[windows] = np.repeat(np.arange(len(shared)), lengths)
+        piece_of = piece_at.take(distinct)
+        distinct = distinct.take(np.argsort(piece_of, kind="stable"))
+        n_distinct = np.bincount(piece_of)
+        sent = np.flatnonzero(n_distinct)
+        run_lengths = n_distinct[sent]
         n_bytes = lengths[sent] + window - 1
         contents = _as_binary(shard.data[ranges(starts[sent], n_bytes)], n_bytes)
-        runs = _as_binary(distinct - starts[piece_at[distinct]], run_lengths)
+        runs = _as_binary(distinct - np.repeat(starts[sent], run_lengths), run_lengths)
         known = np.fromiter(map(memory.note, contents.to_numpy(zero_copy_only=False)), bool)
         found = shard.locate(starts[sent])
         yield found | {
@@ -201,17 +234,22 @@ def sort_shards(batches: Batches, window: int, size: int) -> Iterator[Columns]:
 def split_runs(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
     """Deal the windows of each piece that has `n_parts` over so many parts, by their content."""
     for batch in _small(batches):
-        is_hot, rows = batch["n_parts"].is_valid(), []
-        whole = batch.filter(pc.invert(is_hot))
+        is_hot = batch["n_parts"].is_valid()
+        whole, hot = batch.filter(pc.invert(is_hot)), batch.filter(is_hot)
         yield whole.append_column("part", pa.repeat(0, whole.num_rows))
-        for piece in batch.filter(is_hot).to_pylist():
-            runs = defaultdict(bytearray)
-            for offset in piece["run"]:
-                content = piece["bytes"][offset : offset + window]
-                runs[xxhash.xxh3_64_intdigest(content) % piece["n_parts"]].append(offset)
-            rows += [piece | {"part": part, "run": bytes(run)} for part, run in runs.items()]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+        if not hot.num_rows:
+            continue
+        data, bounds = _from_binary(hot["bytes"])
+        offsets, run_bounds = _from_binary(hot["run"])
+        piece_of = np.repeat(np.arange(hot.num_rows), np.diff(run_bounds))
+        hashes = window_hashes(data, bounds[piece_of] + offsets, window)
+        parts = hashes % hot["n_parts"].to_numpy()[piece_of]
+        routes = piece_of << 32 | parts
+        order = np.argsort(routes, kind="stable")
+        _, firsts, run_lengths = np.unique(routes[order], return_index=True, return_counts=True)
+        rows = hot.drop_columns("run").take(piece_of[order[firsts]])
+        rows = rows.append_column("run", _as_binary(offsets[order], run_lengths))
+        yield rows.append_column("part", pa.array(parts[order[firsts]]))
 
 
 def merge_pieces(batches: Batches, window: int) -> Iterator[Columns]:

@@ -91,24 +91,43 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     return found.T.ravel().take(order)
 
 
-def window_anchors(data: np.ndarray, window: int) -> np.ndarray:
+def substring_hashes(data: np.ndarray, window: int) -> np.ndarray:
+    """For each position, a hash of the substring there from which a window may take its anchor."""
+    hashes, covered = _words(data, "<") * ODD_MULTIPLIER, 8
+    while covered < _anchor_length(window):
+        hashes ^= hashes >> 32
+        hashes = (hashes[:-covered] * ODD_MULTIPLIER + hashes[covered:]) * ODD_MULTIPLIER
+        covered *= 2
+    return hashes.view(np.int64)
+
+
+def _anchor_length(window: int) -> int:
+    return max(8, 2 ** (window.bit_length() - 2))
+
+
+def window_anchors(data: np.ndarray, window: int, hashes: np.ndarray | None = None) -> np.ndarray:
     """For each window of `data`, the least hash of the substrings of a third to half its length.
 
     Equal windows have equal anchors wherever they lie, and most windows share the anchor of their
     neighbour. These are the minimizers of Schleimer et al. (2003) and Roberts et al. (2004).
+    Passing the `substring_hashes` saves computing them.
     """
-    hashes, covered = _words(data, "<") * ODD_MULTIPLIER, 8
-    while 4 * covered <= window:
-        hashes ^= hashes >> 32
-        hashes = (hashes[:-covered] * ODD_MULTIPLIER + hashes[covered:]) * ODD_MULTIPLIER
-        covered *= 2
-    least, compared = hashes.view(np.int64), 1
-    while shift := min(compared, window - covered + 1 - compared):
+    least, compared = substring_hashes(data, window) if hashes is None else hashes, 1
+    while shift := min(compared, window - _anchor_length(window) + 1 - compared):
         least = np.minimum(least[:-shift], least[shift:])
         compared += shift
     return least[: len(data) - window + 1]
 
 
+def window_hashes(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """A 32-bit hash of all the bytes of each window at `starts`."""
+    words, hashes = _words(data, "<"), np.zeros(len(starts), np.uint64)
+    for offset in (*range(0, window - 8, 8), window - 8):
+        hashes = (hashes + words[starts + offset]) * ODD_MULTIPLIER
+        hashes ^= hashes >> 32
+    return (hashes * ODD_MULTIPLIER >> 32).view(np.int64)
+
+
 def window_keys(data: np.ndarray, starts: np.ndarray, window: int, tags=0) -> np.ndarray:
     """Windows as fixed-width strings that sort by their tag, then by their bytes."""
     keys = np.empty(len(starts), [("tag", ">u4"), ("bytes", np.uint8, window)])

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rankloom.llm import shards
 from rankloom.llm.repeated_spans import drop_repeats, remove_repeats
 from rankloom.llm.shards import SentAnchors, SentPieces, list_anchors, sort_shards
 from rankloom.llm.suffix_arrays import common_prefixes, suffix_array, window_anchors
@@ -121,3 +122,28 @@ def test_texts_lose_cut_characters_and_odd_ids_are_settled(spark):
 
 def test_no_rows_give_no_cuts(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_text_that_cannot_repeat_is_not_sorted(monkeypatch):
+    passage, sizes = prose(0, 40), []
+    text = f"{prose(1, 2000)}<{passage}>{prose(2, 2000)}[{passage}]".encode()
+
+    def rows(shared):
+        marks = pa.array([shared], pa.list_(pa.int32()))
+        return [pa.record_batch({"doc_id": [0], "bytes": [text], "shared": marks})]
+
+    def counted(data, depth):
+        sizes.append(len(data))
+        return suffix_array(data, depth)
+
+    monkeypatch.setattr(shards, "suffix_array", counted)
+    [listed] = list_anchors(rows(None), 100, len(text))
+    spans, _ = sort_shards(rows(listed["start"][listed["recurs"]].tolist()), 100, len(text))
+    assert [*zip(spans["start"], spans["end"])] == cuts_by_brute_force({0: text.decode()})[0][1]
+    assert 0 < sum(sizes) < len(text) / 10
+
+
+def test_a_short_period_repeats_within_a_single_piece(spark):
+    periods = {n: prose(n, 60)[:n] for n in range(1, 140)}
+    texts = {n: (period * 200)[: 100 + n + n % 3] for n, period in periods.items()}
+    assert_cuts(remove_repeats(documents(spark, texts.items())), texts)
