@@ -110,6 +110,15 @@ def with_zero_row(matrix: np.ndarray) -> np.ndarray:
 
 def find(keys: ArrowColumn, among: ArrowColumn) -> np.ndarray:
     """Each key's position in `among`, or -1. Null matches nothing."""
+    if len(among) > 2 * len(keys) and keys.type == among.type:
+        # Only the shorter column is hashed; the longer one is just scanned.
+        is_wanted = pc.is_in(among, keys, skip_nulls=True)
+        places = np.append(np.flatnonzero(is_wanted.to_numpy(zero_copy_only=False)), -1)
+        return places.astype(np.int32)[_index_in(keys, among.filter(is_wanted))]
+    return _index_in(keys, among)
+
+
+def _index_in(keys: ArrowColumn, among: ArrowColumn) -> np.ndarray:
     return pc.index_in(keys, among, skip_nulls=True).fill_null(-1).to_numpy()
 
 

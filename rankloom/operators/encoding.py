@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -72,8 +73,7 @@ def _encode_batches(
     types = {f.name: ArrayType(id_type) if f.type == "sequence" else id_type for f in features}
     schema = StructType([StructField(f.name, types.get(f.name, f.dataType)) for f in rows.schema])
 
-    def compute(batch: pa.Table, entries: pa.Table) -> Columns:
-        vocabularies = by_feature(entries, [feature.owner for feature in features])
+    def compute(batch: pa.Table, vocabularies: dict[str, pa.Table]) -> Columns:
         columns = columns_of(batch)
         for f in features:
             columns[f.name] = _encode(batch[f.name], f, vocabularies[f.owner], unknown_ids[f.name])
@@ -82,7 +82,8 @@ def _encode_batches(
     def wanted(blocks: DataFrame) -> DataFrame:
         return explode_tokens(blocks, [(f.owner, _kept_tokens(f)) for f in features], "_block")
 
-    return side.map(rows, compute, schema, wanted, sum(map(width_of, features)), row_key=row_key)
+    prepare = partial(by_feature, features=[feature.owner for feature in features])
+    return side.map(rows, compute, schema, wanted, sum(map(width_of, features)), row_key, prepare)
 
 
 def _kept_tokens(feature: FeatureSpec) -> str:

@@ -7,14 +7,17 @@ and the rows never move. Beyond that it stays distributed:
 * `SideTable.map` cuts the rows into blocks and joins only each block's distinct keys to the table.
   A hot key is then asked for once per block, and the rows are shuffled once however many keys
   they hold.
+
+Under both plans, `SideTable.map` works on one block of bounded size at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property, partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +41,12 @@ from rankloom.functions import lists, sql
 from rankloom.functions.ragged import columns_of, find
 from rankloom.session import BLOCK_KEYS, BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from rankloom.storage import materialize
-from rankloom.tasks import Columns, as_struct, as_table, map_batches, ship_package
+from rankloom.tasks import Columns, as_struct, as_table, ship_package
 
 # At most this many keys are salted; adaptive execution evens out the milder ones.
 HOT_KEYS = 100
 # A block has at most this many rows, however few keys they hold.
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 10_000
 # Every join copies the row. Beyond this many, looking all columns up in one Arrow batch is faster.
 MAX_JOINS = 6
 
@@ -106,27 +109,40 @@ class SideTable:
     def map(
         self,
         rows: DataFrame,
-        compute: Callable[[pa.Table, pa.Table], Columns],
+        compute: Callable[[pa.Table, Any], Columns],
         schema: str | StructType,
         wanted: Callable[[DataFrame], DataFrame],
         keys_per_row: int,
-        min_rows: int = 1,
         row_key: Sequence[str] = (),
+        prepare: Callable[[pa.Table], Any] = lambda side: side,
     ) -> DataFrame:
         """Run `compute(batch, side)`, where `side` has at least the table rows the batch needs.
 
         `wanted` tells which those are: it explodes rows into one per key, at most `keys_per_row`
         each, under the table's key names, and keeps the `_block` column. Rows that are cheap to
         read again should come with a `row_key` that tells them apart; others may have to be stored.
+        `side` first goes through `prepare`, once for all the batches of a task that share it.
         """
+        block_rows = max(1, min(BLOCK_ROWS, BLOCK_KEYS.of(self.spark) // max(keys_per_row, 1)))
+        struct = as_struct(schema)
+        arrow_schema = to_arrow_schema(struct)
+        ship_package(self.spark)
+
+        def computed(block: pa.Table, side: Any) -> pa.Table:
+            return as_table(compute(block, side), arrow_schema).combine_chunks()
+
         if self.fits:
-            side = self._broadcast
-            # Every call indexes the table anew, which pays off on batches of a similar size.
-            return map_batches(
-                rows, lambda batch: compute(batch, side.value), schema, self.n_bytes // 2, min_rows
-            )
+            shared = self._broadcast
+
+            def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                side = cache(lambda: prepare(shared.value))
+                for batch in batches:
+                    for start in range(0, batch.num_rows, block_rows):
+                        block = pa.Table.from_batches([batch.slice(start, block_rows)])
+                        yield from computed(block, side()).to_batches()
+
+            return rows.mapInArrow(in_place, struct)
 
-        block_rows = max(1, min(BLOCK_ROWS, BLOCK_KEYS.of(self.spark) // max(keys_per_row, 1)))
         if row_key:
             key, n_blocks = ", ".join(map(sql.quote, row_key)), rows.count() // block_rows + 1
             blocks = rows.selectExpr("*", f"pmod(xxhash64({key}), {n_blocks}) AS _block")
@@ -138,14 +154,10 @@ class SideTable:
         keys = _typed_keys(self.table, self.keys)
         requests = wanted(blocks).selectExpr("_block", *keys).toDF("_asker", *self.keys)
         answers = requests.distinct().join(self.table.hint("merge"), self.keys)
-        struct = as_struct(schema)
-        arrow_schema = to_arrow_schema(struct)
 
         def run(block: pa.Table, found: pa.Table) -> pa.Table:
-            computed = compute(block.drop_columns("_block"), found.drop_columns("_asker"))
-            return as_table(computed, arrow_schema).combine_chunks()
+            return computed(block.drop_columns("_block"), prepare(found.drop_columns("_asker")))
 
-        ship_package(self.spark)
         return blocks.groupBy("_block").cogroup(answers.groupBy("_asker")).applyInArrow(run, struct)
 
     @cached_property
@@ -287,8 +299,7 @@ def _replace_in_batches(
     )
     token_lists = [(feature, f"array({sql.quote(c)})") for c, feature in features.items()]
 
-    def compute(batch: pa.Table, found: pa.Table) -> Columns:
-        tables = by_feature(found, list(features.values()))
+    def compute(batch: pa.Table, tables: dict[str, pa.Table]) -> Columns:
         columns = columns_of(batch)
         for column, feature in features.items():
             at = find(batch[column], tables[feature]["token"])
@@ -298,4 +309,5 @@ def _replace_in_batches(
     def wanted(blocks: DataFrame) -> DataFrame:
         return explode_tokens(blocks, token_lists, "_block")
 
-    return side.map(rows, compute, schema, wanted, len(features), row_key=row_key)
+    prepare = partial(by_feature, features=list(features.values()))
+    return side.map(rows, compute, schema, wanted, len(features), row_key, prepare)

@@ -20,7 +20,7 @@ class Limit:
 
 # The largest measured, uncompressed size at which a lookup table is copied to every task.
 BROADCAST_BYTES = Limit("spark.rankloom.broadcastBytes", 64 * 2**20)
-# Beyond that size, the most keys that one block of rows looks up at a time.
+# The most keys that one block of rows looks up at a time.
 BLOCK_KEYS = Limit("spark.rankloom.blockKeys", 2_000_000)
 # The largest size of what is held whole: dense layers in a task, or the arrays of a solver.
 MODEL_BYTES = Limit("spark.rankloom.modelBytes", 512 * 2**20)
@@ -45,6 +45,8 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A task keeps a file open for each split, where it would otherwise sort its rows by split.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A scan holds this many rows at once, and an encoded row can have thousands of ids.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
 

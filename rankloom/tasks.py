@@ -68,7 +68,6 @@ def map_batches(
     rows: DataFrame,
     compute: Callable[[pa.Table], Columns],
     schema: str | StructType,
-    min_bytes: int = 0,
     min_rows: int = 1,
 ) -> DataFrame:
     """Apply `compute` to Arrow batches of `rows`, joined up to a minimum size where possible."""
@@ -77,21 +76,20 @@ def map_batches(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _joined(batches, min_bytes, min_rows):
+        for table in _joined(batches, min_rows):
             yield from as_table(compute(table), arrow_schema).combine_chunks().to_batches()
 
     return rows.mapInArrow(run, struct)
 
 
-def _joined(batches: Iterator[pa.RecordBatch], min_bytes: int, min_rows: int) -> Iterator[pa.Table]:
-    held, n_bytes, n_rows = [], 0, 0
+def _joined(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.Table]:
+    held, n_rows = [], 0
     for batch in batches:
         held.append(batch)
-        n_bytes += batch.nbytes
         n_rows += batch.num_rows
-        if n_bytes >= min_bytes and n_rows >= min_rows:
+        if n_rows >= min_rows:
             yield pa.Table.from_batches(held)
-            held, n_bytes, n_rows = [], 0, 0
+            held, n_rows = [], 0
     if n_rows:
         yield pa.Table.from_batches(held)
 

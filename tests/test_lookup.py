@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.ragged import find
 from rankloom.operators.lookup import SideTable, TokenTable
-from rankloom.session import BROADCAST_BYTES
+from rankloom.session import BLOCK_KEYS, BROADCAST_BYTES
 from rankloom.tasks import local_table
 from tests.support import as_tuples, physical_plan, session_settings
 
@@ -73,3 +73,17 @@ def test_small_features_are_broadcast_and_large_ones_shuffled(spark, as_if_large
     rows = local_table(spark, samples, "id int, x string, y string, z string")
     replaced = table.replace(rows, {"x": "few", "y": "many", "z": "none"}, "idx")
     assert as_tuples(replaced) == [(1, 1, 17, None), (2, None, None, None)]
+
+
+def test_a_batch_holds_a_bounded_number_of_keys(spark, rows, squares, either_plan):
+    def compute(batch, side):
+        return {"n_rows": [batch.num_rows]}
+
+    table, keys_per_row = SideTable(squares, ["key"]), BLOCK_KEYS.of(spark) // 250
+    mapped = table.map(rows.coalesce(1), compute, "n_rows int", lambda blocks: blocks, keys_per_row)
+    assert as_tuples(mapped) == [(250,)] * (N_ROWS // 250)
+
+
+def test_few_keys_are_found_in_a_long_column():
+    among = pa.chunked_array([["a", None, "b", "b"], [*"cdefghijk"]])
+    assert find(pa.array(["k", None, "b", "?", "k"]), among).tolist() == [12, -1, 2, -1, 12]
