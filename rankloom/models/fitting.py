@@ -25,7 +25,7 @@ from rankloom.models.inputs import InputLayout
 from rankloom.models.settings import ModelSettings, Penalty
 from rankloom.models.solvers import Descent, Terms, minimise
 from rankloom.models.weight_model import WeightModel
-from rankloom.models.weight_plans import Vector, choose_plan, summed
+from rankloom.models.weight_plans import Samples, Vector, choose_plan, summed
 from rankloom.storage import materialize
 from rankloom.tasks import Columns, map_batches
 
@@ -85,7 +85,7 @@ class Fit:
             self._plan,
             self._terms,
             self._width,
-            partial(self._gradient, self._blocks, self._n_samples),
+            partial(self._gradient, self._plan.attach(self._blocks), self._n_samples),
             max_gap or self.settings.tolerance,
             self.settings.max_iterations,
             proven=max_gap is not None,
@@ -94,9 +94,9 @@ class Fit:
 
     def epoch(self, rate: float) -> WeightModel:
         """The model after one more pass, in which each row takes part in exactly one step."""
-        for blocks in self._steps:
+        for samples in self._steps:
             per_step = self._n_samples / len(self._steps)
-            gradient = self._gradient(blocks, per_step, self._descent.weights)
+            gradient = self._gradient(samples, per_step, self._descent.weights)
             self._descent.step(gradient, rate)
         return self._model(self._descent.weights)
 
@@ -107,17 +107,17 @@ class Fit:
         return summed(own.union(self._earlier.curvature), self._width) if self._earlier else own
 
     @cached_property
-    def _steps(self) -> list[DataFrame]:
+    def _steps(self) -> list[Samples]:
         steps = range(self.settings.steps_per_epoch)
-        return [materialize(self._blocks.where(f"step = {step}")) for step in steps]
+        return [self._plan.attach(materialize(self._blocks.where(f"step = {n}"))) for n in steps]
 
     @cached_property
     def _descent(self) -> Descent:
         return Descent(self._plan, self._terms, self._width, self.settings.optimizer == "adam")
 
-    def _gradient(self, blocks: DataFrame, n_samples: float, weights: Vector) -> Vector:
+    def _gradient(self, samples: Samples, n_samples: float, weights: Vector) -> Vector:
         tasks = self._is_regression
-        return self._plan.gather(blocks, lambda b, w: b.gradient(w, tasks) / n_samples, weights)
+        return self._plan.gather(samples, lambda b, w: b.gradient(w, tasks) / n_samples, weights)
 
     def _model(self, weights: Vector) -> WeightModel:
         table = self._plan.table(weights).where(f"row != {LOSS_ROW}")

@@ -4,33 +4,41 @@ A vector has a few numbers for each weight row. Solvers touch vectors only throu
 
 * `apply(function, width, *vectors)` makes a vector row by row;
 * `total(function, *vectors)` adds up a small result over all rows;
-* `gather(blocks, compute, weights)` gives each block of samples its rows, and sums what it returns.
+* `gather(samples, compute, weights)` gives each block its rows, and sums what it returns.
 
-The functions get some row numbers and each vector's matrix for them.
+The functions get some row numbers and each vector's matrix for them. `samples` are stored blocks
+that have been through the plan's `attach` once.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import RDD
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rankloom.functions import sql
 from rankloom.functions.ragged import from_matrix, to_matrix
 from rankloom.models.blocks import Block
 from rankloom.session import BLOCK_KEYS, BROADCAST_BYTES, MODEL_BYTES
-from rankloom.storage import materialize
+from rankloom.tasks import map_batches
 
 VECTOR = "row bigint, vector array<double>"
 # No solver works with more vectors of the weights' size than this.
 WORKING_VECTORS = 64
+# Tasks that use this share of the weights pick theirs from the stored shards, without a shuffle.
+SCANNED_SHARE = 1 / 16
+# Rows are scattered over the shards by multiplication modulo a prime.
+SCATTER, PRIME = 742_938_285, 2**31 - 1
 
 Compute = Callable[[Block, np.ndarray], np.ndarray]
 
@@ -73,6 +81,9 @@ class BroadcastWeights:
     def total(self, function: Callable, *vectors: np.ndarray) -> np.ndarray:
         return function(self._rows, *vectors)
 
+    def attach(self, blocks: DataFrame) -> DataFrame:
+        return blocks
+
     def gather(self, blocks: DataFrame, compute: Compute, weights: np.ndarray) -> np.ndarray:
         shared, width = self._spark.sparkContext.broadcast((self._rows, weights)), weights.shape[1]
 
@@ -94,62 +105,207 @@ class BroadcastWeights:
             shared.destroy()
 
 
-class Stored(NamedTuple):
-    table: DataFrame
-    width: int
+class Routed(NamedTuple):
+    """Blocks of samples, and which weights each of their partitions exchanges with each shard.
+
+    `blocks` has each block with the places of its rows among those that its partition receives,
+    and `counts` the number of blocks by partition. `routes` has, for each shard, the places there
+    of the rows that each partition uses. `share` is the part of all rows that one uses on average.
+    """
+
+    blocks: RDD
+    counts: Sequence[int]
+    routes: RDD
+    share: float
 
 
 class TableWeights:
-    """Vectors of any size are stored tables. Blocks fetch their rows by a join."""
+    """Vectors of any size are stored as one matrix per partition, all cut into the same shards.
+
+    So the solver's arithmetic needs no shuffle. Nor do the samples move in a step: each of their
+    partitions receives the weights that it uses, and sends back as many sums. A task works with
+    about `task_rows` weight rows at most, counted over all the vectors that it holds.
+    """
+
+    def __init__(self, keys: DataFrame, n_keys: int, task_rows: int):
+        self._spark, self._n_keys, self._task_rows = keys.sparkSession, n_keys, task_rows
+        self._n_shards = math.ceil(n_keys * WORKING_VECTORS / task_rows)
+        self._rows = _stored(self._dealt(keys).map(lambda own: np.sort(own["row"].to_numpy())))
+
+    def load(self, table: DataFrame, width: int) -> RDD:
+        return self.apply(lambda rows, own: aligned(own, rows, width), width, self._dealt(table))
+
+    def table(self, vector: RDD) -> DataFrame:
+        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for content in (content for batch in batches for content in batch["content"]):
+                yield from as_vector(*pickle.loads(content.as_buffer())).to_batches()
+
+        packed = _zip_with(lambda *own: (pickle.dumps(own),), self._rows, vector)
+        return self._spark.createDataFrame(packed, "content binary").mapInArrow(unpacked, VECTOR)
+
+    def apply(self, function: Callable, width: int, *vectors: RDD) -> RDD:
+        return _stored(_zip_with(function, self._rows, *vectors))
+
+    def total(self, function: Callable, *vectors: RDD) -> np.ndarray:
+        return _zip_with(function, self._rows, *vectors).reduce(np.add)
+
+    def attach(self, blocks: DataFrame) -> Routed:
+        n_shards, contents = self._n_shards, _contents(blocks)
+        needs, counts, sizes = _needs(contents)
+        if max(sizes) > self._task_rows:
+            n_requests = blocks.selectExpr("sum(size(rows))").collect()[0][0]
+            n_tasks = min(math.ceil(n_requests / self._task_rows), sum(counts))
+            contents = _stored(_contents(blocks.repartition(n_tasks)))
+            needs, counts, sizes = _needs(contents)
+
+        def requests(number: int, own: Iterable) -> Iterator:
+            for _, rows in own:
+                shards = _shards_of(rows, n_shards)
+                order = np.argsort(shards, kind="stable")
+                asked, firsts = np.unique(shards[order], return_index=True)
+                for shard, some in zip(asked.tolist(), np.split(rows[order], firsts[1:])):
+                    yield shard, (number, some)
+
+        def routes(rows: np.ndarray, asked: dict) -> dict:
+            return {n: np.searchsorted(rows, some).astype(np.int32) for n, some in asked.items()}
+
+        def placed(pairs: Iterable) -> Iterator:
+            for block, need in pairs:
+                if need is not None:
+                    rows = need[1]
+                    order = np.argsort(_shards_of(rows, n_shards), kind="stable")
+                    places = np.argsort(order).astype(np.int32)
+                yield block, places[np.searchsorted(rows, block.rows)]
+
+        asked = _delivered(needs.mapPartitionsWithIndex(requests), n_shards)
+        paired = _singly(contents).zip(_stored(_padded(needs, counts)))
+        located = _stored(paired.mapPartitions(placed))
+        share = sum(sizes) / len(sizes) / self._n_keys
+        return Routed(located, counts, _stored(_zip_with(routes, self._rows, asked)), share)
+
+    def gather(self, samples: Routed, compute: Compute, weights: RDD) -> RDD:
+        def run(number: int, pairs: Iterable) -> Iterator:
+            parts = {}
+            for (block, places), found in pairs:
+                if found is not None:
+                    given = np.concatenate(list(found.values()))
+                    total = np.zeros_like(given)
+                    ends = np.cumsum([len(some) for some in found.values()])
+                    parts = dict(zip(found, np.split(total, ends)))
+                total[places] += compute(block, given[places])
+            return ((shard, (number, part)) for shard, part in parts.items())
+
+        def added(routes: dict, matrix: np.ndarray, parts: dict) -> np.ndarray:
+            total = np.zeros_like(matrix)
+            for number, part in parts.items():
+                total[routes[number]] += part
+            return total
+
+        supplied = samples.blocks.zip(_padded(self._fetched(samples, weights), samples.counts))
+        partial = _delivered(supplied.mapPartitionsWithIndex(run), self._n_shards)
+        return _stored(_zip_with(added, samples.routes, weights, partial))
+
+    def _fetched(self, samples: Routed, weights: RDD) -> RDD:
+        """For each partition of the samples, the weights that it uses by ascending shard."""
+
+        def picked(number: int, shards: Iterable) -> Iterator[dict]:
+            own = {s: matrix[routes[number]] for (s, routes), matrix in shards if number in routes}
+            yield dict(sorted(own.items()))
+
+        def answers(shards: Iterable) -> Iterator:
+            for (shard, routes), matrix in shards:
+                for number, places in routes.items():
+                    yield number, (shard, matrix[places])
+
+        context, n_tasks = self._spark.sparkContext, len(samples.counts)
+        numbers = context.parallelize(list(range(self._n_shards)), self._n_shards)
+        shards = numbers.zip(samples.routes).zip(weights)
+        if samples.share >= SCANNED_SHARE:
+            return context.union([shards.coalesce(1)] * n_tasks).mapPartitionsWithIndex(picked)
+        return _delivered(shards.mapPartitions(answers), n_tasks)
+
+    def _dealt(self, table: DataFrame) -> RDD:
+        """The rows of each shard as one Arrow table."""
+        shard = F.expr(f"int(pmod(row, {PRIME}L) * {SCATTER} % {PRIME} % {self._n_shards})")
+        moved = table.repartitionById(self._n_shards, shard)
+        packed = map_batches(moved, lambda own: {"content": [pickle.dumps(own)]}, "content binary")
+        empty = to_arrow_schema(table.schema).empty_table()
+        return _contents(packed).glom().map(lambda tables: pa.concat_tables(tables or [empty]))
+
+
+def _shards_of(rows: np.ndarray, n_shards: int) -> np.ndarray:
+    return rows % PRIME * SCATTER % PRIME % n_shards
+
+
+def _contents(packed: DataFrame) -> RDD:
+    return packed.select("content").rdd.map(lambda row: pickle.loads(row[0]))
+
+
+def _needs(blocks: RDD) -> tuple[RDD, Sequence[int], Sequence[int]]:
+    """Each partition's number of blocks with its distinct rows, and how many it has of both."""
+
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        rows = np.sort(np.concatenate(parts))
+        return np.delete(rows, np.flatnonzero(rows[1:] == rows[:-1]))
+
+    def run(own: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
+        parts, count = [np.empty(0, np.int64)], 0
+        for count, block in enumerate(own, 1):
+            parts.append(block.rows)
+            if sum(map(len, parts)) > 2 * len(parts[0]):
+                parts = [merged(parts)]
+        yield count, merged(parts)
+
+    needs = _stored(blocks.mapPartitions(run))
+    counts, sizes = zip(*needs.mapValues(len).collect())
+    return needs, counts, sizes
+
+
+def _delivered(messages: RDD, n_partitions: int) -> RDD:
+    """From (receiver, (sender, content)) items, a dictionary per receiver, ordered by sender."""
+    received = messages.partitionBy(n_partitions, int).values().glom()
+    return received.map(lambda own: dict(sorted(own, key=lambda message: message[0])))
 
-    def __init__(self, n_shards: int):
-        self._n_shards = n_shards
 
-    def load(self, table: DataFrame, width: int) -> Stored:
-        return Stored(table, width)
+def _padded(heads: RDD, counts: Sequence[int]) -> RDD:
+    """Each partition's one item, followed by None up to its count, for a `zip` with so many."""
 
-    def table(self, vector: Stored) -> DataFrame:
-        return vector.table
+    def padded(number: int, own: Iterable) -> list:
+        return [*own, *[None] * counts[number]][: counts[number]]
 
-    def apply(self, function: Callable, width: int, *vectors: Stored) -> Stored:
-        made = self._per_shard(lambda rows, *own: as_vector(rows, function(rows, *own)), vectors)
-        return Stored(materialize(made), width)
+    return _singly(heads.mapPartitionsWithIndex(padded))
 
-    def total(self, function: Callable, *vectors: Stored) -> np.ndarray:
-        def numbered(rows: np.ndarray, *own: np.ndarray) -> pa.Table:
-            result = function(rows, *own)
-            return as_vector(np.arange(len(result)), result[:, None])
 
-        sums = summed(self._per_shard(numbered, vectors), 1).toArrow()
-        return aligned(sums, np.arange(sums.num_rows), 1)[:, 0]
+def _zip_with(function: Callable, *alike: RDD) -> RDD:
+    """Apply `function` to the items that lie at the same place in each of `alike`."""
+    n_pairs = len(alike) - 1
 
-    def gather(self, blocks: DataFrame, compute: Compute, weights: Stored) -> Stored:
-        width = weights.width
+    def run(nested: Any) -> Any:
+        items = [nested]
+        for _ in range(n_pairs):
+            items[:1] = items[0]
+        return function(*items)
 
-        def run(packed: pa.Table, found: pa.Table) -> pa.Table:
-            block = pickle.loads(packed["content"][0].as_buffer())
-            return as_vector(block.rows, compute(block, aligned(found, block.rows, width)))
+    return reduce(RDD.zip, map(_singly, alike)).map(run)
 
-        requests = blocks.selectExpr("block AS asker", "explode(rows) AS row")
-        answers = requests.join(weights.table, "row").groupBy("asker")
-        partial = blocks.drop("rows").groupBy("block").cogroup(answers).applyInArrow(run, VECTOR)
-        return Stored(materialize(summed(partial, width)), width)
 
-    def _per_shard(self, function: Callable, vectors: tuple[Stored, ...]) -> DataFrame:
-        widths = [vector.width for vector in vectors]
+def _singly(items: RDD) -> RDD:
+    """Pickle large items one by one; `zip` would otherwise hold them in batches of a hundred."""
+    return items._reserialize(BatchedSerializer(CPickleSerializer(), 1))
 
-        def run(shard: pa.Table) -> pa.Table:
-            rows = np.unique(shard["row"].to_numpy())
-            parts = (shard.filter(pc.equal(shard["tag"], tag)) for tag in range(len(widths)))
-            return function(rows, *(aligned(part, rows, w) for part, w in zip(parts, widths)))
 
-        shard = f"pmod(xxhash64(row), {self._n_shards}) AS shard"
-        tagged = [v.table.selectExpr("*", shard, f"{tag} AS tag") for tag, v in enumerate(vectors)]
-        return reduce(DataFrame.union, tagged).groupBy("shard").applyInArrow(run, VECTOR)
+def _stored(items: RDD) -> RDD:
+    """Compute `items` into the shared folder, and let go of all that they were made from."""
+    items = _singly(items)
+    items.checkpoint()
+    # A checkpoint is written after the first job. One without tasks computes nothing twice.
+    items.context.runJob(items, list, [])
+    return RDD(items._jrdd, items.context, items._jrdd_deserializer)
 
 
 WeightPlan = BroadcastWeights | TableWeights
-Vector = np.ndarray | Stored
+Vector = np.ndarray | RDD
+Samples = DataFrame | Routed
 
 
 def choose_plan(keys: DataFrame, n_keys: int, n_requests: int, width: int) -> WeightPlan:
@@ -157,4 +313,4 @@ def choose_plan(keys: DataFrame, n_keys: int, n_requests: int, width: int) -> We
     spark, n_bytes = keys.sparkSession, 8 * n_keys * (width + 1)
     if n_bytes <= min(BROADCAST_BYTES.of(spark), MODEL_BYTES.of(spark) / WORKING_VECTORS):
         return BroadcastWeights(keys, n_requests)
-    return TableWeights(math.ceil(n_keys * width * WORKING_VECTORS / (8 * BLOCK_KEYS.of(spark))))
+    return TableWeights(keys, n_keys, math.ceil(8 * BLOCK_KEYS.of(spark) / width))
