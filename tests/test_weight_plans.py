@@ -70,3 +70,12 @@ def test_a_partition_that_uses_too_many_weights_is_divided(sharded, blocks, monk
     assert sorted(samples.counts) == [1, 1, 2]
     sums = plan.gather(samples, lambda _, given: given, weights)
     np.testing.assert_array_equal(weight_plans.aligned(plan.table(sums).toArrow(), ROWS, 2), SUMS)
+
+
+def test_arithmetic_on_stored_vectors_needs_no_shuffle(spark, sharded):
+    plan, weights = sharded
+    with stages_by_job(spark) as stages:
+        doubled = plan.apply(lambda _, a, b: a + b, 2, weights, weights)
+        products = plan.total(lambda _, a, b: (a * b).sum(axis=0), weights, doubled)
+    assert max(stages) == 1
+    np.testing.assert_array_equal(products, 2 * (WEIGHTS**2).sum(axis=0))
