@@ -87,3 +87,10 @@ def test_a_batch_holds_a_bounded_number_of_keys(spark, rows, squares, either_pla
 def test_few_keys_are_found_in_a_long_column():
     among = pa.chunked_array([["a", None, "b", "b"], [*"cdefghijk"]])
     assert find(pa.array(["k", None, "b", "?", "k"]), among).tolist() == [12, -1, 2, -1, 12]
+
+
+def test_batches_do_not_grow_with_a_broadcast_table(spark, rows, squares):
+    table = SideTable(squares, ["key"], n_bytes=BROADCAST_BYTES.of(spark))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        sizes = table.map(rows, lambda batch, _: {"n": [len(batch)]}, "n int", lambda own: own, 1)
+        assert max(as_tuples(sizes)) <= (100,)
