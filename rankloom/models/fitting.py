@@ -74,9 +74,8 @@ class Fit:
         self._blocks = blocks.drop("squares")
         uses = blocks.selectExpr("inline(arrays_zip(rows, squares)) AS (row, squares)")
         squares = "array(sum(squares[0]), sum(squares[1])) AS squares"
-        self._used = materialize(sql.aggregate(uses, ["row"], squares, "count(*) AS n_blocks"))
-        n_keys, n_requests = self._used.selectExpr("count(*)", "sum(n_blocks)").collect()[0]
-        self._plan = choose_plan(self._used.select("row"), n_keys, n_requests, self._width)
+        self._used = materialize(sql.aggregate(uses, ["row"], squares))
+        self._plan = choose_plan(self._used.select("row"), self._used.count(), self._width)
         self._terms = self._plan.load(self._term_table(penalise_bias), 5 * self._width)
 
     def converged(self, max_gap: float | None = None) -> WeightModel:

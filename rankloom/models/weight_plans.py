@@ -35,6 +35,10 @@ from rankloom.tasks import map_batches
 VECTOR = "row bigint, vector array<double>"
 # No solver works with more vectors of the weights' size than this.
 WORKING_VECTORS = 64
+# The gradients of all tasks are collected as they are only up to this size. Beyond it, executors
+# add them up first, about so many bytes in each task.
+COLLECTED_BYTES = 2**20
+SUMMED_BYTES = 2**24
 # Tasks that use this share of the weights pick theirs from the stored shards, without a shuffle.
 SCANNED_SHARE = 1 / 16
 # Rows are scattered over the shards by multiplication modulo a prime.
@@ -65,8 +69,8 @@ def summed(partial: DataFrame, width: int) -> DataFrame:
 class BroadcastWeights:
     """Vectors of a measured, small size are arrays, and the samples never move."""
 
-    def __init__(self, keys: DataFrame, n_requests: int):
-        self._spark, self._n_requests = keys.sparkSession, n_requests
+    def __init__(self, keys: DataFrame):
+        self._spark = keys.sparkSession
         self._rows = np.sort(keys.toArrow()["row"].to_numpy())
 
     def load(self, table: DataFrame, width: int) -> np.ndarray:
@@ -81,26 +85,29 @@ class BroadcastWeights:
     def total(self, function: Callable, *vectors: np.ndarray) -> np.ndarray:
         return function(self._rows, *vectors)
 
-    def attach(self, blocks: DataFrame) -> DataFrame:
-        return blocks
+    def attach(self, blocks: DataFrame) -> RDD:
+        """As items of their own, blocks reach a task one by one and not a whole batch at once."""
+        return _contents(blocks)
 
-    def gather(self, blocks: DataFrame, compute: Compute, weights: np.ndarray) -> np.ndarray:
-        shared, width = self._spark.sparkContext.broadcast((self._rows, weights)), weights.shape[1]
+    def gather(self, samples: RDD, compute: Compute, weights: np.ndarray) -> np.ndarray:
+        shared = self._spark.sparkContext.broadcast((self._rows, weights))
+        n_bytes = samples.getNumPartitions() * weights.nbytes
+        n_parts = math.ceil(n_bytes / SUMMED_BYTES)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(blocks: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
             rows, given = shared.value
-            total, used = np.zeros_like(given), np.zeros(len(rows), bool)
-            for content in (content for batch in batches for content in batch["content"]):
-                block = pickle.loads(content.as_buffer())
+            total = np.zeros_like(given)
+            for block in blocks:
                 places = np.searchsorted(rows, block.rows)
                 total[places] += compute(block, given[places])
-                used[places] = True
-            yield from as_vector(rows[used], total[used]).to_batches()
+            return enumerate(np.array_split(total, n_parts))
 
-        partial = blocks.select("content").mapInArrow(run, VECTOR)
-        few = 8 * (width + 1) * self._n_requests <= BROADCAST_BYTES.of(self._spark)
+        partial = samples.mapPartitions(run)
         try:
-            return self.load(partial if few else summed(partial, width), width)
+            if n_bytes <= COLLECTED_BYTES:
+                return partial.values().reduce(np.add)
+            sums = partial.reduceByKey(np.add, n_parts, int).collectAsMap()
+            return np.concatenate([sums[part] for part in range(n_parts)])
         finally:
             shared.destroy()
 
@@ -305,12 +312,12 @@ def _stored(items: RDD) -> RDD:
 
 WeightPlan = BroadcastWeights | TableWeights
 Vector = np.ndarray | RDD
-Samples = DataFrame | Routed
+Samples = RDD | Routed
 
 
-def choose_plan(keys: DataFrame, n_keys: int, n_requests: int, width: int) -> WeightPlan:
-    """The plan for the rows `keys`, which the blocks together ask for `n_requests` times."""
+def choose_plan(keys: DataFrame, n_keys: int, width: int) -> WeightPlan:
+    """The plan for the `n_keys` rows `keys`, each with `width` weights."""
     spark, n_bytes = keys.sparkSession, 8 * n_keys * (width + 1)
     if n_bytes <= min(BROADCAST_BYTES.of(spark), MODEL_BYTES.of(spark) / WORKING_VECTORS):
-        return BroadcastWeights(keys, n_requests)
+        return BroadcastWeights(keys)
     return TableWeights(keys, n_keys, math.ceil(8 * BLOCK_KEYS.of(spark) / width))

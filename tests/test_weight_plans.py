@@ -6,6 +6,7 @@ from uuid import uuid4
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from rankloom.models import weight_plans
 from rankloom.models.blocks import Block
@@ -79,3 +80,18 @@ def test_arithmetic_on_stored_vectors_needs_no_shuffle(spark, sharded):
         products = plan.total(lambda _, a, b: (a * b).sum(axis=0), weights, doubled)
     assert max(stages) == 1
     np.testing.assert_array_equal(products, 2 * (WEIGHTS**2).sum(axis=0))
+
+
+def test_a_broadcast_gradient_is_collected_once_and_not_per_task(keys, blocks, monkeypatch):
+    plan, sizes, collect = weight_plans.BroadcastWeights(keys), [], RDD.collect
+
+    def measured(items):
+        found = collect(items)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    samples, weights = plan.attach(blocks.repartition(4)), np.tile(WEIGHTS, 5000)
+    sums = plan.gather(samples, lambda _, given: given, weights)
+    np.testing.assert_array_equal(sums, np.tile(SUMS, 5000))
+    assert weights.nbytes <= sum(sizes) < 1.1 * weights.nbytes
