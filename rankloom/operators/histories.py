@@ -63,22 +63,26 @@ def with_item_attributes(
     table = items.where("item_index != 0").select("item_index", *attributes.values())
     added = [StructField(n, ArrayType(table.schema[c].dataType)) for n, c in attributes.items()]
 
-    def compute(batch: pa.Table, found: pa.Table) -> Columns:
-        shape, ids = Ragged.of(batch[id_list])
-        at = find(ids, found["item_index"]) % (found.num_rows + 1)
-        columns = columns_of(batch)
+    def prepare(found: pa.Table) -> tuple[pa.ChunkedArray, Columns]:
+        filled = {}
         for name, attribute in attributes.items():
             values = found[attribute]
             nothing = pa.array([[] if pa.types.is_list(values.type) else 0], values.type)
-            filled = pa.chunked_array([*values.fill_null(nothing[0]).chunks, nothing])
-            columns[name] = shape.lists(filled.combine_chunks().take(at))
-        return columns
+            chunks = [*values.fill_null(nothing[0]).chunks, nothing]
+            filled[name] = pa.chunked_array(chunks).combine_chunks()
+        return found["item_index"], filled
+
+    def compute(batch: pa.Table, side: tuple[pa.ChunkedArray, Columns]) -> Columns:
+        (known, filled), (shape, ids) = side, Ragged.of(batch[id_list])
+        at = find(ids, known) % (len(known) + 1)
+        return columns_of(batch) | {name: shape.lists(v.take(at)) for name, v in filled.items()}
 
     def wanted(blocks: DataFrame) -> DataFrame:
         return blocks.selectExpr("_block", f"explode({id_list}) AS item_index")
 
     schema = StructType([*rows.schema, *added])
-    return SideTable(table, ["item_index"]).map(rows, compute, schema, wanted, width)
+    side = SideTable(table, ["item_index"])
+    return side.map(rows, compute, schema, wanted, width, prepare=prepare)
 
 
 def assemble_inputs(

@@ -94,3 +94,16 @@ def test_batches_do_not_grow_with_a_broadcast_table(spark, rows, squares):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         sizes = table.map(rows, lambda batch, _: {"n": [len(batch)]}, "n int", lambda own: own, 1)
         assert max(as_tuples(sizes)) <= (100,)
+
+
+def test_a_task_prepares_a_broadcast_table_once(spark, rows, squares):
+    calls = []
+    counted = SideTable(squares, ["key"]).map(
+        rows.coalesce(1),
+        lambda batch, side: {"n_calls": [len(calls)]},
+        "n_calls int",
+        lambda blocks: blocks,
+        BLOCK_KEYS.of(spark) // 1000,
+        prepare=lambda side: calls.append(side),
+    )
+    assert as_tuples(counted) == [(1,)] * (N_ROWS // 1000)
