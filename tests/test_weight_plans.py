@@ -95,3 +95,9 @@ def test_a_broadcast_gradient_is_collected_once_and_not_per_task(keys, blocks, m
     sums = plan.gather(samples, lambda _, given: given, weights)
     np.testing.assert_array_equal(sums, np.tile(SUMS, 5000))
     assert weights.nbytes <= sum(sizes) < 1.1 * weights.nbytes
+
+
+def test_a_task_receives_its_blocks_as_single_items(keys, blocks):
+    samples = weight_plans.BroadcastWeights(keys).attach(blocks)
+    received = samples.map(lambda block: block.rows.tolist()).collect()
+    assert sorted(received) == sorted(rows.tolist() for rows in USED)
