@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -206,12 +206,12 @@ class Checkpoint:
         categoricals, numericals, width = self.categoricals, self.numericals, 1 + self.n_factors
         bias, unknown, per_unit = self._field_rows
 
-        def on_batch(batch: pa.Table, side: pa.Table) -> Columns:
-            tables = by_feature(side, categoricals)
+        def on_batch(batch: pa.Table, tables: dict[str, pa.Table]) -> Columns:
             looked_up = np.empty((len(categoricals), batch.num_rows, width))
             for i, name in enumerate(categoricals):
-                known = np.vstack([to_matrix(tables[name]["row"], width), unknown[i]])
-                looked_up[i] = known[find(batch[name], tables[name]["token"])]
+                at = find(batch[name], tables[name]["token"])
+                looked_up[i] = unknown[i]
+                looked_up[i, at >= 0] = to_matrix(tables[name]["row"].take(at[at >= 0]), width)
             values = np.empty((len(numericals), batch.num_rows))
             for i, name in enumerate(numericals):
                 values[i] = batch[name].to_numpy()
@@ -232,7 +232,8 @@ class Checkpoint:
 
         needed = samples.selectExpr(*map(sql.quote, [*keep, *categoricals, *numericals]))
         schema = StructType([*(needed.schema[name] for name in keep), *as_struct(columns)])
-        return self._token_rows.map(needed, on_batch, schema, wanted, len(categoricals))
+        side, prepare = self._token_rows, partial(by_feature, features=categoricals)
+        return side.map(needed, on_batch, schema, wanted, len(categoricals), prepare=prepare)
 
 
 def read_layers(mlp_weights: DataFrame, n_inputs: int) -> list[tuple[np.ndarray, np.ndarray]]:

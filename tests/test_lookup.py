@@ -107,3 +107,10 @@ def test_a_task_prepares_a_broadcast_table_once(spark, rows, squares):
         prepare=lambda side: calls.append(side),
     )
     assert as_tuples(counted) == [(1,)] * (N_ROWS // 1000)
+
+
+def test_rows_with_few_keys_still_come_in_small_blocks(spark, squares, as_if_large):
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("id % 500 AS key")
+    table = SideTable(squares, ["key"])
+    sizes = table.map(rows, lambda batch, _: {"n": [len(batch)]}, "n int", lambda own: own, 1)
+    assert as_tuples(sizes) == [(10_000,)] * 3
