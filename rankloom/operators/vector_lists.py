@@ -27,11 +27,24 @@ RUN_ENTRIES = 2**15
 
 @dataclass
 class Catalogue:
-    """The vectors at hand in a task. The last row is zeros and stands in for missing ones."""
+    """The vectors that a batch uses. The last row is zeros and stands in for missing ones."""
 
     matrix: np.ndarray
     _derived: dict = field(default_factory=dict)
 
+    @classmethod
+    def of(
+        cls, vectors: pa.ChunkedArray, dim: int, *slots: np.ndarray
+    ) -> tuple[Catalogue, list[np.ndarray]]:
+        """Only the `vectors` that `slots` point to, and the slots among those. -1 stays -1."""
+        is_used = np.zeros(len(vectors) + 1, bool)
+        for some in slots:
+            is_used[some] = True
+        used = np.flatnonzero(is_used[:-1])
+        places = np.full(len(is_used), -1, np.int32)
+        places[used] = np.arange(len(used))
+        return cls(with_zero_row(to_matrix(vectors.take(used), dim))), [places[s] for s in slots]
+
     def derived(self, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """`function(matrix)`, computed once for all runs."""
         if function not in self._derived:
@@ -116,13 +129,13 @@ class VectorLists:
         dim, has_target = self.dim, "target" in self.rows.columns
 
         def on_batch(batch: pa.Table, side: pa.Table) -> Columns:
-            catalogue = Catalogue(with_zero_row(to_matrix(side["vector"], dim)))
             shape, entries = Ragged.of(batch["entries"])
             slots = find(entries, side["key"])
+            targets = find(batch["target"], side["key"]) if has_target else slots[:0]
+            catalogue, (slots, targets) = Catalogue.of(side["vector"], dim, slots, targets)
             found = slots >= 0
             if pa.types.is_integer(entries.type):
                 found &= entries.fill_null(0).to_numpy() != 0
-            targets = find(batch["target"], side["key"]) if has_target else None
             results = []
             for start, end in shape.runs(RUN_ENTRIES):
                 own = slice(shape.offsets[start], shape.offsets[end])
