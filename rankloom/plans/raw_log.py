@@ -30,6 +30,8 @@ from rankloom.storage import Location, publishing, require_apart, require_settin
 # Files hold as many rows as keeps all cores busy, within these bounds.
 MIN_FILE_ROWS = 1_000
 MAX_FILE_ROWS = 200_000
+# A task sorts at most about this many values, counting every list as full.
+MAX_SORTED_VALUES = 2**26
 
 DenseProfiles = Mapping[str, Mapping[str, Any]]
 
@@ -76,7 +78,9 @@ def prepare_raw_log(
         dense = _dense_profiles(log, layout)
         sizes = ratio_sizes(log.count(), train_ratio, valid_ratio)
 
-        timed = _clean(_in_time_order(_cut_lists(log, layout, dense), layout, sizes), layout, dense)
+        cut = _cut_lists(log, layout, dense)
+        ordered = _in_time_order(cut, layout, sizes, _row_values(layout, dense))
+        timed = _clean(ordered, layout, dense)
         flat = timed.drop("log_time")
         unfinished = {split: at for split, at in targets.items() if not at.is_finished()}
         write_splits(flat, folder, unfinished, max_file_rows=MAX_FILE_ROWS)
@@ -111,7 +115,16 @@ def _cut_lists(log: DataFrame, layout: RawLayout, dense: DenseProfiles) -> DataF
     return sql.with_columns(log, {c: lists.last_n(sql.quote(c), layout.max_len) for c in cut})
 
 
-def _in_time_order(log: DataFrame, layout: RawLayout, sizes: Sequence[int]) -> DataFrame:
+def _row_values(layout: RawLayout, dense: DenseProfiles) -> int:
+    """The most values that a row holds once its lists are cut."""
+    widths = [p["max_dim"] if p["kind"] == "fixed" else layout.max_len for p in dense.values()]
+    n_single = len([layout.time, layout.label_type, *layout.entities, *layout.scalars])
+    return n_single + len(layout.id_lists) * layout.max_len + sum(widths)
+
+
+def _in_time_order(
+    log: DataFrame, layout: RawLayout, sizes: Sequence[int], row_values: int
+) -> DataFrame:
     """Add the split, with the rows in sorted partitions that follow each other in time.
 
     Only the borders of the splits are ranked exactly. The other cuts come from a sample of the
@@ -119,7 +132,8 @@ def _in_time_order(log: DataFrame, layout: RawLayout, sizes: Sequence[int]) -> D
     """
     n_rows = sum(sizes)
     per_core = math.ceil(n_rows / log.sparkSession.sparkContext.defaultParallelism)
-    file_rows = min(max(per_core, MIN_FILE_ROWS), MAX_FILE_ROWS)
+    sortable = math.ceil(MAX_SORTED_VALUES / row_values)
+    file_rows = min(max(per_core, MIN_FILE_ROWS), MAX_FILE_ROWS, sortable)
     n_slices = min(max(math.ceil(n_rows / file_rows), 1), MAX_SLICES // 2)
     firsts = {s: first for s, first, n in zip(SPLITS, accumulate(sizes, initial=1), sizes) if n}
 

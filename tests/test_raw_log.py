@@ -128,3 +128,14 @@ def test_a_declared_log_without_a_key_keeps_equal_rows(spark, tmp_path, either_p
         prepare("untimed", time="when")
     with pytest.raises(ValueError, match="other settings"):
         prepare("whole", positive_type=1)
+
+
+def test_wide_rows_are_sorted_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_log, "MAX_SORTED_VALUES", 10_000)
+    ids = [f"id AS {name}" for name in ("row_id", "event_time", "user_id", "item_id")]
+    layout = RawLayout(scalars=[], id_lists=["ids"], dense_lists={}, paired_ids={}, max_len=96)
+    source = str(tmp_path / "log")
+    spark.range(1000).selectExpr(*ids, "2 AS label_type", "array(id) AS ids").write.parquet(source)
+    timed = raw_log.prepare_raw_log(spark, source, str(tmp_path / "prepared"), layout).timed
+    tasks = timed.rdd.map(lambda row: row.row_id).glom().collect()
+    assert sum(tasks, []) == list(range(1000)) and max(map(len, tasks)) < 200
