@@ -3,6 +3,9 @@
 The rows are packed into blocks once, in the shared folder. A step is one Spark job: every block
 computes its gradient, and those are summed by weight row. Only rows that some sample uses are
 trained, since the penalty alone would leave the others at 0. Each label has weights of its own.
+
+In every step, a partition sends sums for each weight row that it uses. With factors those are many,
+so the samples of such a large model are first clustered, which leaves a rare id in few partitions.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from rankloom.models.inputs import InputLayout
 from rankloom.models.settings import ModelSettings, Penalty
 from rankloom.models.solvers import Descent, Terms, minimise
 from rankloom.models.weight_model import WeightModel
-from rankloom.models.weight_plans import Samples, Vector, choose_plan, summed
+from rankloom.models.weight_plans import Samples, Vector, choose_plan, is_small, summed
 from rankloom.storage import materialize
 from rankloom.tasks import Columns, map_batches
 
@@ -70,6 +73,9 @@ class Fit:
         self._measure(packed)
         self._given = self._carried_over() if earlier else self._pretrained(pretrained or {})
 
+        max_rows = min(self._layout.n_rows, self._n_samples * self._layout.inputs_per_row)
+        if self.settings.n_factors and not is_small(packed.sparkSession, max_rows, self._width):
+            packed = self._layout.clustered(packed)
         blocks = _pack_blocks(packed, self._layout, self._centres, settings)
         self._blocks = blocks.drop("squares")
         uses = blocks.selectExpr("inline(arrays_zip(rows, squares)) AS (row, squares)")

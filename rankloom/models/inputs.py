@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate, groupby
 
@@ -20,6 +21,8 @@ from rankloom.models.settings import ModelSettings
 SUMMARY_VALUES = 3
 # The values of a sequence's `feature_encoder`, and whether each takes the mean or else the sum.
 POOLINGS = {"MaskedAveragePooling": True, "MaskedSumPooling": False}
+# A task that clusters samples sorts about this many of their ids and values at most.
+SORTED_INPUTS = 2**25
 
 
 class InputLayout:
@@ -43,8 +46,8 @@ class InputLayout:
         self.n_values, self.bias_row = len(owners), -1 - len(owners)
 
         sizes = {name: f.vocab_size for f in self.fields for name in (f.name, f.owner)}
-        *starts, n_rows = accumulate(sizes.values(), initial=0)
-        if n_rows >= 2**63:
+        *starts, self.n_rows = accumulate(sizes.values(), initial=0)
+        if self.n_rows >= 2**63:
             raise ValueError("the vocabularies span more ids than a bigint holds; remap them")
         self.first_row = dict(zip(sizes, starts))
 
@@ -83,6 +86,23 @@ class InputLayout:
         )
         return sql.with_columns(packed, {"_values": lists.clean_floats("_values")})
 
+    def clustered(self, packed: DataFrame) -> DataFrame:
+        """The same packed rows, with like histories side by side.
+
+        Histories that overlap mostly have the same highest known id, which in a fitted vocabulary
+        is a rare one. The rows of a frequent id, or of none, are divided by their content.
+        """
+        histories = [f for f in self.fields if f.type == "sequence" and f.max_len != 1]
+        if not histories:
+            return packed
+        field = max(histories, key=lambda history: history.vocab_size)
+        known = f"array_remove(_ids[{self.fields.index(field)}], {field.vocab_size - 1}L)"
+        keyed = packed.selectExpr("*", f"array_max({known}) AS _anchor", "xxhash64(*) AS _content")
+        n_inputs = packed.selectExpr("sum(size(flatten(_ids)) + size(_values))").collect()[0][0]
+        n_tasks = max(packed.rdd.getNumPartitions(), math.ceil(n_inputs / SORTED_INPUTS))
+        dealt = keyed.repartitionByRange(n_tasks, "_anchor", "_content")
+        return dealt.sortWithinPartitions("_anchor", "_content").select(*packed.columns)
+
     def wanted_rows(self, packed: DataFrame, keep: str) -> DataFrame:
         """One (keep, row) pair for each weight row that packed rows use."""
         own, shared = (sql.literal(self._offsets(kind).tolist()) for kind in ("name", "owner"))

@@ -16,13 +16,14 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.serializers import BatchedSerializer, CPickleSerializer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -160,9 +161,7 @@ class TableWeights:
         n_shards, contents = self._n_shards, _contents(blocks)
         needs, counts, sizes = _needs(contents)
         if max(sizes) > self._task_rows:
-            n_requests = blocks.selectExpr("sum(size(rows))").collect()[0][0]
-            n_tasks = min(math.ceil(n_requests / self._task_rows), sum(counts))
-            contents = _stored(_contents(blocks.repartition(n_tasks)))
+            contents = _stored(_contents(_divided(blocks, counts, self._task_rows)))
             needs, counts, sizes = _needs(contents)
 
         def requests(number: int, own: Iterable) -> Iterator:
@@ -248,20 +247,45 @@ def _contents(packed: DataFrame) -> RDD:
     return packed.select("content").rdd.map(lambda row: pickle.loads(row[0]))
 
 
+def _merged(parts: list[np.ndarray]) -> np.ndarray:
+    rows = np.sort(np.concatenate(parts))
+    return np.delete(rows, np.flatnonzero(rows[1:] == rows[:-1]))
+
+
+def _divided(blocks: DataFrame, counts: Sequence[int], max_rows: int) -> DataFrame:
+    """Cut partitions of `counts` blocks into the fewest runs that each use `max_rows` at most.
+
+    Neighbouring blocks stay together, since the rows that they share are then exchanged once.
+    """
+
+    def lengths(own: Iterable[Block]) -> Iterator[int]:
+        rows, length = np.empty(0, np.int64), 0
+        for block in own:
+            rows = _merged([rows, block.rows])
+            if length and len(rows) > max_rows:
+                yield length
+                rows, length = block.rows, 0
+            length += 1
+        if length:
+            yield length
+
+    ends = list(accumulate(_contents(blocks).mapPartitions(lengths).collect()))
+    first = f"{sql.literal([0, *accumulate(counts)])}[spark_partition_id()]"
+    placed = blocks.selectExpr("*", f"{first} + monotonically_increasing_id() % {2**33} AS _place")
+    run = F.expr(f"size(filter({sql.literal(ends)}, e -> e <= _place))")
+    return placed.withColumn("_run", run).repartitionById(len(ends), "_run")
+
+
 def _needs(blocks: RDD) -> tuple[RDD, Sequence[int], Sequence[int]]:
     """Each partition's number of blocks with its distinct rows, and how many it has of both."""
 
-    def merged(parts: list[np.ndarray]) -> np.ndarray:
-        rows = np.sort(np.concatenate(parts))
-        return np.delete(rows, np.flatnonzero(rows[1:] == rows[:-1]))
-
     def run(own: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
         parts, count = [np.empty(0, np.int64)], 0
         for count, block in enumerate(own, 1):
             parts.append(block.rows)
             if sum(map(len, parts)) > 2 * len(parts[0]):
-                parts = [merged(parts)]
-        yield count, merged(parts)
+                parts = [_merged(parts)]
+        yield count, _merged(parts)
 
     needs = _stored(blocks.mapPartitions(run))
     counts, sizes = zip(*needs.mapValues(len).collect())
@@ -315,9 +339,15 @@ Vector = np.ndarray | RDD
 Samples = RDD | Routed
 
 
+def is_small(spark: SparkSession, n_keys: float, width: int) -> bool:
+    """Whether `n_keys` rows of `width` weights can be held whole, and broadcast in every step."""
+    limit = min(BROADCAST_BYTES.of(spark), MODEL_BYTES.of(spark) / WORKING_VECTORS)
+    return 8 * n_keys * (width + 1) <= limit
+
+
 def choose_plan(keys: DataFrame, n_keys: int, width: int) -> WeightPlan:
     """The plan for the `n_keys` rows `keys`, each with `width` weights."""
-    spark, n_bytes = keys.sparkSession, 8 * n_keys * (width + 1)
-    if n_bytes <= min(BROADCAST_BYTES.of(spark), MODEL_BYTES.of(spark) / WORKING_VECTORS):
+    spark = keys.sparkSession
+    if is_small(spark, n_keys, width):
         return BroadcastWeights(keys)
     return TableWeights(keys, n_keys, math.ceil(8 * BLOCK_KEYS.of(spark) / width))

@@ -1,5 +1,6 @@
 """Gradients, convergence, and the independence of a trained model from how it was computed."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -138,3 +139,19 @@ def test_two_parts_learnt_in_turn_come_close_to_the_whole(rows):
     expected = predictions(whole, rows)
     gaps = [abs(predictions(model, rows) - expected).mean() for model in (both, belief.model)]
     assert gaps[0] < min(0.04, gaps[1] / 2)
+
+
+def test_the_samples_that_share_a_history_use_its_weights_in_one_task(spark, as_if_large):
+    seen = FeatureSpec("seen", "sequence", vocab_size=402, max_len=5)
+    # Each partition shows all hundred users, and as many visitors with only the unknown id.
+    visits = spark.range(0, 800, 1, 4).selectExpr(
+        "concat(if(id % 200 < 100, sequence(id % 100 * 4 + 1, id % 100 * 4 + 4), array()),"
+        " array(401L)) AS seen",
+        "double(id) AS price",
+        "double(id % 2) AS y",
+    )
+    features = FeatureMap("visits", (seen, FEATURES["price"]), ("y",))
+    blocks = Fit(visits, features, ModelSettings("FM", embedding_dim=2))._blocks.collect()
+    assert 400 <= sum(0 < row < 401 for block in blocks for row in block.rows) <= 412
+    sizes = [len(pickle.loads(block.content).labels) for block in blocks]
+    assert sum(sizes) == 800 and max(sizes) < 300

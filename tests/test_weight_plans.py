@@ -73,6 +73,15 @@ def test_a_partition_that_uses_too_many_weights_is_divided(sharded, blocks, monk
     np.testing.assert_array_equal(weight_plans.aligned(plan.table(sums).toArrow(), ROWS, 2), SUMS)
 
 
+def test_a_division_keeps_the_blocks_that_share_weights_together(spark, sharded, monkeypatch):
+    plan, _ = sharded
+    monkeypatch.setattr(plan, "_task_rows", 30)
+    used = [ROWS[:30]] * 4 + [ROWS[30:]] * 4
+    packed = [(rows.tolist(), pickle.dumps(Block(rows, None, [], None))) for rows in used]
+    part = local_table(spark, packed, "rows array<bigint>, content binary").coalesce(1).rdd
+    assert list(plan.attach(materialize(part.union(part).toDF())).counts) == [4, 4, 4, 4]
+
+
 def test_arithmetic_on_stored_vectors_needs_no_shuffle(spark, sharded):
     plan, weights = sharded
     with stages_by_job(spark) as stages:
