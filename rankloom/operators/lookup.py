@@ -201,8 +201,13 @@ def _shares(rows: DataFrame, key_hash: str) -> str:
 
 
 def by_feature(side: pa.Table, features: Sequence[str]) -> dict[str, pa.Table]:
-    """The rows of a (feature, token, ...) batch for each of `features`."""
+    """The rows of a (feature, token, ...) batch for each of `features`.
+
+    A batch that is all one feature's is not copied, as it may be a whole broadcast vocabulary.
+    """
     names = list(dict.fromkeys(features))
+    if len(names) == 1 and side["feature"].unique().to_pylist() == names:
+        return {names[0]: side.drop_columns("feature")}
     slots = find(side["feature"], pa.array(names, pa.string()))
     order = np.argsort(slots, kind="stable")
     edges = np.searchsorted(slots[order], np.arange(len(names) + 1))

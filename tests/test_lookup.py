@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankloom.functions.ragged import find
-from rankloom.operators.lookup import SideTable, TokenTable
+from rankloom.operators.lookup import SideTable, TokenTable, by_feature
 from rankloom.session import BLOCK_KEYS, BROADCAST_BYTES
 from rankloom.tasks import local_table
 from tests.support import as_tuples, physical_plan, session_settings
@@ -114,3 +114,12 @@ def test_rows_with_few_keys_still_come_in_small_blocks(spark, squares, as_if_lar
     table = SideTable(squares, ["key"])
     sizes = table.map(rows, lambda batch, _: {"n": [len(batch)]}, "n int", lambda own: own, 1)
     assert as_tuples(sizes) == [(10_000,)] * 3
+
+
+def test_the_vocabulary_of_a_single_feature_is_not_copied():
+    side = pa.table({"feature": ["item"] * 3, "token": [*"abc"], "idx": [1, 2, 3]})
+    own = by_feature(side, ["item", "item"])["item"]
+    assert own.equals(side.drop_columns("feature"))
+    assert own["idx"].chunk(0).buffers()[1].address == side["idx"].chunk(0).buffers()[1].address
+    mixed = side.set_column(0, "feature", [["item", "user", "item"]])
+    assert by_feature(mixed, ["item"])["item"]["idx"].to_pylist() == [1, 3]
