@@ -2,30 +2,49 @@
 
 A linear model first reduces each field, whatever its vocabulary, to its term of the logit. A
 network per label then learns how those terms interact.
+
+Spark ML starts, stores and applies the networks. Their gradients are summed over stored blocks with
+NumPy, whose matrix products are much faster than those of a JVM without a native BLAS.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.features.feature_map import FeatureMap
+from rankloom.functions.ragged import to_matrix
+from rankloom.models.blocks import sigmoid
 from rankloom.models.fitting import Fit, trainable
+from rankloom.models.line_search import descend
 from rankloom.models.settings import ModelSettings
 from rankloom.models.weight_model import WeightModel
 from rankloom.storage import Location, materialize, publishing
+from rankloom.tasks import unpickled
 
-# Spark ML gives each stack of this many rows the same weight, also a partition's short last one.
+# As in Spark ML, each stack of this many rows weighs the same, also a partition's short last one.
 STACK_ROWS = 128
+# A block is small enough for the processor's cache, and a task large enough to repay its start.
+BLOCK_ROWS = 8 * STACK_ROWS
+TASK_ROWS = 2**17
+# The logit is the second output less the first.
+CONTRAST = np.array([-1.0, 1.0])
 # The terms of a logit are small. Stretched by this, they reach the bends of sigmoid units.
 INPUT_GAIN = 4
 
@@ -69,6 +88,46 @@ def load_model(folder: Location) -> Model:
     return FeedForwardModel(linear, [*map(MultilayerPerceptronClassificationModel.load, paths)])
 
 
+@dataclass(frozen=True)
+class Examples:
+    """A block of a network's inputs and labels inside a task, with a row for each sample."""
+
+    inputs: np.ndarray
+    labels: np.ndarray
+
+    def sums(self, layers: Sequence[int], weights: np.ndarray, label: int) -> np.ndarray:
+        """The number of stacks, the sum of their mean log losses, and its gradient, end to end.
+
+        `weights` are laid out as Spark ML's: each layer's matrix, input by input, then its biases.
+        """
+        ends = np.cumsum([(n_in + 1) * n_out for n_in, n_out in pairwise(layers)])
+        affine = [own.reshape(-1, n) for own, n in zip(np.split(weights, ends[:-1]), layers[1:])]
+        signals = [self.inputs]
+        for layer in affine[:-1]:
+            signals.append(_squashed(signals[-1] @ layer[:-1] + layer[-1]))
+        logits = (signals[-1] @ affine[-1][:-1] + affine[-1][-1]) @ CONTRAST
+
+        stack, targets = np.arange(len(logits)) // STACK_ROWS, self.labels[:, label]
+        shares = 1 / np.bincount(stack)[stack]
+        loss = shares @ np.logaddexp(0, (1 - 2 * targets) * logits)
+        errors, parts = np.outer(shares * (sigmoid(logits) - targets), CONTRAST), []
+        for layer, signal in zip(reversed(affine), reversed(signals)):
+            parts[:0] = (signal.T @ errors).ravel(), errors.sum(axis=0)
+            if signal is not self.inputs:
+                errors = errors @ layer[:-1].T
+                errors *= signal
+                errors *= np.subtract(1, signal, out=signal)
+        return np.concatenate([[stack[-1] + 1, loss], *parts])
+
+
+def _squashed(sums: np.ndarray) -> np.ndarray:
+    """The sigmoid of `sums`, in their place."""
+    with np.errstate(over="ignore"):
+        np.exp(np.negative(sums, out=sums), out=sums)
+    sums += 1
+    return np.reciprocal(sums, out=sums)
+
+
 class FeedForwardFit:
     """An epoch is `steps_per_epoch` further L-BFGS steps over all rows. Validation ends training.
 
@@ -81,32 +140,74 @@ class FeedForwardFit:
         self._linear = Fit(rows, feature_map, settings).converged()
         content = feature_map.project(trainable(rows, feature_map))
         keyed = content.withColumn("_place", F.xxhash64("*"))
-        inputs = _inputs(self._linear, keyed, ["_place", *feature_map.labels])
+        inputs = self._linear.explain(keyed, ["_place", *feature_map.labels])
         n_partitions = math.ceil(math.sqrt(self._linear.n_samples / (2 * STACK_ROWS)))
         dealt = inputs.repartition(n_partitions, "_place").sortWithinPartitions("_place")
-        self._examples = materialize(dealt)
-        self._networks = {}
+        self._blocks = _pack_examples(dealt, feature_map.labels, self._linear.n_samples)
+        layout, labels = self._linear.layout, self._linear.labels
+        width = len(labels) * (1 + layout.n_values + len(layout.fields))
+        self._layers = [width, *settings.hidden_units, 2]
+        self._weights = [self._network().weights.toArray()] * len(labels)
 
     def epoch(self, rate: float) -> FeedForwardModel:
         """The line search finds each step's length, so `rate` is not used."""
-        layout, labels, settings = self._linear.layout, self._linear.labels, self.settings
-        width = len(labels) * (1 + layout.n_values + len(layout.fields))
-        for label in labels:
-            estimator = MultilayerPerceptronClassifier(
-                featuresCol="_inputs",
-                labelCol=label,
-                probabilityCol="_odds",
-                predictionCol="",
-                rawPredictionCol="",
-                layers=[width, *settings.hidden_units, 2],
-                blockSize=STACK_ROWS,
-                maxIter=settings.steps_per_epoch,
-                seed=settings.seed,
-            )
-            if label in self._networks:
-                estimator.setInitialWeights(self._networks[label].weights)
-            self._networks[label] = estimator.fit(self._examples)
-        return FeedForwardModel(self._linear, list(self._networks.values()))
+        self._weights = [
+            descend(partial(self._loss, label), weights, self.settings.steps_per_epoch)
+            for label, weights in enumerate(self._weights)
+        ]
+        return FeedForwardModel(self._linear, [*map(self._network, self._weights)])
+
+    def _loss(self, label: int, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean log loss of all stacks, and its gradient."""
+        layers = self._layers
+        sums = self._blocks.map(lambda block: block.sums(layers, weights, label)).treeReduce(np.add)
+        return sums[1] / sums[0], sums[2:] / sums[0]
+
+    def _network(
+        self, weights: np.ndarray | None = None
+    ) -> MultilayerPerceptronClassificationModel:
+        """Spark ML's model with `weights`, or with seeded ones. It takes a fit of no steps."""
+        estimator = MultilayerPerceptronClassifier(
+            featuresCol="_inputs",
+            labelCol="_label",
+            probabilityCol="_odds",
+            predictionCol="",
+            rawPredictionCol="",
+            layers=self._layers,
+            maxIter=0,
+            seed=self.settings.seed,
+        )
+        if weights is not None:
+            estimator.setInitialWeights(Vectors.dense(weights))
+        zeros = array_to_vector(F.array_repeat(F.lit(0.0), self._layers[0]))
+        blank = self._linear.weights.sparkSession.range(1, numPartitions=1)
+        return estimator.fit(blank.withColumns({"_inputs": zeros, "_label": F.lit(0.0)}))
+
+
+def _pack_examples(dealt: DataFrame, labels: Sequence[str], n_rows: int) -> RDD:
+    """Stored `Examples`. Only the last of a dealt partition can end in a short stack."""
+
+    def packed(rows: pa.Table) -> pa.RecordBatch:
+        terms = rows["contributions"]
+        inputs = INPUT_GAIN * to_matrix(terms, len(terms[0]))
+        targets = np.column_stack([rows[label].to_numpy() for label in labels]).astype(float)
+        if not np.isin(targets, (0, 1)).all():
+            raise ValueError("the model DNN needs labels that are 0 or 1")
+        return pa.record_batch({"content": [pickle.dumps(Examples(inputs, targets))]})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*held, batch])
+            while rows.num_rows > BLOCK_ROWS:
+                yield packed(rows[:BLOCK_ROWS])
+                rows = rows[BLOCK_ROWS:]
+            held = rows.to_batches()
+        if held:
+            yield packed(pa.Table.from_batches(held))
+
+    stored = materialize(dealt.mapInArrow(run, "content binary"))
+    return unpickled(stored.coalesce(math.ceil(n_rows / TASK_ROWS)), "content")
 
 
 def _inputs(linear: WeightModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -12,7 +12,8 @@ from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
+from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -94,6 +95,17 @@ def _joined(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
+def unpickled(rows: DataFrame, column: str) -> RDD:
+    """The objects that a binary column holds as pickles, handed to a task one by one.
+
+    The bytes travel as they are. `rows.rdd` would recode them as text and back, in several copies.
+    """
+    spark = rows.sparkSession
+    binary = spark._jvm.org.apache.spark.sql.Encoders.BINARY()
+    pickles = getattr(rows.select(column)._jdf, "as")(binary).javaRDD()
+    return RDD(pickles, spark.sparkContext, CPickleSerializer())
+
+
 def spread(rows: DataFrame, task_bytes: int = 2**18) -> DataFrame:
     """Share a small scan among the cores before work that costs far more than reading it.
 
