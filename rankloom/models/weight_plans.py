@@ -31,7 +31,7 @@ from rankloom.functions import sql
 from rankloom.functions.ragged import from_matrix, to_matrix
 from rankloom.models.blocks import Block
 from rankloom.session import BLOCK_KEYS, BROADCAST_BYTES, MODEL_BYTES
-from rankloom.tasks import map_batches
+from rankloom.tasks import map_batches, unpickled
 
 VECTOR = "row bigint, vector array<double>"
 # No solver works with more vectors of the weights' size than this.
@@ -244,7 +244,7 @@ def _shards_of(rows: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 def _contents(packed: DataFrame) -> RDD:
-    return packed.select("content").rdd.map(lambda row: pickle.loads(row[0]))
+    return unpickled(packed, "content")
 
 
 def _merged(parts: list[np.ndarray]) -> np.ndarray:

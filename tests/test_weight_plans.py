@@ -1,6 +1,7 @@
 """What the weight plans compute, and how much they move for it."""
 
 import pickle
+import tracemalloc
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -110,3 +111,19 @@ def test_a_task_receives_its_blocks_as_single_items(keys, blocks):
     samples = weight_plans.BroadcastWeights(keys).attach(blocks)
     received = samples.map(lambda block: block.rows.tolist()).collect()
     assert sorted(received) == sorted(rows.tolist() for rows in USED)
+
+
+def test_reading_a_block_takes_little_more_than_twice_its_size(spark, keys):
+    ship_package(spark)
+    rows = np.random.default_rng(0).integers(0, 2**62, 500_000)
+    stored = local_table(spark, [(pickle.dumps(Block(rows, None, [], None)),)], "content binary")
+
+    def peak(own):
+        tracemalloc.start()
+        next(own)
+        n_bytes = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return [n_bytes]
+
+    samples = weight_plans.BroadcastWeights(keys).attach(materialize(stored.coalesce(1)))
+    assert rows.nbytes < samples.mapPartitions(peak).max() < 2.5 * rows.nbytes
