@@ -18,7 +18,7 @@ from functools import cached_property, partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from rankloom.features.feature_map import FeatureMap
 from rankloom.functions import numbers, sql
@@ -30,7 +30,7 @@ from rankloom.models.solvers import Descent, Terms, minimise
 from rankloom.models.weight_model import WeightModel
 from rankloom.models.weight_plans import Samples, Vector, choose_plan, is_small, summed
 from rankloom.storage import materialize
-from rankloom.tasks import Columns, map_batches
+from rankloom.tasks import Columns, SharedWork, map_batches
 
 BLOCK_INPUTS = 2**20
 BLOCKS = "step int, rows array<bigint>, squares array<array<double>>, content binary"
@@ -54,6 +54,7 @@ class Fit:
 
     `pretrained` has (idx, embedding) tables by feature, from which factors start. With an `earlier`
     belief, weights start from it and are held to it as firmly as its samples would hold them.
+    Fits on the same rows may have `shared` in common, and then store equal blocks only once.
     """
 
     def __init__(
@@ -64,23 +65,22 @@ class Fit:
         pretrained: Mapping[str, DataFrame] | None = None,
         earlier: Belief | None = None,
         penalise_bias: bool = False,
+        shared: SharedWork | None = None,
     ):
         self.feature_map, self.settings, self._earlier = feature_map, settings, earlier
         self._layout = InputLayout(feature_map, settings)
         self._is_regression = settings.is_regression(len(feature_map.labels))
         self._width = len(feature_map.labels) * (1 + settings.n_factors)
         packed = self._layout.pack(trainable(rows, feature_map), [], feature_map.labels)
-        self._measure(packed)
+        shared = shared or SharedWork()
+        inputs = repr((feature_map, settings.model, settings.relations))
+        self._measure(shared.once(inputs, partial(_means, packed)))
         self._given = self._carried_over() if earlier else self._pretrained(pretrained or {})
 
-        max_rows = min(self._layout.n_rows, self._n_samples * self._layout.inputs_per_row)
-        if self.settings.n_factors and not is_small(packed.sparkSession, max_rows, self._width):
-            packed = self._layout.clustered(packed)
-        blocks = _pack_blocks(packed, self._layout, self._centres, settings)
-        self._blocks = blocks.drop("squares")
-        uses = blocks.selectExpr("inline(arrays_zip(rows, squares)) AS (row, squares)")
-        squares = "array(sum(squares[0]), sum(squares[1])) AS squares"
-        self._used = materialize(sql.aggregate(uses, ["row"], squares))
+        dealing = (self._width, settings.optimizer, settings.steps_per_epoch, settings.seed)
+        self._blocks, self._used = shared.once(
+            (inputs, dealing, *self._centres), partial(self._stored_blocks, packed)
+        )
         self._plan = choose_plan(self._used.select("row"), self._used.count(), self._width)
         self._terms = self._plan.load(self._term_table(penalise_bias), 5 * self._width)
 
@@ -131,10 +131,18 @@ class Fit:
             table = table.union(resting.select("row", "given"))
         return WeightModel(self.feature_map, self.settings, self._centres, self._n_seen, table)
 
-    def _measure(self, packed: DataFrame) -> None:
+    def _stored_blocks(self, packed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The blocks, and each weight row that they use with its sums of squared inputs."""
+        max_rows = min(self._layout.n_rows, self._n_samples * self._layout.inputs_per_row)
+        if self.settings.n_factors and not is_small(packed.sparkSession, max_rows, self._width):
+            packed = self._layout.clustered(packed)
+        blocks = _pack_blocks(packed, self._layout, self._centres, self.settings)
+        uses = blocks.selectExpr("inline(arrays_zip(rows, squares)) AS (row, squares)")
+        squares = "array(sum(squares[0]), sum(squares[1])) AS squares"
+        return blocks.drop("squares"), materialize(sql.aggregate(uses, ["row"], squares))
+
+    def _measure(self, found: list[Row]) -> None:
         """Count the samples, and find the values' centres and the labels' best constant logits."""
-        values = packed.selectExpr("posexplode(concat(_labels, _values)) AS (slot, x)")
-        found = sorted(sql.aggregate(values, ["slot"], "avg(x)", "count(*)").collect())
         if not found:
             raise ValueError(f"dataset {self.feature_map.dataset_id!r} has no train rows")
         self._n_samples = self._n_seen = found[0][2]
@@ -224,6 +232,12 @@ class Fit:
         return rows.selectExpr("row", f"concat({', '.join(columns)}) AS vector")
 
 
+def _means(packed: DataFrame) -> list[Row]:
+    """(slot, mean, count) for each label, and then for each value."""
+    values = packed.selectExpr("posexplode(concat(_labels, _values)) AS (slot, x)")
+    return sorted(sql.aggregate(values, ["slot"], "avg(x)", "count(*)").collect())
+
+
 def _pack_blocks(
     packed: DataFrame, layout: InputLayout, centres: list[float], settings: ModelSettings
 ) -> DataFrame:

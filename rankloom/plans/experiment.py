@@ -26,6 +26,7 @@ from rankloom.plans.dataset import Dataset, build_dataset
 from rankloom.plans.side_tables import SideTables
 from rankloom.sources.results import ResultTable
 from rankloom.storage import Location, OwnFolder, materialize
+from rankloom.tasks import SharedWork
 
 log = logging.getLogger(__name__)
 
@@ -101,10 +102,13 @@ class Experiment:
         if ignored := sorted(given - RUN_SETTINGS - ModelSettings.names()):
             log.warning("%s: the settings %s have no effect", exp_id, ignored)
 
-    def run(self, dataset: Dataset) -> Outcome:
-        """Train in a new run folder, score with the reloaded best model, and record the result."""
+    def run(self, dataset: Dataset, shared: SharedWork | None = None) -> Outcome:
+        """Train in a new run folder, score with the reloaded best model, and record the result.
+
+        Runs on the same dataset may have `shared` in common, to pack its train rows only once.
+        """
         folder = OwnFolder(self.folder, f"run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
-        checkpoint, epochs = self._fit(dataset, folder)
+        checkpoint, epochs = self._fit(dataset, folder, shared)
         (folder / "best.json").write_json(
             {"checkpoint": checkpoint.name, "epochs": [asdict(epoch) for epoch in epochs]}
         )
@@ -125,14 +129,17 @@ class Experiment:
             raise FileNotFoundError(f"experiment {self.exp_id!r} has no trained model yet")
         return finished[-1].parent / finished[-1].read_json()["checkpoint"]
 
-    def _fit(self, dataset: Dataset, folder: Location) -> tuple[Location, list[Epoch]]:
+    def _fit(
+        self, dataset: Dataset, folder: Location, shared: SharedWork | None
+    ) -> tuple[Location, list[Epoch]]:
         feature_map = dataset.feature_map.select(
             *map(self.config.get, ("use_features", "feature_specs", "use_labels"))
         )
+        train = dataset.split("train")
         if self.settings.model == "DNN":
-            fit = FeedForwardFit(dataset.split("train"), feature_map, self.settings)
+            fit = FeedForwardFit(train, feature_map, self.settings)
         else:
-            fit = Fit(dataset.split("train"), feature_map, self.settings, dataset.pretrained)
+            fit = Fit(train, feature_map, self.settings, dataset.pretrained, shared=shared)
             if self.settings.optimizer == "lbfgs":
                 fit.converged().save(folder / "converged")
                 return folder / "converged", []

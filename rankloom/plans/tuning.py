@@ -19,7 +19,7 @@ from rankloom.plans.config import Configuration, read_settings
 from rankloom.plans.dataset import Dataset
 from rankloom.plans.experiment import Experiment, load_dataset, result_table
 from rankloom.storage import Location, publishing
-from rankloom.tasks import local_table, run_concurrently
+from rankloom.tasks import SharedWork, local_table, run_concurrently
 
 # Settings that only say where things lie. Unless they are tuned, they don't change an id.
 PLACES = (
@@ -135,7 +135,8 @@ class Search:
         results = result_table(spark, combinations[0].model)
         exp_ids = [combination.exp_id for combination in combinations]
         done = {*finished, *results.latest(exp_ids)}
-        runs = [partial(e.run, datasets[e.dataset_id]) for e in experiments if e.exp_id not in done]
+        inputs = {name: (dataset, SharedWork()) for name, dataset in datasets.items()}
+        runs = [partial(e.run, *inputs[e.dataset_id]) for e in experiments if e.exp_id not in done]
         run_concurrently(spark, runs, at_once)
 
         recorded, monitor, trials = results.latest(exp_ids), experiments[0].monitor, []

@@ -6,7 +6,7 @@ import io
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
@@ -119,6 +119,20 @@ def spread(rows: DataFrame, task_bytes: int = 2**18) -> DataFrame:
     return rows.repartition(tasks)
 
 
+class SharedWork:
+    """Results that several jobs need. The first to ask computes one, and the others wait for it."""
+
+    def __init__(self) -> None:
+        self._locks: dict[Hashable, threading.Lock] = {}
+        self._results: dict[Hashable, Any] = {}
+
+    def once(self, key: Hashable, compute: Callable[[], Any]) -> Any:
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._results:
+                self._results[key] = compute()
+            return self._results[key]
+
+
 def run_concurrently(
     spark: SparkSession, jobs: Sequence[Callable[[], Any]], at_once: int | None = None
 ) -> list:

@@ -2,6 +2,7 @@
 
 import pickle
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from rankloom.models.inputs import InputLayout
 from rankloom.models.settings import ModelSettings
 from rankloom.models.solvers import NotConverged
 from rankloom.storage import materialize
+from rankloom.tasks import SharedWork, run_concurrently
 from tests.support import LARGE_DATA_SETTINGS, auc, session_settings
 
 N_SAMPLES = 600
@@ -155,3 +157,13 @@ def test_the_samples_that_share_a_history_use_its_weights_in_one_task(spark, as_
     assert 400 <= sum(0 < row < 401 for block in blocks for row in block.rows) <= 412
     sizes = [len(pickle.loads(block.content).labels) for block in blocks]
     assert sum(sizes) == 800 and max(sizes) < 300
+
+
+def test_fits_that_differ_only_in_their_penalty_store_their_blocks_once(spark, rows):
+    weak = ModelSettings("LR", tolerance=0.01, net_regularizer=0.001)
+    strong, shared = replace(weak, net_regularizer=0.1), SharedWork()
+    grid = [weak, strong, replace(weak, target_field="item", sequence_field="seen")]
+    fits = run_concurrently(spark, [partial(Fit, rows, FEATURES, s, shared=shared) for s in grid])
+    assert fits[0]._blocks is fits[1]._blocks is not fits[2]._blocks
+    alone = predictions(Fit(rows, FEATURES, strong).converged(), rows)
+    np.testing.assert_array_equal(predictions(fits[1].converged(), rows), alone)
