@@ -181,11 +181,12 @@ class TableWeights:
                     rows = need[1]
                     order = np.argsort(_shards_of(rows, n_shards), kind="stable")
                     places = np.argsort(order).astype(np.int32)
-                yield block, places[np.searchsorted(rows, block.rows)]
+                yield places[np.searchsorted(rows, block.rows)]
 
         asked = _delivered(needs.mapPartitionsWithIndex(requests), n_shards)
-        paired = _singly(contents).zip(_stored(_padded(needs, counts)))
-        located = _stored(paired.mapPartitions(placed))
+        # The blocks are stored already, so only their places are written beside them.
+        paired = contents.zip(_padded(needs, counts))
+        located = contents.zip(_stored(paired.mapPartitions(placed)))
         share = sum(sizes) / len(sizes) / self._n_keys
         return Routed(located, counts, _stored(_zip_with(routes, self._rows, asked)), share)
 

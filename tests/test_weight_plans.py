@@ -65,6 +65,22 @@ def test_a_step_is_one_job_that_broadcasts_nothing(
     np.testing.assert_array_equal(weight_plans.aligned(plan.table(sums).toArrow(), ROWS, 2), SUMS)
 
 
+def test_routing_blocks_to_shards_does_not_store_their_samples_again(spark, sharded):
+    def bytes_written():
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesWritten() for statistics in file_systems)
+
+    plan, weights = sharded
+    labels = np.random.default_rng(0).random((100_000, 1))
+    packed = [(pickle.dumps(Block(rows, None, [], labels)),) for rows in USED]
+    stored = materialize(local_table(spark, packed, "content binary").coalesce(2))
+    before = bytes_written()
+    samples = plan.attach(stored)
+    assert 0 < bytes_written() - before < labels.nbytes / 10
+    sums = plan.table(plan.gather(samples, lambda b, given: given * len(b.labels), weights))
+    np.testing.assert_array_equal(weight_plans.aligned(sums.toArrow(), ROWS, 2), SUMS * len(labels))
+
+
 def test_a_partition_that_uses_too_many_weights_is_divided(sharded, blocks, monkeypatch):
     plan, weights = sharded
     monkeypatch.setattr(plan, "_task_rows", 30)
