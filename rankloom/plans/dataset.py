@@ -35,6 +35,7 @@ from rankloom.session import tune_for_wide_rows
 from rankloom.sources import csv
 from rankloom.sources.npz import Array, archive_files, unpack_archives
 from rankloom.sources.parquet import (
+    pick_splits,
     read_parquet,
     read_splits,
     union_splits,
@@ -256,15 +257,14 @@ class DatasetBuild:
     def _read_npz(self, paths: Mapping[str, str]) -> DataFrame:
         """Unpack all archives once, and report the bad ones and each split's counts."""
         if table := self.config.get("archive_table"):
-            held = read_parquet(self.spark, table)
-            archives = {s: held.where(sql.is_in(SPLIT, [name])) for s, name in paths.items()}
+            archives = pick_splits(read_parquet(self.spark, table), paths)
         else:
-            archives = {split: archive_files(self.spark, path) for split, path in paths.items()}
+            archives = union_splits({s: archive_files(self.spark, p) for s, p in paths.items()})
         arrays = {
             column.name: Array(ENCODED_TYPES[column.type], width_of(column))
             for column in (*self.spec.labels, *self.spec.features)
         }
-        rows = materialize(unpack_archives(union_splits(archives), arrays))
+        rows = materialize(unpack_archives(archives, arrays))
         folder = OwnFolder(self.folder, "report")
         good = rows.where("problem IS NULL").drop("problem")
         bad = rows.where("problem IS NOT NULL").drop("row_index", *arrays)

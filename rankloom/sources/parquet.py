@@ -41,6 +41,17 @@ def union_splits(parts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
+def pick_splits(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Each split's rows, from one scan of a table whose split column calls them by `names`.
+
+    A union of one scan per split would repeat every partition, and a job on one split would then
+    have mostly empty ones.
+    """
+    splits = (f"if({sql.is_in(SPLIT, [n])}, {sql.literal(s)}, NULL)" for s, n in names.items())
+    named = rows.where(sql.is_in(SPLIT, names.values()))
+    return named.withColumn(SPLIT, F.expr(f"explode(array_compact({sql.array(splits)}))"))
+
+
 def read_splits(folders: Mapping[str, Location], schema: StructType) -> DataFrame:
     """Read back what `write_splits` wrote."""
     return union_splits(

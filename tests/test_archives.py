@@ -54,6 +54,22 @@ def test_bad_archives_are_reported_and_the_others_read(spark, tmp_path):
         build_dataset(spark, config | {"dataset_id": "other"})
 
 
+def test_a_table_of_archives_is_scanned_once_for_all_splits(spark, tmp_path):
+    content = io.BytesIO()
+    np.savez(content, y=[1], item=[2], seen=[[0, 1]])
+    blocks = {"block_id": range(5), "split": ["old", "new", "old", "other", None]}
+    pd.DataFrame(blocks | {"content": content.getvalue()}).to_parquet(tmp_path / "blocks.parquet")
+    (tmp_path / "map.json").write_text(json.dumps(FEATURE_MAP))
+    config = {"dataset_id": "shop", "data_root": str(tmp_path / "built"), "data_format": "npz"}
+    config |= {"feature_map": str(tmp_path / "map.json"), "row_key": ["block_id", "row_index"]}
+    config |= {"archive_table": str(tmp_path / "blocks.parquet")}
+    config |= {"train_data": "old", "valid_data": "new", "test_data": "new"}
+
+    rows = build_dataset(spark, config).rows.select("block_id", "split")
+    assert sorted(as_tuples(rows)) == [(0, "train"), (1, "test"), (1, "valid"), (2, "train")]
+    assert rows.rdd.getNumPartitions() == 1
+
+
 def test_the_standard_archives_equal_what_numpy_loads(spark, small_tables):
     widths = dict.fromkeys(["label", "user_id", "item_id", "cate_id", "brand", "price"], 1)
     widths |= {"item_vector": 16, "click_history": 50, "cate_history": 50}
