@@ -88,7 +88,7 @@ class BroadcastWeights:
 
     def attach(self, blocks: DataFrame) -> RDD:
         """As items of their own, blocks reach a task one by one and not a whole batch at once."""
-        return _contents(blocks)
+        return _per_core(_contents(blocks))
 
     def gather(self, samples: RDD, compute: Compute, weights: np.ndarray) -> np.ndarray:
         shared = self._spark.sparkContext.broadcast((self._rows, weights))
@@ -158,8 +158,12 @@ class TableWeights:
         return _zip_with(function, self._rows, *vectors).reduce(np.add)
 
     def attach(self, blocks: DataFrame) -> Routed:
-        n_shards, contents = self._n_shards, _contents(blocks)
+        n_shards, as_stored = self._n_shards, _contents(blocks)
+        contents = _per_core(as_stored)
         needs, counts, sizes = _needs(contents)
+        while max(sizes) > self._task_rows and contents is not as_stored:
+            contents = _at_most(as_stored, len(sizes) * math.ceil(max(sizes) / self._task_rows))
+            needs, counts, sizes = _needs(contents)
         if max(sizes) > self._task_rows:
             contents = _stored(_contents(_divided(blocks, counts, self._task_rows)))
             needs, counts, sizes = _needs(contents)
@@ -248,6 +252,16 @@ def _contents(packed: DataFrame) -> RDD:
     return unpickled(packed, "content")
 
 
+def _per_core(blocks: RDD) -> RDD:
+    """One task per core. Each sends a sum for every weight that it uses, so with a task per
+    partition a step's traffic would grow with both the samples and their vocabulary."""
+    return _at_most(blocks, blocks.context.defaultParallelism)
+
+
+def _at_most(items: RDD, n_partitions: int) -> RDD:
+    return items.coalesce(n_partitions) if items.getNumPartitions() > n_partitions else items
+
+
 def _merged(parts: list[np.ndarray]) -> np.ndarray:
     rows = np.sort(np.concatenate(parts))
     return np.delete(rows, np.flatnonzero(rows[1:] == rows[:-1]))

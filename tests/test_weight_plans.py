@@ -8,6 +8,7 @@ from uuid import uuid4
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.sql import functions as F
 
 from rankloom.models import weight_plans
 from rankloom.models.blocks import Block
@@ -40,6 +41,13 @@ def sharded(keys):
     return plan, plan.load(keys.selectExpr("row", "array(double(row), 1D) AS vector"), 2)
 
 
+def one_per_partition(spark, used):
+    ship_package(spark)
+    contents = F.array(*(F.lit(pickle.dumps(Block(rows, None, [], None))) for rows in used))
+    numbers = spark.range(0, len(used), 1, len(used))
+    return materialize(numbers.select(contents[F.col("id")].alias("content")))
+
+
 @contextmanager
 def stages_by_job(spark):
     context, group, counts = spark.sparkContext, uuid4().hex, []
@@ -99,6 +107,30 @@ def test_a_division_keeps_the_blocks_that_share_weights_together(spark, sharded,
     assert list(plan.attach(materialize(part.union(part).toDF())).counts) == [4, 4, 4, 4]
 
 
+def test_a_weight_is_summed_once_per_core_however_many_partitions_use_it(spark, keys, sharded):
+    (plan, weights), cores = sharded, spark.sparkContext.defaultParallelism
+    stored, expected = one_per_partition(spark, [ROWS] * 3 * cores), 3 * cores * WEIGHTS
+    samples = plan.attach(stored)
+    assert samples.routes.map(lambda own: sum(map(len, own.values()))).sum() == cores * len(ROWS)
+    sums = plan.table(plan.gather(samples, lambda _, given: given, weights))
+    np.testing.assert_array_equal(weight_plans.aligned(sums.toArrow(), ROWS, 2), expected)
+
+    small = weight_plans.BroadcastWeights(keys)
+    samples = small.attach(stored)
+    assert samples.getNumPartitions() == cores
+    np.testing.assert_array_equal(small.gather(samples, lambda _, given: given, WEIGHTS), expected)
+
+
+def test_partitions_share_a_task_only_as_far_as_their_weights_fit(spark, sharded, monkeypatch):
+    plan, weights = sharded
+    monkeypatch.setattr(plan, "_task_rows", 20)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    samples = plan.attach(one_per_partition(spark, np.split(ROWS, 6)))
+    assert list(samples.counts) == [2, 2, 2]
+    sums = plan.table(plan.gather(samples, lambda _, given: given, weights))
+    np.testing.assert_array_equal(weight_plans.aligned(sums.toArrow(), ROWS, 2), WEIGHTS)
+
+
 def test_arithmetic_on_stored_vectors_needs_no_shuffle(spark, sharded):
     plan, weights = sharded
     with stages_by_job(spark) as stages:
