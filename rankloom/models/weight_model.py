@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from rankloom.features.feature_map import FeatureMap
 from rankloom.functions import sql
-from rankloom.functions.ragged import columns_of, from_matrix
+from rankloom.functions.ragged import columns_of, from_matrix, to_matrix
 from rankloom.models.blocks import Block, sigmoid
 from rankloom.models.inputs import InputLayout
 from rankloom.models.settings import ModelSettings
@@ -45,12 +45,22 @@ class WeightModel:
         """The columns `keep`, and `<label>_pred` for each label."""
         names = [f"{label}_pred" for label in self.labels]
         is_regression = self.settings.is_regression(len(names))
+        added = ", ".join(f"{sql.quote(name)} double" for name in names)
+        table = SideTable(self.weights, ["row"])
+        # Rows are shuffled to a large table. A linear model needs only the sum of their values.
+        sums_first = not table.fits and not self.settings.n_factors and self.layout.n_values > 0
 
-        def compute(_, block: Block, weights: list[np.ndarray]) -> Columns:
-            logits = [_settled(block.forward(own)[0][:, 0]) for own in weights]
+        def compute(packed: pa.Table, block: Block, weights: list[np.ndarray]) -> Columns:
+            terms = np.hstack([block.forward(own)[0] for own in weights])
+            if sums_first:
+                terms += to_matrix(packed["_sums"], len(names))
+            logits = map(_settled, terms.T)
             return {n: x if raw else sigmoid(x) for n, x, raw in zip(names, logits, is_regression)}
 
-        return self._map(rows, keep, compute, ", ".join(f"{sql.quote(n)} double" for n in names))
+        if not sums_first:
+            return self._map(rows, keep, compute, added, table.n_bytes)
+        narrow, rest = self._with_value_sums(rows, keep), self._without_values()
+        return rest._map(narrow, [*keep, "_sums"], compute, added, table.n_bytes).drop("_sums")
 
     def towers(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """`user_side` and `item_side`, whose inner product is a two-tower model's first logit.
@@ -106,8 +116,36 @@ class WeightModel:
             folder.spark.read.schema(VECTOR).parquet(str(folder / "weights")),
         )
 
+    def _with_value_sums(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """`keep`, the fields, and `_sums`: what the bias and the values add to each logit."""
+        layout, centres = self.layout, sql.literal(list(self.centres))
+        found = self.weights.where("row < 0").toArrow()
+        dense = aligned(found, np.arange(layout.bias_row, 0), len(self.labels))
+        sums = []
+        for bias, *slopes in dense.T.tolist():
+            terms = f"transform(_values, (x, i) -> (x - {centres}[i]) * {sql.literal(slopes)}[i])"
+            sums.append(f"aggregate({terms}, {sql.literal(bias)}, (total, x) -> total + x)")
+        names = list(dict.fromkeys([*keep, *(field.name for field in layout.fields)]))
+        packed = layout.pack(rows, names)
+        return packed.selectExpr(*map(sql.quote, names), f"{sql.array(sums)} AS _sums")
+
+    def _without_values(self) -> WeightModel:
+        """The part of a linear model that its fields make up, with no bias."""
+        return WeightModel(
+            replace(self.feature_map, features=tuple(self.layout.fields)),
+            replace(self.settings, target_field=(), sequence_field=()),
+            [],
+            self.n_samples,
+            self.weights.where("row >= 0"),
+        )
+
     def _map(
-        self, rows: DataFrame, keep: Sequence[str], compute: Callable, added: str
+        self,
+        rows: DataFrame,
+        keep: Sequence[str],
+        compute: Callable,
+        added: str,
+        n_bytes: int | None = None,
     ) -> DataFrame:
         layout, centres, n_labels = self.layout, self.centres, len(self.labels)
         width = n_labels * (1 + self.settings.n_factors)
@@ -117,7 +155,7 @@ class WeightModel:
             weights = np.hsplit(aligned(found, block.rows, width), n_labels)
             return columns_of(packed) | compute(packed, block, weights)
 
-        return SideTable(self.weights, ["row"]).map(
+        return SideTable(self.weights, ["row"], n_bytes).map(
             layout.pack(rows, keep),
             on_batch,
             StructType([*(rows.schema[name] for name in keep), *as_struct(added)]),

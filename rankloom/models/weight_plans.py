@@ -21,7 +21,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,8 @@ COLLECTED_BYTES = 2**20
 SUMMED_BYTES = 2**24
 # Tasks that use this share of the weights pick theirs from the stored shards, without a shuffle.
 SCANNED_SHARE = 1 / 16
+# A vector is written to the shared folder once it lies more operations than this from stored ones.
+MAX_LINEAGE = 24
 # Rows are scattered over the shards by multiplication modulo a prime.
 SCATTER, PRIME = 742_938_285, 2**31 - 1
 
@@ -128,20 +130,25 @@ class Routed(NamedTuple):
 
 
 class TableWeights:
-    """Vectors of any size are stored as one matrix per partition, all cut into the same shards.
+    """Vectors of any size are kept as one matrix per partition, all cut into the same shards.
 
     So the solver's arithmetic needs no shuffle. Nor do the samples move in a step: each of their
     partitions receives the weights that it uses, and sends back as many sums. A task works with
     about `task_rows` weight rows at most, counted over all the vectors that it holds.
+
+    Most vectors serve for only a few steps, so they stay on the executors. Enough of them are
+    stored that a lost one is computed again through at most `MAX_LINEAGE` operations in a row.
     """
 
     def __init__(self, keys: DataFrame, n_keys: int, task_rows: int):
         self._spark, self._n_keys, self._task_rows = keys.sparkSession, n_keys, task_rows
         self._n_shards = math.ceil(n_keys * WORKING_VECTORS / task_rows)
         self._rows = _stored(self._dealt(keys).map(lambda own: np.sort(own["row"].to_numpy())))
+        self._lineages: dict[int, int] = {}
 
     def load(self, table: DataFrame, width: int) -> RDD:
-        return self.apply(lambda rows, own: aligned(own, rows, width), width, self._dealt(table))
+        dealt = self._dealt(table)
+        return _stored(_zip_with(lambda rows, own: aligned(own, rows, width), self._rows, dealt))
 
     def table(self, vector: RDD) -> DataFrame:
         def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +159,7 @@ class TableWeights:
         return self._spark.createDataFrame(packed, "content binary").mapInArrow(unpacked, VECTOR)
 
     def apply(self, function: Callable, width: int, *vectors: RDD) -> RDD:
-        return _stored(_zip_with(function, self._rows, *vectors))
+        return self._kept(_zip_with(function, self._rows, *vectors), *vectors)
 
     def total(self, function: Callable, *vectors: RDD) -> np.ndarray:
         return _zip_with(function, self._rows, *vectors).reduce(np.add)
@@ -188,9 +195,9 @@ class TableWeights:
                 yield places[np.searchsorted(rows, block.rows)]
 
         asked = _delivered(needs.mapPartitionsWithIndex(requests), n_shards)
-        # The blocks are stored already, so only their places are written beside them.
+        # The blocks are stored already, so only their places are kept beside them.
         paired = contents.zip(_padded(needs, counts))
-        located = contents.zip(_stored(paired.mapPartitions(placed)))
+        located = contents.zip(_cached(paired.mapPartitions(placed)))
         share = sum(sizes) / len(sizes) / self._n_keys
         return Routed(located, counts, _stored(_zip_with(routes, self._rows, asked)), share)
 
@@ -214,7 +221,16 @@ class TableWeights:
 
         supplied = samples.blocks.zip(_padded(self._fetched(samples, weights), samples.counts))
         partial = _delivered(supplied.mapPartitionsWithIndex(run), self._n_shards)
-        return _stored(_zip_with(added, samples.routes, weights, partial))
+        return self._kept(_zip_with(added, samples.routes, weights, partial), weights)
+
+    def _kept(self, vector: RDD, *sources: RDD) -> RDD:
+        """Compute a vector that is made from `sources`, for use in later steps."""
+        lineage = 1 + max((self._lineages.get(source.id(), 0) for source in sources), default=0)
+        if lineage > MAX_LINEAGE:
+            return _stored(vector)
+        vector = _cached(vector)
+        self._lineages[vector.id()] = lineage
+        return vector
 
     def _fetched(self, samples: Routed, weights: RDD) -> RDD:
         """For each partition of the samples, the weights that it uses by ascending shard."""
@@ -302,7 +318,7 @@ def _needs(blocks: RDD) -> tuple[RDD, Sequence[int], Sequence[int]]:
                 parts = [_merged(parts)]
         yield count, _merged(parts)
 
-    needs = _stored(blocks.mapPartitions(run))
+    needs = _cached(blocks.mapPartitions(run))
     counts, sizes = zip(*needs.mapValues(len).collect())
     return needs, counts, sizes
 
@@ -340,6 +356,13 @@ def _singly(items: RDD) -> RDD:
     return items._reserialize(BatchedSerializer(CPickleSerializer(), 1))
 
 
+def _cached(items: RDD) -> RDD:
+    """Compute `items` onto the executors. Spark drops them once nothing refers to them."""
+    items = _singly(items).persist(StorageLevel.MEMORY_AND_DISK)
+    items.count()
+    return items
+
+
 def _stored(items: RDD) -> RDD:
     """Compute `items` into the shared folder, and let go of all that they were made from."""
     items = _singly(items)

@@ -26,6 +26,12 @@ LARGE_DATA_SETTINGS = {
 }
 
 
+def bytes_stored(spark: SparkSession) -> int:
+    """All that a local session has written to tables and checkpoints so far."""
+    file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(statistics.getBytesWritten() for statistics in file_systems)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -15,9 +15,10 @@ from rankloom.models.fitting import Belief, Fit
 from rankloom.models.inputs import InputLayout
 from rankloom.models.settings import ModelSettings
 from rankloom.models.solvers import NotConverged
+from rankloom.models.weight_model import WeightModel
 from rankloom.storage import materialize
 from rankloom.tasks import SharedWork, run_concurrently
-from tests.support import LARGE_DATA_SETTINGS, auc, session_settings
+from tests.support import LARGE_DATA_SETTINGS, auc, bytes_stored, session_settings
 
 N_SAMPLES = 600
 FEATURES = FeatureMap(
@@ -159,6 +160,26 @@ def test_the_samples_that_share_a_history_use_its_weights_in_one_task(spark, as_
     assert sum(sizes) == 800 and max(sizes) < 300
 
 
+def test_a_large_linear_model_scores_rows_without_storing_their_values(spark):
+    values = [FeatureSpec(f"x{i}", "numeric") for i in range(40)]
+    features = FeatureMap("wide", (FEATURES["item"], FEATURES["seen"], *values), ("y", "z"))
+    settings = ModelSettings("LR", target_field="item", sequence_field="seen")
+    weights = spark.range(-44, 25).selectExpr("id AS row", "array(sin(id), cos(id)) AS vector")
+    model = WeightModel(features, settings, np.linspace(0, 1, 43).tolist(), 1, weights)
+    wide = spark.range(0, 5000, 1, 2).selectExpr(
+        "id",
+        "nullif(id % 14, 3) AS item",
+        "array(0L, id % 5, id % 13) AS seen",
+        *(f"if(id % 50 = {i}, NULL, sin(id * 40 + {i})) AS x{i}" for i in range(40)),
+    )
+    expected = model.predict(wide, ["id", "item"]).orderBy("id").toPandas()
+    before = bytes_stored(spark)
+    with session_settings(spark, LARGE_DATA_SETTINGS):
+        scored = model.predict(wide, ["id", "item"]).orderBy("id").toPandas()
+    pd.testing.assert_frame_equal(scored, expected, check_exact=True)
+    assert 0 < bytes_stored(spark) - before < 5000 * len(values) * 8 / 4
+
+
 def test_fits_that_differ_only_in_their_penalty_store_their_blocks_once(spark, rows):
     weak = ModelSettings("LR", tolerance=0.01, net_regularizer=0.001)
     strong, shared = replace(weak, net_regularizer=0.1), SharedWork()

@@ -14,6 +14,7 @@ from rankloom.models import weight_plans
 from rankloom.models.blocks import Block
 from rankloom.storage import materialize
 from rankloom.tasks import local_table, ship_package
+from tests.support import bytes_stored
 
 ROWS = np.arange(-2, 58)
 WEIGHTS = np.column_stack([ROWS, np.ones(len(ROWS))])
@@ -140,6 +141,29 @@ def test_arithmetic_on_stored_vectors_needs_no_shuffle(spark, sharded):
     np.testing.assert_array_equal(products, 2 * (WEIGHTS**2).sum(axis=0))
 
 
+def test_a_step_writes_no_vector_to_the_shared_folder(spark, sharded, blocks):
+    plan, weights = sharded
+    samples = plan.attach(blocks)
+    before = bytes_stored(spark)
+    doubled = plan.apply(lambda _, given: 2 * given, 2, weights)
+    sums = plan.table(plan.gather(samples, lambda _, given: given, doubled))
+    np.testing.assert_array_equal(weight_plans.aligned(sums.toArrow(), ROWS, 2), 2 * SUMS)
+    assert bytes_stored(spark) == before
+
+
+def test_lost_vectors_are_computed_again_from_a_recently_stored_one(sharded, blocks, monkeypatch):
+    monkeypatch.setattr(weight_plans, "MAX_LINEAGE", 2)
+    plan, weights = sharded
+    samples, path = plan.attach(blocks), [weights]
+    for _ in range(5):
+        path.append(plan.gather(samples, lambda _, given: given, path[-1]))
+    assert [vector.isCheckpointed() for vector in path] == [True, False, False] * 2
+    for vector in path:
+        vector.unpersist(blocking=True)
+    found = weight_plans.aligned(plan.table(path[-1]).toArrow(), ROWS, 2)
+    np.testing.assert_array_equal(found, WEIGHTS * SUMS[:, 1:] ** 5)
+
+
 def test_a_broadcast_gradient_is_collected_once_and_not_per_task(keys, blocks, monkeypatch):
     plan, sizes, collect = weight_plans.BroadcastWeights(keys), [], RDD.collect
 
